@@ -29,7 +29,7 @@ SUMMARIES: dict[str, Callable[[str], Column]] = {
 
 
 def summarise(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], stats: Sequence[str], **others: Column
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), stats: Sequence[str] = (), **others: Column
 ) -> DataFrame:
     """``<column>_<stat>`` for every column and name in ``SUMMARIES``, beside any other named aggregates."""
     standard = [SUMMARIES[stat](column).alias(f"{column}_{stat}") for column in columns for stat in stats]
@@ -76,7 +76,7 @@ def quantiles(
     """Named quantiles of groups of any size: exact and linearly interpolated, or read from a one-pass sketch."""
     if not approximate:
         return exact_quantiles(df, keys, column, probabilities)
-    return summarise(df, keys, [], [], **quantile_columns(column, probabilities, approximate=True))
+    return summarise(df, keys, **quantile_columns(column, probabilities, approximate=True))
 
 
 def group_mode(df: DataFrame, keys: Sequence[str], column: str, weight: str | None = None) -> DataFrame:

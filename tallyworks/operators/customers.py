@@ -10,6 +10,7 @@ from tallyworks.functions.columns import ColumnOrName, as_column, first_match
 from tallyworks.functions.stats import sample_sd
 from tallyworks.functions.strings import blank_to_null, contains_any
 from tallyworks.operators.aggregates import summarise
+from tallyworks.operators.models.clustering import kmeans
 from tallyworks.operators.ranking import rank_rows, top_k
 from tallyworks.operators.reshape import ALL
 from tallyworks.operators.windows import Series, rolling
@@ -98,6 +99,14 @@ def rank_scores(
     return df.join(scores.agg(F.expr("max(coalesce(try_divide(rank - mean, sd), 0D))")), identity)
 
 
+def segment_customers(
+    df: DataFrame, identity: str, measures: Mapping[str, ColumnOrName], k: int, untied: Sequence[str] = ()
+) -> DataFrame:
+    """Add the ``rank_scores`` of some measures, and the ``segment`` that k-means finds on them."""
+    scored = materialize(rank_scores(df, identity, measures, untied))
+    return kmeans(scored, identity, F.array(*measures), k).assign(scored, "segment")
+
+
 def top_items(df: DataFrame, keys: Sequence[str], item: str, weight: ColumnOrName, n: int, name: str) -> DataFrame:
     """Each group's ``n`` items of highest total weight, best first and joined by commas. Ties go to the smaller."""
     totals = df.groupBy(*keys, item).agg(F.sum(weight).alias("_weight"))

@@ -7,7 +7,6 @@ from itertools import product
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tallyworks.functions.draws import Seed, choice, uniform
 from tallyworks.functions.stats import sample_sd
@@ -29,16 +28,17 @@ def scaled_point(df: DataFrame, features: Sequence[str]) -> Column:
     return F.array(*[F.col(name) / sd if sd else F.lit(0.0) for name, (sd,) in spreads.items()])
 
 
-def knn_predict(df: DataFrame, train: DataFrame, identity: str, point: Column, label: str, k: int = 5) -> DataFrame:
-    """Each row's ``estimate`` from its ``k`` nearest training rows: the mean of a number, or the vote on a category.
+def knn_predict(
+    df: DataFrame, train: DataFrame, identity: str, point: Column, label: str, k: int = 5, vote: bool = False
+) -> DataFrame:
+    """Each row's ``estimate`` from its ``k`` nearest training rows: the mean of their labels, or their ``vote``.
 
     ``nearest_id`` is the first of them and ``reach`` the distance to the last. All are null without training rows.
     """
     queries, donors = (side.select(F.col(identity).alias("id"), point.alias("point")) for side in (df, train))
     labelled = nearest(queries, donors, k).join(train.select(F.col(identity).alias("neighbour_id"), label), "neighbour_id")
-    numeric = isinstance(train.schema[label].dataType, NumericType)
     estimates = labelled.groupBy(F.col("id").alias(identity)).agg(
-        (F.avg(label) if numeric else F.mode(label, deterministic=True)).alias("estimate"),
+        (F.mode(label, deterministic=True) if vote else F.avg(label)).alias("estimate"),
         F.min_by("neighbour_id", "position").alias("nearest_id"),
         F.max_by("distance", "position").alias("reach"),
     )

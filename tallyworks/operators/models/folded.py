@@ -63,13 +63,14 @@ class FoldedMoments:
         errors = np.array([squared_errors(rest, self.parts[fold], fitter(rest)) for fold, rest in trainings.items()])
         return errors.mean(axis=0), errors.std(axis=0, ddof=1) / np.sqrt(len(errors))
 
-    def out_of_fold(self, fitter: Fitter) -> Column:
-        """The first candidate's prediction by the fit that left the row's fold out; outside the folds, by all of them."""
-
-        def prediction(fold: int | None) -> Column:
-            training = self.without(fold)
-            slopes = fitter(training)[0]
-            used = [text for text, slope in zip(self.terms.values(), slopes) if slope]
-            return F.expr(linear_sql(used, slopes[slopes != 0], training.intercept(RESPONSE, list(self.terms), slopes)))
+    def prediction(self, fitter: Fitter, without_fold: int | None = None) -> Column:
+        """The prediction of the fitter's first candidate, fitted to all folds or to all but one."""
+        training = self.without(without_fold)
+        slopes = fitter(training)[0]
+        used = [text for text, slope in zip(self.terms.values(), slopes) if slope]
+        return F.expr(linear_sql(used, slopes[slopes != 0], training.intercept(RESPONSE, list(self.terms), slopes)))
 
-        return first_match([(prediction(fold), self.fold == fold) for fold in self.parts], prediction(None))
+    def out_of_fold(self, fitter: Fitter) -> Column:
+        """The ``prediction`` that left the row's fold out. A row outside the folds gets that of all folds."""
+        by_fold = [(self.prediction(fitter, fold), self.fold == fold) for fold in self.parts]
+        return first_match(by_fold, self.prediction(fitter))

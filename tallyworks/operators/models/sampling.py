@@ -7,7 +7,7 @@ the input is ordered or partitioned.
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import first_match
@@ -67,6 +67,15 @@ def stratified_split(
     return assigned.drop("_place", "_size")
 
 
+def split_labelled(
+    df: DataFrame, identity: str, label: Column, shares: Mapping[str, float], seed: Seed = 0
+) -> DataFrame:
+    """``stratified_split`` by the label of the rows that have one. The others are there to ``score``."""
+    labelled = df.withColumn("_class", label).where("_class IS NOT NULL")
+    split = stratified_split(labelled, identity, shares, ["_class"], seed).drop("_class")
+    return split.unionByName(df.where(label.isNull()).withColumn("split", F.lit("score")))
+
+
 def cv_folds(
     df: DataFrame,
     identity: str,

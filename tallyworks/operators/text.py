@@ -18,6 +18,8 @@ from tallyworks.plans.parallel import spread
 TAG = "<[^>]*>"
 LETTER_RUN = r"\p{L}+"
 LINK = r"href|www\.[A-Za-z]"
+# The commonest English function words.
+STOP_WORDS = tuple("a an and are as at be by for from in is it of on or that the this to with".split())
 COUNTED_CHARACTERS = {"digits": "[0-9]", "commas": ",", "periods": r"\.", "exclamations": "!"}
 
 
@@ -71,6 +73,9 @@ def text_features(df: DataFrame, text: str, keywords: Sequence[str]) -> DataFram
     }
     features = {name: count.cast("bigint") for name, count in counts.items()}
     features |= {"log_length": F.log10(1 + F.length(body)), "has_link": body.rlike(LINK)}
+    names = F.lit(list(keywords)).cast("array<string>")
+    uses = F.transform(names, lambda word: F.size("_hits") - F.size(F.array_remove("_hits", word)))
+    features["keyword_counts"] = F.map_from_arrays(names, uses)
     return hits.withColumns(features).drop("_words", "_hits")
 
 

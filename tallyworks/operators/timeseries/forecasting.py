@@ -23,6 +23,7 @@ from tallyworks.operators.timeseries.forecasters import Forecaster, Several
 from tallyworks.operators.timeseries.resampling import future_frame
 from tallyworks.operators.windows import Series
 from tallyworks.plans.groups import Arrays, attach, map_groups, type_of
+from tallyworks.plans.lineage import materialize
 
 # Normal half-widths of the usual prediction intervals, by their level in percent.
 INTERVAL_WIDTHS = {80: 1.28, 95: 1.96}
@@ -76,7 +77,9 @@ def forecast_pooled(df: DataFrame, series: Series, base: str, learner: Estimator
         "holiday": holiday_features(series.date)["holiday"].isNotNull().cast("int"),
         "weekday_error": F.round(F.coalesce(F.avg("_error").over(same_weekday), F.lit(0.0)), 6),
     }
-    rows = errors.withColumns(features)
+    rows = materialize(errors.withColumns(features))
+    if rows.isEmpty():
+        return rows.select(*series.keys, series.date, F.col(base).alias("forecast"))
     predictor = train(rows.dropna(subset=["_error"]), [*series.keys, series.date], "_error", Recipe([*features, *extra]), learner)
     corrected = predictor.predict(rows.where(F.isnull(series.value)), "_correction")
     return corrected.select(*series.keys, series.date, F.expr(f"{base} + _size * _correction AS forecast"))

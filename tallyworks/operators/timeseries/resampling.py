@@ -43,7 +43,7 @@ def summarise_by_time(
     end: str | None = None,
 ) -> DataFrame:
     """Resample to the periods of ``by_period`` with the named aggregates."""
-    return summarise(by_period(df, date, grains, start, end), [*keys, "grain", "period_start"], [], [], **aggs)
+    return summarise(by_period(df, date, grains, start, end), [*keys, "grain", "period_start"], **aggs)
 
 
 def seasonal_profile(df: DataFrame, series: Series, features: Mapping[str, Column]) -> DataFrame:
