@@ -70,7 +70,7 @@ def smote(classes: TwoClasses, features: Sequence[str], k: int = 5, variant: str
     extra = f"least(weight, greatest({needed} % upto_total - (upto - weight), 0))"
     quotas = shares.selectExpr("id", f"({needed} div upto_total) * weight + {extra} AS quota")
 
-    values = classes.rows(1).select(self.identity, F.array(*features).cast("array<double>"))
+    values = classes.rows(1).select(classes.identity, F.array(*features).cast("array<double>"))
     neighbours = nearest(classes.points(1), classes.points(1), k, exclude_self=True)
     options = neighbours.join(values.toDF("neighbour_id", "far"), "neighbour_id").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("position", "neighbour_id", "far"))).alias("options")

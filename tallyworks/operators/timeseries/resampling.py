@@ -83,7 +83,7 @@ def clean_series(df: DataFrame, series: Series, period: int = 7, cycles: int = 3
     ``cycles`` either way. Outliers and gaps are interpolated from the kept values.
     """
     same_phase = Series([*series.keys, F.pmod(F.unix_date(series.date), F.lit(period))], series.date, series.value)
-    typical = F.percentile(series.value, 0.5).over(same_phase.ordered.rangeBetween(-period * cycles, period * cycles))
+    typical = F.percentile(series.value, 0.5).over(same_phase.days_between(-period * cycles, period * cycles))
     residuals = df.select(*series.keys, series.date, series.value, (F.col(series.value) - typical).alias("_residual"))
     usual = F.col("_residual").between(*fences(iqrs))
     judged = with_quartiles(residuals, series.keys, "_residual", small_groups=True).select(

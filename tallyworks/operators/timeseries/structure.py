@@ -17,10 +17,10 @@ def decompose(df: DataFrame, series: Series, period: int) -> DataFrame:
     series in which some day of the period never has a trend.
     """
     value, half = F.col(series.value), period // 2
-    span = series.ordered.rangeBetween(-half, half)
+    span = series.days_between(-half, half)
     total = F.sum(value).over(span)
     if period % 2 == 0:
-        total = (total + F.sum(value).over(series.ordered.rangeBetween(1 - half, half - 1))) / 2
+        total = (total + F.sum(value).over(series.days_between(1 - half, half - 1))) / 2
     trended = df.withColumn("trend", F.when(F.count(value).over(span) == 2 * half + 1, total / period))
 
     phase = Window.partitionBy(*series.keys, F.pmod(F.unix_date(series.date), F.lit(period)))

@@ -37,7 +37,7 @@ class Series(NamedTuple):
 
     @property
     def ordered(self) -> WindowSpec:
-        """A series by date. A range frame on it counts calendar days."""
+        """A series by date."""
         return self.whole.orderBy(self.date)
 
     @property
@@ -54,6 +54,10 @@ class Series(NamedTuple):
         """This row and those before it, ``rows`` in all."""
         return self.ordered.rowsBetween(1 - rows, 0)
 
+    def days_between(self, first: int, last: int) -> WindowSpec:
+        """The rows from ``first`` to ``last`` calendar days after this one."""
+        return self.whole.orderBy(F.unix_date(self.date)).rangeBetween(first, last)
+
     def has_history(self, rows: int) -> Column:
         """True where ``trailing(rows)`` is full."""
         return F.row_number().over(self.ordered) >= rows
@@ -77,7 +81,7 @@ def lag_features(df: DataFrame, series: Series, lags: Iterable[int], differences
 
 def lag_join(df: DataFrame, series: Series, days: Iterable[int]) -> DataFrame:
     """Add ``lag_<d>``, the value exactly ``d`` calendar days earlier. A gap gives null instead of being skipped."""
-    return df.withColumns({f"lag_{d}": F.max(series.value).over(series.ordered.rangeBetween(-d, -d)) for d in days})
+    return df.withColumns({f"lag_{d}": F.max(series.value).over(series.days_between(-d, -d)) for d in days})
 
 
 def rolling(
