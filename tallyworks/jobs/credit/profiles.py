@@ -1,7 +1,6 @@
 """Getting to know the application table, and filling its gaps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyworks.jobs import job

@@ -59,9 +59,9 @@ def stock_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stock_rolling_regression(spark: SparkSession, data_dir: str, width: int = 90) -> DataFrame:
     """How each stock's price moved with volume and time over a moving window of trading days."""
-    days = spread(load(spark, data_dir, "stock_history").where("adjusted > 0 AND volume IS NOT NULL").distinct(), "symbol")
-    fits = rolling_regression(days, PRICES, F.col("volume") / 1e6, F.unix_date("trade_date"), width)
-    return fits.selectExpr("symbol", "trade_date", "slope_a AS per_million_volume", "slope_b AS per_day", "fitted", "r_squared")
+    days = load(spark, data_dir, "stock_history").where("adjusted > 0 AND volume IS NOT NULL").distinct()
+    predictors = {"per_million_volume": F.col("volume") / 1e6, "per_day": F.unix_date("trade_date")}
+    return rolling_regression(days, PRICES, predictors, width)
 
 
 @job

@@ -1,25 +1,29 @@
 """Filling gaps from similar rows: the nearest ones, or those with the nearest prediction."""
 
+import json
 import math
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import linear_sql, quoted
 from tallyworks.functions.draws import Seed, choice, uniform
 from tallyworks.functions.stats import sample_sd
 from tallyworks.operators.features.recipe import Training
-from tallyworks.operators.inference.linear import linear_model
 from tallyworks.operators.joins import stack
-from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.lineage import materialize
+from tallyworks.plans.moments import Moments
 from tallyworks.plans.neighbours import nearest
 from tallyworks.plans.parallel import map_concurrently, task_count
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 20_000
+MAX_RANGES = 10_000
+SAMPLE_PER_DONOR = 20
 
 
 def scaled_point(df: DataFrame, features: Sequence[str]) -> Column:
@@ -55,35 +59,63 @@ def impute_knn(df: DataFrame, identity: str, targets: Sequence[str], features: S
     return stack("target", dict(zip(targets, map_concurrently(df.sparkSession, estimates, targets))))
 
 
-def _in_ranges(rows: DataFrame, donor_count: int, k: int, draw: Column) -> DataFrame:
-    """Cut the ``_predicted`` values into ranges, repeating the donors near an edge on its other side.
+class _Donors(NamedTuple):
+    """What a step needs to know of the rows that have its column: their moments, and a bounded sample of them."""
+
+    moments: Moments
+    sample: np.ndarray
+
+
+def _store_and_observe(
+    state: DataFrame, variables: Sequence[str], donor: str, sampled: Column, noise: Column
+) -> tuple[DataFrame, _Donors]:
+    """Store the rows, and describe the next step's donors on their way out, which saves that step two passes."""
+    xs, observation = [f"if({quoted(donor)}, {quoted(name)}, NULL)" for name in variables], Observation()
+    upper = np.triu_indices(len(xs))
+    lists = {
+        "mean": [f"avg({x})" for x in xs],
+        "varies": [f"double(min({x}) < max({x}))" for x in xs],
+        "products": [f"regr_sxy({xs[row]}, {xs[column]})" for row, column in zip(*upper)],
+    }
+    figures = F.struct(
+        F.count_if(donor).alias("n"),
+        F.collect_list(F.when(F.col(donor) & sampled, F.array(*variables, noise))).alias("sample"),
+        *[F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in lists.items()],
+    )
+    stored = materialize(state.observe(observation, F.to_json(figures).alias("figures")))
+    seen, scatter = json.loads(observation.get["figures"]), np.zeros((len(xs), len(xs)))
+    scatter[upper] = scatter.T[upper] = seen["products"]
+    scatter *= np.outer(seen["varies"], seen["varies"])
+    moments = Moments(tuple(variables), seen["n"], np.array(seen["mean"]), scatter)
+    return stored, _Donors(moments, np.reshape(seen["sample"], (-1, len(xs) + 1)))
+
+
+def _in_ranges(rows: DataFrame, sample: np.ndarray, k: int) -> DataFrame:
+    """Cut the ``_predicted`` values into ranges, repeating the rows near an edge on its other side.
 
-    The edges are sampled donors, and each range reaches ``k`` sampled donors past its ends. So a range is sure to
-    hold the ``k`` nearest donors on both sides of each of its own rows.
+    The edges are sampled donors' predictions, and each range reaches more than ``k`` of those past its ends. So a
+    range is sure to hold the ``k`` nearest donors on both sides of each of its own rows.
     """
-    ranges = min(max(task_count(rows.sparkSession), donor_count // ROWS_PER_RANGE), MAX_RANGES)
-    spacing = 20 * k
-    sampled = rows.where(F.col("_donor") & (draw < ranges * spacing / donor_count)).select("_predicted")
-    sample = sorted({row[0] for row in collect_bounded(sampled, 10 * ranges * spacing, "sampled donors")})
-    edges = range(spacing, len(sample) - k, spacing)
-    if not edges:
-        return rows.withColumns({"_home": F.lit(0), "_range": F.explode(F.lit([0]))})
-    for name, shift in (("_first", k), ("_home", 0), ("_last", -k)):
-        splits = [-math.inf, *[sample[edge + shift] for edge in edges], math.inf]
-        rows = Bucketizer(splits=splits, inputCol="_predicted", outputCol=name).transform(rows)
-    return rows.withColumn("_range", F.explode(F.expr("sequence(int(_first), int(_last))")))
-
-
-def _borrow(rows: DataFrame, column: str, k: int, pick: Column) -> DataFrame:
+    sample = np.unique(sample)
+    edges = np.arange(SAMPLE_PER_DONOR * k, len(sample) - k - 1, SAMPLE_PER_DONOR * k)
+    if not len(edges):
+        return rows.selectExpr("*", "0 AS _home", "explode(array(0)) AS _range")
+    shifts = {"_first": k + 1, "_home": 0, "_last": -k - 1}
+    splits = [[-math.inf, *sample[edges + shift].tolist(), math.inf] for shift in shifts.values()]
+    placed = Bucketizer(splitsArray=splits, inputCols=["_predicted"] * 3, outputCols=list(shifts)).transform(rows)
+    return placed.selectExpr("*", "explode(sequence(int(_first), int(_last))) AS _range")
+
+
+def _borrow(rows: DataFrame, column: str, is_donor: str, k: int, pick: Column) -> DataFrame:
     """Give each gap the value of the ``pick``-th nearest donor by prediction."""
-    donor = f"if(_donor, struct(_predicted, `{column}` AS value), NULL)"
     around = ", ".join(
-        f"{direction}({donor}, {offset}) IGNORE NULLS OVER (PARTITION BY _range ORDER BY _predicted)"
+        f"{direction}(_offer, {offset}) IGNORE NULLS OVER (PARTITION BY _range ORDER BY _predicted)"
         for direction, offset in product(("lag", "lead"), range(1, k + 1))
     )
+    offers = rows.withColumn("_offer", F.when(F.col(is_donor), F.struct("_predicted", F.col(column).alias("value"))))
     by_distance = "sort_array(transform(array_compact(_around), d -> struct(abs(d._predicted - _predicted), d.value)))"
-    borrowed = F.when(F.col("_donor"), F.col(column)).otherwise(F.element_at(F.expr(by_distance), pick)["value"])
-    return rows.withColumn("_around", F.expr(f"array({around})")).where("_range = _home").withColumn(column, borrowed)
+    borrowed = F.coalesce("_offer.value", F.element_at(F.expr(by_distance), pick.cast("int"))["value"])
+    return offers.selectExpr("*", f"array({around}) AS _around").where("_range = _home").withColumn(column, borrowed)
 
 
 def impute_model(
@@ -98,24 +130,31 @@ def impute_model(
     """Fill numeric columns by chained regressions with predictive mean matching.
 
     In each sweep every column is regressed on the others as filled so far and on the non-null ``predictors``. A gap
-    then takes the observed value of a random one of the ``donors`` rows with the closest prediction.
+    then takes the observed value of a random one of the ``donors`` rows with the closest prediction. Each such step
+    is a single shuffle.
     """
     figures = Training(df, list(columns)).figures(columns, F.count, F.avg, lambda value: F.count_if(value.isNull()))
     observed = {name: int(count) for name, (count, _, _) in figures.items() if count}
-    incomplete = [name for name in observed if figures[name][2]]
+    flags = {name: f"_has_{name}" for name in observed if figures[name][2]}
+    variables, tasks = [*observed, *predictors], task_count(df.sparkSession)
     state = df.select(
         identity,
         *predictors,
         *[F.coalesce(name, F.lit(figures[name][1])).alias(name) for name in observed],
-        *[F.isnotnull(name).alias(f"_observed_{name}") for name in incomplete],
+        *[F.isnotnull(name).alias(flag) for name, flag in flags.items()],
     )
-    for sweep, name in product(range(sweeps), incomplete):
-        rows, step = state.withColumn("_donor", F.col(f"_observed_{name}")), f"{seed}/{sweep}/{name}"
-        model = linear_model(rows.where("_donor"), name, [other for other in (*observed, *predictors) if other != name])
+    for sweep, name in product(range(sweeps), flags):
+        step, others = f"{seed}/{sweep}/{name}", [other for other in variables if other != name]
+        ranges = min(max(tasks, observed[name] // ROWS_PER_RANGE), MAX_RANGES)
+        sampled = uniform(f"{step}/edge", identity) < ranges * SAMPLE_PER_DONOR * donors / observed[name]
+        noise = uniform(f"{step}/tie", identity)
+        state, known = _store_and_observe(state, variables, flags[name], sampled, noise)
+
         # A trace of noise breaks ties at random, so that a heap of equal rows neither shares one donor nor one task.
-        scale = math.hypot(math.sqrt(model.fit.tss / observed[name]), figures[name][1]) or 1.0
-        rows = rows.withColumn("_predicted", F.expr(model.fitted_sql) + 1e-7 * scale * uniform(f"{step}/tie", identity))
-        ranged = _in_ranges(rows, observed[name], donors, uniform(f"{step}/edge", identity))
-        pick = choice(min(donors, observed[name]), f"{step}/donor", identity).cast("int")
-        state = materialize(_borrow(ranged, name, donors, pick).select(*state.columns))
-    return df.drop(*incomplete).join(state.select(identity, *incomplete), identity).select(*df.columns)
+        weights = np.append(known.moments.regress(name, others).slopes, 1e-7 * known.moments.scales([name]))
+        terms = [*map(quoted, others), "_noise"]
+        rows = state.withColumn("_noise", noise).withColumn("_predicted", F.expr(linear_sql(terms, weights)))
+        ranged = _in_ranges(rows, np.delete(known.sample, variables.index(name), axis=1) @ weights, donors)
+        pick = choice(min(donors, observed[name]), f"{step}/donor", identity)
+        state = _borrow(ranged, name, flags[name], donors, pick).select(*state.columns)
+    return df.drop(*flags).join(state.select(identity, *flags), identity).select(*df.columns)

@@ -36,15 +36,15 @@ def _grow_tree(points: np.ndarray, height: int, rng: np.random.Generator) -> Arr
     pending = [(1, 0, points)]
     while pending:
         node, level, rows = pending.pop()
-        spans = np.ptp(rows, axis=0) if level < height and len(rows) > 1 else np.zeros(1)
-        if not spans.any():
+        for column in rng.permutation(points.shape[1]) if level < height and len(rows) > 1 else ():
+            values = rows[:, column]
+            if (low := values.min()) < (high := values.max()):
+                axis[node], cut[node] = column, rng.uniform(low, high)
+                right = values > cut[node]
+                pending += [(2 * node, level + 1, rows[~right]), (2 * node + 1, level + 1, rows[right])]
+                break
+        else:
             depth[node << (height - level)] = level + _expected_depth(len(rows))
-            continue
-        candidates = np.flatnonzero(spans)
-        axis[node] = candidates[rng.integers(len(candidates))]
-        values = rows[:, axis[node]]
-        cut[node] = values.min() + rng.random() * spans[axis[node]]
-        pending += [(2 * node, level + 1, rows[values <= cut[node]]), (2 * node + 1, level + 1, rows[values > cut[node]])]
     return {"node": np.arange(size), "axis": axis, "cut": cut, "depth": depth / (_expected_depth(len(points)) or 1)}
 
 

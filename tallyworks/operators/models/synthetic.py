@@ -4,7 +4,7 @@ The label is 1 for the minority and 0 for the majority. ``point`` is the array i
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from tallyworks.plans.lineage import materialize
 from tallyworks.plans.neighbours import TIE_DECIMALS, nearest
 from tallyworks.plans.scan import Scan, number_rows
 
+SCREENING_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class TwoClasses:
@@ -41,11 +43,11 @@ class TwoClasses:
         """The numbers of majority and of minority rows."""
         return tuple(self.df.agg(*[F.count_if(F.col(self.label) == label) for label in (0, 1)]).first())
 
-    def opponents(self, label: int, k: int) -> DataFrame:
-        """For each ``id`` of a class, how many of its ``k`` nearest rows are ``opponents`` from the other class."""
-        labels = self.df.select(F.col(self.identity).alias("neighbour_id"), self.label)
-        neighbours = nearest(self.points(label), self.points(), k, exclude_self=True).join(labels, "neighbour_id")
-        return neighbours.groupBy("id").agg(F.count_if(F.col(self.label) != label).alias("opponents"))
+    def votes(self, points: DataFrame, label: int, k: int) -> DataFrame:
+        """How many ``votes`` a class has among the ``k`` nearest other rows of each ``id`` for which it has any."""
+        voters = self.rows(label).select(F.col(self.identity).alias("neighbour_id"))
+        neighbours = nearest(points, self.points(), k, exclude_self=True).join(voters, "neighbour_id")
+        return neighbours.groupBy("id").agg(F.count("*").alias("votes"))
 
 
 def _source_weights(classes: TwoClasses, variant: str, k: int) -> DataFrame:
@@ -53,8 +55,9 @@ def _source_weights(classes: TwoClasses, variant: str, k: int) -> DataFrame:
     equal = classes.points(1).select("id", F.lit(1).alias("weight"))
     if variant == "plain":
         return equal
-    weight = {"borderline": f"int(2 * opponents >= {k} AND opponents < {k})", "adaptive": "opponents"}[variant]
-    favoured = materialize(classes.opponents(1, k).selectExpr("id", f"{weight} AS weight").where("weight > 0"))
+    weight = {"borderline": f"int(2 * votes >= {k} AND votes < {k})", "adaptive": "votes"}[variant]
+    surrounded = classes.votes(classes.points(1), 0, k)
+    favoured = materialize(surrounded.selectExpr("id", f"{weight} AS weight").where("weight > 0"))
     return equal if favoured.isEmpty() else favoured
 
 
@@ -110,6 +113,15 @@ def near_miss(classes: TwoClasses, k: int = 3) -> DataFrame:
 
 
 def edited_neighbours(classes: TwoClasses, k: int = 3) -> DataFrame:
-    """Drop the majority rows that most of their ``k`` nearest rows disagree with."""
-    outvoted = classes.opponents(0, k).where(2 * F.col("opponents") > k)
+    """Drop the majority rows that most of their ``k`` nearest rows disagree with.
+
+    More majority rows can only take votes from the minority. So a row that holds its own among a sample of its class
+    is settled, and only the few others are searched for among all rows.
+    """
+    majority, minority = classes.sizes()
+    sampled = uniform("screen", classes.identity) * majority < max(SCREENING_ROWS, 2 * minority)
+    screen = replace(classes, df=classes.df.where((F.col(classes.label) == 1) | sampled))
+    doubtful = screen.votes(classes.points(0), 1, k).where(f"2 * votes > {k}")
+    suspects = materialize(classes.points(0).join(doubtful, "id", "left_semi"))
+    outvoted = classes.votes(suspects, 1, k).where(f"2 * votes > {k}")
     return classes.df.join(outvoted.select(F.col("id").alias(classes.identity)), classes.identity, "left_anti")

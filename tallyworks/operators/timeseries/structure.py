@@ -1,12 +1,14 @@
 """The structure of a series: its trend, season, autocorrelation and stationarity."""
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.distributions import chi_square_tail, p_value
 from tallyworks.functions.stats import pearson
-from tallyworks.operators.windows import COLLINEAR, Plane, Series, plane_moments
+from tallyworks.operators.windows import COLLINEAR, Series
 from tallyworks.plans.groups import Arrays, map_groups, type_of
 
 
@@ -114,23 +116,24 @@ def series_tests(df: DataFrame, series: Series, lags: int = 10) -> DataFrame:
     """The Dickey-Fuller statistic with a constant and a trend, and the Ljung-Box test over ``lags`` row lags."""
     earlier = {f"_lag{lag}": F.lag("_x", lag).over(series.ordered) for lag in range(1, lags + 1)}
     rows = _centred(df, series).withColumns({**earlier, "_row": F.row_number().over(series.ordered)})
-    regression = plane_moments(F.expr("_x - _lag1"), F.expr("if(_lag1 IS NULL, NULL, _row)"), "_lag1")
+    steps = rows.selectExpr("*", "_x - _lag1 AS _s", "if(_lag1 IS NULL, NULL, _row) AS _t", "_lag1 AS _p")
     squares = " + ".join(
         f"try_divide(pow(try_divide(sum(_x * _lag{lag}), sum(_x * _x)), 2), count(*) - {lag})"
         for lag in range(1, lags + 1)
     )
-    sums = rows.groupBy(*series.keys).agg(
+    sums = steps.groupBy(*series.keys).agg(
         F.count("*").alias("n"),
         F.expr(f"count(*) * (count(*) + 2) * ({squares})").alias("ljung_box"),
-        *[aggregate.alias(name) for name, aggregate in regression.items()],
+        *[F.covar_pop(f"_{a}", f"_{b}").alias(f"_{a}{b}") for a, b in combinations_with_replacement("spt", 2)],
     )
-    fit = Plane.solve()
-    unexplained = F.when(F.col("_yy") - fit.explained > COLLINEAR * F.col("_yy"), F.col("_yy") - fit.explained)
-    error = F.sqrt(F.try_divide(unexplained, (F.col("n") - 4) * fit.b_left_by_a))
-    return sums.select(
+    # With the time t taken out of both, what is left is a simple regression of the step s on the previous value p.
+    detrended = {f"_{a}{b}_left": F.expr(f"_{a}{b} - try_divide(_{a}t * _{b}t, _tt)") for a, b in ("ss", "sp", "pp")}
+    misfit = "_ss_left * _pp_left - _sp_left * _sp_left"
+    statistic = f"if(n > 4 AND {misfit} > {COLLINEAR} * _ss * _pp, _sp_left * sqrt((n - 4) / ({misfit})), NULL)"
+    return sums.withColumns(detrended).select(
         *series.keys,
         "n",
-        F.try_divide(fit.slope_b, error).alias("dickey_fuller"),
+        F.expr(statistic).alias("dickey_fuller"),
         "ljung_box",
         p_value(chi_square_tail, "ljung_box", F.lit(lags)).alias("ljung_box_p"),
     )

@@ -4,15 +4,17 @@ A series has at most one row per key and date, so the calendar bounds every wind
 brings raw rows into that form, and its partial aggregation absorbs a key that is hot in the raw rows.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import ColumnOrName, as_column
 from tallyworks.functions.dates import period_label
 from tallyworks.functions.stats import pearson
+from tallyworks.plans.groups import Arrays, map_groups
 from tallyworks.plans.parallel import spread
 
 # Two predictors count as collinear when one explains all but this share of the other.
@@ -110,47 +112,36 @@ def rolling_corr(df: DataFrame, series: Series, benchmark: str, width: int) -> D
     return df.withColumns({f"corr_{width}": recent, "corr_all": pearson(series.value, benchmark, series.whole)})
 
 
-def plane_moments(y: ColumnOrName, a: ColumnOrName, b: ColumnOrName) -> dict[str, Column]:
-    """The aggregates from which ``Plane`` fits ``y`` on an intercept and two predictors."""
-    squares = {"_yy": F.var_pop(y), "_aa": F.var_pop(a), "_bb": F.var_pop(b)}
-    return {**squares, "_ab": F.covar_pop(a, b), "_ay": F.covar_pop(a, y), "_by": F.covar_pop(b, y)}
+def rolling_regression(df: DataFrame, series: Series, predictors: Mapping[str, Column], width: int) -> DataFrame:
+    """Fit the value on an intercept and some non-null predictors over each full trailing window.
 
-
-class Plane(NamedTuple):
-    """Least squares on two predictors in closed form. Everything is null where the fit is not unique."""
-
-    slope_a: Column
-    slope_b: Column
-    explained: Column
-    b_left_by_a: Column
-
-    @classmethod
-    def solve(cls) -> "Plane":
-        """Expressions over the columns of ``plane_moments``. The last two are variances."""
-        determinant = f"if(_aa * _bb - _ab * _ab > {COLLINEAR} * _aa * _bb, _aa * _bb - _ab * _ab, NULL)"
-        a = F.expr(f"(_bb * _ay - _ab * _by) / {determinant}")
-        b = F.expr(f"(_aa * _by - _ab * _ay) / {determinant}")
-        return cls(a, b, a * F.col("_ay") + b * F.col("_by"), F.expr(f"try_divide({determinant}, _aa)"))
-
-
-def rolling_regression(df: DataFrame, series: Series, a: ColumnOrName, b: ColumnOrName, width: int) -> DataFrame:
-    """Fit the value on two non-null predictors over each full trailing window.
-
-    Rows without a full window are dropped. The others gain ``slope_a``, ``slope_b``, ``fitted`` and ``r_squared``.
+    A window's row has each predictor's slope under its name, the ``fitted`` value and ``r_squared``; all are null if
+    the fit is not unique. Spark would recompute every moment for every frame, so a task does a series' frames at once.
     """
-    inputs = df.withColumns({"_a": as_column(a).cast("double"), "_b": as_column(b).cast("double")})
-    means = {"_y_mean": F.avg(series.value), "_a_mean": F.avg("_a"), "_b_mean": F.avg("_b")}
-    aggregates = {**plane_moments(series.value, "_a", "_b"), **means}
-    framed = {name: aggregate.over(series.trailing(width)) for name, aggregate in aggregates.items()}
-    fit = Plane.solve()
-    fitted = F.col("_y_mean") + fit.slope_a * F.expr("_a - _a_mean") + fit.slope_b * F.expr("_b - _b_mean")
-    return inputs.withColumns({**framed, "_full": series.has_history(width)}).where("_full").select(
-        *df.columns,
-        fit.slope_a.alias("slope_a"),
-        fit.slope_b.alias("slope_b"),
-        fitted.alias("fitted"),
-        F.try_divide(fit.explained, "_yy").alias("r_squared"),
-    )
+    names = list(predictors)
+
+    def fit(rows: Arrays) -> Arrays | None:
+        table = np.column_stack([rows[name] for name in (series.value, *names)]).astype(float)
+        if len(table) < width:
+            return None
+        # Measured from the window's last row, a constant column is exactly 0.
+        frames = sliding_window_view(table, width, axis=0) - table[width - 1 :, :, None]
+        means = frames.mean(axis=2)
+        moments = frames @ frames.swapaxes(1, 2) / width - means[:, :, None] * means[:, None, :]
+        variances = np.diagonal(moments, axis1=1, axis2=2)
+        unique = np.linalg.det(moments[:, 1:, 1:]) > COLLINEAR * variances[:, 1:].prod(axis=1)
+        slopes = np.full((len(frames), len(names)), np.nan)
+        slopes[unique] = np.linalg.solve(moments[unique, 1:, 1:], moments[unique, 1:, :1])[..., 0]
+        return {
+            series.date: rows[series.date][width - 1 :],
+            **dict(zip(names, slopes.T)),
+            "fitted": table[width - 1 :, 0] + means[:, 0] - (slopes * means[:, 1:]).sum(axis=1),
+            "r_squared": (slopes * moments[:, 0, 1:]).sum(axis=1) / np.where(variances > 0, variances, np.nan)[:, 0],
+        }
+
+    inputs = df.select(*series.keys, series.date, series.value, *[x.alias(name) for name, x in predictors.items()])
+    schema = ", ".join([f"{series.date} date", *[f"{name} double" for name in (*names, "fitted", "r_squared")]])
+    return map_groups(inputs, series.keys, [series.date], fit, schema)
 
 
 def fill_gaps(df: DataFrame, series: Series, columns: Sequence[str], direction: str = "down") -> DataFrame:

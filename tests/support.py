@@ -3,13 +3,19 @@
 import inspect
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+MADE_UP = "made_up"
+# The data that every job is tried on: the tests' own tables, and sample sets under TEST_DATA_DIR.
+DATA_SETS = os.environ.get("TEST_DATA_SETS", f"{MADE_UP},sf0.01").split(",")
 
 
 def data_folder(name: str) -> str:
@@ -78,3 +84,42 @@ def assert_matches_sql(actual: pa.Table, text: str, data_dir: str) -> None:
     ours, theirs = ([(field.name, str(field.type)) for field in table.schema] for table in (actual, expected))
     assert ours == theirs, f"{ours} != {theirs}"
     assert_same_rows(actual, expected)
+
+
+@dataclass(frozen=True)
+class Run:
+    """A finished job: its result, and the folders of its input and its other outputs."""
+
+    job: Callable
+    table: pa.Table
+    data_dir: str
+    out_dir: Path
+
+    @classmethod
+    def of(cls, spark: SparkSession, job: Callable, data_dir: str, out_dir: Path) -> "Run":
+        """Run a job to its end."""
+        options = {"out_dir": str(out_dir)} if "out_dir" in inspect.signature(job).parameters else {}
+        return cls(job, job(spark, data_dir, **options).toArrow(), data_dir, out_dir)
+
+    def rows(self, *order: str) -> pd.DataFrame:
+        """The result."""
+        return frame(self.table, *order)
+
+    def sql(self, text: str) -> pd.DataFrame:
+        """What DuckDB finds in the job's input."""
+        return frame(run_sql(text, self.data_dir))
+
+    def output(self, name: str, *order: str) -> pd.DataFrame:
+        """A Parquet table that the job wrote."""
+        return frame(pd.read_parquet(self.out_dir / name), *order)
+
+    def export(self, name: str, **options: object) -> pd.DataFrame:
+        """A CSV export that the job wrote, in the order of its files."""
+        parts = [pd.read_csv(path, **options) for path in sorted((self.out_dir / name).glob("*.csv"))]
+        return pd.concat(parts, ignore_index=True)
+
+
+def runs(*jobs: Callable) -> pytest.MarkDecorator:
+    """Hand a test the ``run`` of each job on each data set."""
+    cases = [pytest.param((job, name), id=f"{job.__name__}-{name}") for job in jobs for name in DATA_SETS]
+    return pytest.mark.parametrize("run", cases, indirect=True)
