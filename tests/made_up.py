@@ -191,7 +191,7 @@ class Maker:
         return self.with_copies(rows)
 
     def qc_log(self) -> list:
-        lines = ["﻿serial,rig,product", "", "# note", 'U1,"R', ",".join(["x"] * 3_000)]
+        lines = ["\ufeffserial,rig,product", "", "# note", 'U1,"R', ",".join(["x"] * 3_000)]
         for number in range(600):
             time = f"3/{self.whole(9, 10)}/2024 {self.whole(1, 3)}:{self.whole(0, 5)}0:00"
             time = self.pick(["2/30/2024 8:00:00", "3/9/2024 24:00:00", "3/9/24 8:00:00"]) if self.chance(0.03) else time
@@ -285,13 +285,17 @@ class Maker:
         ])
 
 
+def as_arrow(name: str, rows: Sequence[Sequence]) -> pa.Table:
+    """Rows with the declared schema of the named table. It needs a running Spark session."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
-    """Store rows as Parquet files with the tables' declared schemas. It needs a running Spark session."""
+    """Store each table's rows as a Parquet file, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(as_arrow(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -10,6 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +30,17 @@ def sql_file(job: Callable) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 
+def _without_nan(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pc.if_else(pc.is_nan(column), None, column) if pa.types.is_floating(column.type) else column
+
+
 def run_sql(text: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with every table of the folder as a view in which NaN is null."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             if path.stem in text:
-                table = database.read_parquet(str(path / "*.parquet" if path.is_dir() else path))
-                kinds = zip(table.columns, map(str, table.types))
-                columns = [f"nullif({name}, 'NaN') AS {name}" if kind == "DOUBLE" else name for name, kind in kinds]
-                table.project(", ".join(columns)).create_view(path.stem)
+                table = pq.read_table(path)
+                database.register(path.stem, pa.table(list(map(_without_nan, table.columns)), table.column_names))
         return pa.table(database.sql(text))
 
 
