@@ -48,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not (options.data and options.out):
         parser.error("a job needs --data and --out")
 
-    function, parameters = jobs[options.job], {name: _decoded(value) for name, value in options.set}
+    function = jobs[options.job]
+    parameters = {name: _decoded(value) for name, value in options.set}
     signature = inspect.signature(function)
     if "out_dir" in signature.parameters:
         parameters["out_dir"] = options.out

@@ -123,7 +123,8 @@ def time_signature(timestamp: ColumnOrName, parts: Sequence[str] | None = None)
 
 def falls_on(date: ColumnOrName, holiday: Holiday) -> Column:
     """True on the holiday's date in any year."""
-    in_month, day = F.month(date) == holiday.month, F.dayofmonth(date)
+    in_month = F.month(date) == holiday.month
+    day = F.dayofmonth(date)
     if holiday.weekday is None:
         return in_month & (day == holiday.day)
     return in_month & day.between(holiday.day, holiday.day + 6) & (weekday(date) == holiday.weekday)

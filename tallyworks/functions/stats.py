@@ -40,7 +40,9 @@ def weighted_mean(column: ColumnOrName, weight: ColumnOrName) -> Column:
 def pearson(x: ColumnOrName, y: ColumnOrName, frame: WindowSpec | None = None) -> Column:
     """Pearson correlation of the complete pairs in a group or window frame; null if a side is constant."""
     x, y = F.when(as_column(y).isNotNull(), as_column(x)), F.when(as_column(x).isNotNull(), as_column(y))
-    covariance, x_sd, y_sd = F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)
+    covariance = F.covar_pop(x, y)
+    x_sd = F.stddev_pop(x)
+    y_sd = F.stddev_pop(y)
     if frame is not None:
         return F.try_divide(covariance.over(frame), x_sd.over(frame) * y_sd.over(frame))
     return F.when(varies(x) & varies(y), F.try_divide(covariance, x_sd * y_sd))

@@ -37,9 +37,14 @@ def scorecard(df: DataFrame) -> DataFrame:
 
 @job
 def churn_permutation_importance(
-    spark: SparkSession, data_dir: str, model: Model = scorecard, features: Sequence[str] = (*SCORECARD_FEATURES, "gender")
+    spark: SparkSession, data_dir: str, model: Model = scorecard, features: Sequence[str] = (
+        *SCORECARD_FEATURES, "gender"
+    )
 ) -> DataFrame:
-    """How much the log loss grows when each feature is shuffled. The scorecard ignores gender, which serves as a control."""
+    """How much the log loss grows when each feature is shuffled.
+
+    The scorecard ignores gender, which serves as a control.
+    """
     loss = F.expr(f"-ln(greatest(if(churned, prediction, 1 - prediction), {SMALLEST_PROBABILITY}))")
     return permutation_importance(labelled_accounts(spark, data_dir), "account_id", model, loss, features)
 
@@ -71,7 +76,9 @@ def churn_prediction_attribution(
 ) -> DataFrame:
     """What each feature adds to every account's prediction. Writes these ``contributions`` and their ``mean_sizes``."""
     out = Outputs(spark, "churn_prediction_attribution", out_dir)
-    contributions = out.table("contributions", attribute_predictions(accounts(spark, data_dir), "account_id", model, features))
+    contributions = out.table(
+        "contributions", attribute_predictions(accounts(spark, data_dir), "account_id", model, features)
+    )
     out.tables(mean_sizes=contributions.groupBy("feature").agg(F.avg(F.abs("shapley")).alias("mean_absolute_shapley")))
     return contributions
 

@@ -40,8 +40,11 @@ def survival_log_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def survival_smoothed_median(spark: SparkSession, data_dir: str, bandwidth: float = 10) -> DataFrame:
     """Each contract's median lifetime and one-year survival as smooth functions of the monthly charge."""
-    rows, charges = labelled_accounts(spark, data_dir), range(20, 121, 5)
-    smoothed = smoothed_survival(rows, ["contract"], "tenure", F.col("churned"), "monthly_charges", charges, bandwidth, [12])
+    rows = labelled_accounts(spark, data_dir)
+    charges = range(20, 121, 5)
+    smoothed = smoothed_survival(
+        rows, ["contract"], "tenure", F.col("churned"), "monthly_charges", charges, bandwidth, [12]
+    )
     return smoothed.withColumnRenamed("grid", "charge")
 
 
@@ -65,7 +68,8 @@ def survival_cox_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 @job
 def survival_cox_expected(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every account's relative hazard, and its chance of staying another year. Writes each contract's ``baseline``."""
-    churned, everyone = F.col("churned"), accounts(spark, data_dir)
+    churned = F.col("churned")
+    everyone = accounts(spark, data_dir)
     model = cox_model(labelled_accounts(spark, data_dir), "tenure", churned, RISK_TERMS, strata=["contract"])
     baseline = baseline_hazard(everyone, model, "tenure", churned, ["contract"], horizon=12)
     stored = Outputs(spark, "survival_cox_expected", out_dir).table("baseline", baseline)
@@ -76,7 +80,8 @@ def survival_cox_expected(spark: SparkSession, data_dir: str, out_dir: str | Non
 @job
 def survival_weibull_lifetime(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every account's lifetime in months by a Weibull regression per contract. Writes the ``coefficients``."""
-    rows, terms = accounts(spark, data_dir), {"monthly_charges": "monthly_charges", "echeck": ECHECK}
+    rows = accounts(spark, data_dir)
+    terms = {"monthly_charges": "monthly_charges", "echeck": ECHECK}
     model = weibull_aft(rows, F.col("tenure") + 1.0, F.col("churned"), terms, "contract", min_events=30)
     Outputs(spark, "survival_weibull_lifetime", out_dir).tables(coefficients=model.coefficients)
     return model.predict(rows).select("account_id", "scale", "typical_life", "median_life")

@@ -74,8 +74,10 @@ def churn_categorical_association(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def two_sample_tests(spark: SparkSession, data_dir: str, expected_charge: float = 65) -> DataFrame:
-    """Whether those who left (sample A) paid differently from those who stayed (B), by contract and internet service."""
-    comparison = labelled_accounts(spark, data_dir), ["contract", "internet_service"], "monthly_charges", F.col("churned")
+    """Whether leavers (sample A) paid differently from stayers (B), by contract and internet service."""
+    comparison = labelled_accounts(spark, data_dir), [
+        "contract", "internet_service"
+    ], "monthly_charges", F.col("churned")
     samples = group_gap(*comparison).where("n_a > 1 AND n_b > 1")
     tested = variance_test(t_test(t_test(t_test(samples, "one", expected_charge), "pooled"), "welch"))
     return tested.join(rank_test(*comparison), comparison[1]).select(

@@ -45,17 +45,22 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def page_paragraphs_links(spark: SparkSession, data_dir: str, kinds: Mapping[str, Extract] = PARAGRAPHS_AND_LINKS) -> DataFrame:
+def page_paragraphs_links(
+    spark: SparkSession, data_dir: str, kinds: Mapping[str, Extract] = PARAGRAPHS_AND_LINKS
+) -> DataFrame:
     """The paragraphs and link targets of every stored page, in the order in which they appear."""
     return html_extract(widen(load(spark, data_dir, "pages"), "page_id"), ["page_id"], "html", kinds)
 
 
 @job
 def text_term_frequency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_words: Sequence[str] = STOP_WORDS, top_n: int = 100
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_words: Sequence[
+        str
+    ] = STOP_WORDS, top_n: int = 100
 ) -> DataFrame:
     """The most frequent stems of each language. Writes these ``terms``, and each document's ``document_terms``."""
-    out, documents = Outputs(spark, "text_term_frequency", out_dir), _documents(spark, data_dir).fillna("(missing)", ["lang"])
+    out = Outputs(spark, "text_term_frequency", out_dir)
+    documents = _documents(spark, data_dir).fillna("(missing)", ["lang"])
     counts = materialize(tokenize(documents, ["doc_id", "lang"], words_of("text"), stop_words))
     terms = out.table("terms", term_frequency(counts, ["lang"], top_n))
     out.tables(document_terms=semi_join(counts, terms, ["lang", "term"]))
@@ -71,8 +76,12 @@ def text_document_features(
     Writes ``document_keywords`` with a flag and a count for every document and keyword.
     """
     documents = _documents(spark, data_dir)
-    long_words = documents.select(F.explode(F.array_distinct(words_of("text", strip_tags=False, pattern=KEYWORD))).alias("word"))
-    keywords = distinct_values(sort_limit(long_words.groupBy("word").count(), ["-count", "word"], KEYWORDS), "word", KEYWORDS)
+    long_words = documents.select(
+        F.explode(F.array_distinct(words_of("text", strip_tags=False, pattern=KEYWORD))).alias("word")
+    )
+    keywords = distinct_values(
+        sort_limit(long_words.groupBy("word").count(), ["-count", "word"], KEYWORDS), "word", KEYWORDS
+    )
     described = text_features(documents, "text", keywords)
     for name, feature in (custom or {}).items():
         described = map_columns(described, *feature, name=name)
@@ -81,12 +90,16 @@ def text_document_features(
         "has_link", "keyword_hits", "keywords_present", "keyword_counts", *(custom or {}),
     ))
     uses = described.select("doc_id", F.explode("keyword_counts").alias("keyword", "occurrences"))
-    Outputs(spark, "text_document_features", out_dir).tables(document_keywords=uses.selectExpr("*", "occurrences > 0 AS present"))
+    Outputs(spark, "text_document_features", out_dir).tables(
+        document_keywords=uses.selectExpr("*", "occurrences > 0 AS present")
+    )
     return described.drop("keyword_counts")
 
 
 @job
-def text_keyword_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_docs: int = 50) -> DataFrame:
+def text_keyword_enrichment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_docs: int = 50
+) -> DataFrame:
     """The common words that set good documents apart from poor ones, by exact tests.
 
     Writes these ``words``, and the ``keyword_features`` as a sparse table: a flag and a count where a document has one.
@@ -95,5 +108,7 @@ def text_keyword_enrichment(spark: SparkSession, data_dir: str, out_dir: str | N
     labelled = _documents(spark, data_dir).join(load(spark, data_dir, "labels").where("quality IN (0, 1)"), "doc_id")
     counts = materialize(word_counts(labelled, ["doc_id", "quality"], words_of("text")))
     words = out.table("words", keyword_enrichment(counts, "doc_id", "quality", min_docs))
-    out.tables(keyword_features=semi_join(counts, words.where("keyword"), {"term": "word"}).withColumn("present", F.lit(True)))
+    out.tables(
+        keyword_features=semi_join(counts, words.where("keyword"), {"term": "word"}).withColumn("present", F.lit(True))
+    )
     return words.drop("sample_odds_ratio")

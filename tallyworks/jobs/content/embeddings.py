@@ -37,8 +37,12 @@ def embedding_label_vote(spark: SparkSession, data_dir: str, out_dir: str | None
     shares = {"train": 0.8, "test": 0.2}
     rows = materialize(split_labelled(_whole_vectors(spark, data_dir)[0], "vec_id", F.col("label"), shares))
     point = F.col("embedding").cast("array<double>")
-    votes = knn_predict(rows.where("split != 'train'"), rows.where("split = 'train'"), "vec_id", point, "label", k, vote=True)
+    votes = knn_predict(
+        rows.where("split != 'train'"), rows.where("split = 'train'"), "vec_id", point, "label", k, vote=True
+    )
     out = Outputs(spark, "embedding_label_vote", out_dir)
-    result = out.table("votes", rows.join(votes, "vec_id", "left").selectExpr("vec_id", "label", "split", "estimate AS predicted"))
+    result = out.table(
+        "votes", rows.join(votes, "vec_id", "left").selectExpr("vec_id", "label", "split", "estimate AS predicted")
+    )
     out.tables(test_classes=class_metrics(result.where("split = 'test'"), "label", "predicted"))
     return result

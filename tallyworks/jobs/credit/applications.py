@@ -33,7 +33,9 @@ def _with_loan_history(spark: SparkSession, data_dir: str, applications: DataFra
         F.unix_date(F.min("reporting_month")).alias("opened"), F.max("delinquency_status").alias("worst_status")
     )
     history = loans.groupBy("sk_id_curr").agg(
-        F.count("*").alias("loans"), F.avg("opened").alias("mean_days_credit"), F.max("worst_status").alias("worst_status")
+        F.count("*").alias("loans"), F.avg("opened").alias(
+            "mean_days_credit"
+        ), F.max("worst_status").alias("worst_status")
     )
     joined = applications.join(history, "sk_id_curr", "left")
     return joined.withColumn("mean_days_credit", F.col("mean_days_credit") - F.unix_date("application_date"))
@@ -73,12 +75,18 @@ def credit_default_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     Writes the ``model``, the ``scores``, the ``columns`` with their null share and whether they were dropped, the
     ``test_report``, and the ``new_applications`` as CSV.
     """
-    out, applications = Outputs(spark, "credit_default_scoring", out_dir), load(spark, data_dir, "loan_applications")
+    out = Outputs(spark, "credit_default_scoring", out_dir)
+    applications = load(spark, data_dir, "loan_applications")
     recipe = _default_recipe([name for name in applications.columns if name not in ("sk_id_curr", "defaulted")])
-    shares, part, defaulted = {"train": 0.7, "valid": 0.15, "test": 0.15}, F.col("split"), F.col("defaulted") == 1
-    rows = materialize(_with_loan_history(spark, data_dir, split_labelled(applications, "sk_id_curr", defaulted, shares, seed)))
+    shares = {"train": 0.7, "valid": 0.15, "test": 0.15}
+    part = F.col("split")
+    defaulted = F.col("defaulted") == 1
+    rows = materialize(
+        _with_loan_history(spark, data_dir, split_labelled(applications, "sk_id_curr", defaulted, shares, seed))
+    )
 
-    learning, learner = rows.where(part.isin("train", "valid")), boosted_trees("classify", trees=30, seed=seed)
+    learning = rows.where(part.isin("train", "valid"))
+    learner = boosted_trees("classify", trees=30, seed=seed)
     predictor = train(learning, ["sk_id_curr"], defaulted, recipe, learner, validation=part == "valid")
     predictor.save(spark, out.path("model"))
     scored = batch_score(rows, out.path("model"), "p_default").select("sk_id_curr", "defaulted", "split", "p_default")
@@ -111,5 +119,7 @@ def score_roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def score_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each tenth of an outside risk score would give as a cut-off, and which of them is best."""
-    sweep = threshold_sweep(_outside_scores(spark, data_dir), F.col("bad"), "score", [tenth / 10 for tenth in range(11)])
+    sweep = threshold_sweep(
+        _outside_scores(spark, data_dir), F.col("bad"), "score", [tenth / 10 for tenth in range(11)]
+    )
     return sweep.selectExpr("int(round(100 * threshold)) AS cut_percent", "* EXCEPT (threshold)")

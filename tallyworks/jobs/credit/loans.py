@@ -82,7 +82,9 @@ def loan_survival_episodes(spark: SparkSession, data_dir: str, landmark: int = 3
 def loan_prepayment_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How falling behind changes a loan's chance of being prepaid from then on, by a start-stop Cox model."""
     episodes = survival_episodes(_lifetimes(spark, data_dir), "duration", F.col("was_prepaid"), "change", "delinquent")
-    return cox_model(episodes, "stop", F.col("event") == 1, ["delinquent"], start="start", strata=["vintage"]).coefficients()
+    return cox_model(
+        episodes, "stop", F.col("event") == 1, ["delinquent"], start="start", strata=["vintage"]
+    ).coefficients()
 
 
 @job
@@ -101,7 +103,9 @@ def loan_competing_risks_regression(spark: SparkSession, data_dir: str, out_dir:
     loans = _lifetimes(spark, data_dir).join(load(spark, data_dir, "loan_applications"), "sk_id_curr")
     terms = {"ext_source_2": "ext_source_2", "age": f"days_birth / -{DAYS_PER_YEAR}D"}
     specs = {"cause_specific": CoxSpec(), "fine_gray": CoxSpec(subdistribution=True)}
-    models = cox_models(loans, "duration", F.col("was_lost"), terms, specs, competing=F.col("was_prepaid"), ties="breslow")
+    models = cox_models(
+        loans, "duration", F.col("was_lost"), terms, specs, competing=F.col("was_prepaid"), ties="breslow"
+    )
     estimates = stack("model", {name: model.coefficients() for name, model in models.items()})
     Outputs(spark, "loan_competing_risks_regression", out_dir).tables(
         estimates=estimates, convergence=convergence_report(spark, {name: model.fit for name, model in models.items()})

@@ -30,7 +30,8 @@ def profile_missing_constant(spark: SparkSession, data_dir: str, out_dir: str |
 
     Writes this ``profile``, the ``null_patterns`` and the table cut down to its ``usable_columns``.
     """
-    out, table = Outputs(spark, "profile_missing_constant", out_dir), load(spark, data_dir, "loan_applications")
+    out = Outputs(spark, "profile_missing_constant", out_dir)
+    table = load(spark, data_dir, "loan_applications")
     profile = out.table("profile", near_zero_variance(table, table.columns).selectExpr(
         "column_name", "nulls", "null_share", f"null_share > {MAX_NULL_SHARE}D AS too_sparse",
         "distinct_values", "top_count", "second_count", "near_constant",
@@ -65,5 +66,7 @@ def credit_model_impute(spark: SparkSession, data_dir: str, out_dir: str | None
     table = load(spark, data_dir, "loan_applications")
     filled = impute_model(table, "sk_id_curr", GAPPY_COLUMNS, COMPLETE_COLUMNS, seed=seed)
     completed = Outputs(spark, "credit_model_impute", out_dir).table("completed_applications", filled)
-    before, after = (pivot_longer(df, ["sk_id_curr"], GAPPY_COLUMNS, "column_name", "filled") for df in (table, completed))
+    before, after = (
+        pivot_longer(df, ["sk_id_curr"], GAPPY_COLUMNS, "column_name", "filled") for df in (table, completed)
+    )
     return after.join(before.where("filled IS NULL"), ["sk_id_curr", "column_name"], "left_semi")

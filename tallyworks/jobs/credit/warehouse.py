@@ -36,12 +36,18 @@ def reconcile(table: DataFrame) -> DataFrame:
 
 
 @job
-def load_credit_extracts(spark: SparkSession, folder: str, out_dir: str | None = None, database: str = "credit") -> DataFrame:
+def load_credit_extracts(
+    spark: SparkSession, folder: str, out_dir: str | None = None, database: str = "credit"
+) -> DataFrame:
     """Load each extract, a subfolder named for its table, into the catalog, and reconcile what was loaded."""
     warehouse = Warehouse(spark, database, Outputs(spark, "load_credit_extracts", out_dir).folder)
 
     def load_extract(name: str) -> None:
-        warehouse.save(read_delimited(spark, f"{folder}/{name}", SCHEMAS[name], multiline=True, **EXTRACT_FORMATS[name]), name)
+        warehouse.save(
+            read_delimited(spark, f"{folder}/{name}", SCHEMAS[name], multiline=True, **EXTRACT_FORMATS[name]), name
+        )
 
     map_concurrently(spark, load_extract, EXTRACT_FORMATS)
-    return stack("table_name", {name: reconcile(warehouse.open(name)) for name in warehouse.tables() if name in EXTRACT_FORMATS})
+    return stack(
+        "table_name", {name: reconcile(warehouse.open(name)) for name in warehouse.tables() if name in EXTRACT_FORMATS}
+    )

@@ -40,7 +40,7 @@ RIG_LAYOUT = LogLayout()
 
 
 def parse_log(lines: DataFrame, layout: LogLayout = RIG_LAYOUT) -> DataFrame:
-    """Add the typed fields of each ``raw_line``, null where unreadable, and its ``status``: ``ok`` or its first fault."""
+    """Add each ``raw_line``'s typed fields, null where unreadable, and its ``status``: ``ok`` or its first fault."""
     typed = split_ragged(lines, "raw_line", layout._asdict()).withColumns({
         "product_type": blank_to_null("product_type"),
         "tested_at": parse_timestamps("tested_at", [TIME_FORMAT]),
@@ -63,12 +63,15 @@ def _readings(lines: DataFrame) -> DataFrame:
 
 
 @job
-def qc_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: LogLayout = RIG_LAYOUT) -> DataFrame:
+def qc_log_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: LogLayout = RIG_LAYOUT
+) -> DataFrame:
     """Read every log line into typed fields, and say what is wrong with those that give no reading.
 
     Writes the ``readings`` by product and day, the ``rejected_lines`` and the ``frequent_products``.
     """
-    out, parsed = Outputs(spark, "qc_log_ingest", out_dir), parse_log(load(spark, data_dir, "qc_log"), LogLayout(*layout))
+    out = Outputs(spark, "qc_log_ingest", out_dir)
+    parsed = parse_log(load(spark, data_dir, "qc_log"), LogLayout(*layout))
     ok = F.col("status") == "ok"
     parsed = materialize(parsed.withColumn("raw_line", F.when(~ok, F.col("raw_line"))))
     out.table("readings", parsed.where(ok).drop("raw_line", "fields", "status"), partition_by=PRODUCT_DAY)
@@ -77,7 +80,9 @@ def qc_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
         rejected_lines=parsed.where(~ok).select(*LINE, "raw_line", "status"),
         frequent_products=sort_limit(products, ["-lines", "product_type"], 20),
     )
-    return parsed.select(*LINE, "fields", "product_type", F.col("tested_at").cast("string"), "frequency", "reading", "status")
+    return parsed.select(
+        *LINE, "fields", "product_type", F.col("tested_at").cast("string"), "frequency", "reading", "status"
+    )
 
 
 @job
@@ -100,7 +105,9 @@ def follow_rig_logs(
     The first run fixes each product's ``limits`` from the files that are there. They carry over with the
     ``hourly_counts`` and the ``checkpoint``, so a later run with the same ``out_dir`` resumes.
     """
-    out, schema, product = Outputs(spark, "follow_rig_logs", out_dir), SCHEMAS["qc_log"], ["product_type"]
+    out = Outputs(spark, "follow_rig_logs", out_dir)
+    schema = SCHEMAS["qc_log"]
+    product = ["product_type"]
     if not exists(spark, out.path("limits/_SUCCESS")):
         history = materialize(_readings(spark.read.schema(schema).parquet(folder)).select(*product, "reading"))
         out.tables(limits=control_limits(iqr_filter(history, product, "reading"), product, "reading").drop("centre"))
@@ -109,5 +116,6 @@ def follow_rig_logs(
     readings = _readings(arriving_files(spark, folder, schema, files_per_batch))
     catch_up(stream_control_chart(readings, limits, table, product, "tested_at", "reading"), out.path("checkpoint"))
     return table.read().join(limits, product, "left").selectExpr(
-        *product, "date(window_start) AS test_day", "hour(window_start) AS test_hour", "readings", "below", "above", "lcl", "ucl"
+        *product, "date(window_start) AS test_day", "hour(window_start) AS test_hour",
+        "readings", "below", "above", "lcl", "ucl"
     )

@@ -34,7 +34,8 @@ def fraud_class_rebalance(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Writes these ``copies``, and the ``down_sampled`` and ``up_sampled`` payments.
     """
-    out, rows = Outputs(spark, "fraud_class_rebalance", out_dir), payments(spark, data_dir)
+    out = Outputs(spark, "fraud_class_rebalance", out_dir)
+    rows = payments(spark, data_dir)
     balanced = rebalance(class_weights(rows.select("txn_id", "is_fraud"), "is_fraud"), "txn_id", "is_fraud", seed)
     copies = out.table("copies", balanced.withColumn("bootstrap_copies", poisson(1, f"{seed}/bootstrap", "txn_id")))
     counted = rows.join(copies.drop("is_fraud"), "txn_id")

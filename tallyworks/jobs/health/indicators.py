@@ -43,7 +43,9 @@ def publish_indicators(rows: DataFrame, out_dir: str | None = None, as_of: dt.da
     """
     spark, rows = rows.sparkSession, materialize(rows)
     current = rows.where(F.col("file_name") != LEGACY_FILE)
-    cells = _one_row_per_cell(current.unionByName(anti_join(rows, current, ["ind_id"]))).withColumnRenamed("rate", "measure")
+    cells = _one_row_per_cell(
+        current.unionByName(anti_join(rows, current, ["ind_id"]))
+    ).withColumnRenamed("rate", "measure")
     threshold = F.when(F.col("suppression") == "Y", F.col("suppress_less_than"))
     safe = materialize(suppress_small_cells(cells, "numerator", threshold, "type_id", FIGURES[1:]))
     scored = polarity_score(safe, ["ind_id", "data_year", "area_type", "quintile"], "measure", "interpret")
@@ -69,8 +71,14 @@ def publish_indicator_files(spark: SparkSession, folder: str, out_dir: str | Non
 def indicator_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each area does better or worse than the nation, and than in its own first year."""
     cells = _one_row_per_cell(load(spark, data_dir, "area_indicators").where(F.col("quintile") == EVERYONE))
-    nation = cells.where("area_type = 'Nation'").groupBy("ind_id", "data_year").agg(F.min_by("rate", "area_code").alias("national"))
-    based = cells.withColumn("baseline", F.first("rate").over(Series(["ind_id", "area_code"], "data_year", "rate").so_far))
+    nation = (
+        cells.where("area_type = 'Nation'")
+        .groupBy("ind_id", "data_year")
+        .agg(F.min_by("rate", "area_code").alias("national"))
+    )
+    based = cells.withColumn(
+        "baseline", F.first("rate").over(Series(["ind_id", "area_code"], "data_year", "rate").so_far)
+    )
     comparators = "national", "baseline"
     return based.join(nation, ["ind_id", "data_year"], "left").select(
         *AREA_YEAR,

@@ -58,12 +58,15 @@ def outbreak_daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     Nothing is written unless the latest totals equal the sum of their reports. Then it writes the ``daily`` table,
     the ``weekly`` rows as CSV, and the ``unknown_countries`` and ``unreadable_dates`` that were left out.
     """
-    reports, nations = load(spark, data_dir, "case_reports"), load(spark, data_dir, "nation")
+    reports = load(spark, data_dir, "case_reports")
+    nations = load(spark, data_dir, "nation")
     winners = latest_reports(dated(_located(reports)), PROVINCE_DAY, "report_id", METRICS)
     winners = materialize(semi_join(winners, nations, {"country": "n_name"}))
     totals = winners.groupBy("country", "report_day").agg(*[F.sum(name).alias(name) for name in METRICS])
     averages = {
-        f"{name}_avg{rows}": F.rint(rolling(Series(["country"], "report_day", f"new_{name}"), F.avg, rows)).cast("bigint")
+        f"{name}_avg{rows}": F.rint(
+            rolling(Series(["country"], "report_day", f"new_{name}"), F.avg, rows)
+        ).cast("bigint")
         for name in ("cases", "deaths")
         for rows in (7, 30)
     }
@@ -76,7 +79,9 @@ def outbreak_daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     daily = out.table("daily", weekly_snapshots(daily, "report_day"))
     out.tables(
         unknown_countries=missing_keys(_located(reports), nations, {"country": "n_name"}),
-        unreadable_dates=reports.groupBy("report_date").count().where(parse_dates("report_date", DATE_FORMATS).isNull()),
+        unreadable_dates=reports.groupBy("report_date").count().where(
+            parse_dates("report_date", DATE_FORMATS).isNull()
+        ),
     )
     write_delimited(daily.where("weekly").orderBy("report_day", F.desc("cases"), "country"), out.path("weekly"))
     return daily
@@ -91,7 +96,9 @@ def outbreak_province_rates(spark: SparkSession, data_dir: str, out_dir: str | N
         "since_case100": periods_since_threshold(Series(PROVINCE, "report_day", "cases"), 100),
         "since_death10": periods_since_threshold(Series(PROVINCE, "report_day", "deaths"), 10),
     })
-    rates = per_capita(aligned, "population", {f"{name}_per_100k": name for name in ("cases", "new_cases", "deaths")}, 100_000)
+    rates = per_capita(
+        aligned, "population", {f"{name}_per_100k": name for name in ("cases", "new_cases", "deaths")}, 100_000
+    )
     result = materialize(rates.withColumn("fatality", F.try_divide("deaths", "cases")).drop("report_id", "population"))
     write_delimited(result, Outputs(spark, "outbreak_province_rates", out_dir).path("provinces"))
     return result
@@ -104,11 +111,17 @@ def outbreak_region_rollup(spark: SparkSession, data_dir: str, out_dir: str | No
     Exports the ``latest_countries``, the ``continents`` and the ``world`` as CSV.
     """
     measures = ["cases", "deaths", "population"]
-    places = inner_join(load(spark, data_dir, "nation"), load(spark, data_dir, "region"), {"n_regionkey": "r_regionkey"})
-    winners = latest_reports(dated(_located(load(spark, data_dir, "case_reports"))), PROVINCE_DAY, "report_id", measures)
+    places = inner_join(
+        load(spark, data_dir, "nation"), load(spark, data_dir, "region"), {"n_regionkey": "r_regionkey"}
+    )
+    winners = latest_reports(
+        dated(_located(load(spark, data_dir, "case_reports"))), PROVINCE_DAY, "report_id", measures
+    )
     placed = winners.join(places.selectExpr("n_name AS country", "r_name AS continent"), "country")
     totals = hierarchy_rollup(placed, ["report_day"], ["continent", "country"], measures, top=("global", "all"))
-    rates = materialize(per_capita(totals, "population", {f"{name}_per_million": name for name in measures[:2]}, 1_000_000))
+    rates = materialize(
+        per_capita(totals, "population", {f"{name}_per_million": name for name in measures[:2]}, 1_000_000)
+    )
     extracts = {
         "latest_countries": _on_latest_day(rates, rates).where("level = 'country'"),
         "continents": rates.where("level = 'continent'"),
@@ -152,6 +165,11 @@ def follow_case_reports(
     """
     out = Outputs(spark, "follow_case_reports", out_dir)
     table = KeyedTable(spark, out.path("increments"), INCREMENTS_SCHEMA, PROVINCE_DAY)
-    reports = dated(arriving_files(spark, folder, SCHEMAS["case_reports"], files_per_batch)).fillna("(all)", ["province"])
-    catch_up(stream_increments(reports, table, PROVINCE, "report_day", "report_id", ["cases", "deaths"]), out.path("checkpoint"))
+    reports = dated(
+        arriving_files(spark, folder, SCHEMAS["case_reports"], files_per_batch)
+    ).fillna("(all)", ["province"])
+    catch_up(
+        stream_increments(reports, table, PROVINCE, "report_day", "report_id", ["cases", "deaths"]),
+        out.path("checkpoint"),
+    )
     return table.read()

@@ -23,7 +23,10 @@ AREAS = ("lot_area", "gr_liv_area", "first_flr_sf")
 
 @job
 def house_feature_prep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each home with its gaps filled, its grades and amenities encoded, and its skewed sizes tamed. Saves the ``recipe``."""
+    """Each home with its gaps filled, its grades and amenities encoded, and its skewed sizes tamed.
+
+    Saves the ``recipe``.
+    """
     sizes = ["lot_area", "gr_liv_area", "overall_cond"]
     recipe = Recipe(["lot_frontage", "pool_qc", "kitchen_qual", "amenities", *sizes], [
         Derive({"lot_frontage": KNOWN_FRONTAGE}),
@@ -70,14 +73,17 @@ def neighborhood_encodings(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Writes the ``encoded_homes``, and the ``recipe``, which gives a name that it has not seen the overall rate.
     """
-    out, rows = Outputs(spark, "neighborhood_encodings", out_dir), homes(spark, data_dir).drop("y")
+    out = Outputs(spark, "neighborhood_encodings", out_dir)
+    rows = homes(spark, data_dir).drop("y")
     median = quantiles(rows, [], "sale_price", {"median": 0.5}).first().median
     rows = rows.withColumns({"level": clean_levels("neighborhood"), "dear": F.col("sale_price") > F.lit(median)})
     steps = [Derive({"pooled": "level"}), LumpRare(["pooled"]), TargetEncode("level", "dear"), HashEncode(["level"])]
     fitted = Recipe(["level"], steps).fit(rows)
     fitted.save(spark, out.path("recipe"))
 
-    tallies = rows.groupBy("level").agg(F.count("*").alias("homes"), F.count("dear").alias("labelled"), F.count_if("dear").alias("dear"))
+    tallies = rows.groupBy("level").agg(
+        F.count("*").alias("homes"), F.count("dear").alias("labelled"), F.count_if("dear").alias("dear")
+    )
     levels = out.table("levels", fitted.transform(rank_rows(tallies, [], ["level"], "first")).select(
         "level", "homes", (F.col("rank") - 1).alias("code"), "pooled", "labelled", "dear",
         F.col("level_rate").alias("shrunk_rate"), logit("level_rate").alias("log_odds"),

@@ -1,5 +1,7 @@
 """The views of the homes that the housing jobs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.sources.tables import load
@@ -13,11 +15,11 @@ GRADES = ("Po", "Fa", "TA", "Gd", "Ex")
 KNOWN_FRONTAGE = "if(lot_frontage > 0, lot_frontage, NULL)"
 
 
-def homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All homes, with ``y``, the log of a positive sale price."""
-    return load(spark, data_dir, "homes").selectExpr("*", "ln(sale_price) AS y")
+def homes(spark: SparkSession, data_dir: str, positive: Sequence[str] = ()) -> DataFrame:
+    """The homes, with ``y``, the log of a positive sale price."""
+    return load(spark, data_dir, "homes", positive).selectExpr("*", "ln(sale_price) AS y")
 
 
 def sold_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The homes with a positive sale price, with 0 for the attributes that they do not have."""
-    return homes(spark, data_dir).where("sale_price > 0").fillna(0, list(OPTIONAL_ATTRIBUTES))
+    return homes(spark, data_dir, positive=["sale_price"]).fillna(0, list(OPTIONAL_ATTRIBUTES))

@@ -42,7 +42,10 @@ def homes_nearby(spark: SparkSession, data_dir: str) -> DataFrame:
     summed = box_sums(located_homes(spark, data_dir).withColumns(measures), list(measures), NEARBY_UNITS)
     others = summed.withColumns({name: F.col(f"{name}_sum") - F.col(name) for name in measures})
     return others.selectExpr(
-        "home_id", "bigint(nearby) AS nearby", "bigint(priced) AS priced", "try_divide(rates, rated) AS mean_price_per_sqft"
+        "home_id",
+        "bigint(nearby) AS nearby",
+        "bigint(priced) AS priced",
+        "try_divide(rates, rated) AS mean_price_per_sqft",
     )
 
 
@@ -63,7 +66,9 @@ def locate_in_tracts(mapped: DataFrame, tracts: DataFrame, out_dir: str | None =
     Writes the ``tract_prices`` per square foot.
     """
     held = materialize(polygon_join(mapped.select("home_id", "x", "y", "price_per_sqft"), tracts).drop("x", "y"))
-    prices = held.groupBy("tract").agg(F.count("*").alias("homes"), F.avg("price_per_sqft").alias("mean_price_per_sqft"))
+    prices = held.groupBy("tract").agg(
+        F.count("*").alias("homes"), F.avg("price_per_sqft").alias("mean_price_per_sqft")
+    )
     Outputs(mapped.sparkSession, "locate_in_tracts", out_dir).tables(tract_prices=prices)
     return mapped.select("home_id").join(held.drop("price_per_sqft"), "home_id", "left").fillna("(none)")
 
@@ -78,7 +83,9 @@ def homes_in_tracts(spark: SparkSession, data_dir: str, tracts_dir: str, out_dir
 def homes_density_clusters(spark: SparkSession, data_dir: str, radius: int = 300, min_homes: int = 5) -> DataFrame:
     """Dense clusters of homes of any shape. Homes outside all of them get cluster -1."""
     points = materialize(located_homes(spark, data_dir).selectExpr("home_id", "x", "y", "1 AS homes"))
-    clustered = dbscan(points, "home_id", [F.col("x"), F.col("y")], radius, min_homes).select("home_id", "core", "cluster")
+    clustered = dbscan(points, "home_id", [F.col("x"), F.col("y")], radius, min_homes).select(
+        "home_id", "core", "cluster"
+    )
     return disc_sums(points, ["homes"], radius).join(clustered, "home_id").selectExpr(
         "home_id", "bigint(homes_sum) AS close_homes", "core", "coalesce(cluster, -1) AS cluster"
     )

@@ -42,12 +42,16 @@ PRICING_STEPS = (
 
 
 @job
-def house_price_blend(spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 50, seed: int = 0) -> DataFrame:
+def house_price_blend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 50, seed: int = 0
+) -> DataFrame:
     """Price every home by two parts lasso and one part boosted trees, both trained on log prices.
 
     Writes the ``prices``, the ``test_errors`` of both models and the blend, and the ``unpriced_homes`` as CSV.
     """
-    out, rows, training = Outputs(spark, "house_price_blend", out_dir), homes(spark, data_dir), F.col("split") == "train"
+    out = Outputs(spark, "house_price_blend", out_dir)
+    rows = homes(spark, data_dir)
+    training = F.col("split") == "train"
     recipe = Recipe([name for name in rows.columns if name not in ("home_id", "sale_price", "y")], PRICING_STEPS)
     rows = materialize(split_labelled(rows, "home_id", F.when(F.isnotnull("y"), True), SHARES, seed))
     fitted = recipe.fit(rows.where(training))
@@ -64,7 +68,9 @@ def house_price_blend(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     tested = pivot_longer(prices.where("split = 'test'"), ["sale_price"], prices.columns[-3:], "model", "estimate")
     out.tables(test_errors=regression_metrics(tested, ["model"], F.log("sale_price"), F.log("estimate")))
-    write_delimited(prices.where("split = 'score'"), out.path("unpriced_homes"), headers={"home_id": "Id", "price": "SalePrice"})
+    write_delimited(
+        prices.where("split = 'score'"), out.path("unpriced_homes"), headers={"home_id": "Id", "price": "SalePrice"}
+    )
     return prices
 
 
@@ -74,9 +80,13 @@ def house_stacked_models(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes the chosen ``hinge_terms`` and the ``stacking_weights``.
     """
-    split = stratified_split(sold_homes(spark, data_dir).select("home_id", "y", *ATTRIBUTES), "home_id", SHARES, seed=seed)
+    split = stratified_split(
+        sold_homes(spark, data_dir).select("home_id", "y", *ATTRIBUTES), "home_id", SHARES, seed=seed
+    )
     is_training = F.col("split") == "train"
-    rows = materialize(cv_folds(split, "home_id", 5, ["split"], seed=seed).withColumn("fold", F.when(is_training, F.col("fold"))))
+    rows = materialize(
+        cv_folds(split, "home_id", 5, ["split"], seed=seed).withColumn("fold", F.when(is_training, F.col("fold")))
+    )
     training = rows.where(is_training)
 
     # Areas enter the linear models as logs, so that a huge lot cannot carry a prediction away.
@@ -95,5 +105,7 @@ def house_stacked_models(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     stacked, blend = stack_models(materialize(bases), "y", ["linear", "hinge", "forest"], is_training)
     slopes = local_table(spark, zip(hinged.terms, hinge_regression()(hinged.without())[0]), "term string, slope double")
-    Outputs(spark, "house_stacked_models", out_dir).tables(hinge_terms=slopes.where("slope != 0"), stacking_weights=blend.coefficients())
+    Outputs(spark, "house_stacked_models", out_dir).tables(
+        hinge_terms=slopes.where("slope != 0"), stacking_weights=blend.coefficients()
+    )
     return stacked

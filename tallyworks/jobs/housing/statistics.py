@@ -46,16 +46,24 @@ def oneway_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def twoway_anova(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the variance of log prices between building type, central air and their interaction. Writes the ``cells``."""
+    """Split the variance of log prices between building type, central air and their interaction.
+
+    Writes the ``cells``.
+    """
     factors = "bldg_type", "central_air"
     cells = group_moments(sold_homes(spark, data_dir), [], "y", factors)
-    Outputs(spark, "twoway_anova", out_dir).tables(cells=cells.selectExpr(*factors, "n", "mean", "sqrt(variance) AS sd"))
+    Outputs(spark, "twoway_anova", out_dir).tables(
+        cells=cells.selectExpr(*factors, "n", "mean", "sqrt(variance) AS sd")
+    )
     return anova_twoway(cells, [], *factors)
 
 
 @job
 def normality_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whether log prices look normal in each building type. Writes the ``tests`` with p-values, and ``quantile_points``."""
+    """Whether log prices look normal in each building type.
+
+    Writes the ``tests`` with p-values, and ``quantile_points``.
+    """
     out = Outputs(spark, "normality_tests", out_dir)
     found = normality.normality_tests(sold_homes(spark, data_dir), ["bldg_type"], "y", min_size=12)
     out.tables(quantile_points=found.quantile_points)
@@ -82,7 +90,10 @@ def house_regression_diagnostics(spark: SparkSession, data_dir: str, out_dir: st
 
 @job
 def house_elastic_net_path(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ridge, elastic-net and lasso coefficients of log price as the penalty falls. Writes their ``cross_validation``."""
+    """Ridge, elastic-net and lasso coefficients of log price as the penalty falls.
+
+    Writes their ``cross_validation``.
+    """
     folds = FoldedMoments.gather(sold_homes(spark, data_dir), "y", ATTRIBUTES, random_fold())
     path = elastic_net(folds, PENALTY_MIXES, PENALTIES)
     Outputs(spark, "house_elastic_net_path", out_dir).tables(cross_validation=path.errors)
@@ -112,7 +123,9 @@ def house_stepwise_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def house_backward_elimination(spark: SparkSession, data_dir: str, sizes: Sequence[int] = range(1, 10)) -> DataFrame:
     """The attributes that survive backward elimination to each size, with that size's cross-validated error."""
-    return backward_elimination(FoldedMoments.gather(sold_homes(spark, data_dir), "y", ATTRIBUTES, random_fold()), sizes)
+    return backward_elimination(
+        FoldedMoments.gather(sold_homes(spark, data_dir), "y", ATTRIBUTES, random_fold()), sizes
+    )
 
 
 @job

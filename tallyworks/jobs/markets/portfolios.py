@@ -14,7 +14,7 @@ REQUIRED_RETURNS = tuple(0.1 + 0.4 * step / 19 for step in range(20))
 
 def yearly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's return in every year in which it has a positive price."""
-    prices = load(spark, data_dir, "stock_history").where("adjusted > 0")
+    prices = load(spark, data_dir, "stock_history", positive=["adjusted"])
     return materialize(asset_returns(prices, "symbol", "trade_date", "adjusted"))
 
 
@@ -24,7 +24,9 @@ def assess_holdings(holdings: DataFrame, returns: DataFrame) -> DataFrame:
     return moments.withColumnsRenamed({"asset_a": "symbol_a", "asset_b": "symbol_b", "periods": "years"})
 
 
-def optimise_holdings(holdings: DataFrame, returns: DataFrame, targets: Sequence[float] = REQUIRED_RETURNS) -> DataFrame:
+def optimise_holdings(
+    holdings: DataFrame, returns: DataFrame, targets: Sequence[float] = REQUIRED_RETURNS
+) -> DataFrame:
     """The least risky long-only weights of each portfolio's symbols for every required return."""
     frontier = efficient_frontier(holdings.withColumnRenamed("symbol", "asset"), returns, targets)
     return frontier.withColumnRenamed("asset", "symbol")

@@ -32,7 +32,7 @@ SHEET, SHEET_RANGE = "Prices", "A3:D"
 
 def price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's positive price on every trading day that has one."""
-    return daily_series(load(spark, data_dir, "stock_history").where("adjusted > 0"), PRICES, F.max)
+    return daily_series(load(spark, data_dir, "stock_history", positive=["adjusted"]), PRICES, F.max)
 
 
 @job
@@ -52,14 +52,15 @@ def stock_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's price on every calendar day: carried forward, carried back and interpolated."""
     return interpolate(pad_by_time(price_series(spark, data_dir), PRICES), PRICES).selectExpr(
-        "symbol", "trade_date AS calendar_date", "adjusted IS NOT NULL AS observed", "carried_down", "carried_up", "interpolated"
+        "symbol", "trade_date AS calendar_date", "adjusted IS NOT NULL AS observed",
+        "carried_down", "carried_up", "interpolated"
     )
 
 
 @job
 def stock_rolling_regression(spark: SparkSession, data_dir: str, width: int = 90) -> DataFrame:
     """How each stock's price moved with volume and time over a moving window of trading days."""
-    days = load(spark, data_dir, "stock_history").where("adjusted > 0 AND volume IS NOT NULL").distinct()
+    days = load(spark, data_dir, "stock_history", positive=["adjusted"]).where("volume IS NOT NULL").distinct()
     predictors = {"per_million_volume": F.col("volume") / 1e6, "per_day": F.unix_date("trade_date")}
     return rolling_regression(days, PRICES, predictors, width)
 
@@ -68,7 +69,10 @@ def stock_rolling_regression(spark: SparkSession, data_dir: str, width: int = 90
 def stock_stationarity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-root and autocorrelation tests of each stock's prices and of their daily differences."""
     long_enough = price_series(spark, data_dir).withColumn("days", F.count("*").over(PRICES.whole)).where("days >= 30")
-    both = lag_features(long_enough, PRICES, [1], differences=True).withColumnsRenamed({"adjusted": "level", "diff_1": "difference"})
+    both = lag_features(long_enough, PRICES, [1], differences=True).withColumnsRenamed({
+        "adjusted": "level",
+        "diff_1": "difference",
+    })
     stacked = pivot_longer(both, ["symbol", "trade_date"], ["level", "difference"], "series").dropna()
     return series_tests(spread(stacked, "symbol", "series"), Series(["symbol", "series"], "trade_date", "value"))
 
@@ -86,16 +90,22 @@ def stock_arima_forecast(
 
     Writes the ``models`` with their holdout accuracy and the p-value of their residuals' autocorrelation.
     """
-    out, held_out = Outputs(spark, "stock_arima_forecast", out_dir), hold_out(price_series(spark, data_dir), PRICES, 30, by_rows=True)
+    out = Outputs(spark, "stock_arima_forecast", out_dir)
+    held_out = hold_out(price_series(spark, data_dir), PRICES, 30, by_rows=True)
     numbered = held_out.withColumn("step", F.count("actual").over(PRICES.so_far).cast("int"))
-    forecasts = out.table("forecasts", forecast(numbered, PRICES, Arima(order, seasonal, period), min_history=100).drop("adjusted"))
+    forecasts = out.table(
+        "forecasts", forecast(numbered, PRICES, Arima(order, seasonal, period), min_history=100).drop("adjusted")
+    )
     out.tables(models=forecasts.groupBy("symbol", "p", "d", "q", "aicc", "residual_p").agg(*accuracy_measures()))
     return forecasts.select("symbol", "step", "trade_date", "actual", "forecast", "lo95", "hi95", "p", "d", "q")
 
 
 @job
 def ingest_price_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Load the subfolders ``zip`` and ``xlsx`` of price files as the table ``prices``, and sum it up by symbol and year."""
+    """Load the price files in the subfolders ``zip`` and ``xlsx``, and sum them up by symbol and year.
+
+    Writes the ``prices``.
+    """
     schema = SCHEMAS["stock_history"]
     loaded = stack("source", {
         "zip": read_zipped_csv(spark, f"{folder}/zip", ARCHIVE_MEMBER, schema),

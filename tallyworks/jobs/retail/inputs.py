@@ -1,5 +1,7 @@
 """The views of the invoice lines that the retail jobs share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.recommend.filtering import interaction_matrix
@@ -9,15 +11,15 @@ from tallyworks.sources.tables import load
 CANCELLATION_MARK = "C"
 
 
-def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All lines, with their ``sale_date`` and ``line_value``."""
-    lines = load(spark, data_dir, "invoice_lines")
+def invoice_lines(spark: SparkSession, data_dir: str, positive: Sequence[str] = ()) -> DataFrame:
+    """The lines, with their ``sale_date`` and ``line_value``."""
+    lines = load(spark, data_dir, "invoice_lines", positive)
     return lines.selectExpr("*", "date(invoice_date) AS sale_date", "quantity * unit_price AS line_value")
 
 
 def paid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with a positive quantity and price."""
-    return invoice_lines(spark, data_dir).where("quantity > 0 AND unit_price > 0")
+    return invoice_lines(spark, data_dir, positive=["quantity", "unit_price"])
 
 
 def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:

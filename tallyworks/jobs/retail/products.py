@@ -65,7 +65,9 @@ def product_text_clusters(spark: SparkSession, data_dir: str, out_dir: str | Non
     Writes the ``product_clusters``, and the ``term_frequencies`` overall and as ``cluster_term_frequencies``.
     """
     out = Outputs(spark, "product_text_clusters", out_dir)
-    products, terms = categorise_products(invoice_lines(spark, data_dir).where("description IS NOT NULL AND unit_price > 0"))
+    products, terms = categorise_products(
+        invoice_lines(spark, data_dir).where("description IS NOT NULL AND unit_price > 0")
+    )
     products = out.table("product_clusters", products)
     terms = terms.join(products.select("stock_code", "cluster"), "stock_code")
     occurrences = F.sum("occurrences").alias("occurrences")

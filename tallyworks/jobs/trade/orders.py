@@ -26,7 +26,9 @@ def _orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def priority_revenue_matrix(spark: SparkSession, data_dir: str, selections: Mapping[str, object] = NO_SELECTION) -> DataFrame:
+def priority_revenue_matrix(
+    spark: SparkSession, data_dir: str, selections: Mapping[str, object] = NO_SELECTION
+) -> DataFrame:
     """Order value by year and market segment with a column per priority, under a dashboard's selections."""
     orders = facet_filter(_orders_with_customers(spark, data_dir), selections)
     return pivot_wider(
@@ -38,9 +40,13 @@ def priority_revenue_matrix(spark: SparkSession, data_dir: str, selections: Mapp
 @job
 def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market segment's buyers, order value and share of its nation's order value."""
-    orders = inner_join(_orders_with_customers(spark, data_dir), load(spark, data_dir, "nation"), {"c_nationkey": "n_nationkey"})
+    orders = inner_join(
+        _orders_with_customers(spark, data_dir), load(spark, data_dir, "nation"), {"c_nationkey": "n_nationkey"}
+    )
     shares = group_share(orders, ["c_mktsegment"], ["n_name"], "o_totalprice")
-    return inner_join(shares, count_distinct(orders, ["n_name", "c_mktsegment"], "o_custkey", "buyers"), match_nulls=True)
+    return inner_join(
+        shares, count_distinct(orders, ["n_name", "c_mktsegment"], "o_custkey", "buyers"), match_nulls=True
+    )
 
 
 @job
@@ -61,7 +67,9 @@ def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def customer_retention_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each customer ordered in the last year of trade, before it, both or never."""
-    orders = drop_missing(load(spark, data_dir, "orders").selectExpr("o_custkey AS c_custkey", "date(o_orderdate) AS day"))
+    orders = drop_missing(
+        load(spark, data_dir, "orders").selectExpr("o_custkey AS c_custkey", "date(o_orderdate) AS day")
+    )
     is_recent = F.datediff(orders.agg(F.max("day")).scalar(), "day") < 365
     periods = materialize(orders.withColumn("recent", is_recent).drop("day").distinct())
     recent, earlier = (periods.where(condition).drop("recent") for condition in ("recent", "NOT recent"))
@@ -78,7 +86,12 @@ def trading_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders placed and the lines shipped on every day that had either."""
 
     def per_day(table: str, moment: str, name: str) -> DataFrame:
-        return load(spark, data_dir, table).groupBy(F.to_date(moment).alias("day")).agg(F.count("*").alias(name)).dropna()
+        return (
+            load(spark, data_dir, table)
+            .groupBy(F.to_date(moment).alias("day"))
+            .agg(F.count("*").alias(name))
+            .dropna()
+        )
 
     days = per_day("orders", "o_orderdate", "ordered"), per_day("lineitem", "l_shipdate", "shipped")
     return full_join(*days, fill={"ordered": 0, "shipped": 0})
@@ -87,7 +100,8 @@ def trading_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def order_data_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Findings about the order tables: keys that point nowhere, and runs of days without an order."""
-    orders, lines = load(spark, data_dir, "orders"), load(spark, data_dir, "lineitem")
+    orders = load(spark, data_dir, "orders")
+    lines = load(spark, data_dir, "lineitem")
     return validate(
         unknown_customer=missing_keys(orders, load(spark, data_dir, "customer"), {"o_custkey": "c_custkey"}),
         unknown_order=missing_keys(lines, orders, {"l_orderkey": "o_orderkey"}),

@@ -19,7 +19,9 @@ NET_VALUE = "l_extendedprice * (1 - coalesce(l_discount, 0))"
 @job
 def order_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with readable codes, its net value on several scales, and how long it took to ship."""
-    lines = left_join(load(spark, data_dir, "lineitem"), load(spark, data_dir, "orders"), on={"l_orderkey": "o_orderkey"})
+    lines = left_join(
+        load(spark, data_dir, "lineitem"), load(spark, data_dir, "orders"), on={"l_orderkey": "o_orderkey"}
+    )
     derived = derive(recode(lines, ["l_returnflag"], RETURN_FLAGS, "unknown"), {
         "net_value": NET_VALUE,
         "log_value": "log10(net_value)",
@@ -38,9 +40,13 @@ def order_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pricing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of quantity and net value by return flag and status, without the lines that cancel goods."""
-    lines = filter_rows(derive(load(spark, data_dir, "lineitem"), {"net_value": NET_VALUE}), "l_quantity <= 0", keep=False)
+    lines = filter_rows(
+        derive(load(spark, data_dir, "lineitem"), {"net_value": NET_VALUE}), "l_quantity <= 0", keep=False
+    )
     discounted = F.count_if(F.col("l_discount") > 0)
-    return summarise(lines, ["l_returnflag", "l_linestatus"], ["l_quantity", "net_value"], list(SUMMARIES), discounted=discounted)
+    return summarise(
+        lines, ["l_returnflag", "l_linestatus"], ["l_quantity", "net_value"], list(SUMMARIES), discounted=discounted
+    )
 
 
 @job

@@ -56,8 +56,11 @@ def forecast_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def forecast_calendar_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve weeks per station from trend, month and weekday, with intervals from the errors on a holdout."""
-    series, model = materialize(station_series(spark, data_dir)), CalendarRegression()
-    return forecast_intervals(_ahead(series, model), forecast(hold_out(series, RIDES, HORIZON), RIDES, model), RIDES.keys)
+    series = materialize(station_series(spark, data_dir))
+    model = CalendarRegression()
+    return forecast_intervals(
+        _ahead(series, model), forecast(hold_out(series, RIDES, HORIZON), RIDES, model), RIDES.keys
+    )
 
 
 @job
@@ -117,7 +120,8 @@ def forecast_backtest(
     plan: SplitPlan = ROLLING_FORTNIGHTS,
 ) -> DataFrame:
     """Each model's accuracy per station over rolling origins. Writes the best model's next ``forecasts``."""
-    out, series = Outputs(spark, "forecast_backtest", out_dir), materialize(station_series(spark, data_dir))
+    out = Outputs(spark, "forecast_backtest", out_dir)
+    series = materialize(station_series(spark, data_dir))
     scores = out.table("accuracy", backtest(series, RIDES, models, plan))
     out.tables(forecasts=forecast_best(series, RIDES, models, scores, plan.assess))
     return scores

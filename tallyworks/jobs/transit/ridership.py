@@ -71,7 +71,9 @@ def ridership_model_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     Writes the ``stations`` with why some were dropped, their ``gaps``, the ``training`` and ``test`` rows and the
     ``fold_plan``.
     """
-    series = materialize(station_series(spark, data_dir).selectExpr("station_id", "entry_date", "rides / 1000 AS rides_k"))
+    series = materialize(
+        station_series(spark, data_dir).selectExpr("station_id", "entry_date", "rides / 1000 AS rides_k")
+    )
     counts = {"days": F.count("*"), "zero_days": F.expr("count_if(rides_k = 0)")}
     stations = summarise(series, RIDES.keys, **counts, **quantile_columns("rides_k", {"q10": 0.1, "q90": 0.9}))
     out = Outputs(spark, "ridership_model_table", out_dir)
@@ -124,11 +126,17 @@ def monthly_rolling_activity(spark: SparkSession, data_dir: str, out_dir: str |
 @job
 def calendar_holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless calendar for every station, with date parts, holidays, bridge days and whether markets were open."""
-    entries = load(spark, data_dir, "station_entries").selectExpr("station_id", "entry_date AS calendar_date", "true AS has_entry")
+    entries = load(spark, data_dir, "station_entries").selectExpr(
+        "station_id", "entry_date AS calendar_date", "true AS has_entry"
+    )
     markets = load(spark, data_dir, "stock_history").selectExpr("trade_date AS calendar_date", "true AS market_open")
     days = pad_by_time(entries.distinct(), Series(["station_id"], "calendar_date", "has_entry"))
-    flagged = days.join(materialize(markets.distinct()), "calendar_date", "left").select(*entries.columns, "market_open")
-    return flagged.fillna(False).withColumns(time_signature("calendar_date", CALENDAR_PARTS) | holiday_features("calendar_date"))
+    flagged = days.join(materialize(markets.distinct()), "calendar_date", "left").select(
+        *entries.columns, "market_open"
+    )
+    return flagged.fillna(False).withColumns(
+        time_signature("calendar_date", CALENDAR_PARTS) | holiday_features("calendar_date")
+    )
 
 
 @job

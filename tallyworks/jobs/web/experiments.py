@@ -51,9 +51,12 @@ def ab_resampling_test(
 
     def test(unit: str) -> tuple[DataFrame, DataFrame, DataFrame]:
         arms = Arms.observe(units[unit], F.col("arm") == "treatment", "value")
-        shuffled, resampled = permutation_test(arms, replicates, seed=seed), bootstrap_ci(arms, replicates, seed=seed)
+        shuffled = permutation_test(arms, replicates, seed=seed)
+        resampled = bootstrap_ci(arms, replicates, seed=seed)
         sizes = [F.lit(size).cast("bigint").alias(f"n_{arm}") for arm, size in zip(INTENDED_PAGES, arms.sizes)]
-        summary = attach(shuffled.summary, resampled.summary, []).select(*sizes, arms.difference.alias("difference"), "*")
+        summary = attach(shuffled.summary, resampled.summary, []).select(
+            *sizes, arms.difference.alias("difference"), "*"
+        )
         return summary.where("difference IS NOT NULL"), shuffled.replicates, resampled.replicates
 
     results = zip(*map_concurrently(spark, test, units))

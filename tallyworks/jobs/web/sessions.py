@@ -49,7 +49,8 @@ def ingest_sessions(spark: SparkSession, folder: str, out_dir: str | None = None
 
     Only the days in the folder are replaced in the store ``sessions``, so a load can be repeated at any time.
     """
-    schema, store = SCHEMAS["web_sessions"], Outputs(spark, "ingest_sessions", out_dir).path("sessions")
+    schema = SCHEMAS["web_sessions"]
+    store = Outputs(spark, "ingest_sessions", out_dir).path("sessions")
     write_sharded(spark.read.json(folder, schema, mode="FAILFAST").distinct(), store, "visit_date")
     last_day = max(list_shards(spark, store, "visit_date"), default="")
     month = read_sharded(spark, store, schema, "visit_date", last_day[:6], last_day)

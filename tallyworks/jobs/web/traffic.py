@@ -48,7 +48,7 @@ def web_conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_likely_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None, moves: int = 4) -> DataFrame:
     """The likeliest way onward from every page, for each number of moves. Writes the ``page_transitions``."""
     seen = "filter(hits, h -> h.hit_type = 'PAGE' AND h.hit_number IS NOT NULL AND h.page.page_path IS NOT NULL)"
-    pages = f"sort_array(transform({seen}, h -> struct(h.hit_number AS number, h.page.page_path AS path))).path AS pages"
+    pages = f"sort_array(transform({seen}, h -> struct(h.hit_number, h.page.page_path AS path))).path AS pages"
     shares = transition_shares(distinct_sessions(load(spark, data_dir, "web_sessions"), pages), "pages")
     stored = Outputs(spark, "web_likely_paths", out_dir).table("page_transitions", shares)
     return transition_paths(stored, moves).withColumnRenamed("source", "start_page")

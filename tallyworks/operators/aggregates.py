@@ -179,7 +179,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, small_groups: boo
 def condition_shares(
     df: DataFrame, keys: Sequence[str], text: str, patterns: Mapping[str, str], measure: str
 ) -> DataFrame:
-    """Roll readings up to the spread of a measure, and the share of rows whose text matches each pattern in any case."""
+    """Each group's spread of a measure, and its share of rows whose text matches each pattern, ignoring case."""
     shares = {
         f"share_{name}": F.avg(is_true(F.col(text).rlike(f"(?iu){pattern}")).cast("double"))
         for name, pattern in patterns.items()

@@ -40,7 +40,9 @@ def knn_predict(
     ``nearest_id`` is the first of them and ``reach`` the distance to the last. All are null without training rows.
     """
     queries, donors = (side.select(F.col(identity).alias("id"), point.alias("point")) for side in (df, train))
-    labelled = nearest(queries, donors, k).join(train.select(F.col(identity).alias("neighbour_id"), label), "neighbour_id")
+    labelled = nearest(queries, donors, k).join(
+        train.select(F.col(identity).alias("neighbour_id"), label), "neighbour_id"
+    )
     estimates = labelled.groupBy(F.col("id").alias(identity)).agg(
         (F.mode(label, deterministic=True) if vote else F.avg(label)).alias("estimate"),
         F.min_by("neighbour_id", "position").alias("nearest_id"),
@@ -50,7 +52,7 @@ def knn_predict(
 
 
 def impute_knn(df: DataFrame, identity: str, targets: Sequence[str], features: Sequence[str], k: int = 5) -> DataFrame:
-    """``knn_predict`` for every null of each ``target``, from the rows that have it, by the scaled non-null features."""
+    """``knn_predict`` for each ``target``'s nulls from the rows that have it, by the scaled non-null features."""
     point = scaled_point(df, features)
 
     def estimates(target: str) -> DataFrame:
@@ -70,7 +72,8 @@ def _store_and_observe(
     state: DataFrame, variables: Sequence[str], donor: str, sampled: Column, noise: Column
 ) -> tuple[DataFrame, _Donors]:
     """Store the rows, and describe the next step's donors on their way out, which saves that step two passes."""
-    xs, observation = [f"if({quoted(donor)}, {quoted(name)}, NULL)" for name in variables], Observation()
+    xs = [f"if({quoted(donor)}, {quoted(name)}, NULL)" for name in variables]
+    observation = Observation()
     upper = np.triu_indices(len(xs))
     lists = {
         "mean": [f"avg({x})" for x in xs],
@@ -83,7 +86,8 @@ def _store_and_observe(
         *[F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in lists.items()],
     )
     stored = materialize(state.observe(observation, F.to_json(figures).alias("figures")))
-    seen, scatter = json.loads(observation.get["figures"]), np.zeros((len(xs), len(xs)))
+    seen = json.loads(observation.get["figures"])
+    scatter = np.zeros((len(xs), len(xs)))
     scatter[upper] = scatter.T[upper] = seen["products"]
     scatter *= np.outer(seen["varies"], seen["varies"])
     moments = Moments(tuple(variables), seen["n"], np.array(seen["mean"]), scatter)
@@ -136,7 +140,8 @@ def impute_model(
     figures = Training(df, list(columns)).figures(columns, F.count, F.avg, lambda value: F.count_if(value.isNull()))
     observed = {name: int(count) for name, (count, _, _) in figures.items() if count}
     flags = {name: f"_has_{name}" for name in observed if figures[name][2]}
-    variables, tasks = [*observed, *predictors], task_count(df.sparkSession)
+    variables = [*observed, *predictors]
+    tasks = task_count(df.sparkSession)
     state = df.select(
         identity,
         *predictors,
@@ -144,7 +149,8 @@ def impute_model(
         *[F.isnotnull(name).alias(flag) for name, flag in flags.items()],
     )
     for sweep, name in product(range(sweeps), flags):
-        step, others = f"{seed}/{sweep}/{name}", [other for other in variables if other != name]
+        step = f"{seed}/{sweep}/{name}"
+        others = [other for other in variables if other != name]
         ranges = min(max(tasks, observed[name] // ROWS_PER_RANGE), MAX_RANGES)
         sampled = uniform(f"{step}/edge", identity) < ranges * SAMPLE_PER_DONOR * donors / observed[name]
         noise = uniform(f"{step}/tie", identity)

@@ -36,7 +36,8 @@ class Scale:
     by: Sequence[str] = ()
 
     def fit(self, training: Training) -> FittedStep:
-        names, aggregates = training.pick(self.columns), _SCALINGS[self.method]
+        names = training.pick(self.columns)
+        aggregates = _SCALINGS[self.method]
         learned, lookup = {}, None
         if self.by:
             figures = [F.array(*[agg(F.col(quoted(name))) for agg in aggregates]).alias(f"_{name}") for name in names]
@@ -76,7 +77,8 @@ class LogSkewed:
 
 
 def _yeo_johnson(x: np.ndarray, power: np.ndarray) -> np.ndarray:
-    exponent, logs = np.where(x >= 0, power, 2 - power), np.log1p(np.abs(x))
+    exponent = np.where(x >= 0, power, 2 - power)
+    logs = np.log1p(np.abs(x))
     return np.sign(x) * np.where(exponent == 0, logs, np.expm1(exponent * logs) / np.where(exponent == 0, 1, exponent))
 
 
@@ -107,7 +109,9 @@ class YeoJohnson:
         if means:
             found = self._search(training.rows.select(*map(quoted, means)), np.array(list(means.values())))
             powers.update(zip(means, found.tolist()))
-        return FittedStep({name: _yeo_johnson_sql(quoted(name), power) for name, power in powers.items()}, learned=powers)
+        return FittedStep(
+            {name: _yeo_johnson_sql(quoted(name), power) for name, power in powers.items()}, learned=powers
+        )
 
     def _search(self, values: DataFrame, means: np.ndarray) -> np.ndarray:
         column = np.arange(len(means))
@@ -116,7 +120,8 @@ class YeoJohnson:
             grid = np.linspace(bracket[0], bracket[2], self.grid_points)
             likelihood = self._log_likelihood(values, means, grid)
             around_best = np.clip(likelihood.argmax(axis=0), 1, self.grid_points - 2) + [[-1], [0], [1]]
-            bracket, (left, middle, right) = grid[around_best, column], likelihood[around_best, column]
+            bracket = grid[around_best, column]
+            left, middle, right = likelihood[around_best, column]
         vertex = (right - left) / (2 * np.maximum(2 * middle - left - right, 1e-300))
         return bracket[1] + np.clip(vertex, -1, 1) * (bracket[2] - bracket[1])
 
@@ -124,7 +129,8 @@ class YeoJohnson:
     def _log_likelihood(values: DataFrame, means: np.ndarray, grid: np.ndarray) -> np.ndarray:
         def summarise(block: np.ndarray) -> np.ndarray:
             sums = np.zeros((4, *grid.shape))
-            sums[0], sums[1] = (~np.isnan(block)).sum(axis=0), np.nansum(np.sign(block) * np.log1p(np.abs(block)), axis=0)
+            sums[0] = (~np.isnan(block)).sum(axis=0)
+            sums[1] = np.nansum(np.sign(block) * np.log1p(np.abs(block)), axis=0)
             for index, powers in enumerate(grid):
                 centred = _yeo_johnson(block, powers) - _yeo_johnson(means, powers)
                 sums[2:, index] = np.nansum(centred, axis=0), np.nansum(centred**2, axis=0)
@@ -159,7 +165,10 @@ class SplineBasis:
         knots = training.quantiles(training.pick(self.columns), [index / self.df for index in range(self.df + 1)])
         columns = {}
         for name, (*inner, last) in ((name, list(map(sql_literal, values))) for name, values in knots.items()):
-            cubes = {knot: f"pow(if({quoted(name)} < {knot}, 0, {quoted(name)} - {knot}), 3)" for knot in (*inner, last)}
+            cubes = {
+                knot: f"pow(if({quoted(name)} < {knot}, 0, {quoted(name)} - {knot}), 3)"
+                for knot in (*inner, last)
+            }
             ramps = [f"try_divide({cubes[knot]} - {cubes[last]}, {last} - {knot})" for knot in inner]
             columns |= {f"{name}_spline_{index}": f"{ramp} - {ramps[-1]}" for index, ramp in enumerate(ramps[:-1], 1)}
         return FittedStep(columns, learned=knots)
@@ -207,7 +216,8 @@ def pca(df: DataFrame, columns: Sequence[str], standardise: bool = False) -> Com
     sample_sds = moments.scales(columns) * np.sqrt(max(moments.n, 2) / max(moments.n - 1, 1))
     scales = sample_sds if standardise else np.ones(len(columns))
     variances, directions = np.linalg.eigh(moments.scatter / np.outer(scales, scales))
-    variances, loadings = np.maximum(variances[::-1], 0), directions.T[::-1]
+    variances = np.maximum(variances[::-1], 0)
+    loadings = directions.T[::-1]
     signs = np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1, keepdims=True), axis=1))
     return Components(list(columns), moments.mean, scales, loadings * signs, variances / (variances.sum() or np.nan))
 

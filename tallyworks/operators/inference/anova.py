@@ -43,7 +43,8 @@ def anova_oneway(
     if equal_var:
         df2, noise = "n - df1 - 1", "try_divide(within, n - df1 - 1)"
     else:
-        df2, noise = "try_divide(df1 * (df1 + 2), 3 * imbalance)", "1 + 2 * (df1 - 1) * imbalance / (df1 * (df1 + 2))"
+        df2 = "try_divide(df1 * (df1 + 2), 3 * imbalance)"
+        noise = "1 + 2 * (df1 - 1) * imbalance / (df1 * (df1 + 2))"
     tests = sums.selectExpr(*keys, "n", f"try_divide(`between` / df1, {noise}) AS statistic", "df1", f"{df2} AS df2")
     return tests.where("df1 > 0").withColumn("p_value", p_value(f_tail, "statistic", "df1", "df2"))
 
@@ -78,7 +79,8 @@ def _lack_of_fit(design: np.ndarray, cells: Arrays) -> tuple[float, int]:
 
 def _unweighted_means_effect(means: np.ndarray, counts: np.ndarray) -> float:
     """The type III sum of squares of the factor along the rows of a full table, by Yates's method."""
-    weights, row_means = means.shape[1] ** 2 / (1 / counts).sum(axis=1), means.mean(axis=1)
+    weights = means.shape[1] ** 2 / (1 / counts).sum(axis=1)
+    row_means = means.mean(axis=1)
     return float(weights @ (row_means - np.average(row_means, weights=weights)) ** 2)
 
 
@@ -107,7 +109,8 @@ def anova_twoway(cells: DataFrame, keys: Sequence[str], a: str, b: str, interact
         if not interaction:
             tables["III"] = {a: gain(only_b, both), b: gain(only_a, both), **last}
         elif count == shape[0] * shape[1]:
-            means, counts = table["mean"].reshape(shape), table["n"].reshape(shape)
+            means = table["mean"].reshape(shape)
+            counts = table["n"].reshape(shape)
             effects = _unweighted_means_effect(means, counts), _unweighted_means_effect(means.T, counts.T)
             tables["III"] = {a: (effects[0], shape[0] - 1), b: (effects[1], shape[1] - 1), **last}
 

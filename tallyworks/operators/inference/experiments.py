@@ -29,7 +29,10 @@ Draw = Callable[[np.random.Generator, int, int, np.ndarray], np.ndarray]
 def conversion_rate(
     df: DataFrame, keys: Sequence[str], converted: Column, date: str | None = None, unit: str = "day"
 ) -> DataFrame:
-    """``sessions``, ``conversions`` and their ``rate`` per group and, given a date, per period. Null is no conversion."""
+    """``sessions``, ``conversions`` and their ``rate`` per group and, given a date, per period.
+
+    Null is no conversion.
+    """
     period = [period_start(date, unit).alias(date)] if date else []
     counts = df.groupBy(*keys, *period).agg(F.count("*").alias("sessions"), F.count_if(converted).alias("conversions"))
     return counts.withColumn("rate", F.try_divide("conversions", "sessions"))
@@ -55,7 +58,8 @@ class Arms(NamedTuple):
         counts = df.groupBy(F.col(value).cast("double").alias("value")).agg(*per_arm).dropna()
         counts = materialize(counts.withColumn("block", choice(VALUE_BLOCKS, "block", "value") - 1))
         totals = counts.groupBy("block").agg(*map(F.expr, ("sum(n0)", "sum(n1)", "sum(n0 * value)", "sum(n1 * value)")))
-        sizes, sums = np.zeros((2, VALUE_BLOCKS), dtype=np.int64), np.zeros((2, VALUE_BLOCKS))
+        sizes = np.zeros((2, VALUE_BLOCKS), dtype=np.int64)
+        sums = np.zeros((2, VALUE_BLOCKS))
         for row in collect_bounded(totals, VALUE_BLOCKS, "blocks of values"):
             sizes[:, row[0]], sums[:, row[0]] = row[1:3], row[3:]
         return cls(counts, sizes, sums.sum(axis=1))
@@ -127,7 +131,9 @@ def _sample_sums(arms: Arms, pools: Mapping[int, list[int]], draw: Draw, replica
     schema = ", ".join(["replicate int", *[f"{name} double" for name in names]])
     blocks = map_groups(arms.counts.withColumn("number", F.col("block")), ["block"], ["value"], draw_block, schema)
     # Adding the blocks in sorted order keeps even the last digit independent of the partitioning.
-    totals = [f"aggregate(sort_array(collect_list({name})), 0D, (total, part) -> total + part) {name}" for name in names]
+    totals = [
+        f"aggregate(sort_array(collect_list({name})), 0D, (total, part) -> total + part) {name}" for name in names
+    ]
     return blocks.groupBy("replicate").agg(*map(F.expr, totals))
 
 

@@ -51,13 +51,18 @@ class LinearModel:
         return linear_sql(list(self.terms.values()), self.fit.slopes, self.fit.intercept)
 
     def coefficients(self, level: float = 0.95) -> DataFrame:
-        """Each term's estimate, test and interval, beside the measures of fit. All but ``n`` are null with ``sigma``."""
+        """Each term's estimate, test and interval, beside the measures of fit.
+
+        All but ``n`` are null with ``sigma``.
+        """
         n, names = self.moments.n, ["intercept", *self.terms]
         figures = np.full((len(names), 9), np.nan)
         if not np.isnan(self.sigma):
             means = self.moments.means(list(self.terms))
             estimates = np.append(self.fit.intercept, self.fit.slopes)
-            errors = self.sigma * np.sqrt(np.append(1 / n + means @ self.fit.inverse @ means, np.diag(self.fit.inverse)))
+            errors = self.sigma * np.sqrt(
+                np.append(1 / n + means @ self.fit.inverse @ means, np.diag(self.fit.inverse))
+            )
             t = estimates / np.where(errors > 0, errors, np.nan)
             p = [reported(t_two_sided(value, self.residual_df)) for value in t]
             margins = critical_value(t_two_sided, 1 - level, self.residual_df) * errors

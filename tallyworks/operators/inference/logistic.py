@@ -24,7 +24,8 @@ def wald_table(spark: SparkSession, names: Sequence[str], fit: Maximum, level: f
     margins = normal_critical(level) * fit.std_errors
     p = [reported(normal_two_sided(z)) for z in fit.estimates / fit.std_errors]
     ratios = np.exp([fit.estimates, fit.estimates - margins, fit.estimates + margins])
-    schema = "term string, estimate double, std_error double, ratio double, ci_low double, ci_high double, p_value double"
+    schema = """term string, estimate double, std_error double, ratio double, ci_low double, ci_high double,
+                p_value double"""
     return local_table(spark, zip(names, fit.estimates, fit.std_errors, *ratios, p), schema)
 
 
@@ -49,12 +50,15 @@ class LogisticModel:
 
     def coefficients(self, level: float = 0.95) -> DataFrame:
         """Each term's estimate and ``odds_ratio`` with Wald intervals and tests."""
-        return wald_table(self.spark, ["intercept", *self.terms], self.fit, level).withColumnRenamed("ratio", "odds_ratio")
+        return wald_table(
+            self.spark, ["intercept", *self.terms], self.fit, level
+        ).withColumnRenamed("ratio", "odds_ratio")
 
     @property
     def probability_sql(self) -> str:
         """The predicted probability as SQL text; null if there are no estimates."""
-        return f"1 / (1 + exp(-({linear_sql(list(self.terms.values()), self.fit.estimates[1:], self.fit.estimates[0])})))"
+        intercept, *slopes = self.fit.estimates
+        return f"1 / (1 + exp(-({linear_sql(list(self.terms.values()), slopes, intercept)})))"
 
 
 def logistic_model(df: DataFrame, outcome: Column, terms: Terms) -> LogisticModel:
@@ -68,9 +72,12 @@ def logistic_model(df: DataFrame, outcome: Column, terms: Terms) -> LogisticMode
         coefficients = points["fit"]
 
         def summarise(block: np.ndarray) -> np.ndarray:
-            sign, x, count = 2 * block[:, 0] - 1, block[:, 1:-1], block[:, -1]
+            sign = 2 * block[:, 0] - 1
+            x = block[:, 1:-1]
+            count = block[:, -1]
             margin = sign * (x @ coefficients)
-            log_right, log_wrong = -np.logaddexp(0, -margin), -np.logaddexp(0, margin)
+            log_right = -np.logaddexp(0, -margin)
+            log_wrong = -np.logaddexp(0, margin)
             information = x.T * (count * np.exp(log_right + log_wrong)) @ x
             return Slope(count @ log_right, x.T @ (count * sign * np.exp(log_wrong)), information).packed()
 

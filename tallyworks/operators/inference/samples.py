@@ -18,7 +18,9 @@ from tallyworks.plans.quantiles import cumulative_counts, value_counts
 # Each form of the t-test, as its squared standard error and its degrees of freedom.
 _T_FORMS = {
     "one": ("var_a / n_a", "n_a - 1"),
-    "pooled": ("try_divide((n_a - 1) * var_a + (n_b - 1) * var_b, n_a + n_b - 2) * (1 / n_a + 1 / n_b)", "n_a + n_b - 2"),
+    "pooled": (
+        "try_divide((n_a - 1) * var_a + (n_b - 1) * var_b, n_a + n_b - 2) * (1 / n_a + 1 / n_b)", "n_a + n_b - 2"
+    ),
     "welch": (
         "var_a / n_a + var_b / n_b",
         """try_divide(pow(var_a / n_a + var_b / n_b, 2),
@@ -57,7 +59,10 @@ def t_test(samples: DataFrame, form: str = "welch", mu: float = 0, alternative:
 def variance_test(samples: DataFrame) -> DataFrame:
     """Add the ``f_ratio`` of A's variance to B's and its two-sided ``p_f`` to the figures of ``group_gap``."""
     ratio = F.try_divide("var_a", "var_b")
-    return samples.withColumns({"f_ratio": ratio, "p_f": p_value(f_two_sided, ratio, F.expr("n_a - 1"), F.expr("n_b - 1"))})
+    return samples.withColumns({
+        "f_ratio": ratio,
+        "p_f": p_value(f_two_sided, ratio, F.expr("n_a - 1"), F.expr("n_b - 1")),
+    })
 
 
 def rank_sums(df: DataFrame, keys: Sequence[str], value: str, group: ColumnOrName) -> DataFrame:

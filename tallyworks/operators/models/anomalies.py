@@ -32,7 +32,9 @@ def _grow_tree(points: np.ndarray, height: int, rng: np.random.Generator) -> Arr
     ``depth`` is a path's length as a share of the length expected in the whole sample.
     """
     size = 2 ** (height + 1)
-    axis, cut, depth = np.zeros(size, dtype=int), np.full(size, np.inf), np.zeros(size)
+    axis = np.zeros(size, dtype=int)
+    cut = np.full(size, np.inf)
+    depth = np.zeros(size)
     pending = [(1, 0, points)]
     while pending:
         node, level, rows = pending.pop()
@@ -57,7 +59,9 @@ class _Forests(NamedTuple):
 
     def score(self, points: np.ndarray) -> np.ndarray:
         """The mean over the forests of 2 to the power of minus the mean relative depth."""
-        values, starts, scores = points.ravel(), np.arange(len(points)) * points.shape[1], []
+        values = points.ravel()
+        starts = np.arange(len(points)) * points.shape[1]
+        scores = []
         for trees in zip(*self):
             total = np.zeros(len(points))
             for axis, cut, depth in zip(*trees):
@@ -83,7 +87,9 @@ def isolation_forest(
     Each tree grows in a task on its own ``sample`` of rows. The forests' size depends only on the settings, so they
     are broadcast, and all rows are scored where they lie.
     """
-    names, count, rows = list(features), trees * forests, df.count()
+    names = list(features)
+    count = trees * forests
+    rows = df.count()
     if not rows:
         return df.withColumn("score", F.lit(None).cast("double"))
     height = math.ceil(math.log2(sample))
@@ -99,7 +105,9 @@ def isolation_forest(
 
     nodes = map_groups(samples, ["_tree"], ["_draw"], grow, "node int, axis bigint, cut double, depth double")
     in_order = F.sort_array(F.collect_list(F.struct("node", *_Forests._fields)))
-    grown = sorted(collect_bounded(nodes.groupBy("_tree").agg(*[in_order[part] for part in _Forests._fields]), count, "trees"))
+    grown = sorted(
+        collect_bounded(nodes.groupBy("_tree").agg(*[in_order[part] for part in _Forests._fields]), count, "trees")
+    )
     arrays = [np.reshape(part, (forests, trees, -1)) for part in list(zip(*grown))[1:]]
     shared = df.sparkSession.sparkContext.broadcast(arrays)
 

@@ -88,9 +88,12 @@ def kmeans_select(
 
         def assess(trial: tuple[int, str]) -> tuple[float, float]:
             k, column = trial
-            summary, silhouette = _fit(vectors, column, k, seed, ROUGH).summary, np.nan
+            summary = _fit(vectors, column, k, seed, ROUGH).summary
+            silhouette = np.nan
             if column == "_vector" and np.count_nonzero(summary.clusterSizes) > 1:
-                silhouette = ClusteringEvaluator(featuresCol=column, predictionCol="_cluster").evaluate(summary.predictions)
+                silhouette = ClusteringEvaluator(
+                    featuresCol=column, predictionCol="_cluster"
+                ).evaluate(summary.predictions)
             return summary.trainingCost, silhouette
 
         results = np.reshape(map_concurrently(df.sparkSession, assess, product(ks, points)), (len(ks), len(points), 2))
@@ -103,11 +106,13 @@ def _best_split(centres: np.ndarray, sizes: np.ndarray) -> tuple[float, np.ndarr
 
     It starts from cuts across the leading axes, and keeps recutting along the line between the two means.
     """
-    centred, best = centres - np.average(centres, axis=0, weights=sizes), (0.0, np.zeros(len(sizes), dtype=bool))
+    centred = centres - np.average(centres, axis=0, weights=sizes)
+    best = (0.0, np.zeros(len(sizes), dtype=bool))
     for direction in np.linalg.svd(centred * np.sqrt(sizes)[:, None], full_matrices=False)[2][: min(5, len(sizes) - 1)]:
         for _ in range(10):
             order = np.argsort(centred @ direction)
-            sums, below = (centred * sizes[:, None])[order].cumsum(axis=0)[:-1], sizes[order].cumsum()[:-1]
+            sums = (centred * sizes[:, None])[order].cumsum(axis=0)[:-1]
+            below = sizes[order].cumsum()[:-1]
             savings = (sums**2).sum(axis=1) * (1 / below + 1 / (sizes.sum() - below))
             direction = sums[savings.argmax()]
         if savings.max() > best[0]:
@@ -141,7 +146,9 @@ def _merge(centres: np.ndarray, sizes: np.ndarray, most: int, linkage: str) -> d
             "single": np.minimum(gaps[a], gaps[b]),
             "complete": np.maximum(gaps[a], gaps[b]),
             "average": (sizes[a] * gaps[a] + sizes[b] * gaps[b]) / joint,
-            "ward": ((sizes[a] + sizes) * gaps[a] + (sizes[b] + sizes) * gaps[b] - sizes * gaps[a, b]) / (joint + sizes),
+            "ward": (
+                (sizes[a] + sizes) * gaps[a] + (sizes[b] + sizes) * gaps[b] - sizes * gaps[a, b]
+            ) / (joint + sizes),
         }[linkage]
         sizes[a], labels[labels == b] = joint, a
         cuts[count] = np.unique(labels, return_inverse=True)[1]
@@ -179,4 +186,6 @@ def hierarchical_clusters(
     tree = local_table(df.sparkSession, nodes, "cut int, cluster int, parent int, members bigint, centre array<double>")
     schema = ", ".join(["_micro int", *[f"cluster_{cut} int" for cut in cuts]])
     lookup = local_table(df.sparkSession, zip(numbers, *[levels[cut] for cut in cuts]), schema)
-    return Hierarchy(Clusters(point, model).assign(df, "_micro").join(F.broadcast(lookup), "_micro").drop("_micro"), tree)
+    return Hierarchy(
+        Clusters(point, model).assign(df, "_micro").join(F.broadcast(lookup), "_micro").drop("_micro"), tree
+    )

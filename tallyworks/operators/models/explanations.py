@@ -40,8 +40,11 @@ def permutation_importance(
         "_group": choice(1 + n // ROWS_PER_SHUFFLE_GROUP, f"{seed}/group", "_repeat", identity),
         "_turn": random_key(f"{seed}/turn", "_repeat", identity),
     })
-    ring, own = Window.partitionBy("_repeat", "_group").orderBy("_turn"), F.struct(*features)
-    paired = spread(dealt, "_repeat", "_group").withColumn("_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
+    ring = Window.partitionBy("_repeat", "_group").orderBy("_turn")
+    own = F.struct(*features)
+    paired = spread(dealt, "_repeat", "_group").withColumn(
+        "_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
+    )
     swapped = cross_grid(paired, _feature=features).withColumns({
         name: F.when(F.col("_feature") == name, F.col("_donor")[name]).otherwise(F.col(name)) for name in features
     })
@@ -200,7 +203,8 @@ def local_surrogate(
     unchanged = np.eye(len(masks))
     fit = f"1 - try_divide({mean_square(unchanged - design @ solver)}, {mean_square(unchanged - closeness)})"
     entries = [
-        f"struct(-abs({weight}) AS size, {sql_literal(name)} AS feature, string(`{name}`) AS feature_value, {weight} AS weight)"
+        f"struct(-abs({weight}) AS size, {sql_literal(name)} AS feature, "
+        f"string(`{name}`) AS feature_value, {weight} AS weight)"
         for name, weight in zip(features, map(_combination, solver[1:]))
     ]
     strongest = f"slice(sort_array(array({', '.join(entries)})), 1, {n_features or len(features)})"

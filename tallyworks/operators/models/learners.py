@@ -28,11 +28,19 @@ def random_forest(
 ) -> Estimator:
     """A random forest that tries ``mtry`` features per split; ``'all'`` makes it bagging."""
     family = _for_task(task, classification.RandomForestClassifier, regression.RandomForestRegressor)
-    return family(numTrees=trees, maxDepth=depth, featureSubsetStrategy=str(mtry), minInstancesPerNode=min_leaf, seed=seed)
+    return family(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy=str(mtry), minInstancesPerNode=min_leaf, seed=seed
+    )
 
 
 def boosted_trees(
-    task: str, trees: int = 40, depth: int = 3, rate: float = 0.1, sample: float = 1.0, min_leaf: int = 10, seed: int = 0
+    task: str,
+    trees: int = 40,
+    depth: int = 3,
+    rate: float = 0.1,
+    sample: float = 1.0,
+    min_leaf: int = 10,
+    seed: int = 0,
 ) -> Estimator:
     """Gradient boosting. Given held-out rows, training stops once a tree no longer helps on them."""
     return _for_task(task, classification.GBTClassifier, regression.GBTRegressor)(

@@ -93,7 +93,9 @@ def curve_areas(curves: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def classifier_report(df: DataFrame, truth: Column, predicted: Column, score: ColumnOrName) -> DataFrame:
     """One row with the ``classification_metrics`` of the calls and the ``curve_areas`` of the scores behind them."""
-    return attach(classification_metrics(df, [], truth, predicted), curve_areas(roc_pr_curves(df, [], truth, score)), [])
+    return attach(
+        classification_metrics(df, [], truth, predicted), curve_areas(roc_pr_curves(df, [], truth, score)), []
+    )
 
 
 def threshold_sweep(df: DataFrame, truth: Column, score: ColumnOrName, thresholds: Sequence[float]) -> DataFrame:

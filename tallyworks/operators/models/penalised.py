@@ -19,7 +19,8 @@ def solve_elastic_net(products: np.ndarray, cross: np.ndarray, penalty: float, m
 
     Coordinate descent finds which slopes are in play and their signs, and a direct solve then makes them exact.
     """
-    curvature, threshold = products + penalty * (1 - mix) * np.eye(len(cross)), penalty * mix
+    curvature = products + penalty * (1 - mix) * np.eye(len(cross))
+    threshold = penalty * mix
     slopes = np.zeros(len(cross))
     for _ in range(MAX_SWEEPS):
         before = slopes.copy()
@@ -72,7 +73,8 @@ def elastic_net(folds: FoldedMoments, mixes: Mapping[str, float], penalties: Seq
     everything, coefficients, errors = folds.without(), [], []
     for model, mix in mixes.items():
         fitter = elastic_net_fitter(penalties, mix)
-        path, (error, spread) = fitter(everything) * everything.scales(list(folds.terms)), folds.cross_validate(fitter)
+        path = fitter(everything) * everything.scales(list(folds.terms))
+        error, spread = folds.cross_validate(fitter)
         best = int(np.argmin(error))
         simplest = int(np.argmax(np.where(error <= error[best] + spread[best], penalties, -1)))
         for step, penalty in enumerate(penalties):
@@ -80,7 +82,9 @@ def elastic_net(folds: FoldedMoments, mixes: Mapping[str, float], penalties: Seq
             errors.append((model, step, penalty, error[step], spread[step], step == best, step == simplest))
     error_schema = "model string, step int, penalty double, mse double, mse_se double, best boolean, one_se boolean"
     return PenaltyPath(
-        local_table(folds.spark, coefficients, "model string, step int, term string, penalty double, coefficient double"),
+        local_table(
+            folds.spark, coefficients, "model string, step int, term string, penalty double, coefficient double"
+        ),
         local_table(folds.spark, errors, error_schema),
     )
 
@@ -90,7 +94,8 @@ def _component_slopes(moments: Moments, method: str) -> np.ndarray:
     products, cross, sd = _standardised(moments)
     variances, axes = np.linalg.eigh(products)
     candidates = np.full((len(cross), len(cross)), np.nan)
-    basis, slopes = np.zeros((len(cross), 0)), np.zeros(len(cross))
+    basis = np.zeros((len(cross), 0))
+    slopes = np.zeros(len(cross))
     for index in range((variances > RANK_TOLERANCE).sum()):
         # Partial least squares follows what is left of the covariance with the response, until nothing is.
         direction = axes[:, -1 - index] if method == "pcr" else cross - products @ slopes

@@ -44,7 +44,9 @@ def sample_rows(
     if (n is None) == (fraction is None):
         raise ValueError("give either n or fraction")
     if n is None:
-        return uncount(df, poisson(fraction, seed, identity)) if replace else df.where(uniform(seed, identity) < fraction)
+        return uncount(df, poisson(fraction, seed, identity)) if replace else df.where(
+            uniform(seed, identity) < fraction
+        )
     shuffled = _shuffled(df, identity, strata, seed)
     if not replace:
         return shuffled.where(F.col("_place") <= n).select(*df.columns)
@@ -57,13 +59,17 @@ def stratified_split(
     df: DataFrame, identity: str, shares: Mapping[str, float], strata: Sequence[str] = (), seed: Seed = 0
 ) -> DataFrame:
     """Add a random ``split`` with the given shares in every stratum. Each part in turn is rounded up."""
-    rest, end, rules = sum(Fraction(str(share)) for share in shares.values()), F.lit(0), []
+    rest = sum(Fraction(str(share)) for share in shares.values())
+    end = F.lit(0)
+    rules = []
     for name, share in shares.items():
         of_rest = Fraction(str(share)) / rest
         end = end + ceil_div((F.col("_size") - end) * of_rest.numerator, of_rest.denominator)
         rest -= Fraction(str(share))
         rules.append((name, F.col("_place") <= end))
-    assigned = _shuffled(df, identity, strata, f"{seed}/split").withColumn("split", first_match(rules[:-1], rules[-1][0]))
+    assigned = _shuffled(df, identity, strata, f"{seed}/split").withColumn(
+        "split", first_match(rules[:-1], rules[-1][0])
+    )
     return assigned.drop("_place", "_size")
 
 

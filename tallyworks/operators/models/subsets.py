@@ -35,7 +35,7 @@ def _slopes(moments: Moments, chosen: frozenset[str]) -> np.ndarray:
 
 
 def _moves(moments: Moments, cost: float, max_terms: float = np.inf) -> Iterator[_Move]:
-    """From the intercept alone, keep making the add or drop that most lowers ``n ln(rss / n) + cost * coefficients``."""
+    """From no terms, keep making the add or drop that most lowers ``n ln(rss / n) + cost * coefficients``."""
 
     def criterion(chosen: frozenset[str]) -> float:
         fit = moments.regress(RESPONSE, sorted(chosen))
@@ -84,7 +84,8 @@ def backward_elimination(folds: FoldedMoments, sizes: Sequence[int]) -> DataFram
 def screen_terms(folds: FoldedMoments, base: Sequence[str] = ()) -> DataFrame:
     """The F test of adding each other term on its own to a ``base`` model."""
     moments, rows = folds.without(), []
-    null, freedom = moments.regress(RESPONSE, base), moments.n - len(base) - 2
+    null = moments.regress(RESPONSE, base)
+    freedom = moments.n - len(base) - 2
     for term in (term for term in folds.terms if term not in base):
         fit = moments.regress(RESPONSE, [*base, term])
         f = (null.rss - fit.rss) / fit.rss * freedom if fit.rss and freedom > 0 else np.nan
@@ -108,7 +109,10 @@ def hinge_terms(df: DataFrame, columns: Sequence[str], knots: int = 5, degree: i
 
 
 def hinge_regression(max_terms: int = 16, cost: float = 6) -> Fitter:
-    """Fits the few ``hinge_terms`` that pay for themselves, each costing more than under the AIC as its knot was chosen."""
+    """Fits the few ``hinge_terms`` that pay for themselves.
+
+    A term costs more than under the AIC, since its knot was chosen too.
+    """
 
     def fit(moments: Moments) -> np.ndarray:
         *_, last = _moves(moments, cost, max_terms)

@@ -61,7 +61,9 @@ def _source_weights(classes: TwoClasses, variant: str, k: int) -> DataFrame:
     return equal if favoured.isEmpty() else favoured
 
 
-def smote(classes: TwoClasses, features: Sequence[str], k: int = 5, variant: str = "plain", seed: Seed = 0) -> DataFrame:
+def smote(
+    classes: TwoClasses, features: Sequence[str], k: int = 5, variant: str = "plain", seed: Seed = 0
+) -> DataFrame:
     """Make the minority rows that are lacking, each a random ``fraction`` of the way to a near minority neighbour.
 
     ``plain`` seeds equally from all minority rows. ``borderline`` seeds from those mostly but not wholly surrounded

@@ -102,7 +102,8 @@ def _least_risk(history: np.ndarray, required: float) -> np.ndarray:
     Finding the mix nearest the origin needs no inverse, so it also works with fewer periods than assets.
     """
     means = history.mean(axis=0)
-    high, low = np.flatnonzero(means >= required), np.flatnonzero(means < required)
+    high = np.flatnonzero(means >= required)
+    low = np.flatnonzero(means < required)
     if not len(high):
         return np.full(len(means), np.nan)
     upper, lower = (index.ravel() for index in np.meshgrid(high, low))

@@ -46,7 +46,8 @@ def profile_table(df: DataFrame, **criteria: object) -> DataFrame:
     """Counts, moments, exact quantiles and robust spread of the numeric columns that ``column_names`` picks."""
     columns = column_names(df, column_names(df, **criteria), dtype=NumericType)
     counts = materialize(column_value_counts(df, columns, "double"))
-    known, by = counts.where("_value IS NOT NULL"), ["column_name"]
+    known = counts.where("_value IS NOT NULL")
+    by = ["column_name"]
     location = materialize(
         cumulative_counts(known, by).groupBy(*by).agg(
             F.sum("_count").alias("n"),
@@ -122,7 +123,8 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> tuple[np.nda
     centre = np.array(values.agg(*[F.avg(quoted(name)) for name in columns]).first(), dtype=float)
 
     def products(block: np.ndarray) -> np.ndarray:
-        known, centred = (~np.isnan(block)).astype(float), np.nan_to_num(block - centre)
+        known = (~np.isnan(block)).astype(float)
+        centred = np.nan_to_num(block - centre)
         return np.stack([known.T @ known, centred.T @ known, (centred**2).T @ known, centred.T @ centred])
 
     n, sums, squares, cross = sum_blocks(values, products, (4, len(columns), len(columns)))

@@ -118,7 +118,10 @@ def recode(
 
 
 def dedupe(df: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
-    """Distinct rows or, given ``keys``, each key's first row in ``order``. Tasks thin out a hot key before the shuffle."""
+    """Distinct rows or, given ``keys``, each key's first row in ``order``.
+
+    Tasks thin out a hot key before the shuffle.
+    """
     return top_k(df, keys, order or keys, 1) if keys else df.distinct()
 
 

@@ -23,7 +23,8 @@ def baseline_correct(
     """
 
     def correct(curve: pd.DataFrame) -> pd.DataFrame:
-        position, height = curve[x].to_numpy(float), curve[y].to_numpy(float)
+        position = curve[x].to_numpy(float)
+        height = curve[y].to_numpy(float)
         if len(curve) < min_points:
             return curve[[x]].assign(corrected=0.0).head(0)
         basis = np.polynomial.chebyshev.chebvander(np.interp(position, position[[0, -1]], [-1, 1]), degree)
@@ -44,7 +45,8 @@ def signal_preprocess(
     """Add ``standardised`` (by trimmed mean and winsorised sd), its centred mean ``smoothed``, and ``derivative``."""
     curve = Series(keys, x, y)
     points = F.count("*").over(curve.whole)
-    place, dropped = F.row_number().over(curve.whole.orderBy(y)), F.floor(trim * points + NEGLIGIBLE)
+    place = F.row_number().over(curve.whole.orderBy(y))
+    dropped = F.floor(trim * points + NEGLIGIBLE)
     limits = F.percentile(y, [trim, 1 - trim]).over(curve.whole)
     robust = df.withColumns({"_inner": F.when(place.between(dropped + 1, points - dropped), F.col(y)), "_ends": limits})
     sd = F.stddev_samp(F.greatest(F.col("_ends")[0], F.least(y, F.col("_ends")[1]))).over(curve.whole)

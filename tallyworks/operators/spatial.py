@@ -48,7 +48,8 @@ def _neighbourhood_sums(points: DataFrame, measures: Sequence[str], reach: np.nd
     stride = TILE_UNITS + 4 * radius + 1
 
     def sweep(tile: Arrays) -> Arrays:
-        x, y = tile["x"] - tile["x"].min(), tile["y"] - tile["y"].min()
+        x = tile["x"] - tile["x"].min()
+        y = tile["y"] - tile["y"].min()
         places, columns = x * stride + y, np.unique(x)
         running = np.vstack([np.zeros(len(names)), np.column_stack([tile[name] for name in names]).cumsum(axis=0)])
         sums = np.zeros((len(x), len(names)))
@@ -56,8 +57,10 @@ def _neighbourhood_sums(points: DataFrame, measures: Sequence[str], reach: np.nd
         point, column = own, np.searchsorted(columns, x[own] - radius)
         last_column = np.searchsorted(columns, x + radius, side="right") - 1
         while len(point):
-            level, height = columns[column] * stride + y[point], reach[np.abs(columns[column] - x[point])]
-            top, bottom = np.searchsorted(places, level + height + 1), np.searchsorted(places, level - height)
+            level = columns[column] * stride + y[point]
+            height = reach[np.abs(columns[column] - x[point])]
+            top = np.searchsorted(places, level + height + 1)
+            bottom = np.searchsorted(places, level - height)
             sums[point] += running[top] - running[bottom]
             unfinished = column < last_column[point]
             point, column = point[unfinished], column[unfinished] + 1

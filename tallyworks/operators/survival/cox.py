@@ -73,7 +73,8 @@ def _tie_sums(offset: np.ndarray, ties: np.ndarray) -> list[np.ndarray]:
     steps = np.arange(1, EXACT_TIES + 1)
     x, used = offset[:, None] + steps, steps <= ties[:, None]
     rest = np.maximum(ties - EXACT_TIES, 0)
-    a, b = offset + EXACT_TIES + 0.5, offset + EXACT_TIES + 0.5 + rest
+    a = offset + EXACT_TIES + 0.5
+    b = offset + EXACT_TIES + 0.5 + rest
     tails = (
         a * np.log1p(rest / a) + rest * (np.log(b) - 1) - (1 / b - 1 / a) / 24,
         np.log1p(rest / a) + (b**-2 - a**-2) / 24,
@@ -82,7 +83,9 @@ def _tie_sums(offset: np.ndarray, ties: np.ndarray) -> list[np.ndarray]:
     return [(terms * used).sum(axis=1) + tail for terms, tail in zip((np.log(x), 1 / x, x**-2), tails)]
 
 
-def _partial_likelihood(beta: np.ndarray, plain: np.ndarray, events: np.ndarray, others: np.ndarray, ties: str) -> Slope:
+def _partial_likelihood(
+    beta: np.ndarray, plain: np.ndarray, events: np.ndarray, others: np.ndarray, ties: str
+) -> Slope:
     """From the unweighted and the risk-weighted moments of the events, and those of the others at risk."""
     count, observed = plain[:, 0, 0], plain[:, 0, 1:].sum(axis=0)
     event_risk, event_mean, event_spread = _normalised(events)
@@ -91,10 +94,14 @@ def _partial_likelihood(beta: np.ndarray, plain: np.ndarray, events: np.ndarray,
     if ties == "efron":
         offset = other_risk * count / event_risk
         logs, inverses, inverse_squares = _tie_sums(offset, count)
-        logs, share, squared = logs + count * np.log(event_risk / count), offset * inverses, offset**2 * inverse_squares
+        logs = logs + count * np.log(event_risk / count)
+        share = offset * inverses
+        squared = offset**2 * inverse_squares
     else:
         total = other_risk + event_risk
-        logs, share, squared = count * np.log(total), count * other_risk / total, count * (other_risk / total) ** 2
+        logs = count * np.log(total)
+        share = count * other_risk / total
+        squared = count * (other_risk / total) ** 2
     gap = other_mean - event_mean
     within = np.tensordot(share, other_spread, 1) + np.tensordot(count - share, event_spread, 1)
     gradient = observed - count @ event_mean - share @ gap
@@ -115,7 +122,9 @@ class CoxModel:
     def coefficients(self, level: float = 0.95) -> DataFrame:
         """Each term's ``coefficient`` and ``hazard_ratio`` with Wald intervals and tests."""
         table = wald_table(self.spark, list(self.terms), self.fit, level)
-        return table.selectExpr("term", "estimate AS coefficient", "ratio AS hazard_ratio", "* EXCEPT (term, estimate, ratio)")
+        return table.selectExpr(
+            "term", "estimate AS coefficient", "ratio AS hazard_ratio", "* EXCEPT (term, estimate, ratio)"
+        )
 
     @property
     def relative_risk(self) -> Column:
@@ -129,7 +138,8 @@ def ph_check(model: CoxModel) -> DataFrame:
     with np.errstate(all="ignore"):
         events, residual = count.sum(), mean - model.risk_set_means
         time = model.event_times - count @ model.event_times / events
-        trend, time_squares = (count * time) @ residual, count @ time**2
+        trend = (count * time) @ residual
+        time_squares = count @ time**2
         squares = count @ (np.diagonal(spread, axis1=1, axis2=2) + residual**2) - (count @ residual) ** 2 / events
         correlation = np.where(model.fit.converged, trend / np.sqrt(time_squares * squares), np.nan)
         statistic = events * (trend @ model.fit.covariance) ** 2 / (np.diag(model.fit.covariance) * time_squares)
@@ -152,7 +162,9 @@ def _risk_patterns(subjects: DataFrame, width: int) -> tuple[DataFrame, _Timelin
         centres[timeline.ends == end] = (extremes.min(axis=0) + extremes.max(axis=0)) / 2
     numbers = [(row[0], row[1], number) for number, row in enumerate(rows)]
     numbering = F.broadcast(local_table(subjects.sparkSession, numbers, "stratum bigint, time double, cell bigint"))
-    return materialize(patterns.join(numbering, ["stratum", "time"]).select("kind", "cell", "count", *xs)), timeline, centres
+    return materialize(
+        patterns.join(numbering, ["stratum", "time"]).select("kind", "cell", "count", *xs)
+    ), timeline, centres
 
 
 def cox_models(

@@ -98,10 +98,12 @@ def log_rank(df: DataFrame, keys: Sequence[str], group: str, duration: str, even
     def test(counts: Arrays) -> Arrays:
         (levels, level), (times, time) = (np.unique(counts[name], return_inverse=True) for name in (group, duration))
         leaving, events = np.zeros((2, len(levels), len(times)))
-        leaving[level, time], events[level, time] = counts["leaving"], counts["events"]
+        leaving[level, time] = counts["leaving"]
+        events[level, time] = counts["events"]
         at_risk = leaving[:, ::-1].cumsum(axis=1)[:, ::-1]
         everyone, all_events = at_risk.sum(axis=0), events.sum(axis=0)
-        shares, spread = at_risk / everyone, all_events * (everyone - all_events) / np.maximum(everyone - 1, 1)
+        shares = at_risk / everyone
+        spread = all_events * (everyone - all_events) / np.maximum(everyone - 1, 1)
         observed, expected = events.sum(axis=1), shares @ all_events
         free = np.flatnonzero(expected > 0)[1:]
         covariance = np.diag(shares[free] @ spread) - (shares[free] * spread) @ shares[free].T

@@ -32,16 +32,21 @@ class WeibullModel:
         effects = [f"{quoted(f'beta_{name}')} * ({text})" for name, text in self.terms.items()]
         typical = F.exp(F.expr(" + ".join(["intercept", *effects])))
         return df.join(self.coefficients.drop("events", "converged"), self.stratum, "left").select(
-            *df.columns, "scale", typical.alias("typical_life"), (typical * F.pow(math.log(2), "scale")).alias("median_life")
+            *df.columns, "scale", typical.alias("typical_life"), (
+                typical * F.pow(math.log(2), "scale")
+            ).alias("median_life")
         )
 
 
 def _slope(block: np.ndarray, point: np.ndarray) -> Slope:
     """The likelihood in the inverse scale and the coefficients over the scale, in which it is concave."""
-    event, count, design = block[:, 1], block[:, 2], np.column_stack([block[:, 3], -block[:, 4:]])
+    event = block[:, 1]
+    count = block[:, 2]
+    design = np.column_stack([block[:, 3], -block[:, 4:]])
     z, events = design @ point, count @ event
     hazard = count * np.exp(z)
-    gradient, information = design.T @ (count * event - hazard), design.T * hazard @ design
+    gradient = design.T @ (count * event - hazard)
+    information = design.T * hazard @ design
     gradient[0] += events / point[0]
     information[0, 0] += events / point[0] ** 2
     return Slope(events * np.log(point[0]) + (count * event) @ z - hazard.sum(), gradient, information)
@@ -52,14 +57,17 @@ def weibull_aft(
 ) -> WeibullModel:
     """Fit by maximum likelihood on the complete rows with a positive ``time``. Strata with too few events get nulls."""
     spark, terms = df.sparkSession, named_terms(terms)
-    size, key = len(terms) + 2, f"{stratum} {type_of(df, stratum)}"
+    size = len(terms) + 2
+    key = f"{stratum} {type_of(df, stratum)}"
     design = [F.log(time).alias("log_time"), F.lit(1.0).alias("one"), *term_columns(terms)]
     rows = df.select(stratum, event.cast("bigint").alias("event"), *design).dropna()
     patterns = rows.groupBy(*rows.columns).count()
     totals = rows.groupBy(stratum).agg(F.sum("event"), F.sum(F.exp("log_time")))
     strata = collect_bounded(totals, MAX_STRATA, f"values of {stratum}")
     numbering = local_table(spark, [(row[0], number) for number, row in enumerate(strata)], f"{key}, number int")
-    numbered = materialize(patterns.join(F.broadcast(numbering), stratum).select("number", "event", "count", *rows.columns[2:]))
+    numbered = materialize(
+        patterns.join(F.broadcast(numbering), stratum).select("number", "event", "count", *rows.columns[2:])
+    )
 
     def slopes_at(points: Mapping[int, np.ndarray]) -> dict[int, Slope]:
         shape = len(strata), size + 1, size + 1

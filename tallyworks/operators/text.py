@@ -107,7 +107,8 @@ def conditional_odds_ratio(docs_1: float, docs_0: float, size_1: float, size_0:
         return math.nan
     counts, log_chances = _table_log_chances(docs_1, docs_1 + docs_0, size_1, size_0)
     excess = counts - docs_1
-    log_odds, step = math.log(docs_1 * (size_0 - docs_0) / (docs_0 * (size_1 - docs_1))), math.inf
+    log_odds = math.log(docs_1 * (size_0 - docs_0) / (docs_0 * (size_1 - docs_1)))
+    step = math.inf
     while abs(step) > 1e-10:
         tilted = log_chances + log_odds * excess
         chances = np.exp(tilted - tilted.max())

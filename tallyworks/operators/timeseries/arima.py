@@ -17,7 +17,8 @@ RESIDUAL_LAGS = 10
 
 
 def _looks_stationary(values: np.ndarray) -> bool:
-    centred, lags = values - values.mean(), int(3 * np.sqrt(len(values)) / 13)
+    centred = values - values.mean()
+    lags = int(3 * np.sqrt(len(values)) / 13)
     covariances = [(1 - lag / (lags + 1)) * (centred[lag:] @ centred[:-lag]) for lag in range(1, lags + 1)]
     return (centred.cumsum() ** 2).sum() <= KPSS_CRITICAL * len(values) * (centred @ centred + 2 * sum(covariances))
 
@@ -54,7 +55,8 @@ def _fit_arma(values: np.ndarray, orders: tuple[int, ...], period: int, warm_up:
     fading = 1e-10 ** (np.arange(n) / size)
     spectrum = np.fft.rfft(values * fading, size)
     factor = np.repeat(np.arange(4), orders)
-    spacings, is_ma = np.array([1, 1, period, period]), factor % 2 == 1
+    spacings = np.array([1, 1, period, period])
+    is_ma = factor % 2 == 1
     lags = np.concatenate([np.arange(1, order + 1) for order in orders]) * spacings[factor]
     shifts = np.exp(np.outer(lags, np.log(1e-10) - 2j * np.pi * np.arange(len(spectrum))) / size)
 
@@ -78,7 +80,9 @@ def _fit_arma(values: np.ndarray, orders: tuple[int, ...], period: int, warm_up:
         gain = variance - np.mean(attempt[0][warm_up:] ** 2) if attempt else -1
         damping *= 10 if gain < 0 else 0.3
         if gain >= 0:
-            point, (residuals, slopes), variance = trial, attempt, variance - gain
+            point = trial
+            residuals, slopes = attempt
+            variance = variance - gain
             if gain <= 1e-5 * variance:
                 break
 
@@ -110,7 +114,9 @@ class Arima:
     period: int = 1
     max_order: int = 3
     by_calendar: bool = False
-    schema: ClassVar[str] = "forecast double, lo95 double, hi95 double, p int, d int, q int, aicc double, residual_p double"
+    schema: ClassVar[
+        str
+    ] = "forecast double, lo95 double, hi95 double, p int, d int, q int, aicc double, residual_p double"
 
     def __call__(self, days: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> Arrays | None:
         if self.by_calendar:
@@ -133,7 +139,8 @@ class Arima:
         path = _continue(differencing, values, mean + _continue(fit.ar, changes - mean, shocks))
         response = _continue(np.convolve(fit.ar, differencing), np.zeros(0), np.append(fit.ma, silence)[: len(silence)])
         margins = normal_critical(0.95) * np.sqrt(fit.variance * np.cumsum(response**2))
-        forecast, margin = np.append(np.nan, path)[steps], np.append(np.nan, margins)[steps]
+        forecast = np.append(np.nan, path)[steps]
+        margin = np.append(np.nan, margins)[steps]
         return {
             "forecast": forecast,
             "lo95": forecast - margin,
@@ -143,7 +150,8 @@ class Arima:
         }
 
     def _differencing(self, values: np.ndarray) -> tuple[int, np.ndarray]:
-        d, polynomial = 0, reduce(np.convolve, [_lag_polynomial([-1], self.period)] * self.seasonal[1], np.ones(1))
+        d = 0
+        polynomial = reduce(np.convolve, [_lag_polynomial([-1], self.period)] * self.seasonal[1], np.ones(1))
         while d < (self.order[1] if self.order else self.max_order):
             if not self.order and _looks_stationary(np.convolve(values, polynomial, "valid")):
                 break
@@ -152,7 +160,8 @@ class Arima:
 
     def _search(self, changes: np.ndarray, warm_up: int) -> tuple[tuple[int, int], _Fit]:
         """Grow the orders from white noise for as long as a larger neighbouring model is better."""
-        fits, untried = {}, {(self.order[0], self.order[2]) if self.order else (0, 0)}
+        fits = {}
+        untried = {(self.order[0], self.order[2]) if self.order else (0, 0)}
         while untried:
             for p, q in sorted(untried):
                 fits[p, q] = _fit_arma(changes, (p, q, self.seasonal[0], self.seasonal[2]), self.period, warm_up)

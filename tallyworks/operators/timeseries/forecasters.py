@@ -53,7 +53,8 @@ class CalendarRegression:
         design -= design[: len(days)].mean(axis=0)
         spread = design[: len(days)].std(axis=0)
         past, ahead = np.split(design / np.where(spread > 0, spread, np.inf), [len(days)])
-        products, cross = past.T @ past / len(days), past.T @ values / len(days)
+        products = past.T @ past / len(days)
+        cross = past.T @ values / len(days)
         if self.penalty:
             scale = values.std() or 1.0
             slopes = scale * solve_elastic_net(products, cross / scale, self.penalty, self.mix)
@@ -89,7 +90,8 @@ class HoltWinters:
             return None
         alpha, beta, gamma = (axis.ravel() for axis in np.meshgrid(self.alphas, self.betas, self.gammas, indexing="ij"))
         opening = values[:period].mean()
-        level, sse = np.full(len(alpha), opening), np.zeros(len(alpha))
+        level = np.full(len(alpha), opening)
+        sse = np.zeros(len(alpha))
         trend = np.full(len(alpha), (values[period : 2 * period].mean() - opening) / period)
         seasons = np.tile((values[:period] - opening)[:, None], len(alpha))
         trend_gain, season_gain = alpha * beta, gamma * (1 - alpha)

@@ -53,7 +53,8 @@ def forecast(
     """
 
     def fit(rows: Arrays) -> Arrays | None:
-        days, values = rows[series.date].astype(np.int64), rows[series.value].astype(float)
+        days = rows[series.date].astype(np.int64)
+        values = rows[series.value].astype(float)
         known = ~np.isnan(values)
         wanted = ~known | with_history
         predicted = model(days[known], values[known], days[wanted]) if known.sum() >= max(min_history, 1) else None
@@ -63,7 +64,9 @@ def forecast(
     return map_groups(df, series.keys, [series.date], fit, ", ".join([*carried, model.schema]))
 
 
-def forecast_pooled(df: DataFrame, series: Series, base: str, learner: Estimator, extra: Sequence[str] = ()) -> DataFrame:
+def forecast_pooled(
+    df: DataFrame, series: Series, base: str, learner: Estimator, extra: Sequence[str] = ()
+) -> DataFrame:
     """Correct a ``base`` forecast by one MLlib model of its relative errors, learned from all series together.
 
     ``df`` has the base for the history too. The features are the calendar, the series' usual error on that weekday,
@@ -80,7 +83,9 @@ def forecast_pooled(df: DataFrame, series: Series, base: str, learner: Estimator
     rows = materialize(errors.withColumns(features))
     if rows.isEmpty():
         return rows.select(*series.keys, series.date, F.col(base).alias("forecast"))
-    predictor = train(rows.dropna(subset=["_error"]), [*series.keys, series.date], "_error", Recipe([*features, *extra]), learner)
+    predictor = train(
+        rows.dropna(subset=["_error"]), [*series.keys, series.date], "_error", Recipe([*features, *extra]), learner
+    )
     corrected = predictor.predict(rows.where(F.isnull(series.value)), "_correction")
     return corrected.select(*series.keys, series.date, F.expr(f"{base} + _size * _correction AS forecast"))
 
@@ -143,11 +148,15 @@ def backtest(df: DataFrame, series: Series, models: Mapping[str, Forecaster], pl
     together = Several(models)
 
     def replay(rows: Arrays) -> Arrays | None:
-        days, values, results = rows[series.date].astype(np.int64), rows[series.value].astype(float), []
+        days = rows[series.date].astype(np.int64)
+        values = rows[series.value].astype(float)
+        results = []
         for block in range(plan.blocks):
             start = days[-1] + 1 - plan.assess - block * (plan.assess + plan.skip)
             first, origin, stop = np.searchsorted(days, [start - (plan.window or np.inf), start, start + plan.assess])
-            if first < origin < stop and (made := together(days[first:origin], values[first:origin], days[origin:stop])):
+            if first < origin < stop and (
+                made := together(days[first:origin], values[first:origin], days[origin:stop])
+            ):
                 results.append({"actual": values[origin:stop], **made})
         if not results:
             return None
@@ -155,7 +164,9 @@ def backtest(df: DataFrame, series: Series, models: Mapping[str, Forecaster], pl
         return {**stacked, "blocks": len(results), "usual_step": np.abs(np.diff(values)).mean()}
 
     schema = f"blocks int, usual_step double, actual double, {together.schema}"
-    replayed = map_groups(df.select(*series.keys, series.date, series.value), series.keys, [series.date], replay, schema)
+    replayed = map_groups(
+        df.select(*series.keys, series.date, series.value), series.keys, [series.date], replay, schema
+    )
     described = [*series.keys, "blocks", "usual_step"]
     scores = forecast_accuracy(replayed, described, list(models)).withColumn("mase", F.try_divide("mae", "usual_step"))
     preference = F.asc_nulls_last(F.round("mape", 9)), F.array_position(F.lit(list(models)), F.col("model"))

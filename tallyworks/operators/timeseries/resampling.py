@@ -67,7 +67,9 @@ def interpolate(df: DataFrame, series: Series) -> DataFrame:
 
     Before the first known value and after the last, the interpolation copies the nearest.
     """
-    known = F.when(F.isnotnull(series.value), F.struct(F.col(series.date).alias("date"), F.col(series.value).alias("value")))
+    known = F.when(
+        F.isnotnull(series.value), F.struct(F.col(series.date).alias("date"), F.col(series.value).alias("value"))
+    )
     nearest = F.last(known, ignorenulls=True)
     ends = df.withColumn("_before", nearest.over(series.so_far)).withColumn("_after", nearest.over(series.from_here))
     along = F.try_divide(F.datediff(series.date, "_before.date"), F.datediff("_after.date", "_before.date"))

@@ -59,7 +59,8 @@ def smooth_trend(df: DataFrame, series: Series, reach: int, name: str = "smooth"
     kernel = (1 - (np.abs(offsets) / (reach + 1)) ** 3) ** 3
 
     def smooth(rows: Arrays) -> Arrays:
-        day, known = (rows[series.date] - rows[series.date][0]).astype(int), ~np.isnan(rows[series.value])
+        day = (rows[series.date] - rows[series.date][0]).astype(int)
+        known = ~np.isnan(rows[series.value])
 
         def local_sum(values: np.ndarray, power: int) -> np.ndarray:
             return np.correlate(np.pad(np.bincount(day, values), reach), kernel * offsets**power)[day]
@@ -68,7 +69,10 @@ def smooth_trend(df: DataFrame, series: Series, reach: int, name: str = "smooth"
         t0, t1 = (local_sum(np.nan_to_num(rows[series.value]), power) for power in range(2))
         determinant = s0 * s2 - s1 * s1
         with np.errstate(all="ignore"):
-            return {**rows, name: np.where(determinant > COLLINEAR * s0 * s2, (s2 * t0 - s1 * t1) / determinant, t0 / s0)}
+            return {
+                **rows,
+                name: np.where(determinant > COLLINEAR * s0 * s2, (s2 * t0 - s1 * t1) / determinant, t0 / s0),
+            }
 
     carried = [f"{column} {type_of(df, column)}" for column in df.columns if column not in series.keys]
     return map_groups(df, series.keys, [series.date], smooth, ", ".join([*carried, f"{name} double"]))
@@ -87,7 +91,10 @@ def _centred(df: DataFrame, series: Series) -> DataFrame:
     """Add the series' length ``_n``, and the value less its mean as ``_x``, which is null in a constant series."""
     value = F.col(series.value)
     moves = F.min(value).over(series.whole) < F.max(value).over(series.whole)
-    return df.withColumns({"_n": F.count("*").over(series.whole), "_x": F.when(moves, value - F.avg(value).over(series.whole))})
+    return df.withColumns({
+        "_n": F.count("*").over(series.whole),
+        "_x": F.when(moves, value - F.avg(value).over(series.whole)),
+    })
 
 
 def autocorrelation(df: DataFrame, series: Series, max_lag: int, min_points: int | None = None) -> DataFrame:

@@ -70,7 +70,8 @@ def map_groups(
     df = df if keys else df.withColumn("_all", F.lit(0))
     produced = StructType.fromDDL(schema)
     declared = StructType([*df.select(*grouping).schema.toNullable(), *produced])
-    produced_fields, empty = to_arrow_schema(produced), to_arrow_schema(declared).empty_table()
+    produced_fields = to_arrow_schema(produced)
+    empty = to_arrow_schema(declared).empty_table()
     inputs = [name for name in df.columns if name not in grouping]
 
     def run(group: pa.Table) -> pa.Table:

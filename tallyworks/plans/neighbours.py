@@ -36,11 +36,13 @@ def point_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _search(queries: pa.Table | pa.RecordBatch, donors: pa.Table, k: int) -> dict[str, object]:
     """The k nearest of a block of donors: a matrix product shortlists them, and exact distances decide."""
     donors = donors.sort_by("id")
-    ours, theirs = point_matrix(queries["point"]), point_matrix(donors["point"])
+    ours = point_matrix(queries["point"])
+    theirs = point_matrix(donors["point"])
     centre = np.median(theirs, axis=0)
     centred, k = theirs - centre, min(k, len(theirs))
     norms = (centred**2).sum(axis=1)
-    found, block_rows = [], max(1, DISTANCES_PER_BLOCK // len(theirs))
+    found = []
+    block_rows = max(1, DISTANCES_PER_BLOCK // len(theirs))
     for start in range(0, len(ours), block_rows):
         block = ours[start : start + block_rows] - centre
         rough = (-2 * block) @ centred.T
@@ -64,7 +66,8 @@ class _Cells(NamedTuple):
 
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> "_Cells":
-        axis, cut = np.zeros(2**depth, dtype=int), np.full(2**depth, np.inf)
+        axis = np.zeros(2**depth, dtype=int)
+        cut = np.full(2**depth, np.inf)
         members = {1: sample}
         for node in range(1, 2**depth):
             points = members.pop(node)
@@ -73,12 +76,14 @@ class _Cells(NamedTuple):
                 values = points[:, axis[node]]
                 cut[node] = min(np.median(values), np.nextafter(values.max(), -np.inf))
             below = points[:, axis[node]] <= cut[node]
-            members[2 * node], members[2 * node + 1] = points[below], points[~below]
+            members[2 * node] = points[below]
+            members[2 * node + 1] = points[~below]
         return cls(axis, cut)
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's index and a cell within its reach. A reach of 0 gives the point's own cell."""
-        point, node = np.arange(len(points)), np.ones(len(points), dtype=int)
+        point = np.arange(len(points))
+        node = np.ones(len(points), dtype=int)
         for _ in range(int(math.log2(len(self.cut)))):
             offset = points[point, self.axis[node]] - self.cut[node]
             below, above = offset <= reach[point], offset > -reach[point]

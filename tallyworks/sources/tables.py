@@ -1,9 +1,12 @@
 """The input tables that the jobs read, with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.columns import quoted
+from tallyworks.functions.columns import all_of, quoted
 
 SCHEMAS = {
     "invoice_lines": """
@@ -84,19 +87,24 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
     found = {field.name: field.dataType for field in df.schema}
     problems, columns = [], []
     for field in T.StructType.fromDDL(schema):
-        name, declared = quoted(field.name), field.dataType.simpleString()
+        name = quoted(field.name)
+        declared = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"{field.name} is missing")
         elif not _fits(found[field.name], field.dataType):
             problems.append(f"{field.name} is {found[field.name].simpleString()}, not {declared}")
         value = f"CAST({name} AS {declared})"
-        # Written with `if` rather than `nanvl`, so that filters on the column still reach the Parquet scan.
-        columns.append(f"if(isnan({value}), NULL, {value}) AS {name}" if declared == "double" else f"{value} AS {name}")
+        columns.append(f"nanvl({value}, NULL) AS {name}" if declared == "double" else f"{value} AS {name}")
     if problems:
         raise SchemaMismatch("; ".join(problems))
     return df.selectExpr(*columns)
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open ``<data_dir>/<name>.parquet``, a file or a folder, and check it against the table's declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), SCHEMAS[name])
+def load(spark: SparkSession, data_dir: str, name: str, positive: Sequence[str] = ()) -> DataFrame:
+    """Open ``<data_dir>/<name>.parquet``, a file or a folder, and check it against the table's declared schema.
+
+    Only rows whose ``positive`` columns are above 0 are read. Spark cannot push such a filter on a double through
+    the clearing of NaN, so it is applied to the scan as well.
+    """
+    wanted = all_of(F.col(column) > 0 for column in positive)
+    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet").where(wanted), SCHEMAS[name]).where(wanted)

@@ -17,11 +17,15 @@ def arriving_files(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """The files that land in a folder, as a stream with a declared schema."""
-    return spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch)
+    pacing = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(folder, file_format, schema, **pacing)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has arrived since the checkpoint's last run, and stop. To keep running, start ``writer`` yourself."""
+    """Process all that has arrived since the checkpoint's last run, and stop.
+
+    To keep running, start ``writer`` yourself.
+    """
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 

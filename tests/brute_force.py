@@ -6,7 +6,8 @@ import pandas as pd
 
 def roc_area(truth, score) -> float:
     truth = np.asarray(truth, dtype=bool)
-    ranks, positives = pd.Series(np.asarray(score)).rank().to_numpy(), truth.sum()
+    ranks = pd.Series(np.asarray(score)).rank().to_numpy()
+    positives = truth.sum()
     return (ranks[truth].sum() - positives * (positives + 1) / 2) / (positives * (~truth).sum())
 
 
@@ -52,7 +53,9 @@ def cox(x: np.ndarray, risk_sets: list[tuple[np.ndarray, np.ndarray]], efron: bo
     """Estimates and standard errors, from each event time's mask of events and weights of those at risk."""
     beta = np.zeros(x.shape[1])
     for _ in range(12):
-        risk, gradient, information = np.exp(x @ beta), np.zeros(len(beta)), np.zeros((len(beta), len(beta)))
+        risk = np.exp(x @ beta)
+        gradient = np.zeros(len(beta))
+        information = np.zeros((len(beta), len(beta)))
         for events, at_risk in risk_sets:
             everyone, tied = ((w.sum(), w @ x, x.T * w @ x) for w in (risk * at_risk, risk * events))
             gradient += x[events].sum(axis=0)

@@ -54,18 +54,23 @@ def test_search_tries_six_different_settings_on_all_accounts(run):
 
 @runs(models.churn_model_leaderboard)
 def test_leaderboard_ranks_eight_families_and_tests_them_against_the_winner(run):
-    board, folds = run.rows("position"), run.output("fold_scores").pivot(index="fold", columns="family", values="auc")
-    assert folds.shape == (5, 8) and board.mean_auc.is_monotonic_decreasing
-    assert board.mean_auc.min() >= 0.7 and board.mean_auc[0] >= (0.8 if board.accounts[0] >= 3_000 else 0.75)
+    board = run.rows("position")
+    folds = run.output("fold_scores").pivot(index="fold", columns="family", values="auc")
+    assert folds.shape == (5, 8)
+    assert board.mean_auc.is_monotonic_decreasing
+    assert board.mean_auc.min() >= 0.7
+    assert board.mean_auc[0] >= (0.8 if board.accounts[0] >= 3_000 else 0.75)
     gaps = folds[board.family[1:]].sub(folds[board.family[0]], axis=0)
     assert list(board.p_vs_best[1:]) == pytest.approx([t_two_sided(t, 4) for t in gaps.mean() / gaps.sem()])
-    assert np.isnan(board.p_vs_best[0]) and (run.out_dir / "model").exists()
+    assert np.isnan(board.p_vs_best[0])
+    assert (run.out_dir / "model").exists()
 
 
 @runs(models.churn_train_score)
 def test_trained_model_finds_churn_in_held_out_accounts(run, spark):
     scores = run.rows()
-    assert scores.p_churn.between(0, 1).all() and len(scores) == len(run.sql(EVERYONE))
+    assert scores.p_churn.between(0, 1).all()
+    assert len(scores) == len(run.sql(EVERYONE))
     assert ((scores.split == "score") == ~scores.churn.isin(["Yes", "No"])).all()
     for _, accounts in scores[scores.split != "score"].groupby("churn"):
         sizes = accounts.split.value_counts()[["train", "valid", "test"]]
@@ -85,7 +90,8 @@ def test_associations_follow_from_the_contingency_tables(run):
     accounts, expected = run.sql(LABELLED), []
     for feature in accounts.select_dtypes(object).columns.drop(["account_id", "total_charges", "churn"]):
         counts = pd.crosstab(accounts[feature].fillna("(missing)"), accounts.churn)
-        a, b = counts.Yes / counts.Yes.sum(), counts.No / counts.No.sum()
+        a = counts.Yes / counts.Yes.sum()
+        b = counts.No / counts.No.sum()
         woe = np.log(a.where(a > 0) / b.where(b > 0))
         even = np.outer(counts.sum(axis=1), counts.sum()) / len(accounts)
         chi = ((counts - even) ** 2 / even).to_numpy().sum()
@@ -102,7 +108,9 @@ def test_two_sample_statistics_match_their_formulas(run):
     expected = []
     for segment, accounts in run.sql(LABELLED).groupby(["contract", "internet_service"]):
         charges = accounts.monthly_charges
-        a, b, n = charges[accounts.gone], charges[~accounts.gone], len(charges)
+        a = charges[accounts.gone]
+        b = charges[~accounts.gone]
+        n = len(charges)
         if min(len(a), len(b)) < 2:
             continue
         pooled, errors = brute_force.least_squares(charges, brute_force.design(accounts.gone))
@@ -229,14 +237,16 @@ def test_log_rank_sums_over_every_event_time(run):
 
 @runs(explanations.churn_permutation_importance)
 def test_permutation_importance_is_near_its_expectation(run):
-    accounts, result = run.sql(LABELLED), run.rows().set_index("feature")
+    accounts = run.sql(LABELLED)
+    result = run.rows().set_index("feature")
     points = scorecard_points(accounts)
 
     def loss(total):
         return -np.log(np.where(accounts.gone, probability(total), 1 - probability(total))).mean()
 
     total = points.sum(axis=1).to_numpy()
-    assert np.allclose(result.base_loss, loss(total)) and result.increase["gender"] == 0
+    assert np.allclose(result.base_loss, loss(total))
+    assert result.increase["gender"] == 0
     for feature, own in points.items():
         shares = own.value_counts(normalize=True)
         expected = sum(share * loss(total - own.to_numpy() + value) for value, share in shares.items()) - loss(total)
@@ -246,7 +256,8 @@ def test_permutation_importance_is_near_its_expectation(run):
 @runs(explanations.churn_prediction_attribution)
 def test_attributions_are_near_the_exact_ones_and_add_up(run):
     accounts, result = run.sql(EVERYONE), run.rows()
-    points, by_account = scorecard_points(accounts), result.groupby("account_id")
+    points = scorecard_points(accounts)
+    by_account = result.groupby("account_id")
     for column in ("shapley", "break_down"):
         assert np.allclose(by_account[column].sum(), by_account.prediction.first() - by_account.baseline.first())
     assert np.allclose(by_account.prediction.first(), probability(points.sum(axis=1)))
@@ -264,10 +275,14 @@ def test_attributions_are_near_the_exact_ones_and_add_up(run):
 @runs(explanations.churn_local_surrogate)
 def test_local_surrogate_knows_which_way_each_feature_pushes(run):
     result = run.rows("account_id", "position")
-    assert len(result) == 4 * len(run.sql(EVERYONE)) and result.local_fit.between(0.6, 1).all()
+    assert len(result) == 4 * len(run.sql(EVERYONE))
+    assert result.local_fit.between(0.6, 1).all()
     assert (result.weight.abs().groupby(result.account_id).diff().dropna() <= 0).all()
-    contract, tenure = result[result.feature == "contract"], result[result.feature == "tenure"]
-    monthly, months = contract.feature_value == "Month-to-month", tenure.feature_value.astype(int)
+    contract = result[result.feature == "contract"]
+    tenure = result[result.feature == "tenure"]
+    monthly = contract.feature_value == "Month-to-month"
+    months = tenure.feature_value.astype(int)
     assert ((contract.weight > 0) == monthly).all()
     assert ((contract.effect == "supports") == (monthly == (contract.prediction > 0.5))).all()
-    assert (tenure.weight[months < 6] > 0).all() and (tenure.weight[months > 55] < 0).all()
+    assert (tenure.weight[months < 6] > 0).all()
+    assert (tenure.weight[months > 55] < 0).all()

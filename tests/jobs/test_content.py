@@ -84,7 +84,8 @@ def test_document_features_match_plain_counting(run):
     ]
     assert_same_rows(run.table, pd.DataFrame(expected, columns=run.table.column_names))
     uses = run.output("document_keywords")
-    assert len(uses) == len(texts) * len(keywords) and uses.occurrences.sum() == run.rows().keyword_hits.sum()
+    assert len(uses) == len(texts) * len(keywords)
+    assert uses.occurrences.sum() == run.rows().keyword_hits.sum()
 
 
 def test_a_user_can_add_a_document_feature(spark, tmp_path):
@@ -104,7 +105,11 @@ def test_keyword_tests_match_exact_arithmetic(run):
     assert set(zip(result.word, result.docs_1, result.docs_0)) == common
     for row in result.iloc[:: 1 + len(result) // 100].itertuples():
         holders = row.docs_1 + row.docs_0
-        ways = {k: w for k in range(holders + 1) if (w := comb(len(classes[0]), k) * comb(len(classes[1]), holders - k))}
+        ways = {
+            k: w
+            for k in range(holders + 1)
+            if (w := comb(len(classes[0]), k) * comb(len(classes[1]), holders - k))
+        }
         p = Fraction(sum(w for w in ways.values() if w <= ways[row.docs_1]), sum(ways.values()))
         assert row.p_value == pytest.approx(float(p), rel=1e-7, abs=1e-12)
         assert np.isnan(row.odds_ratio) == (row.docs_1 in (min(ways), max(ways)))
@@ -126,7 +131,8 @@ def test_embedding_components_match_a_singular_value_decomposition(run):
 @runs(embeddings.embedding_label_vote)
 def test_votes_match_a_search_of_all_training_vectors(run):
     result = run.rows().merge(run.sql("SELECT vec_id, embedding FROM embeddings"))
-    train, others = result[result.split == "train"], result[result.split != "train"]
+    train = result[result.split == "train"]
+    others = result[result.split != "train"]
     distances = brute_force.squared_distances(*(np.stack(part.embedding).astype(float) for part in (others, train)))
     assert list(others.predicted) == [train.label.iloc[nearest].mode()[0] for nearest in distances.argsort()[:, :5]]
     assert run.output("test_classes").tp.sum() == (others.predicted == others.label).sum()

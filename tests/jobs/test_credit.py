@@ -20,12 +20,14 @@ LIFETIMES = """
 
 @runs(profiles.credit_model_impute)
 def test_imputation_borrows_observed_values_and_keeps_their_structure(run):
-    before, after = run.sql("FROM loan_applications ORDER BY sk_id_curr"), run.output("completed_applications", "sk_id_curr")
+    before = run.sql("FROM loan_applications ORDER BY sk_id_curr")
+    after = run.output("completed_applications", "sk_id_curr")
     filled = run.rows("sk_id_curr")
     for column in profiles.GAPPY_COLUMNS:
         gaps = before[column].isna()
         assert list(filled.filled[filled.column_name == column]) == list(after[column][gaps])
-        assert after[column].isin(before[column].dropna()).all() and after[column][~gaps].equals(before[column][~gaps])
+        assert after[column].isin(before[column].dropna()).all()
+        assert after[column][~gaps].equals(before[column][~gaps])
     borrowed = after.ext_source_1[before.ext_source_1.isna()]
     assert borrowed.corr(before.ext_source_2) == pytest.approx(before.ext_source_1.corr(before.ext_source_2), abs=0.15)
     assert borrowed.std() == pytest.approx(before.ext_source_1.std(), rel=0.2)
@@ -34,7 +36,8 @@ def test_imputation_borrows_observed_values_and_keeps_their_structure(run):
 @runs(applications.credit_default_scoring)
 def test_default_model_beats_chance_on_held_out_applications(run):
     scores = run.rows()
-    assert scores.p_default.between(0, 1).all() and ((scores.split == "score") == scores.defaulted.isna()).all()
+    assert scores.p_default.between(0, 1).all()
+    assert ((scores.split == "score") == scores.defaulted.isna()).all()
     for _, rows in scores.groupby("defaulted"):
         sizes = rows.split.value_counts()[["train", "valid", "test"]]
         assert list(sizes) == pytest.approx(len(rows) * np.array([0.7, 0.15, 0.15]), abs=2)
@@ -43,9 +46,12 @@ def test_default_model_beats_chance_on_held_out_applications(run):
     assert area >= (0.63 if len(test) >= 1_500 else 0.55)
     assert run.output("test_report").roc_area[0] == pytest.approx(area)
     dropped = run.output("columns").set_index("column_name").dropped
-    assert dropped[["ext_source_1", "flag_mobil"]].all() and not dropped[["ext_source_2", "mean_days_credit"]].any()
+    assert dropped[["ext_source_1", "flag_mobil"]].all()
+    assert not dropped[["ext_source_2", "mean_days_credit"]].any()
     new = scores[scores.split == "score"]
-    assert_same_rows(run.export("new_applications"), pd.DataFrame({"SK_ID_CURR": new.sk_id_curr, "TARGET": new.p_default}))
+    assert_same_rows(
+        run.export("new_applications"), pd.DataFrame({"SK_ID_CURR": new.sk_id_curr, "TARGET": new.p_default})
+    )
 
 
 @runs(applications.credit_history_features)
@@ -71,12 +77,19 @@ def test_remaining_predictors_are_ranked_and_not_redundant(run):
 @runs(loans.loan_competing_risks_regression)
 def test_competing_risks_regressions_match_fits_with_explicit_weights(run):
     rows = run.sql(f"{LIFETIMES} WHERE ext_source_2 IS NOT NULL")
-    x, duration = np.column_stack([rows.ext_source_2, -rows.days_birth / 365.25]), rows.duration.to_numpy()
-    prepaid, censored = (rows.code == "01").to_numpy(), rows.code.isna().to_numpy()
+    x = np.column_stack([rows.ext_source_2, -rows.days_birth / 365.25])
+    duration = rows.duration.to_numpy()
+    prepaid = (rows.code == "01").to_numpy()
+    censored = rows.code.isna().to_numpy()
     lost = ~prepaid & ~censored
-    uncensored = np.cumprod([1 - (censored & (duration == t)).sum() / (duration >= t).sum() for t in range(duration.max())])
+    uncensored = np.cumprod([
+        1 - (censored & (duration == t)).sum() / (duration >= t).sum() for t in range(duration.max())
+    ])
     for model, lingering in (("cause_specific", 0 * prepaid), ("fine_gray", prepaid / uncensored[duration - 1])):
-        sets = [(lost & (duration == t), np.where(duration >= t, 1, lingering * uncensored[t - 1])) for t in set(duration[lost])]
+        sets = [
+            (lost & (duration == t), np.where(duration >= t, 1, lingering * uncensored[t - 1]))
+            for t in set(duration[lost])
+        ]
         beta, errors = brute_force.cox(x, sets, efron=False)
         expected = pd.DataFrame({"term": ["ext_source_2", "age"], "coefficient": beta, "hazard_ratio": np.exp(beta)})
         assert_same_rows(run.rows().query("model == @model"), expected)

@@ -17,7 +17,8 @@ def test_forest_finds_fraud_in_held_out_payments(run):
     for _, payments in scores.groupby("is_fraud"):
         assert (payments.split == "train").sum() == pytest.approx(0.8 * len(payments), abs=2)
     test = scores[scores.split == "test"]
-    assert brute_force.roc_area(test.is_fraud, test.p_fraud) >= 0.85 and scores.p_fraud.between(0, 1).all()
+    assert brute_force.roc_area(test.is_fraud, test.p_fraud) >= 0.85
+    assert scores.p_fraud.between(0, 1).all()
     assert scores.p_fraud[scores.predicted == 0].max() < scores.p_fraud[scores.predicted == 1].min()
     assert run.output("test_report").tp[0] == (test.is_fraud * test.predicted).sum()
     assert set(run.output("importance").feature) == set(detection.FEATURES)
@@ -26,7 +27,8 @@ def test_forest_finds_fraud_in_held_out_payments(run):
 @runs(detection.fraud_isolation_scores)
 def test_isolation_scores_separate_fraud_without_its_label(run):
     scored = run.rows().merge(run.sql(PAYMENTS))
-    assert scored.score.between(0, 1).all() and brute_force.roc_area(scored.is_fraud, scored.score) >= 0.85
+    assert scored.score.between(0, 1).all()
+    assert brute_force.roc_area(scored.is_fraud, scored.score) >= 0.85
     assert (scored.flagged == (scored.score > scored.score.quantile(0.99))).all()
     assert (scored.groupby(list(detection.FEATURES)).score.nunique() == 1).all()
     assert run.output("report").tp[0] == (scored.flagged * scored.is_fraud).sum()
@@ -46,11 +48,13 @@ def test_reconstruction_matches_a_singular_value_decomposition(run):
 
 @runs(detection.card_hierarchical_clusters)
 def test_cuts_are_nested_and_nearly_as_tight_as_flat_clusters(run):
-    points, groups = run.sql(PAYMENTS)[V].to_numpy(), run.rows("txn_id").assign(cluster_1=0)
+    points = run.sql(PAYMENTS)[V].to_numpy()
+    groups = run.rows("txn_id").assign(cluster_1=0)
     total = brute_force.within_squares(points, groups.cluster_1)
     for k in (2, 4, 8):
         labels = groups[f"cluster_{k}"]
-        assert set(labels) == set(range(k)) and (groups.groupby(labels)[f"cluster_{k // 2}"].nunique() == 1).all()
+        assert set(labels) == set(range(k))
+        assert (groups.groupby(labels)[f"cluster_{k // 2}"].nunique() == 1).all()
         explained = total - brute_force.within_squares(points, labels)
         assert explained >= 0.6 * (total - brute_force.best_within_squares(points, k))
     assert (run.output("tree").groupby("cut").members.sum() == len(points)).all()
@@ -61,10 +65,12 @@ def test_splits_and_folds_are_balanced_and_unrelated_to_the_id(run):
     assigned = run.rows("txn_id").assign(hour=run.sql(PAYMENTS).elapsed_s // 3600)
     for _, rows in assigned.groupby("is_fraud"):
         sizes = rows.split.value_counts()
-        assert sizes.train == math.ceil(3 * len(rows) / 5) and sizes.valid == math.ceil((len(rows) - sizes.train) / 2)
+        assert sizes.train == math.ceil(3 * len(rows) / 5)
+        assert sizes.valid == math.ceil((len(rows) - sizes.train) / 2)
         assert all(np.ptp(np.bincount(rows[fold], minlength=11)[1:]) <= 1 for fold in ("fold_a", "fold_b"))
     hours = assigned[["hour", "group_fold"]].drop_duplicates()
-    assert hours.hour.is_unique and np.ptp(hours.group_fold.value_counts()) <= 1
+    assert hours.hour.is_unique
+    assert np.ptp(hours.group_fold.value_counts()) <= 1
     links = np.corrcoef([assigned.index, assigned.fold_a, assigned.fold_b, assigned.split == "train"])
     assert np.abs(links - np.eye(4)).max() < 4 / np.sqrt(len(assigned))
 
@@ -73,32 +79,42 @@ def test_splits_and_folds_are_balanced_and_unrelated_to_the_id(run):
 def test_rebalanced_classes_have_equal_sizes(run):
     copies = run.rows()
     classes = copies.groupby("is_fraud")
-    assert np.allclose(classes.weight.sum(), 0.5) and copies.down_copies.isin([0, 1]).all() and copies.up_copies.min() == 1
-    assert set(classes.down_copies.sum()) == {classes.size().min()} == set(run.output("down_sampled").is_fraud.value_counts())
-    assert set(classes.up_copies.sum()) == {classes.size().max()} == set(run.output("up_sampled").is_fraud.value_counts())
+    assert np.allclose(classes.weight.sum(), 0.5)
+    assert copies.down_copies.isin([0, 1]).all()
+    assert copies.up_copies.min() == 1
+    assert set(classes.down_copies.sum()) == {classes.size().min()} == set(
+        run.output("down_sampled").is_fraud.value_counts()
+    )
+    assert set(classes.up_copies.sum()) == {classes.size().max()} == set(
+        run.output("up_sampled").is_fraud.value_counts()
+    )
     assert copies.bootstrap_copies.mean() == pytest.approx(1, abs=4 / np.sqrt(len(copies)))
     assert (copies.bootstrap_copies == 0).mean() == pytest.approx(1 / math.e, abs=2 / np.sqrt(len(copies)))
 
 
 @runs(balancing.fraud_synthetic_oversample)
 def test_synthetic_rows_lie_between_neighbouring_fraud(run):
-    payments, made = run.sql(PAYMENTS).set_index("txn_id"), run.rows("source_id", "copy")
+    payments = run.sql(PAYMENTS).set_index("txn_id")
+    made = run.rows("source_id", "copy")
     fraud = payments[payments.is_fraud == 1]
     each, extra = divmod(len(payments) - 2 * len(fraud), len(fraud))
     assert list(made.groupby("source_id")["copy"].max()) == [each + (place < extra) for place in range(len(fraud))]
     distances = brute_force.squared_distances(fraud[V].to_numpy(), fraud[V].to_numpy()) + np.diag([np.inf] * len(fraud))
     for (_, drawn), nearest in zip(made.groupby("source_id").neighbour_id, distances.argsort(kind="stable")[:, :5]):
-        assert set(drawn) <= set(fraud.index[nearest]) and drawn.nunique() > 1
+        assert set(drawn) <= set(fraud.index[nearest])
+        assert drawn.nunique() > 1
     for column in ("v1", "v2", "amount"):
         start, end = (fraud[column][ids].to_numpy() for ids in (made.source_id, made.neighbour_id))
         assert np.allclose(made[column], start + made.fraction * (end - start))
-    assert made.fraction.mean() == pytest.approx(0.5, abs=0.05) and run.output("balanced").is_fraud.mean() == 0.5
+    assert made.fraction.mean() == pytest.approx(0.5, abs=0.05)
+    assert run.output("balanced").is_fraud.mean() == 0.5
 
 
 @runs(balancing.fraud_edited_neighbours)
 def test_editing_drops_just_the_outvoted_honest_payments(run):
     payments = run.sql(PAYMENTS)
-    points, fraud = payments[V].to_numpy(), payments.is_fraud.to_numpy()
+    points = payments[V].to_numpy()
+    fraud = payments.is_fraud.to_numpy()
     lengths, kept = (points**2).sum(axis=1), []
     for row, point in enumerate(points):
         distances = lengths - 2 * (points @ point)

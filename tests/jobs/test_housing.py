@@ -27,12 +27,14 @@ def candidate_terms(homes):
 @runs(pricing.house_price_blend)
 def test_blended_prices_are_close_on_held_out_homes(run):
     prices = run.rows()
-    assert ((prices.split == "score") == ~(prices.sale_price > 0)).all() and (prices.iloc[:, 3:] > 0).all(axis=None)
+    assert ((prices.split == "score") == ~(prices.sale_price > 0)).all()
+    assert (prices.iloc[:, 3:] > 0).all(axis=None)
     assert (prices.split == "train").sum() == pytest.approx(0.8 * (prices.sale_price > 0).sum(), abs=2)
     assert np.allclose(3 * prices.price, 2 * prices.lasso_price + prices.boosted_price)
     test = prices[prices.split == "test"]
     error = rmse(np.log(test.price / test.sale_price))
-    assert error <= 0.17 and run.output("test_errors").set_index("model").rmse["price"] == pytest.approx(error)
+    assert error <= 0.17
+    assert run.output("test_errors").set_index("model").rmse["price"] == pytest.approx(error)
     unpriced = prices[prices.split == "score"]
     assert_same_rows(run.export("unpriced_homes"), pd.DataFrame({"Id": unpriced.home_id, "SalePrice": unpriced.price}))
 
@@ -40,11 +42,14 @@ def test_blended_prices_are_close_on_held_out_homes(run):
 @runs(pricing.house_stacked_models)
 def test_stack_is_the_least_squares_blend_and_holds_up_on_test_homes(run):
     result = run.rows()
-    x, training = design(result.linear, result.hinge, result.forest), result.split == "train"
+    x = design(result.linear, result.hinge, result.forest)
+    training = result.split == "train"
     assert np.allclose(result.stacked, x @ least_squares(result.y[training], x[training])[0], rtol=1e-9)
     errors = {name: rmse((result[name] - result.y)[~training]) for name in ("linear", "hinge", "forest", "stacked")}
-    assert max(errors.values()) <= 0.22 and errors["stacked"] <= 1.15 * min(errors.values())
-    assert len(run.output("hinge_terms")) > 1 and len(run.output("stacking_weights")) == 4
+    assert max(errors.values()) <= 0.22
+    assert errors["stacked"] <= 1.15 * min(errors.values())
+    assert len(run.output("hinge_terms")) > 1
+    assert len(run.output("stacking_weights")) == 4
 
 
 @runs(features.house_nonlinear_features)
@@ -55,7 +60,8 @@ def test_power_is_likeliest_and_splines_follow_their_knots(run):
         known = x[homes.sale_price.notna()]
         trials = np.clip([power, power - 1e-4, power + 1e-4], -5, 5)
         fits = [(p - 1) * np.log1p(known).mean() - np.log((((1 + known) ** p - 1) / p).std()) for p in trials]
-        assert fits[0] == max(fits) and np.allclose(result.transformed, ((1 + x) ** power - 1) / power)
+        assert fits[0] == max(fits)
+        assert np.allclose(result.transformed, ((1 + x) ** power - 1) / power)
         *knots, last = np.quantile(known, [0, 1 / 3, 2 / 3, 1])
         ramps = [(np.maximum(x - knot, 0) ** 3 - np.maximum(x - last, 0) ** 3) / (last - knot) for knot in knots]
         expected = ramps[0] - ramps[2], ramps[1] - ramps[2], x * homes.overall_qual
@@ -65,21 +71,25 @@ def test_power_is_likeliest_and_splines_follow_their_knots(run):
 @runs(features.neighborhood_encodings)
 def test_encodings_follow_from_the_cleaned_names(run):
     homes = run.sql("FROM homes")
-    level = homes.neighborhood.map(lambda name: regex.sub(r"[^\p{L}\d]+", "_", (name or "").lower()).strip("_") or "missing")
+    level = homes.neighborhood.map(
+        lambda name: regex.sub(r"[^\p{L}\d]+", "_", (name or "").lower()).strip("_") or "missing"
+    )
     dear = (homes.sale_price > homes.sale_price.median()).astype(float).where(homes.sale_price.notna())
     levels = dear.groupby(level.rename("level")).agg(homes="size", labelled="count", dear="sum").reset_index()
     rate = (levels.dear + 20 * dear.mean()) / (levels.labelled + 20)
     pooled = levels.level.where(100 * levels.homes >= len(homes), "other")
     expected = levels.assign(code=levels.index, pooled=pooled, shrunk_rate=rate, log_odds=np.log(rate / (1 - rate)))
     assert_same_rows(run.table, expected)
-    assert run.rows().bucket.between(0, 15).all() and run.rows().sign.isin([-1, 1]).all()
+    assert run.rows().bucket.between(0, 15).all()
+    assert run.rows().sign.isin([-1, 1]).all()
     assert len(run.output("encoded_homes")) == len(homes)
 
 
 @runs(statistics.oneway_group_tests)
 def test_one_way_tests_match_their_formulas(run):
     homes = run.sql("FROM homes WHERE sale_price IS NOT NULL QUALIFY count(*) OVER (PARTITION BY bldg_type) > 1")
-    groups, x = homes.groupby("bldg_type").sale_price, design(pd.get_dummies(homes.bldg_type))
+    groups = homes.groupby("bldg_type").sale_price
+    x = design(pd.get_dummies(homes.bldg_type))
     n, k = len(homes), groups.ngroups
 
     def classic(values):
@@ -109,7 +119,10 @@ def test_sums_of_squares_match_nested_regressions_on_all_homes(run):
     def misfit(names):
         return rss(homes.y, design(a[:, :0], *[blocks[name] for name in names]))
 
-    full, spare, names, expected = misfit(blocks), len(homes) - 2 * a.shape[1] - 2, list(blocks), []
+    full = misfit(blocks)
+    spare = len(homes) - 2 * a.shape[1] - 2
+    names = list(blocks)
+    expected = []
     for place, (name, block) in enumerate(blocks.items()):
         sums = {"I": misfit(names[:place]) - misfit(names[: place + 1]), "III": misfit(set(names) - {name}) - full}
         for kind, squares in sums.items():
@@ -123,9 +136,13 @@ def test_sums_of_squares_match_nested_regressions_on_all_homes(run):
 @runs(statistics.normality_tests)
 def test_normality_statistics_match_sums_over_the_sorted_values(run):
     result = run.rows().set_index("bldg_type")
-    for name, y in run.sql(f"FROM ({SOLD}) QUALIFY count(*) OVER (PARTITION BY bldg_type) >= 12").groupby("bldg_type").y:
+    for name, y in run.sql(
+        f"FROM ({SOLD}) QUALIFY count(*) OVER (PARTITION BY bldg_type) >= 12"
+    ).groupby("bldg_type").y:
         n, z = len(y), np.sort((y - y.mean()) / y.std())
-        i, cdf, u = np.arange(1, n + 1), np.array([NormalDist().cdf(value) for value in z]), z / z.std()
+        i = np.arange(1, n + 1)
+        cdf = np.array([NormalDist().cdf(value) for value in z])
+        u = z / z.std()
         tails = np.array([log_normal_tail(-low) + log_normal_tail(high) for low, high in zip(z, z[::-1])])
         assert list(result.loc[name][:5]) == pytest.approx([
             n,
@@ -143,7 +160,9 @@ def test_normality_statistics_match_sums_over_the_sorted_values(run):
 def test_linear_model_matches_least_squares_on_all_homes(run):
     homes = run.sql(SOLD)
     x, n = design(homes[list(CORE_ATTRIBUTES)]), len(homes)
-    (beta, errors), fit, sigma = least_squares(homes.y, x), r_squared(homes.y, x), np.sqrt(rss(homes.y, x) / (n - 7))
+    beta, errors = least_squares(homes.y, x)
+    fit = r_squared(homes.y, x)
+    sigma = np.sqrt(rss(homes.y, x) / (n - 7))
     assert_same_rows(run.table, atol=1e-12, expected=pd.DataFrame({
         "term": ["intercept", *CORE_ATTRIBUTES], "estimate": beta, "std_error": errors, "t_value": beta / errors,
         "p_value": [t_two_sided(t, n - 7) for t in beta / errors], "n": n, "r_squared": fit,
@@ -164,7 +183,10 @@ def test_diagnostics_match_auxiliary_regressions(run):
     e = residuals(homes.y, x)
     fitted, scaled = homes.y - e, e**2 / np.mean(e**2)
     expected = {
-        **{f"vif_{name}": 1 / (1 - r_squared(x[:, j], np.delete(x, j, 1))) for j, name in enumerate(CORE_ATTRIBUTES, 1)},
+        **{
+            f"vif_{name}": 1 / (1 - r_squared(x[:, j], np.delete(x, j, 1)))
+            for j, name in enumerate(CORE_ATTRIBUTES, 1)
+        },
         "breusch_pagan": n * r_squared(e**2, x),
         "variance_score": r_squared(scaled, design(fitted)) * n * scaled.var() / 2,
         "durbin_watson": (np.diff(e) ** 2).sum() / (e @ e),
@@ -182,7 +204,9 @@ def test_every_point_of_the_path_meets_the_conditions_for_a_minimum(run):
     x = (attributes(homes) - attributes(homes).mean()) / attributes(homes).std(ddof=0)
     assert run.table.num_rows == 3 * 21 * 9
     for (model, step), point in run.rows().groupby(["model", "step"]):
-        b, mix, penalty = point.set_index("term").coefficient[x.columns], statistics.PENALTY_MIXES[model], 10 ** (-step / 5)
+        b = point.set_index("term").coefficient[x.columns]
+        mix = statistics.PENALTY_MIXES[model]
+        penalty = 10 ** (-step / 5)
         pull = x.T @ (homes.y - x @ b) / len(x) - penalty * (1 - mix) * b
         assert np.allclose(pull[b != 0], penalty * mix * np.sign(b[b != 0]), atol=1e-9)
         assert (pull[b == 0].abs() <= penalty * mix + 1e-9).all()
@@ -193,11 +217,16 @@ def test_every_point_of_the_path_meets_the_conditions_for_a_minimum(run):
 @runs(statistics.house_component_regression)
 def test_component_errors_match_components_taken_from_the_rows(run):
     homes = run.sql(SOLD)
-    train, y, expected = (homes.home_id % 5 != 0).to_numpy(), homes.y.to_numpy(), []
+    train = (homes.home_id % 5 != 0).to_numpy()
+    y = homes.y.to_numpy()
+    expected = []
     for method in ("pcr", "pls"):
-        left, scores = ((attributes(homes) - attributes(homes)[train].mean()) / attributes(homes)[train].std()).to_numpy(), []
+        left = ((attributes(homes) - attributes(homes)[train].mean()) / attributes(homes)[train].std()).to_numpy()
+        scores = []
         for components in range(1, 10):
-            axis = np.linalg.svd(left[train], full_matrices=False)[2][0] if method == "pcr" else left[train].T @ y[train]
+            axis = np.linalg.svd(
+                left[train], full_matrices=False
+            )[2][0] if method == "pcr" else left[train].T @ y[train]
             scores.append(left @ axis / np.linalg.norm(left[train] @ axis))
             left = left - np.outer(scores[-1], scores[-1][train] @ left[train])
             errors = y - design(*scores) @ least_squares(y[train], design(*scores)[train])[0]
@@ -236,5 +265,7 @@ def test_each_interaction_is_tested_against_the_main_effects(run):
     homes = run.sql(SOLD)
     terms = candidate_terms(homes)
     plain = rss(homes.y, design(terms[list(ATTRIBUTES)]))
-    f = [(plain / rss(homes.y, design(terms[[*ATTRIBUTES, term]])) - 1) * (len(homes) - 11) for term in terms.columns[9:]]
+    f = [
+        (plain / rss(homes.y, design(terms[[*ATTRIBUTES, term]])) - 1) * (len(homes) - 11) for term in terms.columns[9:]
+    ]
     assert_same_rows(run.table, pd.DataFrame({"term": terms.columns[9:], "f_value": f}), atol=1e-7)

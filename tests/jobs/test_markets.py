@@ -21,7 +21,9 @@ def test_unit_root_and_autocorrelation_tests_match_plain_regressions(run):
                 expected.append((symbol, name, n, np.nan, np.nan, np.nan))
                 continue
             beta, errors = least_squares(np.diff(values), design(np.arange(n - 1), values[:-1]))
-            q = n * (n + 2) * sum((centred[k:] @ centred[:-k] / (centred @ centred)) ** 2 / (n - k) for k in range(1, 11))
+            q = n * (n + 2) * sum(
+                (centred[k:] @ centred[:-k] / (centred @ centred)) ** 2 / (n - k) for k in range(1, 11)
+            )
             expected.append((symbol, name, n, beta[2] / errors[2], q, chi_square_tail(q, 10)))
     assert_same_rows(run.table, pd.DataFrame(expected, columns=run.table.column_names))
 
@@ -32,7 +34,8 @@ def test_arima_forecasts_are_about_as_good_as_the_last_price(run):
     result = run.rows("symbol", "step")
     assert np.array_equal(result[["symbol", "trade_date", "actual"]], history.tail(30))
     assert list(result.step) == list(range(1, 31)) * history.ngroups
-    assert result.forecast.between(result.lo95, result.hi95).all() and result[["p", "d", "q"]].isin(range(4)).all(axis=None)
+    assert result.forecast.between(result.lo95, result.hi95).all()
+    assert result[["p", "d", "q"]].isin(range(4)).all(axis=None)
     assert ((result.hi95 - result.lo95).groupby(result.symbol).diff().dropna() >= -1e-9).all()
     last_known = np.repeat(history.adjusted.nth(-31).to_numpy(), 30)
     assert (result.forecast / result.actual - 1).abs().mean() <= 1.5 * (last_known / result.actual - 1).abs().mean()

@@ -27,9 +27,18 @@ def write_files(folder, files):
 def test_loading_sessions_again_replaces_only_their_days(spark, tmp_path):
     def session(date, *paths):
         hits = [{"hit_number": 1, "page": {"page_path": path}} for path in paths]
-        return json.dumps({"full_visitor_id": "007", "visit_id": 1, "visit_number": 1, "visit_date": date, "hits": hits}) + "\n"
-
-    loads = [session("20240630", "/old") + session("20240701", "/é", "/b") * 2 + session("20240702", "/gone"), session("20240702")]
+        return json.dumps({
+            "full_visitor_id": "007",
+            "visit_id": 1,
+            "visit_number": 1,
+            "visit_date": date,
+            "hits": hits,
+        }) + "\n"
+
+    loads = [
+        session("20240630", "/old") + session("20240701", "/é", "/b") * 2 + session("20240702", "/gone"),
+        session("20240702"),
+    ]
     for number, text in enumerate(loads):
         hits = ingest_sessions(spark, write_files(tmp_path / f"in{number}", {"part.json": text}), str(tmp_path / "out"))
     expected = [("007", "20240701", "/b"), ("007", "20240701", "/é"), ("007", "20240702", None)]
@@ -37,13 +46,19 @@ def test_loading_sessions_again_replaces_only_their_days(spark, tmp_path):
 
 
 def test_session_views_can_be_combined_in_sql(spark, tmp_path):
-    sessions = [(visitor, 1, 1, "20240701", (1, 1, micros), None, None, None) for visitor, micros in (("a", 2_500_000), ("b", None))]
+    sessions = [
+        (visitor, 1, 1, "20240701", (1, 1, micros), None, None, None)
+        for visitor, micros in (("a", 2_500_000), ("b", None))
+    ]
     text = "SELECT full_visitor_id, medium, revenue FROM {sessions} JOIN {revenue} USING (full_visitor_id, visit_id)"
-    assert rows(web_sql(spark, write_tables(tmp_path, {"web_sessions": sessions * 2}), text)) == [("a", "(missing)", 2.5)]
+    assert rows(
+        web_sql(spark, write_tables(tmp_path, {"web_sessions": sessions * 2}), text)
+    ) == [("a", "(missing)", 2.5)]
 
 
 def test_publishing_suppresses_small_counts_and_backs_up_the_last_table(spark, tmp_path):
-    header = "Ind ID,Area Code,Area Type,Data Year,Quintile,Numerator,Rate,lowci,upci,Interpret,Type ID,Suppression,Suppress Less Than\n"
+    header = "Ind ID,Area Code,Area Type,Data Year,Quintile,Numerator,Rate,lowci,upci,"
+    header += "Interpret,Type ID,Suppression,Suppress Less Than\n"
     folder = write_files(tmp_path / "in", {
         "new.csv": header + "1,A,Zone,2020,Total,3,9,8,10,L,cr,Y,5\n1,B,Zone,2020,Total,7,2.125,1,3,L,cr,Y,5\n",
         "legacy_all.csv": header + "1,C,Zone,2020,Total,9,9,8,10,L,cr,Y,5\n2,A,Zone,2020,Total,3,9,8,10,O,sr,Y,5\n",
@@ -70,8 +85,12 @@ def test_extracts_are_reconciled_column_by_column(spark, tmp_path):
         "loan_applications/a.csv": "header\n",
         "loan_performance/a.csv": "Title\nheader\nL1;1;2024-01-01;10,5;NA;01\nL1;1;2024-02-01;10,5;NA;NA\n",
     })
-    figures = {row[1]: row[2:] for row in load_credit_extracts(spark, folder, database="extracts").where("row_count > 0").collect()}
-    assert figures["current_upb"] == (2, 0, 1, 21) and figures["delinquency_status"] == (2, 2, 0, None)
+    figures = {
+        row[1]: row[2:]
+        for row in load_credit_extracts(spark, folder, database="extracts").where("row_count > 0").collect()
+    }
+    assert figures["current_upb"] == (2, 0, 1, 21)
+    assert figures["delinquency_status"] == (2, 2, 0, None)
     assert rows(spark.table("extracts.loan_performance").select("zero_balance_code")) == [(None,), ("01",)]
 
 
@@ -80,7 +99,9 @@ def test_portfolios_come_from_a_table_of_holdings(spark, table, tmp_path):
     days = dt.date(2022, 1, 3), dt.date(2022, 12, 30), dt.date(2023, 12, 29)
     history = [(symbol, day, float(price), 1) for symbol, prices in closes.items() for day, price in zip(days, prices)]
     arguments = spark, write_tables(tmp_path, {"stock_history": history}), str(tmp_path / "holdings")
-    table("portfolio string, symbol string, weight double", [("p", "UP", 0.75), ("p", "SWING", 0.25)]).write.parquet(arguments[2])
+    table(
+        "portfolio string, symbol string, weight double", [("p", "UP", 0.75), ("p", "SWING", 0.25)]
+    ).write.parquet(arguments[2])
     risk = portfolio_risk(*arguments).where("symbol_a != symbol_b").first()
     assert (risk.covariance, risk.portfolio_return, risk.portfolio_sd) == pytest.approx((-0.04, 0.25, 0.125 * 2**0.5))
     hedged = portfolio_weights(*arguments).where("step = 0 AND symbol = 'UP'").first()
@@ -99,5 +120,7 @@ def test_homes_are_placed_in_a_table_of_tracts(spark, table, tmp_path):
 def test_periods_take_partial_date_bounds_and_a_summary_of_ones_own(spark, tmp_path):
     entries = [(1, "Stop", dt.date(2023, 8, 30) + dt.timedelta(days=day), "W", day) for day in range(40)]
     rise = lambda days: {"rise": days.rides.iloc[-1] - days.rides.iloc[0], "days": len(days)}, "rise double, days int"
-    summary = ridership_period_summary(spark, write_tables(tmp_path, {"station_entries": entries}), "2023-09", "2023-09", rise)
+    summary = ridership_period_summary(
+        spark, write_tables(tmp_path, {"station_entries": entries}), "2023-09", "2023-09", rise
+    )
     assert rows(summary.where("grain = 'month'")) == [(1, "month", dt.date(2023, 9, 1), 29, 30)]

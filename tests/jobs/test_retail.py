@@ -12,7 +12,8 @@ PAID = "SELECT *, quantity * unit_price AS value FROM invoice_lines WHERE quanti
 
 @runs(customers.customer_segment_recommendations)
 def test_predicted_segments_beat_guessing_and_get_their_categorys_best_sellers(run):
-    result, lines = run.rows(), run.sql(f"{PAID} AND customer_id IS NOT NULL")
+    result = run.rows()
+    lines = run.sql(f"{PAID} AND customer_id IS NOT NULL")
     habits = lines.groupby("customer_id").agg(invoices=("invoice_no", "nunique"), total_spend=("value", "sum"))
     assert_same_rows(result, habits.reset_index())
     assert set(result.segment) == set(range(6))
@@ -21,7 +22,8 @@ def test_predicted_segments_beat_guessing_and_get_their_categorys_best_sellers(r
     offers = result[["predicted_segment", "category", "products"]].drop_duplicates()
     assert offers.predicted_segment.is_unique
     assert list(offers.products) == [",".join(sold[category].nlargest(3).index) for category in offers.category]
-    assert run.output("segments").members.sum() == len(result) and run.output("penalty_search").best.sum() == 1
+    assert run.output("segments").members.sum() == len(result)
+    assert run.output("penalty_search").best.sum() == 1
 
 
 @runs(customers.customer_value_segments)
@@ -37,13 +39,17 @@ def test_value_segments_are_tight_clusters_of_standardised_ranks(run):
         "z_orders": totals.orders.rank(method="first"),
         "z_value": (totals.sales / totals.orders).round(6).rank(),
     })
-    scores, segment = (ranks - ranks.mean()) / ranks.std(), run.rows("customer_id").segment
+    scores = (ranks - ranks.mean()) / ranks.std()
+    segment = run.rows("customer_id").segment
     assert_same_rows(run.table, totals.join(scores))
     points = scores.to_numpy()
-    assert set(segment) == set(range(4)) and (brute_force.nearest_means(points, segment) == segment).mean() >= 0.99
+    assert set(segment) == set(range(4))
+    assert (brute_force.nearest_means(points, segment) == segment).mean() >= 0.99
     assert brute_force.within_squares(points, segment) <= 1.05 * brute_force.best_within_squares(points, 4)
     comparison = run.output("segment_count_comparison", "k")
-    assert list(comparison.k) == [3, 4, 5, 6, 7, 8] and comparison.silhouette.between(0, 1).all() and comparison.gap.notna().all()
+    assert list(comparison.k) == [3, 4, 5, 6, 7, 8]
+    assert comparison.silhouette.between(0, 1).all()
+    assert comparison.gap.notna().all()
 
 
 @runs(products.product_text_clusters)
@@ -53,10 +59,13 @@ def test_products_lie_nearest_their_own_clusters_mean(run):
     expected = lines.agg(description=("description", lambda names: names.mode()[0]), price=("unit_price", "median"))
     assert_same_rows(result, expected.reset_index())
     vocabulary = run.output("term_frequencies", "term").nlargest(100, "occurrences").term
-    assert not vocabulary.isin(["red", "of"]).any() and vocabulary.str.isalpha().all()
+    assert not vocabulary.isin(["red", "of"]).any()
+    assert vocabulary.str.isalpha().all()
     terms = result.description.str.lower().str.findall(r"\w+").map(lambda words: list(map(stem_word, words)))
     dearness = np.log1p(result.price)
-    points = np.column_stack([[[found.count(term) for term in vocabulary] for found in terms], dearness / np.ptp(dearness)])
+    points = np.column_stack([
+        [[found.count(term) for term in vocabulary] for found in terms], dearness / np.ptp(dearness)
+    ])
     assert set(result.cluster) == set(range(5))
     assert (brute_force.nearest_means(points, result.cluster) == result.cluster).mean() >= 0.99
     for cluster, counts in run.output("cluster_term_frequencies", "term").groupby("cluster"):
@@ -70,7 +79,8 @@ def test_learned_recommenders_beat_random_ones(run):
     tested = run.sql("""
         SELECT invoice_no FROM invoice_lines WHERE quantity > 0 AND NOT contains(invoice_no, 'C')
         GROUP BY ALL HAVING count(DISTINCT stock_code) > 1""")
-    assert len(result) == 30 and (result.baskets == len(tested)).all()
+    assert len(result) == 30
+    assert (result.baskets == len(tested)).all()
     assert result[["precision", "recall", "fpr"]].stack().between(0, 1).all()
     recall = result.pivot(index="n", columns="method", values="recall")
     assert (recall.diff().dropna() >= 0).all(axis=None)
@@ -81,15 +91,20 @@ def test_learned_recommenders_beat_random_ones(run):
 
 @runs(recommendations.lookalike_customer_products)
 def test_lookalikes_are_nearly_the_best_and_their_figures_exact(run):
-    bought = run.sql("SELECT DISTINCT customer_id, stock_code FROM invoice_lines WHERE quantity > 0 AND customer_id NOTNULL")
-    sets, matrix = bought.groupby("customer_id").stock_code.agg(set), bought.value_counts().unstack(fill_value=0)
+    bought = run.sql(
+        "SELECT DISTINCT customer_id, stock_code FROM invoice_lines WHERE quantity > 0 AND customer_id NOTNULL"
+    )
+    sets = bought.groupby("customer_id").stock_code.agg(set)
+    matrix = bought.value_counts().unstack(fill_value=0)
     unit = matrix.to_numpy() / np.sqrt(matrix.sum(axis=1).to_numpy())[:, None]
     best = pd.Series((unit @ unit.T - 2 * np.eye(len(unit))).max(axis=1), matrix.index)
     result = run.rows("customer_id").set_index("customer_id")
-    assert list(result.index) == list(best.index[best > 0]) and (result.cosine >= 0.9 * best[best > 0]).mean() >= 0.93
+    assert list(result.index) == list(best.index[best > 0])
+    assert (result.cosine >= 0.9 * best[best > 0]).mean() >= 0.93
     for customer, row in result.iterrows():
         own, theirs = sets[customer], sets[row.lookalike_id]
-        assert row.lookalike_id != customer and row.cosine == pytest.approx(row.shared / np.sqrt(len(own) * len(theirs)))
+        assert row.lookalike_id != customer
+        assert row.cosine == pytest.approx(row.shared / np.sqrt(len(own) * len(theirs)))
         assert (row.products, row.shared, row.suggestions) == (len(own), len(own & theirs), len(theirs - own))
         assert row.suggested == "|".join(sorted(theirs - own)[:10])
 
@@ -106,19 +121,26 @@ def test_estimated_quantiles_have_nearly_the_right_rank(run):
     assert run.table.num_rows == 5 * len(values)
     for row in run.rows().itertuples():
         own, p = values[row.country], row.permille / 1000
-        assert row.lines == len(own) and (own == row.estimate).any()
-        assert (own < row.estimate).mean() <= p + 0.005 and (own <= row.estimate).mean() >= p - 0.005
+        assert row.lines == len(own)
+        assert (own == row.estimate).any()
+        assert (own < row.estimate).mean() <= p + 0.005
+        assert (own <= row.estimate).mean() >= p - 0.005
 
 
 @runs(sales.retail_clean_transactions)
 def test_cleaning_accounts_for_every_line(run):
     counts = run.output("lines_per_status").set_index("status").lines
-    assert counts.to_dict() == run.rows().status.value_counts().to_dict() and len(run.output("kept_lines")) == counts.kept
+    assert counts.to_dict() == run.rows().status.value_counts().to_dict()
+    assert len(run.output("kept_lines")) == counts.kept
 
 
 @runs(sales.retail_basket_report)
 def test_basket_report_is_sorted_and_formatted(run):
     best = run.output("best_sellers")
-    assert len(best) >= 10 and best.lines.is_monotonic_decreasing and best.share_text.str.fullmatch(r"\d+\.\d%").all()
+    assert len(best) >= 10
+    assert best.lines.is_monotonic_decreasing
+    assert best.share_text.str.fullmatch(r"\d+\.\d%").all()
     assert run.output("sales_by_country").value_text.str.fullmatch(r"-?\$[\d,]+\.\d\d").all()
-    assert run.output("lines_by_hour").lines.sum() == run.output("lines_by_weekday").lines.sum() == run.rows().lines.sum()
+    assert run.output("lines_by_hour").lines.sum() == run.output(
+        "lines_by_weekday"
+    ).lines.sum() == run.rows().lines.sum()

@@ -11,8 +11,12 @@ def test_checks_find_every_dangling_key_and_missing_day(run):
     def total(rule, field):
         return sum(json.loads(finding)[field] for finding in findings.finding[findings.rule == rule])
 
-    assert total("unknown_customer", "row_count") == len(run.sql("FROM orders ANTI JOIN customer ON o_custkey = c_custkey"))
-    assert total("unknown_order", "row_count") == len(run.sql("FROM lineitem ANTI JOIN orders ON l_orderkey = o_orderkey"))
+    assert total("unknown_customer", "row_count") == len(
+        run.sql("FROM orders ANTI JOIN customer ON o_custkey = c_custkey")
+    )
+    assert total("unknown_order", "row_count") == len(
+        run.sql("FROM lineitem ANTI JOIN orders ON l_orderkey = o_orderkey")
+    )
     assert total("unknown_part", "row_count") == len(run.sql("FROM lineitem ANTI JOIN part ON l_partkey = p_partkey"))
     days = run.sql("SELECT DISTINCT o_orderdate::DATE AS day FROM orders").day.dropna()
     assert total("days_without_orders", "missing_days") == (days.max() - days.min()).days + 1 - len(days)

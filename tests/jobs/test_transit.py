@@ -28,7 +28,9 @@ def calendar_fit(series, dates, months=True):
     """The least-squares forecast for some dates, or None if the fit is not unique."""
 
     def columns(index):
-        seasons = [index.weekday == day for day in range(6)] + [index.month == month for month in range(1, 12) if months]
+        seasons = [index.weekday == day for day in range(6)] + [
+            index.month == month for month in range(1, 12) if months
+        ]
         return design((index - pd.Timestamp("2023-01-01")).days / 365, *seasons)
 
     x = columns(series.index)
@@ -39,7 +41,12 @@ def calendar_fit(series, dates, months=True):
 def holdout_with_baseline(run, min_history):
     parts = [(station, *split(series)) for station, series in stations(run).items()]
     return pd.concat([
-        pd.DataFrame({"station_id": station, "entry_date": held.index.date, "actual": held, "baseline": past[-92:].mean()})
+        pd.DataFrame({
+            "station_id": station,
+            "entry_date": held.index.date,
+            "actual": held,
+            "baseline": past[-92:].mean(),
+        })
         for station, past, held in parts
         if len(past) >= min_history
     ])
@@ -59,7 +66,8 @@ def test_every_model_and_blend_beats_the_moving_average(run):
 
 @runs(forecasts.forecast_additive_components)
 def test_components_add_up_and_beat_the_moving_average(run):
-    result, holdout = run.rows("entry_date"), holdout_with_baseline(run, 365)
+    result = run.rows("entry_date")
+    holdout = holdout_with_baseline(run, 365)
     assert_same_rows(result, holdout.drop(columns="baseline"))
     assert np.allclose(result.forecast, result.trend + result.weekly + result.yearly)
     assert (result.forecast - result.actual).abs().mean() < (holdout.baseline - holdout.actual).abs().mean()
@@ -67,7 +75,8 @@ def test_components_add_up_and_beat_the_moving_average(run):
         day = rows.entry_date.map(lambda date: date.toordinal())
         week = rows.weekly.groupby(day % 7)
         assert np.ptp(np.diff(rows.trend) / np.diff(day)) < 1e-8
-        assert (week.max() - week.min()).max() < 1e-9 and week.first().sum() == pytest.approx(0, abs=1e-8)
+        assert (week.max() - week.min()).max() < 1e-9
+        assert week.first().sum() == pytest.approx(0, abs=1e-8)
 
 
 @runs(forecasts.forecast_calendar_regression)
@@ -77,7 +86,8 @@ def test_calendar_forecasts_match_least_squares(run):
         past, held = split(series)
         if len(held) < 2 or (predicted := calendar_fit(past, held.index)) is None:
             continue
-        dates, sd = pd.date_range(series.index[-1] + DAY, periods=84), (held - predicted).std()
+        dates = pd.date_range(series.index[-1] + DAY, periods=84)
+        sd = (held - predicted).std()
         ahead = calendar_fit(series, dates)
         expected.append(pd.DataFrame({
             "station_id": station, "forecast_date": dates.date, "forecast": ahead, "holdout_sd": sd,
@@ -88,19 +98,24 @@ def test_calendar_forecasts_match_least_squares(run):
 
 @runs(forecasts.forecast_holt_winters)
 def test_smoothing_uses_the_best_point_of_the_grid(run):
-    results, grid = dict(list(run.rows("forecast_date").groupby("station_id"))), list(product(np.arange(11) / 10, repeat=3))
+    results = dict(list(run.rows("forecast_date").groupby("station_id")))
+    grid = list(product(np.arange(11) / 10, repeat=3))
     alpha, beta, gamma = np.transpose(grid)
     for station, series in stations(run).items():
         values = series.asfreq("D").to_numpy()
         if len(series) < 56 or np.isnan(values[:14]).any():
             assert station not in results
             continue
-        level, trend, sse = values[:7].mean(), (values[7:14].mean() - values[:7].mean()) / 7, 0
+        level = values[:7].mean()
+        trend = (values[7:14].mean() - values[:7].mean()) / 7
+        sse = 0
         seasons = list(values[:7] - level)
         with np.errstate(all="ignore"):
             for day, value in list(enumerate(values))[7:]:
                 error = 0 * alpha if np.isnan(value) else value - level - trend - seasons[day % 7]
-                level, trend, sse = level + trend + alpha * error, trend + alpha * beta * error, sse + error**2
+                level = level + trend + alpha * error
+                trend = trend + alpha * beta * error
+                sse = sse + error**2
                 seasons[day % 7] = seasons[day % 7] + gamma * (1 - alpha) * error
         result = results[station]
         chosen = grid.index(tuple(result[["alpha", "beta", "gamma"]].iloc[0]))
@@ -118,11 +133,16 @@ def test_backtest_matches_a_replay_of_every_block(run):
             past, later = split(series, 14 * back)
             block = later[later.index <= series.index[-1] - 14 * (back - 1) * DAY]
             if len(block) and len(past) >= 92 and past.index.weekday.nunique() == 7:
-                models = {"moving_average": past[-92:].mean(), "trend_season": calendar_fit(past, block.index, months=False)}
+                models = {
+                    "moving_average": past[-92:].mean(),
+                    "trend_season": calendar_fit(past, block.index, months=False),
+                }
                 blocks.append(block.to_frame().assign(**models))
         for model in ("moving_average", "trend_season") if blocks else ():
-            actual, predicted = pd.concat(blocks).rides, pd.concat(blocks)[model]
-            miss, size = (actual - predicted).abs(), actual.abs() + predicted.abs()
+            actual = pd.concat(blocks).rides
+            predicted = pd.concat(blocks)[model]
+            miss = (actual - predicted).abs()
+            size = actual.abs() + predicted.abs()
             expected.append((
                 station, model, len(blocks), len(miss), miss.mean(), np.sqrt((miss**2).mean()),
                 100 * (miss / actual.abs())[actual != 0].mean(), 200 * (miss / size)[size > 0].mean(),
@@ -153,7 +173,8 @@ def test_autocorrelations_match_the_yule_walker_equations(run):
 def test_fold_plan_agrees_with_the_table(run):
     table, plan = run.rows(), run.output("fold_plan")
     assessed = table.merge(plan)
-    assert len(plan) == 52 and assessed.entry_date.between(assessed.assess_from, assessed.assess_until).all()
+    assert len(plan) == 52
+    assert assessed.entry_date.between(assessed.assess_from, assessed.assess_until).all()
     assert len(run.output("training")) + len(run.output("test")) == len(table)
 
 

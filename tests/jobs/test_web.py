@@ -26,11 +26,16 @@ def test_estimated_visitors_are_within_five_percent(run):
 def test_no_path_is_likelier_than_the_one_found(run):
     moves = Counter()
     for hits in run.sql(SESSIONS).hits.dropna():
-        seen = [(hit["hit_number"], hit["page"]["page_path"]) for hit in hits if hit and hit["hit_type"] == "PAGE" and hit["page"]]
+        seen = [
+            (hit["hit_number"], hit["page"]["page_path"])
+            for hit in hits
+            if hit and hit["hit_type"] == "PAGE" and hit["page"]
+        ]
         moves.update(pairwise(page for _, page in sorted(pair for pair in seen if None not in pair)))
     leaving = Counter(source for source, _ in moves.elements())
     found = {(row.start_page, row.moves): row for row in run.rows().itertuples()}
-    tails, paths = {target: (1.0, target) for _, target in moves}, 0
+    tails = {target: (1.0, target) for _, target in moves}
+    paths = 0
     for length in range(1, 5):
         options = {}
         for (source, target), count in moves.items():
@@ -41,7 +46,8 @@ def test_no_path_is_likelier_than_the_one_found(run):
         for source, (chance, path) in tails.items():
             assert [chance, options[source][path]] == pytest.approx([max(options[source].values())] * 2)
         paths += len(tails)
-    assert len(found) == paths and run.output("page_transitions").moves.sum() == moves.total()
+    assert len(found) == paths
+    assert run.output("page_transitions").moves.sum() == moves.total()
 
 
 @runs(experiments.ab_resampling_test)
@@ -50,14 +56,22 @@ def test_resampling_agrees_with_shuffling_the_rows_themselves(run):
         SELECT experiment.arm, visit_date, coalesce(totals.transactions > 0, false)::INT AS value FROM ({SESSIONS})
         WHERE experiment.arm || experiment.landing_page IN ('controlold_page', 'treatmentnew_page')""")
     units = {"session": sessions, "day": sessions.groupby(["arm", "visit_date"], as_index=False).value.mean()}
-    rng, results = np.random.default_rng(0), run.rows().set_index("unit")
+    rng = np.random.default_rng(0)
+    results = run.rows().set_index("unit")
     for unit, rows in units.items():
         control, treatment = (rows.value[rows.arm == arm].to_numpy() for arm in ("control", "treatment"))
-        result, difference = results.loc[unit], treatment.mean() - control.mean()
+        result = results.loc[unit]
+        difference = treatment.mean() - control.mean()
         assert list(result[:3]) == pytest.approx([len(control), len(treatment), difference])
         shuffles = (np.split(rng.permutation(rows.value), [len(control)]) for _ in range(4_000))
-        assert result.p_value == pytest.approx(np.mean([b.mean() - a.mean() >= difference - 1e-12 for a, b in shuffles]), abs=0.06)
-        gaps = [rng.choice(treatment, len(treatment)).mean() - rng.choice(control, len(control)).mean() for _ in range(4_000)]
+        assert result.p_value == pytest.approx(
+            np.mean([b.mean() - a.mean() >= difference - 1e-12 for a, b in shuffles]), abs=0.06
+        )
+        gaps = [
+            rng.choice(treatment, len(treatment)).mean() - rng.choice(control, len(control)).mean()
+            for _ in range(4_000)
+        ]
         low_end, high_end = np.quantile(gaps, [[0.005, 0.06], [0.94, 0.995]])
-        assert low_end[0] <= result.ci_low <= low_end[1] and high_end[0] <= result.ci_high <= high_end[1]
+        assert low_end[0] <= result.ci_low <= low_end[1]
+        assert high_end[0] <= result.ci_high <= high_end[1]
     assert len(run.output("permuted_differences")) == len(run.output("resampled_differences")) == 2_000

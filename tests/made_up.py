@@ -49,11 +49,14 @@ class Maker:
         return rows + [self.pick(rows) for _ in range(len(rows) // 20)] + [rows[0]] * (len(rows) // 2)
 
     def invoice_lines(self) -> list:
-        nouns, start, rows = ["MUGS", "LAMP", "CUSHION", "CARDS", "CLOCK", "TOTE"], dt.datetime(2024, 1, 5, 9), []
+        nouns = ["MUGS", "LAMP", "CUSHION", "CARDS", "CLOCK", "TOTE"]
+        start = dt.datetime(2024, 1, 5, 9)
+        rows = []
         for invoice in range(500):
             customer = self.gappy(self.hot(self.whole(1, 90), 1), 0.1)
             moment = start + dt.timedelta(days=4 * self.whole(0, 50), minutes=self.whole(0, 500))
-            theme, country = (customer or 0) % 6, self.gappy(self.hot(self.pick(["Eastland", "Westland"]), "Home"))
+            theme = (customer or 0) % 6
+            country = self.gappy(self.hot(self.pick(["Eastland", "Westland"]), "Home"))
             items = self.hot([10 * theme + self.whole(0, 9) for _ in range(self.whole(1, 6))] + [invoice % 60], [0, 1])
             for item in range(70) if invoice == 7 else items:
                 name = f"{self.pick(['RED', 'BLUE'])} OAK {nouns[item // 10 % 6]} {item}CM"
@@ -67,7 +70,8 @@ class Maker:
         return self.with_copies(rows)
 
     def web_sessions(self) -> list:
-        pages, rows = ["/home", "/Home", "/shop", "/café", "/cart", "/a > b", ""], []
+        pages = ["/home", "/Home", "/shop", "/café", "/cart", "/a > b", ""]
+        rows = []
         for visit in range(500):
             hits = [
                 self.gappy((self.gappy(number), self.pick(["PAGE", "PAGE", "EVENT"]), self.gappy((self.pick(pages),))))
@@ -91,8 +95,10 @@ class Maker:
             internet = self.pick(["DSL", "Fiber optic", "No"])
             method = self.pick(["Electronic check", "electronic check", "Mailed check", "Card (it's auto.)"])
             charge = self.hot(self.whole(300, 2400) / 20, 70.0)
-            life, seen = int(self.rng.exponential(mean_life * 70 / charge)), self.whole(0, 72)
-            tenure, answers = min(life, seen), [self.gappy(self.pick(["Yes", "No"])) for _ in range(10)]
+            life = int(self.rng.exponential(mean_life * 70 / charge))
+            seen = self.whole(0, 72)
+            tenure = min(life, seen)
+            answers = [self.gappy(self.pick(["Yes", "No"])) for _ in range(10)]
             total = self.pick([" ", None, "n/a", "NaN", "-5"]) if self.chance(0.05) else f"{tenure * charge:.2f}"
             rows.append((
                 f"{number:05}-X", self.gappy(self.pick(["Female", "Male"])), self.whole(0, 1), *answers[:2], tenure,
@@ -107,7 +113,8 @@ class Maker:
         for number in range(1, 701):
             fraud = number % 14 == 1
             features = [self.noisy(4 * fraud * (-1) ** axis, (2 - axis / 16) * (1 + fraud), 3) for axis in range(28)]
-            elapsed, amount = float(self.whole(0, 172_799)), self.pick([0.0, -1.0, *[self.whole(1, 90_000) / 100] * 20])
+            elapsed = float(self.whole(0, 172_799))
+            amount = self.pick([0.0, -1.0, *[self.whole(1, 90_000) / 100] * 20])
             if number % 3 == 0 and not fraud:
                 elapsed, features, amount = 60.0, [0.25] * 28, 9.99
             rows.append((number, elapsed, *features, amount, int(fraud)))
@@ -116,7 +123,8 @@ class Maker:
     def loan_applications(self) -> list:
         rows = []
         for number in range(1, 901):
-            safety, credit = self.rng.random(), 500.0 * self.hot(self.whole(100, 2_000), 500)
+            safety = self.rng.random()
+            credit = 500.0 * self.hot(self.whole(100, 2_000), 500)
             scores = [self.gappy(float(np.clip(self.noisy(safety, 0.15), 0, 1)), share) for share in (0.5, 0.02, 0.15)]
             rows.append((
                 number, self.gappy(int(self.chance(0.7 * (1 - safety) ** 2)), 0.1),
@@ -132,23 +140,39 @@ class Maker:
     def loan_performance(self) -> list:
         rows = []
         for loan in range(500):
-            owner, opened, length, status = self.gappy(self.hot(self.whole(1, 950), 3)), self.whole(0, 30), self.whole(1, 14), 0
+            owner = self.gappy(self.hot(self.whole(1, 950), 3))
+            opened = self.whole(0, 30)
+            length = self.whole(1, 14)
+            status = 0
             for month in range(length):
                 status = status + 1 if self.chance(0.7 if status else 0.12) else 0
                 code = self.pick(["01", "01", "09", "03", None]) if month == length - 1 or self.chance(0.01) else None
                 date = dt.date(2020 + (opened + month) // 12, (opened + month) % 12 + 1, 1)
                 if not self.chance(0.05):
-                    rows.append((f"L;{loan}", owner, date, self.gappy(1e7 / (month + 3)), self.gappy(float(status)), code))
+                    rows.append((
+                        f"L;{loan}", owner, date, self.gappy(1e7 / (month + 3)), self.gappy(float(status)), code
+                    ))
         return self.with_copies(rows)
 
     def stock_history(self) -> list:
         rows = []
-        for symbol, length in {"A": 280, "B&C": 280, "a": 280, "D": 200, "É": 140, "FLAT": 280, "G": 280, "H": 2}.items():
+        for symbol, length in {
+            "A": 280,
+            "B&C": 280,
+            "a": 280,
+            "D": 200,
+            "É": 140,
+            "FLAT": 280,
+            "G": 280,
+            "H": 2,
+        }.items():
             prices = 50 * np.exp(np.cumsum(self.rng.normal(0.003, 0.02, length)))
             for back, price in enumerate(prices[::-1].round(2).tolist()):
                 price, volume = (12.3, 700) if symbol == "FLAT" else (price, self.whole(1, 9_000) * 100)
                 date = dt.date(2024, 6, 28) - dt.timedelta(days=4 * back + back % 3)
-                rows.append((symbol, date, self.gappy(0.0 if self.chance(0.01) else price, 0.02), self.gappy(volume, 0.02)))
+                rows.append((
+                    symbol, date, self.gappy(0.0 if self.chance(0.01) else price, 0.02), self.gappy(volume, 0.02)
+                ))
         return self.with_copies(rows)
 
     def station_entries(self) -> list:
@@ -161,19 +185,33 @@ class Maker:
                 if station == 1 and (200 < day < 275 or self.chance(0.04)):
                     continue
                 rides = self.pick([0, 6 * rides, None]) if station == 1 and self.chance(0.03) else rides
-                rows += [(station, "Stop", date, "W", rides and rides + extra) for extra in range(1 + (station == 0 and day % 50 == 0))]
+                rows += [
+                    (station, "Stop", date, "W", rides and rides + extra)
+                    for extra in range(1 + (station == 0 and day % 50 == 0))
+                ]
         return self.with_copies(rows)
 
     def case_reports(self) -> list:
-        places = [("NATION_0", "North"), ("NATION_ 0*", "South, upper"), (" NATION_1", None), ("NATION_7", ""), ("Vessel", "Deck")]
+        places = [
+            ("NATION_0", "North"),
+            ("NATION_ 0*", "South, upper"),
+            (" NATION_1", None),
+            ("NATION_7", ""),
+            ("Vessel", "Deck"),
+        ]
         rows = []
         for number in range(900):
-            (country, province), day = self.hot(self.pick(places), places[0]), self.whole(0, 59)
+            country, province = self.hot(self.pick(places), places[0])
+            day = self.whole(0, 59)
             date = dt.date(2024, 2, 1) + dt.timedelta(days=day)
-            text = self.pick(["31/02/2024", "n/a", "", "2024-2-3"]) if self.chance(0.03) else date.strftime(self.pick(["%Y-%m-%d", "%d/%m/%Y"]))
+            text = self.pick(["31/02/2024", "n/a", "", "2024-2-3"]) if self.chance(0.03) else date.strftime(
+                self.pick(["%Y-%m-%d", "%d/%m/%Y"])
+            )
             totals = [self.gappy(max(0, day * rate + self.whole(-9, 9))) for rate in (15, 1, 6)]
             population = self.gappy(self.pick([400_000] * 20 + [0]))
-            rows.append((number, country, province, self.gappy(10.5), population, text, *totals, dt.datetime(2024, 4, 1)))
+            rows.append((
+                number, country, province, self.gappy(10.5), population, text, *totals, dt.datetime(2024, 4, 1)
+            ))
         return rows
 
     def area_indicators(self) -> list:
@@ -182,7 +220,9 @@ class Maker:
         areas = {"N1": "Nation", "N2": "Nation", "H1": "Health board", "Z1": "Zone", "Z2": "Zone", "Z3": "Zone"}
         rows = []
         for indicator, names in enumerate([files[:2], files[1:3], files[:1], files[3:], files[1:2]]):
-            cells = [(n, a, y, q) for n in names for a in areas for y in (2020, 2021, 2022) for q in ("Total", "1", "5")]
+            cells = [
+                (n, a, y, q) for n in names for a in areas for y in (2020, 2021, 2022) for q in ("Total", "1", "5")
+            ]
             for name, area, year, quintile in cells:
                 rate = self.noisy(50, 8, 5)
                 figures = [self.gappy(value) for value in (float(self.whole(0, 30)), rate, rate - 4, rate + 4)]
@@ -194,7 +234,9 @@ class Maker:
         lines = ["\ufeffserial,rig,product", "", "# note", 'U1,"R', ",".join(["x"] * 3_000)]
         for number in range(600):
             time = f"3/{self.whole(9, 10)}/2024 {self.whole(1, 3)}:{self.whole(0, 5)}0:00"
-            time = self.pick(["2/30/2024 8:00:00", "3/9/2024 24:00:00", "3/9/24 8:00:00"]) if self.chance(0.03) else time
+            time = self.pick([
+                "2/30/2024 8:00:00", "3/9/2024 24:00:00", "3/9/24 8:00:00"
+            ]) if self.chance(0.03) else time
             product = self.pick(["A", "A", " B ", "c/d", "STEADY", ""])
             reading = 90.0 if product == "STEADY" else self.noisy(95 + 1.5 * (" 3:" in time), 1 + 3 * self.chance(0.03))
             reading = self.pick(["ERR", "NaN", "1e3", "5.", "-400.5"]) if self.chance(0.05) else reading
@@ -202,7 +244,8 @@ class Maker:
         return [(f"run_{number % 3}.log", number // 3 + 1, line) for number, line in enumerate(lines)]
 
     def homes(self) -> list:
-        names, rows = ["Old Town", "old  town ", "Côte-Nord", "Hill 9", "", " ", "Quay", None], []
+        names = ["Old Town", "old  town ", "Côte-Nord", "Hill 9", "", " ", "Quay", None]
+        rows = []
         for number in range(1, 901):
             district = self.hot(self.whole(0, 7), 0)
             spot = [self.noisy(centre + 0.03 * district, 0.006, 5) for centre in (-0.1, -0.05)]
@@ -210,22 +253,36 @@ class Maker:
                 (int(self.rng.lognormal(9, 0.6)), self.whole(2, 10), self.whole(1900, 2020), self.whole(500, 3_000)),
                 (9_000, 6, 1990, 1_500),
             )
-            cars, price = self.whole(0, 3), round(900 * area**0.6 * np.exp(0.12 * quality + self.noisy(0, 0.1)), -3)
-            grades = [self.gappy(self.pick(["Po", "Fa", "TA", "TA", "Gd", "Ex", "??"]), share) for share in (0.05, 0.05, 0.9)]
+            cars = self.whole(0, 3)
+            price = round(900 * area**0.6 * np.exp(0.12 * quality + self.noisy(0, 0.1)), -3)
+            grades = [
+                self.gappy(self.pick(["Po", "Fa", "TA", "TA", "Gd", "Ex", "??"]), share) for share in (0.05, 0.05, 0.9)
+            ]
             rows.append((
-                number, f"Lane {number}" if number < 6 else names[district], *[self.gappy(x, 0.02) for x in self.hot(spot, [0.0, 0.0])],
-                "Hut" if number == 1 else self.pick(["Detached", "Terrace", "Flat"]), self.gappy(self.pick([-1.0, *[lot // 130 * 1.0] * 9]), 0.2),
-                lot, quality, self.whole(3, 9), built, 8 if number == 2 else area, self.whole(400, 1_500), self.gappy(self.whole(0, 1_200)),
-                self.gappy(cars), self.gappy(250 * cars + self.whole(0, 60)), *grades, self.pick(["Y", "Y", "N"]), "Mains",
-                self.gappy(self.pick(["deck, fence", " fireplace ,deck", "sundeck", ""])), 0.0 if number in (1, 2) else self.gappy(price, 0.2),
+                number, f"Lane {number}" if number < 6 else names[district],
+                *[self.gappy(x, 0.02) for x in self.hot(spot, [0.0, 0.0])],
+                "Hut" if number == 1 else self.pick(["Detached", "Terrace", "Flat"]),
+                self.gappy(self.pick([-1.0, *[lot // 130 * 1.0] * 9]), 0.2),
+                lot, quality, self.whole(3, 9), built, 8 if number == 2 else area, self.whole(400, 1_500),
+                self.gappy(self.whole(0, 1_200)),
+                self.gappy(cars), self.gappy(250 * cars + self.whole(0, 60)), *grades, self.pick(["Y", "Y", "N"]),
+                "Mains",
+                self.gappy(self.pick(["deck, fence", " fireplace ,deck", "sundeck", ""])),
+                0.0 if number in (1, 2) else self.gappy(price, 0.2),
             ))
         return rows
 
     def documents(self) -> list:
         common = "the running runners generously connected Connection ponies caresses rather Straße été ab 12 a".split()
-        rows = [(0, None, None, "web", 0), (1, "", "en", "web", 0), (2, "İstanbul 😀 www.example.org 3.5! <b", None, "web", 0)]
+        rows = [
+            (0, None, None, "web", 0),
+            (1, "", "en", "web", 0),
+            (2, "İstanbul 😀 www.example.org 3.5! <b", None, "web", 0),
+        ]
         for number in range(3, 320):
-            words = [self.pick(common) for _ in range(self.whole(1, 40))] + ["splendid"] * self.chance(0.8 if number % 2 else 0.1)
+            words = [
+                self.pick(common) for _ in range(self.whole(1, 40))
+            ] + ["splendid"] * self.chance(0.8 if number % 2 else 0.1)
             words += ["solely"] * (number % 2) + ['<a href="x">\nlinked</a>,'] * self.chance(0.3)
             rows.append((number, " ".join(words), self.hot(self.pick(["de", "fr"]), "en"), "web", 0))
         return rows
@@ -245,7 +302,8 @@ class Maker:
         return [(number, "https://example.org/", page) for number, page in enumerate(pages)]
 
     def events(self) -> list:
-        kinds, start = ["click", "VIEW", "purchase error", "other"], dt.datetime(2024, 3, 9, 2, 30)
+        kinds = ["click", "VIEW", "purchase error", "other"]
+        start = dt.datetime(2024, 3, 9, 2, 30)
         return self.with_copies([
             (number, self.gappy(start + dt.timedelta(hours=self.whole(0, 99))), 1, self.gappy(self.pick(kinds)),
              self.gappy(self.noisy(5, 3)), self.pick([f'{{"k": {self.whole(-5, 99)}}}', "{}", "not json", None]))
@@ -253,7 +311,9 @@ class Maker:
         ])
 
     def embeddings(self) -> list:
-        vectors = [(n, [self.noisy(3 * (axis == n % 3), 0.6) for axis in range(6)], self.gappy(n % 3)) for n in range(200)]
+        vectors = [
+            (n, [self.noisy(3 * (axis == n % 3), 0.6) for axis in range(6)], self.gappy(n % 3)) for n in range(200)
+        ]
         return [*vectors, (200, None, 1), (201, [1.0], 1), (202, [None] * 6, 2)]
 
     def region(self) -> list:
@@ -266,19 +326,34 @@ class Maker:
         return [(key, "C", self.gappy(key % 9), 0.0, self.gappy(self.pick(["AUTO", "HOME"]))) for key in range(120)]
 
     def part(self) -> list:
-        names, types = ["small red bolt", "gear", "hot rod", None], ["PROMO  X-1", "", None]
-        return [(key, self.pick(names), self.pick(["Brand#12", "none"]), self.pick(types), self.whole(-1, 12), self.gappy(self.noisy(900, 900))) for key in range(40)]
+        names = ["small red bolt", "gear", "hot rod", None]
+        types = ["PROMO  X-1", "", None]
+        return [
+            (
+                key,
+                self.pick(names),
+                self.pick(["Brand#12", "none"]),
+                self.pick(types),
+                self.whole(-1, 12),
+                self.gappy(self.noisy(900, 900)),
+            )
+            for key in range(40)
+        ]
 
     def orders(self) -> list:
         return [
-            (key, self.gappy(self.hot(self.whole(0, 130), 5)), self.gappy(self.pick("FO")), self.gappy(100.0 * self.whole(1, 20)),
-             self.gappy(dt.datetime(2000, 1, 1) + dt.timedelta(days=self.whole(0, 800))), self.gappy(self.pick(["1-URGENT", "5-LOW"])))
+            (key, self.gappy(self.hot(self.whole(0, 130), 5)), self.gappy(self.pick("FO")),
+             self.gappy(100.0 * self.whole(1, 20)),
+             self.gappy(dt.datetime(2000, 1, 1) + dt.timedelta(days=self.whole(0, 800))), self.gappy(
+                 self.pick(["1-URGENT", "5-LOW"])
+             ))
             for key in range(400)
         ]
 
     def lineitem(self) -> list:
         return self.with_copies([
-            (self.whole(0, 410), self.gappy(self.whole(0, 42)), 1, 1, self.gappy(float(self.whole(-2, 50))), self.noisy(500, 300),
+            (self.whole(0, 410), self.gappy(self.whole(0, 42)), 1, 1, self.gappy(float(self.whole(-2, 50))),
+             self.noisy(500, 300),
              self.gappy(self.whole(0, 9) / 100), 0.0, self.gappy(self.pick("ANRX")), self.pick("FO"),
              self.gappy(dt.datetime(2000, 1, 1) + dt.timedelta(days=self.whole(0, 800))))
             for _ in range(600)

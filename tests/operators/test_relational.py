@@ -36,17 +36,25 @@ def test_missing_values_drop_rows_or_columns_or_are_filled(sales):
     assert reshape.drop_missing(sales, max_null_share=0.1).columns == ["Line No"]
     filled = reshape.replace_missing(sales, {"amount": [5]}, {"amount": F.col("Line No") * 10, "shop": "?"})
     assert rows(filled.drop("Line No")) == [("?", 2), ("a", 1), ("a", 10), ("a", 20), ("b", 40)]
-    assert rows(reshape.recode(sales, ["shop"], {"a": "x", None: "y"}).select("shop").distinct()) == [("b",), ("x",), ("y",)]
+    assert rows(
+        reshape.recode(sales, ["shop"], {"a": "x", None: "y"}).select("shop").distinct()
+    ) == [("b",), ("x",), ("y",)]
 
 
 def test_wide_and_long_forms_are_inverse(sales):
     wide = reshape.pivot_wider(sales.dropna(), ["shop"], "Line No", "amount", fill=0.0, header="no. {}".format)
-    assert rows(reshape.pivot_longer(wide, ["shop"], wide.columns[1:])) == [("a", "no. 1", 5), ("a", "no. 2", 5), ("a", "no. 3", 1)]
+    assert rows(reshape.pivot_longer(wide, ["shop"], wide.columns[1:])) == [
+        ("a", "no. 1", 5), ("a", "no. 2", 5), ("a", "no. 3", 1)
+    ]
 
 
 def test_a_huge_weight_is_uncounted_across_tasks(table):
-    copies = reshape.uncount(table("name string, n int", [("hot", 20_000), ("one", 1), ("none", 0), ("null", None)]), "n", "copy")
-    assert rows(copies.groupBy("name").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))) == [("hot", *[20_000] * 3), ("one", 1, 1, 1)]
+    copies = reshape.uncount(
+        table("name string, n int", [("hot", 20_000), ("one", 1), ("none", 0), ("null", None)]), "n", "copy"
+    )
+    assert rows(copies.groupBy("name").agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))) == [
+        ("hot", *[20_000] * 3), ("one", 1, 1, 1)
+    ]
     assert copies.where("name = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
 
 
@@ -57,7 +65,9 @@ def test_nested_rows_survive_json_and_unnest_with_their_empty_lists(table):
     assert rows(reshape.unnest(back, "hits")) == [(1, "b"), (1, "é"), (2, None), (3, None)]
 
 
-@pytest.mark.parametrize(("ties", "ranks"), [("average", [1.5, 1.5, 4, 5, 3]), ("min", [1, 1, 4, 5, 3]), ("dense", [1, 1, 3, 4, 2])])
+@pytest.mark.parametrize(
+    ("ties", "ranks"), [("average", [1.5, 1.5, 4, 5, 3]), ("min", [1, 1, 4, 5, 3]), ("dense", [1, 1, 3, 4, 2])]
+)
 def test_ranks_put_nulls_last_and_treat_ties_as_asked(sales, ties, ranks):
     assert rows(ranking.rank_rows(sales, [], ["-amount"], ties).select("Line No", "rank")) == list(enumerate(ranks, 1))
 
@@ -83,15 +93,20 @@ def test_as_of_join_waits_for_publication_and_lets_values_go_stale(table, tolera
         return dt.date(2024, 1, 1) + dt.timedelta(days=number)
 
     left = table("sold date", zip(map(day, [2, 3, 42, 43, 400])))
-    joined = joins.asof_join(left, table("dated date, x int", [(day(0), 1), (day(40), 2)]), [], "sold", "dated", 3, tolerance)
+    joined = joins.asof_join(
+        left, table("dated date, x int", [(day(0), 1), (day(40), 2)]), [], "sold", "dated", 3, tolerance
+    )
     assert [x for _, _, x in rows(joined)] == expected
 
 
 def test_estimates_do_not_depend_on_repeats_or_partitions(spark):
-    once, often = spark.range(0, 60_000, numPartitions=1), spark.range(0, 180_000, numPartitions=7).selectExpr("id % 60000 AS id")
+    once = spark.range(0, 60_000, numPartitions=1)
+    often = spark.range(0, 180_000, numPartitions=7).selectExpr("id % 60000 AS id")
     estimates = {aggregates.count_distinct(df, [], "id", approximate=True).first()[0] for df in (once, often)}
     assert list(estimates) == pytest.approx([60_000], rel=0.04)
-    assert list(aggregates.quantiles(often, [], "id", approximate=True).first()) == pytest.approx([15e3, 30e3, 45e3], rel=0.01)
+    assert list(aggregates.quantiles(often, [], "id", approximate=True).first()) == pytest.approx(
+        [15e3, 30e3, 45e3], rel=0.01
+    )
 
 
 def test_a_constant_column_has_no_histogram(table):
@@ -104,7 +119,9 @@ def test_own_functions_apply_to_columns_and_to_bounded_groups(sales):
     def last(group):
         return pd.DataFrame({"line": group["Line No"].tail(1)})
 
-    assert rows(custom.apply_groups(sales, ["shop"], last, "line int", ["amount", "Line No"])) == [(None, 5), ("a", 2), ("b", 4)]
+    assert rows(custom.apply_groups(sales, ["shop"], last, "line int", ["amount", "Line No"])) == [
+        (None, 5), ("a", 2), ("b", 4)
+    ]
     with pytest.raises(PythonException, match="more than 2 rows"):
         custom.apply_groups(sales, ["shop"], last, "line int", max_rows=2).collect()
 

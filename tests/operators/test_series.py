@@ -34,7 +34,9 @@ def test_rolling_windows_are_null_until_they_are_full(series, align, shift):
 
 
 def test_growth_adds_unless_it_is_asked_to_compound(series):
-    growths = [list(frame(returns_growth(series([4, 8, 4]), SERIES, compound), "day").growth) for compound in (False, True)]
+    growths = [
+        list(frame(returns_growth(series([4, 8, 4]), SERIES, compound), "day").growth) for compound in (False, True)
+    ]
     assert growths == [[2, 1.5], [2, 1]]
 
 
@@ -47,29 +49,36 @@ def test_gaps_fill_up_and_the_future_keeps_the_usual_step(series):
 def test_an_even_period_is_split_exactly_from_a_straight_trend(series):
     season = np.tile([3, -1, 0, -2], 5)
     parts = frame(decompose(series(np.arange(20) + season), SERIES, 4), "day")
-    assert np.allclose(parts.season, season) and np.allclose(parts.remainder[2:-2], 0) and parts.trend[:2].isna().all()
+    assert np.allclose(parts.season, season)
+    assert np.allclose(parts.remainder[2:-2], 0)
+    assert parts.trend[:2].isna().all()
 
 
 def test_held_out_values_cannot_reach_a_forecast(series):
     history = list(np.random.default_rng(0).normal(50, 5, 60))
     runs = [forecast(hold_out(series(history + [last] * 5), SERIES, 5), SERIES, Additive()) for last in (0, 1e6)]
-    assert rows(runs[0].drop("actual")) == rows(runs[1].drop("actual")) and runs[0].count() == 5
+    assert rows(runs[0].drop("actual")) == rows(runs[1].drop("actual"))
+    assert runs[0].count() == 5
 
 
 def test_arima_recovers_a_planted_process():
-    shocks, values = np.random.default_rng(0).normal(size=4_000), [0.0]
+    shocks = np.random.default_rng(0).normal(size=4_000)
+    values = [0.0]
     for before, shock in zip(shocks, shocks[1:]):
         values.append(0.7 * values[-1] + shock + 0.4 * before)
     result = Arima((1, 0, 1))(np.arange(4_000), np.array(values), np.arange(4_000, 4_060))
     widths = (result["hi95"] - result["forecast"]) / 1.96
-    assert result["forecast"][0] == pytest.approx(0.7 * values[-1] + 0.4 * shocks[-1], abs=0.1) and result["residual_p"] > 0.01
+    assert result["forecast"][0] == pytest.approx(0.7 * values[-1] + 0.4 * shocks[-1], abs=0.1)
+    assert result["residual_p"] > 0.01
     assert widths[[0, 1, -1]] == pytest.approx([1, np.hypot(1, 1.1), np.std(values)], rel=0.03)
     walk = Arima()(np.arange(4_000), np.cumsum(shocks), np.array([4_000]))
-    assert walk["d"] == 1 and walk["forecast"] == pytest.approx([shocks.sum()], abs=0.2)
+    assert walk["d"] == 1
+    assert walk["forecast"] == pytest.approx([shocks.sum()], abs=0.2)
 
 
 def test_seasonal_arima_carries_a_week_across_a_gap_and_declines_a_short_history():
-    days, model = np.delete(np.arange(140), 30), Arima((0, 0, 0), (0, 1, 1), 7, by_calendar=True)
+    days = np.delete(np.arange(140), 30)
+    model = Arima((0, 0, 0), (0, 1, 1), 7, by_calendar=True)
     assert model(days, days % 7 * 10.0, np.array([140, 150, 200]))["forecast"] == pytest.approx([0, 30, 40], abs=1e-6)
     assert model(days[:8], np.ones(8), np.array([9])) is None
 
@@ -78,5 +87,8 @@ def test_the_baseline_sinks_under_a_peak(table):
     x = np.arange(400)
     peak = 10 * np.exp(-(((x - 200) / 4) ** 2))
     curves = table("key int, x int, y double", [*zip([1] * 400, x, 5 + (x / 100) ** 2 + peak), (2, 0, 1.0)])
-    result = frame(signals.signal_preprocess(signals.baseline_correct(curves, ["key"], "x", "y"), ["key"], "x", "corrected"), "x")
-    assert np.allclose(result.corrected, peak, atol=0.01) and result.derivative.isna().sum() == 15
+    result = frame(
+        signals.signal_preprocess(signals.baseline_correct(curves, ["key"], "x", "y"), ["key"], "x", "corrected"), "x"
+    )
+    assert np.allclose(result.corrected, peak, atol=0.01)
+    assert result.derivative.isna().sum() == 15

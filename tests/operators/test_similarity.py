@@ -40,7 +40,11 @@ def smallest_reachable(links):
 def test_cosine_neighbours_do_not_depend_on_what_counts_as_crowded(table, holdings, crowd):
     shared, expected = holdings @ holdings.T, []
     for entity, overlaps in enumerate(shared):
-        strengths = {other: Fraction(int(n) ** 2, int(shared[other, other])) for other, n in enumerate(overlaps) if n and other != entity}
+        strengths = {
+            other: Fraction(int(n) ** 2, int(shared[other, other]))
+            for other, n in enumerate(overlaps)
+            if n and other != entity
+        }
         bar = sorted(strengths.values())[-3]
         expected += [(entity, other, overlaps[other]) for other, strength in strengths.items() if strength >= bar]
     found = similarity.cosine_neighbours(table(MEMBERS, np.argwhere(holdings)), 3, crowd=crowd)
@@ -61,7 +65,8 @@ def test_lookalikes_reach_their_quality_across_many_buckets(table, holdings):
     unit = holdings / np.linalg.norm(holdings, axis=1, keepdims=True)
     cosines = unit @ unit.T - np.eye(len(unit))
     entity, neighbour = np.transpose(rows(lookalikes(table(MEMBERS, np.argwhere(holdings)), bucket_sets=20)))
-    assert list(entity) == list(range(len(unit))) and (cosines[entity, neighbour] >= 0.8999 * cosines.max(axis=1)).mean() >= 0.96
+    assert list(entity) == list(range(len(unit)))
+    assert (cosines[entity, neighbour] >= 0.8999 * cosines.max(axis=1)).mean() >= 0.96
 
 
 def test_user_based_scores_sum_the_cosines_of_the_holders(table, holdings):
@@ -73,9 +78,12 @@ def test_user_based_scores_sum_the_cosines_of_the_holders(table, holdings):
 
 
 def test_item_sets_match_a_count_of_all_subsets_in_each_market(table, holdings):
-    markets, expected = {"all": holdings[1:], "first": holdings[1:60]}, []
+    markets = {"all": holdings[1:], "first": holdings[1:60]}
+    expected = []
     for market, baskets in markets.items():
-        counts = Counter(items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(np.flatnonzero(basket), size))
+        counts = Counter(
+            items for basket in baskets for size in (1, 2, 3, 4) for items in combinations(np.flatnonzero(basket), size)
+        )
         expected += [(market, list(items), n) for items, n in counts.items() if n / len(baskets) >= 0.04]
     purchases = [(market, *at) for market, baskets in markets.items() for at in np.argwhere(baskets)]
     found = frequent_itemsets(table("market string, basket int, item int", purchases), 0.04, max_size=4, by=["market"])
@@ -83,9 +91,15 @@ def test_item_sets_match_a_count_of_all_subsets_in_each_market(table, holdings):
 
 
 def test_ratings_are_predicted_around_each_users_own_mean(table):
-    ratings = table("basket int, item string, rating double", [(1, "a", 4), (1, "b", 2), (2, "a", 5), (2, "b", 1), (2, "c", 6), (3, "a", 1), (3, "b", 5), (3, "c", 0)])
-    vectors, pairs = ratings.toDF("entity", "feature", "value"), table("entity int, neighbour int", [(1, 1), (1, 2), (1, 3)])
-    assert similarity.similarity(vectors, pairs).where("neighbour = 2").first().similarity == pytest.approx(22 / (20 * 62) ** 0.5)
+    ratings = table(
+        "basket int, item string, rating double",
+        [(1, "a", 4), (1, "b", 2), (2, "a", 5), (2, "b", 1), (2, "c", 6), (3, "a", 1), (3, "b", 5), (3, "c", 0)],
+    )
+    vectors = ratings.toDF("entity", "feature", "value")
+    pairs = table("entity int, neighbour int", [(1, 1), (1, 2), (1, 3)])
+    assert similarity.similarity(vectors, pairs).where("neighbour = 2").first().similarity == pytest.approx(
+        22 / (20 * 62) ** 0.5
+    )
     measured = similarity.similarity(vectors, pairs, "pearson")
     assert rows(similarity.nearest_neighbours(measured, 2, make_positive=True))[1] == (1, 3, 0)
     predicted = filtering.predict_cf(ratings, similarity.nearest_neighbours(measured, 2), "user", center=True).first()
@@ -100,26 +114,39 @@ def test_interactions_can_be_cut_to_the_popular_head(table):
 @pytest.mark.parametrize(("dimensions", "eps"), [(2, 3.0), (3, 7.0)])
 def test_dbscan_matches_its_definition(table, dimensions, eps):
     rng = np.random.default_rng(dimensions)
-    points = np.vstack([rng.uniform(-25, 25, (400, dimensions)), rng.integers(0, 9, (100, dimensions)), np.ones((250, dimensions))])
+    points = np.vstack([
+        rng.uniform(-25, 25, (400, dimensions)), rng.integers(0, 9, (100, dimensions)), np.ones((250, dimensions))
+    ])
     close = squared_distances(points, points) <= eps**2
     core = close.sum(axis=1) >= 5
     clusters = np.where(close & core, smallest_reachable(close & core & core[:, None]), np.inf).min(axis=1)
     df = table("id int, p array<double>", enumerate(points))
-    expected = pd.DataFrame({"id": range(len(points)), "core": core, "cluster": np.where(clusters < np.inf, clusters, np.nan)})
+    expected = pd.DataFrame({
+        "id": range(len(points)),
+        "core": core,
+        "cluster": np.where(clusters < np.inf, clusters, np.nan),
+    })
     assert_same_rows(dbscan(df, "id", [F.col("p")[axis] for axis in range(dimensions)], eps, 5), expected)
 
 
 def test_neighbourhood_sums_cross_tile_borders_exactly(table):
     points = np.random.default_rng(0).integers(-12, 13, (500, 2)) + [spatial.TILE_UNITS, 0]
     df = table("id int, x bigint, y bigint", [(number, *point) for number, point in enumerate(points)])
-    in_box, in_disc = np.abs(points[:, None] - points).max(axis=2) < 5, squared_distances(points, points) <= 25
+    in_box = np.abs(points[:, None] - points).max(axis=2) < 5
+    in_disc = squared_distances(points, points) <= 25
     for sums, inside in ((spatial.box_sums, in_box), (spatial.disc_sums, in_disc)):
         assert rows(sums(df, ["id"], 5).select("id", "id_sum")) == list(enumerate(inside @ np.arange(500)))
     assert spatial.bbox_join(df, df.drop("id"), 5).count() == in_box.sum()
 
 
 def test_polygons_of_any_size_hold_their_edges_but_not_their_notches(table):
-    rings = [("u", [(0, 0), (6, 0), (6, 6), (4, 6), (4, 2), (2, 2), (2, 6), (0, 6)]), ("vast", [(-1e6, 5), (1e6, 5), (0, 1e6)])]
-    points = table("name string, x double, y double", [("arm", 1, 2), ("corner", 4, 6), ("edge", 3, 2), ("notch", 3, 4), ("left", -1, 2)])
+    rings = [
+        ("u", [(0, 0), (6, 0), (6, 6), (4, 6), (4, 2), (2, 2), (2, 6), (0, 6)]),
+        ("vast", [(-1e6, 5), (1e6, 5), (0, 1e6)]),
+    ]
+    points = table(
+        "name string, x double, y double",
+        [("arm", 1, 2), ("corner", 4, 6), ("edge", 3, 2), ("notch", 3, 4), ("left", -1, 2)],
+    )
     held = spatial.polygon_join(points, table("shape string, ring array<struct<x: double, y: double>>", rings))
     assert rows(held.select("name", "shape")) == [("arm", "u"), ("corner", "u"), ("corner", "vast"), ("edge", "u")]

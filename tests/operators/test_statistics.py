@@ -34,13 +34,18 @@ def test_shapiro_wilk_gives_the_known_result(table):
 
 def test_exact_test_gives_the_known_result_for_the_tea_tasting_and_copes_with_billions():
     assert (fisher_exact(3, 1, 4, 4), conditional_odds_ratio(3, 1, 4, 4)) == pytest.approx((34 / 70, 6.40832), rel=1e-6)
-    assert conditional_odds_ratio(2e8, 1e8, 1e9, 1e9) == pytest.approx(2.25) and fisher_exact(2e8, 1e8, 1e9, 1e9) == 0
+    assert conditional_odds_ratio(2e8, 1e8, 1e9, 1e9) == pytest.approx(2.25)
+    assert fisher_exact(2e8, 1e8, 1e9, 1e9) == 0
 
 
 def test_marginal_sums_of_squares_need_every_cell_only_with_an_interaction(table):
-    df = table("a string, b string, y double", [(a, b, y) for a, b in ("xp", "xq", "yp") for y in (1, 2 + ord(a) - ord(b))])
+    df = table(
+        "a string, b string, y double", [(a, b, y) for a, b in ("xp", "xq", "yp") for y in (1, 2 + ord(a) - ord(b))]
+    )
     cells = anova.group_moments(df, [], "y", ["a", "b"])
-    assert rows(anova.anova_twoway(cells, [], "a", "b").select("ss_type", "df")) == [("I", 0), ("I", 1), ("I", 1), ("I", 3)]
+    assert rows(anova.anova_twoway(cells, [], "a", "b").select("ss_type", "df")) == [
+        ("I", 0), ("I", 1), ("I", 1), ("I", 3)
+    ]
     assert anova.anova_twoway(cells, [], "a", "b", interaction=False).where("ss_type = 'III'").count() == 3
 
 
@@ -71,11 +76,14 @@ def test_a_curve_that_touches_one_half_has_its_median_there_and_no_interval_at_z
 def test_resampling_depends_on_the_seed_and_not_on_the_partitions(spark):
     def replicates(partitions, seed):
         df = spark.range(0, 90, numPartitions=partitions).selectExpr("id < 40 AS treated", "sqrt(id % 31) AS x")
-        return rows(experiments.permutation_test(experiments.Arms.observe(df, F.col("treated"), "x"), 50, seed=seed).replicates)
+        return rows(
+            experiments.permutation_test(experiments.Arms.observe(df, F.col("treated"), "x"), 50, seed=seed).replicates
+        )
 
     assert replicates(1, seed=4) == replicates(5, seed=4) != replicates(5, seed=5)
 
 
 def test_shuffles_of_billions_of_rows_have_the_right_spread():
     drawn = experiments._without_replacement(np.random.default_rng(0), 6 * 10**9, 4 * 10**9, np.full(5_000, 3 * 10**9))
-    assert drawn.mean() == pytest.approx(1.8e9, rel=1e-6) and drawn.var() == pytest.approx(3e9 * 0.24 * 0.7, rel=0.06)
+    assert drawn.mean() == pytest.approx(1.8e9, rel=1e-6)
+    assert drawn.var() == pytest.approx(3e9 * 0.24 * 0.7, rel=0.06)

@@ -31,7 +31,8 @@ def sql_file(job: Callable) -> Path:
 
 
 def _without_nan(column: pa.ChunkedArray) -> pa.ChunkedArray:
-    return pc.if_else(pc.is_nan(column), None, column) if pa.types.is_floating(column.type) else column
+    """Also adds 0, which makes the two floating-point zeros one value even as text."""
+    return pc.if_else(pc.is_nan(column), None, pc.add(column, 0.0)) if column.type == pa.float64() else column
 
 
 def run_sql(text: str, data_dir: str) -> pa.Table:

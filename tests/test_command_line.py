@@ -13,7 +13,9 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 @pytest.mark.usefixtures("spark")
 def test_a_job_runs_with_a_parameter_and_stores_its_result(tmp_path):
     data_dir = write_tables(tmp_path / "data", {"subscribers": Maker(1).subscribers()[:20]})
-    main(["churn_retention_actions", "--data", data_dir, "--out", str(tmp_path), "--set", 'main_rules={"call": "true"}'])
+    main([
+        "churn_retention_actions", "--data", data_dir, "--out", str(tmp_path), "--set", 'main_rules={"call": "true"}'
+    ])
     assert list(pd.read_parquet(tmp_path / "result").main_action) == ["call"] * 20
 
 

@@ -21,7 +21,11 @@ from tests.support import assert_same_rows, rows
 def readings():
     rng = np.random.default_rng(0)
     values = np.where(rng.random(600) < 0.1, np.nan, rng.integers(-40, 40, 600))
-    return pd.DataFrame({"key": rng.choice(["hot", "a", "b", None], 600, p=[0.7, 0.1, 0.1, 0.1]), "id": range(600), "x": values})
+    return pd.DataFrame({
+        "key": rng.choice(["hot", "a", "b", None], 600, p=[0.7, 0.1, 0.1, 0.1]),
+        "id": range(600),
+        "x": values,
+    })
 
 
 def test_scan_splits_a_hot_group_and_still_matches_a_plain_window(scattered_table, readings):
@@ -51,7 +55,8 @@ def test_moments_keep_their_precision_far_from_zero(spark):
     moments = gather_moments(spark.range(0, 700, numPartitions=9), columns)
     fit = moments.regress("y", ["far", "flat"])
     assert (moments.n, moments.product("flat", "flat"), fit.rank) == (699, 0, 1)
-    assert fit.slopes == pytest.approx([3, 0]) and fit.r_squared == pytest.approx(1)
+    assert fit.slopes == pytest.approx([3, 0])
+    assert fit.r_squared == pytest.approx(1)
 
 
 @pytest.mark.parametrize("edges_per_task", [25, 10_000])

@@ -22,13 +22,15 @@ def test_schema_check_names_every_problem_and_clears_nan(spark):
 
 def test_filters_and_projections_reach_the_scan(spark, tmp_path, capsys):
     data_dir = write_tables(tmp_path, {"stock_history": []})
-    load(spark, data_dir, "stock_history").where("adjusted > 0").select("symbol").explain("formatted")
+    load(spark, data_dir, "stock_history", positive=["adjusted"]).select("symbol").explain("formatted")
     plan = capsys.readouterr().out
-    assert "GreaterThan(adjusted,0.0)" in plan and "ReadSchema: struct<symbol:string,adjusted:double>" in plan
+    assert "GreaterThan(adjusted,0.0)" in plan
+    assert "ReadSchema: struct<symbol:string,adjusted:double>" in plan
 
 
 def test_awkward_text_survives_a_delimited_round_trip(spark, table, tmp_path):
-    schema, path = "text string, x double", str(tmp_path / "export")
+    schema = "text string, x double"
+    path = str(tmp_path / "export")
     df = table(schema, [*[(text, -1234.5) for text in AWKWARD], ("a;b", 1e-9), (None, None)])
     write_delimited(df, path, sep=";", decimal=",")
     assert rows(read_delimited(spark, path, schema, sep=";", decimal=",", multiline=True)) == rows(df)
@@ -41,7 +43,9 @@ def test_title_lines_go_from_every_file_however_files_are_split(spark, tmp_path,
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     session.conf.set("spark.sql.files.minPartitionNum", "1")
-    assert rows(read_delimited(session, str(tmp_path), "name string, n int", skip=1, columns=["n"])) == sorted(3 * list(zip(range(50))))
+    assert rows(
+        read_delimited(session, str(tmp_path), "name string, n int", skip=1, columns=["n"])
+    ) == sorted(3 * list(zip(range(50))))
 
 
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
@@ -52,7 +56,9 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 def test_a_folder_is_stacked_with_tidy_headers_and_file_names(spark, tmp_path):
     (tmp_path / "a b+c.csv").write_text("Area Code,Extra,Rate\nZ1,x,1.5\n")
     (tmp_path / "d.csv").write_text("Area Code,Extra,Rate\nZ2,y,\n")
-    assert rows(read_many(spark, str(tmp_path), "rate double, area_code string")) == [(None, "Z2", "d.csv"), (1.5, "Z1", "a b+c.csv")]
+    assert rows(read_many(spark, str(tmp_path), "rate double, area_code string")) == [
+        (None, "Z2", "d.csv"), (1.5, "Z1", "a b+c.csv")
+    ]
 
 
 def test_a_damaged_log_line_affects_no_other(spark, tmp_path):
@@ -74,7 +80,8 @@ def test_the_named_member_of_every_archive_is_read(spark, tmp_path):
 def test_a_cell_range_is_read_with_shared_strings_dates_and_gaps(spark, tmp_path):
     parts = {
         "workbook.xml": '<sheets><sheet name="Notes" r:id="a"/><sheet name="Data" r:id="b"/></sheets>',
-        "_rels/workbook.xml.rels": '<Relationship Id="a" Target="none.xml"/><Relationship Id="b" Target="/xl/two.xml"/>',
+        "_rels/workbook.xml.rels": """<Relationship Id="a" Target="none.xml"/>
+            <Relationship Id="b" Target="/xl/two.xml"/>""",
         "sharedStrings.xml": "<si><t>Title</t></si><si><r><t>rich </t></r><r><t>text</t></r></si>",
         "two.xml": """<sheetData><row r="1"><c r="B1" t="s"><v>0</v></c></row>
             <row r="2"><c r="A2"><v>9</v></c><c t="s"><v>1</v></c><c><v>45292</v></c><c><v>1.2E3</v></c></row>
@@ -110,9 +117,12 @@ def test_named_tables_are_replaced_listed_and_joined_to_frames(spark, table, tmp
     warehouse = Warehouse(spark, "shop", str(tmp_path))
     for value in (1, 2):
         warehouse.save(table("x int", [(value,)]), "stock")
-    assert warehouse.tables() == ["stock"] and rows(warehouse.open("stock")) == [(2,)]
+    assert warehouse.tables() == ["stock"]
+    assert rows(warehouse.open("stock")) == [(2,)]
     wanted = table("x int, y int", [(2, 7)])
-    assert rows(sql_query(spark, "SELECT y FROM shop.stock JOIN {wanted} USING (x)", wanted=wanted, unused=wanted)) == [(7,)]
+    assert rows(
+        sql_query(spark, "SELECT y FROM shop.stock JOIN {wanted} USING (x)", wanted=wanted, unused=wanted)
+    ) == [(7,)]
 
 
 def test_a_rerun_replaces_outputs_only_in_a_chosen_folder(spark, table, tmp_path):

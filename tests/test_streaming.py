@@ -42,7 +42,8 @@ def report(number, day, cases):
 
 def test_late_and_revised_reports_correct_their_day_and_the_next(spark, tmp_path):
     inbox = deliver(tmp_path / "in", "case_reports", [report(1, 1, 10), report(5, 3, 30), report(6, 4, 45)])
-    arguments, shown = (spark, inbox, str(tmp_path / "out")), ("day(report_day)", "report_id", "new_cases")
+    arguments = (spark, inbox, str(tmp_path / "out"))
+    shown = ("day(report_day)", "report_id", "new_cases")
     assert rows(follow_case_reports(*arguments).selectExpr(*shown)) == [(1, 1, 10), (3, 5, 20), (4, 6, 15)]
 
     deliver(tmp_path / "in", "case_reports", [report(7, 2, 35), report(2, 3, 99)])
@@ -53,7 +54,9 @@ def test_late_and_revised_reports_correct_their_day_and_the_next(spark, tmp_path
 
 def test_breaches_are_counted_once_against_the_first_limits(spark, tmp_path):
     def lines(*readings):
-        return [("a.log", 1, ",".join(["U", "R", "A", "", "", "3/4/2024 9:15:00", *["1"] * 59, str(x)])) for x in readings]
+        return [
+            ("a.log", 1, ",".join(["U", "R", "A", "", "", "3/4/2024 9:15:00", *["1"] * 59, str(x)])) for x in readings
+        ]
 
     arguments = spark, deliver(tmp_path / "in", "qc_log", lines(9, 10, 11)), str(tmp_path / "out")
     assert rows(follow_rig_logs(*arguments)) == [("A", dt.date(2024, 3, 4), 9, 3, 0, 0, 7, 13)]
