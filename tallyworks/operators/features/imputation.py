@@ -1,6 +1,5 @@
 """Filling gaps from similar rows: the nearest ones, or those with the nearest prediction."""
 
-import json
 import math
 from collections.abc import Sequence
 from itertools import product
@@ -8,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import linear_sql, quoted
@@ -68,30 +67,24 @@ class _Donors(NamedTuple):
     sample: np.ndarray
 
 
-def _store_and_observe(
-    state: DataFrame, variables: Sequence[str], donor: str, sampled: Column, noise: Column
-) -> tuple[DataFrame, _Donors]:
-    """Store the rows, and describe the next step's donors on their way out, which saves that step two passes."""
-    xs = [f"if({quoted(donor)}, {quoted(name)}, NULL)" for name in variables]
-    observation = Observation()
-    upper = np.triu_indices(len(xs))
+def _describe(donors: DataFrame, variables: Sequence[str], sampled: Column) -> _Donors:
+    """One plain aggregate. The sample has the variables and then the ``_noise``."""
+    xs, upper = list(map(quoted, variables)), np.triu_indices(len(variables))
     lists = {
         "mean": [f"avg({x})" for x in xs],
         "varies": [f"double(min({x}) < max({x}))" for x in xs],
-        "products": [f"regr_sxy({xs[row]}, {xs[column]})" for row, column in zip(*upper)],
+        "covariances": [f"covar_pop({xs[row]}, {xs[column]})" for row, column in zip(*upper)],
     }
-    figures = F.struct(
-        F.count_if(donor).alias("n"),
-        F.collect_list(F.when(F.col(donor) & sampled, F.array(*variables, noise))).alias("sample"),
+    (seen,) = donors.agg(
+        F.count("*").alias("n"),
+        F.collect_list(F.when(sampled, F.expr(f"array({', '.join(xs)}, _noise)"))).alias("sample"),
         *[F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in lists.items()],
-    )
-    stored = materialize(state.observe(observation, F.to_json(figures).alias("figures")))
-    seen = json.loads(observation.get["figures"])
-    scatter = np.zeros((len(xs), len(xs)))
-    scatter[upper] = scatter.T[upper] = seen["products"]
-    scatter *= np.outer(seen["varies"], seen["varies"])
-    moments = Moments(tuple(variables), seen["n"], np.array(seen["mean"]), scatter)
-    return stored, _Donors(moments, np.reshape(seen["sample"], (-1, len(xs) + 1)))
+    ).collect()
+    covariance = np.zeros((len(xs), len(xs)))
+    covariance[upper] = covariance.T[upper] = seen.covariances
+    scatter = seen.n * covariance * np.outer(seen.varies, seen.varies)
+    moments = Moments(tuple(variables), seen.n, np.array(seen.mean), scatter)
+    return _Donors(moments, np.reshape(seen.sample, (-1, len(xs) + 1)))
 
 
 def _in_ranges(rows: DataFrame, sample: np.ndarray, k: int) -> DataFrame:
@@ -135,7 +128,7 @@ def impute_model(
 
     In each sweep every column is regressed on the others as filled so far and on the non-null ``predictors``. A gap
     then takes the observed value of a random one of the ``donors`` rows with the closest prediction. Each such step
-    is a single shuffle.
+    is one aggregate and one shuffle.
     """
     figures = Training(df, list(columns)).figures(columns, F.count, F.avg, lambda value: F.count_if(value.isNull()))
     observed = {name: int(count) for name, (count, _, _) in figures.items() if count}
@@ -153,13 +146,13 @@ def impute_model(
         others = [other for other in variables if other != name]
         ranges = min(max(tasks, observed[name] // ROWS_PER_RANGE), MAX_RANGES)
         sampled = uniform(f"{step}/edge", identity) < ranges * SAMPLE_PER_DONOR * donors / observed[name]
-        noise = uniform(f"{step}/tie", identity)
-        state, known = _store_and_observe(state, variables, flags[name], sampled, noise)
+        rows = materialize(state).withColumn("_noise", uniform(f"{step}/tie", identity))
+        known = _describe(rows.where(flags[name]), variables, sampled)
 
         # A trace of noise breaks ties at random, so that a heap of equal rows neither shares one donor nor one task.
         weights = np.append(known.moments.regress(name, others).slopes, 1e-7 * known.moments.scales([name]))
         terms = [*map(quoted, others), "_noise"]
-        rows = state.withColumn("_noise", noise).withColumn("_predicted", F.expr(linear_sql(terms, weights)))
+        rows = rows.withColumn("_predicted", F.expr(linear_sql(terms, weights)))
         ranged = _in_ranges(rows, np.delete(known.sample, variables.index(name), axis=1) @ weights, donors)
         pick = choice(min(donors, observed[name]), f"{step}/donor", identity)
         state = _borrow(ranged, name, flags[name], donors, pick).select(*state.columns)

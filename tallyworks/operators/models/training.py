@@ -51,6 +51,13 @@ def _score(model: Model) -> Column:
     return vector_to_array(F.col("_margin"))[1] if model.hasParam("rawPredictionCol") else F.col("_prediction")
 
 
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """Drop a training summary. It holds the session, which cannot be sent to tasks once it has observed a metric."""
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 @dataclass(frozen=True)
 class Predictor:
     """A fitted recipe and the model that was trained on its output. It scores raw rows, in a batch or a stream."""
@@ -131,7 +138,8 @@ class TrainingSet:
         if learner.hasParam("layers"):
             settings["layers"] = [max(len(self.recipe.predictors), 1), *learner.getLayers()[1:]]
         rows = self.rows if stop_early else self.rows.where("NOT _held_out")
-        return Predictor(self.recipe, learner.fit(rows, {learner.getParam(name): v for name, v in settings.items()}))
+        model = learner.fit(rows, {learner.getParam(name): value for name, value in settings.items()})
+        return Predictor(self.recipe, _without_summary(model, rows.sparkSession))
 
     def held_out_scores(self, predictor: Predictor) -> DataFrame:
         """The held-out rows with their ``_label``, the model's ``_prediction`` and its ``_score``."""

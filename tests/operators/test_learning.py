@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyworks.operators.features import cleaning, encodings, transforms
@@ -157,6 +158,13 @@ def test_a_trained_model_is_explained_through_its_predictions(spark):
     assert list(increases.increase) == [0, 0, 0, 0, pytest.approx(0.5, abs=0.05)]
 
 
+def test_a_fresh_model_scores_in_a_session_that_has_observed_a_metric(spark):
+    df = spark.newSession().range(0, 40, numPartitions=1).selectExpr("id", "int(id % 5 > 2) AS y")
+    df.observe(Observation(), F.count("*")).collect()
+    predictor = train(df, ["id"], "y", Recipe(["id"]), learners.penalised_linear("classify", iterations=2))
+    assert frame(predictor.predict(df)).prediction.between(0, 1).all()
+
+
 def test_any_tag_or_attribute_can_be_extracted(table):
     page = '<title>A <b> c</title><h1>Top <i>line</i></h1><img alt="x > y" SRC=\'a.png?x=1&copy=2&#38;\'><img>'
     kinds = {"title": Extract("title"), "heading": Extract("H1"), "image": Extract("img", "src")}
