@@ -1,28 +1,29 @@
 """Filling gaps from similar rows: the nearest ones, or those with the nearest prediction."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyworks.functions.columns import linear_sql, quoted
 from tallyworks.functions.draws import Seed, choice, uniform
 from tallyworks.functions.stats import sample_sd
 from tallyworks.operators.features.recipe import Training
+from tallyworks.operators.inference.linear import RESPONSE, linear_model
 from tallyworks.operators.joins import stack
+from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.lineage import materialize
-from tallyworks.plans.moments import Moments
 from tallyworks.plans.neighbours import nearest
 from tallyworks.plans.parallel import map_concurrently, task_count
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 10_000
-SAMPLE_PER_DONOR = 20
+SAMPLE_PER_RANGE = 50
+MAX_SAMPLE = 5_000_000
 
 
 def scaled_point(df: DataFrame, features: Sequence[str]) -> Column:
@@ -60,59 +61,54 @@ def impute_knn(df: DataFrame, identity: str, targets: Sequence[str], features: S
     return stack("target", dict(zip(targets, map_concurrently(df.sparkSession, estimates, targets))))
 
 
-class _Donors(NamedTuple):
-    """What a step needs to know of the rows that have its column: their moments, and a bounded sample of them."""
+class _Ranges(NamedTuple):
+    """Cuts of the predictions into ranges of about equal numbers of rows.
 
-    moments: Moments
-    sample: np.ndarray
-
-
-def _describe(donors: DataFrame, variables: Sequence[str], sampled: Column) -> _Donors:
-    """One plain aggregate. The sample has the variables and then the ``_noise``."""
-    xs, upper = list(map(quoted, variables)), np.triu_indices(len(variables))
-    lists = {
-        "mean": [f"avg({x})" for x in xs],
-        "varies": [f"double(min({x}) < max({x}))" for x in xs],
-        "covariances": [f"covar_pop({xs[row]}, {xs[column]})" for row, column in zip(*upper)],
-    }
-    (seen,) = donors.agg(
-        F.count("*").alias("n"),
-        F.collect_list(F.when(sampled, F.expr(f"array({', '.join(xs)}, _noise)"))).alias("sample"),
-        *[F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in lists.items()],
-    ).collect()
-    covariance = np.zeros((len(xs), len(xs)))
-    covariance[upper] = covariance.T[upper] = seen.covariances
-    scatter = seen.n * covariance * np.outer(seen.varies, seen.varies)
-    moments = Moments(tuple(variables), seen.n, np.array(seen.mean), scatter)
-    return _Donors(moments, np.reshape(seen.sample, (-1, len(xs) + 1)))
-
-
-def _in_ranges(rows: DataFrame, sample: np.ndarray, k: int) -> DataFrame:
-    """Cut the ``_predicted`` values into ranges, repeating the rows near an edge on its other side.
-
-    The edges are sampled donors' predictions, and each range reaches more than ``k`` of those past its ends. So a
-    range is sure to hold the ``k`` nearest donors on both sides of each of its own rows.
+    A range also gets the donors from its ``reach_down`` to its ``reach_up``. Those lie more than k sampled donors
+    past its ends, so it is sure to hold the k nearest donors on both sides of each of its own rows.
     """
-    sample = np.unique(sample)
-    edges = np.arange(SAMPLE_PER_DONOR * k, len(sample) - k - 1, SAMPLE_PER_DONOR * k)
-    if not len(edges):
-        return rows.selectExpr("*", "0 AS _home", "explode(array(0)) AS _range")
-    shifts = {"_first": k + 1, "_home": 0, "_last": -k - 1}
-    splits = [[-math.inf, *sample[edges + shift].tolist(), math.inf] for shift in shifts.values()]
-    placed = Bucketizer(splitsArray=splits, inputCols=["_predicted"] * 3, outputCols=list(shifts)).transform(rows)
-    return placed.selectExpr("*", "explode(sequence(int(_first), int(_last))) AS _range")
-
-
-def _borrow(rows: DataFrame, column: str, is_donor: str, k: int, pick: Column) -> DataFrame:
-    """Give each gap the value of the ``pick``-th nearest donor by prediction."""
-    around = ", ".join(
-        f"{direction}(_offer, {offset}) IGNORE NULLS OVER (PARTITION BY _range ORDER BY _predicted)"
-        for direction, offset in product(("lag", "lead"), range(1, k + 1))
-    )
-    offers = rows.withColumn("_offer", F.when(F.col(is_donor), F.struct("_predicted", F.col(column).alias("value"))))
-    by_distance = "sort_array(transform(array_compact(_around), d -> struct(abs(d._predicted - _predicted), d.value)))"
-    borrowed = F.coalesce("_offer.value", F.element_at(F.expr(by_distance), pick.cast("int"))["value"])
-    return offers.selectExpr("*", f"array({around}) AS _around").where("_range = _home").withColumn(column, borrowed)
+
+    edges: np.ndarray
+    reach_down: np.ndarray
+    reach_up: np.ndarray
+
+    @classmethod
+    def from_sample(cls, predicted: np.ndarray, is_donor: np.ndarray, k: int) -> "_Ranges":
+        edges = np.sort(predicted)[SAMPLE_PER_RANGE::SAMPLE_PER_RANGE]
+        donors = np.pad(np.sort(predicted[is_donor]), k + 1, constant_values=(-np.inf, np.inf))
+        below = np.searchsorted(donors, edges)
+        return cls(edges, donors[below - k - 1], donors[below + k])
+
+    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each row its ``_range``, and repeat donors as a ``_guest`` in the others that reach them."""
+        for batch in batches:
+            home, last, first = (np.searchsorted(cuts, batch["_predicted"], side="right") for cuts in self)
+            first, last = np.where(batch["_donor"], [first, last], home)
+            row = np.repeat(np.arange(len(home)), last - first + 1)
+            number = first[row] + np.arange(len(row)) - np.searchsorted(row, row)
+            dealt = batch.take(row).append_column("_range", pa.array(number))
+            yield dealt.append_column("_guest", pa.array(number != home[row]))
+
+
+def _borrow(rows: pa.Table, column: str, k: int) -> pa.Table:
+    """Give each gap of a range the value of its ``_pick``-th nearest donor by prediction."""
+    rows = rows.sort_by("_predicted")
+    predicted, is_donor, values = (np.array(rows[name]) for name in ("_predicted", "_donor", column))
+    offers, wanted = np.pad(predicted[is_donor], k, constant_values=(-np.inf, np.inf)), predicted[~is_donor]
+    around = np.searchsorted(offers, wanted)[:, None] + np.arange(-k, k)
+    by_distance = np.take_along_axis(around, np.abs(offers[around] - wanted[:, None]).argsort(axis=1), axis=1)
+    chosen = by_distance[np.arange(len(wanted)), rows["_pick"].to_numpy()[~is_donor] - 1]
+    values[~is_donor] = values[is_donor][chosen - k]
+    return rows.set_column(rows.column_names.index(column), column, pa.array(values)).filter(~pc.field("_guest"))
+
+
+def _match(rows: DataFrame, column: str, sampled: Column, k: int) -> DataFrame:
+    """Refill a column's gaps from the rows with the closest ``_predicted``, in one shuffle."""
+    sample = collect_bounded(rows.where(sampled).select("_predicted", "_donor"), 2 * MAX_SAMPLE, "sampled rows")
+    predicted, is_donor = np.reshape(sample, (-1, 2)).T
+    schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL("_range bigint, _guest boolean")])
+    dealt = rows.mapInArrow(_Ranges.from_sample(predicted, is_donor == 1, k).deal, schema)
+    return dealt.groupBy("_range").applyInArrow(lambda members: _borrow(members, column, k), schema)
 
 
 def impute_model(
@@ -127,14 +123,13 @@ def impute_model(
     """Fill numeric columns by chained regressions with predictive mean matching.
 
     In each sweep every column is regressed on the others as filled so far and on the non-null ``predictors``. A gap
-    then takes the observed value of a random one of the ``donors`` rows with the closest prediction. Each such step
-    is one aggregate and one shuffle.
+    then takes the observed value of a random one of the ``donors`` rows with the closest prediction.
     """
-    figures = Training(df, list(columns)).figures(columns, F.count, F.avg, lambda value: F.count_if(value.isNull()))
-    observed = {name: int(count) for name, (count, _, _) in figures.items() if count}
-    flags = {name: f"_has_{name}" for name in observed if figures[name][2]}
-    variables = [*observed, *predictors]
-    tasks = task_count(df.sparkSession)
+    figures = Training(df, list(columns)).figures(columns, F.count, F.avg)
+    observed = {name: int(count) for name, (count, _) in figures.items() if count}
+    size = df.count()
+    flags = {name: f"_has_{name}" for name in observed if observed[name] < size}
+    sample_size = min(SAMPLE_PER_RANGE * max(task_count(df.sparkSession), size // ROWS_PER_RANGE), MAX_SAMPLE)
     state = df.select(
         identity,
         *predictors,
@@ -143,17 +138,15 @@ def impute_model(
     )
     for sweep, name in product(range(sweeps), flags):
         step = f"{seed}/{sweep}/{name}"
-        others = [other for other in variables if other != name]
-        ranges = min(max(tasks, observed[name] // ROWS_PER_RANGE), MAX_RANGES)
-        sampled = uniform(f"{step}/edge", identity) < ranges * SAMPLE_PER_DONOR * donors / observed[name]
-        rows = materialize(state).withColumn("_noise", uniform(f"{step}/tie", identity))
-        known = _describe(rows.where(flags[name]), variables, sampled)
-
+        others = [other for other in (*observed, *predictors) if other != name]
+        model = linear_model(state.where(flags[name]), name, others)
         # A trace of noise breaks ties at random, so that a heap of equal rows neither shares one donor nor one task.
-        weights = np.append(known.moments.regress(name, others).slopes, 1e-7 * known.moments.scales([name]))
-        terms = [*map(quoted, others), "_noise"]
-        rows = rows.withColumn("_predicted", F.expr(linear_sql(terms, weights)))
-        ranged = _in_ranges(rows, np.delete(known.sample, variables.index(name), axis=1) @ weights, donors)
-        pick = choice(min(donors, observed[name]), f"{step}/donor", identity)
-        state = _borrow(ranged, name, flags[name], donors, pick).select(*state.columns)
+        trace = 1e-7 * float(model.moments.scales([RESPONSE])[0])
+        rows = state.withColumns({
+            "_donor": F.col(flags[name]),
+            "_predicted": F.expr(model.fitted_sql) + trace * uniform(f"{step}/tie", identity),
+            "_pick": choice(min(donors, observed[name]), f"{step}/donor", identity),
+        })
+        sampled = uniform(f"{step}/edge", identity) < sample_size / size
+        state = materialize(_match(rows, name, sampled, donors).select(*state.columns))
     return df.drop(*flags).join(state.select(identity, *flags), identity).select(*df.columns)

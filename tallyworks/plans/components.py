@@ -8,6 +8,7 @@ the remaining edges are counted to be few, one task finishes them.
 from itertools import count
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ EDGES_PER_TASK = 2_000_000
 
 def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of an in-memory edge list, and for each the smallest node connected to it."""
-    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, nodes = pd.factorize(np.concatenate([a, b]), sort=True)
     ends, label = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends[0] != ends[1]).any():
         np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))

@@ -38,18 +38,18 @@ def _search(queries: pa.Table | pa.RecordBatch, donors: pa.Table, k: int) -> dic
     donors = donors.sort_by("id")
     ours = point_matrix(queries["point"])
     theirs = point_matrix(donors["point"])
-    centre = np.median(theirs, axis=0)
-    centred, k = theirs - centre, min(k, len(theirs))
-    norms = (centred**2).sum(axis=1)
-    found = []
-    block_rows = max(1, DISTANCES_PER_BLOCK // len(theirs))
+    centre, k = theirs.mean(axis=0), min(k, len(theirs))
+    # Times a centred query with a 1 appended, this gives the squared distances less the query's own squared length.
+    lifted = np.column_stack([-2 * (theirs - centre), ((theirs - centre) ** 2).sum(axis=1)]).T
+    strips = np.arange(0, len(theirs), max(1, len(theirs) // (8 * k)))
+    found, block_rows = [], max(1, DISTANCES_PER_BLOCK // len(theirs))
     for start in range(0, len(ours), block_rows):
         block = ours[start : start + block_rows] - centre
-        rough = (-2 * block) @ centred.T
-        rough += norms
-        kth = np.partition(rough, k - 1, axis=1)[:, k - 1]
-        slack = 1e-8 * (1 + np.abs(kth) + (block**2).sum(axis=1))
-        query, donor = np.nonzero(rough <= (kth + slack)[:, None])
+        rough = np.column_stack([block, np.ones(len(block))]) @ lifted
+        # The k-th best of the strips' best donors is at least as far as the k-th nearest, and much cheaper to find.
+        bound = np.sort(np.minimum.reduceat(rough, strips, axis=1))[:, k - 1]
+        slack = 1e-8 * (1 + np.abs(bound) + (block**2).sum(axis=1))
+        query, donor = np.divmod(np.flatnonzero(rough <= (bound + slack)[:, None]), len(theirs))
         distance = np.linalg.norm(ours[start + query] - theirs[donor], axis=1)
         order = np.lexsort((donor, distance.round(TIE_DECIMALS), query))
         best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
