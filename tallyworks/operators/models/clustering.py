@@ -3,13 +3,14 @@
 ``point`` is an array of a row's features without nulls, and ``identity`` names a unique column.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,33 +19,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.draws import uniform
+from tallyworks.operators.aggregates import distinct_sketch
 from tallyworks.operators.models.training import cache_for_training
 from tallyworks.plans.bounded import collect_bounded, local_table
 from tallyworks.plans.parallel import map_concurrently
 
 MICRO_CLUSTERS = 128
+PATIENT_SEEDING_STEPS = 16
 # Iteration limits and tolerances: to settle on a final clustering, and to merely size one up.
 SETTLED = {"maxIter": 100, "tol": 1e-3}
 ROUGH = {"maxIter": 10, "tol": 1e-2}
 
 
+class _Vectors(NamedTuple):
+    """Cached points, and how many different ones there are; beyond some thousands that number is an estimate."""
+
+    rows: DataFrame
+    distinct: int
+
+    def fit(self, k: int, seed: int, effort: Mapping[str, float], column: str = "_vector") -> KMeansModel | None:
+        """k-means with at most as many centres as different points, or None if those are under two."""
+        if self.distinct < 2:
+            return None
+        learner = KMeans(featuresCol=column, predictionCol="_cluster", k=min(k, self.distinct), seed=seed, **effort)
+        try:
+            return learner.fit(self.rows)
+        except Py4JJavaError as error:
+            if "ArrayIndexOutOfBounds" not in str(error):
+                raise
+        # MLlib fails if its seeding finds too few candidates, as when far outliers use up its two usual steps.
+        return learner.setInitSteps(PATIENT_SEEDING_STEPS).fit(self.rows)
+
+
 @contextmanager
-def _vectors(df: DataFrame, identity: str, **points: Column) -> Iterator[DataFrame]:
+def _vectors(df: DataFrame, identity: str, **points: Column) -> Iterator[_Vectors]:
+    size, distinct = df.agg(F.count("*"), F.theta_sketch_estimate(distinct_sketch(points["_vector"]))).first()
     vectors = [array_to_vector(point.cast("array<double>")).alias(name) for name, point in points.items()]
-    cached = cache_for_training(df.select(identity, *vectors), [identity], df.count())
+    cached = cache_for_training(df.select(identity, *vectors), [identity], size)
     try:
-        yield cached
+        yield _Vectors(cached, distinct)
     finally:
         cached.unpersist()
 
 
-def _fit(vectors: DataFrame, column: str, k: int, seed: int, effort: dict[str, float]) -> KMeansModel:
-    return KMeans(featuresCol=column, predictionCol="_cluster", k=k, seed=seed, **effort).fit(vectors)
-
-
 @dataclass(frozen=True)
 class Clusters:
-    """Fitted centres, and the expression that places a row among them. An empty table leaves no centres."""
+    """Fitted centres, and the expression that places a row among them. Without a model there is just one cluster."""
 
     point: Column
     model: KMeansModel | None
@@ -52,19 +72,17 @@ class Clusters:
     def assign(self, df: DataFrame, name: str = "cluster") -> DataFrame:
         """Add the number, from 0, of each row's nearest centre."""
         if self.model is None:
-            return df.withColumn(name, F.lit(None).cast("int"))
+            return df.withColumn(name, F.lit(0))
         placed = self.model.transform(df.withColumn("_vector", array_to_vector(self.point.cast("array<double>"))))
         return placed.select(*df.columns, F.col("_cluster").alias(name, metadata={}))
 
 
 def kmeans(df: DataFrame, identity: str, point: Column, k: int, restarts: int = 4, seed: int = 0) -> Clusters:
     """The tightest of several k-means runs, which share one cached table and run side by side."""
-    if df.isEmpty():
-        return Clusters(point, None)
     with _vectors(df, identity, _vector=point) as vectors:
         starts = range(seed, seed + restarts)
-        models = map_concurrently(df.sparkSession, lambda start: _fit(vectors, "_vector", k, start, SETTLED), starts)
-    return Clusters(point, min(models, key=lambda model: model.summary.trainingCost))
+        models = map_concurrently(df.sparkSession, lambda start: vectors.fit(k, start, SETTLED), starts)
+    return Clusters(point, min(filter(None, models), key=lambda model: model.summary.trainingCost, default=None))
 
 
 def kmeans_select(
@@ -88,13 +106,11 @@ def kmeans_select(
 
         def assess(trial: tuple[int, str]) -> tuple[float, float]:
             k, column = trial
-            summary = _fit(vectors, column, k, seed, ROUGH).summary
-            silhouette = np.nan
-            if column == "_vector" and np.count_nonzero(summary.clusterSizes) > 1:
-                silhouette = ClusteringEvaluator(
-                    featuresCol=column, predictionCol="_cluster"
-                ).evaluate(summary.predictions)
-            return summary.trainingCost, silhouette
+            if (model := vectors.fit(k, seed, ROUGH, column)) is None:
+                return 0.0, np.nan
+            judge = ClusteringEvaluator(featuresCol=column, predictionCol="_cluster")
+            silhouette = judge.evaluate(model.summary.predictions) if column == "_vector" else np.nan
+            return model.summary.trainingCost, silhouette
 
         results = np.reshape(map_concurrently(df.sparkSession, assess, product(ks, points)), (len(ks), len(points), 2))
     logs = np.log(np.where(results[..., 0] > 0, results[..., 0], np.nan))
@@ -171,10 +187,14 @@ def hierarchical_clusters(
     centres, so no distances between rows are ever listed.
     """
     with _vectors(df, identity, _vector=point) as vectors:
-        model = _fit(vectors, "_vector", max(MICRO_CLUSTERS, *cuts), seed, ROUGH)
-        mean = vector_to_array(Summarizer.mean(F.col("_vector")))
-        condensed = model.transform(vectors).groupBy("_cluster").agg(F.count("*"), mean)
-        numbers, sizes, centres = map(np.array, zip(*sorted(collect_bounded(condensed, model.getK(), "clusters"))))
+        most = max(MICRO_CLUSTERS, *cuts)
+        micro = Clusters(point, vectors.fit(most, seed, ROUGH))
+    placed = micro.assign(df, "_micro")
+    mean = vector_to_array(Summarizer.mean(array_to_vector(point.cast("array<double>"))))
+    condensed = collect_bounded(placed.groupBy("_micro").agg(F.count("*"), mean), most, "clusters")
+    if not condensed:
+        raise ValueError("there are no rows to cluster")
+    numbers, sizes, centres = map(np.array, zip(*sorted(condensed)))
     levels = _divide(centres, sizes, max(cuts)) if linkage == "divisive" else _merge(centres, sizes, max(cuts), linkage)
 
     nodes = []
@@ -186,6 +206,4 @@ def hierarchical_clusters(
     tree = local_table(df.sparkSession, nodes, "cut int, cluster int, parent int, members bigint, centre array<double>")
     schema = ", ".join(["_micro int", *[f"cluster_{cut} int" for cut in cuts]])
     lookup = local_table(df.sparkSession, zip(numbers, *[levels[cut] for cut in cuts]), schema)
-    return Hierarchy(
-        Clusters(point, model).assign(df, "_micro").join(F.broadcast(lookup), "_micro").drop("_micro"), tree
-    )
+    return Hierarchy(placed.join(F.broadcast(lookup), "_micro").drop("_micro"), tree)

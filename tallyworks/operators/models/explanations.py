@@ -58,6 +58,7 @@ def permutation_importance(
 def what_if(df: DataFrame, model: Model, grid: Mapping[str, Sequence[object]]) -> DataFrame:
     """Each row's ``prediction`` at every combination of ``set_<feature>`` values. None keeps the row's own value."""
     varied = cross_grid(df, **{f"set_{name}": values for name, values in grid.items()})
+    varied = varied.withColumns({f"set_{name}": F.col(f"set_{name}").cast(df.schema[name].dataType) for name in grid})
     return model(varied.withColumns({name: F.coalesce(f"set_{name}", name) for name in grid}))
 
 

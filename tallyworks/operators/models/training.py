@@ -118,9 +118,12 @@ class TrainingSet:
             **({} if weight is None else {"_weight": as_column(weight)}),
         }
         df = df.withColumns(roles)
+        size, self.held_out_size = df.agg(F.count("*"), F.count_if("_held_out")).first()
+        if size == self.held_out_size:
+            raise ValueError("there are no labelled rows to learn from")
         self.recipe = recipe.fit(df.where("NOT _held_out"))
         prepared = _with_features(df, self.recipe).select(*identity, "_features", *roles)
-        self.rows = cache_for_training(prepared, identity, df.count())
+        self.rows = cache_for_training(prepared, identity, size)
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -133,7 +136,7 @@ class TrainingSet:
         settings = {name: column for name, column in _COLUMN_PARAMS.items() if learner.hasParam(name)}
         if "_weight" in self.rows.columns:
             settings["weightCol"] = "_weight"
-        if stop_early:
+        if stop_early and self.held_out_size:
             settings["validationIndicatorCol"] = "_held_out"
         if learner.hasParam("layers"):
             settings["layers"] = [max(len(self.recipe.predictors), 1), *learner.getLayers()[1:]]

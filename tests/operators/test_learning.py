@@ -8,7 +8,7 @@ from tallyworks.operators.features.imputation import impute_model
 from tallyworks.operators.features.recipe import FittedRecipe, Recipe
 from tallyworks.operators.markup import Extract, html_extract
 from tallyworks.operators.models import explanations, learners, metrics, sampling, synthetic
-from tallyworks.operators.models.clustering import hierarchical_clusters
+from tallyworks.operators.models.clustering import hierarchical_clusters, kmeans
 from tallyworks.operators.models.folded import FoldedMoments
 from tallyworks.operators.models.subsets import hinge_regression, hinge_terms
 from tallyworks.operators.models.training import train
@@ -117,6 +117,13 @@ def test_smoothed_bootstrap_blurs_only_the_added_rows(classes):
     assert frame(result).x.is_unique
 
 
+@pytest.mark.parametrize("spots", [[7.0], [1.0, 2.0], [0, 1e3, 1e6, 1e9, 1e12, 1e15]])
+def test_kmeans_copes_with_few_points_and_with_outliers_on_every_scale(table, spots):
+    df = table("id int, x double", enumerate(3 * spots))
+    placed = frame(kmeans(df, "id", F.array("x"), 6, restarts=1).assign(df))
+    assert placed.cluster.nunique() == len(placed[["x", "cluster"]].drop_duplicates()) == len(spots)
+
+
 @pytest.mark.parametrize("linkage", ["ward", "complete"])
 def test_merging_finds_well_separated_groups(spark, linkage):
     df = spark.range(300).selectExpr("id", "id % 3 AS truth", "array(pow(id % 3, 3) * 10 + id / 300) AS point")

@@ -51,9 +51,9 @@ def test_cosine_neighbours_do_not_depend_on_what_counts_as_crowded(table, holdin
     assert rows(found.select("entity", "neighbour", "shared")) == expected
 
 
-@pytest.mark.parametrize("entries_per_check", [1, 1_000_000])
-def test_communities_do_not_depend_on_tiles_or_how_pairs_are_checked(table, holdings, monkeypatch, entries_per_check):
-    monkeypatch.setattr("tallyworks.operators.recommend.communities.ENTRIES_PER_CHECK", entries_per_check)
+@pytest.mark.parametrize("max_lookups", [1, 1_000_000])
+def test_communities_do_not_depend_on_tiles_or_how_pairs_are_checked(table, holdings, monkeypatch, max_lookups):
+    monkeypatch.setattr("tallyworks.operators.recommend.communities.MAX_LOOKUPS", max_lookups)
     amounts = holdings * np.random.default_rng(1).choice([1, 2, 12], holdings.shape)
     unit = amounts / np.linalg.norm(amounts, axis=1, keepdims=True)
     links = (unit @ unit.T).round(9) >= 0.7
