@@ -17,6 +17,7 @@ from tallyworks.operators.population import (
 from tallyworks.operators.quality import in_several_sources
 from tallyworks.operators.reshape import dedupe, derive
 from tallyworks.operators.windows import Series
+from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
 from tallyworks.sources.delimited import read_many
 from tallyworks.sources.outputs import Outputs
@@ -80,7 +81,7 @@ def indicator_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
         "baseline", F.first("rate").over(Series(["ind_id", "area_code"], "data_year", "rate").so_far)
     )
     comparators = "national", "baseline"
-    return based.join(nation, ["ind_id", "data_year"], "left").select(
+    return attach(based, nation, ["ind_id", "data_year"]).select(
         *AREA_YEAR,
         "rate",
         *comparators,

@@ -1,4 +1,4 @@
-"""Filling gaps from similar rows: the nearest ones, or those with the nearest prediction."""
+"""Filling gaps: from the nearest rows, by a trained model, or from the rows with the nearest prediction."""
 
 from collections.abc import Iterator, Sequence
 from itertools import product
@@ -7,15 +7,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.draws import Seed, choice, uniform
 from tallyworks.functions.stats import sample_sd
-from tallyworks.operators.features.recipe import Training
+from tallyworks.operators.features.recipe import Recipe, Training
 from tallyworks.operators.inference.linear import RESPONSE, linear_model
 from tallyworks.operators.joins import stack
+from tallyworks.operators.models.training import train
 from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.neighbours import nearest
@@ -33,15 +35,15 @@ def scaled_point(df: DataFrame, features: Sequence[str]) -> Column:
 
 
 def knn_predict(
-    df: DataFrame, train: DataFrame, identity: str, point: Column, label: str, k: int = 5, vote: bool = False
+    df: DataFrame, known: DataFrame, identity: str, point: Column, label: str, k: int = 5, vote: bool = False
 ) -> DataFrame:
-    """Each row's ``estimate`` from its ``k`` nearest training rows: the mean of their labels, or their ``vote``.
+    """Each row's ``estimate`` from its ``k`` nearest ``known`` rows: the mean of their labels, or their ``vote``.
 
-    ``nearest_id`` is the first of them and ``reach`` the distance to the last. All are null without training rows.
+    ``nearest_id`` is the first of them and ``reach`` the distance to the last. All are null without known rows.
     """
-    queries, donors = (side.select(F.col(identity).alias("id"), point.alias("point")) for side in (df, train))
+    queries, donors = (side.select(F.col(identity).alias("id"), point.alias("point")) for side in (df, known))
     labelled = nearest(queries, donors, k).join(
-        train.select(F.col(identity).alias("neighbour_id"), label), "neighbour_id"
+        known.select(F.col(identity).alias("neighbour_id"), label), "neighbour_id"
     )
     estimates = labelled.groupBy(F.col("id").alias(identity)).agg(
         (F.mode(label, deterministic=True) if vote else F.avg(label)).alias("estimate"),
@@ -61,6 +63,12 @@ def impute_knn(df: DataFrame, identity: str, targets: Sequence[str], features: S
     return stack("target", dict(zip(targets, map_concurrently(df.sparkSession, estimates, targets))))
 
 
+def impute_predicted(df: DataFrame, identity: str, column: str, recipe: Recipe, learner: Estimator) -> DataFrame:
+    """Fill a numeric column by a learner, such as bagged trees, that is trained on the rows that have it."""
+    predictor = train(df.where(F.isnotnull(column)), [identity], column, recipe, learner)
+    return predictor.predict(df, "_estimate").withColumn(column, F.coalesce(column, "_estimate")).drop("_estimate")
+
+
 class _Ranges(NamedTuple):
     """Cuts of the predictions into ranges of about equal numbers of rows.
 

@@ -10,17 +10,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import all_of
+from tallyworks.plans.groups import attach
 
 JoinKeys = Sequence[str] | Mapping[str, str] | None
 ASOF_BUCKET_DAYS = 16
 
 
-def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, match_nulls: bool) -> DataFrame:
-    """Join on shared names, on listed ones, or on a map from left to right names. Keys keep their left names."""
+def _key_pairs(left: DataFrame, right: DataFrame, on: JoinKeys) -> dict[str, str]:
+    """Keys are the shared names, a list of names, or a map from left names to right ones."""
     on = [name for name in left.columns if name in right.columns] if on is None else on
-    pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    if not pairs:
+    if not on:
         raise ValueError("a join needs at least one key")
+    return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+
+
+def _join(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, match_nulls: bool) -> DataFrame:
+    """The keys appear once in the result, under their left names."""
+    pairs = _key_pairs(left, right, on)
     aliases = {ours: f"_right_{ours}" for ours in pairs}
     right = right.withColumnsRenamed({pairs[ours]: alias for ours, alias in aliases.items()})
     equal = [F.col(a).eqNullSafe(F.col(b)) if match_nulls else F.col(a) == F.col(b) for a, b in aliases.items()]
@@ -48,20 +54,21 @@ def full_join(
     return joined.fillna(dict(fill)) if fill else joined
 
 
+def _membership(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, match_nulls: bool) -> DataFrame:
+    """Reducing the right side to its keys absorbs a hot key there, and ``attach`` lets Spark split one on the left."""
+    pairs = _key_pairs(left, right, on)
+    keys = right.select(*pairs.values()).toDF(*pairs).distinct()
+    return attach(left, keys if match_nulls else keys.dropna(), list(pairs), how)
+
+
 def semi_join(left: DataFrame, right: DataFrame, on: JoinKeys = None, match_nulls: bool = False) -> DataFrame:
     """The rows whose key occurs in ``right``."""
-    return _join(left, _distinct_keys(left, right, on), on, "left_semi", match_nulls)
+    return _membership(left, right, on, "left_semi", match_nulls)
 
 
 def anti_join(left: DataFrame, right: DataFrame, on: JoinKeys = None, match_nulls: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``right``."""
-    return _join(left, _distinct_keys(left, right, on), on, "left_anti", match_nulls)
-
-
-def _distinct_keys(left: DataFrame, right: DataFrame, on: JoinKeys) -> DataFrame:
-    """Spark cannot split a hot key on the right of a membership test, so that side is reduced to its keys first."""
-    on = [name for name in left.columns if name in right.columns] if on is None else on
-    return right.select(*(on.values() if isinstance(on, Mapping) else on)).distinct()
+    return _membership(left, right, on, "left_anti", match_nulls)
 
 
 def asof_join(

@@ -106,7 +106,8 @@ class Arima:
     """ARIMA with a fixed ``order`` (p, d, q), or one chosen by the KPSS test and a stepwise search on the AICc.
 
     ``seasonal`` gives the (P, D, Q) of a season of ``period`` steps. A step is one row, as for trading days, unless
-    ``by_calendar`` makes it a day and has gaps interpolated. Only dates after the history are predicted.
+    ``by_calendar`` makes it a day and has gaps interpolated. Dates within the history get the one-step
+    prediction, so that the model can be a base for ``forecast_pooled``.
     """
 
     order: tuple[int, int, int] | None = None
@@ -139,8 +140,10 @@ class Arima:
         path = _continue(differencing, values, mean + _continue(fit.ar, changes - mean, shocks))
         response = _continue(np.convolve(fit.ar, differencing), np.zeros(0), np.append(fit.ma, silence)[: len(silence)])
         margins = normal_critical(0.95) * np.sqrt(fit.variance * np.cumsum(response**2))
-        forecast = np.append(np.nan, path)[steps]
-        margin = np.append(np.nan, margins)[steps]
+        fitted = values - np.pad(fit.residuals, (len(values) - len(changes), 0))
+        place = wanted - days[0] if self.by_calendar else np.searchsorted(days, wanted)
+        forecast = np.where(steps > 0, path[steps - 1], fitted.take(place, mode="clip"))
+        margin = margins[np.maximum(steps - 1, 0)]
         return {
             "forecast": forecast,
             "lo95": forecast - margin,

@@ -22,8 +22,9 @@ TILE = ("_left_part", "_right_part")
 def attach(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give every row the columns of its group's one ``summary`` row. Null keys match each other.
 
-    Unlike a window over the group, a join can be broadcast or split when one key is hot. With no keys the summary
-    is a scalar subquery.
+    Unlike a window over the group, this join can be broadcast or split when one key is hot. A plain join could not
+    be split either if it sat directly on the summary's aggregate; null-safe keys give the summary a shuffle of its
+    own. With no keys the summary is a scalar subquery.
     """
     values = [quoted(name) for name in summary.columns if name not in keys]
     if not keys:

@@ -1,9 +1,9 @@
 """Every job that has a SQL statement of its result must give exactly that result."""
 
 from tallyworks.jobs import all_jobs
-from tests.support import assert_matches_sql, runs, sql_file
+from tests.support import MADE_UP, SAMPLE, assert_matches_sql, runs, sql_file
 
 
-@runs(*[job for job in all_jobs().values() if sql_file(job).exists()])
+@runs(*[job for job in all_jobs().values() if sql_file(job).exists()], on=(MADE_UP, SAMPLE))
 def test_job_matches_its_sql(run):
     assert_matches_sql(run.table, sql_file(run.job).read_text(encoding="utf-8"), run.data_dir)

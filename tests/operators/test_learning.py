@@ -4,7 +4,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyworks.operators.features import cleaning, encodings, transforms
-from tallyworks.operators.features.imputation import impute_model
+from tallyworks.operators.features.imputation import impute_model, impute_predicted
 from tallyworks.operators.features.recipe import FittedRecipe, Recipe
 from tallyworks.operators.markup import Extract, html_extract
 from tallyworks.operators.models import explanations, learners, metrics, sampling, synthetic
@@ -79,6 +79,12 @@ def test_a_gap_borrows_from_the_closest_predictions_across_range_edges(spark):
     assert result.equals(completed(5))
 
 
+def test_bagged_trees_fill_only_the_gaps(spark):
+    df = spark.range(100).selectExpr("id", "id % 2 AS x", "if(id < 2, NULL, 10D * x) AS y")
+    filled = frame(impute_predicted(df, "id", "y", Recipe(["x"]), learners.random_forest("regress", 3, mtry="all")))
+    assert (filled.y == 10 * filled.x).all()
+
+
 def test_samples_have_their_sizes_and_do_not_depend_on_partitions(spark):
     df = spark.range(0, 2_000, numPartitions=3)
     drawn = rows(sampling.sample_rows(df, "id", n=2_000, replace=True))

@@ -71,6 +71,8 @@ def test_arima_recovers_a_planted_process():
     assert result["forecast"][0] == pytest.approx(0.7 * values[-1] + 0.4 * shocks[-1], abs=0.1)
     assert result["residual_p"] > 0.01
     assert widths[[0, 1, -1]] == pytest.approx([1, np.hypot(1, 1.1), np.std(values)], rel=0.03)
+    one_step = Arima((1, 0, 1))(np.arange(4_000), np.array(values), np.arange(4_000))["forecast"]
+    assert np.corrcoef(values - one_step, shocks)[0, 1] > 0.99
     walk = Arima()(np.arange(4_000), np.cumsum(shocks), np.array([4_000]))
     assert walk["d"] == 1
     assert walk["forecast"] == pytest.approx([shocks.sum()], abs=0.2)

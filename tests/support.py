@@ -2,7 +2,7 @@
 
 import inspect
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,8 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 MADE_UP = "made_up"
-# The data that every job is tried on: the tests' own tables, and sample sets under TEST_DATA_DIR.
-DATA_SETS = os.environ.get("TEST_DATA_SETS", f"{MADE_UP},sf0.01").split(",")
+SAMPLE = "sf0.01"
 
 
 def data_folder(name: str) -> str:
@@ -124,7 +123,8 @@ class Run:
         return pd.concat(parts, ignore_index=True)
 
 
-def runs(*jobs: Callable) -> pytest.MarkDecorator:
-    """Hand a test the ``run`` of each job on each data set."""
-    cases = [pytest.param((job, name), id=f"{job.__name__}-{name}") for job in jobs for name in DATA_SETS]
+def runs(*jobs: Callable, on: Sequence[str] = (MADE_UP,)) -> pytest.MarkDecorator:
+    """Hand a test the ``run`` of each job on each data set. ``TEST_DATA_SETS`` names other sets for all tests."""
+    data_sets = os.environ.get("TEST_DATA_SETS", ",".join(on)).split(",")
+    cases = [pytest.param((job, name), id=f"{job.__name__}-{name}") for job in jobs for name in data_sets]
     return pytest.mark.parametrize("run", cases, indirect=True)

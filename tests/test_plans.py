@@ -96,6 +96,18 @@ def test_attach_matches_null_keys_and_needs_no_cross_join(table):
     assert rows(attach(df, df.agg(F.sum("x").alias("total")), [])) == [(None, 2, 6), (None, 3, 6), ("a", 1, 6)]
 
 
+def test_spark_can_split_a_hot_key_when_a_summary_is_attached(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    df = session.range(0, 20_000, numPartitions=4).selectExpr("if(id % 10 > 0, 0, id) AS key", "xxhash64(id) AS x")
+    attached = attach(df, df.groupBy("key").count(), ["key"])
+    assert len(attached.collect()) == 20_000
+    attached.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
