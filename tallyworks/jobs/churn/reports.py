@@ -75,13 +75,16 @@ def churn_categorical_association(spark: SparkSession, data_dir: str) -> DataFra
 @job
 def two_sample_tests(spark: SparkSession, data_dir: str, expected_charge: float = 65) -> DataFrame:
     """Whether leavers (sample A) paid differently from stayers (B), by contract and internet service."""
-    comparison = labelled_accounts(spark, data_dir), [
-        "contract", "internet_service"
-    ], "monthly_charges", F.col("churned")
-    samples = group_gap(*comparison).where("n_a > 1 AND n_b > 1")
-    tested = variance_test(t_test(t_test(t_test(samples, "one", expected_charge), "pooled"), "welch"))
-    return tested.join(rank_test(*comparison), comparison[1]).select(
-        *comparison[1], "n_a", "n_b", "mean_a", "mean_b", "relative_gap",
+    rows, segment = labelled_accounts(spark, data_dir), ["contract", "internet_service"]
+    samples = group_gap(rows, segment, "monthly_charges", F.col("churned")).where("n_a > 1 AND n_b > 1")
+    tested = (
+        samples.transform(t_test, "one", mu=expected_charge)
+        .transform(t_test, "pooled")
+        .transform(t_test, "welch")
+        .transform(variance_test)
+    )
+    return tested.join(rank_test(rows, segment, "monthly_charges", F.col("churned")), segment).select(
+        *segment, "n_a", "n_b", "mean_a", "mean_b", "relative_gap",
         "t_one", "t_pooled", "p_pooled", "t_welch", "p_welch", "f_ratio", "p_f", "rank_w", "p_rank",
     )
 

@@ -54,9 +54,11 @@ def page_paragraphs_links(
 
 @job
 def text_term_frequency(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_words: Sequence[
-        str
-    ] = STOP_WORDS, top_n: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
+    top_n: int = 100,
 ) -> DataFrame:
     """The most frequent stems of each language. Writes these ``terms``, and each document's ``document_terms``."""
     out = Outputs(spark, "text_term_frequency", out_dir)

@@ -33,9 +33,9 @@ def _with_loan_history(spark: SparkSession, data_dir: str, applications: DataFra
         F.unix_date(F.min("reporting_month")).alias("opened"), F.max("delinquency_status").alias("worst_status")
     )
     history = loans.groupBy("sk_id_curr").agg(
-        F.count("*").alias("loans"), F.avg("opened").alias(
-            "mean_days_credit"
-        ), F.max("worst_status").alias("worst_status")
+        F.count("*").alias("loans"),
+        F.avg("opened").alias("mean_days_credit"),
+        F.max("worst_status").alias("worst_status"),
     )
     joined = applications.join(history, "sk_id_curr", "left")
     return joined.withColumn("mean_days_credit", F.col("mean_days_credit") - F.unix_date("application_date"))

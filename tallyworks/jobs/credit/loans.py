@@ -73,8 +73,12 @@ def _lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def loan_survival_episodes(spark: SparkSession, data_dir: str, landmark: int = 3) -> DataFrame:
     """Loan histories as start-stop episodes around the first delinquency, and as a landmark cohort."""
-    history = materialize(_lifetimes(spark, data_dir)), "duration", F.col("coded_write_off"), "change", "delinquent"
-    analyses = {"episodes": survival_episodes(*history), "landmark": landmark_cohort(*history, landmark)}
+    loans = materialize(_lifetimes(spark, data_dir))
+    roles = {"duration": "duration", "event": F.col("coded_write_off"), "change": "change", "state": "delinquent"}
+    analyses = {
+        "episodes": survival_episodes(loans, **roles),
+        "landmark": landmark_cohort(loans, landmark=landmark, **roles),
+    }
     return stack("analysis", analyses).select("analysis", "loan_id", "start", "stop", "delinquent", "event")
 
 
@@ -82,9 +86,8 @@ def loan_survival_episodes(spark: SparkSession, data_dir: str, landmark: int = 3
 def loan_prepayment_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How falling behind changes a loan's chance of being prepaid from then on, by a start-stop Cox model."""
     episodes = survival_episodes(_lifetimes(spark, data_dir), "duration", F.col("was_prepaid"), "change", "delinquent")
-    return cox_model(
-        episodes, "stop", F.col("event") == 1, ["delinquent"], start="start", strata=["vintage"]
-    ).coefficients()
+    model = cox_model(episodes, "stop", F.col("event") == 1, ["delinquent"], start="start", strata=["vintage"])
+    return model.coefficients()
 
 
 @job

@@ -44,9 +44,8 @@ def publish_indicators(rows: DataFrame, out_dir: str | None = None, as_of: dt.da
     """
     spark, rows = rows.sparkSession, materialize(rows)
     current = rows.where(F.col("file_name") != LEGACY_FILE)
-    cells = _one_row_per_cell(
-        current.unionByName(anti_join(rows, current, ["ind_id"]))
-    ).withColumnRenamed("rate", "measure")
+    only_legacy = anti_join(rows, current, ["ind_id"])
+    cells = _one_row_per_cell(current.unionByName(only_legacy)).withColumnRenamed("rate", "measure")
     threshold = F.when(F.col("suppression") == "Y", F.col("suppress_less_than"))
     safe = materialize(suppress_small_cells(cells, "numerator", threshold, "type_id", FIGURES[1:]))
     scored = polarity_score(safe, ["ind_id", "data_year", "area_type", "quintile"], "measure", "interpret")

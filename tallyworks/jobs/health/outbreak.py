@@ -33,6 +33,7 @@ DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
 METRICS = ("cases", "deaths", "recovered")
 PROVINCE = ("country", "province")
 PROVINCE_DAY = (*PROVINCE, "report_day")
+COUNTRY_CASES = Series(["country"], "report_day", "cases")
 INCREMENTS_SCHEMA = """country string, province string, report_day date, report_id bigint, cases bigint, deaths bigint,
                        new_cases bigint, new_deaths bigint"""
 
@@ -64,9 +65,7 @@ def outbreak_daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | No
     winners = materialize(semi_join(winners, nations, {"country": "n_name"}))
     totals = winners.groupBy("country", "report_day").agg(*[F.sum(name).alias(name) for name in METRICS])
     averages = {
-        f"{name}_avg{rows}": F.rint(
-            rolling(Series(["country"], "report_day", f"new_{name}"), F.avg, rows)
-        ).cast("bigint")
+        f"{name}_avg{rows}": F.rint(rolling(COUNTRY_CASES.of(f"new_{name}"), F.avg, rows)).cast("bigint")
         for name in ("cases", "deaths")
         for rows in (7, 30)
     }
@@ -165,9 +164,8 @@ def follow_case_reports(
     """
     out = Outputs(spark, "follow_case_reports", out_dir)
     table = KeyedTable(spark, out.path("increments"), INCREMENTS_SCHEMA, PROVINCE_DAY)
-    reports = dated(
-        arriving_files(spark, folder, SCHEMAS["case_reports"], files_per_batch)
-    ).fillna("(all)", ["province"])
+    arriving = arriving_files(spark, folder, SCHEMAS["case_reports"], files_per_batch)
+    reports = dated(arriving).fillna("(all)", ["province"])
     catch_up(
         stream_increments(reports, table, PROVINCE, "report_day", "report_id", ["cases", "deaths"]),
         out.path("checkpoint"),

@@ -1,6 +1,7 @@
 """Tests and linear models of what homes sell for."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyworks.operators.features.transforms import Interactions, Scale
 from tallyworks.operators.inference import normality
 from tallyworks.operators.inference.anova import anova_oneway, anova_twoway, group_moments, kruskal_test, levene_test
 from tallyworks.operators.inference.linear import linear_model, regression_diagnostics
-from tallyworks.operators.joins import stack
+from tallyworks.operators.joins import semi_join, stack
 from tallyworks.operators.models.folded import FoldedMoments
 from tallyworks.operators.models.penalised import component_regression, elastic_net
 from tallyworks.operators.models.subsets import backward_elimination, screen_terms, stepwise_selection
@@ -34,14 +35,15 @@ def oneway_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether prices differ in level or in spread between building types, by four tests."""
     priced = homes(spark, data_dir).select("bldg_type", "sale_price").dropna()
     types = group_moments(priced, [], "sale_price", ["bldg_type"]).where("n > 1")
-    comparison = priced.join(types, "bldg_type", "left_semi"), [], "sale_price", "bldg_type"
+    compared = semi_join(priced, types, ["bldg_type"])
     tests = {
         "anova": anova_oneway,
-        "welch": lambda *arguments: anova_oneway(*arguments, equal_var=False),
+        "welch": partial(anova_oneway, equal_var=False),
         "levene": levene_test,
         "kruskal": kruskal_test,
     }
-    return stack("test", dict(zip(tests, map_concurrently(spark, lambda test: test(*comparison), tests.values()))))
+    results = map_concurrently(spark, lambda test: test(compared, [], "sale_price", "bldg_type"), tests.values())
+    return stack("test", dict(zip(tests, results)))
 
 
 @job

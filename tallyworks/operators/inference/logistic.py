@@ -50,9 +50,8 @@ class LogisticModel:
 
     def coefficients(self, level: float = 0.95) -> DataFrame:
         """Each term's estimate and ``odds_ratio`` with Wald intervals and tests."""
-        return wald_table(
-            self.spark, ["intercept", *self.terms], self.fit, level
-        ).withColumnRenamed("ratio", "odds_ratio")
+        table = wald_table(self.spark, ["intercept", *self.terms], self.fit, level)
+        return table.withColumnRenamed("ratio", "odds_ratio")
 
     @property
     def probability_sql(self) -> str:

@@ -158,13 +158,12 @@ def _merge(centres: np.ndarray, sizes: np.ndarray, most: int, linkage: str) -> d
         alive = labels == np.arange(len(labels))
         a, b = np.unravel_index(np.where(np.triu(np.outer(alive, alive), 1), gaps, np.inf).argmin(), gaps.shape)
         joint = sizes[a] + sizes[b]
+        weighted = sizes[a] * gaps[a] + sizes[b] * gaps[b]
         gaps[a] = gaps[:, a] = {
             "single": np.minimum(gaps[a], gaps[b]),
             "complete": np.maximum(gaps[a], gaps[b]),
-            "average": (sizes[a] * gaps[a] + sizes[b] * gaps[b]) / joint,
-            "ward": (
-                (sizes[a] + sizes) * gaps[a] + (sizes[b] + sizes) * gaps[b] - sizes * gaps[a, b]
-            ) / (joint + sizes),
+            "average": weighted / joint,
+            "ward": (weighted + sizes * (gaps[a] + gaps[b] - gaps[a, b])) / (joint + sizes),
         }[linkage]
         sizes[a], labels[labels == b] = joint, a
         cuts[count] = np.unique(labels, return_inverse=True)[1]

@@ -35,7 +35,7 @@ def cache_for_training(df: DataFrame, identity: Sequence[str], rows: int) -> Dat
     """
     shared_folder(df.sparkSession)
     cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+    tasks = max(2, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
     return df.repartition(tasks, *identity).sortWithinPartitions(*identity).persist()
 
 

@@ -6,6 +6,7 @@ step has Spark sum those, and then runs along that small table.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +40,14 @@ class _Timeline(NamedTuple):
     times: np.ndarray
     ends: np.ndarray
 
+    def strata(self) -> list[slice]:
+        """Where each stratum's times lie."""
+        return [slice(start, stop) for start, stop in pairwise([0, *np.unique(self.ends)])]
+
     def others_at_risk(self, sums: np.ndarray, counts: np.ndarray, subdistribution: bool) -> np.ndarray:
         """The moments, at each time, of the subjects who are at risk but have no event then."""
         others = np.zeros_like(sums[EVENT])
-        for end in np.unique(self.ends):
-            here = self.ends == end
+        for here in self.strata():
             censored, events, competing, entries = sums[:, here]
             later = np.cumsum((censored + events + competing - entries)[:0:-1], axis=0)[::-1]
             at_risk = censored + competing - entries
@@ -147,24 +151,63 @@ def ph_check(model: CoxModel) -> DataFrame:
     return local_table(model.spark, rows, "term string, ph_corr double, chi_square double, p_value double")
 
 
-def _risk_patterns(subjects: DataFrame, width: int) -> tuple[DataFrame, _Timeline, np.ndarray]:
-    """Count equal rows and number their times. Also return the terms' means for each time's stratum."""
-    patterns = materialize(subjects.groupBy(*subjects.columns).count())
-    xs = [f"x{index}" for index in range(width)]
-    cells = patterns.groupBy("stratum", "time").agg(*map(F.min, xs), *map(F.max, xs))
-    rows = sorted(collect_bounded(cells, MAX_RISK_TIMES, "distinct durations over all strata; round the durations"))
-    strata = np.array([row[0] for row in rows], dtype=np.int64)
-    table = np.array([row[1:] for row in rows], dtype=float).reshape(-1, 1 + 2 * width)
-    timeline = _Timeline(table[:, 0], np.searchsorted(strata, strata, side="right"))
-    centres = np.zeros((len(rows), width))
-    for end in np.unique(timeline.ends):
-        extremes = table[timeline.ends == end, 1:].reshape(-1, width)
-        centres[timeline.ends == end] = (extremes.min(axis=0) + extremes.max(axis=0)) / 2
-    numbers = [(row[0], row[1], number) for number, row in enumerate(rows)]
-    numbering = F.broadcast(local_table(subjects.sparkSession, numbers, "stratum bigint, time double, cell bigint"))
-    return materialize(
-        patterns.join(numbering, ["stratum", "time"]).select("kind", "cell", "count", *xs)
-    ), timeline, centres
+class _Subjects(NamedTuple):
+    """Counted patterns of ``kind``, ``cell`` and terms, where a cell is an index into the ``timeline``.
+
+    ``centres`` has the middle of each term's range in the cell's stratum. Subtracting it changes no estimate, and
+    keeps the exponentials in range.
+    """
+
+    patterns: DataFrame
+    timeline: _Timeline
+    centres: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, xs: Sequence[str]) -> "_Subjects":
+        """From rows of ``stratum``, ``time``, ``kind`` and the terms."""
+        patterns = materialize(rows.groupBy(*rows.columns).count())
+        extremes = patterns.groupBy("stratum", "time").agg(*map(F.min, xs), *map(F.max, xs))
+        cells = sorted(collect_bounded(extremes, MAX_RISK_TIMES, "durations over all strata; round the durations"))
+        strata = np.array([cell.stratum for cell in cells], dtype=np.int64)
+        timeline = _Timeline(np.array([cell.time for cell in cells]), np.searchsorted(strata, strata, side="right"))
+        ranges = np.reshape([cell[2:] for cell in cells], (-1, 2, len(xs)))
+        centres = np.zeros((len(cells), len(xs)))
+        for here in timeline.strata():
+            centres[here] = (ranges[here].min(axis=(0, 1)) + ranges[here].max(axis=(0, 1))) / 2
+
+        numbers = [(cell.stratum, cell.time, number) for number, cell in enumerate(cells)]
+        numbering = local_table(rows.sparkSession, numbers, "stratum bigint, time double, cell bigint")
+        numbered = patterns.join(F.broadcast(numbering), ["stratum", "time"]).select("kind", "cell", "count", *xs)
+        return cls(materialize(numbered), timeline, centres)
+
+    def moments(self, betas: np.ndarray) -> np.ndarray:
+        """One pass: the risk-weighted, bordered moment matrix of each row of coefficients, kind and cell."""
+        centres = self.centres
+        shape = len(betas), ENTRY + 1, len(centres), betas.shape[1] + 1, betas.shape[1] + 1
+
+        def summarise(block: np.ndarray) -> np.ndarray:
+            block = block[np.lexsort((block[:, 1], block[:, 0]))]
+            kinds, cells = block[:, :2].T.astype(int)
+            x = np.column_stack([np.ones(len(block)), block[:, 3:] - centres[cells]])
+            risks = block[:, 2] * np.exp(betas @ x[:, 1:].T)
+            starts = np.unique(kinds * len(centres) + cells, return_index=True)[1]
+            sums = np.zeros(shape)
+            for start, stop in pairwise([*starts, len(block)]):
+                sums[:, kinds[start], cells[start]] = (x[start:stop].T * risks[:, None, start:stop]) @ x[start:stop]
+            return sums
+
+        return sum_blocks(self.patterns, summarise, shape)
+
+
+def _exits_and_entries(
+    df: DataFrame, duration: str, kind: Column, start: str | None, columns: Sequence[Column]
+) -> DataFrame:
+    """A row for the time at which each subject leaves the risk set and, given a start, for when it enters."""
+    moves = [F.struct(F.col(duration).cast("double").alias("time"), kind.alias("kind"))]
+    if start:
+        df = df.where(F.col(start) < F.col(duration))
+        moves.append(F.struct(F.col(start).cast("double").alias("time"), F.lit(ENTRY).alias("kind")))
+    return df.select(*columns, F.inline(F.array(*moves))).dropna()
 
 
 def cox_models(
@@ -182,53 +225,40 @@ def cox_models(
     if ties not in ("efron", "breslow"):
         raise ValueError(f"ties must be 'efron' or 'breslow', not {ties!r}")
     terms = named_terms(terms)
-    width = len(terms)
     kind = F.when(event, EVENT).when(F.lit(False) if competing is None else competing, COMPETING).otherwise(CENSORED)
-    moves = [F.struct(F.col(duration).cast("double").alias("time"), kind.alias("kind"))]
-    if start:
-        df = df.where(F.col(start) < F.col(duration))
-        moves.append(F.struct(F.col(start).cast("double").alias("time"), F.lit(ENTRY).alias("kind")))
     stratum = F.xxhash64(F.to_json(F.struct(F.lit(0), *strata))).alias("stratum")
-    subjects = df.select(stratum, *term_columns(terms), F.inline(F.array(*moves))).dropna()
-    patterns, timeline, centres = _risk_patterns(subjects, width)
+    rows = _exits_and_entries(df, duration, kind, start, [*term_columns(terms), stratum])
+    subjects = _Subjects.of(rows, rows.columns[: len(terms)])
     chosen = {name: [list(terms).index(term) for term in spec.terms or terms] for name, spec in specs.items()}
-    shape = 4, len(timeline.times), width + 1, width + 1
-    latest = {}
+    at_event_times = {}
 
     def slopes_at(points: Mapping[str, np.ndarray]) -> dict[str, Slope]:
         # The first row of coefficients stays 0, which gives the unweighted moments.
-        betas = np.zeros((1 + len(points), width))
+        betas = np.zeros((1 + len(points), len(terms)))
         for row, name in enumerate(points, 1):
             betas[row, chosen[name]] = points[name]
+        plain, *weighted = subjects.moments(betas)
+        counts = plain[..., 0, 0]
+        eventful = counts[EVENT] > 0
 
-        def summarise(block: np.ndarray) -> np.ndarray:
-            block = block[np.lexsort((block[:, 1], block[:, 0]))]
-            kinds, cells = block[:, :2].T.astype(int)
-            x = np.column_stack([np.ones(len(block)), block[:, 3:] - centres[cells]])
-            risks = block[:, 2] * np.exp(betas @ x[:, 1:].T)
-            firsts = np.unique(kinds * shape[1] + cells, return_index=True)[1]
-            sums = np.zeros((len(betas), *shape))
-            for first, last in zip(firsts, [*firsts[1:], len(block)]):
-                sums[:, kinds[first], cells[first]] = (x[first:last].T * risks[:, None, first:last]) @ x[first:last]
-            return sums
-
-        plain, *weighted = sum_blocks(patterns, summarise, (len(betas), *shape))
-        eventful, slopes = plain[EVENT, :, 0, 0] > 0, {}
+        slopes = {}
         for name, beta, sums in zip(points, betas[1:], weighted):
             with np.errstate(all="ignore"):
-                others = timeline.others_at_risk(sums, plain[..., 0, 0], specs[name].subdistribution)[eventful]
+                others = subjects.timeline.others_at_risk(sums, counts, specs[name].subdistribution)[eventful]
                 full = _partial_likelihood(beta, plain[EVENT, eventful], sums[EVENT, eventful], others, ties)
-                means = _normalised(others + sums[EVENT, eventful])[1]
+                _, means, _ = _normalised(others + sums[EVENT, eventful])
             own, bordered = chosen[name], [0, *np.add(chosen[name], 1)]
             slopes[name] = Slope(full.value, full.gradient[own], full.information[np.ix_(own, own)])
-            latest[name] = timeline.times[eventful], plain[EVENT][np.ix_(eventful, bordered, bordered)], means[:, own]
+            event_moments = plain[EVENT][np.ix_(eventful, bordered, bordered)]
+            at_event_times[name] = subjects.timeline.times[eventful], event_moments, means[:, own]
         return slopes
 
     fits = maximise(slopes_at, {name: np.zeros(len(chosen[name])) for name in specs})
-    return {
-        name: CoxModel(df.sparkSession, {term: terms[term] for term in spec.terms or terms}, fits[name], *latest[name])
-        for name, spec in specs.items()
-    }
+    models = {}
+    for name, spec in specs.items():
+        own_terms = {term: terms[term] for term in spec.terms or terms}
+        models[name] = CoxModel(df.sparkSession, own_terms, fits[name], *at_event_times[name])
+    return models
 
 
 def cox_model(df: DataFrame, duration: str, event: Column, terms: Terms, **options: object) -> CoxModel:

@@ -32,9 +32,10 @@ class WeibullModel:
         effects = [f"{quoted(f'beta_{name}')} * ({text})" for name, text in self.terms.items()]
         typical = F.exp(F.expr(" + ".join(["intercept", *effects])))
         return df.join(self.coefficients.drop("events", "converged"), self.stratum, "left").select(
-            *df.columns, "scale", typical.alias("typical_life"), (
-                typical * F.pow(math.log(2), "scale")
-            ).alias("median_life")
+            *df.columns,
+            "scale",
+            typical.alias("typical_life"),
+            (typical * F.pow(math.log(2), "scale")).alias("median_life"),
         )
 
 

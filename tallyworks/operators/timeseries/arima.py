@@ -115,9 +115,8 @@ class Arima:
     period: int = 1
     max_order: int = 3
     by_calendar: bool = False
-    schema: ClassVar[
-        str
-    ] = "forecast double, lo95 double, hi95 double, p int, d int, q int, aicc double, residual_p double"
+    schema: ClassVar[str] = """forecast double, lo95 double, hi95 double, p int, d int, q int, aicc double,
+                               residual_p double"""
 
     def __call__(self, days: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> Arrays | None:
         if self.by_calendar:

@@ -16,8 +16,8 @@ Result = TypeVar("Result")
 
 
 def task_count(spark: SparkSession) -> int:
-    """The session's shuffle width, but at least one task per core."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """One task per core, or the session's shuffle width if that has been set higher."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
