@@ -75,7 +75,8 @@ def churn_categorical_association(spark: SparkSession, data_dir: str) -> DataFra
 @job
 def two_sample_tests(spark: SparkSession, data_dir: str, expected_charge: float = 65) -> DataFrame:
     """Whether leavers (sample A) paid differently from stayers (B), by contract and internet service."""
-    rows, segment = labelled_accounts(spark, data_dir), ["contract", "internet_service"]
+    rows = labelled_accounts(spark, data_dir)
+    segment = ["contract", "internet_service"]
     samples = group_gap(rows, segment, "monthly_charges", F.col("churned")).where("n_a > 1 AND n_b > 1")
     tested = (
         samples.transform(t_test, "one", mu=expected_charge)

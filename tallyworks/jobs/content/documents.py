@@ -14,10 +14,10 @@ from tallyworks.operators.markup import Extract, html_extract
 from tallyworks.operators.ranking import sort_limit
 from tallyworks.operators.text import (
     STOP_WORDS,
+    frequent_stems,
     keyword_enrichment,
     term_frequency,
     text_features,
-    tokenize,
     word_counts,
     words_of,
 )
@@ -60,13 +60,12 @@ def text_term_frequency(
     stop_words: Sequence[str] = STOP_WORDS,
     top_n: int = 100,
 ) -> DataFrame:
-    """The most frequent stems of each language. Writes these ``terms``, and each document's ``document_terms``."""
+    """The most frequent stems of each language. Writes each document's counts of them as ``document_terms``."""
     out = Outputs(spark, "text_term_frequency", out_dir)
     documents = _documents(spark, data_dir).fillna("(missing)", ["lang"])
-    counts = materialize(tokenize(documents, ["doc_id", "lang"], words_of("text"), stop_words))
-    terms = out.table("terms", term_frequency(counts, ["lang"], top_n))
-    out.tables(document_terms=semi_join(counts, terms, ["lang", "term"]))
-    return terms
+    counts = materialize(word_counts(documents, ["doc_id", "lang"], words_of("text"), stop_words))
+    listed = out.table("document_terms", frequent_stems(counts, ["lang"], top_n))
+    return term_frequency(listed, ["lang"], top_n)
 
 
 @job

@@ -8,7 +8,7 @@ from tallyworks.jobs import job
 from tallyworks.jobs.fraud.detection import ANONYMISED, FEATURES, payments
 from tallyworks.operators.joins import stack
 from tallyworks.operators.models.sampling import class_weights, cv_folds, group_folds, rebalance, stratified_split
-from tallyworks.operators.models.synthetic import TwoClasses, edited_neighbours, near_miss, smote
+from tallyworks.operators.models.synthetic import TwoClasses, edited_neighbours, near_miss, smoothed_bootstrap, smote
 from tallyworks.operators.reshape import uncount
 from tallyworks.plans.lineage import materialize
 from tallyworks.sources.outputs import Outputs
@@ -58,6 +58,12 @@ def fraud_synthetic_oversample(
     return made.select("source_id", "copy", "neighbour_id", "fraction", "v1", "v2", "amount")
 
 
+@job
+def fraud_smoothed_bootstrap(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """All payments, and enough blurred copies of the fraudulent ones to balance the classes."""
+    return smoothed_bootstrap(_classes(spark, data_dir), ANONYMISED, seed)
+
+
 @job
 def fraud_neighbour_undersample(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fraud, and as many honest payments: those that lie nearest to it."""

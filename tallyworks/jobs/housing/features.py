@@ -6,13 +6,22 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numeric import logit, positive
 from tallyworks.functions.strings import clean_levels
 from tallyworks.jobs import job
-from tallyworks.jobs.housing.inputs import GRADES, KNOWN_FRONTAGE, homes
+from tallyworks.jobs.housing.inputs import CORE_ATTRIBUTES, GRADES, KNOWN_FRONTAGE, homes
 from tallyworks.operators.aggregates import quantiles
 from tallyworks.operators.features.cleaning import Derive, Impute
-from tallyworks.operators.features.encodings import HashEncode, LabelEncode, LumpRare, MultiHot, TargetEncode
-from tallyworks.operators.features.imputation import impute_knn
+from tallyworks.operators.features.encodings import (
+    HashEncode,
+    LabelEncode,
+    LumpRare,
+    MultiHot,
+    TargetEncode,
+    target_encode_out_of_fold,
+)
+from tallyworks.operators.features.imputation import impute_knn, impute_predicted
 from tallyworks.operators.features.recipe import Recipe
 from tallyworks.operators.features.transforms import Interactions, LogSkewed, Scale, SplineBasis, YeoJohnson
+from tallyworks.operators.models.learners import random_forest
+from tallyworks.operators.models.sampling import cv_folds
 from tallyworks.operators.ranking import rank_rows
 from tallyworks.operators.reshape import derive
 from tallyworks.sources.outputs import Outputs
@@ -99,3 +108,19 @@ def house_neighbour_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = ["lot_frontage", "sale_price"]
     rows = derive(homes(spark, data_dir), across=targets, function=positive)
     return impute_knn(rows, "home_id", targets, ["lot_area", "gr_liv_area", "overall_qual", "year_built"])
+
+
+@job
+def house_frontage_bagging(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Every home's lot frontage, estimated by bagged trees on its other attributes where it is missing."""
+    rows = homes(spark, data_dir).selectExpr("home_id", *CORE_ATTRIBUTES, f"{KNOWN_FRONTAGE} AS frontage")
+    marked = rows.withColumn("estimated", F.isnull("frontage"))
+    bagging = random_forest("regress", trees=25, mtry="all", min_leaf=5, seed=seed)
+    return impute_predicted(marked, "home_id", "frontage", Recipe(CORE_ATTRIBUTES), bagging).drop(*CORE_ATTRIBUTES)
+
+
+@job
+def neighborhood_price_levels(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each home's neighbourhood as a shrunken mean log price from other folds, so that it is safe to train on."""
+    rows = homes(spark, data_dir).select("home_id", "y", clean_levels("neighborhood").alias("level"))
+    return target_encode_out_of_fold(cv_folds(rows, "home_id", 5, seed=seed), "level", "y", "fold").drop("y")

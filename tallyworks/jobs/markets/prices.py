@@ -8,7 +8,7 @@ from tallyworks.operators.joins import stack
 from tallyworks.operators.reshape import pivot_longer
 from tallyworks.operators.timeseries.arima import Arima
 from tallyworks.operators.timeseries.forecasting import accuracy_measures, forecast, hold_out
-from tallyworks.operators.timeseries.resampling import interpolate, pad_by_time
+from tallyworks.operators.timeseries.resampling import index_summary, interpolate, pad_by_time
 from tallyworks.operators.timeseries.structure import series_tests
 from tallyworks.operators.windows import (
     Series,
@@ -48,6 +48,12 @@ def stock_period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_returns(price_series(spark, data_dir), PRICES, ["month", "quarter", "year"])
 
 
+@job
+def stock_index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each stock's prices start and end, how many there are, and the usual number of days between them."""
+    return index_summary(price_series(spark, data_dir), PRICES)
+
+
 @job
 def stock_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's price on every calendar day: carried forward, carried back and interpolated."""

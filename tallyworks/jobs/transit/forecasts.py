@@ -39,6 +39,7 @@ HORIZON = 12 * WEEK
 QUARTER = 92
 BACKTESTED_MODELS = {"moving_average": MovingAverage(QUARTER), "trend_season": CalendarRegression(["weekday"])}
 ROLLING_FORTNIGHTS = SplitPlan(FOLDS, FORTNIGHT)
+WEEKLY_ARIMA = Arima((1, 0, 1), seasonal=(0, 1, 1), period=WEEK, by_calendar=True)
 BLEND_WEIGHTS = {"arima": 4, "elastic": 6, "forest": 4, "boosted": 6}
 
 
@@ -76,10 +77,19 @@ def forecast_additive_components(spark: SparkSession, data_dir: str) -> DataFram
     return forecast(held_out, RIDES, Additive(), min_history=365).drop("rides")
 
 
+@job
+def forecast_boosted_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's last twelve weeks by a weekly ARIMA, with boosted trees for what the calendar adds to it."""
+    held_out = hold_out(station_series(spark, data_dir), RIDES, HORIZON)
+    fitted = materialize(forecast(held_out, RIDES, Several({"arima": WEEKLY_ARIMA}), 180, with_history=True))
+    corrected = forecast_pooled(fitted, RIDES, "arima", boosted_trees("regress", trees=6, rate=0.2))
+    return fitted.join(corrected, [*RIDES.keys, RIDES.date]).drop("rides")
+
+
 def _ensemble(frame: DataFrame) -> DataFrame:
     """Two models of each station alone, and two that correct a station's own base with trees shared by all."""
     per_station = Several({
-        "arima": Arima((1, 0, 1), seasonal=(0, 1, 1), period=WEEK, by_calendar=True),
+        "arima": WEEKLY_ARIMA,
         "elastic": CalendarRegression(penalty=0.005),
         "forest_base": CalendarRegression(seasons=()),
         "boosted_base": Additive(),

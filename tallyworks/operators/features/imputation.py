@@ -102,7 +102,8 @@ def _borrow(rows: pa.Table, column: str, k: int) -> pa.Table:
     """Give each gap of a range the value of its ``_pick``-th nearest donor by prediction."""
     rows = rows.sort_by("_predicted")
     predicted, is_donor, values = (rows[name].to_numpy().copy() for name in ("_predicted", "_donor", column))
-    offers, wanted = np.pad(predicted[is_donor], k, constant_values=(-np.inf, np.inf)), predicted[~is_donor]
+    offers = np.pad(predicted[is_donor], k, constant_values=(-np.inf, np.inf))
+    wanted = predicted[~is_donor]
     around = np.searchsorted(offers, wanted)[:, None] + np.arange(-k, k)
     by_distance = np.take_along_axis(around, np.abs(offers[around] - wanted[:, None]).argsort(axis=1), axis=1)
     chosen = by_distance[np.arange(len(wanted)), rows["_pick"].to_numpy()[~is_donor] - 1]

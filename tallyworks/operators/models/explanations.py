@@ -20,7 +20,7 @@ from tallyworks.functions.stats import weighted_mean
 from tallyworks.operators.reshape import cross_grid
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
-from tallyworks.plans.parallel import spread
+from tallyworks.plans.parallel import spread, widen
 from tallyworks.plans.quantiles import cumulative_counts, quantile_of, value_counts
 
 Model = Callable[[DataFrame], DataFrame]
@@ -111,7 +111,7 @@ def _worths(
     own, other = ([f"_{side}_{name}" for name in features] for side in ("own", "other"))
     sample = df.orderBy(random_key(seed, identity)).limit(background).select(*features)
     donors = _masked(sample, features, ~masks, "_other_").groupBy("_mask", *other).agg(F.count("*").alias("_rows"))
-    asked = _masked(materialize(df.select(*features).distinct()), features, masks, "_own_")
+    asked = _masked(widen(materialize(df.select(*features).distinct()), *features), features, masks, "_own_")
     questions = spread(asked.select("_mask", *own).distinct(), "_mask", *own)
     blended = questions.join(F.broadcast(donors), "_mask").withColumns(dict(zip(features, map(F.coalesce, own, other))))
     answers = model(blended).groupBy("_mask", *own).agg(weighted_mean("prediction", "_rows").alias("_worth"))

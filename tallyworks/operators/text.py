@@ -11,7 +11,9 @@ from tallyworks.functions.columns import ColumnOrName
 from tallyworks.functions.distributions import SMALLEST_P, evaluate
 from tallyworks.functions.stemming import stem
 from tallyworks.operators.inference.pairwise import adjust_p_values
+from tallyworks.operators.joins import semi_join
 from tallyworks.operators.ranking import top_k
+from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import spread
 
@@ -29,26 +31,38 @@ def words_of(text: ColumnOrName, strip_tags: bool = True, pattern: str = LETTER_
     return F.regexp_extract_all(F.lower(plain), F.lit(pattern), 0)
 
 
-def word_counts(df: DataFrame, keys: Sequence[str], words: Column) -> DataFrame:
+def word_counts(df: DataFrame, keys: Sequence[str], words: Column, stop_words: Sequence[str] = ()) -> DataFrame:
     """The ``occurrences`` of each ``term`` in each document, where ``keys`` identify and describe a document."""
-    tokens = df.select(*keys, F.explode(words).alias("term"))
+    tokens = df.select(*keys, F.explode(words).alias("term")).where(~F.col("term").isin(list(stop_words)))
     return tokens.groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
 
 
-def tokenize(
-    df: DataFrame, keys: Sequence[str], words: Column, stop_words: Sequence[str] = (), stemmed: bool = True
-) -> DataFrame:
-    """``word_counts`` without the stop words, merged by stem. Only the distinct vocabulary passes through Python."""
-    counts = word_counts(df, keys, words).where(~F.col("term").isin(list(stop_words)))
-    if not stemmed:
-        return counts
-    counts = materialize(counts)
-    vocabulary = spread(counts.select("term").distinct(), "term")
-    changed = materialize(vocabulary.withColumn("_stem", stem("term"))).where("_stem != term")
-    merged = counts.join(changed, "term", "left").groupBy(*keys, F.coalesce("_stem", "term").alias("term"))
+def _merge_by_stem(counts: DataFrame, stems: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add up the terms that have the same ``_stem``, dropping those that ``stems`` does not list."""
+    keys = [name for name in counts.columns if name not in ("term", "occurrences")]
+    merged = attach(counts, stems, on, "inner").groupBy(*keys, F.col("_stem").alias("term"))
     return merged.agg(F.sum("occurrences").alias("occurrences"))
 
 
+def tokenize(df: DataFrame, keys: Sequence[str], words: Column, stop_words: Sequence[str] = ()) -> DataFrame:
+    """``word_counts`` merged by stem. Only the distinct vocabulary passes through Python."""
+    counts = materialize(word_counts(df, keys, words, stop_words))
+    vocabulary = spread(counts.select("term").distinct(), "term")
+    return _merge_by_stem(counts, materialize(vocabulary.withColumn("_stem", stem("term"))), ["term"])
+
+
+def frequent_stems(counts: DataFrame, groups: Sequence[str], top_n: int) -> DataFrame:
+    """``word_counts`` merged by stem, for only the ``top_n`` stems of each group of documents.
+
+    The stems are chosen on the vocabulary, so of the documents' rows only those that are kept are ever shuffled.
+    """
+    vocabulary = spread(counts.groupBy(*groups, "term").agg(F.sum("occurrences").alias("_uses")), "term")
+    stemmed = materialize(vocabulary.withColumn("_stem", stem("term")))
+    totals = stemmed.groupBy(*groups, "_stem").agg(F.sum("_uses").alias("_uses"))
+    listed = semi_join(stemmed, top_k(totals, groups, ["-_uses", "_stem"], top_n), [*groups, "_stem"])
+    return _merge_by_stem(counts, materialize(listed.drop("_uses")), [*groups, "term"])
+
+
 def term_frequency(counts: DataFrame, keys: Sequence[str], top_n: int, by: str = "occurrences") -> DataFrame:
     """The ``top_n`` terms of each group of documents, by their ``occurrences`` or their number of ``documents``."""
     totals = counts.groupBy(*keys, "term").agg(

@@ -42,7 +42,8 @@ def _search(queries: pa.Table | pa.RecordBatch, donors: pa.Table, k: int) -> dic
     # Times a centred query with a 1 appended, this gives the squared distances less the query's own squared length.
     lifted = np.column_stack([-2 * (theirs - centre), ((theirs - centre) ** 2).sum(axis=1)]).T
     strips = np.arange(0, len(theirs), max(1, len(theirs) // (8 * k)))
-    found, block_rows = [], max(1, DISTANCES_PER_BLOCK // len(theirs))
+    found = []
+    block_rows = max(1, DISTANCES_PER_BLOCK // len(theirs))
     for start in range(0, len(ours), block_rows):
         block = ours[start : start + block_rows] - centre
         rough = np.column_stack([block, np.ones(len(block))]) @ lifted

@@ -1,16 +1,17 @@
 """Reading arriving files, running a stream from its checkpoint, and keeping a keyed table up to date."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from tallyworks.operators.joins import stack
 from tallyworks.operators.reshape import dedupe
 from tallyworks.plans.bounded import local_table
-from tallyworks.sources.shards import exists
+from tallyworks.sources.shards import exists, list_shards, read_sharded
 
 
 def arriving_files(
@@ -34,24 +35,31 @@ class KeyedTable:
     """A Parquet table that takes upserts. Each batch adds a folder of changed rows, and a key's latest row counts.
 
     Stored rows are never rewritten, so a stop at any point loses nothing, and a batch that is run again after a stop
-    replaces only its own folder.
+    replaces only its own folder. Every ``compact_every`` batches a folder gets all current rows, and reads skip the
+    folders before it, so their cost does not grow with the age of the stream.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    compact_every: int = 50
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store one batch's new and changed rows. The signature suits ``foreachBatch``."""
-        changes.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        rows = changes.to(StructType.fromDDL(self.schema))
+        if batch and batch % self.compact_every == 0:
+            versions = stack("is_new", {True: rows, False: self.read(before=batch)})
+            rows = dedupe(versions, self.keys, ["-is_new"]).drop("is_new")
+        rows.write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or those as they were before a batch."""
-        if not exists(self.spark, self.path):
+        batches = sorted(batch for batch in map(int, list_shards(self.spark, self.path, "batch")) if batch < before)
+        if batches and not exists(self.spark, f"{self.path}/batch={batches[-1]}/_SUCCESS"):
+            batches.pop()
+        if not batches:
             return local_table(self.spark, [], self.schema)
-        stored = StructType([*StructType.fromDDL(self.schema), StructField("batch", LongType())])
-        versions = self.spark.read.schema(stored).parquet(self.path)
-        if before is not None:
-            versions = versions.where(F.col("batch") < before)
+        whole = max((batch for batch in batches if batch % self.compact_every == 0), default=0)
+        versions = read_sharded(self.spark, self.path, f"{self.schema}, batch bigint", "batch", whole, batches[-1])
         return dedupe(versions, self.keys, ["-batch"]).drop("batch")

@@ -66,6 +66,14 @@ def test_leaderboard_ranks_eight_families_and_tests_them_against_the_winner(run)
     assert (run.out_dir / "model").exists()
 
 
+@runs(models.churn_elastic_net_search)
+def test_penalised_models_rank_held_out_accounts_well(run):
+    trials = run.rows()
+    assert len(trials.drop_duplicates(["mix", "penalty"])) == 4
+    assert trials.mean_auc.min() >= 0.7
+    assert list(trials.mean_auc[trials.best]) == [trials.mean_auc.max()]
+
+
 @runs(models.churn_train_score)
 def test_trained_model_finds_churn_in_held_out_accounts(run, spark):
     scores = run.rows()

@@ -121,3 +121,15 @@ def test_editing_drops_just_the_outvoted_honest_payments(run):
         distances[row] = np.inf
         kept.append(fraud[row] == 1 or fraud[np.argpartition(distances, 3)[:3]].sum() < 2)
     assert_same_rows(run.table, payments[kept][["txn_id", "is_fraud"]])
+
+
+@runs(balancing.fraud_smoothed_bootstrap)
+def test_added_copies_are_blurred_by_the_kernel_of_their_class(run):
+    payments, result = run.sql(PAYMENTS), run.rows()
+    assert result.is_fraud.mean() == 0.5
+    assert_same_rows(result[result["copy"] == 1], payments)
+    fraud = payments[payments.is_fraud == 1].set_index("txn_id")[V]
+    added = result[result["copy"] > 1]
+    widths = fraud.std().to_numpy() * (4 / (30 * len(fraud))) ** (1 / 32)
+    noise = (added[V].to_numpy() - fraud.loc[added.txn_id].to_numpy()) / widths
+    assert (noise.mean(), noise.std()) == pytest.approx((0, 1), abs=0.03)

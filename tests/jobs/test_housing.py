@@ -269,3 +269,25 @@ def test_each_interaction_is_tested_against_the_main_effects(run):
         (plain / rss(homes.y, design(terms[[*ATTRIBUTES, term]])) - 1) * (len(homes) - 11) for term in terms.columns[9:]
     ]
     assert_same_rows(run.table, pd.DataFrame({"term": terms.columns[9:], "f_value": f}), atol=1e-7)
+
+
+@runs(features.house_frontage_bagging)
+def test_estimated_frontages_follow_the_lot_as_known_ones_do(run):
+    result = run.rows().merge(run.sql("FROM homes"))
+    known = result[~result.estimated]
+    estimated = result[result.estimated]
+    assert (result.estimated == ~(result.lot_frontage > 0)).all()
+    assert (known.frontage == known.lot_frontage).all()
+    assert estimated.frontage.between(known.frontage.min(), known.frontage.max()).all()
+    links = [part.frontage.rank().corr(part.lot_area.rank()) for part in (estimated, known)]
+    assert links[0] > links[1] - 0.05
+
+
+@runs(features.neighborhood_price_levels)
+def test_price_levels_come_only_from_other_folds(run):
+    result = run.rows().merge(run.sql(SOLD)[["home_id", "y"]], how="left")
+    assert len(result) == len(run.sql("FROM homes"))
+    for (level, fold), rates in result.groupby(["level", "fold"]).level_rate:
+        others = result[result.fold != fold]
+        own = others.y[others.level == level]
+        assert np.allclose(rates, (own.sum() + 20 * others.y.mean()) / (own.count() + 20), rtol=1e-9)

@@ -64,6 +64,13 @@ def test_every_model_and_blend_beats_the_moving_average(run):
     assert set(run.output("forecasts").dropna().groupby("station_id").size()) == {84}
 
 
+@runs(forecasts.forecast_boosted_arima)
+def test_boosted_arima_beats_the_moving_average(run):
+    result, holdout = run.rows(), holdout_with_baseline(run, 180)
+    assert_same_rows(result, holdout.drop(columns="baseline"))
+    assert (result.forecast - result.actual).abs().mean(skipna=False) < (holdout.baseline - holdout.actual).abs().mean()
+
+
 @runs(forecasts.forecast_additive_components)
 def test_components_add_up_and_beat_the_moving_average(run):
     result = run.rows("entry_date")

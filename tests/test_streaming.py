@@ -73,3 +73,13 @@ def test_streamed_scores_equal_batch_scores_across_restarts(spark, tmp_path):
         scores = score_arriving_accounts(spark, deliver(tmp_path / "in", "subscribers", delivery), out, out)
     at_once = FittedRecipe.load(spark, f"{out}/scorecard").transform(load(spark, data_dir, "subscribers"))
     assert_same_rows(scores, at_once.select("account_id", "p_churn"))
+
+
+def test_a_keyed_table_is_read_from_its_latest_compacted_batch_on(spark, table, tmp_path):
+    store = KeyedTable(spark, str(tmp_path), "key string, x int", ["key"], compact_every=2)
+    for batch, key in enumerate("abac"):
+        store.upsert(table(store.schema, [(key, batch)]), batch)
+    # A corrupted file, made up for the test: opening its batch would fail.
+    (tmp_path / "batch=1" / "broken.parquet").write_text("not Parquet")
+    assert rows(store.read()) == [("a", 2), ("b", 1), ("c", 3)]
+    assert rows(store.read(before=1)) == [("a", 0)]
