@@ -42,12 +42,14 @@ class _Vectors(NamedTuple):
         if self.distinct < 2:
             return None
         learner = KMeans(featuresCol=column, predictionCol="_cluster", k=min(k, self.distinct), seed=seed, **effort)
+        # Far outliers can use up MLlib's two usual seeding steps. It then gives too few centres, or fails on an index.
         try:
-            return learner.fit(self.rows)
+            model = learner.fit(self.rows)
+            if len(model.clusterCenters()) == learner.getK():
+                return model
         except Py4JJavaError as error:
             if "ArrayIndexOutOfBounds" not in str(error):
                 raise
-        # MLlib fails if its seeding finds too few candidates, as when far outliers use up its two usual steps.
         return learner.setInitSteps(PATIENT_SEEDING_STEPS).fit(self.rows)
 
 

@@ -28,7 +28,7 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, and with ``keep_ties`` all that tie with the last of them.
 
-    Spark applies the limit in every task before the shuffle, so a hot group never gathers whole.
+    For a ``k`` up to 1,000, Spark applies the limit in every task before the shuffle, so no hot group gathers whole.
     """
     ordering, name = sort_order(order), position or "_position"
     if not keys:

@@ -11,7 +11,12 @@ from tallyworks.session import build_session
 from tests.made_up import write_made_up_tables
 from tests.support import MADE_UP, Run, data_folder
 
-CONCURRENT_JOBS = 5
+CONCURRENT_JOBS = 4
+
+
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put the tests that wait for a job last, so that the jobs finish while the other tests run."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +50,7 @@ def scattered_table(spark: SparkSession) -> Callable[..., DataFrame]:
     return lambda schema, rows=(): local_table(session, rows, schema)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_runs(
     request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
 ) -> Iterator[dict[tuple, Future]]:

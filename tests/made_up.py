@@ -237,7 +237,7 @@ class Maker:
             time = self.pick([
                 "2/30/2024 8:00:00", "3/9/2024 24:00:00", "3/9/24 8:00:00"
             ]) if self.chance(0.03) else time
-            product = self.pick(["A", "A", " B ", "c/d", "STEADY", ""])
+            product = self.pick(["A", "A", " B ", "c/dé", "STEADY", ""])
             reading = 90.0 if product == "STEADY" else self.noisy(95 + 1.5 * (" 3:" in time), 1 + 3 * self.chance(0.03))
             reading = self.pick(["ERR", "NaN", "1e3", "5.", "-400.5"]) if self.chance(0.05) else reading
             lines.append(",".join([f"U{number}", "R", product, "early", "L", time, *["1"] * 58, "9470", f" {reading}"]))
