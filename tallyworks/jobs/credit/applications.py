@@ -104,7 +104,7 @@ def credit_default_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _outside_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Known outcomes beside the second outside credit score, turned round so that higher is riskier."""
+    """Known outcomes beside the second outside credit score, reversed so that higher is riskier."""
     rated = load(spark, data_dir, "loan_applications").where("defaulted IN (0, 1) AND ext_source_2 IS NOT NULL")
     return rated.selectExpr("defaulted = 1 AS bad", "round(1 - ext_source_2, 6) AS score")
 
