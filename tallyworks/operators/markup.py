@@ -107,6 +107,7 @@ def html_extract(df: DataFrame, keys: Sequence[str], column: str, kinds: Mapping
         return pages.map(lambda page: _extract(page or "", wanted))
 
     by_kind = F.map_from_arrays(F.lit(list(kinds)), extract(column))
-    lists = df.select(*keys, by_kind.alias("_found")).select(*keys, F.explode("_found").alias("kind", "_values"))
+    # For a plain explode Spark would add a filter on the map's size, and read every page a second time for it.
+    lists = df.select(*keys, by_kind.alias("_found")).select(*keys, F.explode_outer("_found").alias("kind", "_values"))
     values = lists.select(*keys, "kind", F.posexplode("_values").alias("position", "content"))
     return values.withColumn("position", F.col("position") + 1)

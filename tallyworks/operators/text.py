@@ -31,10 +31,15 @@ def words_of(text: ColumnOrName, strip_tags: bool = True, pattern: str = LETTER_
     return F.regexp_extract_all(F.lower(plain), F.lit(pattern), 0)
 
 
-def word_counts(df: DataFrame, keys: Sequence[str], words: Column, stop_words: Sequence[str] = ()) -> DataFrame:
-    """The ``occurrences`` of each ``term`` in each document, where ``keys`` identify and describe a document."""
-    tokens = df.select(*keys, F.explode(words).alias("term")).where(~F.col("term").isin(list(stop_words)))
-    return tokens.groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
+def word_uses(df: DataFrame, keys: Sequence[str], words: ColumnOrName, stop_words: Sequence[str] = ()) -> DataFrame:
+    """A row with 1 as ``occurrences`` for every use of a ``term``. ``keys`` identify and describe a document."""
+    uses = df.select(*keys, F.explode(words).alias("term"), F.lit(1).alias("occurrences"))
+    return uses.where(~F.col("term").isin(list(stop_words)))
+
+
+def word_counts(df: DataFrame, keys: Sequence[str], words: ColumnOrName, stop_words: Sequence[str] = ()) -> DataFrame:
+    """``word_uses`` added up to one row per document and term."""
+    return word_uses(df, keys, words, stop_words).groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
 
 
 def _merge_by_stem(counts: DataFrame, stems: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -52,7 +57,7 @@ def tokenize(df: DataFrame, keys: Sequence[str], words: Column, stop_words: Sequ
 
 
 def frequent_stems(counts: DataFrame, groups: Sequence[str], top_n: int) -> DataFrame:
-    """``word_counts`` merged by stem, for only the ``top_n`` stems of each group of documents.
+    """``word_uses`` or ``word_counts`` merged by stem, for only the ``top_n`` stems of each group of documents.
 
     The stems are chosen on the vocabulary, so of the documents' rows only those that are kept are ever shuffled.
     """
