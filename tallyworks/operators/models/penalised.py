@@ -14,6 +14,21 @@ from tallyworks.plans.moments import RANK_TOLERANCE, Moments
 MAX_SWEEPS = 10_000
 
 
+def _jump(slopes: np.ndarray, curvature: np.ndarray, pull: np.ndarray, keep_signs: bool) -> np.ndarray:
+    """Move to the minimum of a quadratic with the given downhill ``pull``, stopping where a slope would change sign.
+
+    Collinear terms can leave a pull that no curvature resists. That is followed until one of the slopes reaches 0.
+    """
+    step = np.linalg.lstsq(curvature, pull, rcond=RANK_TOLERANCE)[0]
+    if not keep_signs:
+        return slopes + step
+    unresisted = pull - curvature @ step
+    is_flat = np.abs(unresisted).max(initial=0) > 1e-9 and (unresisted * slopes < 0).any()
+    step = unresisted if is_flat else step
+    shrinking = step * slopes < 0
+    return slopes + step * (-slopes[shrinking] / step[shrinking]).min(initial=np.inf if is_flat else 1)
+
+
 def solve_elastic_net(products: np.ndarray, cross: np.ndarray, penalty: float, mix: float) -> np.ndarray:
     """Minimise ``b' products b / 2 - cross' b + penalty (mix |b| + (1 - mix) b' b / 2)``.
 
@@ -30,9 +45,8 @@ def solve_elastic_net(products: np.ndarray, cross: np.ndarray, penalty: float, m
         if np.abs(slopes - before).max(initial=0) <= 1e-11 * np.abs(cross).max(initial=0):
             break
         used = slopes != 0
-        exact = np.linalg.lstsq(curvature[np.ix_(used, used)], (cross - threshold * np.sign(slopes))[used])[0]
-        if not threshold or (exact * slopes[used] > 0).all():
-            slopes[used] = exact
+        pulls = cross - curvature @ slopes - threshold * np.sign(slopes)
+        slopes[used] = _jump(slopes[used], curvature[np.ix_(used, used)], pulls[used], keep_signs=threshold > 0)
     return slopes
 
 

@@ -10,6 +10,7 @@ from tallyworks.operators.markup import Extract, html_extract
 from tallyworks.operators.models import explanations, learners, metrics, sampling, synthetic
 from tallyworks.operators.models.clustering import hierarchical_clusters, kmeans
 from tallyworks.operators.models.folded import FoldedMoments
+from tallyworks.operators.models.penalised import solve_elastic_net
 from tallyworks.operators.models.subsets import hinge_regression, hinge_terms
 from tallyworks.operators.models.training import train
 from tests.support import frame, rows
@@ -140,6 +141,21 @@ def test_merging_finds_well_separated_groups(spark, linkage):
     assert groups.cluster_2[0] == groups.cluster_2[1] != groups.cluster_2[2]
 
 
+@pytest.mark.parametrize("mix", [0, 0.5, 1])
+@pytest.mark.parametrize("size", [8, 500])
+def test_elastic_net_reaches_its_minimum_with_collinear_terms(mix, size):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(size, 20))
+    x[:, 1], x[:, 4], x[:, 6] = x[:, 0], x[:, 2] + x[:, 3], x[:, 5] + 0.01 * x[:, 6]
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    y = x[:, :6].sum(axis=1) + rng.normal(size=size)
+    for penalty in np.logspace(0, -4, 21):
+        slopes = solve_elastic_net(x.T @ x / size, x.T @ y / size, penalty, mix)
+        pull = x.T @ (y - x @ slopes) / size - penalty * (1 - mix) * slopes
+        assert np.allclose(pull[slopes != 0], penalty * mix * np.sign(slopes[slopes != 0]), atol=1e-9)
+        assert np.abs(pull).max() <= penalty * mix + 1e-9
+
+
 def test_hinges_find_a_bend_and_an_interaction(spark):
     df = spark.range(441).selectExpr(
         "id", "id % 21 AS a", "id div 21 AS b", "abs(a - 10) + greatest(a - 10, 0) * greatest(b - 10, 0) AS y"
