@@ -1,0 +1,166 @@
+"""Finding credentials in text with built-in functions alone: no Python runs on the executors, and nothing is shuffled.
+
+Three patterns find secrets of a known form. Beyond those, every long token of a character class is a candidate. A
+window slides over it while its character counts and its Shannon entropy are updated for the one character that
+enters and the one that leaves. A token with a window that looks random is a secret, unless the allow-list explains it.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.functions.columns import any_of
+from tallyworks.llm.columns import let, unused_name, whole_text
+from tallyworks.llm.spans import locate, reached_before, replace_spans
+
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+SHORTEST_ASSIGNED = 12
+ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
+HEX_STRING = r"[0-9a-f]{16,}"
+PATTERN_KINDS = ("assign", "access", "hex")
+
+
+@dataclass(frozen=True)
+class CharacterClass:
+    """Tokens of ``alphabet`` are secrets if some ``window`` of them has ``min_bits`` of entropy per character."""
+
+    name: str
+    alphabet: str
+    window: int
+    min_bits: float
+
+    @property
+    def candidate(self) -> str:
+        """The pattern of tokens that hold at least one window."""
+        escaped = "".join(f"\\x{{{ord(character):x}}}" for character in self.alphabet)
+        return f"[{escaped}]{{{self.window},}}"
+
+
+# Twenty random characters have about 3.4 bits each in hexadecimal, and about 4.0 in Base64.
+CHARACTER_CLASSES = (
+    CharacterClass("hex", "0123456789abcdefABCDEF", 20, 3.0),
+    CharacterClass("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 20, 3.8),
+)
+
+# Tokens that look random and are harmless.
+ALLOW_LIST = {
+    "number": r"^[0-9]+$",
+    "word, identifier or path": r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[0-9]++|[+/_-]++(?:[A-Za-z](?![A-Za-z]))?)++$",
+    "UUID": r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
+    "integrity hash": r"^sha(?:1|256|384|512)-",
+    "placeholder": r"(?i)example|placeholder|changeme|redacted|dummy|x{6}",
+    "alphabet": r"(?i)abcdefgh|01234567|qwertyui",
+}
+
+
+def _weight(count: Column) -> Column:
+    return count * F.log2(F.greatest(count, F.lit(1)))
+
+
+def _counted(state: Column, symbol: Column, change: int) -> Column:
+    """The counts, and their sum of ``count * log2(count)``, after one symbol has entered or left the window."""
+    before = F.get(state["counts"], symbol)
+    counts = F.transform(state["counts"], lambda count, index: F.when(index == symbol, count + change).otherwise(count))
+    weight = state["weight"] - _weight(before) + _weight(before + change)
+    return F.struct(counts.alias("counts"), weight.alias("weight"), state["peak"].alias("peak"))
+
+
+def peak_entropy(token: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
+    """The highest entropy of any window of a token, in bits per character. The scan rests once it has ``enough``."""
+    window = characters.window
+
+    def measured(state: Column) -> Column:
+        return state.withField("peak", F.greatest(state["peak"], math.log2(window) - state["weight"] / window))
+
+    def scan(symbols: Column) -> Column:
+        def step(state: Column, position: Column) -> Column:
+            entered = _counted(state, F.get(symbols, position), 1)
+            oldest = F.get(symbols, position - (window - 1))
+            slid = let(let(entered, measured), lambda full: _counted(full, oldest, -1))
+            return F.when(state["peak"] >= enough, state).when(position < window - 1, entered).otherwise(slid)
+
+        nothing = F.array_repeat(F.lit(0), len(characters.alphabet))
+        empty = F.struct(nothing.alias("counts"), F.lit(0.0).alias("weight"), F.lit(0.0).alias("peak"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["peak"]
+
+    def place(character: Column) -> Column:
+        return F.position(character, F.lit(characters.alphabet)) - 1
+
+    return let(F.transform(F.split(token, ""), place), scan)
+
+
+def _labelled(matches: Column, kind: str, rank: int) -> Column:
+    """Spans that sort by their start and then by ``rank``."""
+
+    def label(match: Column) -> Column:
+        start, end = match["start"].alias("start"), match["end"].alias("end")
+        return F.struct(start, F.lit(rank).alias("rank"), end, F.lit(kind).alias("kind"))
+
+    return F.transform(matches, label)
+
+
+def _pattern_matches(text: Column) -> list[Column]:
+    def long_enough(match: Column) -> Column:
+        return F.length(F.regexp_extract(match["value"], ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED
+
+    return [F.filter(locate(text, ASSIGNMENT), long_enough), locate(text, ACCESS_KEY), locate(text, HEX_STRING)]
+
+
+def _random_tokens(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    def is_secret(match: Column) -> Column:
+        allowed = any_of(match["value"].rlike(pattern) for pattern in allow_list)
+        return ~allowed & (peak_entropy(match["value"], characters, characters.min_bits) >= characters.min_bits)
+
+    return F.filter(locate(text, characters.candidate), is_secret)
+
+
+def _without_covered_tokens(spans: Column) -> Column:
+    def keep(reached: Column) -> Column:
+        return F.filter(spans, lambda span, i: (span["rank"] < len(PATTERN_KINDS)) | (span["end"] > F.get(reached, i)))
+
+    def public(span: Column) -> Column:
+        return F.struct(*[span[field].alias(field) for field in ("kind", "start", "end")])
+
+    return F.transform(let(reached_before(spans), keep), public)
+
+
+def secret_spans(
+    text: Column,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = tuple(ALLOW_LIST.values()),
+) -> Column:
+    """The ``(kind, start, end)`` spans of the secrets in a non-null text, by start and then in the order of kinds.
+
+    The kinds are ``assign``, ``access``, ``hex``, and ``entropy_<class>`` for a random token that no earlier span
+    covers. The allow-list holds regular expressions, and suppresses only random tokens.
+    """
+    found = dict(zip(PATTERN_KINDS, _pattern_matches(text)))
+    found |= {f"entropy_{each.name}": _random_tokens(text, each, allow_list) for each in classes}
+    labelled = [_labelled(matches, kind, rank) for rank, (kind, matches) in enumerate(found.items())]
+    return let(F.sort_array(F.concat(*labelled)), _without_covered_tokens)
+
+
+def find_secrets(docs: DataFrame, **options: Sequence) -> DataFrame:
+    """Add the ``secret_spans`` of each whole ``text`` as ``spans``. Null and empty texts have none."""
+    return docs.withColumn("spans", secret_spans(whole_text(), **options))
+
+
+def redact_secrets(
+    docs: DataFrame, replacement: str = "[REDACTED]", length_column: str | None = None, **options: Sequence
+) -> DataFrame:
+    """Replace every secret in ``text``. All rows stay, and one whose text is null or has no secret is left as it is.
+
+    Where a text changes, its new length is put in ``length_column`` if the table has such a column.
+    """
+    name = unused_name(docs, "redacted")
+
+    def redacted(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, replace_spans(whole_text(), spans, replacement))
+
+    changes = {"text": F.coalesce(name, "text")}
+    if length_column in docs.columns:
+        changes[length_column] = F.coalesce(F.length(name).cast(docs.schema[length_column].dataType), length_column)
+    return docs.withColumn(name, let(secret_spans(whole_text(), **options), redacted)).withColumns(changes).drop(name)
