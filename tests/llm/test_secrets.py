@@ -1,0 +1,86 @@
+"""Secret scans. Every credential here is made up for the test."""
+
+import math
+import random
+import re
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from tallyworks.llm.jobs import document_secrets
+from tallyworks.llm.secrets import CHARACTER_CLASSES, find_secrets, peak_entropy, redact_secrets
+from tests.llm import corpus
+from tests.llm.corpus import ODD_TEXTS, TEXTS, prose
+from tests.support import SAMPLE, data_folder, rows
+
+RANDOM_TOKEN = "q7Zx0/LmT4vB9+kWc2RyH8sJd5NfG1uPa6EoX3iV"
+PATTERNS = {
+    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "access": (r"AKIA[A-Z0-9]+", 0, 18),
+    "hex": (r"[0-9a-f]+", 0, 16),
+}
+
+
+def brute_force(text: str | None) -> tuple:
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, group, shortest) in PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= shortest
+    ]
+    return corpus.span_digest(spans, list(PATTERNS))
+
+
+def entropy(window: str) -> float:
+    return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
+
+@pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.name)
+def test_incremental_entropy_equals_recounting(table, characters):
+    rng, window = random.Random(0), characters.window
+    tokens = ["".join(rng.choices(characters.alphabet[: rng.randint(1, 66)], k=window + more)) for more in range(40)]
+    peaks = table("token string", zip(tokens)).select(peak_entropy(F.col("token"), characters)).collect()
+    expected = [max(entropy(token[at : at + window]) for at in range(len(token) - window + 1)) for token in tokens]
+    assert [row[0] for row in peaks] == pytest.approx(expected, abs=1e-9)
+
+
+def test_pattern_spans_match_brute_force(spark, tmp_path):
+    rng = random.Random(1)
+    pieces = "token ToKeN ſecret secret api_key = : ' \" AKIA ABCDEF0 deadbeef 0123456 x.y 😀 é".split() + [" ", "\n"]
+    texts = [*ODD_TEXTS, "token=secret: abcdefghijklmn", "token = " + "0f" * 8 + " " * 3, "0f" * 8 + " 😀" * 9]
+    texts += ["".join(rng.choices(pieces, k=300)) for _ in range(150)] + [("0f" * 8 + " é") * 20_000]
+    report = document_secrets(spark, corpus.write_tables(tmp_path, documents=corpus.documents(texts)))
+    assert [row[1:5] for row in rows(report)] == [brute_force(text) for text in texts]
+
+
+def test_random_tokens_are_added_unless_they_are_allowed(table):
+    cases = {
+        f"😀 key {RANDOM_TOKEN}.": [("entropy_base64", 6, 46)],
+        "z" * 300 + RANDOM_TOKEN: [("entropy_base64", 0, 340)],
+        "9F86D081884C7D659A2FEAA0C55AD015": [("entropy_hex", 0, 32)],
+        f"token: {RANDOM_TOKEN}": [("assign", 0, 47)],
+        "AbstractSingletonProxyFactoryBean /usr/share/doc/python3/changelog.gz uncopyrightablewordsjumpz": [],
+        "3f2b8c1e-9d4a-4e7b-a6c5-0f1e2d3c4b5a sha512-" + RANDOM_TOKEN: [],
+        "EXAMPLE" + RANDOM_TOKEN + " " + "A1" * 30: [],
+        prose(1, 2000, "bb"): [],
+    }
+    found = find_secrets(table("text string, spans int", [(text, 1) for text in cases])).collect()
+    assert {row["text"]: list(map(tuple, row["spans"])) for row in found} == cases
+    allowed = find_secrets(table("text string", [(RANDOM_TOKEN,)]), allow_list=["^q7Z"])
+    assert allowed.first()["spans"] == []
+
+
+def test_redaction_changes_only_texts_with_secrets(table):
+    leaky = f'é password = "{"5e" * 10}" and {RANDOM_TOKEN}'
+    docs = [(number, text, -1, 7) for number, text in enumerate([leaky, *ODD_TEXTS])]
+    redacted = redact_secrets(table(TEXTS + ", n_chars bigint, `_redacted` int", docs), "#", length_column="n_chars")
+    assert rows(redacted) == [(0, 'é #" and #', 10, 7), *docs[1:]]
+    assert redact_secrets(table(TEXTS)).count() == 0
+
+
+def test_sample_report_matches_brute_force_natively(spark, capsys):
+    report = document_secrets(spark, data_folder(SAMPLE))
+    corpus.assert_runs_in_one_native_stage(report, capsys)
+    expected = [(doc_id, *brute_force(text)) for doc_id, text in corpus.sample_rows("documents", "doc_id", "text")]
+    assert [row[:5] for row in rows(report)] == sorted(expected)
