@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from tallyworks.jobs import all_jobs
+from tallyworks.jobs import Job, all_jobs
+from tallyworks.plans.lineage import temporary_tables
 from tallyworks.session import build_session
 
 
@@ -35,9 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and store its result."""
-    parser, jobs = _parser(), all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of the library's jobs, or of the given ones, and store its result."""
+    parser, jobs = _parser(), jobs or all_jobs()
     options = parser.parse_args(arguments)
     if options.job is None:
         for name, function in jobs.items():
@@ -58,7 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except TypeError as problem:
         parser.error(f"{options.job}: {problem}")
     spark = build_session(options.job, options.master, dict(options.conf))
-    function(spark, options.data, **parameters).write.parquet(f"{options.out}/result", mode="overwrite")
+    with temporary_tables(spark):
+        function(spark, options.data, **parameters).write.parquet(f"{options.out}/result", mode="overwrite")
 
 
 if __name__ == "__main__":

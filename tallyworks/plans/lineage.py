@@ -1,16 +1,30 @@
-"""Intermediate tables in the cluster's shared folder, so that a lost executor costs no more than its own tasks."""
+"""Intermediate tables in the cluster's shared folder, so that a lost executor costs no more than its own tasks.
+
+A table lasts until the ``temporary_tables`` block that made it ends or, outside any block, until the application
+exits. Only paths that were made up here, in this run, are ever removed.
+"""
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that the threads of ``map_concurrently`` inherit it and unrelated threads do not.
+_OWNER_PROPERTY = "tallyworks.tables.owner"
 _setup_lock = threading.Lock()
 
 
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
@@ -32,11 +46,30 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallyworks/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:16]}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Own the intermediate tables made inside the block, and remove them at its end. Store results before that."""
+    context, folder = spark.sparkContext, fresh_folder(spark, "steps")
+    outer = context.getLocalProperty(_OWNER_PROPERTY)
+    context.setLocalProperty(_OWNER_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_OWNER_PROPERTY, outer)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder, and return a scan of it.
 
     Besides cutting lineage, this shows the planner the table's true size, so it is broadcast only if it is small.
     """
-    path = fresh_folder(df.sparkSession, "step")
+    spark = df.sparkSession
+    owner = spark.sparkContext.getLocalProperty(_OWNER_PROPERTY)
+    path = f"{owner}/step-{uuid.uuid4().hex[:16]}" if owner else fresh_folder(spark, "step")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if not owner:
+        file_system, location = locate(spark, path)
+        file_system.deleteOnExit(location)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyworks.plans.bounded import TooManyRows, collect_bounded
 from tallyworks.plans.components import connected_components
 from tallyworks.plans.groups import TILE, attach, tile
-from tallyworks.plans.lineage import materialize
+from tallyworks.plans.lineage import materialize, temporary_tables
 from tallyworks.plans.moments import gather_moments
 from tallyworks.plans.neighbours import nearest
+from tallyworks.plans.parallel import map_concurrently
 from tallyworks.plans.quantiles import exact_quantiles
 from tallyworks.plans.scan import Scan
+from tallyworks.sources.shards import exists
 from tests.brute_force import squared_distances
 from tests.support import assert_same_rows, rows
 
@@ -119,3 +121,13 @@ def test_fetching_too_many_rows_is_an_error_and_not_a_truncation(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(TooManyRows, match="more than 3 rows"):
         collect_bounded(spark.range(4), 3, "rows")
+
+
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with temporary_tables(spark):
+        outer = materialize(spark.range(2))
+        with temporary_tables(spark):
+            inner = map_concurrently(spark, materialize, [spark.range(3)])[0]
+        assert outer.count() == 2
+    assert [exists(spark, table.inputFiles()[0]) for table in (earlier, outer, inner)] == [True, False, False]
