@@ -37,15 +37,17 @@ def reconcile(table: DataFrame) -> DataFrame:
 
 @job
 def load_credit_extracts(
-    spark: SparkSession, folder: str, out_dir: str | None = None, database: str = "credit"
+    spark: SparkSession, folder: str, out_dir: str | None = None, database: str = "credit", multiline: bool = False
 ) -> DataFrame:
-    """Load each extract, a subfolder named for its table, into the catalog, and reconcile what was loaded."""
+    """Load each extract, a subfolder named for its table, into the catalog, and reconcile what was loaded.
+
+    Set ``multiline`` only if texts hold line breaks, since a file can then not be shared among tasks.
+    """
     warehouse = Warehouse(spark, database, Outputs(spark, "load_credit_extracts", out_dir).folder)
 
     def load_extract(name: str) -> None:
-        warehouse.save(
-            read_delimited(spark, f"{folder}/{name}", SCHEMAS[name], multiline=True, **EXTRACT_FORMATS[name]), name
-        )
+        extract = read_delimited(spark, f"{folder}/{name}", SCHEMAS[name], multiline=multiline, **EXTRACT_FORMATS[name])
+        warehouse.save(extract, name)
 
     map_concurrently(spark, load_extract, EXTRACT_FORMATS)
     return stack(

@@ -62,9 +62,11 @@ def publish_indicators(rows: DataFrame, out_dir: str | None = None, as_of: dt.da
 
 
 @job
-def publish_indicator_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def publish_indicator_files(
+    spark: SparkSession, folder: str, out_dir: str | None = None, null: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Merge a folder of indicator CSV files, suppress small counts, and publish the result with a dated backup."""
-    return publish_indicators(read_many(spark, folder, FILE_SCHEMA), out_dir)
+    return publish_indicators(read_many(spark, folder, FILE_SCHEMA, null=null, multiline=multiline), out_dir)
 
 
 @job

@@ -135,6 +135,8 @@ def _long_feed(feed: DataFrame) -> DataFrame:
     headers = [name for name in feed.columns if re.fullmatch(r"\d{1,2}/\d{1,2}/\d\d", name)]
     if not headers:
         return feed.limit(0).selectExpr("country", "date(NULL) AS report_day", "0L AS total")
+    # Only a count can be marked as missing. A country may well be called NA.
+    feed = feed.withColumns({header: F.nullif(F.col(quoted(header)), F.lit("NA")) for header in headers})
     cells = pivot_longer(feed, ["country"], headers, "header", "total", "bigint").fillna(0)
     totals = cells.groupBy("country", "header").agg(F.sum("total").alias("total"))
     long = materialize(totals.select("country", parse_dates("header", ["M/d/yy"]).alias("report_day"), "total"))
@@ -145,13 +147,16 @@ def _long_feed(feed: DataFrame) -> DataFrame:
 
 
 @job
-def reshape_wide_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def reshape_wide_feeds(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """Turn CSV feeds with a column per date, in a subfolder per metric, into daily totals per country.
 
     It stops if the reshaping changes the latest day's total.
     """
-    feeds = map_concurrently(spark, lambda metric: _long_feed(read_as_text(spark, f"{folder}/{metric}")), METRICS)
-    return stack("metric", dict(zip(METRICS, feeds)))
+
+    def reshape(metric: str) -> DataFrame:
+        return _long_feed(read_as_text(spark, f"{folder}/{metric}", multiline=multiline))
+
+    return stack("metric", dict(zip(METRICS, map_concurrently(spark, reshape, METRICS))))
 
 
 @job
@@ -163,7 +168,7 @@ def follow_case_reports(
     The table ``increments`` and the ``checkpoint`` carry over, so a later run with the same ``out_dir`` resumes.
     """
     out = Outputs(spark, "follow_case_reports", out_dir)
-    table = KeyedTable(spark, out.path("increments"), INCREMENTS_SCHEMA, PROVINCE_DAY)
+    table = KeyedTable(spark, out.path("increments"), INCREMENTS_SCHEMA, PROVINCE_DAY, shard_keys=PROVINCE)
     arriving = arriving_files(spark, folder, SCHEMAS["case_reports"], files_per_batch)
     reports = dated(arriving).fillna("(all)", ["province"])
     catch_up(

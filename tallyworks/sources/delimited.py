@@ -1,7 +1,15 @@
-"""Delimited text: typed extracts, folders of files and ragged machine logs."""
+"""Delimited text: typed extracts, folders of files and ragged machine logs.
 
+An empty field is null, and so is the ``null`` marker if there is one. Text that looks like the marker is written with
+a backslash before it, which reading removes. ``multiline`` allows line breaks inside quotes, at the price that each
+file is read by one task.
+"""
+
+import csv
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +19,18 @@ from pyspark.sql.types import FractionalType, StringType, StructField, StructTyp
 
 from tallyworks.functions.columns import ColumnOrName, quoted
 from tallyworks.functions.strings import snake_case
+from tallyworks.plans.bounded import collect_bounded, local_table
+
+MAX_FILES = 1_000_000
+# Spark would read empty text as null if it had no marker, so it gets one that no text holds: a Unicode noncharacter.
+_NO_MARKER = "\ufdd0"
 
 
-def csv_options(sep: str = ",", null: str = "NA") -> dict[str, str]:
+def csv_options(sep: str = ",", null: str | None = "NA") -> dict[str, str]:
     """Options under which commas, quotes, outer spaces and empty text survive a write and a read."""
     return {
         "sep": sep,
-        "nullValue": null,
+        "nullValue": _NO_MARKER if null is None else null,
         "escape": '"',
         "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": "false",
@@ -25,6 +38,20 @@ def csv_options(sep: str = ",", null: str = "NA") -> dict[str, str]:
     }
 
 
+def _rewrite_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
+    return df.withColumns({name: F.regexp_replace(quoted(name), pattern, replacement) for name in texts})
+
+
+def escape_marker(df: DataFrame, null: str | None = "NA") -> DataFrame:
+    """Add a backslash before text that is the null marker, or backslashes and then the marker."""
+    return _rewrite_texts(df, rf"\A\\*\Q{null}\E\z", r"\\$0") if null else df
+
+
+def _unescape_marker(df: DataFrame, null: str | None) -> DataFrame:
+    return _rewrite_texts(df, rf"\A\\(\\*\Q{null}\E)\z", "$1") if null else df
+
+
 def typed_columns(schema: StructType, decimal: str = ".") -> list[Column]:
     """Casts from text columns to the declared types, reading ``decimal`` as the decimal mark."""
     columns = []
@@ -68,15 +95,14 @@ def read_delimited(
     *,
     sep: str = ",",
     decimal: str = ".",
-    null: str = "NA",
+    null: str | None = "NA",
     skip: int = 0,
     columns: Sequence[str] | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Read files that each have ``skip`` non-empty title lines and then a header.
 
-    Without a ``schema`` the types are inferred, which costs an extra pass. ``multiline`` allows line breaks inside
-    quotes, at the price that a file is read by one task.
+    Without a ``schema`` the types are inferred, which costs an extra pass.
     """
     reader = spark.read.options(**csv_options(sep, null), multiLine=multiline)
     if schema is None:
@@ -88,23 +114,51 @@ def read_delimited(
         as_text = StructType([StructField(name, StringType()) for name in declared.names])
         scan = reader.csv(path, schema=as_text, header=not skip)
         df = (_drop_leading_records(scan, skip + 1) if skip else scan).select(*typed_columns(declared, decimal))
-    return df.select(*map(quoted, columns)) if columns else df
+    return _unescape_marker(df.select(*map(quoted, columns)) if columns else df, null)
 
 
-def read_as_text(spark: SparkSession, path: str, sep: str = ",", null: str = "NA") -> DataFrame:
-    """Read every column as text under its own header. All files must have the same header."""
-    return spark.read.options(**csv_options(sep, null)).csv(path, header=True, enforceSchema=False, multiLine=True)
+def read_as_text(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False) -> DataFrame:
+    """Read every column as written, under its own header. All files must have the same header."""
+    return spark.read.options(**csv_options(sep, None)).csv(path, header=True, enforceSchema=False, multiLine=multiline)
 
 
-def read_many(spark: SparkSession, path: str, schema: str, file_column: str = "file_name", sep: str = ",") -> DataFrame:
+def _files_by_layout(spark: SparkSession, path: str, sep: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a folder or glob, grouped by their tidied header."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
+    headers, layouts = numbered.groupBy("file_path").agg(F.min_by("value", "number")), defaultdict(list)
+    for file, header in collect_bounded(headers, MAX_FILES, "files"):
+        layouts[tuple(map(snake_case, next(csv.reader([header], delimiter=sep))))].append(file)
+    return layouts
+
+
+def read_many(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    file_column: str = "file_name",
+    sep: str = ",",
+    null: str | None = None,
+    multiline: bool = False,
+) -> DataFrame:
     """Stack a folder or glob of CSV files, and tag each row with its file's name.
 
-    Headers are tidied to snake case and matched to ``schema`` by name; other columns are ignored.
+    Each file's headers are tidied to snake case and matched to ``schema`` by name, so the files may spell and order
+    them differently. Other columns are ignored, and a file that lacks a declared one is an error.
     """
-    scan = read_as_text(spark, path, sep)
-    tidy = [F.col(quoted(header)).alias(snake_case(header)) for header in scan.columns]
-    tagged = scan.select(*tidy, source_file().alias(file_column))
-    return tagged.select(*typed_columns(StructType.fromDDL(schema)), file_column)
+    declared, layouts = StructType.fromDDL(schema), _files_by_layout(spark, path, sep)
+    reader = spark.read.options(**csv_options(sep, null), multiLine=multiline, header=True)
+
+    def read_layout(names: tuple[str, ...]) -> DataFrame:
+        if missing := [name for name in declared.names if name not in names]:
+            raise ValueError(f"{layouts[names][0]} lacks the columns {', '.join(missing)}")
+        scan = reader.csv(path, schema=", ".join(f"_{place} string" for place in range(len(names))))
+        own_files = scan.where(F.col("_metadata.file_path").isin(layouts[names])) if len(layouts) > 1 else scan
+        named = [F.col(f"_{names.index(name)}").alias(name) for name in declared.names]
+        return own_files.select(*named, source_file().alias(file_column)).select(*typed_columns(declared), file_column)
+
+    nothing = local_table(spark, [], f"{schema}, {quoted(file_column)} string")
+    return _unescape_marker(reduce(DataFrame.union, map(read_layout, layouts), nothing), null)
 
 
 def split_ragged(df: DataFrame, line: ColumnOrName, positions: Mapping[str, int], sep: str = ",") -> DataFrame:
@@ -147,4 +201,4 @@ def write_delimited(
         df = df.select(*[F.col(name).alias(header) for name, header in headers.items()])
     if decimal != ".":
         df = with_decimal_mark(df, decimal)
-    df.write.options(**csv_options(sep, null)).csv(path, mode="overwrite", header=True)
+    escape_marker(df, null).write.options(**csv_options(sep, null)).csv(path, mode="overwrite", header=True)

@@ -5,18 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SNAPSHOT_DATE = "snapshot_date"
+from tallyworks.plans.lineage import locate
 
-
-def _locate(spark: SparkSession, path: str) -> tuple:
-    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+SNAPSHOT_DATE, SNAPSHOT_VERSION = "snapshot_date", "version"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -28,7 +24,7 @@ def write_sharded(df: DataFrame, root: str, shard: str) -> None:
 
 def list_shards(spark: SparkSession, root: str, shard: str) -> list[str]:
     """The stored values of ``shard`` in order, from the folder names alone."""
-    file_system, pattern = _locate(spark, f"{root}/{shard}=*")
+    file_system, pattern = locate(spark, f"{root}/{shard}=*")
     return sorted(entry.getPath().getName().partition("=")[2] for entry in file_system.globStatus(pattern))
 
 
@@ -37,14 +33,28 @@ def read_sharded(spark: SparkSession, root: str, schema: str, shard: str, low: o
     return spark.read.schema(schema).parquet(root).where(F.col(shard).between(low, high))
 
 
+def _versions(spark: SparkSession, day_folder: str) -> list[int]:
+    return sorted(map(int, list_shards(spark, day_folder, SNAPSHOT_VERSION)))
+
+
 def snapshot(df: DataFrame, root: str, as_of: dt.date) -> None:
-    """Keep a dated copy of a table. Copies of other dates stay, and one of the same date is replaced."""
-    df.write.parquet(f"{root}/{SNAPSHOT_DATE}={as_of.isoformat()}", mode="overwrite")
+    """Keep a dated copy of a table. No copy is ever replaced: another one of the same date gets the next version."""
+    day_folder = f"{root}/{SNAPSHOT_DATE}={as_of.isoformat()}"
+    version = max(_versions(df.sparkSession, day_folder), default=0) + 1
+    df.write.parquet(f"{day_folder}/{SNAPSHOT_VERSION}={version}")
+
+
+def list_snapshots(spark: SparkSession, root: str, as_of: dt.date = dt.date.max) -> list[str]:
+    """The paths of the complete copies dated on or before ``as_of``, the oldest first."""
+    dates = [date for date in list_shards(spark, root, SNAPSHOT_DATE) if date <= as_of.isoformat()]
+    day_folders = [f"{root}/{SNAPSHOT_DATE}={date}" for date in dates]
+    paths = [f"{day}/{SNAPSHOT_VERSION}={version}" for day in day_folders for version in _versions(spark, day)]
+    return [path for path in paths if exists(spark, f"{path}/_SUCCESS")]
 
 
 def read_snapshot(spark: SparkSession, root: str, as_of: dt.date = dt.date.max) -> DataFrame:
     """Reload the latest copy dated on or before ``as_of``."""
-    dates = [date for date in list_shards(spark, root, SNAPSHOT_DATE) if date <= as_of.isoformat()]
-    if not dates:
+    paths = list_snapshots(spark, root, as_of)
+    if not paths:
         raise FileNotFoundError(f"{root} has no snapshot on or before {as_of}")
-    return spark.read.parquet(f"{root}/{SNAPSHOT_DATE}={dates[-1]}")
+    return spark.read.parquet(paths[-1])

@@ -12,7 +12,7 @@ from tallyworks.jobs.housing.places import homes_in_tracts
 from tallyworks.jobs.markets.portfolios import portfolio_risk, portfolio_weights
 from tallyworks.jobs.transit.ridership import ridership_period_summary
 from tallyworks.jobs.web.sessions import ingest_sessions, web_sql
-from tallyworks.sources.shards import read_snapshot
+from tallyworks.sources.shards import list_snapshots
 from tests.made_up import Maker, write_tables
 from tests.support import rows
 
@@ -68,16 +68,19 @@ def test_publishing_suppresses_small_counts_and_backs_up_the_last_table(spark, t
         (1, "B", 2020, "Total", "Zone", 7, 2.12, 1, 3, 0.5),
         (2, "A", 2020, "Total", "Zone", None, 9, 8, 10, 0),
     ]
+    earlier = write_files(tmp_path / "earlier", {"new.csv": header + "5,NA,Zone,2019,Total,8,9,8,10,O,sr,Y,5\n"})
+    publish_indicator_files(spark, earlier, str(tmp_path / "out"))
     for _ in range(2):
         assert rows(publish_indicator_files(spark, folder, str(tmp_path / "out"))) == expected
-    assert rows(read_snapshot(spark, str(tmp_path / "out" / "backups"))) == expected
+    backups = [rows(spark.read.parquet(path)) for path in list_snapshots(spark, str(tmp_path / "out" / "backups"))]
+    assert backups == [[(5, "NA", 2019, "Total", "Zone", 8, 9, 8, 10, 0)], expected]
 
 
 def test_date_columns_of_a_wide_feed_are_found_from_its_header(spark, tmp_path):
-    feed = "province,country,lat,12/31/23,1/1/24\nN,Land,1.5,1,\nS,Land,2.5,2,\n"
+    feed = "province,country,lat,12/31/23,1/1/24\nN,NA,1.5,1,\nS,NA,2.5,2,NA\n"
     totals = reshape_wide_feeds(spark, write_files(tmp_path, {f"{metric}/feed.csv": feed for metric in METRICS}))
     days = (dt.date(2023, 12, 31), 3), (dt.date(2024, 1, 1), 0)
-    assert rows(totals) == [(metric, "Land", *day) for metric in METRICS for day in days]
+    assert rows(totals) == [(metric, "NA", *day) for metric in METRICS for day in days]
 
 
 def test_extracts_are_reconciled_column_by_column(spark, tmp_path):

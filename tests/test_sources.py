@@ -6,7 +6,7 @@ import pytest
 from tallyworks.sources.archives import read_workbooks, read_zipped_csv
 from tallyworks.sources.delimited import read_delimited, read_many, read_ragged, write_delimited
 from tallyworks.sources.outputs import Outputs
-from tallyworks.sources.shards import list_shards, read_sharded, read_snapshot, snapshot, write_sharded
+from tallyworks.sources.shards import list_shards, list_snapshots, read_sharded, read_snapshot, snapshot, write_sharded
 from tallyworks.sources.tables import SchemaMismatch, conform, load
 from tallyworks.sources.warehouse import Warehouse, sql_query
 from tests.made_up import AWKWARD, write_tables
@@ -31,7 +31,8 @@ def test_filters_and_projections_reach_the_scan(spark, tmp_path, capsys):
 def test_awkward_text_survives_a_delimited_round_trip(spark, table, tmp_path):
     schema = "text string, x double"
     path = str(tmp_path / "export")
-    df = table(schema, [*[(text, -1234.5) for text in AWKWARD], ("a;b", 1e-9), (None, None)])
+    texts = [*AWKWARD, "NA", "\\NA", "\\\\NA", "NA\n", "DNA"]
+    df = table(schema, [*[(text, -1234.5) for text in texts], ("a;b", 1e-9), (None, None)])
     write_delimited(df, path, sep=";", decimal=",")
     assert rows(read_delimited(spark, path, schema, sep=";", decimal=",", multiline=True)) == rows(df)
 
@@ -61,6 +62,28 @@ def test_a_folder_is_stacked_with_tidy_headers_and_file_names(spark, tmp_path):
     ]
 
 
+def test_each_file_may_spell_and_order_its_header_in_its_own_way(spark, tmp_path):
+    schema = "area_code string, rate double"
+    assert rows(read_many(spark, str(tmp_path), schema)) == []
+    (tmp_path / "a b%.csv").write_text("\ufeffArea Code,Rate\nNA,1.5\n")
+    (tmp_path / "c.csv").write_text('"rate",area_code\n2,Z2\n')
+    (tmp_path / "d.csv").write_text('area_code,RATE\n"",3\n')
+    stacked = [("", 3, "d.csv"), ("NA", 1.5, "a b%.csv"), ("Z2", 2, "c.csv")]
+    assert rows(read_many(spark, str(tmp_path), schema)) == stacked
+    assert rows(read_many(spark, str(tmp_path), schema, null="NA"))[0] == (None, 1.5, "a b%.csv")
+    with pytest.raises(ValueError, match="lacks the columns year"):
+        read_many(spark, str(tmp_path), "year int")
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("Row No\n" + "".join(f"{n}\n" for n in range(5_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    read = read_many(session, str(tmp_path), "row_no int").selectExpr("row_no", "spark_partition_id()")
+    numbers, tasks = zip(*rows(read))
+    assert numbers == tuple(range(5_000)) and len(set(tasks)) >= 5
+
+
 def test_a_damaged_log_line_affects_no_other(spark, tmp_path):
     # The stray quote and the cut-off line are made up for the test.
     (tmp_path / "rig.log").write_text('a,"b\n1, 2 ,3,4,5\nx,y,z\n')
@@ -113,6 +136,12 @@ def test_the_latest_snapshot_up_to_a_date_is_reloaded(spark, table, tmp_path):
         read_snapshot(spark, str(tmp_path), dt.date(2023, 1, 1))
 
 
+def test_a_second_snapshot_of_a_day_leaves_the_first(spark, table, tmp_path):
+    for value in (1, 2):
+        snapshot(table("x int", [(value,)]), str(tmp_path), dt.date(2024, 1, 1))
+    assert [rows(spark.read.parquet(path)) for path in list_snapshots(spark, str(tmp_path))] == [[(1,)], [(2,)]]
+
+
 def test_named_tables_are_replaced_listed_and_joined_to_frames(spark, table, tmp_path):
     warehouse = Warehouse(spark, "shop", str(tmp_path))
     for value in (1, 2):
