@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyworks.operators.joins import except_rows, semi_join
 from tallyworks.operators.population import cumulative_to_incident, latest_reports
-from tallyworks.plans.lineage import materialize
+from tallyworks.plans.lineage import materialize, temporary_tables
 from tallyworks.streaming.runtime import KeyedTable
 
 
@@ -16,15 +16,16 @@ def stream_increments(
 ) -> DataStreamWriter:
     """Keep ``table`` equal to ``cumulative_to_incident`` of each day's highest ``version`` among all reports so far.
 
-    The table itself is the state, so no report is ever too late. A batch recomputes only the series that it touches
-    and stores only the days that come out different.
+    The table itself is the state, so no report is ever too late. A batch reads only the shards, and recomputes only the
+    series, that it touches, and stores only the days that come out different. Shard the table by ``keys``.
     """
     day = [*keys, date]
 
     def merge(batch: DataFrame, number: int) -> None:
-        arrived = materialize(latest_reports(batch, day, version, totals))
-        stored = materialize(semi_join(table.read(before=number), arrived, keys, match_nulls=True))
-        current = latest_reports(stored.select(*arrived.columns).union(arrived), day, version, totals)
-        table.upsert(except_rows(cumulative_to_incident(current, keys, date, totals), stored), number)
+        with temporary_tables(table.spark):
+            arrived = materialize(latest_reports(batch, day, version, totals))
+            stored = materialize(semi_join(table.read(before=number, near=arrived), arrived, keys, match_nulls=True))
+            current = latest_reports(stored.select(*arrived.columns).union(arrived), day, version, totals)
+            table.upsert(except_rows(cumulative_to_incident(current, keys, date, totals), stored), number)
 
     return reports.writeStream.foreachBatch(merge)

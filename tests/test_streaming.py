@@ -80,6 +80,13 @@ def test_a_keyed_table_is_read_from_its_latest_compacted_batch_on(spark, table,
     for batch, key in enumerate("abac"):
         store.upsert(table(store.schema, [(key, batch)]), batch)
     # A corrupted file, made up for the test: opening its batch would fail.
-    (tmp_path / "batch=1" / "broken.parquet").write_text("not Parquet")
+    (next(tmp_path.glob("batch=1/shard=*")) / "broken.parquet").write_text("not Parquet")
     assert rows(store.read()) == [("a", 2), ("b", 1), ("c", 3)]
     assert rows(store.read(before=1)) == [("a", 0)]
+
+
+def test_a_reader_of_one_key_gets_only_its_shard(spark, table, tmp_path):
+    store = KeyedTable(spark, str(tmp_path), "key bigint, x int", ["key"], shard_keys=["key"])
+    store.upsert(table(store.schema, [(key, 1) for key in range(320)]), 0)
+    near = rows(store.read(near=table("other string, key int", [("a", 7)])))
+    assert (7, 1) in near and len(near) < 40
