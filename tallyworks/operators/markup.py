@@ -2,7 +2,9 @@
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from html.entities import html5
 from typing import NamedTuple
 
@@ -18,6 +20,14 @@ BLOCKS = frozenset(
 )
 HIDDEN = frozenset({"script", "style"})
 TEXT_ONLY = frozenset({"textarea", "title"})
+# Also from the standard: the elements that have no end, and those whose content cannot end anything outside them.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+SCOPES = frozenset("applet button caption html marquee object table td template th".split())
+LISTS = frozenset({"dl", "menu", "ol", "ul"})
+TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+# The elements whose end also ends all that is open inside them, and the open siblings that a start tag ends.
+CONTAINERS = BLOCKS | SCOPES | TABLE_PARTS
+SIBLINGS = {tag: group.split() for group in ("a", "button", "dd dt", "li", "td th", "tr") for tag in group.split()}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -57,39 +67,81 @@ def _events(page: str) -> Iterator[tuple[str, str, str]]:
             continue
         tag = match["tag"].lower()
         yield "close" if match["closing"] else "open", tag, match["attributes"]
-        if not match["closing"] and tag in HIDDEN | TEXT_ONLY:
+        if not match["closing"] and (tag in HIDDEN or tag in TEXT_ONLY):
             end = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(page, at).start()
             yield "text", "", page[at:end] if tag in TEXT_ONLY else ""
             at = end
     yield "text", "", page[at:]
 
 
+@dataclass(slots=True)
+class _Element:
+    """An element, with its ``depth`` among the open ones and the range of the page's text pieces that it holds."""
+
+    tag: str
+    depth: int
+    first: int
+    stop: int | None = None
+
+
+class _OpenElements:
+    """The stack of open elements, indexed by tag and by the kinds that bound a search, so no step walks the stack."""
+
+    def __init__(self, pieces: list[str]) -> None:
+        self.pieces, self.stack = pieces, []
+        self.index = defaultdict(list)
+
+    def open(self, tag: str) -> _Element:
+        """Start an element."""
+        self.stack.append(element := _Element(tag, len(self.stack), len(self.pieces)))
+        for key in (tag, *[kind for kind in (SCOPES, LISTS) if tag in kind]):
+            self.index[key].append(element)
+        return element
+
+    def close(self, tag: str) -> None:
+        """End the innermost element of a tag, unless one that is open inside it puts it out of reach."""
+        if (element := self._innermost(tag)) is None:
+            return
+        bounds = ["table"] if tag in TABLE_PARTS else [SCOPES, LISTS] if tag in ("li", "dd", "dt") else [SCOPES]
+        inner = [bound for bound in map(self._innermost, bounds) if bound and bound.depth > element.depth]
+        if any(bound.tag != "button" or tag == "p" for bound in inner):
+            return
+        element.stop = len(self.pieces)
+        while tag in CONTAINERS and len(self.stack) > element.depth:
+            if (inside := self.stack.pop()).stop is None:
+                inside.stop = element.stop
+
+    def _innermost(self, key: str | frozenset[str]) -> _Element | None:
+        listed = self.index[key]
+        while listed and listed[-1].stop is not None:
+            listed.pop()
+        return listed[-1] if listed else None
+
+
 def _extract(page: str, wanted: Sequence[Extract]) -> list[list[str]]:
     """The values of each wanted kind in document order."""
-    found = {extract: [] for extract in wanted}
-    open_tags, open_texts = [], []
+    found, pieces = {extract: [] for extract in wanted}, []
+    text_tags = {extract.tag for extract in wanted if not extract.attribute}
+    elements = _OpenElements(pieces)
     for event, tag, payload in _events(page):
         if event == "text" or tag == "br":
-            for pieces in filter(None, open_texts):
-                pieces.append(" " if tag else html.unescape(payload))
-            continue
-        ending = tag if event == "close" else "p" if tag in BLOCKS else None
-        if ending in open_tags:
-            depth = len(open_tags) - 1 - open_tags[::-1].index(ending)
-            closed = slice(depth, None if ending in BLOCKS else depth + 1)
-            del open_tags[closed], open_texts[closed]
-        if event == "close":
-            continue
-        for extract in found:
-            if extract.tag == tag and (value := _attribute(payload, extract.attribute)) is not None:
-                found[extract].append(value)
-        if tag in BLOCKS or Extract(tag) in found:
-            open_tags.append(tag)
-            open_texts.append([""] if Extract(tag) in found else None)
-            found.get(Extract(tag), []).append(open_texts[-1])
-
-    def texts(elements: list[list[str]]) -> list[str]:
-        return list(filter(None, (_WHITE_SPACE.sub(" ", "".join(pieces)).strip(" ") for pieces in elements)))
+            pieces.append(" " if tag else html.unescape(payload))
+        elif event == "close":
+            elements.close(tag)
+        else:
+            for ended in (*SIBLINGS.get(tag, ()), *["p"] * (tag in BLOCKS)):
+                elements.close(ended)
+            for extract in found:
+                if extract.tag == tag and (value := _attribute(payload, extract.attribute)) is not None:
+                    found[extract].append(value)
+            if tag not in VOID and (tag in CONTAINERS or tag in text_tags):
+                element = elements.open(tag)
+                if tag in text_tags:
+                    found[Extract(tag)].append(element)
+
+    def texts(listed: list[_Element]) -> list[str]:
+        joined = ("".join(pieces[element.first : element.stop]) for element in listed)
+        return list(filter(None, (_WHITE_SPACE.sub(" ", text).strip(" ") for text in joined)))
 
     return [found[extract] if extract.attribute else texts(found[extract]) for extract in wanted]
 
