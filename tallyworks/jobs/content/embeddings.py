@@ -3,46 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import first_match
 from tallyworks.jobs import job
 from tallyworks.operators.aggregates import group_mode
 from tallyworks.operators.features.imputation import knn_predict
 from tallyworks.operators.features.recipe import Recipe
 from tallyworks.operators.features.transforms import PrincipalComponents
+from tallyworks.operators.joins import union_rows
 from tallyworks.operators.models.metrics import class_metrics
 from tallyworks.operators.models.sampling import split_labelled
-from tallyworks.plans.lineage import materialize
 from tallyworks.sources.outputs import Outputs
 from tallyworks.sources.tables import load
 
 
-def _whole_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """The embeddings that have the usual length and no gap, and that length."""
+def _sorted_out(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, int]:
+    """The usable embeddings, the others with the reason why they are ``rejected``, and the usual length."""
     rows = load(spark, data_dir, "embeddings").withColumn("length", F.array_size("embedding"))
     usual = group_mode(rows, [], "length").first()
     length = usual.length if usual else 1
-    return rows.where(f"length = {length} AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x))"), length
+    rows = rows.withColumn("rejected", first_match([
+        ("no vector", F.isnull("embedding")),
+        ("unusual length", F.col("length") != length),
+        ("gap", F.expr("exists(embedding, x -> x IS NULL OR isnan(x - x))")),
+    ]))
+    return rows.where("rejected IS NULL"), rows.select("vec_id", "label", "rejected").dropna(subset="rejected"), length
 
 
 @job
 def embedding_components(spark: SparkSession, data_dir: str, components: int = 2) -> DataFrame:
-    """Each whole embedding's leading principal coordinates, as for a scatter plot of the labels."""
-    rows, length = _whole_vectors(spark, data_dir)
+    """Each embedding's leading principal coordinates, as for a scatter plot of the labels, or why it has none."""
+    rows, rejects, length = _sorted_out(spark, data_dir)
     flat = rows.selectExpr("vec_id", "label", *[f"double(embedding[{index}]) AS e{index}" for index in range(length)])
-    return Recipe(flat.columns[2:], [PrincipalComponents(k=components)]).fit(flat).transform(flat)
+    return union_rows(Recipe(flat.columns[2:], [PrincipalComponents(k=components)]).fit(flat).transform(flat), rejects)
 
 
 @job
 def embedding_label_vote(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
-    """Label the held-out and the unlabelled embeddings by a vote of their nearest ones. Writes the ``test_classes``."""
-    shares = {"train": 0.8, "test": 0.2}
-    rows = materialize(split_labelled(_whole_vectors(spark, data_dir)[0], "vec_id", F.col("label"), shares))
+    """Label the held-out and the unlabelled embeddings by a vote of their nearest ones.
+
+    An unusable embedding gets no prediction, and ``rejected`` says why. Writes the ``test_classes``.
+    """
+    usable, rejects, _ = _sorted_out(spark, data_dir)
+    rows = split_labelled(usable, "vec_id", F.col("label"), {"train": 0.8, "test": 0.2})
     point = F.col("embedding").cast("array<double>")
     votes = knn_predict(
         rows.where("split != 'train'"), rows.where("split = 'train'"), "vec_id", point, "label", k, vote=True
     )
     out = Outputs(spark, "embedding_label_vote", out_dir)
-    result = out.table(
-        "votes", rows.join(votes, "vec_id", "left").selectExpr("vec_id", "label", "split", "estimate AS predicted")
-    )
+    voted = rows.join(votes, "vec_id", "left").selectExpr("vec_id", "label", "split", "estimate AS predicted")
+    result = out.table("votes", union_rows(voted, rejects))
     out.tables(test_classes=class_metrics(result.where("split = 'test'"), "label", "predicted"))
     return result

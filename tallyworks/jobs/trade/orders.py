@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import first_match
 from tallyworks.functions.strings import snake_case
 from tallyworks.jobs import job
 from tallyworks.operators.aggregates import count_distinct, group_share
@@ -29,11 +30,15 @@ def _orders_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def priority_revenue_matrix(
     spark: SparkSession, data_dir: str, selections: Mapping[str, object] = NO_SELECTION
 ) -> DataFrame:
-    """Order value by year and market segment with a column per priority, under a dashboard's selections."""
-    orders = facet_filter(_orders_with_customers(spark, data_dir), selections)
+    """Order value by year and market segment with a column per priority, under a dashboard's selections.
+
+    Orders with no priority or an unknown one are in the column ``other``, so the matrix adds up to all order value.
+    """
+    titles = {priority: snake_case(priority.partition("-")[2]) for priority in PRIORITIES}
+    title = first_match(((title, F.col("o_orderpriority") == priority) for priority, title in titles.items()), "other")
+    orders = facet_filter(_orders_with_customers(spark, data_dir), selections).withColumn("title", title)
     return pivot_wider(
-        orders, ["order_year", "c_mktsegment"], "o_orderpriority", "o_totalprice",
-        fill=0.0, header=lambda priority: snake_case(priority.partition("-")[2]), levels=PRIORITIES,
+        orders, ["order_year", "c_mktsegment"], "title", "o_totalprice", fill=0.0, levels=[*titles.values(), "other"]
     )
 
 

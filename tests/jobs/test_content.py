@@ -120,9 +120,19 @@ def test_keyword_tests_match_exact_arithmetic(run):
     assert (result.keyword == ((result.p_holm < 1e-5) & ~result.odds_ratio.between(0.5, 2))).all()
 
 
+def usable_embeddings(run):
+    """The rows that were not rejected, once it is clear that all rows are there and the right ones were."""
+    given = run.sql("SELECT vec_id, embedding FROM embeddings")
+    result = run.rows().merge(given)
+    whole_length = result.embedding.map(lambda x: len(x) if np.ndim(x) and np.isfinite(x).all() else -1)
+    assert len(result) == len(given)
+    assert (result.rejected.isna() == (whole_length == whole_length.mode()[0])).all()
+    return result[result.rejected.isna()]
+
+
 @runs(embeddings.embedding_components)
 def test_embedding_components_match_a_singular_value_decomposition(run):
-    result = run.rows().merge(run.sql("SELECT vec_id, embedding FROM embeddings"))
+    result = usable_embeddings(run)
     points = np.stack(result.embedding).astype(float)
     left, sizes, _ = np.linalg.svd((points - points.mean(0)) / points.std(0, ddof=1), full_matrices=False)
     assert np.allclose(result[["pc1", "pc2"]].abs(), np.abs(left * sizes)[:, :2], atol=1e-7)
@@ -130,7 +140,7 @@ def test_embedding_components_match_a_singular_value_decomposition(run):
 
 @runs(embeddings.embedding_label_vote)
 def test_votes_match_a_search_of_all_training_vectors(run):
-    result = run.rows().merge(run.sql("SELECT vec_id, embedding FROM embeddings"))
+    result = usable_embeddings(run)
     train = result[result.split == "train"]
     others = result[result.split != "train"]
     distances = brute_force.squared_distances(*(np.stack(part.embedding).astype(float) for part in (others, train)))

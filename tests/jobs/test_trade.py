@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tallyworks.jobs.trade import orders
 from tests.support import assert_same_rows, runs
 
@@ -28,3 +30,9 @@ def test_audit_sample_draws_the_same_number_from_every_stratum(run):
     sizes = run.sql("SELECT o_orderstatus, o_orderpriority, least(count(*), 20) AS size FROM orders GROUP BY ALL")
     assert_same_rows(sample.groupby(["o_orderstatus", "o_orderpriority"], dropna=False, as_index=False).size(), sizes)
     assert sample.o_orderkey.is_unique
+
+
+@runs(orders.priority_revenue_matrix)
+def test_the_priority_matrix_adds_up_to_all_order_value(run):
+    total = run.sql("SELECT sum(o_totalprice) AS total FROM orders").total[0]
+    assert run.rows().iloc[:, 2:].to_numpy().sum() == pytest.approx(total)
