@@ -64,7 +64,7 @@ def text_term_frequency(
     """The most frequent stems of each language. Writes each document's counts of them as ``document_terms``."""
     out = Outputs(spark, "text_term_frequency", out_dir)
     documents = _documents(spark, data_dir).fillna("(missing)", ["lang"])
-    split = materialize(documents.select("doc_id", "lang", words_of("text").alias("words")))
+    split = documents.select("doc_id", "lang", words_of("text").alias("words"))
     uses = word_uses(split, ["doc_id", "lang"], "words", stop_words)
     listed = out.table("document_terms", frequent_stems(uses, ["lang"], top_n))
     return term_frequency(listed, ["lang"], top_n)

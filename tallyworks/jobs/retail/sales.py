@@ -79,7 +79,7 @@ def line_value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
 def delayed_price_join(spark: SparkSession, data_dir: str, delay: int = 14, tolerance: int = 90) -> DataFrame:
     """Give every line its product's latest weekly mean price that was already published on the day of the sale."""
     lines = invoice_lines(spark, data_dir).select("invoice_no", "stock_code", "sale_date", "unit_price")
-    weeks = lines.where("unit_price > 0").groupBy(
+    weeks = invoice_lines(spark, data_dir, positive=["unit_price"]).groupBy(
         "stock_code", period_start("sale_date", "week").alias("indicator_week")
     )
     indicator = weeks.agg(F.avg("unit_price").alias("indicator_price"))

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.columns import all_of
 from tallyworks.functions.draws import Seed, choice, uniform
 from tallyworks.functions.stats import sample_sd
 from tallyworks.operators.features.recipe import Recipe, Training
 from tallyworks.operators.inference.linear import RESPONSE, linear_model
-from tallyworks.operators.joins import stack
+from tallyworks.operators.joins import stack, union_rows
 from tallyworks.operators.models.training import train
-from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.neighbours import nearest
 from tallyworks.plans.parallel import map_concurrently, task_count
@@ -88,18 +88,17 @@ class _Ranges(NamedTuple):
         return cls(edges, donors[below - k - 1], donors[below + k])
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give each row its ``_range``, and repeat donors as a ``_guest`` in the others that reach them."""
+        """Give each row its ``_range``, and repeat donors in the others that reach them."""
         for batch in batches:
             home, last, first = (np.searchsorted(cuts, batch["_predicted"], side="right") for cuts in self)
             first, last = np.where(batch["_donor"], [first, last], home)
             row = np.repeat(np.arange(len(home)), last - first + 1)
             number = first[row] + np.arange(len(row)) - np.searchsorted(row, row)
-            dealt = batch.take(row).append_column("_range", pa.array(number))
-            yield dealt.append_column("_guest", pa.array(number != home[row]))
+            yield batch.take(row).append_column("_range", pa.array(number))
 
 
 def _borrow(rows: pa.Table, column: str, k: int) -> pa.Table:
-    """Give each gap of a range the value of its ``_pick``-th nearest donor by prediction."""
+    """The gaps of a range, each with the value of its ``_pick``-th nearest donor by prediction."""
     rows = rows.sort_by("_predicted")
     predicted, is_donor, values = (rows[name].to_numpy().copy() for name in ("_predicted", "_donor", column))
     offers = np.pad(predicted[is_donor], k, constant_values=(-np.inf, np.inf))
@@ -108,15 +107,16 @@ def _borrow(rows: pa.Table, column: str, k: int) -> pa.Table:
     by_distance = np.take_along_axis(around, np.abs(offers[around] - wanted[:, None]).argsort(axis=1), axis=1)
     chosen = by_distance[np.arange(len(wanted)), rows["_pick"].to_numpy()[~is_donor] - 1]
     values[~is_donor] = values[is_donor][chosen - k]
-    return rows.set_column(rows.column_names.index(column), column, pa.array(values)).filter(~pc.field("_guest"))
+    return rows.set_column(rows.column_names.index(column), column, pa.array(values)).filter(~pc.field("_donor"))
 
 
 def _match(rows: DataFrame, column: str, sampled: Column, k: int) -> DataFrame:
-    """Refill a column's gaps from the rows with the closest ``_predicted``, in one shuffle."""
-    sample = collect_bounded(rows.where(sampled).select("_predicted", "_donor"), 2 * MAX_SAMPLE, "sampled rows")
-    predicted, is_donor = np.reshape(sample, (-1, 2)).T
-    schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL("_range bigint, _guest boolean")])
-    dealt = rows.mapInArrow(_Ranges.from_sample(predicted, is_donor == 1, k).deal, schema)
+    """The rows that lack a column, refilled from those with the closest ``_predicted``."""
+    sample = rows.where(sampled).select("_predicted", "_donor").limit(2 * MAX_SAMPLE).toArrow()
+    ranges = _Ranges.from_sample(*[values.to_numpy() for values in sample.columns], k)
+    sent = union_rows(rows.where("NOT _donor"), rows.where("_donor").select("_donor", "_predicted", column, "_pick"))
+    schema = StructType([*sent.schema.toNullable(), *StructType.fromDDL("_range bigint")])
+    dealt = sent.mapInArrow(ranges.deal, schema)
     return dealt.groupBy("_range").applyInArrow(lambda members: _borrow(members, column, k), schema)
 
 
@@ -132,7 +132,8 @@ def impute_model(
     """Fill numeric columns by chained regressions with predictive mean matching.
 
     In each sweep every column is regressed on the others as filled so far and on the non-null ``predictors``. A gap
-    then takes the observed value of a random one of the ``donors`` rows with the closest prediction.
+    then takes the observed value of a random one of the ``donors`` rows with the closest prediction. Donors send only
+    their value and its prediction, and the rows without any gap are stored once and never rewritten.
     """
     figures = Training(df, list(columns)).figures(columns, F.count, F.avg)
     observed = {name: int(count) for name, (count, _) in figures.items() if count}
@@ -145,8 +146,10 @@ def impute_model(
         *[F.coalesce(name, F.lit(figures[name][1])).alias(name) for name in observed],
         *[F.isnotnull(name).alias(flag) for name, flag in flags.items()],
     )
+    is_complete = all_of(map(F.col, flags.values()))
+    complete, gappy = materialize(state.where(is_complete)), state.where(~is_complete)
     for sweep, name in product(range(sweeps), flags):
-        step = f"{seed}/{sweep}/{name}"
+        step, state = f"{seed}/{sweep}/{name}", complete.union(gappy)
         others = [other for other in (*observed, *predictors) if other != name]
         model = linear_model(state.where(flags[name]), name, others)
         # A trace of noise breaks ties at random, so that a heap of equal rows neither shares one donor nor one task.
@@ -157,5 +160,5 @@ def impute_model(
             "_pick": choice(min(donors, observed[name]), f"{step}/donor", identity),
         })
         sampled = uniform(f"{step}/edge", identity) < sample_size / size
-        state = materialize(_match(rows, name, sampled, donors).select(*state.columns))
-    return df.drop(*flags).join(state.select(identity, *flags), identity).select(*df.columns)
+        gappy = materialize(gappy.where(flags[name]).union(_match(rows, name, sampled, donors).select(*state.columns)))
+    return df.drop(*flags).join(complete.union(gappy).select(identity, *flags), identity).select(*df.columns)

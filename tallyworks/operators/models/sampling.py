@@ -4,7 +4,7 @@ Every draw is a hash of the seed and the row's unique ``identity``, so the same
 the input is ordered or partitioned.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import first_match
 from tallyworks.functions.draws import Seed, choice, poisson, random_key, uniform
 from tallyworks.functions.numeric import ceil_div
+from tallyworks.operators.ranking import MAX_PUSHED_LIMIT, top_k
 from tallyworks.operators.reshape import uncount
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
@@ -25,6 +26,25 @@ def _shuffled(df: DataFrame, identity: str, strata: Sequence[str], seed: Seed) -
     return number_rows(keyed, strata, ["_draw", identity], "_place", "_size").drop("_draw")
 
 
+def _cut_offs(df: DataFrame, identity: str, strata: Sequence[str], seed: Seed, ends: Sequence[Column]) -> DataFrame:
+    """For each stratum, ``_cuts``: the draws at the places ``ends``, which may depend on its ``_size``.
+
+    Only the identities are sorted. The rows themselves then need no more than a comparison with these few values.
+    """
+    places = _shuffled(df.select(*dict.fromkeys([identity, *strata])), identity, strata, seed)
+    cuts = [F.max(F.when(F.col("_place") <= end, _draw(identity, seed))) for end in ends]
+    return materialize(places.groupBy(*strata).agg(F.array(*cuts).alias("_cuts")))
+
+
+def _draw(identity: str, seed: Seed) -> Column:
+    return F.struct(random_key(seed, identity).alias("draw"), identity)
+
+
+def _part(identity: str, seed: Seed, labels: Iterable[object]) -> Column:
+    """The label of the first of the ``_cuts`` that a row's draw does not exceed."""
+    return first_match((label, _draw(identity, seed) <= F.col("_cuts")[index]) for index, label in enumerate(labels))
+
+
 def _draw_places(strata: DataFrame, keys: Sequence[str], seed: Seed) -> DataFrame:
     """How many ``_hits`` each ``_place`` gets when a stratum of ``_size`` rows is drawn from ``_draws`` times."""
     draws = uncount(strata, "_draws", "_number").withColumn("_place", choice(F.col("_size"), seed, *keys, "_number"))
@@ -47,9 +67,12 @@ def sample_rows(
         return uncount(df, poisson(fraction, seed, identity)) if replace else df.where(
             uniform(seed, identity) < fraction
         )
-    shuffled = _shuffled(df, identity, strata, seed)
+    if not replace and n <= MAX_PUSHED_LIMIT:
+        return top_k(df.withColumn("_draw", _draw(identity, seed)), strata, ["_draw"], n).drop("_draw")
     if not replace:
-        return shuffled.where(F.col("_place") <= n).select(*df.columns)
+        cut = attach(df, _cut_offs(df, identity, strata, seed, [F.lit(n)]), strata)
+        return cut.where(_part(identity, seed, [True])).drop("_cuts")
+    shuffled = _shuffled(df, identity, strata, seed)
     sizes = shuffled.select(*strata, "_size").distinct().withColumn("_draws", F.lit(n))
     drawn = attach(shuffled, _draw_places(sizes, strata, f"{seed}/draw"), [*strata, "_place"], "inner")
     return uncount(drawn, "_hits").select(*df.columns)
@@ -60,17 +83,13 @@ def stratified_split(
 ) -> DataFrame:
     """Add a random ``split`` with the given shares in every stratum. Each part in turn is rounded up."""
     rest = sum(Fraction(str(share)) for share in shares.values())
-    end = F.lit(0)
-    rules = []
-    for name, share in shares.items():
+    ends = [F.lit(0)]
+    for share in shares.values():
         of_rest = Fraction(str(share)) / rest
-        end = end + ceil_div((F.col("_size") - end) * of_rest.numerator, of_rest.denominator)
+        ends.append(ends[-1] + ceil_div((F.col("_size") - ends[-1]) * of_rest.numerator, of_rest.denominator))
         rest -= Fraction(str(share))
-        rules.append((name, F.col("_place") <= end))
-    assigned = _shuffled(df, identity, strata, f"{seed}/split").withColumn(
-        "split", first_match(rules[:-1], rules[-1][0])
-    )
-    return assigned.drop("_place", "_size")
+    cut = attach(df, _cut_offs(df, identity, strata, f"{seed}/split", ends[1:]), strata)
+    return cut.withColumn("split", _part(identity, f"{seed}/split", shares)).drop("_cuts")
 
 
 def split_labelled(
@@ -91,10 +110,12 @@ def cv_folds(
     seed: Seed = 0,
 ) -> DataFrame:
     """Add random folds from 1 to ``k`` whose sizes within a stratum differ by at most one, anew under each name."""
+    folds, dealt = range(1, k + 1), df
+    ends = [F.expr(f"{fold} * (_size div {k}) + least({fold}, _size % {k})") for fold in folds]
     for name in names:
-        dealt = _shuffled(df, identity, strata, f"{seed}/{name}")
-        df = dealt.withColumn(name, ((F.col("_place") - 1) % k + 1).cast("int")).drop("_place", "_size")
-    return df
+        cut = attach(dealt, _cut_offs(df, identity, strata, f"{seed}/{name}", ends), strata)
+        dealt = cut.withColumn(name, _part(identity, f"{seed}/{name}", folds)).drop("_cuts")
+    return dealt
 
 
 def group_folds(df: DataFrame, group: str, k: int, name: str = "fold", seed: Seed = 0) -> DataFrame:

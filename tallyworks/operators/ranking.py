@@ -12,6 +12,9 @@ from tallyworks.functions.columns import ColumnOrName, as_column, order_names, s
 from tallyworks.plans.groups import attach
 from tallyworks.plans.scan import Scan, number_rows
 
+# Up to this many rows per group, Spark applies a top-k limit in every task before the shuffle.
+MAX_PUSHED_LIMIT = 1_000
+
 
 def sort_limit(df: DataFrame, order: Sequence[str], n: int, offset: int = 0) -> DataFrame:
     """The ``n`` rows after the first ``offset`` in ``order``. Each task keeps only its best rows."""
@@ -28,7 +31,7 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows of each group, and with ``keep_ties`` all that tie with the last of them.
 
-    For a ``k`` up to 1,000, Spark applies the limit in every task before the shuffle, so no hot group gathers whole.
+    For a ``k`` up to ``MAX_PUSHED_LIMIT``, no hot group gathers whole.
     """
     ordering, name = sort_order(order), position or "_position"
     if not keys:

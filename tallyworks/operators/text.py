@@ -33,8 +33,9 @@ def words_of(text: ColumnOrName, strip_tags: bool = True, pattern: str = LETTER_
 
 def word_uses(df: DataFrame, keys: Sequence[str], words: ColumnOrName, stop_words: Sequence[str] = ()) -> DataFrame:
     """A row with 1 as ``occurrences`` for every use of a ``term``. ``keys`` identify and describe a document."""
-    uses = df.select(*keys, F.explode(words).alias("term"), F.lit(1).alias("occurrences"))
-    return uses.where(~F.col("term").isin(list(stop_words)))
+    # For a plain explode Spark would add a filter on the array's size, and split every text a second time for it.
+    uses = df.select(*keys, F.explode_outer(words).alias("term"), F.lit(1).alias("occurrences"))
+    return uses.where(F.isnotnull("term") & ~F.col("term").isin(list(stop_words)))
 
 
 def word_counts(df: DataFrame, keys: Sequence[str], words: ColumnOrName, stop_words: Sequence[str] = ()) -> DataFrame:
