@@ -73,19 +73,27 @@ def churn_prediction_attribution(
     out_dir: str | None = None,
     model: Model = scorecard,
     features: Sequence[str] = SCORECARD_FEATURES,
+    tolerance: float = 0.02,
+    background: int | None = None,
 ) -> DataFrame:
-    """What each feature adds to every account's prediction. Writes these ``contributions`` and their ``mean_sizes``."""
+    """What each feature adds to every account's prediction, to within ``tolerance`` or from a ``background`` sample.
+
+    Writes these ``contributions`` and their ``mean_sizes``.
+    """
     out = Outputs(spark, "churn_prediction_attribution", out_dir)
-    contributions = out.table(
-        "contributions", attribute_predictions(accounts(spark, data_dir), "account_id", model, features)
-    )
+    attributed = attribute_predictions(accounts(spark, data_dir), "account_id", model, features, tolerance, background)
+    contributions = out.table("contributions", attributed)
     out.tables(mean_sizes=contributions.groupBy("feature").agg(F.avg(F.abs("shapley")).alias("mean_absolute_shapley")))
     return contributions
 
 
 @job
 def churn_local_surrogate(
-    spark: SparkSession, data_dir: str, model: Model = scorecard, features: Sequence[str] = SCORECARD_FEATURES
+    spark: SparkSession,
+    data_dir: str,
+    model: Model = scorecard,
+    features: Sequence[str] = SCORECARD_FEATURES,
+    samples: int = 1_000,
 ) -> DataFrame:
     """For every account, which features support and which contradict its predicted outcome, strongest first."""
-    return local_surrogate(accounts(spark, data_dir), "account_id", model, features)
+    return local_surrogate(accounts(spark, data_dir), "account_id", model, features, samples)

@@ -8,7 +8,7 @@ from tallyworks.jobs import job
 from tallyworks.operators.features.cleaning import AsCategories, Derive, DropNearConstant, DropSparse, Impute
 from tallyworks.operators.features.encodings import OneHot
 from tallyworks.operators.features.recipe import Recipe, Role
-from tallyworks.operators.models.learners import boosted_trees
+from tallyworks.operators.models.learners import MAX_TREES, boosted_trees
 from tallyworks.operators.models.metrics import (
     best_threshold,
     classifier_report,
@@ -17,7 +17,7 @@ from tallyworks.operators.models.metrics import (
     threshold_sweep,
 )
 from tallyworks.operators.models.sampling import split_labelled
-from tallyworks.operators.models.training import batch_score, train
+from tallyworks.operators.models.training import TrainingSet, batch_score
 from tallyworks.operators.profiling import profile_missing
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
@@ -69,11 +69,13 @@ def _default_recipe(stated: list[str]) -> Recipe:
 
 
 @job
-def credit_default_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
+def credit_default_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = MAX_TREES, seed: int = 0
+) -> DataFrame:
     """Train boosted trees on the applications with a known outcome, and give every application its chance of default.
 
-    Writes the ``model``, the ``scores``, the ``columns`` with their null share and whether they were dropped, the
-    ``test_report``, and the ``new_applications`` as CSV.
+    Writes the ``model`` and its ``convergence``, the ``scores``, the ``columns`` with their null share and whether they
+    were dropped, the ``test_report`` at a cut-off chosen on out-of-fold scores, and the ``new_applications`` as CSV.
     """
     out = Outputs(spark, "credit_default_scoring", out_dir)
     applications = load(spark, data_dir, "loan_applications")
@@ -86,15 +88,16 @@ def credit_default_scoring(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
     learning = rows.where(part.isin("train", "valid"))
-    learner = boosted_trees("classify", trees=30, seed=seed)
-    predictor = train(learning, ["sk_id_curr"], defaulted, recipe, learner, validation=part == "valid")
+    with TrainingSet(learning, ["sk_id_curr"], defaulted, recipe, validation=part == "valid") as training:
+        predictor, fair = training.fit_with_fair_scores(boosted_trees("classify", trees, rate=0.2, seed=seed))
     predictor.save(spark, out.path("model"))
     scored = batch_score(rows, out.path("model"), "p_default").select("sk_id_curr", "defaulted", "split", "p_default")
     scores = out.table("scores", scored)
 
     dropped = F.col("column_name").isin([name for step in predictor.recipe.steps[:-1] for name in step.drop])
-    called = F.col("p_default") > best_threshold(scores.where(part == "train"), defaulted, "p_default")
+    called = F.col("p_default") > best_threshold(fair, F.col("label") == 1, "score")
     out.tables(
+        convergence=predictor.progress.table(spark),
         columns=profile_missing(rows.where(part == "train"), recipe.predictors).withColumn("dropped", dropped),
         test_report=classifier_report(scores.where(part == "test"), defaulted, called, "p_default"),
     )

@@ -8,17 +8,17 @@ from tallyworks.jobs.housing.features import AMENITIES, AREAS
 from tallyworks.jobs.housing.inputs import ATTRIBUTES, GRADES, KNOWN_FRONTAGE, homes, sold_homes
 from tallyworks.jobs.housing.statistics import PENALTIES, random_fold
 from tallyworks.operators.features.cleaning import Derive, Impute
-from tallyworks.operators.features.encodings import LabelEncode, MultiHot, OneHot, TargetEncode
+from tallyworks.operators.features.encodings import LabelEncode, MultiHot, OneHot, target_encode_out_of_fold
 from tallyworks.operators.features.recipe import Recipe, Role
 from tallyworks.operators.features.transforms import LogSkewed, Scale
 from tallyworks.operators.models.comparison import RMSE, Study, stack_models
 from tallyworks.operators.models.folded import FoldedMoments
-from tallyworks.operators.models.learners import boosted_trees, random_forest
+from tallyworks.operators.models.learners import MAX_TREES, boosted_trees, random_forest
 from tallyworks.operators.models.metrics import regression_metrics
 from tallyworks.operators.models.penalised import best_penalty, elastic_net_fitter
 from tallyworks.operators.models.sampling import cv_folds, split_labelled, stratified_split
 from tallyworks.operators.models.subsets import hinge_regression, hinge_terms
-from tallyworks.operators.models.training import train
+from tallyworks.operators.models.training import TrainingSet
 from tallyworks.operators.reshape import pivot_longer
 from tallyworks.plans.bounded import local_table
 from tallyworks.plans.lineage import materialize
@@ -28,12 +28,9 @@ from tallyworks.sources.outputs import Outputs
 SHARES = {"train": 0.8, "test": 0.2}
 MIN_CATEGORY_HOMES = 10
 PRICING_STEPS = (
-    Derive({"lot_frontage": KNOWN_FRONTAGE, "neighborhood": "lower(replace(neighborhood, ' ', ''))"}),
+    Derive({"lot_frontage": KNOWN_FRONTAGE}),
     LabelEncode(["exter_qual", "kitchen_qual", "pool_qc"], GRADES),
     MultiHot("amenities", AMENITIES),
-    # Neighbourhoods grow in number with the data, so they become one mean price rather than a column each.
-    TargetEncode("neighborhood", "y", prior=5, min_count=MIN_CATEGORY_HOMES),
-    Derive({}, drop=["neighborhood"]),
     Impute(Role.NUMERIC, "mean", fallback=0),
     LogSkewed([*AREAS, "lot_frontage", "total_bsmt_sf", "garage_area"]),
     Scale(),
@@ -41,33 +38,49 @@ PRICING_STEPS = (
 )
 
 
+def _with_neighborhood_price(rows: DataFrame) -> DataFrame:
+    """Replace the neighbourhood by its mean log price outside the row's own ``fold``; rows without one teach nothing.
+
+    Neighbourhoods grow in number with the data, so they cannot have a column each.
+    """
+    tidy = rows.withColumns({
+        "neighborhood": F.expr("lower(replace(neighborhood, ' ', ''))"),
+        "taught": F.when(F.isnotnull("fold"), F.col("y")),
+    })
+    priced = target_encode_out_of_fold(tidy, "neighborhood", "taught", "fold", prior=5, min_count=MIN_CATEGORY_HOMES)
+    return priced.drop("neighborhood", "taught")
+
+
 @job
 def house_price_blend(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 50, seed: int = 0
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = MAX_TREES, seed: int = 0
 ) -> DataFrame:
     """Price every home by two parts lasso and one part boosted trees, both trained on log prices.
 
-    Writes the ``prices``, the ``test_errors`` of both models and the blend, and the ``unpriced_homes`` as CSV.
+    Boosting goes on while it helps on a share of the training homes that it sets aside. Writes its ``convergence``, the
+    ``prices``, the ``test_errors`` of both models and the blend, and the ``unpriced_homes`` as CSV.
     """
     out = Outputs(spark, "house_price_blend", out_dir)
-    rows = homes(spark, data_dir)
     training = F.col("split") == "train"
-    recipe = Recipe([name for name in rows.columns if name not in ("home_id", "sale_price", "y")], PRICING_STEPS)
-    rows = materialize(split_labelled(rows, "home_id", F.when(F.isnotnull("y"), True), SHARES, seed))
-    fitted = recipe.fit(rows.where(training))
+    rows = split_labelled(homes(spark, data_dir), "home_id", F.when(F.isnotnull("y"), True), SHARES, seed)
+    rows = materialize(_with_neighborhood_price(rows.withColumn("fold", F.when(training, random_fold(seed)))))
+    described = rows.drop("home_id", "sale_price", "y", "split", "fold").columns
+    fitted = Recipe(described, PRICING_STEPS).fit(rows.where(training))
     prepared = materialize(fitted.transform(rows))
 
-    folds = FoldedMoments.gather(prepared.where(training), "y", fitted.predictors, random_fold(seed))
+    folds = FoldedMoments.gather(prepared.where(training), "y", fitted.predictors, F.col("fold"))
     lasso = folds.prediction(elastic_net_fitter([best_penalty(folds, PENALTIES, mix=1)], mix=1))
-    learner = boosted_trees("regress", trees, depth=3, rate=0.05, seed=seed)
-    boosted = train(prepared.where(training), ["home_id"], "y", Recipe(fitted.predictors), learner)
+    learner = boosted_trees("regress", trees, depth=3, rate=0.05, seed=seed, tolerance=0.01)
+    with TrainingSet(prepared.where(training), ["home_id"], "y", Recipe(fitted.predictors)) as sold:
+        boosted = sold.fit(learner, patient=True)
     prices = out.table("prices", boosted.predict(prepared).withColumn("lasso_price", F.exp(lasso)).selectExpr(
         "home_id", "sale_price", "split", "lasso_price", "exp(prediction) AS boosted_price",
         "(2 * lasso_price + boosted_price) / 3 AS price",
     ))
 
     tested = pivot_longer(prices.where("split = 'test'"), ["sale_price"], prices.columns[-3:], "model", "estimate")
-    out.tables(test_errors=regression_metrics(tested, ["model"], F.log("sale_price"), F.log("estimate")))
+    errors = regression_metrics(tested, ["model"], F.log("sale_price"), F.log("estimate"))
+    out.tables(test_errors=errors, convergence=boosted.progress.table(spark))
     write_delimited(
         prices.where("split = 'score'"), out.path("unpriced_homes"), headers={"home_id": "Id", "price": "SalePrice"}
     )

@@ -6,7 +6,6 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,15 +17,18 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.draws import uniform
 from tallyworks.operators.aggregates import distinct_sketch
 from tallyworks.operators.models.training import cache_for_training
+from tallyworks.operators.reshape import cross_grid
 from tallyworks.plans.bounded import collect_bounded, local_table
+from tallyworks.plans.groups import Arrays, map_groups
 from tallyworks.plans.parallel import map_concurrently
 
 MICRO_CLUSTERS = 128
 PATIENT_SEEDING_STEPS = 16
-# Iteration limits and tolerances: to settle on a final clustering, and to merely size one up.
+RESTARTS = 4
+NULL_POINTS = 10_000
+# Iteration limits and tolerances: to settle on a clustering, and to merely condense the rows for a later one.
 SETTLED = {"maxIter": 100, "tol": 1e-3}
 ROUGH = {"maxIter": 10, "tol": 1e-2}
 
@@ -37,11 +39,11 @@ class _Vectors(NamedTuple):
     rows: DataFrame
     distinct: int
 
-    def fit(self, k: int, seed: int, effort: Mapping[str, float], column: str = "_vector") -> KMeansModel | None:
+    def fit(self, k: int, seed: int, effort: Mapping[str, float]) -> KMeansModel | None:
         """k-means with at most as many centres as different points, or None if those are under two."""
         if self.distinct < 2:
             return None
-        learner = KMeans(featuresCol=column, predictionCol="_cluster", k=min(k, self.distinct), seed=seed, **effort)
+        learner = KMeans(featuresCol="_vector", predictionCol="_cluster", k=min(k, self.distinct), seed=seed, **effort)
         # Far outliers can use up MLlib's two usual seeding steps. It then gives too few centres, or fails on an index.
         try:
             model = learner.fit(self.rows)
@@ -52,12 +54,17 @@ class _Vectors(NamedTuple):
                 raise
         return learner.setInitSteps(PATIENT_SEEDING_STEPS).fit(self.rows)
 
+    def tightest(self, k: int, seeds: Sequence[int]) -> KMeansModel | None:
+        """The best of one settled ``fit`` from each seed. They share the cached table and run side by side."""
+        models = map_concurrently(self.rows.sparkSession, lambda seed: self.fit(k, seed, SETTLED), seeds)
+        return min(filter(None, models), key=lambda model: model.summary.trainingCost, default=None)
+
 
 @contextmanager
-def _vectors(df: DataFrame, identity: str, **points: Column) -> Iterator[_Vectors]:
-    size, distinct = df.agg(F.count("*"), F.theta_sketch_estimate(distinct_sketch(points["_vector"]))).first()
-    vectors = [array_to_vector(point.cast("array<double>")).alias(name) for name, point in points.items()]
-    cached = cache_for_training(df.select(identity, *vectors), [identity], size)
+def _vectors(df: DataFrame, identity: str, point: Column) -> Iterator[_Vectors]:
+    size, distinct = df.agg(F.count("*"), F.theta_sketch_estimate(distinct_sketch(point))).first()
+    vector = array_to_vector(point.cast("array<double>")).alias("_vector")
+    cached = cache_for_training(df.select(identity, vector), [identity], size)
     try:
         yield _Vectors(cached, distinct)
     finally:
@@ -79,44 +86,73 @@ class Clusters:
         return placed.select(*df.columns, F.col("_cluster").alias(name, metadata={}))
 
 
-def kmeans(df: DataFrame, identity: str, point: Column, k: int, restarts: int = 4, seed: int = 0) -> Clusters:
-    """The tightest of several k-means runs, which share one cached table and run side by side."""
-    with _vectors(df, identity, _vector=point) as vectors:
-        starts = range(seed, seed + restarts)
-        models = map_concurrently(df.sparkSession, lambda start: vectors.fit(k, start, SETTLED), starts)
-    return Clusters(point, min(filter(None, models), key=lambda model: model.summary.trainingCost, default=None))
+def kmeans(df: DataFrame, identity: str, point: Column, k: int, restarts: int = RESTARTS, seed: int = 0) -> Clusters:
+    """The tightest of several k-means runs."""
+    with _vectors(df, identity, point) as vectors:
+        return Clusters(point, vectors.tightest(k, range(seed, seed + restarts)))
+
+
+def _uniform_cost(low: np.ndarray, high: np.ndarray, points: int, k: int, restarts: int, seed: int) -> float:
+    """The least mean squared distance that k-means reaches on uniform points in a box."""
+    rng, costs = np.random.default_rng(seed), []
+    sample = rng.uniform(low, high, (points, len(low)))
+    for _ in range(restarts):
+        centres = sample[rng.permutation(points)[:k]]
+        for _ in range(SETTLED["maxIter"]):
+            nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
+            members = nearest == np.arange(len(centres))[:, None]
+            sizes = members.sum(axis=1, keepdims=True)
+            previous, centres = centres, np.where(sizes > 0, members @ sample / np.maximum(sizes, 1), centres)
+            if np.linalg.norm(centres - previous, axis=1).max() <= SETTLED["tol"]:
+                break
+        costs.append(((sample - centres[nearest]) ** 2).sum() / points)
+    return min(costs)
+
+
+def _expected_log_squares(
+    df: DataFrame, features: Sequence[str], ks: Sequence[int], samples: int, restarts: int, seed: int
+) -> DataFrame:
+    """For each ``k``, the ``expected`` log sum of squares of as many rows without structure, simulated in tasks."""
+    size, low, high = df.agg(F.count("*"), F.array(*map(F.min, features)), F.array(*map(F.max, features))).first()
+
+    def simulate(trial: Arrays) -> Arrays:
+        points, k, number = min(size, NULL_POINTS), trial["centres"][0], trial["number"][0]
+        return {"squares": size * _uniform_cost(np.array(low), np.array(high), points, k, restarts, seed + number)}
+
+    trials = cross_grid(df.sparkSession.range(samples), k=ks).selectExpr("*", "k AS centres", "id AS number")
+    simulated = map_groups(trials, ["k", "id"], [], simulate, "squares double")
+    return simulated.groupBy("k").agg(F.avg(F.log("squares")).alias("expected"))
 
 
 def kmeans_select(
-    df: DataFrame, identity: str, features: Sequence[str], ks: Sequence[int], null_samples: int = 2, seed: int = 0
+    df: DataFrame,
+    identity: str,
+    features: Sequence[str],
+    ks: Sequence[int],
+    null_samples: int = 10,
+    restarts: int = RESTARTS,
+    seed: int = 0,
 ) -> DataFrame:
     """For each ``k``, the within-cluster sum of squares, the mean silhouette and the gap statistic.
 
-    The silhouette uses squared distances, which takes one pass. The gap compares the log sum of squares with that of
-    ``null_samples`` tables of as many uniform points in the data's bounding box.
+    Every ``k`` gets the same starts and iterations as a final fit. The silhouette uses squared distances, which takes
+    one pass. The gap compares the log sum of squares with that of ``null_samples`` sets of uniform points in the
+    data's bounding box. Those depend on the box alone, and their cost per point has long settled at ``NULL_POINTS``.
     """
-    schema = "k int, within_ss double, silhouette double, gap double"
     if df.isEmpty():
-        return local_table(df.sparkSession, [], schema)
-    box = dict(zip(features, df.agg(*[F.array(F.min(name), F.max(name)) for name in features]).first()))
-    points = {"_vector": F.array(*features)}
-    for sample in range(null_samples):
-        draws = [low + (high - low) * uniform(f"{seed}/{sample}/{name}", identity) for name, (low, high) in box.items()]
-        points[f"_null{sample}"] = F.array(*draws)
-
-    with _vectors(df, identity, **points) as vectors:
+        return local_table(df.sparkSession, [], "k int, within_ss double, silhouette double, gap double")
+    with _vectors(df, identity, F.array(*features)) as vectors:
 
-        def assess(trial: tuple[int, str]) -> tuple[float, float]:
-            k, column = trial
-            if (model := vectors.fit(k, seed, ROUGH, column)) is None:
-                return 0.0, np.nan
-            judge = ClusteringEvaluator(featuresCol=column, predictionCol="_cluster")
-            silhouette = judge.evaluate(model.summary.predictions) if column == "_vector" else np.nan
-            return model.summary.trainingCost, silhouette
+        def assess(k: int) -> tuple[int, float, float]:
+            if (model := vectors.tightest(k, range(seed, seed + restarts))) is None:
+                return k, 0.0, np.nan
+            judge = ClusteringEvaluator(featuresCol="_vector", predictionCol="_cluster")
+            return k, model.summary.trainingCost, judge.evaluate(model.summary.predictions)
 
-        results = np.reshape(map_concurrently(df.sparkSession, assess, product(ks, points)), (len(ks), len(points), 2))
-    logs = np.log(np.where(results[..., 0] > 0, results[..., 0], np.nan))
-    return local_table(df.sparkSession, zip(ks, *results[:, 0].T, logs[:, 1:].mean(axis=1) - logs[:, 0]), schema)
+        fits = map_concurrently(df.sparkSession, assess, ks)
+    found = local_table(df.sparkSession, fits, "k int, within_ss double, silhouette double")
+    compared = found.join(_expected_log_squares(df, features, ks, null_samples, restarts, seed), "k", "left")
+    return compared.selectExpr(*found.columns, "expected - ln(within_ss) AS gap")
 
 
 def _best_split(centres: np.ndarray, sizes: np.ndarray) -> tuple[float, np.ndarray]:
@@ -187,7 +223,7 @@ def hierarchical_clusters(
     Spark first condenses the rows into a fixed number of small clusters. The tree is built on their weighted
     centres, so no distances between rows are ever listed.
     """
-    with _vectors(df, identity, _vector=point) as vectors:
+    with _vectors(df, identity, point) as vectors:
         most = max(MICRO_CLUSTERS, *cuts)
         micro = Clusters(point, vectors.fit(most, seed, ROUGH))
     placed = micro.assign(df, "_micro")

@@ -25,6 +25,7 @@ from tallyworks.plans.quantiles import cumulative_counts, quantile_of, value_cou
 
 Model = Callable[[DataFrame], DataFrame]
 ROWS_PER_SHUFFLE_GROUP = 10_000
+MAX_BACKGROUND = 100_000
 
 
 def permutation_importance(
@@ -129,7 +130,8 @@ def attribute_predictions(
     identity: str,
     model: Model,
     features: Sequence[str],
-    background: int = 10_000,
+    tolerance: float = 0.02,
+    background: int | None = None,
     max_orders: int = 24,
     seed: int = 0,
 ) -> DataFrame:
@@ -137,6 +139,9 @@ def attribute_predictions(
 
     ``break_down`` is the rise in the mean prediction as the features are fixed at the row's values in the given
     order. ``shapley`` averages that over all orders, or over ``max_orders`` random ones if there are more.
+
+    The means are taken over a ``background`` sample. Unless its size is given, it is the smallest that puts
+    ``tolerance`` at three standard errors, were the predictions to scatter as widely as their range allows.
     """
     count, rng = len(features), random.Random(seed)
     if math.factorial(count) <= max_orders:
@@ -151,7 +156,11 @@ def attribute_predictions(
                 rises[number, feature, coalitions.index(tuple(sorted(members)))] = sign
 
     masks = np.array([np.isin(np.arange(count), members) for members in coalitions[1:]])
-    baseline = F.lit(model(df).agg(F.avg("prediction")).first()[0]).cast("double")
+    overall, reach = model(df).agg(F.avg("prediction"), F.expr("(max(prediction) - min(prediction)) / 2")).first()
+    baseline = F.lit(overall).cast("double")
+    background = background or max(math.ceil((3 * (reach or 0) / tolerance) ** 2), 1)
+    if background > MAX_BACKGROUND:
+        raise ValueError(f"the background would have over {MAX_BACKGROUND:,} rows; allow a wider tolerance")
     worths = _worths(df, identity, model, features, masks, background, seed)
     rows = attach(model(df.select(identity, *features)), worths, features)
     contributions = [

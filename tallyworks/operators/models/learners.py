@@ -1,9 +1,19 @@
-"""The model families, as MLlib estimators with fixed seeds. ``task`` is ``classify`` or ``regress``."""
+"""The model families, as MLlib estimators with fixed seeds. ``task`` is ``classify`` or ``regress``.
+
+Solvers run until they meet their tolerance, and boosting until validation rows stop improving. The numbers of steps
+and trees are only ceilings, and ``Predictor.progress`` tells whether a fit stayed under its own.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, classification, regression
 
+from tallyworks.operators.models.discriminant import DiscriminantClassifier
+
+MAX_STEPS = 500
+MAX_TREES = 500
+TOLERANCE = 1e-5
+
 
 def _for_task(task: str, classifier: type[Estimator], regressor: type[Estimator]) -> type[Estimator]:
     if task not in ("classify", "regress"):
@@ -11,10 +21,12 @@ def _for_task(task: str, classifier: type[Estimator], regressor: type[Estimator]
     return classifier if task == "classify" else regressor
 
 
-def penalised_linear(task: str, penalty: float = 0.0, mix: float = 0.0, iterations: int = 50) -> Estimator:
+def penalised_linear(
+    task: str, penalty: float = 0.0, mix: float = 0.0, iterations: int = MAX_STEPS, tolerance: float = TOLERANCE
+) -> Estimator:
     """Linear, logistic or multinomial regression with an elastic-net penalty."""
     family = _for_task(task, classification.LogisticRegression, regression.LinearRegression)
-    return family(regParam=penalty, elasticNetParam=mix, maxIter=iterations)
+    return family(regParam=penalty, elasticNetParam=mix, maxIter=iterations, tol=tolerance)
 
 
 def decision_tree(task: str, depth: int = 6, min_leaf: int = 20, min_gain: float = 0.0, seed: int = 0) -> Estimator:
@@ -35,28 +47,38 @@ def random_forest(
 
 def boosted_trees(
     task: str,
-    trees: int = 40,
+    trees: int = MAX_TREES,
     depth: int = 3,
     rate: float = 0.1,
     sample: float = 1.0,
     min_leaf: int = 10,
     seed: int = 0,
+    tolerance: float = 0.002,
 ) -> Estimator:
-    """Gradient boosting. Given held-out rows, training stops once a tree no longer helps on them."""
+    """Gradient boosting, until a tree lowers the validation loss by less than a share of ``tolerance`` times ``rate``.
+
+    A tree's gain grows with the rate, so slow and fast learners stop equally close to the minimum.
+    """
     return _for_task(task, classification.GBTClassifier, regression.GBTRegressor)(
         maxIter=trees,
         maxDepth=depth,
         stepSize=rate,
         subsamplingRate=sample,
         minInstancesPerNode=min_leaf,
-        validationTol=1e-4,
+        validationTol=tolerance * rate,
         seed=seed,
     )
 
 
-def neural_classifier(hidden: Sequence[int] = (8,), classes: int = 2, iterations: int = 25, seed: int = 0) -> Estimator:
-    """A feed-forward network. Its input layer is sized when it is trained."""
-    return classification.MultilayerPerceptronClassifier(layers=[1, *hidden, classes], maxIter=iterations, seed=seed)
+def neural_classifier(
+    hidden: Sequence[int] = (4,), classes: int = 2, iterations: int = MAX_STEPS, seed: int = 0, tolerance: float = 0.02
+) -> Estimator:
+    """A feed-forward network. Its input layer is sized when it is trained.
+
+    MLlib puts no penalty on the weights, so a wide ``tolerance`` is what keeps the network from learning noise.
+    """
+    layers = [1, *hidden, classes]
+    return classification.MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, tol=tolerance, seed=seed)
 
 
 def naive_bayes() -> Estimator:
@@ -64,14 +86,11 @@ def naive_bayes() -> Estimator:
     return classification.NaiveBayes(modelType="gaussian")
 
 
-def linear_svm(penalty: float = 0.01, iterations: int = 20) -> Estimator:
+def linear_svm(penalty: float = 0.01, iterations: int = MAX_STEPS, tolerance: float = 1e-3) -> Estimator:
     """A linear support vector machine. Its score is a margin, not a probability."""
-    return classification.LinearSVC(regParam=penalty, maxIter=iterations)
+    return classification.LinearSVC(regParam=penalty, maxIter=iterations, tol=tolerance)
 
 
 def linear_discriminant() -> Estimator:
-    """Fisher's two-class discriminant, which points the same way as least squares on the 0/1 label.
-
-    Its score orders the rows as the discriminant does, but is not a probability.
-    """
-    return regression.LinearRegression(regParam=1e-6, solver="normal")
+    """Two-class linear discriminant analysis, with posterior probabilities."""
+    return DiscriminantClassifier()

@@ -12,6 +12,7 @@ from tallyworks.functions.columns import ColumnOrName, as_column, is_true
 from tallyworks.functions.numeric import bucket
 from tallyworks.functions.stats import pearson
 from tallyworks.operators.ranking import top_k
+from tallyworks.operators.reshape import pivot_longer
 from tallyworks.plans.bounded import local_table
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
@@ -98,6 +99,13 @@ def classifier_report(df: DataFrame, truth: Column, predicted: Column, score: Co
     )
 
 
+def compare_scores(df: DataFrame, truth: Column, models: Sequence[str], cut_off: float = 0.5) -> DataFrame:
+    """A ``classifier_report`` row for each ``model``, a column of scores that count as positive above the cut-off."""
+    long, truth = pivot_longer(df.withColumn("_truth", truth), ["_truth"], models, "model", "score"), F.col("_truth")
+    areas = curve_areas(roc_pr_curves(long, ["model"], truth, "score"), ["model"])
+    return classification_metrics(long, ["model"], truth, F.col("score") > cut_off).join(areas, "model", "left")
+
+
 def threshold_sweep(df: DataFrame, truth: Column, score: ColumnOrName, thresholds: Sequence[float]) -> DataFrame:
     """``classification_metrics`` of calling a score above each ``threshold`` positive; ``best`` has the highest F1.
 

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,14 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column, quoted
+from tallyworks.functions.draws import choice, uniform
 from tallyworks.operators.features.recipe import FittedRecipe, Recipe
-from tallyworks.plans.bounded import local_table
-from tallyworks.plans.lineage import shared_folder
+from tallyworks.plans.bounded import distinct_values, local_table
+from tallyworks.plans.lineage import materialize, shared_folder
 from tallyworks.plans.parallel import map_concurrently
 
 # A learner runs one Spark job per step, so a small table is best kept in few tasks and a large one in many.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
+# Unless validation rows are named, boosting sets this share of its rows aside to learn when to stop.
+VALIDATION_SHARE = 0.2
+# With this share of the training rows beside them, the validation rows weigh as in Efron's .632 error estimate.
+WATCHED_SHARE = 0.145
 
 _COLUMN_PARAMS = {
     "featuresCol": "_features",
@@ -58,12 +65,35 @@ def _without_summary(model: Model, spark: SparkSession) -> Model:
     return model
 
 
+class Progress(NamedTuple):
+    """The trees or solver ``steps`` that a fit took, and whether it ``converged`` before reaching its ceiling."""
+
+    steps: int | None = None
+    converged: bool | None = None
+
+    @classmethod
+    def of(cls, model: Model) -> "Progress":
+        """Read from a freshly trained model. One that does not iterate has nothing left to do."""
+        if not model.hasParam("maxIter"):
+            return cls(None, True)
+        if model.hasParam("validationTol"):
+            steps = len(model.treeWeights)
+        else:
+            steps = (model.summary() if callable(model.summary) else model.summary).totalIterations
+        return cls(steps, steps < model.getMaxIter())
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The two figures as one row."""
+        return local_table(spark, [self], "steps int, converged boolean")
+
+
 @dataclass(frozen=True)
 class Predictor:
     """A fitted recipe and the model that was trained on its output. It scores raw rows, in a batch or a stream."""
 
     recipe: FittedRecipe
     model: Model
+    progress: Progress = Progress()
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the predicted value or, for a classifier, its score for class 1."""
@@ -100,7 +130,8 @@ class Predictor:
 class TrainingSet:
     """Prepared and cached rows on which any number of learners can be trained. Use it in a ``with`` block.
 
-    Neither the recipe nor a learner learns from the ``held_out`` rows.
+    Neither the recipe nor a learner learns from the ``held_out`` rows or the ``validation`` rows. The latter tell
+    boosting when to stop; without them, it sets a random share of its own rows aside.
     """
 
     def __init__(
@@ -111,17 +142,23 @@ class TrainingSet:
         recipe: Recipe,
         weight: ColumnOrName | None = None,
         held_out: Column | None = None,
+        validation: Column | None = None,
     ) -> None:
+        set_aside = uniform("validation", *identity) < VALIDATION_SHARE
         roles = {
             "_label": as_column(label).cast("double"),
             "_held_out": F.lit(False) if held_out is None else held_out,
+            "_validation": set_aside if validation is None else validation,
             **({} if weight is None else {"_weight": as_column(weight)}),
         }
-        df = df.withColumns(roles)
-        size, self.held_out_size = df.agg(F.count("*"), F.count_if("_held_out")).first()
-        if size == self.held_out_size:
+        df, seen = df.withColumns(roles), ~F.col("_held_out")
+        self.identity, self.taught = identity, seen if validation is None else seen & ~F.col("_validation")
+        parts = F.lit(True), self.taught, seen & F.col("_validation"), seen & ~F.col("_validation")
+        size, taught, *boosting_parts = df.agg(*map(F.count_if, parts)).first()
+        if not taught:
             raise ValueError("there are no labelled rows to learn from")
-        self.recipe = recipe.fit(df.where("NOT _held_out"))
+        self.can_validate = all(boosting_parts)
+        self.recipe = recipe.fit(df.where(self.taught))
         prepared = _with_features(df, self.recipe).select(*identity, "_features", *roles)
         self.rows = cache_for_training(prepared, identity, size)
 
@@ -131,22 +168,49 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         self.rows.unpersist()
 
-    def fit(self, learner: Estimator, stop_early: bool = False) -> Predictor:
-        """Train a learner. With ``stop_early``, boosting watches the held-out rows to decide when to stop."""
+    def fit(self, learner: Estimator, among: Column | None = None, patient: bool = False) -> Predictor:
+        """Train a learner on all the rows that it may see, or on those ``among`` them that meet a condition.
+
+        MLlib ends boosting at the first tree that fails on the validation rows, which is too soon for a slow learner
+        of a strong signal. If ``patient``, it also watches some training rows, and so outlasts a merely useless tree.
+        """
         settings = {name: column for name, column in _COLUMN_PARAMS.items() if learner.hasParam(name)}
+        rows = self.rows.where(self.taught)
         if "_weight" in self.rows.columns:
             settings["weightCol"] = "_weight"
-        if stop_early and self.held_out_size:
-            settings["validationIndicatorCol"] = "_held_out"
+        if learner.hasParam("validationIndicatorCol") and self.can_validate:
+            settings["validationIndicatorCol"], rows = "_validation", self.rows.where("NOT _held_out")
+            if patient:
+                watched = F.col("_validation") | (uniform("watched", *self.identity) < WATCHED_SHARE)
+                rows = rows.withColumn("_validation", F.explode(F.array_distinct(F.array("_validation", watched))))
         if learner.hasParam("layers"):
             settings["layers"] = [max(len(self.recipe.predictors), 1), *learner.getLayers()[1:]]
-        rows = self.rows if stop_early else self.rows.where("NOT _held_out")
-        model = learner.fit(rows, {learner.getParam(name): value for name, value in settings.items()})
-        return Predictor(self.recipe, _without_summary(model, rows.sparkSession))
+        parameters = {learner.getParam(name): value for name, value in settings.items()}
+        model = learner.fit(rows if among is None else rows.where(among), parameters)
+        progress = Progress.of(model)
+        return Predictor(self.recipe, _without_summary(model, rows.sparkSession), progress)
 
     def held_out_scores(self, predictor: Predictor) -> DataFrame:
         """The held-out rows with their ``_label``, the model's ``_prediction`` and its ``_score``."""
-        return predictor.model.transform(self.rows.where("_held_out")).withColumn("_score", _score(predictor.model))
+        return self._scores(predictor, F.col("_held_out"))
+
+    def fit_with_fair_scores(self, learner: Estimator, folds: int = 2) -> tuple[Predictor, DataFrame]:
+        """Train a learner, and give each training row's ``label`` with a ``score`` by a twin that did not see the row.
+
+        A cut-off chosen on these scores is not misled by how well a model remembers its own rows. Only if all rows
+        fall in one fold are they scored by the model itself.
+        """
+        fold, spark = choice(folds, "fair", *self.identity), self.rows.sparkSession
+        fitted_on = self.rows.where("NOT _held_out AND NOT _validation")
+        filled = distinct_values(fitted_on.withColumn("_fold", fold), "_fold", folds)
+        tests = [fold == number for number in filled] if len(filled) > 1 else []
+        predictor, *twins = map_concurrently(spark, partial(self.fit, learner), [None, *[~test for test in tests]])
+        scores = [self._scores(twin, self.taught & test) for twin, test in zip(twins, tests)]
+        scored = reduce(DataFrame.union, scores or [self._scores(predictor, self.taught)])
+        return predictor, materialize(scored.selectExpr("_label AS label", "_score AS score"))
+
+    def _scores(self, predictor: Predictor, which: Column) -> DataFrame:
+        return predictor.model.transform(self.rows.where(which)).withColumn("_score", _score(predictor.model))
 
 
 def train(
@@ -159,8 +223,8 @@ def train(
     validation: Column | None = None,
 ) -> Predictor:
     """Fit a recipe and a learner to labelled rows. Those marked by ``validation`` only tell boosting when to stop."""
-    with TrainingSet(df, identity, label, recipe, weight, validation) as training:
-        return training.fit(learner, stop_early=validation is not None)
+    with TrainingSet(df, identity, label, recipe, weight, validation=validation) as training:
+        return training.fit(learner)
 
 
 def batch_score(df: DataFrame, path: str, name: str = "prediction") -> DataFrame:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tallyworks.functions.distributions import chi_square_tail, f_tail, normal_two_sided, range_tail, t_two_sided
-from tallyworks.jobs.churn import explanations, lifetimes, models, reports
+from tallyworks.jobs.churn import explanations, lifetimes, models, reports, selection
 from tests import brute_force
 from tests.support import assert_same_rows, runs
 
@@ -50,6 +50,7 @@ def test_search_tries_six_different_settings_on_all_accounts(run):
     assert list(trials.mean_auc[trials.best]) == [trials.mean_auc.max()]
     assert trials.mean_auc.max() >= (0.8 if trials.accounts[0] >= 3_000 else 0.7)
     assert run.output("fold_scores").groupby("trial").auc.mean().tolist() == pytest.approx(list(trials.mean_auc))
+    assert run.output("fold_scores").converged.all()
 
 
 @runs(models.churn_model_leaderboard)
@@ -64,6 +65,7 @@ def test_leaderboard_ranks_eight_families_and_tests_them_against_the_winner(run)
     assert list(board.p_vs_best[1:]) == pytest.approx([t_two_sided(t, 4) for t in gaps.mean() / gaps.sem()])
     assert np.isnan(board.p_vs_best[0])
     assert (run.out_dir / "model").exists()
+    assert run.output("fold_scores").converged.all()
 
 
 @runs(models.churn_elastic_net_search)
@@ -188,7 +190,11 @@ def test_cox_model_matches_a_fit_that_walks_every_risk_set(run):
     }))
     alone = run.output("screening").set_index("term").coefficient["echeck"]
     assert alone == pytest.approx(brute_force.cox(x[:, 4:], sets, efron=True)[0][0])
-    assert run.output("proportional_hazards").p_value.between(0, 1).all()
+    information = sum(e.sum() * np.cov(x.T, aweights=np.exp(x @ beta) * at_risk, ddof=0) for e, at_risk in sets)
+    covariance, centred = np.linalg.inv(information), times - times.mean()
+    trend_tests = len(times) * (centred @ schoenfeld @ covariance) ** 2 / (np.diag(covariance) * (centred @ centred))
+    reported = run.output("proportional_hazards").set_index("term").p_value[list(lifetimes.RISK_TERMS)]
+    assert list(reported) == pytest.approx([chi_square_tail(value, 1) for value in trend_tests], abs=0.01)
 
 
 @runs(lifetimes.survival_cox_expected)
@@ -294,3 +300,36 @@ def test_local_surrogate_knows_which_way_each_feature_pushes(run):
     assert ((contract.effect == "supports") == (monthly == (contract.prediction > 0.5))).all()
     assert (tenure.weight[months < 6] > 0).all()
     assert (tenure.weight[months > 55] < 0).all()
+
+
+@runs(selection.churn_recursive_elimination)
+def test_predictors_are_ranked_by_their_wald_statistics_in_fifty_folds(run):
+    accounts, result, folds = run.sql(LABELLED), run.rows("size"), run.output("fold_rankings").query("fold > 0")
+    levels = {"gender": "Male", "contract": "Month-to-month", "internet_service": "Fiber optic"}
+    levels["payment_method"] = "Electronic check"
+    columns = [accounts[name] for name in result.feature]
+    x = brute_force.design(*[c == levels.get(c.name, "Yes") if c.dtype == object else c for c in columns])
+    fitted = x[:, : 1 + (result.importance > 0).sum()]
+    assert not np.ptp(x[:, fitted.shape[1] :], axis=0).any()
+    wald = np.abs(np.divide(*brute_force.logistic(accounts.gone, fitted)))[1:]
+    assert list(result.importance[: len(wald)]) == pytest.approx(sorted(wald, reverse=True), rel=1e-5)
+    areas = folds.groupby("size").auc
+    assert list(areas.count()) == [50] * 12 and folds.converged.all()
+    assert np.allclose([result.mean_auc, result.sd_auc], [areas.mean(), areas.std()])
+    assert list(result.mean_auc[result.best]) == pytest.approx([result.mean_auc.max()])
+
+
+@runs(selection.churn_stacked_classifiers)
+def test_every_base_model_blend_and_stack_finds_churn(run):
+    scores, report = run.rows(), run.output("test_report").set_index("model")
+    assert sorted(scores.account_id) == sorted(run.sql(EVERYONE).account_id)
+    assert scores.iloc[:, 3:].stack(future_stack=True).between(0, 1).all()
+    assert np.allclose(scores.blend, scores[["logistic", "forest", "boosted"]].mean(axis=1))
+    areas = {
+        split: {name: brute_force.roc_area(part.churn == "Yes", part[name]) for name in scores.columns[3:]}
+        for split, part in scores[scores.split != "score"].groupby("split")
+    }
+    assert report.roc_area.to_dict() == pytest.approx(areas["test"])
+    assert min(areas["test"].values()) >= 0.7
+    # A forest that scored its own training rows would far outdo the logistic model on them.
+    assert areas["train"]["forest"] < areas["train"]["logistic"] + 0.04

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyworks.jobs.credit import applications, loans, profiles
+from tallyworks.jobs.credit import applications, imbalance, loans, profiles
 from tests import brute_force
 from tests.support import assert_same_rows, runs
 
@@ -104,3 +104,21 @@ def test_start_stop_model_matches_a_fit_on_every_month_of_every_loan(run):
     sets = [(prepaid & (cell == value), cell == value) for value in set(cell[prepaid])]
     beta, errors = brute_force.cox((months.t > months.change).to_numpy(float)[:, None], sets, efron=True)
     assert_same_rows(run.table, pd.DataFrame({"coefficient": beta, "std_error": errors}), rtol=1e-6)
+
+
+@runs(imbalance.credit_rebalance_comparison)
+def test_remedies_balance_the_training_rows_and_raise_the_scores(run):
+    scores, classes = run.rows(), run.output("training_classes").pivot(index="model", columns="defaulted")
+    sizes = scores[scores.split == "train"].defaulted.value_counts()
+    assert list(sizes) == pytest.approx(0.8 * scores.defaulted.value_counts(), abs=2)
+    most, fewest = sizes[0], sizes[1]
+    assert classes.row_count.T.to_dict("list") == {
+        "plain": [most, fewest], "weighted": [most, fewest], "down": [fewest] * 2, "up": [most] * 2,
+        "synthetic": [most] * 2,
+    }
+    assert np.allclose(*classes.weight.drop("plain").to_numpy().T)
+    test = scores[scores.split == "test"]
+    assert scores[list(imbalance.REMEDIES)].stack(future_stack=True).between(0, 1).all()
+    assert test[list(imbalance.REMEDIES)].mean().idxmin() == "plain"
+    areas = {name: brute_force.roc_area(test.defaulted == 1, test[name]) for name in imbalance.REMEDIES}
+    assert run.output("test_report").set_index("model").roc_area.to_dict() == pytest.approx(areas)

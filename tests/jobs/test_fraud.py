@@ -5,7 +5,7 @@ import pytest
 
 from tallyworks.jobs.fraud import balancing, detection
 from tests import brute_force
-from tests.support import assert_same_rows, runs
+from tests.support import MADE_UP, SAMPLE, assert_same_rows, runs
 
 PAYMENTS = "FROM card_transactions ORDER BY txn_id"
 V = list(detection.ANONYMISED)
@@ -133,3 +133,20 @@ def test_added_copies_are_blurred_by_the_kernel_of_their_class(run):
     widths = fraud.std().to_numpy() * (4 / (30 * len(fraud))) ** (1 / 32)
     noise = (added[V].to_numpy() - fraud.loc[added.txn_id].to_numpy()) / widths
     assert (noise.mean(), noise.std()) == pytest.approx((0, 1), abs=0.03)
+
+
+@runs(detection.fraud_discriminant_posteriors, on=(MADE_UP, SAMPLE))
+def test_posterior_odds_are_the_ratio_of_two_weighted_normal_densities(run):
+    payments, result = run.sql(PAYMENTS), run.rows("txn_id")
+    x = payments[list(detection.FEATURES)]
+    x = ((x - x.mean()) / x.std()).fillna(0).to_numpy()
+    classes = [x[(payments.txn_id % 5 != 0) & (payments.is_fraud == label)] for label in (0, 1)]
+    within = np.vstack([rows - rows.mean(axis=0) for rows in classes])
+    assert result.log_odds.isna().all() == (np.linalg.matrix_rank(within) < x.shape[1])
+    precision = np.linalg.pinv(within.T @ within / (len(within) - 2))
+    honest, fraud = (np.log(len(c)) - ((x - c.mean(0)) @ precision * (x - c.mean(0))).sum(1) / 2 for c in classes)
+    scored = result.assign(expected=fraud - honest).dropna()
+    assert np.allclose(scored.log_odds, scored.expected, atol=1e-7)
+    assert np.allclose(scored.p_fraud, (1 + np.tanh(scored.expected / 2)) / 2)
+    assert (scored.predicted == (scored.expected > 0)).all()
+    assert run.output("priors", "class").prior[1] == pytest.approx(len(classes[1]) / len(within))

@@ -10,7 +10,7 @@ from tallyworks.functions.distributions import chi_square_tail, f_tail, log_norm
 from tallyworks.jobs.housing import features, pricing, statistics
 from tallyworks.jobs.housing.inputs import ATTRIBUTES, CORE_ATTRIBUTES
 from tests.brute_force import design, least_squares, r_squared, residuals, rmse, rss
-from tests.support import assert_same_rows, runs
+from tests.support import SAMPLE, assert_same_rows, runs
 
 SOLD = "SELECT *, ln(sale_price) AS y FROM homes WHERE sale_price > 0 ORDER BY home_id"
 
@@ -35,10 +35,17 @@ def test_blended_prices_are_close_on_held_out_homes(run):
     error = rmse(np.log(test.price / test.sale_price))
     assert error <= 0.17
     assert run.output("test_errors").set_index("model").rmse["price"] == pytest.approx(error)
+    assert run.output("convergence").converged[0]
     unpriced = prices[prices.split == "score"]
     assert_same_rows(run.export("unpriced_homes"), pd.DataFrame({"Id": unpriced.home_id, "SalePrice": unpriced.price}))
 
 
+@runs(pricing.house_price_blend, on=[SAMPLE])
+def test_boosting_goes_on_until_its_prices_are_close(run):
+    """Fifty trees leave an error of 0.15 on these homes."""
+    assert run.output("test_errors").set_index("model").rmse["boosted_price"] < 0.13
+
+
 @runs(pricing.house_stacked_models)
 def test_stack_is_the_least_squares_blend_and_holds_up_on_test_homes(run):
     result = run.rows()

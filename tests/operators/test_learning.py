@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tallyworks.operators.features import cleaning, encodings, transforms
 from tallyworks.operators.features.imputation import impute_model, impute_predicted
 from tallyworks.operators.features.recipe import FittedRecipe, Recipe
-from tallyworks.operators.markup import Extract, html_extract
 from tallyworks.operators.models import explanations, learners, metrics, sampling, synthetic
-from tallyworks.operators.models.clustering import hierarchical_clusters, kmeans
+from tallyworks.operators.models.clustering import hierarchical_clusters, kmeans, kmeans_select
+from tallyworks.operators.models.comparison import RMSE, Study
+from tallyworks.operators.models.discriminant import discriminant_analysis
+from tallyworks.operators.models.elimination import recursive_elimination
 from tallyworks.operators.models.folded import FoldedMoments
 from tallyworks.operators.models.penalised import solve_elastic_net
+from tallyworks.operators.models.stacking import fit_stack
 from tallyworks.operators.models.subsets import hinge_regression, hinge_terms
-from tallyworks.operators.models.training import train
+from tallyworks.operators.models.training import Predictor, TrainingSet, train
+from tests import brute_force
 from tests.support import frame, rows
 
 
@@ -96,6 +100,13 @@ def test_samples_have_their_sizes_and_do_not_depend_on_partitions(spark):
         assert sampling.sample_rows(df, "id", fraction=0.5, replace=replace).count() == pytest.approx(1_000, rel=0.1)
 
 
+def test_a_larger_sample_without_replacement_extends_a_smaller_one(spark):
+    df = spark.range(3_003).selectExpr("id", "if(id < 3, NULL, id % 2) AS stratum")
+    small, large = (set(rows(sampling.sample_rows(df, "id", n, strata=["stratum"]))) for n in (1_000, 1_001))
+    assert small < large
+    assert (len(small), len(large)) == (2_003, 2_005)
+
+
 @pytest.fixture
 def classes(table):
     """A core of the minority with one majority row inside it, and a minority pair on the edge of the majority."""
@@ -194,12 +205,48 @@ def test_a_fresh_model_scores_in_a_session_that_has_observed_a_metric(spark):
     assert frame(predictor.predict(df)).prediction.between(0, 1).all()
 
 
-def test_any_tag_or_attribute_can_be_extracted(table):
-    page = '<title>A <b> c</title><h1>Top <i>line</i></h1><img alt="x > y" SRC=\'a.png?x=1&copy=2&#38;\'><img>'
-    kinds = {"title": Extract("title"), "heading": Extract("H1"), "image": Extract("img", "src")}
-    found = frame(html_extract(table("id int, html string", [(1, page)]), ["id"], "html", kinds))
-    assert dict(zip(found.kind, found.content)) == {
-        "title": "A <b> c",
-        "heading": "Top line",
-        "image": "a.png?x=1&copy=2&",
-    }
+def test_a_fit_reports_whether_it_reached_its_ceiling(spark):
+    df = spark.range(300).selectExpr("id", "id + hash(id) % 150 AS y")
+    with TrainingSet(df, ["id"], "y", Recipe(["id"])) as training:
+        cut_short, free = (training.fit(learners.boosted_trees("regress", trees, 1, 0.5)) for trees in (2, 100))
+    assert cut_short.progress == (2, False)
+    assert free.progress.converged and 2 <= free.progress.steps < 100
+
+
+def test_the_gap_statistic_of_two_tight_groups_by_hand(spark):
+    df = spark.range(4_000).selectExpr("id", "double(id % 2 * 10 + id div 2 % 2 * 2) AS x")
+    found = kmeans_select(df, "id", ["x"], [2], restarts=1).first()
+    # Every point lies 1 from its centre. Uniform points on a half of the range 0 to 12 have a variance of 3.
+    assert (found.within_ss, found.gap) == pytest.approx((4_000, np.log(3)), abs=0.02)
+
+
+def test_discriminant_posteriors_by_hand_and_after_reloading(spark, table, tmp_path):
+    df = table("x double, y int", [(0, 0), (1, 0), (2, 0), (3, 1), (5, 1)])
+    train(df, ["x"], "y", Recipe(["x"]), learners.linear_discriminant()).save(spark, str(tmp_path))
+    scored = frame(Predictor.load(spark, str(tmp_path)).predict(df))
+    # The means are 1 and 4, the pooled variance is 4 / 3, and the prior odds are 2 to 3.
+    assert np.allclose(scored.prediction / (1 - scored.prediction), 2 / 3 * np.exp(9 / 4 * (scored.x - 2.5)))
+    assert not discriminant_analysis(df, F.col("y") == 1, {"x": "x", "twice": "2 * x"}).unique
+    assert not discriminant_analysis(df, F.col("y") == 7, ["x"]).unique
+
+
+def test_elimination_ranks_and_fits_without_the_fold_that_it_scores(table):
+    rng = np.random.default_rng(0)
+    x, fold = np.column_stack([rng.normal(size=(300, 2)), np.ones(300)]), np.arange(300) % 3 + 1
+    y = rng.logistic(size=300) < 2 * x[:, 1]
+    df = table("noise double, signal double, constant double, fold int, y boolean", zip(*x.T, fold, y))
+    found = recursive_elimination(df, F.col("y"), df.columns[:3], ["fold"])
+    assert list(frame(found.summary, "size").feature) == ["signal", "noise", "constant"]
+    terms, second = brute_force.design(x[:, 1], x[:, 0]), frame(found.by_fold.where("fold = 2"), "size")
+    beta, errors = brute_force.logistic(y[fold != 2], terms[fold != 2])
+    assert list(second.importance) == pytest.approx([*np.abs(beta / errors)[1:], 0], rel=1e-5)
+    assert list(second.auc[1:]) == pytest.approx([brute_force.roc_area(y[fold == 2], terms[fold == 2] @ beta)] * 2)
+
+
+def test_a_stack_of_regressors_trusts_the_better_one(spark):
+    df = spark.range(200).selectExpr("id", "id AS x", "3D * id AS y", "int(id % 2) AS fold")
+    bases = {"line": learners.penalised_linear("regress"), "stump": learners.decision_tree("regress", depth=1)}
+    stack, out_of_fold = fit_stack(Study(df, ["id"], "y", Recipe(["x"]), RMSE), bases, {"stacked": bases["line"]})
+    result = frame(stack.predict(df))
+    assert out_of_fold.count() == 200
+    assert np.allclose(result.stacked, result.y, atol=1e-4) and not np.allclose(result.blend, result.y, atol=1)
