@@ -1,15 +1,21 @@
 """Returns, trends and forecasts of stock prices."""
 
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import period_start
 from tallyworks.jobs import job
+from tallyworks.operators.custom import aggregate_with, map_columns
 from tallyworks.operators.joins import stack
 from tallyworks.operators.reshape import pivot_longer
 from tallyworks.operators.timeseries.arima import Arima
 from tallyworks.operators.timeseries.forecasting import accuracy_measures, forecast, hold_out
 from tallyworks.operators.timeseries.resampling import index_summary, interpolate, pad_by_time
-from tallyworks.operators.timeseries.structure import series_tests
+from tallyworks.operators.timeseries.structure import series_tests, unit_root_test
 from tallyworks.operators.windows import (
     Series,
     daily_series,
@@ -25,6 +31,7 @@ from tallyworks.sources.outputs import Outputs
 from tallyworks.sources.tables import SCHEMAS, load
 
 PRICES = Series(["symbol"], "trade_date", "adjusted")
+TESTED = Series(["symbol", "series"], "trade_date", "value")
 # Where the vendor's archives and workbooks hold the prices.
 ARCHIVE_MEMBER = "prices.csv"
 SHEET, SHEET_RANGE = "Prices", "A3:D"
@@ -71,16 +78,69 @@ def stock_rolling_regression(spark: SparkSession, data_dir: str, width: int = 90
     return rolling_regression(days, PRICES, predictors, width)
 
 
-@job
-def stock_stationarity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unit-root and autocorrelation tests of each stock's prices and of their daily differences."""
+def _levels_and_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``TESTED`` series of every stock with at least thirty prices."""
     long_enough = price_series(spark, data_dir).withColumn("days", F.count("*").over(PRICES.whole)).where("days >= 30")
     both = lag_features(long_enough, PRICES, [1], differences=True).withColumnsRenamed({
         "adjusted": "level",
         "diff_1": "difference",
     })
     stacked = pivot_longer(both, ["symbol", "trade_date"], ["level", "difference"], "series").dropna()
-    return series_tests(spread(stacked, "symbol", "series"), Series(["symbol", "series"], "trade_date", "value"))
+    return spread(stacked, *TESTED.keys)
+
+
+@job
+def stock_stationarity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-root and autocorrelation tests of each stock's prices and of their daily differences."""
+    return series_tests(_levels_and_differences(spark, data_dir), TESTED)
+
+
+@job
+def stock_unit_root_decision(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, significance: float = 0.05
+) -> DataFrame:
+    """Whether each stock's prices are stationary as they are or after one difference, by Dickey-Fuller p-values.
+
+    Writes these ``tests``, and the ``differences_needed`` by each stock, which are null if neither will do.
+    """
+    out = Outputs(spark, "stock_unit_root_decision", out_dir)
+    tests = unit_root_test(_levels_and_differences(spark, data_dir), TESTED, significance).selectExpr(
+        "symbol", "int(series = 'difference') AS differences", "* EXCEPT (symbol, series)"
+    )
+    tests, fewest = out.table("tests", tests), F.expr("min(if(stationary, differences, NULL)) AS needed")
+    out.tables(differences_needed=tests.groupBy("symbol").agg(fewest))
+    return tests
+
+
+def log_one_plus(values: pd.Series) -> pd.Series:
+    """ln(1 + x), and null for a negative x."""
+    return np.log1p(values.where(values >= 0).astype(float))
+
+
+def robust_figures(values: np.ndarray) -> dict[str, float]:
+    """Of sorted values: their number, and their mean and sd with the outer twentieths dropped and clamped."""
+    cut, clamped = len(values) // 20, values.clip(*np.quantile(values, [0.05, 0.95]))
+    sd = (clamped - clamped[0]).std(ddof=1) if len(values) > 1 else np.nan
+    return {"n": len(values), "trimmed_mean": values[cut : len(values) - cut].mean(), "winsorised_sd": sd}
+
+
+@job
+def stock_custom_summary(
+    spark: SparkSession,
+    data_dir: str,
+    transform: Callable[[pd.Series], pd.Series] = log_one_plus,
+    columns: Sequence[str] = ("adjusted", "volume"),
+    summary: Callable[[np.ndarray], Mapping[str, object]] = robust_figures,
+    figures: str = "n bigint, trimmed_mean double, winsorised_sd double",
+) -> DataFrame:
+    """One's own ``transform`` of some columns, and one's own ``summary`` of each per stock and quarter.
+
+    The summary gets a quarter's non-null transformed values in ascending order, and returns the ``figures``.
+    """
+    days = map_columns(load(spark, data_dir, "stock_history").distinct(), columns, transform, "double")
+    days = days.withColumn("quarter_start", period_start("trade_date", "quarter"))
+    values = pivot_longer(days, ["symbol", "quarter_start"], columns, "column_name").dropna()
+    return aggregate_with(values, values.columns[:-1], lambda rows: summary(np.sort(rows["value"])), figures)
 
 
 @job

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyworks.jobs import job
 from tallyworks.jobs.transit.ridership import FOLDS, FORTNIGHT, RIDES, station_series
 from tallyworks.operators.joins import left_join
-from tallyworks.operators.models.learners import boosted_trees, random_forest
-from tallyworks.operators.timeseries.arima import Arima
+from tallyworks.operators.models.learners import MAX_TREES, boosted_trees, random_forest
+from tallyworks.operators.timeseries.arima import Arima, SeasonalArimaFamily
 from tallyworks.operators.timeseries.forecasters import (
     WEEK,
     Additive,
@@ -21,6 +21,7 @@ from tallyworks.operators.timeseries.forecasters import (
 )
 from tallyworks.operators.timeseries.forecasting import (
     SplitPlan,
+    accuracy_measures,
     backtest,
     extend,
     forecast,
@@ -31,9 +32,13 @@ from tallyworks.operators.timeseries.forecasting import (
     forecast_pooled,
     hold_out,
 )
+from tallyworks.operators.timeseries.selection import ModelFamily, forecast_chosen, search_models
+from tallyworks.operators.timeseries.smoothing import SmoothingFamily
+from tallyworks.operators.windows import daily_series
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import map_concurrently
 from tallyworks.sources.outputs import Outputs
+from tallyworks.sources.tables import load
 
 HORIZON = 12 * WEEK
 QUARTER = 92
@@ -77,16 +82,66 @@ def forecast_additive_components(spark: SparkSession, data_dir: str) -> DataFram
     return forecast(held_out, RIDES, Additive(), min_history=365).drop("rides")
 
 
+def _choose_and_forecast(series: DataFrame, family: ModelFamily, out: Outputs) -> DataFrame:
+    """Choose each station's model without its last twelve weeks, forecast those, and then forecast the next twelve."""
+    series = materialize(series)
+    held_out = hold_out(series, RIDES, HORIZON)
+    tried = out.table("tried_models", search_models(held_out, RIDES, family, min_history=180))
+    frames = {"holdout": held_out, "forecasts": extend(series, RIDES, HORIZON)}
+
+    def store(name: str) -> DataFrame:
+        return out.table(name, forecast_chosen(frames[name], RIDES, family, tried).drop(RIDES.value))
+
+    holdout, _ = map_concurrently(out.spark, store, frames)
+    out.tables(holdout_accuracy=holdout.groupBy(*RIDES.keys).agg(*accuracy_measures()))
+    return holdout
+
+
+@job
+def forecast_seasonal_arima(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    period: int = WEEK,
+    largest: tuple[int, int, int] = (5, 2, 5),
+    largest_seasonal: tuple[int, int, int] = (2, 1, 2),
+) -> DataFrame:
+    """Each station's last twelve weeks, with intervals, by the seasonal ARIMA that suits its earlier days best.
+
+    ``largest`` and ``largest_seasonal`` bound the orders (p, d, q) and (P, D, Q). Writes the ``tried_models``, the
+    ``holdout`` and the ``holdout_accuracy``, and ``forecasts`` of the next twelve weeks from the whole series.
+    """
+    family = SeasonalArimaFamily(period, largest, largest_seasonal)
+    out = Outputs(spark, "forecast_seasonal_arima", out_dir)
+    return _choose_and_forecast(station_series(spark, data_dir), family, out).select(
+        "station_id", "entry_date", "actual", "forecast", "lo95", "hi95",
+        "p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q",
+    )
+
+
 @job
-def forecast_boosted_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_smoothing_choice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each station's last twelve weeks of open days, by the form of exponential smoothing that suits it best.
+
+    The rows show the final state behind each forecast. Writes the ``tried_models``, the ``holdout`` and the
+    ``holdout_accuracy``, and ``forecasts`` of the next twelve weeks from the whole series.
+    """
+    series = daily_series(load(spark, data_dir, "station_entries", positive=["rides"]), RIDES)
+    return _choose_and_forecast(series, SmoothingFamily(), Outputs(spark, "forecast_smoothing_choice", out_dir)).select(
+        "station_id", "entry_date", "actual", "forecast", "trend", "season", "level", "slope", "phi", "seasonal"
+    )
+
+
+@job
+def forecast_boosted_arima(spark: SparkSession, data_dir: str, trees: int = MAX_TREES) -> DataFrame:
     """Each station's last twelve weeks by a weekly ARIMA, with boosted trees for what the calendar adds to it."""
     held_out = hold_out(station_series(spark, data_dir), RIDES, HORIZON)
     fitted = materialize(forecast(held_out, RIDES, Several({"arima": WEEKLY_ARIMA}), 180, with_history=True))
-    corrected = forecast_pooled(fitted, RIDES, "arima", boosted_trees("regress", trees=6, rate=0.2))
+    corrected = forecast_pooled(fitted, RIDES, "arima", boosted_trees("regress", trees, rate=0.2))
     return fitted.join(corrected, [*RIDES.keys, RIDES.date]).drop("rides")
 
 
-def _ensemble(frame: DataFrame) -> DataFrame:
+def _ensemble(frame: DataFrame, trees: int) -> DataFrame:
     """Two models of each station alone, and two that correct a station's own base with trees shared by all."""
     per_station = Several({
         "arima": WEEKLY_ARIMA,
@@ -97,7 +152,7 @@ def _ensemble(frame: DataFrame) -> DataFrame:
     fitted = materialize(forecast(frame, RIDES, per_station, min_history=180, with_history=True))
     learners = {
         "forest": random_forest("regress", trees=20, depth=7, mtry=3, min_leaf=5),
-        "boosted": boosted_trees("regress", trees=6, rate=0.2),
+        "boosted": boosted_trees("regress", trees, rate=0.2),
     }
 
     def corrected(name: str) -> DataFrame:
@@ -108,14 +163,16 @@ def _ensemble(frame: DataFrame) -> DataFrame:
 
 
 @job
-def forecast_model_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_model_ensemble(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = MAX_TREES
+) -> DataFrame:
     """Four forecasters and three blends of them on each station's last twelve weeks.
 
     Writes their ``holdout_accuracy``, and their ``forecasts`` of the next twelve weeks from the whole series.
     """
     series = station_series(spark, data_dir)
     frames = hold_out(series, RIDES, HORIZON), extend(series, RIDES, HORIZON)
-    holdout, ahead = map_concurrently(spark, lambda frame: materialize(_ensemble(frame)), frames)
+    holdout, ahead = map_concurrently(spark, lambda frame: materialize(_ensemble(frame, trees)), frames)
     accuracy = forecast_accuracy(holdout, RIDES.keys, [*BLEND_WEIGHTS, "blend_mean", "blend_median", "blend_weighted"])
     Outputs(spark, "forecast_model_ensemble", out_dir).tables(holdout_accuracy=accuracy, forecasts=ahead)
     return holdout

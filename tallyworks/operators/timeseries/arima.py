@@ -1,5 +1,6 @@
 """Seasonal ARIMA for one series, fitted by conditional least squares."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, NamedTuple
@@ -7,11 +8,14 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 
 from tallyworks.functions.distributions import chi_square_tail, normal_critical
+from tallyworks.operators.timeseries.forecasters import WEEK, on_every_day, without_spikes
 from tallyworks.plans.groups import Arrays
 
 # The 5% point of the KPSS test for a stationary level.
 KPSS_CRITICAL = 0.463
-MAX_STEPS = 30
+# A season that explains more than this share of the detrended variance is differenced (Wang, Smith and Hyndman, 2006).
+STRONG_SEASON = 0.64
+MAX_STEPS = 100
 LARGEST_ROOT = 0.999
 RESIDUAL_LAGS = 10
 
@@ -23,6 +27,13 @@ def _looks_stationary(values: np.ndarray) -> bool:
     return (centred.cumsum() ** 2).sum() <= KPSS_CRITICAL * len(values) * (centred @ centred + 2 * sum(covariances))
 
 
+def _seasonal_strength(values: np.ndarray, period: int) -> float:
+    trend = np.convolve(values, np.full(period, 1 / period), "valid")
+    detrended, phase = values[period // 2 :][: len(trend)] - trend, np.arange(len(trend)) % period
+    remainder = detrended - (np.bincount(phase, detrended) / np.bincount(phase))[phase]
+    return 1 - remainder.var() / detrended.var() if detrended.std() > 1e-9 * np.abs(values).max() else 0.0
+
+
 def _lag_polynomial(coefficients: np.ndarray, spacing: int) -> np.ndarray:
     polynomial = np.zeros(len(coefficients) * spacing + 1)
     polynomial[::spacing] = np.append(1, coefficients)
@@ -44,6 +55,7 @@ class _Fit(NamedTuple):
     ma: np.ndarray
     residuals: np.ndarray
     variance: float
+    converged: bool
 
 
 def _fit_arma(values: np.ndarray, orders: tuple[int, ...], period: int, warm_up: int) -> _Fit:
@@ -73,7 +85,8 @@ def _fit_arma(values: np.ndarray, orders: tuple[int, ...], period: int, warm_up:
     point, damping = np.zeros(len(factor)), 1e-2
     residuals, slopes = filtered(point)
     variance = np.mean(residuals[warm_up:] ** 2)
-    for _ in range(MAX_STEPS if len(point) and variance > 0 else 0):
+    converged = not (len(point) and variance > 0)
+    for _ in range(0 if converged else MAX_STEPS):
         curvature = slopes @ slopes.T + damping * n * variance * np.eye(len(point))
         trial = point - np.linalg.solve(curvature, slopes @ residuals[warm_up:])
         attempt = filtered(trial) if stable(trial) else None
@@ -83,13 +96,29 @@ def _fit_arma(values: np.ndarray, orders: tuple[int, ...], period: int, warm_up:
             point = trial
             residuals, slopes = attempt
             variance = variance - gain
-            if gain <= 1e-5 * variance:
+            if converged := gain <= 1e-5 * variance:
                 break
 
     parts = [_lag_polynomial(point[factor == part], spacings[part]) for part in range(4)]
     used, count = n - warm_up, len(point) + 1
     criterion = used * np.log(max(variance, 1e-300)) + 2 * count * used / max(used - count - 1, 1)
-    return _Fit(criterion, np.convolve(parts[0], parts[2]), np.convolve(parts[1], parts[3]), residuals, variance)
+    ar, ma = np.convolve(parts[0], parts[2]), np.convolve(parts[1], parts[3])
+    return _Fit(criterion, ar, ma, residuals, variance, bool(converged))
+
+
+def _differencing(d: int, seasonal_d: int, period: int) -> np.ndarray:
+    return reduce(np.convolve, [[1, -1]] * d + [_lag_polynomial([-1], period)] * seasonal_d, np.ones(1))
+
+
+def _differences_needed(values: np.ndarray, most: int, seasonal_d: int, period: int) -> int:
+    changes = (np.convolve(values, _differencing(d, seasonal_d, period), "valid") for d in range(most))
+    return next((d for d, series in enumerate(changes) if _looks_stationary(series)), most)
+
+
+def _constant(changes: np.ndarray, differences: int) -> float:
+    """A level always has a mean. A once-differenced series has a drift only if it stands out from the noise."""
+    drifts = differences == 1 and abs(changes.mean()) * np.sqrt(len(changes)) > 2 * changes.std()
+    return changes.mean() if differences == 0 or drifts else 0.0
 
 
 def _ljung_box_p(residuals: np.ndarray, fitted: int) -> float:
@@ -127,11 +156,10 @@ class Arima:
         if len(values) < warm_up + 3 * longest + self.seasonal[1] * self.period + 5:
             return None
 
-        d, differencing = self._differencing(values)
+        d = self.order[1] if self.order else _differences_needed(values, self.max_order, self.seasonal[1], self.period)
+        differencing = _differencing(d, self.seasonal[1], self.period)
         changes = np.convolve(values, differencing, "valid")
-        # A level always has a mean. A once-differenced series has a drift only if it stands out from the noise.
-        drifts = d + self.seasonal[1] == 1 and abs(changes.mean()) * np.sqrt(len(changes)) > 2 * changes.std()
-        mean = changes.mean() if d + self.seasonal[1] == 0 or drifts else 0.0
+        mean = _constant(changes, d + self.seasonal[1])
         (p, q), fit = self._search(changes - mean, warm_up)
 
         silence = np.zeros(steps.max(initial=1))
@@ -151,15 +179,6 @@ class Arima:
             "residual_p": _ljung_box_p(fit.residuals[warm_up:], p + q + self.seasonal[0] + self.seasonal[2]),
         }
 
-    def _differencing(self, values: np.ndarray) -> tuple[int, np.ndarray]:
-        d = 0
-        polynomial = reduce(np.convolve, [_lag_polynomial([-1], self.period)] * self.seasonal[1], np.ones(1))
-        while d < (self.order[1] if self.order else self.max_order):
-            if not self.order and _looks_stationary(np.convolve(values, polynomial, "valid")):
-                break
-            d, polynomial = d + 1, np.convolve(polynomial, [1, -1])
-        return d, polynomial
-
     def _search(self, changes: np.ndarray, warm_up: int) -> tuple[tuple[int, int], _Fit]:
         """Grow the orders from white noise for as long as a larger neighbouring model is better."""
         fits = {}
@@ -171,3 +190,48 @@ class Arima:
             larger = () if self.order else ((p + 1, q), (p, q + 1), (p + 1, q + 1))
             untried = {orders for orders in larger if max(orders) <= self.max_order} - fits.keys()
         return (p, q), fits[p, q]
+
+
+@dataclass(frozen=True)
+class SeasonalArimaFamily:
+    """Seasonal ARIMA models of a daily series, searched stepwise (Hyndman and Khandakar, 2008); see ``selection``.
+
+    The season's strength decides on a seasonal difference and the KPSS test on ordinary ones. The search then moves
+    to the best neighbouring orders, within ``largest`` (p, d, q) and ``largest_seasonal`` (P, D, Q), until none has a
+    lower AICc. Spikes are flattened and gaps filled from days of the same phase before any fit.
+    """
+
+    period: int = WEEK
+    largest: tuple[int, int, int] = (5, 2, 5)
+    largest_seasonal: tuple[int, int, int] = (2, 1, 2)
+    form: ClassVar[str] = "p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int"
+    findings: ClassVar[str] = "aicc double, converged boolean"
+    schema: ClassVar[str] = "forecast double, lo95 double, hi95 double"
+
+    def search(self, days: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+        """The ``form`` and the ``findings`` of every model that was tried."""
+        _, values = self._prepared(days, values)
+        limits = np.array([*self.largest[::2], *self.largest_seasonal[::2]])
+        # All models are judged on the same days, or their criteria could not be compared.
+        warm_up = limits[0] + limits[2] * self.period
+        if len(values) < 2 * warm_up + 3 * self.period + 5:
+            return
+        seasonal_d = min(int(_seasonal_strength(values, self.period) > STRONG_SEASON), self.largest_seasonal[1])
+        d = _differences_needed(values, self.largest[1], seasonal_d, self.period)
+        changes = np.convolve(values, _differencing(d, seasonal_d, self.period), "valid")
+        changes -= _constant(changes, d + seasonal_d)
+
+        moves = np.vstack([np.eye(4, dtype=int), [1, 1, 0, 0], [0, 0, 1, 1]])
+        fits, proposed = {}, np.array([[0, 0, 0, 0], [1, 0, 1, 0], [0, 1, 0, 1], [1, 1, 1, 1]])
+        while untried := set(map(tuple, np.clip(proposed, 0, limits).tolist())) - fits.keys():
+            fits |= {orders: _fit_arma(changes, orders, self.period, warm_up) for orders in sorted(untried)}
+            proposed = min(fits, key=lambda orders: fits[orders].criterion) + np.vstack([moves, -moves])
+        for (p, q, seasonal_p, seasonal_q), fit in fits.items():
+            yield p, d, q, seasonal_p, seasonal_d, seasonal_q, fit.criterion, fit.converged
+
+    def __call__(self, days: np.ndarray, values: np.ndarray, wanted: np.ndarray, *form: int) -> Arrays | None:
+        """Fit the model of the given orders, and forecast with intervals."""
+        return Arima(form[:3], form[3:], self.period, by_calendar=True)(*self._prepared(days, values), wanted)
+
+    def _prepared(self, days: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return on_every_day(days, without_spikes(days, values, self.period), self.period)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyworks.functions.dates import DAYS_PER_YEAR
 from tallyworks.operators.models.penalised import solve_elastic_net
@@ -25,6 +26,29 @@ class Forecaster(Protocol):
     def __call__(self, days: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> Arrays | None: ...
 
 
+def without_spikes(days: np.ndarray, values: np.ndarray, period: int) -> np.ndarray:
+    """Replace the values that are far from the median of the five nearest of their phase, such as other Mondays.
+
+    Far means by five robust standard deviations and by a third of that median.
+    """
+    usual = values.copy()
+    for same in (days % period == phase for phase in range(period)):
+        if same.sum() >= 5:
+            usual[same] = np.pad(np.median(sliding_window_view(values[same], 5), axis=1), 2, mode="edge")
+    misses = np.abs(values - usual)
+    return np.where(misses > np.maximum(5 * 1.4826 * np.median(misses), np.abs(usual) / 3), usual, values)
+
+
+def on_every_day(days: np.ndarray, values: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
+    """The series without gaps. An absent day is interpolated between the days of its phase, if there are any."""
+    calendar = np.arange(days[0], days[-1] + 1)
+    filled = np.interp(calendar, days, values)
+    for phase in np.unique(days % period):
+        known, wanted = days % period == phase, calendar % period == phase
+        filled[wanted] = np.interp(calendar[wanted], days[known], values[known])
+    return calendar, filled
+
+
 @dataclass(frozen=True)
 class MovingAverage:
     """Repeats the mean of the last ``width`` values."""

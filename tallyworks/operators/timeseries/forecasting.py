@@ -45,11 +45,17 @@ def extend(df: DataFrame, series: Series, horizon: int) -> DataFrame:
 
 
 def forecast(
-    df: DataFrame, series: Series, model: Forecaster, min_history: int = 1, with_history: bool = False
+    df: DataFrame,
+    series: Series,
+    model: Forecaster,
+    min_history: int = 1,
+    with_history: bool = False,
+    settings: Sequence[str] = (),
 ) -> DataFrame:
     """Fit the model to each series' values, and return the rows without one with the model's columns added.
 
-    Series with too short a history, or that the model declines, are skipped. ``with_history`` returns all rows.
+    Series with too short a history, or that the model declines, are skipped. ``with_history`` returns all rows. The
+    columns named in ``settings`` are constant in a series, and their values are passed on to the model.
     """
 
     def fit(rows: Arrays) -> Arrays | None:
@@ -57,20 +63,21 @@ def forecast(
         values = rows[series.value].astype(float)
         known = ~np.isnan(values)
         wanted = ~known | with_history
-        predicted = model(days[known], values[known], days[wanted]) if known.sum() >= max(min_history, 1) else None
+        if known.sum() < max(min_history, 1):
+            return None
+        predicted = model(days[known], values[known], days[wanted], *[rows[name].item(0) for name in settings])
         return predicted and {**{name: column[wanted] for name, column in rows.items()}, **predicted}
 
     carried = [f"{name} {type_of(df, name)}" for name in df.columns if name not in series.keys]
     return map_groups(df, series.keys, [series.date], fit, ", ".join([*carried, model.schema]))
 
 
-def forecast_pooled(
-    df: DataFrame, series: Series, base: str, learner: Estimator, extra: Sequence[str] = ()
-) -> DataFrame:
+def forecast_pooled(df: DataFrame, series: Series, base: str, learner: Estimator) -> DataFrame:
     """Correct a ``base`` forecast by one MLlib model of its relative errors, learned from all series together.
 
-    ``df`` has the base for the history too. The features are the calendar, the series' usual error on that weekday,
-    and any ``extra`` columns such as the weather. Returns the keys, date and ``forecast`` of the rows without a value.
+    ``df`` has the base for the history too. The features are the calendar and the series' usual error on that weekday;
+    for lags and outside regressors see ``regressors``. Returns the keys, date and ``forecast`` of the rows without
+    a value.
     """
     size = F.coalesce(positive(F.avg(F.abs(series.value)).over(series.whole)), F.lit(1.0))
     errors = df.withColumn("_size", size).withColumn("_error", (F.col(series.value) - F.col(base)) / F.col("_size"))
@@ -84,7 +91,7 @@ def forecast_pooled(
     if rows.isEmpty():
         return rows.select(*series.keys, series.date, F.col(base).alias("forecast"))
     predictor = train(
-        rows.dropna(subset=["_error"]), [*series.keys, series.date], "_error", Recipe([*features, *extra]), learner
+        rows.dropna(subset=["_error"]), [*series.keys, series.date], "_error", Recipe(list(features)), learner
     )
     corrected = predictor.predict(rows.where(F.isnull(series.value)), "_correction")
     return corrected.select(*series.keys, series.date, F.expr(f"{base} + _size * _correction AS forecast"))

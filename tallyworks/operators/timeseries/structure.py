@@ -1,6 +1,7 @@
 """The structure of a series: its trend, season, autocorrelation and stationarity."""
 
-from itertools import combinations_with_replacement
+from collections.abc import Sequence
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,17 @@ from tallyworks.functions.stats import pearson
 from tallyworks.operators.windows import COLLINEAR, Series
 from tallyworks.plans.groups import Arrays, map_groups, type_of
 
+# Fuller's (1976) critical values of the unit-root test with a constant and a trend, by level and number of steps.
+DICKEY_FULLER_LEVELS = (0.01, 0.025, 0.05, 0.1, 0.9, 0.95, 0.975, 0.99)
+DICKEY_FULLER_CRITICAL = {
+    25: (-4.38, -3.95, -3.60, -3.24, -1.14, -0.80, -0.50, -0.15),
+    50: (-4.15, -3.80, -3.50, -3.18, -1.19, -0.87, -0.58, -0.24),
+    100: (-4.04, -3.73, -3.45, -3.15, -1.22, -0.90, -0.62, -0.28),
+    250: (-3.99, -3.69, -3.43, -3.13, -1.23, -0.92, -0.64, -0.31),
+    500: (-3.98, -3.68, -3.42, -3.13, -1.24, -0.93, -0.65, -0.32),
+    100_000: (-3.96, -3.66, -3.41, -3.12, -1.25, -0.94, -0.66, -0.33),
+}
+
 
 def decompose(df: DataFrame, series: Series, period: int) -> DataFrame:
     """Classical decomposition over a period of days: additive in ``season`` and ``remainder``, and by factors.
@@ -144,3 +156,28 @@ def series_tests(df: DataFrame, series: Series, lags: int = 10) -> DataFrame:
         "ljung_box",
         p_value(chi_square_tail, "ljung_box", F.lit(lags)).alias("ljung_box_p"),
     )
+
+
+def _interpolated(x: Column, knots: Sequence[Column | float], values: Sequence[float]) -> Column:
+    """The broken line through the values at rising knots, constant beyond the ends; null for a null ``x``."""
+    rises = (
+        (high - low) * F.greatest(F.least((x - left) / (right - left), F.lit(1.0)), F.lit(0.0))
+        for (left, right), (low, high) in zip(pairwise(knots), pairwise(values))
+    )
+    return F.when(x.isNotNull(), sum(rises, F.lit(values[0])))
+
+
+def unit_root_test(df: DataFrame, series: Series, significance: float = 0.05) -> DataFrame:
+    """Each series' ``n`` steps, its Dickey-Fuller ``statistic`` and ``p_value``, and whether it is ``stationary``.
+
+    The p-value is interpolated in the table of critical values, and so lies between 0.01 and 0.99. The last three are
+    null if the regression is perfect or not unique.
+    """
+    tested = series_tests(df, series, lags=1).selectExpr(*series.keys, "n - 1 AS n", "dickey_fuller AS statistic")
+    critical = {
+        f"_critical{index}": _interpolated(F.col("n"), list(DICKEY_FULLER_CRITICAL), values)
+        for index, values in enumerate(zip(*DICKEY_FULLER_CRITICAL.values()))
+    }
+    p = _interpolated(F.col("statistic"), list(map(F.col, critical)), DICKEY_FULLER_LEVELS)
+    judged = tested.withColumns(critical).select(*tested.columns, p.alias("p_value"))
+    return judged.withColumn("stationary", F.col("p_value") < significance)

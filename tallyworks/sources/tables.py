@@ -38,6 +38,9 @@ SCHEMAS = {
         zero_balance_code string""",
     "stock_history": "symbol string, trade_date date, adjusted double, volume bigint",
     "station_entries": "station_id bigint, station_name string, entry_date date, day_type string, rides int",
+    "station_weather": """
+        station_id bigint, weather_date date, temperature double, precipitation double, wind double, humidity int,
+        conditions string""",
     "case_reports": """
         report_id bigint, country string, province string, lat double, population bigint, report_date string,
         cases bigint, deaths bigint, recovered bigint, received_at timestamp_ntz""",

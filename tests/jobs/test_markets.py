@@ -3,6 +3,7 @@ import pandas as pd
 
 from tallyworks.functions.distributions import chi_square_tail
 from tallyworks.jobs.markets import prices
+from tallyworks.operators.timeseries.structure import DICKEY_FULLER_CRITICAL, DICKEY_FULLER_LEVELS
 from tests.brute_force import design, least_squares
 from tests.support import assert_same_rows, runs
 
@@ -40,3 +41,21 @@ def test_arima_forecasts_are_about_as_good_as_the_last_price(run):
     last_known = np.repeat(history.adjusted.nth(-31).to_numpy(), 30)
     assert (result.forecast / result.actual - 1).abs().mean() <= 1.5 * (last_known / result.actual - 1).abs().mean()
     assert len(run.output("models")) == history.ngroups
+
+
+@runs(prices.stock_unit_root_decision)
+def test_unit_root_p_values_are_read_from_the_table(run):
+    expected, critical = [], np.transpose(list(DICKEY_FULLER_CRITICAL.values()))
+    for symbol, closes in run.sql(PRICES).groupby("symbol").adjusted:
+        for differences in (0, 1) if len(closes) >= 30 else ():
+            x = np.diff(closes, differences)
+            terms, statistic = design(np.arange(len(x) - 1), x[:-1]), np.nan
+            if np.linalg.matrix_rank(np.column_stack([terms, np.diff(x)]), tol=1e-7) == 4:
+                statistic = np.divide(*least_squares(np.diff(x), terms))[2]
+            at_size = [np.interp(len(x) - 1, list(DICKEY_FULLER_CRITICAL), column) for column in critical]
+            p = np.interp(statistic, at_size, DICKEY_FULLER_LEVELS)
+            expected.append((symbol, differences, len(x) - 1, statistic, p, None if np.isnan(p) else p < 0.05))
+    expected = pd.DataFrame(expected, columns=run.table.column_names)
+    assert_same_rows(run.table, expected, rtol=1e-6)
+    fewest = expected.differences.where(expected.p_value < 0.05).groupby(expected.symbol).min()
+    assert_same_rows(run.output("differences_needed"), fewest.rename("needed").reset_index())

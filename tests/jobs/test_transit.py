@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyworks.jobs.transit import forecasts, ridership
+from tallyworks.jobs.transit import forecasts, ridership, weather
 from tests.brute_force import design
 from tests.support import assert_same_rows, runs
 
@@ -188,3 +188,65 @@ def test_fold_plan_agrees_with_the_table(run):
 @runs(ridership.monthly_rolling_activity)
 def test_monthly_export_uses_semicolons_and_decimal_commas(run):
     assert_same_rows(run.export("activity", sep=";", decimal=","), run.rows().astype({"month_end": str}))
+
+
+@runs(forecasts.forecast_seasonal_arima, forecasts.forecast_smoothing_choice)
+def test_the_model_of_least_criterion_halves_the_error_of_the_moving_average(run):
+    result, holdout, tried = run.rows(), holdout_with_baseline(run, 180), run.output("tried_models")
+    if run.job is forecasts.forecast_smoothing_choice:
+        holdout = holdout[holdout.actual > 0]
+    assert_same_rows(result, holdout.drop(columns="baseline"))
+    assert np.isfinite(result.select_dtypes(float)).all(axis=None)
+    assert (result.forecast - result.actual).abs().mean() < (holdout.baseline - holdout.actual).abs().mean() / 2
+    chosen = tried[tried.chosen].set_index("station_id").sort_index()
+    assert chosen.aicc.equals(tried.groupby("station_id").aicc.min())
+    assert chosen.converged.all()
+    assert len(run.output("holdout_accuracy")) == len(chosen)
+    assert list(run.output("forecasts").groupby("station_id").forecast.count()) == [84] * len(chosen)
+
+
+@runs(forecasts.forecast_seasonal_arima)
+def test_seasonal_arima_intervals_cover_the_holdout(run):
+    result = run.rows()
+    assert result.actual.between(result.lo95 - 1e-6, result.hi95 + 1e-6).mean() >= 0.8
+
+
+@runs(forecasts.forecast_smoothing_choice)
+def test_smoothed_forecasts_follow_from_the_final_state(run):
+    result = run.rows()
+    ends = {station: split(series[series > 0])[0].index.max() for station, series in stations(run).items()}
+    ahead = (pd.to_datetime(result.entry_date) - result.station_id.map(ends)).dt.days
+    trend = result.level + result.slope * [(phi ** np.arange(1, h + 1)).sum() for phi, h in zip(result.phi, ahead)]
+    expected = np.where(result.season == "multiplicative", trend * result.seasonal, trend + result.seasonal)
+    assert np.allclose(result.forecast, expected, rtol=1e-9)
+    assert np.where(result.trend == "damped", result.phi.between(0.8, 0.98), result.phi == 1).all()
+    assert not result.slope[result.trend == "none"].any() and not result.seasonal[result.season == "none"].any()
+
+
+@runs(weather.forecast_lag_weather)
+def test_nested_forecasts_match_a_fresh_fit_before_every_fold(run):
+    entries = run.sql("SELECT station_id, entry_date::TIMESTAMP AS day, day_type FROM station_entries")
+    readings = run.sql("SELECT DISTINCT *, weather_date::TIMESTAMP AS day FROM station_weather ORDER BY day")
+    expected = []
+    for station, series in stations(run).items():
+        days, own = series.index, readings[readings.station_id == station].set_index("day")
+        x = design(
+            (days - days[0]).days / 365,
+            *[days.month == month for month in range(1, 12)],
+            *[days.weekday == day for day in range(6)],
+            *[series.reindex(days - lag * DAY).to_numpy() / 1000 for lag in range(14, 22)],
+            days.isin(entries.day[(entries.station_id == station) & (entries.day_type == "U")]) & (days.weekday != 6),
+            *own[list(weather.WEATHER)].astype(float).ffill().reindex(days, method="ffill").to_numpy().T,
+        )
+        folds, usable = 53 - (entries.day.max() - days).days // 14, ~np.isnan(x).any(axis=1)
+        for fold in range(1, 54):
+            past, ahead = usable & (folds < fold), usable & (folds == fold)
+            if ahead.any() and past.sum() >= 365 and np.linalg.matrix_rank(x[past]) == x.shape[1]:
+                fits = [x[ahead, :n] @ np.linalg.lstsq(x[past, :n], series[past])[0] for n in (19, 27, 28, 32)]
+                columns = station, days[ahead].date, fold, series[ahead].to_numpy(), *np.maximum(fits, 0)
+                expected.append(pd.DataFrame(dict(zip(run.table.column_names, columns))))
+    assert_same_rows(run.table, pd.concat(expected), rtol=1e-6)
+    last = run.rows().query("fold == 53")
+    tested = run.output("test_errors").set_index("model").rmse
+    assert tested["with_lags"] == pytest.approx(np.sqrt(((last.with_lags - last.actual) ** 2).mean()))
+    assert len(run.output("skipped_folds")) and len(run.output("carried_days"))

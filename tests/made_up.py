@@ -6,6 +6,7 @@ the rows, constant and very short series, ties, and deliberately corrupted or aw
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -186,11 +187,20 @@ class Maker:
                     continue
                 rides = self.pick([0, 6 * rides, None]) if station == 1 and self.chance(0.03) else rides
                 rows += [
-                    (station, "Stop", date, "W", rides and rides + extra)
+                    (station, "Stop", date, "U" if day % 45 == 10 else "W", rides and rides + extra)
                     for extra in range(1 + (station == 0 and day % 50 == 0))
                 ]
         return self.with_copies(rows)
 
+    def station_weather(self) -> list:
+        rows = []
+        for station, day in product(range(4), range(-3, 562)):
+            readings = self.noisy(55, 15), max(self.noisy(-0.2, 0.3), 0.0), self.noisy(9, 3), self.whole(30, 95)
+            date = dt.date(2023, 1, 1) + dt.timedelta(days=day)
+            if not (station == 2 and (day < 30 or 500 < day < 515)):
+                rows.append((station, date, *map(self.gappy, readings), "Clear"))
+        return self.with_copies(rows)
+
     def case_reports(self) -> list:
         places = [
             ("NATION_0", "North"),

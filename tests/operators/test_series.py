@@ -1,4 +1,5 @@
 import datetime as dt
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -6,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import signals
-from tallyworks.operators.timeseries.arima import Arima
+from tallyworks.operators.models.learners import decision_tree
+from tallyworks.operators.timeseries.arima import Arima, SeasonalArimaFamily
 from tallyworks.operators.timeseries.forecasters import Additive
 from tallyworks.operators.timeseries.forecasting import forecast, hold_out
+from tallyworks.operators.timeseries.regressors import rolling_linear, rolling_pooled
 from tallyworks.operators.timeseries.resampling import future_frame
+from tallyworks.operators.timeseries.selection import forecast_chosen, search_models
+from tallyworks.operators.timeseries.smoothing import SmoothingFamily
 from tallyworks.operators.timeseries.structure import decompose
 from tallyworks.operators.windows import Series, fill_gaps, returns_growth, rolling
 from tests.support import frame, rows
@@ -94,3 +99,51 @@ def test_the_baseline_sinks_under_a_peak(table):
     )
     assert np.allclose(result.corrected, peak, atol=0.01)
     assert result.derivative.isna().sum() == 15
+
+
+def test_the_order_search_finds_a_planted_seasonal_model():
+    values, days = np.random.default_rng(0).normal(size=3_000), np.arange(3_000)
+    for day in days[7:]:
+        values[day] += 0.6 * values[day - 7]
+    family = SeasonalArimaFamily(largest=(0, 2, 0), largest_seasonal=(1, 1, 1))
+    assert min(family.search(days, values), key=lambda model: model[6])[:6] == (0, 0, 0, 1, 0, 0)
+    assert {model[4] for model in family.search(days, values + 10 * (days % 7))} == {1}
+
+
+@pytest.mark.parametrize("season", ["none", "additive", "multiplicative"])
+def test_smoothing_finds_a_planted_form_across_a_gap(season):
+    days = np.delete(np.arange(714), np.arange(300, 310))
+    trend, week = 100 + 0.5 * days, np.where(days % 7 > 4, -0.4, 0.16)
+    truth = {"none": trend, "additive": trend + 100 * week, "multiplicative": trend * (1 + week)}[season]
+    past = days[:-14], (truth + np.random.default_rng(0).normal(0, 2, len(days)))[:-14]
+    best = min(SmoothingFamily().search(*past), key=lambda model: model[-2])
+    assert best[:3] == ("additive", "additive", season)
+    assert SmoothingFamily()(*past, days[-14:], *best[:3])["forecast"] == pytest.approx(truth[-14:], rel=0.02)
+
+
+@pytest.mark.parametrize("family", [SeasonalArimaFamily(), SmoothingFamily()], ids=["arima", "smoothing"])
+def test_held_out_values_reach_neither_the_choice_nor_the_forecast(spark, family):
+    days = spark.range(400).selectExpr("id % 2 AS key", "int(id div 2) AS t", "date_add(date'2024-01-01', t) AS day")
+    values = days.selectExpr("key", "day", "double(100 + t % 7 * 9 + hash(t) % 5 + if(t >= 186, 900 * key, 0)) AS y")
+    series = Series(["key"], "day", "y")
+    held_out = hold_out(values, series, 14)
+    result = frame(forecast_chosen(held_out, series, family, search_models(held_out, series, family)), "key", "day")
+    assert len(result) == 28
+    assert list(result.forecast[:14]) == list(result.forecast[14:])
+
+
+@pytest.mark.parametrize("learner", ["least_squares", "penalised", "pooled"])
+def test_a_regressor_is_learned_from_earlier_folds_only(spark, learner):
+    roll = {
+        "least_squares": rolling_linear,
+        "penalised": partial(rolling_linear, penalty=0.001),
+        "pooled": partial(rolling_pooled, learner=decision_tree("regress", depth=1)),
+    }[learner]
+    days = spark.range(400).selectExpr(
+        "id % 2 AS key", "int(id div 2) AS t", "date_add(date'2024-01-01', t) AS day", "int(t div 10) - 17 AS fold",
+        "t % 2 AS rain", "hash(t) % 3 AS noise", "double((1 + key) * (100 - 30 * rain) + if(fold = 2, 900, 0)) AS y",
+    )
+    result = frame(roll(days, Series(["key"], "day", "y"), {"blind": ["noise"], "seeing": ["noise", "rain"]}, 185))
+    assert list(result.fold) == [2] * 20
+    assert np.allclose(result.seeing, result.actual - 900, rtol=0.01)
+    assert (result.blind - result.seeing).abs().min() > 10
