@@ -46,3 +46,8 @@ def pearson(x: ColumnOrName, y: ColumnOrName, frame: WindowSpec | None = None) -
     if frame is not None:
         return F.try_divide(covariance.over(frame), x_sd.over(frame) * y_sd.over(frame))
     return F.when(varies(x) & varies(y), F.try_divide(covariance, x_sd * y_sd))
+
+
+def sums_outside_folds(value: Column, folds: int) -> Column:
+    """The sums of ``value`` outside each ``fold`` from 1, as an array: all training totals in one pass."""
+    return F.array(*[F.sum(F.when(F.col("fold") != fold, value).otherwise(0)) for fold in range(1, folds + 1)])

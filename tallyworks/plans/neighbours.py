@@ -135,7 +135,8 @@ def _search_cells(
     reach = F.coalesce(F.col("distance") * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS, F.lit(math.inf))
     bounded = at_home.join(nearby.where(F.col("position") == k), "id", "left")
     away = in_cells(bounded.select("id", "point", F.col("cell").alias("home"), reach.alias("reach")))
-    return nearby.drop("position").union(search(materialize(away.where("cell != home").drop("home"))))
+    # A query may visit many cells. Its copies are made once to be counted and again to be sent, and never stored.
+    return nearby.drop("position").union(search(away.where("cell != home").drop("home")))
 
 
 def nearest(

@@ -114,6 +114,12 @@ def test_saved_rules_serve_the_same_offers(run, spark):
     assert_same_rows(recommendations.serve_saved_rules(spark, run.data_dir, str(run.out_dir / "rules")), run.table)
 
 
+@runs(recommendations.basket_neighbour_recommendations)
+def test_saved_baskets_serve_the_same_offers(run, spark):
+    served = recommendations.serve_saved_baskets(spark, run.data_dir, str(run.out_dir / "past_baskets"))
+    assert_same_rows(served.where(served.invoice_no.isin(set(run.rows().invoice_no))), run.table)
+
+
 @runs(sales.line_value_quantiles_approx)
 def test_estimated_quantiles_have_nearly_the_right_rank(run):
     lines = run.sql(PAID).fillna({"country": "(missing)"})

@@ -13,10 +13,11 @@ from tallyworks.operators import spatial
 from tallyworks.operators.models.density import dbscan
 from tallyworks.operators.recommend import filtering, similarity
 from tallyworks.operators.recommend.communities import similarity_communities
-from tallyworks.operators.recommend.lookalikes import lookalikes, recommend_from_similar
-from tallyworks.operators.recommend.rules import frequent_itemsets
+from tallyworks.operators.recommend.lookalikes import lookalikes
+from tallyworks.operators.recommend.neighbourhoods import recommend_from_similar
+from tallyworks.operators.recommend.rules import frequent_itemsets, rules_outside_folds
 from tests.brute_force import squared_distances
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, frame, rows
 
 MEMBERS = "entity bigint, feature bigint"
 
@@ -36,8 +37,7 @@ def smallest_reachable(links):
     return reach.argmax(axis=1)
 
 
-@pytest.mark.parametrize("crowd", [0, 15, 1_000])
-def test_cosine_neighbours_do_not_depend_on_what_counts_as_crowded(table, holdings, crowd):
+def three_nearest(holdings):
     shared, expected = holdings @ holdings.T, []
     for entity, overlaps in enumerate(shared):
         strengths = {
@@ -45,10 +45,39 @@ def test_cosine_neighbours_do_not_depend_on_what_counts_as_crowded(table, holdin
             for other, n in enumerate(overlaps)
             if n and other != entity
         }
-        bar = sorted(strengths.values())[-3]
+        bar = min(sorted(strengths.values())[-3:], default=0)
         expected += [(entity, other, overlaps[other]) for other, strength in strengths.items() if strength >= bar]
+    return expected
+
+
+@pytest.mark.parametrize("crowd", [0, 15, 1_000])
+def test_cosine_neighbours_do_not_depend_on_what_counts_as_crowded(table, holdings, monkeypatch, crowd):
+    monkeypatch.setattr(similarity, "TILE_ROWS", 20)
     found = similarity.cosine_neighbours(table(MEMBERS, np.argwhere(holdings)), 3, crowd=crowd)
-    assert rows(found.select("entity", "neighbour", "shared")) == expected
+    assert rows(found.select("entity", "neighbour", "shared")) == three_nearest(holdings)
+
+
+def test_each_fold_gets_the_neighbours_of_the_other_folds(table, holdings):
+    folds = np.arange(holdings.shape[1]) % 3 + 1
+    members = table(f"{MEMBERS}, fold int", [(*at, folds[at[1]]) for at in np.argwhere(holdings)])
+    found = similarity.neighbours_outside_folds(members, 3, 3, crowd=30)
+    expected = [(fold, *pair) for fold in (1, 2, 3) for pair in three_nearest(holdings[:, folds != fold])]
+    assert rows(found.select("fold", "entity", "neighbour", "shared")) == expected
+
+
+def test_rules_of_any_length_give_each_basket_its_highest_confidences(table):
+    baskets, folds = np.random.default_rng(0).random((80, 6)) < 0.7, np.arange(80) % 2 + 1
+    purchases = table("fold int, basket int, item int", [(folds[at[0]], *at) for at in np.argwhere(baskets)])
+    rules = frame(rules_outside_folds(purchases, 2, min_support=0.1, min_confidence=0))
+    assert rules.antecedent.map(len).max() >= 4
+    sets = [list(items) for size in range(1, 6) for items in combinations(range(6), size)]
+    for (fold, item), found in rules.groupby(["fold", "consequent"]):
+        bought = {tuple(s): baskets[(folds != fold) & baskets[:, s].all(axis=1), item] for s in sets if item not in s}
+        every_rule = [(items, holders.mean()) for items, holders in bought.items() if holders.sum() >= 4]
+        for held in map(set, bought):
+            listed = every_rule, zip(found.antecedent, found.confidence)
+            expected, actual = (max((c for items, c in each if held.issuperset(items)), default=0) for each in listed)
+            assert actual == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("max_lookups", [1, 1_000_000])
@@ -79,6 +108,22 @@ def test_user_based_scores_sum_the_cosines_of_the_holders(table, holdings):
     assert scores == pytest.approx(np.sort(cosines @ past * (1 - new))[:, :-3:-1].ravel(), rel=1e-5)
 
 
+def test_user_based_lists_from_many_buckets_are_as_good_as_from_the_whole_history(table):
+    rng = np.random.default_rng(0)
+    in_theme = np.arange(200) // 10 == rng.integers(20, size=(3_000, 1))
+    baskets = rng.random(in_theme.shape) < np.where(in_theme, 0.5, 0.005)
+    past, new = np.split(baskets[baskets.sum(axis=1) > 1].astype(float), [2_500])
+    hidden = (new * rng.random(new.shape)).argmax(axis=1)
+    new[np.arange(len(new)), hidden] = 0
+
+    cosines = new @ past.T / np.sqrt(np.outer(new.sum(axis=1), past.sum(axis=1)))
+    np.put_along_axis(cosines, np.argsort(-cosines)[:, 50:], 0, axis=1)
+    exact_recall = (np.argsort(-(cosines @ past) * (1 - new))[:, :10] == hidden[:, None]).any(axis=1).mean()
+    tables = [table("basket bigint, item bigint", np.argwhere(part)) for part in (past, new)]
+    offers = frame(recommend_from_similar(*tables, 10, k=50, bucket_baskets=150))
+    assert (offers["item"] == hidden[offers.basket]).sum() / len(new) == pytest.approx(exact_recall, abs=0.02)
+
+
 def test_item_sets_match_a_count_of_all_subsets_in_each_market(table, holdings):
     markets = {"all": holdings[1:], "first": holdings[1:60]}
     expected = []
