@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -57,11 +58,13 @@ def started_runs(
     """Start every job that a selected test asks for. Small jobs mostly wait on Spark, so several run at a time."""
     made_up = write_made_up_tables(tmp_path_factory.mktemp(MADE_UP))
     wanted = [item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames]
-    pool, started = ThreadPoolExecutor(CONCURRENT_JOBS), {}
-    for job, data_set in dict.fromkeys(wanted):
-        data_dir = made_up if data_set == MADE_UP else data_folder(data_set)
-        started[job, data_set] = pool.submit(Run.of, spark, job, data_dir, tmp_path_factory.mktemp(job.__name__))
-    yield started
+
+    def run_on(job: Callable, data_set: str, out_dir: Path) -> Run:
+        return Run.of(spark, job, made_up if data_set == MADE_UP else data_folder(data_set), out_dir)
+
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    cases = dict.fromkeys(wanted)
+    yield {(job, name): pool.submit(run_on, job, name, tmp_path_factory.mktemp(job.__name__)) for job, name in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -26,6 +26,21 @@ def test_t_tests_give_the_known_results_on_the_sleep_data(table):
     assert (row.p_pooled, row.p_one) == pytest.approx((0.07919 / 2, 0.2176), rel=1e-4)
 
 
+def test_two_samples_of_nine_weights_give_the_known_p_values(table):
+    women = [38.9, 61.2, 73.3, 21.8, 63.4, 64.6, 48.4, 48.8, 48.5]
+    men = [67.8, 60, 63.4, 76, 89.4, 73.3, 67.3, 61.3, 62.4]
+    df = table("male boolean, x double", zip([False] * 9 + [True] * 9, women + men))
+    row = samples.variance_test(samples.t_test(samples.group_gap(df, [], "x", F.col("male")), "pooled")).first()
+    assert (row.t_pooled, row.p_pooled, row.p_f) == pytest.approx((2.784, 0.01327, 0.1713596), rel=5e-4)
+
+
+def test_survival_is_the_product_of_the_shares_that_outlive_each_period(table):
+    # 15,592 start and 11,088 outlive period 0; then 9,919 of 10,995 and 8,509 of 9,685. The others are censored.
+    ends = [(0, True, 4504), (0, False, 93), (1, True, 1076), (1, False, 234), (2, True, 1176), (2, False, 8509)]
+    curve = kaplan_meier(table("t int, gone boolean, n bigint", ends), [], "t", F.col("gone"), weight=F.col("n"))
+    assert curve.where("t = 2").first().survival == pytest.approx(11088 / 15592 * 9919 / 10995 * 8509 / 9685)
+
+
 def test_shapiro_wilk_gives_the_known_result(table):
     row = normality_tests(table("x double", zip(WEIGHTS)), [], "x").tests.first()
     assert (row.shapiro_wilk, row.p_shapiro_wilk) == pytest.approx((0.788815, 0.0067038), rel=1e-5)

@@ -20,7 +20,9 @@ SAMPLE = "sf0.01"
 
 
 def data_folder(name: str) -> str:
-    """One of the sample data sets under ``TEST_DATA_DIR``."""
+    """One of the sample data sets under ``TEST_DATA_DIR``. Without that variable, the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
