@@ -69,7 +69,8 @@ def _small_buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int)
         finer = F.transform(_blocks(F.col("varying"), parts), lambda block: block.bitwiseOR(F.expr("~varying")))
         crowded = materialize(sizes.where(F.col("size") > bucket_size).select(*_BUCKET, finer.alias("blocks")))
         small = dealt.join(crowded, _BUCKET, "left_anti").groupBy(*_BUCKET)
-        yield small.agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members")
+        members = small.agg(F.sort_array(F.collect_list("fingerprint")).alias("members")).select("members")
+        yield members.where(F.size("members") > 1)
         if crowded.isEmpty():
             return
         split = dealt.join(crowded, _BUCKET).select("fingerprint", F.explode("blocks").alias("mask")).distinct()
@@ -77,19 +78,22 @@ def _small_buckets(fingerprints: DataFrame, max_distance: int, bucket_size: int)
 
 
 def _spanning_links(buckets: pa.ListArray, max_distance: int) -> pa.RecordBatch:
-    """Verify every two members of each bucket, and link each close fingerprint to the smallest that it reaches."""
+    """Verify every two members of each sorted bucket, and link each close one to the smallest that it reaches there.
+
+    The links depend on the bucket alone, so a task that is run again gives the same ones however its rows are batched.
+    """
     members, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()
     bucket_end = np.repeat(np.cumsum(sizes), sizes)
     at, links, held = np.arange(len(members)), [np.empty((2, 0), np.int64)], 0
     for apart in count(1):
         at = at[at + apart < bucket_end[at]]
         close = at[np.bitwise_count((members[at] ^ members[at + apart]).view(np.uint64)) <= max_distance]
-        links.append(np.stack([members[close], members[close + apart]]))
+        links.append(np.stack([close, close + apart]))
         held += len(close)
         if held > HELD_LINKS or not len(at):
             links, held = [np.stack(smallest_connected(*np.hstack(links)))], 0
         if not len(at):
-            return pa.record_batch(list(links[0]), ["a", "b"])
+            return pa.record_batch(list(members[links[0]]), ["a", "b"])
 
 
 def fingerprint_components(
@@ -121,7 +125,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``(doc_id, text)``.
 
@@ -136,7 +143,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``: that of the smallest id, once even if it is repeated."""
     _, groups = _grouped(docs, shingle_words, max_distance, bucket_size)
