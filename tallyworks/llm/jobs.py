@@ -112,3 +112,17 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds addresses, card and phone numbers, names and other personal data."""
     docs = _texts(spark, data_dir)
     return _span_report(find_personal_data(docs, fit_span_classifier(docs)), BASE_KINDS)
+
+
+JOBS = (
+    document_languages,
+    benchmark_contamination,
+    source_mix,
+    document_licences,
+    repeated_passages,
+    near_duplicates,
+    document_secrets,
+    document_quality,
+    embedding_matches,
+    document_personal_data,
+)

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.draws import uniform
 from tallyworks.llm import batches
 from tallyworks.llm.columns import with_fields
+from tallyworks.plans.bounded import distinct_values
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import map_concurrently
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 2_000
 # Roughly the letters and marks of Unicode. What a model leaves for unseen characters is shared among so many.
 ALPHABET_SIZE = 150_000
 # A text is rejected only if it exceeds its language's limit by this many standard errors, so short ones get leeway.
@@ -267,7 +269,7 @@ def fit_language_identifier(
     reserved = uniform("calibration", "text") < reserved_share
     labelled = docs.select(F.col("lang").cast("string"), "text", reserved.alias("reserved")).dropna()
     counts = materialize(_count_grams(labelled, order))
-    grams_each = max_grams // max(counts.select("lang").distinct().count(), 1)
+    grams_each = max_grams // max(len(distinct_values(counts, "lang", MAX_LANGUAGES)), 1)
 
     smooth = partial(_smooth, order=order, max_grams=grams_each)
     trial, models = map_concurrently(docs.sparkSession, smooth, [counts.where("NOT reserved"), counts])

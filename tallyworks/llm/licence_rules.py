@@ -15,6 +15,7 @@ LEGAL_TERMS = (
 
 _GRANT = r"(?:licensed|released|distributed|published|available|provided|covered|governed|subject|modify it)"
 _UNDER = rf"(?:{_GRANT} (?:\w+ ){{0,2}}?(?:under|by|to) (?:\w+ ){{0,12}}?|license identifier (?:\w+ ){{0,8}}?|license )"
+_DEDICATED = r"(?:released|placed|dedicated|(?:work|file|code|software|text) is)"
 _GNU = r"(?:gnu )?(?<!lesser |library |affero )(?:general public license|gpl)"
 _LESSER = r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 _VERSION = r"(?: [a-z]+){0,12}? "
@@ -60,7 +61,7 @@ SENTENCES = {
     "BsdEndorsement": r"be used to endorse or promote products derived from this software",
     # Dedications, reservations, and sentences that many licences share.
     "Unencumbered": r"this is free and unencumbered software",
-    "PublicDomain": r"(?:released|placed|dedicated|(?:work|file|code|software|text) is) (?:in|into|to) the public domain",
+    "PublicDomain": _DEDICATED + " (?:in|into|to) the public domain",
     "Proprietary": r"proprietary and confidential|confidential and proprietary",
     "RightsReserved": r"all rights reserved",
     "Copyright": r"copyright (?:copyright |c )?[0-9]{4}|copyright c",

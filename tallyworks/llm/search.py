@@ -54,7 +54,7 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def singular_basis(vectors: DataFrame, width: int, energy: float = HEAD_ENERGY) -> np.ndarray:
-    """As columns, the leading right singular vectors of all rows of ``vector``, enough to hold a share of the energy."""
+    """As columns, the leading right singular vectors of all ``vector`` rows, enough for a share of the energy."""
     rotated = min(width, MAX_ROTATED)
 
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +139,7 @@ def search_band(queries: Rotated, band: Rotated, to_beat: np.ndarray, k: int) ->
 def _measured(df: DataFrame, id_column: str) -> DataFrame:
     vector = F.col("vector").cast("array<bigint>")
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    return df.select(F.col(id_column).cast("bigint").alias("id"), vector.alias("vector"), length.alias("length")).dropna()
+    return df.select(F.col(id_column).cast("bigint"), vector, length).toDF("id", "vector", "length").dropna()
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:

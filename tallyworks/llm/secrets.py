@@ -48,7 +48,7 @@ CHARACTER_CLASSES = (
 # Tokens that look random and are harmless.
 ALLOW_LIST = {
     "number": r"^[0-9]+$",
-    "word, identifier or path": r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[0-9]++|[+/_-]++(?:[A-Za-z](?![A-Za-z]))?)++$",
+    "words or a path": r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[0-9]++|[+/_-]++(?:[A-Za-z](?![A-Za-z]))?)++$",
     "UUID": r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     "integrity hash": r"^sha(?:1|256|384|512)-",
     "placeholder": r"(?i)example|placeholder|changeme|redacted|dummy|x{6}",

@@ -55,7 +55,8 @@ def brute_force(docs: list[tuple], items: list[tuple]) -> list[tuple]:
             if ids := holders.get(tuple(words[start : start + length])):
                 hit.update(range(start, start + length))
                 found |= ids - {None}
-        report.append((doc_id, len(words), len(hit), sorted(map(str, found)), bool(hit) and 20 * len(hit) >= len(words)))
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        report.append((doc_id, len(words), len(hit), sorted(map(str, found)), contaminated))
     return sorted(report, key=lambda row: (row[0] is not None, row[0]))
 
 
@@ -89,7 +90,8 @@ def test_documents_or_spans_are_removed(table):
 
 def test_empty_tables(table):
     assert find_contamination(table(TEXTS), table(SCHEMAS["benchmark"], ITEMS)).count() == 0
-    assert rows(find_contamination(table(TEXTS, DOCS), table(SCHEMAS["benchmark"])).select("n_hit").distinct()) == [(0,)]
+    unmatched = find_contamination(table(TEXTS, DOCS), table(SCHEMAS["benchmark"]))
+    assert rows(unmatched.select("n_hit")) == [(0,)] * len(DOCS)
 
 
 def test_sample_report_matches_brute_force(spark):

@@ -24,7 +24,7 @@ def brute_force(queries: list[tuple], vectors: list[tuple], k: int) -> list[tupl
 
 
 def brute_force_report(embeddings: list[tuple]) -> list[tuple]:
-    usable = [row for row in embeddings if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1])]
+    usable = [row for row in embeddings if np.isfinite(np.array(row[1], float)).all()]
     vectors = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector in usable]
     return brute_force([row for row in vectors if row[0] % 100 == 0], vectors, 10)
 
@@ -62,7 +62,8 @@ def test_odd_embeddings(spark, tmp_path):
         (1, [math.inf, 0.0]), (2, [-0.0001220703125, 2.0]), (3, [1.0]), (3, [1.0]), (4, [1.0, 1.0, 9.0]),
         (500, [2097152.0, 0.0009765625]), (5, [2097152.0, 0.0029296875]), (6, [2097152.0, 0.00390625]),
     ]
-    assert rows(embedding_matches(spark, write_tables(tmp_path, embeddings=embeddings))) == brute_force_report(embeddings)
+    folder = write_tables(tmp_path, embeddings=embeddings)
+    assert rows(embedding_matches(spark, folder)) == brute_force_report(embeddings)
 
 
 def test_scores_beyond_64_bits_saturate(table):

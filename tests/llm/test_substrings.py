@@ -79,7 +79,8 @@ def test_empty_table(table):
 
 
 def test_sample_report_matches_brute_force_and_shuffles_the_texts_once(spark, capsys):
-    expected = [(*counts, sha256(kept)) for *counts, kept in brute_force(sample_rows("documents", "doc_id", "text"), 50)]
+    docs = sample_rows("documents", "doc_id", "text")
+    expected = [(*counts, sha256(kept)) for *counts, kept in brute_force(docs, 50)]
     found = repeated_passages(spark, data_folder(SAMPLE))
     assert rows(found) == expected
     final_plan = plan_of(found, capsys).partition("Initial Plan")[0]
