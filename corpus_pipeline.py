@@ -1,13 +1,15 @@
-"""From raw documents to a training mix, in five stages.
+"""From raw documents to a training mix, in five stages: ``python corpus_pipeline.py --data <folder> --out <folder>``.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns that they were given; the last adds ``copy``. Odd rows are treated as each operator in
 ``tallyworks.llm`` says, and an empty table stays empty.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyworks.__main__ import main
 from tallyworks.llm.decontamination import decontaminate
 from tallyworks.llm.jobs import SOURCE_WEIGHTS, read_table
 from tallyworks.llm.language import drop_rejected, fit_language_identifier
@@ -18,7 +20,7 @@ from tallyworks.plans.lineage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages of the labelled documents, and drop the texts that are null, letterless or in none of them."""
+    """Learn the labelled languages, and drop the texts that are null, have no letter, or are in none of them."""
     return drop_rejected(docs, fit_language_identifier(docs))
 
 
@@ -57,3 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(["pipeline", *sys.argv[1:]], {"pipeline": run})
