@@ -70,7 +70,7 @@ def house_price_blend(
 
     folds = FoldedMoments.gather(prepared.where(training), "y", fitted.predictors, F.col("fold"))
     lasso = folds.prediction(elastic_net_fitter([best_penalty(folds, PENALTIES, mix=1)], mix=1))
-    learner = boosted_trees("regress", trees, depth=3, rate=0.05, seed=seed, tolerance=0.01)
+    learner = boosted_trees("regress", trees, depth=3, rate=0.05, seed=seed, tolerance=0)
     with TrainingSet(prepared.where(training), ["home_id"], "y", Recipe(fitted.predictors)) as sold:
         boosted = sold.fit(learner, patient=True)
     prices = out.table("prices", boosted.predict(prepared).withColumn("lasso_price", F.exp(lasso)).selectExpr(

@@ -122,7 +122,7 @@ class Run:
     def export(self, name: str, **options: object) -> pd.DataFrame:
         """A CSV export that the job wrote, in the order of its files."""
         parts = [pd.read_csv(path, **options) for path in sorted((self.out_dir / name).glob("*.csv"))]
-        return pd.concat(parts, ignore_index=True)
+        return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
 
 
 def runs(*jobs: Callable, on: Sequence[str] = (MADE_UP,)) -> pytest.MarkDecorator:
