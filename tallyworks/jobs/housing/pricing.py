@@ -13,12 +13,12 @@ from tallyworks.operators.features.recipe import Recipe, Role
 from tallyworks.operators.features.transforms import LogSkewed, Scale
 from tallyworks.operators.models.comparison import RMSE, Study, stack_models
 from tallyworks.operators.models.folded import FoldedMoments
-from tallyworks.operators.models.learners import MAX_TREES, boosted_trees, random_forest
+from tallyworks.operators.models.learners import boosted_trees, random_forest
 from tallyworks.operators.models.metrics import regression_metrics
 from tallyworks.operators.models.penalised import best_penalty, elastic_net_fitter
 from tallyworks.operators.models.sampling import cv_folds, split_labelled, stratified_split
 from tallyworks.operators.models.subsets import hinge_regression, hinge_terms
-from tallyworks.operators.models.training import TrainingSet
+from tallyworks.operators.models.training import train
 from tallyworks.operators.reshape import pivot_longer
 from tallyworks.plans.bounded import local_table
 from tallyworks.plans.lineage import materialize
@@ -53,7 +53,7 @@ def _with_neighborhood_price(rows: DataFrame) -> DataFrame:
 
 @job
 def house_price_blend(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = MAX_TREES, seed: int = 0
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 500, seed: int = 0
 ) -> DataFrame:
     """Price every home by two parts lasso and one part boosted trees, both trained on log prices.
 
@@ -70,9 +70,8 @@ def house_price_blend(
 
     folds = FoldedMoments.gather(prepared.where(training), "y", fitted.predictors, F.col("fold"))
     lasso = folds.prediction(elastic_net_fitter([best_penalty(folds, PENALTIES, mix=1)], mix=1))
-    learner = boosted_trees("regress", trees, depth=3, rate=0.05, seed=seed, tolerance=0)
-    with TrainingSet(prepared.where(training), ["home_id"], "y", Recipe(fitted.predictors)) as sold:
-        boosted = sold.fit(learner, patient=True)
+    learner = boosted_trees("regress", trees, depth=3, rate=0.05, seed=seed)
+    boosted = train(prepared.where(training), ["home_id"], "y", Recipe(fitted.predictors), learner)
     prices = out.table("prices", boosted.predict(prepared).withColumn("lasso_price", F.exp(lasso)).selectExpr(
         "home_id", "sale_price", "split", "lasso_price", "exp(prediction) AS boosted_price",
         "(2 * lasso_price + boosted_price) / 3 AS price",

@@ -8,17 +8,22 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, classification, regression
 
+from tallyworks.operators.models.boosting import BoostedTrees, Booster
 from tallyworks.operators.models.discriminant import DiscriminantClassifier
 
 MAX_STEPS = 500
-MAX_TREES = 500
+MAX_TREES = 5_000
 TOLERANCE = 1e-5
 
 
-def _for_task(task: str, classifier: type[Estimator], regressor: type[Estimator]) -> type[Estimator]:
+def _is_classification(task: str) -> bool:
     if task not in ("classify", "regress"):
         raise ValueError(f"task must be 'classify' or 'regress', not {task!r}")
-    return classifier if task == "classify" else regressor
+    return task == "classify"
+
+
+def _for_task(task: str, classifier: type[Estimator], regressor: type[Estimator]) -> type[Estimator]:
+    return classifier if _is_classification(task) else regressor
 
 
 def penalised_linear(
@@ -53,21 +58,16 @@ def boosted_trees(
     sample: float = 1.0,
     min_leaf: int = 10,
     seed: int = 0,
-    tolerance: float = 0.002,
+    tolerance: float = 0.003,
+    shape_rows: int = 25_000,
 ) -> Estimator:
-    """Gradient boosting, until a tree lowers the validation loss by less than a share of ``tolerance`` times ``rate``.
+    """Gradient boosting, until ``2 / rate`` more trees lower the validation loss by less than a share of ``tolerance``.
 
-    A tree's gain grows with the rate, so slow and fast learners stop equally close to the minimum.
+    Leaf values and losses come from all rows. The splits of each block of trees are chosen on a new draw of about
+    ``shape_rows`` rows, of which each tree sees a ``sample`` share.
     """
-    return _for_task(task, classification.GBTClassifier, regression.GBTRegressor)(
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=rate,
-        subsamplingRate=sample,
-        minInstancesPerNode=min_leaf,
-        validationTol=tolerance * rate,
-        seed=seed,
-    )
+    classify = _is_classification(task)
+    return BoostedTrees(Booster(classify, trees, depth, rate, sample, min_leaf, tolerance, shape_rows, seed))
 
 
 def neural_classifier(

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, repeat
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import ColumnOrName, as_column, quoted
 from tallyworks.functions.draws import choice, uniform
 from tallyworks.operators.features.recipe import FittedRecipe, Recipe
+from tallyworks.operators.models.boosting import BoostedRegressionModel
 from tallyworks.plans.bounded import distinct_values, local_table
 from tallyworks.plans.lineage import materialize, shared_folder
 from tallyworks.plans.parallel import map_concurrently
@@ -23,8 +25,6 @@ MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 # Unless validation rows are named, boosting sets this share of its rows aside to learn when to stop.
 VALIDATION_SHARE = 0.2
-# With this share of the training rows beside them, the validation rows weigh as in Efron's .632 error estimate.
-WATCHED_SHARE = 0.145
 
 _COLUMN_PARAMS = {
     "featuresCol": "_features",
@@ -74,6 +74,9 @@ class Progress(NamedTuple):
     @classmethod
     def of(cls, model: Model) -> "Progress":
         """Read from a freshly trained model. One that does not iterate has nothing left to do."""
+        if isinstance(model, BoostedRegressionModel):
+            _, trees, converged = model.parts()
+            return cls(len(trees.values), converged)
         if not model.hasParam("maxIter"):
             return cls(None, True)
         if model.hasParam("validationTol"):
@@ -105,7 +108,7 @@ class Predictor:
 
     def importance(self, spark: SparkSession) -> DataFrame:
         """Each prepared ``feature``'s share of a tree model's gain, beside the ``predictor`` that it is a level of."""
-        gains = zip(self.recipe.predictors, self.model.featureImportances.toArray())
+        gains = zip(self.recipe.predictors, chain(self.model.featureImportances.toArray(), repeat(0.0)))
         rows = [(name.partition("=")[0], name, gain) for name, gain in gains]
         return local_table(spark, rows, "predictor string, feature string, importance double")
 
@@ -168,21 +171,14 @@ class TrainingSet:
     def __exit__(self, *error: object) -> None:
         self.rows.unpersist()
 
-    def fit(self, learner: Estimator, among: Column | None = None, patient: bool = False) -> Predictor:
-        """Train a learner on all the rows that it may see, or on those ``among`` them that meet a condition.
-
-        MLlib ends boosting at the first tree that fails on the validation rows, which is too soon for a slow learner
-        of a strong signal. If ``patient``, it also watches some training rows, and so outlasts a merely useless tree.
-        """
+    def fit(self, learner: Estimator, among: Column | None = None) -> Predictor:
+        """Train a learner on all the rows that it may see, or on those ``among`` them that meet a condition."""
         settings = {name: column for name, column in _COLUMN_PARAMS.items() if learner.hasParam(name)}
         rows = self.rows.where(self.taught)
         if "_weight" in self.rows.columns:
             settings["weightCol"] = "_weight"
         if learner.hasParam("validationIndicatorCol") and self.can_validate:
             settings["validationIndicatorCol"], rows = "_validation", self.rows.where("NOT _held_out")
-            if patient:
-                watched = F.col("_validation") | (uniform("watched", *self.identity) < WATCHED_SHARE)
-                rows = rows.withColumn("_validation", F.explode(F.array_distinct(F.array("_validation", watched))))
         if learner.hasParam("layers"):
             settings["layers"] = [max(len(self.recipe.predictors), 1), *learner.getLayers()[1:]]
         parameters = {learner.getParam(name): value for name, value in settings.items()}

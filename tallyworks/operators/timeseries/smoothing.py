@@ -94,8 +94,8 @@ def _smooth(days: np.ndarray, values: np.ndarray, period: int, trials: dict[Form
         season = seasons[phase]
         predicted[:] = np.where(scaled, level * season, level + season)
         error = value - predicted
-        adjusted = np.where(scaled, error / season, error)
-        season += gamma * np.where(scaled, error / level, error)
+        adjusted = error / np.where(scaled, season, 1)
+        season += gamma * error / np.where(scaled, level, 1)
         level += alpha * adjusted
         slope += beta * adjusted
 

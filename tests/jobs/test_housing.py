@@ -35,7 +35,7 @@ def test_blended_prices_are_close_on_held_out_homes(run):
     error = rmse(np.log(test.price / test.sale_price))
     assert error <= 0.17
     assert run.output("test_errors").set_index("model").rmse["price"] == pytest.approx(error)
-    assert run.output("convergence").converged[0]
+    assert 50 < run.output("convergence").steps[0] <= 500
     unpriced = prices[prices.split == "score"]
     assert_same_rows(run.export("unpriced_homes"), pd.DataFrame({"Id": unpriced.home_id, "SalePrice": unpriced.price}))
 

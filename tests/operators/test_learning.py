@@ -213,6 +213,17 @@ def test_a_fit_reports_whether_it_reached_its_ceiling(spark):
     assert free.progress.converged and 2 <= free.progress.steps < 100
 
 
+def test_boosting_recovers_an_interaction_with_splits_from_a_sample_and_leaves_from_all_rows(spark):
+    df = spark.range(30_000).selectExpr(
+        "id", "id % 10 AS a", "id div 10 % 2 AS b", "if(a > 6 AND b = 1, 0.8D, 0.1D) AS truth",
+        "pmod(hash(id), 1000) < 1000 * truth AS y",
+    )
+    learner = learners.boosted_trees("classify", depth=2, rate=0.3, shape_rows=400)
+    scored = frame(train(df, ["id"], "y", Recipe(["a", "b"]), learner).predict(df.limit(20)))
+    # Four hundred rows alone would leave errors near 0.07 in each of the twenty cells.
+    assert (scored.prediction - scored.truth).abs().max() < 0.03
+
+
 def test_the_gap_statistic_of_two_tight_groups_by_hand(spark):
     df = spark.range(4_000).selectExpr("id", "double(id % 2 * 10 + id div 2 % 2 * 2) AS x")
     found = kmeans_select(df, "id", ["x"], [2], restarts=1).first()
