@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.credentials import PATTERN_KINDS, find_secrets
 from tallyworks.llm.decontamination import find_contamination
 from tallyworks.llm.language import fit_language_identifier, identify_languages
 from tallyworks.llm.licences import scan_licences
@@ -13,7 +14,6 @@ from tallyworks.llm.pii import find_personal_data, fit_span_classifier
 from tallyworks.llm.pii_labelers import BASE_KINDS
 from tallyworks.llm.quality import fit_quality_model, score_quality
 from tallyworks.llm.search import quantise, top_inner_products
-from tallyworks.llm.secrets import PATTERN_KINDS, find_secrets
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.spans import describe
 from tallyworks.llm.substrings import remove_repeated_passages

@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.llm.credentials import CHARACTER_CLASSES, find_secrets, peak_entropy, redact_secrets
 from tallyworks.llm.jobs import document_secrets
-from tallyworks.llm.secrets import CHARACTER_CLASSES, find_secrets, peak_entropy, redact_secrets
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose
 from tests.support import SAMPLE, data_folder, rows
