@@ -220,8 +220,8 @@ def test_boosting_recovers_an_interaction_with_splits_from_a_sample_and_leaves_f
     )
     learner = learners.boosted_trees("classify", depth=2, rate=0.3, shape_rows=400)
     scored = frame(train(df, ["id"], "y", Recipe(["a", "b"]), learner).predict(df.limit(20)))
-    # Four hundred rows alone would leave errors near 0.07 in each of the twenty cells.
-    assert (scored.prediction - scored.truth).abs().max() < 0.03
+    # Leaf values from the four hundred rows alone would be off by about 0.06 on average.
+    assert (scored.prediction - scored.truth).abs().mean() < 0.02
 
 
 def test_the_gap_statistic_of_two_tight_groups_by_hand(spark):
