@@ -10,11 +10,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.__main__ import main
+from tallyworks.llm.credentials import redact_secrets
 from tallyworks.llm.decontamination import decontaminate
 from tallyworks.llm.jobs import SOURCE_WEIGHTS, read_table
 from tallyworks.llm.language import drop_rejected, fit_language_identifier
 from tallyworks.llm.mixing import mix_sources
-from tallyworks.llm.secrets import redact_secrets
 from tallyworks.llm.simhash import drop_near_duplicates
 from tallyworks.plans.lineage import materialize
 
