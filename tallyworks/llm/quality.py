@@ -13,12 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.draws import uniform
 from tallyworks.llm.additive import AdditiveModel, fit_additive_model, sigmoid
 from tallyworks.llm.batches import code_points, map_characters, map_texts
 from tallyworks.llm.columns import with_fields
 from tallyworks.llm.samples import bounded_sample
 from tallyworks.plans.bounded import local_table
-from tallyworks.plans.lineage import materialize
 
 MAX_TRAINING_ROWS = 100_000
 
@@ -103,12 +103,12 @@ def fit_quality_model(
     every text scores a half. See ``fit_additive_model`` for the options.
     """
     usable = labels.select("doc_id", F.col("quality").cast("int")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    present = materialize(usable.distinct().join(docs.select("doc_id"), "doc_id", "left_semi"))
+    present = usable.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(bounded_sample(present, max_training_rows, "doc_id", "quality"))
     measured = map_texts(lambda texts: {"features": text_features(texts).tolist()}, "features array<double>")
     examples = with_fields(docs.select("doc_id", "text").join(chosen, "doc_id"), measured).drop("text")
     # Several texts may share an id, so the bound is applied once more.
-    sample = bounded_sample(materialize(examples.distinct()), max_training_rows, *examples.columns).toArrow()
+    sample = examples.distinct().orderBy(uniform("sample", *examples.columns)).limit(max_training_rows).toArrow()
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(rows, sample["quality"].to_numpy(), **options)
 

@@ -13,10 +13,10 @@ def bounded_sample(df: DataFrame, size: int, *identity: str, by: str | None = No
 
     A filter first thins the rows to little over that number, so the sort is as small for any input.
     """
-    draw, keys = uniform("sample", *identity), [by] if by else []
-    sized = attach(df, materialize(df.groupBy(*keys).agg(F.count("*").alias("_rows"))), keys)
-    thinned = sized.where(draw * F.col("_rows") < 1.1 * size + 100).drop("_rows")
+    draw, enough = uniform("sample", *identity), 1.1 * size + 100
     if by is None:
-        return thinned.orderBy(draw).limit(size)
+        return df.where(draw * df.count() < enough).orderBy(draw).limit(size)
+    sized = attach(df, materialize(df.groupBy(by).agg(F.count("*").alias("_rows"))), [by])
+    thinned = sized.where(draw * F.col("_rows") < enough).drop("_rows")
     numbered = thinned.withColumn("_place", F.row_number().over(Window.partitionBy(by).orderBy(draw)))
     return numbered.where(F.col("_place") <= size).drop("_place").orderBy(draw, by)
