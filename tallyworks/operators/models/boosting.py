@@ -47,11 +47,11 @@ class Trees(NamedTuple):
 
     def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, the leaf of every row."""
-        flat, offsets, width = x.ravel(), np.arange(len(x)) * x.shape[1], self.values.shape[1]
+        columns, rows, width = np.ascontiguousarray(x.T), np.arange(len(x)), self.values.shape[1]
         for features, thresholds in zip(self.features.astype(int), self.thresholds):
-            node = np.ones(len(x), int)
-            for _ in range(width.bit_length() - 1):
-                node = 2 * node + (flat[offsets + features[node]] > thresholds[node])
+            node, starts = 2 + (columns[features[1]] > thresholds[1]), features * len(x)
+            for _ in range(width.bit_length() - 2):
+                node = 2 * node + (columns.take(starts.take(node) + rows) > thresholds.take(node))
             yield node - width
 
     def total(self, x: np.ndarray) -> np.ndarray:
@@ -102,8 +102,8 @@ class Booster:
         done = len(grown.values)
 
         def grow(sample: Arrays) -> Arrays:
-            rows = np.column_stack([values for name, values in sample.items() if name != "draw"])
-            x, rng, shapes = rows[:, 2:].copy(), np.random.default_rng([self.seed, done]), []
+            rows = np.stack([values for name, values in sample.items() if name != "draw"]).T
+            x, rng, shapes = rows[:, 2:], np.random.default_rng([self.seed, done]), []
             edges = np.quantile(x, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
             edges[:, 0] = x.min(axis=0)
             cells = np.column_stack(list(map(np.searchsorted, edges, x.T))) + BINS * np.arange(x.shape[1])
@@ -149,14 +149,16 @@ class Booster:
         return shape, node
 
     def _leaf_values(self, training: DataFrame, start: float, grown: Trees, block: Trees) -> Trees:
-        def replay(rows: np.ndarray) -> np.ndarray:
+        def replay(batch: np.ndarray) -> np.ndarray:
+            rows = np.asfortranarray(batch)
             margin = start + grown.total(rows[:, 2:])
             return np.stack([self._step(rows, margin, leaf) for leaf in block.leaves(rows[:, 2:])], axis=1)
 
         return block._replace(values=self._steps(*sum_blocks(training.drop("draw"), replay, (2, *block.values.shape))))
 
     def _losses(self, validation: DataFrame, start: float, grown: Trees, block: Trees) -> np.ndarray:
-        def after_each_tree(rows: np.ndarray) -> np.ndarray:
+        def after_each_tree(batch: np.ndarray) -> np.ndarray:
+            rows = np.asfortranarray(batch)
             margin, (label, weight), totals = start + grown.total(rows[:, 2:]), rows[:, :2].T, []
             for values, leaf in zip(block.values, block.leaves(rows[:, 2:])):
                 margin += values[leaf]

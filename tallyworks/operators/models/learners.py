@@ -66,6 +66,8 @@ def boosted_trees(
     Leaf values and losses come from all rows. The splits of each block of trees are chosen on a new draw of about
     ``shape_rows`` rows, of which each tree sees a ``sample`` share.
     """
+    if min(trees, depth) < 1 or rate <= 0:
+        raise ValueError("boosting needs at least one tree of one level, and a positive rate")
     classify = _is_classification(task)
     return BoostedTrees(Booster(classify, trees, depth, rate, sample, min_leaf, tolerance, shape_rows, seed))
 
