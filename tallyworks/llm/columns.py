@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,12 @@ def row_key(*columns: str) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(F.xxhash64("text").alias("text"), *columns))))
 
 
+def twin_number() -> Column:
+    """Numbers from 1 for the ``row`` structs that share a ``key``, in an order that only their other fields decide."""
+    others = F.to_json(F.col("row").dropFields("text"))
+    return F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(others)))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark does not share subexpressions inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,12 +10,12 @@ stays in Spark. Only ids and sizes are sorted; texts move once, when the mix its
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import first_match
 from tallyworks.functions.draws import Seed, uniform
-from tallyworks.llm.columns import row_key, whole_text
+from tallyworks.llm.columns import row_key, twin_number, whole_text
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.scan import number_rows
@@ -91,12 +91,14 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3, seed: Seed = "mix"
 ) -> DataFrame:
-    """The mix that ``plan_mix`` decides: every row once for each of its copies, numbered from 1 in ``copy``."""
+    """The mix that ``plan_mix`` decides: every row once for each of its copies, numbered from 1 in ``copy``.
+
+    Rows with the same id, text and source share their copies in the same way in every run.
+    """
     places = _lined_up(docs, weights, budget, max_repeats).groupBy("key")
     places = places.agg(*[F.min(name).alias(name) for name in ("source", "expected", "position")])
     rows = docs.select(row_key("doc_id", "source").alias("key"), F.struct("*").alias("row")).join(places, "key")
-    earlier_twins = F.row_number().over(Window.partitionBy("key").orderBy("position")) - 1
-    rows = rows.withColumn("position", F.col("position") + earlier_twins)
+    rows = rows.withColumn("position", F.col("position") + twin_number() - 1)
     taken = rows.select("row", _copies(F.col("position"), seed).cast("int").alias("copies")).where("copies > 0")
     repeated = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")

@@ -12,12 +12,12 @@ from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyworks.llm.batches import map_texts
-from tallyworks.llm.columns import let, row_key, with_fields
+from tallyworks.llm.columns import let, row_key, twin_number, with_fields
 from tallyworks.plans.components import connected_components, smallest_connected
 from tallyworks.plans.lineage import materialize
 
@@ -148,9 +148,11 @@ def drop_near_duplicates(
     max_distance: int = MAX_DISTANCE,
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
-    """Keep one row of each of the ``near_duplicate_groups``: that of the smallest id, once even if it is repeated."""
+    """Keep one row of each of the ``near_duplicate_groups``: that of the smallest id, once even if it is repeated.
+
+    Among rows that tie on the id, a hash of their contents chooses, so every run keeps the same one.
+    """
     _, groups = _grouped(docs, shingle_words, max_distance, bucket_size)
     rows = docs.select(row_key("doc_id").alias("key"), F.struct("*").alias("row"))
     firsts = rows.join(groups.select("first.key"), "key", "left_semi")
-    twin = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    return firsts.withColumn("twin", twin).where("twin = 1").select("row.*")
+    return firsts.withColumn("twin", twin_number()).where("twin = 1").select("row.*")

@@ -67,6 +67,12 @@ def test_the_mix_holds_the_planned_copies(table):
     assert Counter(row["doc_id"] for row in mixed.collect()) == +planned
 
 
+def test_rows_that_differ_only_in_other_columns_are_drawn_alike_in_any_order(table):
+    twins = [(1, "the same text", "web", lang) for lang in ("de", "en", None, "fr")]
+    mixes = [rows(mix_sources(table(SOURCED + ", lang string", twins[::by]), [1], budget=0.5)) for by in (1, -1)]
+    assert mixes[0] == mixes[1] and len(mixes[0]) == 2
+
+
 def test_empty_table(table):
     assert plan_mix(table(SOURCED), [1]).count() == mix_sources(table(SOURCED), [1]).count() == 0
 

@@ -55,6 +55,12 @@ def test_groups_of_odd_rows_and_their_survivors(table):
     assert sorted(rows(drop_near_duplicates(df)), key=repr) == sorted(survivors, key=repr)
 
 
+def test_the_survivor_among_rows_of_one_id_and_text_does_not_depend_on_their_order(table):
+    twins = [(1, "the same text", source) for source in ("a", "b", None, "c")]
+    forwards, backwards = (rows(drop_near_duplicates(table(TEXTS + ", source string", twins[::by]))) for by in (1, -1))
+    assert forwards == backwards and len(forwards) == 1
+
+
 def test_empty_table(table):
     assert near_duplicate_groups(table(TEXTS)).count() == drop_near_duplicates(table(TEXTS)).count() == 0
 
