@@ -59,8 +59,8 @@ def _default_recipe(stated: list[str]) -> Recipe:
     """Prepare what the application states, and the age of the loans, which is kept although many have none."""
     return Recipe([*stated, "mean_days_credit"], [
         Derive({"application_date": "unix_date(application_date)"}),
-        DropSparse(stated),
         DropNearConstant(stated),
+        DropSparse(stated),
         AsCategories(),
         Impute(Role.NUMERIC, "mean", fallback=0),
         Impute(Role.NOMINAL, "mode"),

@@ -11,12 +11,12 @@ from enum import Enum
 from functools import reduce
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from tallyworks.functions.columns import quoted
-from tallyworks.operators.profiling import column_value_counts
+from tallyworks.operators.profiling import column_value_counts, value_profile
 from tallyworks.operators.reshape import column_names
 from tallyworks.plans.bounded import collect_bounded, local_table
 from tallyworks.plans.quantiles import cumulative_counts, quantile_of
@@ -36,11 +36,33 @@ class Role(Enum):
 Columns = Sequence[str] | Role
 
 
-class Training(NamedTuple):
-    """What a step learns from: the rows as the earlier steps left them, and which columns are predictors."""
+@dataclass(frozen=True)
+class Training:
+    """What a step learns from: the rows as the earlier steps left them, and which columns are predictors.
+
+    ``profiles`` holds the ``value_profile`` of the columns that a step has counted and no step has changed since.
+    """
 
     rows: DataFrame
     predictors: list[str]
+    profiles: dict[str, Row] = field(default_factory=dict)
+
+    def after(self, step: "FittedStep") -> "Training":
+        """What the next step learns from."""
+        predictors = step.names_after(self.predictors)
+        unchanged = (self.profiles.keys() & predictors) - step.columns.keys()
+        return Training(step.transform(self.rows), predictors, {name: self.profiles[name] for name in unchanged})
+
+    def profile(self, names: Sequence[str]) -> dict[str, Row]:
+        """The ``value_profile`` of every named column. One pass counts those whose profile is not known yet."""
+        if unknown := [name for name in names if name not in self.profiles]:
+            counted = collect_bounded(value_profile(self.rows, unknown), len(unknown), "columns")
+            self.profiles.update((row.column_name, row) for row in counted)
+        return {name: self.profiles[name] for name in names}
+
+    def known(self, names: Sequence[str], figure: str) -> dict[str, object]:
+        """One figure of the profile, for those of the named columns where it costs no pass."""
+        return {name: self.profiles[name][figure] for name in names if name in self.profiles}
 
     def pick(self, columns: Columns) -> list[str]:
         """The predictors that a step applies to. Named ones that an earlier step dropped are passed over."""
@@ -144,5 +166,5 @@ class Recipe(NamedTuple):
         training, fitted = Training(df, list(self.predictors)), []
         for step in self.steps:
             fitted.append(step.fit(training))
-            training = Training(fitted[-1].transform(training.rows), fitted[-1].names_after(training.predictors))
+            training = training.after(fitted[-1])
         return FittedRecipe(fitted, training.predictors)

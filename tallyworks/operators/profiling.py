@@ -24,15 +24,15 @@ MAD_SCALE = 1.4826
 MISSING_LEVEL = "(missing)"
 
 
-def _nan_to_null(df: DataFrame) -> DataFrame:
-    """Also adds 0, which makes the two floating-point zeros one value."""
+def nan_to_null(df: DataFrame) -> DataFrame:
+    """Read NaN as null in every column. Adding 0 also makes the two floating-point zeros one value."""
     floats = column_names(df, dtype=(DoubleType, FloatType))
     return derive(df, across=floats, function=lambda value: F.when(~F.isnan(value), value + 0))
 
 
 def column_value_counts(df: DataFrame, columns: Sequence[str], dtype: str) -> DataFrame:
     """The ``_count`` of every ``_value`` of every ``column_name``, null included, from one scan."""
-    cells = pivot_longer(_nan_to_null(df.select(*map(quoted, columns))), [], columns, "column_name", "_value", dtype)
+    cells = pivot_longer(nan_to_null(df.select(*map(quoted, columns))), [], columns, "column_name", "_value", dtype)
     return cells.groupBy("column_name", "_value").agg(F.count("*").alias("_count"))
 
 
@@ -74,22 +74,23 @@ def profile_table(df: DataFrame, **criteria: object) -> DataFrame:
     )
 
 
-def near_zero_variance(
+def value_profile(
     df: DataFrame, columns: Sequence[str], max_ratio: float = 19, max_distinct_share: float = 0.1
 ) -> DataFrame:
-    """Each column's nulls, distinct values and two top frequencies, and whether it is ``near_constant``.
-
-    It is if it has one value at most, or if its top value is more than ``max_ratio`` times as frequent as the next
-    while its distinct values are at most ``max_distinct_share`` of the rows.
-    """
+    """From one scan: the figures of ``near_zero_variance``, the ``mode`` as text and the ``mean`` of numbers."""
     counts = column_value_counts(df, columns, "string").withColumn("known", F.isnotnull("_value"))
     # n rows can show fewer than sqrt(2 n) different frequencies, which bounds the list that is sorted below.
-    frequencies = counts.groupBy("column_name", "known", "_count").agg(F.count("*").alias("values"))
+    frequencies = counts.groupBy("column_name", "known", "_count").agg(
+        F.count("*").alias("values"),
+        F.min("_value").alias("smallest"),
+        F.expr("sum(try_cast(_value AS DOUBLE))").alias("total"),
+    )
     summary = frequencies.groupBy("column_name").agg(
         F.expr("sum(_count * values)").alias("rows"),
         F.expr("sum(if(known, 0, _count))").alias("nulls"),
         F.expr("sum(if(known, values, 0))").alias("distinct_values"),
-        F.expr("sort_array(collect_list(if(known, struct(_count, values), NULL)), false)").alias("ranked"),
+        F.expr("try_divide(sum(_count * total), sum(if(known, _count * values, 0)))").alias("mean"),
+        F.expr("sort_array(collect_list(if(known, struct(_count, values, smallest), NULL)), false)").alias("ranked"),
     )
     top, runner_up = F.get("ranked", 0), F.get("ranked", 1)
     second = F.when(top["values"] > 1, top).otherwise(runner_up)
@@ -100,26 +101,38 @@ def near_zero_variance(
     return _every_column(figures, columns, ["nulls", *tallies]).select(
         "column_name", "nulls", F.try_divide("nulls", "rows").alias("null_share"), *tallies,
         ((F.col("distinct_values") <= 1) | (lopsided & few_values)).alias("near_constant"),
+        top["smallest"].alias("mode"), "mean",
     )
 
 
+def near_zero_variance(
+    df: DataFrame, columns: Sequence[str], max_ratio: float = 19, max_distinct_share: float = 0.1
+) -> DataFrame:
+    """Each column's nulls, distinct values and two top frequencies, and whether it is ``near_constant``.
+
+    It is if it has one value at most, or if its top value is more than ``max_ratio`` times as frequent as the next
+    while its distinct values are at most ``max_distinct_share`` of the rows.
+    """
+    return value_profile(df, columns, max_ratio, max_distinct_share).drop("mode", "mean")
+
+
 def null_patterns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many rows have each set of ``null_columns``."""
     names = F.array(*[F.when(F.isnull(quoted(name)), name) for name in columns])
-    return _nan_to_null(df).groupBy(F.array_compact(names).alias("null_columns")).agg(F.count("*").alias("row_count"))
+    return nan_to_null(df).groupBy(F.array_compact(names).alias("null_columns")).agg(F.count("*").alias("row_count"))
 
 
 def profile_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's ``nulls`` and ``null_share``, from one wide aggregate."""
     nulls = [F.count_if(F.isnull(quoted(name))).alias(name) for name in columns]
-    wide = _nan_to_null(df).agg(F.count("*").alias("_rows"), *nulls)
+    wide = nan_to_null(df).agg(F.count("*").alias("_rows"), *nulls)
     long = pivot_longer(wide, ["_rows"], columns, "column_name", "nulls")
     return long.select("column_name", "nulls", F.try_divide("nulls", "_rows").alias("null_share"))
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Matrices of the number of complete pairs and of their Pearson correlation, NaN where it is undefined."""
-    values = _nan_to_null(df.select(*map(quoted, columns)))
+    values = nan_to_null(df.select(*map(quoted, columns)))
     centre = np.array(values.agg(*[F.avg(quoted(name)) for name in columns]).first(), dtype=float)
 
     def products(block: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.features import cleaning, encodings, transforms
 from tallyworks.operators.features.imputation import impute_model, impute_predicted
-from tallyworks.operators.features.recipe import FittedRecipe, Recipe
+from tallyworks.operators.features.recipe import FittedRecipe, Recipe, Role, Training
 from tallyworks.operators.models import explanations, learners, metrics, sampling, synthetic
 from tallyworks.operators.models.clustering import hierarchical_clusters, kmeans, kmeans_select
 from tallyworks.operators.models.comparison import RMSE, Study
@@ -36,6 +36,29 @@ def test_a_reloaded_recipe_applies_what_it_learned_and_nothing_from_new_rows(spa
     assert features.groupby("feature").value.agg(list).to_dict() == expected
 
 
+def test_cleaning_steps_learn_from_a_shared_profile_without_reading_the_rows_again(table):
+    schema = "kind string, x double, flat int, gappy int"
+    df = table(schema, [("b", 1, 7, None), ("a", 1, 7, None), ("b", 4, 7, 1), ("a", None, 7, 2), (None, 6, 7, None)])
+    steps = [
+        cleaning.DropSparse(),
+        cleaning.DropNearConstant(),
+        cleaning.AsCategories(max_distinct=2),
+        cleaning.Impute(Role.NUMERIC, "mean"),
+        cleaning.Impute(Role.NOMINAL, "mode"),
+    ]
+    without_rows = Training(table(schema), df.columns, Training(df, df.columns).profile(df.columns))
+    shared = [step.fit(without_rows) for step in steps]
+    assert shared == [step.fit(Training(df, df.columns)) for step in steps]
+    assert [shared[0].drop, shared[1].drop, list(shared[2].columns)] == [["gappy"], ["flat"], ["flat", "gappy"]]
+    assert {**shared[3].learned, **shared[4].learned} == {"x": 3, "flat": 7, "gappy": 1.5, "kind": "a"}
+
+
+def test_a_profile_is_forgotten_when_its_column_changes(table):
+    steps = [cleaning.DropNearConstant(), cleaning.Derive({"x": "10 * x"}), cleaning.Impute(Role.NUMERIC)]
+    fitted = Recipe(["x", "y"], steps).fit(table("x double, y double", [(1, 1), (3, 3)]))
+    assert fitted.steps[-1].learned == {"x": 20, "y": 2}
+
+
 def test_scaling_can_be_undone_or_done_by_group(table):
     df = table("key string, x double", [("a", 1), ("a", 3), ("b", 10), ("b", 30)])
     fitted = Recipe(["x"], [transforms.Scale()]).fit(df)
