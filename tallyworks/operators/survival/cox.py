@@ -19,7 +19,7 @@ from tallyworks.operators.inference.logistic import term_columns, wald_table
 from tallyworks.operators.windows import Series
 from tallyworks.plans.bounded import collect_bounded, local_table
 from tallyworks.plans.lineage import materialize
-from tallyworks.plans.moments import Terms, named_terms, sum_blocks
+from tallyworks.plans.moments import Terms, named_terms, sum_sparse_blocks
 from tallyworks.plans.newton import Maximum, Slope, maximise
 
 CENSORED, EVENT, COMPETING, ENTRY = range(4)
@@ -178,25 +178,25 @@ class _Subjects(NamedTuple):
         numbers = [(cell.stratum, cell.time, number) for number, cell in enumerate(cells)]
         numbering = local_table(rows.sparkSession, numbers, "stratum bigint, time double, cell bigint")
         numbered = patterns.join(F.broadcast(numbering), ["stratum", "time"]).select("kind", "cell", "count", *xs)
-        return cls(materialize(numbered), timeline, centres)
+        # In this order a batch of patterns touches few cells.
+        return cls(materialize(numbered.sortWithinPartitions("kind", "cell")), timeline, centres)
 
     def moments(self, betas: np.ndarray) -> np.ndarray:
         """One pass: the risk-weighted, bordered moment matrix of each row of coefficients, kind and cell."""
         centres = self.centres
-        shape = len(betas), ENTRY + 1, len(centres), betas.shape[1] + 1, betas.shape[1] + 1
+        matrices = len(betas), betas.shape[1] + 1, betas.shape[1] + 1
 
-        def summarise(block: np.ndarray) -> np.ndarray:
+        def summarise(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             block = block[np.lexsort((block[:, 1], block[:, 0]))]
             kinds, cells = block[:, :2].T.astype(int)
             x = np.column_stack([np.ones(len(block)), block[:, 3:] - centres[cells]])
             risks = block[:, 2] * np.exp(betas @ x[:, 1:].T)
-            starts = np.unique(kinds * len(centres) + cells, return_index=True)[1]
-            sums = np.zeros(shape)
-            for start, stop in pairwise([*starts, len(block)]):
-                sums[:, kinds[start], cells[start]] = (x[start:stop].T * risks[:, None, start:stop]) @ x[start:stop]
-            return sums
+            touched, starts = np.unique(kinds * len(centres) + cells, return_index=True)
+            spans = (slice(start, stop) for start, stop in pairwise([*starts, len(block)]))
+            return touched, np.array([(x[span].T * risks[:, None, span]) @ x[span] for span in spans])
 
-        return sum_blocks(self.patterns, summarise, shape)
+        sums = sum_sparse_blocks(self.patterns, summarise, ((ENTRY + 1) * len(centres), *matrices))
+        return np.moveaxis(sums.reshape(ENTRY + 1, len(centres), *matrices), 2, 0)
 
 
 def _exits_and_entries(

@@ -3,6 +3,7 @@
 Only the merged result, whose size depends on the number of columns alone, is fetched.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -37,6 +38,15 @@ def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
 
 
+def _merge_sums(df: DataFrame, partial_sums: Callable, shape: Sequence[int]) -> np.ndarray:
+    """The array whose flat cells are the totals of the ``(cell, value)`` batches that the tasks yield."""
+    partial = _as_doubles(df, map(quoted, df.columns)).mapInArrow(partial_sums, "cell bigint, value double")
+    merged = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    result = np.zeros(shape)
+    result.ravel()[merged["cell"].to_numpy()] = merged["value"].to_numpy()
+    return result
+
+
 def sum_blocks(df: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], shape: Sequence[int]) -> np.ndarray:
     """Add up ``summarise(block)``, an array of the given shape, over blocks of rows. Nulls arrive as NaN."""
 
@@ -47,11 +57,26 @@ def sum_blocks(df: DataFrame, summarise: Callable[[np.ndarray], np.ndarray], sha
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 
-    partial = _as_doubles(df, map(quoted, df.columns)).mapInArrow(partial_sums, "cell bigint, value double")
-    merged = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(shape)
-    result.ravel()[merged["cell"].to_numpy()] = merged["value"].to_numpy()
-    return result
+    return _merge_sums(df, partial_sums, shape)
+
+
+def sum_sparse_blocks(
+    df: DataFrame, summarise: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], shape: Sequence[int]
+) -> np.ndarray:
+    """Like ``sum_blocks``, for a long array of which a block touches little. No task holds the whole array.
+
+    ``summarise(block)`` gives indices along the first axis, and what to add at each of them.
+    """
+    width = math.prod(shape[1:])
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            indices, sums = summarise(_matrix(batch))
+            filled = np.flatnonzero(sums)
+            cells = indices[filled // width] * width + filled % width
+            yield pa.record_batch({"cell": cells, "value": sums.ravel()[filled]})
+
+    return _merge_sums(df, partial_sums, shape)
 
 
 class LeastSquares(NamedTuple):
