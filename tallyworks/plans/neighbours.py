@@ -1,11 +1,12 @@
 """Exact k-nearest-neighbour join in Euclidean space.
 
-Donors that are counted to be few are broadcast. Otherwise space is cut into cells of about equal numbers of donors.
-A query first searches its own cell, which bounds the distance to its k-th neighbour, and then only the other cells
-that lie within that distance.
+Donors that are counted to be few are broadcast. Otherwise space is cut into cells around pivots. A query first
+searches its own cell, which bounds the distance to its k-th neighbour, and then only the other cells in which the cuts
+and the triangle inequality allow a donor within that distance.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,9 +23,12 @@ from tallyworks.plans.parallel import widen
 
 # Distances that agree to this many decimals tie, and the smaller id wins.
 TIE_DECIMALS = 9
+# Bounds are widened by this share, which is well above the error of computing them.
+ROUNDING = 1e-12
 BROADCAST_CELLS = 8
 MAX_FETCHED_NUMBERS = 16_000_000
 SAMPLE_PER_CELL = 32
+PIVOT_STEPS = 3
 DISTANCES_PER_BLOCK = 2_000_000
 
 
@@ -59,38 +63,76 @@ def _search(queries: pa.Table | pa.RecordBatch, donors: pa.Table, k: int) -> dic
     return {"id": queries["id"].take(query), "neighbour_id": donors["id"].take(donor), "distance": distance}
 
 
-class _Cells(NamedTuple):
-    """Median cuts of a sample, laid out as a heap: cut ``i`` leads to ``2 i`` below it and ``2 i + 1`` above."""
+def _cut_in_two(points: np.ndarray) -> tuple[np.ndarray, float]:
+    """The unit normal and offset of a plane between two pivots, which a few steps of 2-means place.
 
-    axis: np.ndarray
-    cut: np.ndarray
+    The plane lies where the middle half of the points is thinnest, so it spares clusters and the tree stays shallow.
+    """
+    normal = np.eye(1, points.shape[1], points.var(axis=0).argmax())[0]
+    offset = points.mean(axis=0) @ normal
+    for _ in range(PIVOT_STEPS):
+        below = points @ normal <= offset
+        if below.all() or not below.any():
+            break
+        low, high = points[below].mean(axis=0), points[~below].mean(axis=0)
+        if not (apart := np.linalg.norm(high - low)) > 0:
+            break
+        normal = (high - low) / apart
+        offset = (low + high) @ normal / 2
+    heights = np.sort(points @ normal)[len(points) // 4 : len(points) - len(points) // 4]
+    span = math.isqrt(len(points)) // 4
+    start = (heights[span:] - heights[:-span]).argmax()
+    gap = start + np.diff(heights[start : start + span + 1]).argmax()
+    return normal, heights[gap : gap + 2].mean()
+
+
+class PivotCells(NamedTuple):
+    """A tree of planes. Node ``i`` leads to ``child[i]`` below its plane and to the next node above it.
+
+    A node whose ``child`` is 0 is a cell, and its donors lie within ``radius`` of its ``pivot``.
+    """
+
+    child: np.ndarray
+    normal: np.ndarray
+    offset: np.ndarray
+    pivot: np.ndarray
+    radius: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, depth: int) -> "_Cells":
-        axis = np.zeros(2**depth, dtype=int)
-        cut = np.full(2**depth, np.inf)
-        members = {1: sample}
-        for node in range(1, 2**depth):
-            points = members.pop(node)
-            if len(points) >= SAMPLE_PER_CELL:
-                axis[node] = points.var(axis=0).argmax()
-                values = points[:, axis[node]]
-                cut[node] = min(np.median(values), np.nextafter(values.max(), -np.inf))
-            below = points[:, axis[node]] <= cut[node]
-            members[2 * node] = points[below]
-            members[2 * node + 1] = points[~below]
-        return cls(axis, cut)
-
-    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell within its reach. A reach of 0 gives the point's own cell."""
-        point = np.arange(len(points))
-        node = np.ones(len(points), dtype=int)
-        for _ in range(int(math.log2(len(self.cut)))):
-            offset = points[point, self.axis[node]] - self.cut[node]
-            below, above = offset <= reach[point], offset > -reach[point]
+    def fit(cls, sample: np.ndarray) -> "PivotCells":
+        """Cut a sample until its parts are small. The cells have no bounds on their radius yet."""
+        pending, nodes, size = deque([sample]), [], 1
+        while pending:
+            points = pending.popleft()
+            normal, offset = _cut_in_two(points) if len(points) > SAMPLE_PER_CELL else (np.zeros(points.shape[1]), 0.0)
+            below = points @ normal <= offset
+            parts = [points[below], points[~below]] if below.any() and not below.all() else []
+            nodes.append((size if parts else 0, normal, offset, points.mean(axis=0), np.inf))
+            pending += parts
+            size += len(parts)
+        return cls(*map(np.array, zip(*nodes)))
+
+    def enclosing(self, cells: np.ndarray, from_pivot: np.ndarray) -> "PivotCells":
+        """Shrink every cell to its furthest donor, given the donors' cells and their distances from the pivot."""
+        radius = np.zeros(len(self.radius))
+        np.maximum.at(radius, cells, from_pivot)
+        return self._replace(radius=radius)
+
+    def within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A point's index, a cell within its reach and its distance from that pivot. Reach 0 gives its own cell."""
+        reach = reach + np.where(reach > 0, ROUNDING * np.linalg.norm(points, axis=1), 0)
+        point, node, arrived = np.arange(len(points)), np.zeros(len(points), dtype=int), []
+        while len(point):
+            child = self.child[node]
+            arrived.append(np.stack([point, node])[:, child == 0])
+            height = np.einsum("ij,ij->i", points[point], self.normal[node]) - self.offset[node]
+            below, above = (child > 0) & (height <= reach[point]), (child > 0) & (height > -reach[point])
             point = np.concatenate([point[below], point[above]])
-            node = np.concatenate([2 * node[below], 2 * node[above] + 1])
-        return point, node
+            node = np.concatenate([child[below], child[above] + 1])
+        point, cell = np.hstack(arrived)
+        from_pivot = np.linalg.norm(points[point] - self.pivot[cell], axis=1)
+        close = from_pivot <= (self.radius[cell] + reach[point]) * (1 + ROUNDING)
+        return point[close], cell[close], from_pivot[close]
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -109,34 +151,43 @@ def _search_broadcast(queries: DataFrame, donors: DataFrame, k: int, schema: str
     return widen(queries, "id").mapInArrow(search, schema)
 
 
-def _search_cells(
-    queries: DataFrame, donors: DataFrame, k: int, schema: str, cells: _Cells, cell_rows: int
-) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(cells))
+def _in_cells(df: DataFrame, cells: PivotCells) -> DataFrame:
+    """Repeat each row for every ``cell`` within ``reach`` of its ``point``, with its distance ``from_pivot``."""
+    shared = df.sparkSession.sparkContext.broadcast(tuple(cells))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = _Cells(*shared.value)
+        tree = PivotCells(*shared.value)
         # A query may reach every cell, so the more cells there are, the fewer queries are placed at a time.
-        rows = max(1, DISTANCES_PER_BLOCK // len(tree.cut))
+        rows = max(1, DISTANCES_PER_BLOCK // tree.pivot.size)
         for piece in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
-            index, cell = tree.within(point_matrix(piece["point"]), piece["reach"].to_numpy())
-            yield piece.take(index).append_column("cell", pa.array(cell))
+            index, cell, from_pivot = tree.within(point_matrix(piece["point"]), piece["reach"].to_numpy())
+            placed = piece.take(index).append_column("cell", pa.array(cell))
+            yield placed.append_column("from_pivot", pa.array(from_pivot, pa.float64()))
 
-    def in_cells(df: DataFrame) -> DataFrame:
-        return df.mapInArrow(place, df.withColumn("cell", F.lit(0).cast("bigint")).schema).drop("reach")
+    schema = df.withColumns({"cell": F.lit(0).cast("bigint"), "from_pivot": F.lit(0.0)}).schema
+    return df.mapInArrow(place, schema).drop("reach")
 
+
+def _search_cells(
+    queries: DataFrame, donors: DataFrame, k: int, schema: str, cells: PivotCells, cell_rows: int
+) -> DataFrame:
     def search(placed: DataFrame) -> DataFrame:
-        ours, theirs = tile(placed, placed_donors, "cell", "id", 4 * cell_rows)
+        sides = (side.select("id", "point", "cell") for side in (placed, placed_donors))
+        ours, theirs = tile(*sides, "cell", "id", 4 * cell_rows)
         return map_cogroups(ours, theirs, ["cell", *TILE], lambda left, right: _search(left, right, k), schema)
 
-    placed_donors = materialize(in_cells(donors.withColumn("reach", F.lit(0.0))))
-    at_home = materialize(in_cells(queries.withColumn("reach", F.lit(0.0))))
+    placed_donors = materialize(_in_cells(donors.withColumn("reach", F.lit(0.0)), cells))
+    at_home = materialize(_in_cells(queries.withColumn("reach", F.lit(0.0)), cells))
     nearby = materialize(_ranked(search(at_home), k))
-    reach = F.coalesce(F.col("distance") * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS, F.lit(math.inf))
+    # One row for each cell, and there are fewer cells than sampled points.
+    radii = placed_donors.groupBy("cell").agg(F.max("from_pivot")).toArrow()
+    cells = cells.enclosing(*[column.to_numpy() for column in radii.columns])
+
+    reach = F.coalesce(F.col("distance") * (1 + ROUNDING) + 2 * 10.0**-TIE_DECIMALS, F.lit(math.inf))
     bounded = at_home.join(nearby.where(F.col("position") == k), "id", "left")
-    away = in_cells(bounded.select("id", "point", F.col("cell").alias("home"), reach.alias("reach")))
+    away = _in_cells(bounded.select("id", "point", F.col("cell").alias("home"), reach.alias("reach")), cells)
     # A query may visit many cells. Its copies are made once to be counted and again to be sent, and never stored.
-    return nearby.drop("position").union(search(away.where("cell != home").drop("home")))
+    return nearby.drop("position").union(search(away.where("cell != home")))
 
 
 def nearest(
@@ -161,8 +212,8 @@ def nearest(
     if size <= min(BROADCAST_CELLS * cell_rows, fetchable):
         pairs = _search_broadcast(queries, donors, wanted, schema)
     else:
-        depth = int(math.log2(max(2, min(2 * size / cell_rows, fetchable / SAMPLE_PER_CELL))))
-        sample = donors.where(uniform("cells", "id") < SAMPLE_PER_CELL * 2**depth / size).toArrow()
-        cells = _Cells.fit(point_matrix(sample["point"]), depth)
+        sampled = max(2 * SAMPLE_PER_CELL, min(SAMPLE_PER_CELL * size / cell_rows, fetchable))
+        sample = donors.where(uniform("cells", "id") < sampled / size).toArrow()
+        cells = PivotCells.fit(point_matrix(sample["point"]).astype(float))
         pairs = _search_cells(queries, donors, wanted, schema, cells, cell_rows)
     return _ranked(pairs.where("id != neighbour_id") if exclude_self else pairs, k)

@@ -9,8 +9,8 @@ from tallyworks.plans.bounded import TooManyRows, collect_bounded
 from tallyworks.plans.components import connected_components
 from tallyworks.plans.groups import TILE, attach, tile
 from tallyworks.plans.lineage import materialize, temporary_tables
-from tallyworks.plans.moments import gather_moments
-from tallyworks.plans.neighbours import nearest
+from tallyworks.plans.moments import gather_moments, sum_sparse_blocks
+from tallyworks.plans.neighbours import PivotCells, nearest
 from tallyworks.plans.parallel import map_concurrently
 from tallyworks.plans.quantiles import exact_quantiles
 from tallyworks.plans.scan import Scan
@@ -84,6 +84,32 @@ def test_nearest_matches_a_full_search_despite_ties_and_heaps(table, cell_rows):
     assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
 
 
+@pytest.mark.parametrize("origin", [0, 1e9])
+def test_clustered_points_in_many_dimensions_visit_few_cells_and_miss_no_neighbour(origin):
+    rng = np.random.default_rng(0)
+    points = origin + rng.normal(0, 2, (40, 64))[rng.integers(0, 40, 20_000)] + rng.normal(0, 1, (20_000, 64))
+    cells = PivotCells.fit(points[::5])
+    index, home, from_pivot = cells.within(points, np.zeros(len(points)))
+    assert sorted(index) == list(range(len(points)))
+
+    queries = points[:100]
+    distances = np.array([np.linalg.norm(points[index] - query, axis=1) for query in queries])
+    reach = np.sort(distances)[:, 10]
+    visits = set(zip(*cells.enclosing(home, from_pivot).within(queries, reach)[:2]))
+    query, neighbour = np.nonzero(distances <= reach[:, None])
+    assert set(zip(query, home[neighbour])) <= visits
+    assert len(visits) < 0.2 * len(queries) * len(set(home))
+
+
+def test_sparse_blocks_add_up_by_index(spark):
+    def summarise(block):
+        return block[:, 0].astype(int) % 3 * 400, np.column_stack([np.ones(len(block)), block[:, 0]])
+
+    sums = sum_sparse_blocks(spark.range(0, 9, numPartitions=4), summarise, (1_000, 2))
+    assert sums[::400].tolist() == [[3, 9], [3, 12], [3, 15]]
+    assert np.count_nonzero(sums) == 6
+
+
 def test_tiles_are_small_and_let_every_pair_meet_once(spark):
     side = spark.range(90).withColumn("key", (F.col("id") < 80).cast("int"))
     left, right = tile(side, side, "key", "id", rows=10)
