@@ -1,5 +1,6 @@
 """Keeping the cluster busy when a step's work is large for the size of its input."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.columns import ColumnOrName
 
 MAX_CONCURRENT_ACTIONS = 8
+# A wider shuffle costs more in bookkeeping than it saves in spill. The session's own width may still exceed this.
+MAX_TASKS = 100_000
+
+# What Spark reports for a table that it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,19 +26,31 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
 
 
+def input_splits(df: DataFrame) -> int:
+    """How many splits of ``spark.sql.files.maxPartitionBytes`` the tables under ``df`` fill. No job is run.
+
+    The tables' sizes are added up, because Spark's estimate for the whole plan multiplies them at every join. A table
+    of unknown size counts as empty.
+    """
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    tables = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    return math.ceil(sum(size for size in sizes if size < _UNKNOWN_SIZE) / settings.filesMaxPartitionBytes())
+
+
 def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Shuffle by ``keys`` at full width.
+    """Shuffle by ``keys`` at full width, and into more tasks than that if the input has more splits.
 
     Adaptive execution merges partitions by their bytes, which starves a step that fits a model per key or expands
-    each row many times. A fixed width is exempt from that.
+    each row many times. A stated width is exempt from that, so it has to grow with the data by itself.
     """
-    return df.repartition(task_count(df.sparkSession), *keys)
+    return df.repartition(max(task_count(df.sparkSession), min(input_splits(df), MAX_TASKS)), *keys)
 
 
 def widen(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """``spread`` a scan of fewer files than cores before heavy per-row work. A scan of many files is left alone."""
-    few_files = len(df.inputFiles()) < df.sparkSession.sparkContext.defaultParallelism
-    return spread(df, *keys) if few_files else df
+    """``spread`` a scan of a few small files before heavy per-row work. One that fills the cores is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return spread(df, *keys) if input_splits(df) < cores and len(df.inputFiles()) < cores else df
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
