@@ -13,7 +13,7 @@ from tallyworks.functions.columns import quoted
 from tallyworks.functions.draws import choice
 from tallyworks.functions.numeric import ceil_div
 from tallyworks.plans.lineage import materialize
-from tallyworks.plans.parallel import spread
+from tallyworks.plans.parallel import spread, spread_alike
 
 Arrays = Mapping[str, np.ndarray]
 TILE = ("_left_part", "_right_part")
@@ -105,8 +105,8 @@ def map_cogroups(
         return pa.table(function(ours, theirs)).select(fields.names).cast(fields)
 
     # Renaming gives each side columns of its own, even when both come from one table.
-    sides = [spread(side.toDF(*side.columns), *keys).groupBy(*keys) for side in (left, right)]
-    return sides[0].cogroup(sides[1]).applyInArrow(run, schema)
+    left, right = spread_alike([side.toDF(*side.columns) for side in (left, right)], *keys)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
 def type_of(df: DataFrame, column: str) -> str:

@@ -1,7 +1,7 @@
 """Keeping the cluster busy when a step's work is large for the size of its input."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -44,7 +44,13 @@ def spread(df: DataFrame, *keys: ColumnOrName) -> DataFrame:
     Adaptive execution merges partitions by their bytes, which starves a step that fits a model per key or expands
     each row many times. A stated width is exempt from that, so it has to grow with the data by itself.
     """
-    return df.repartition(max(task_count(df.sparkSession), min(input_splits(df), MAX_TASKS)), *keys)
+    return spread_alike([df], *keys)[0]
+
+
+def spread_alike(sides: Sequence[DataFrame], *keys: ColumnOrName) -> list[DataFrame]:
+    """``spread`` several tables at the width of the largest, so that they can meet without another shuffle."""
+    width = max(task_count(sides[0].sparkSession), min(max(map(input_splits, sides)), MAX_TASKS))
+    return [side.repartition(width, *keys) for side in sides]
 
 
 def widen(df: DataFrame, *keys: ColumnOrName) -> DataFrame:

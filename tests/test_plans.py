@@ -1,5 +1,9 @@
 """The shared plan shapes, with their limits turned down so that small inputs take the paths of large ones."""
 
+import math
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +15,7 @@ from tallyworks.plans.groups import TILE, attach, tile
 from tallyworks.plans.lineage import materialize, temporary_tables
 from tallyworks.plans.moments import gather_moments, sum_sparse_blocks
 from tallyworks.plans.neighbours import PivotCells, nearest
-from tallyworks.plans.parallel import map_concurrently
+from tallyworks.plans.parallel import input_splits, map_concurrently, spread, spread_alike, task_count, widen
 from tallyworks.plans.quantiles import exact_quantiles
 from tallyworks.plans.scan import Scan
 from tallyworks.sources.shards import exists
@@ -136,6 +140,33 @@ def test_spark_can_split_a_hot_key_when_a_summary_is_attached(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def large_file(spark):
+    """One file that fills three splits for every task of an ordinary shuffle."""
+    session = spark.newSession()
+    stored = materialize(session.range(0, 100_000, 1, 1).select(F.xxhash64("id").alias("id")))
+    size = Path(urlparse(stored.inputFiles()[0]).path).stat().st_size
+    session.conf.set("spark.sql.files.maxPartitionBytes", math.ceil(size / (3 * task_count(session))))
+    return stored
+
+
+def test_a_shuffle_widens_with_its_input_and_a_join_adds_the_sizes_up(spark, large_file):
+    usual, small = task_count(spark), large_file.sparkSession.range(5)
+    assert [spread(df, "id").rdd.getNumPartitions() for df in (small, large_file)] == [usual, 3 * usual]
+    assert [df.rdd.getNumPartitions() for df in spread_alike([small, large_file], "id")] == [3 * usual] * 2
+    assert input_splits(large_file.join(large_file, "id")) == 6 * usual
+
+
+def test_a_table_of_unknown_size_gets_the_usual_width(spark):
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)], 1), "id int")
+    assert spread(unknown, "id").rdd.getNumPartitions() == task_count(spark)
+
+
+def test_only_a_scan_too_small_for_the_cores_is_widened(spark, large_file):
+    assert widen(large_file, "id") is large_file
+    assert widen(materialize(spark.range(0, 5, 1, 1)), "id").rdd.getNumPartitions() == task_count(spark)
+
+
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
