@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# JSON would otherwise cut times to milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -33,6 +36,11 @@ def row_key(*columns: str) -> Column:
     return F.unhex(F.md5(F.to_json(F.struct(F.xxhash64("text").alias("text"), *columns))))
 
 
+def content_key() -> Column:
+    """A 128-bit key that only rows which agree in every column share."""
+    return F.unhex(F.md5(F.to_json(F.struct("*").withField("text", F.xxhash64("text")), _EXACT_TIMES)))
+
+
 def twin_number() -> Column:
     """Numbers from 1 for the ``row`` structs that share a ``key``, in an order that only their other fields decide."""
     others = F.to_json(F.col("row").dropFields("text"))

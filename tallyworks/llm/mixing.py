@@ -10,18 +10,21 @@ stays in Spark. Only ids and sizes are sorted; texts move once, when the mix its
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import first_match
 from tallyworks.functions.draws import Seed, uniform
-from tallyworks.llm.columns import row_key, twin_number, whole_text
+from tallyworks.llm.columns import content_key, row_key, whole_text
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.scan import number_rows
 
 Weights = Mapping[str | None, float] | Sequence[float]
 WORD = r"[^\x20\x09-\x0D]+"
+CROWD = 100_000
+
+_PLACE = ("source", "expected", "position")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -53,14 +56,18 @@ def source_targets(sources: DataFrame, budget: float, max_repeats: float) -> Dat
         per_weight = reshared
 
 
-def _lined_up(docs: DataFrame, weights: Weights, budget: float, max_repeats: float) -> DataFrame:
-    """Each row's ``size``, ``position`` in its source and ``expected`` copies. Repeated rows stand side by side."""
+def _lined_up(docs: DataFrame, weights: Weights, budget: float, max_repeats: float, content: Column) -> DataFrame:
+    """Each row's ``size``, ``position`` in its source and ``expected`` copies.
+
+    Rows of one id and text stand side by side, in the order of their ``content``. Equal rows can swap places without
+    effect, so an arbitrary number parts them, and a heap of them spans many slices.
+    """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     columns = ["doc_id", F.col("source").cast("string"), size.alias("size"), row_key("doc_id", "source").alias("key")]
-    sizes = materialize(docs.select(*columns))
+    sizes = materialize(docs.select(*columns, content.alias("content"), F.monotonically_increasing_id().alias("tie")))
     sources = _weighted(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     targets = source_targets(sources, budget, max_repeats)
-    lined_up = attach(number_rows(sizes, ["source"], ["size", "key"]), targets, ["source"])
+    lined_up = attach(number_rows(sizes, ["source"], ["size", "key", "content", "tie"]), targets, ["source"])
     return lined_up.withColumn("expected", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
 
 
@@ -84,21 +91,42 @@ def plan_mix(
     A null text has size 0, null is a source of its own and the last in order, and a source without words gets no
     copies. Repeated rows and rows without an id count like any other. The draw depends only on the rows and ``seed``.
     """
-    planned = _lined_up(docs, weights, budget, max_repeats).withColumn("copies", _copies(F.col("position"), seed))
+    lined_up = _lined_up(docs, weights, budget, max_repeats, content=F.lit(0))
+    planned = lined_up.withColumn("copies", _copies(F.col("position"), seed))
     return planned.selectExpr("doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken")
 
 
+def _placed(docs: DataFrame, lined_up: DataFrame, crowd: int) -> DataFrame:
+    """Give every ``row`` its place in line. No task gathers more than ``crowd`` equal rows.
+
+    Equal rows meet and count off from their first place. Where they are too many for that, they are merged before the
+    shuffle, and the one that is left is sent to each of their places.
+    """
+    rows = docs.select(content_key().alias("content"), F.struct("*").alias("row"))
+    firsts = [F.min(name).alias(name) for name in _PLACE]
+    places = materialize(lined_up.groupBy("content").agg(*firsts, (F.count("*") > crowd).alias("crowded")))
+    crowded = materialize(places.where("crowded").select("content"))
+
+    def counted_off(few: DataFrame) -> DataFrame:
+        position = F.col("position") + F.row_number().over(Window.partitionBy("content").orderBy(F.lit(0))) - 1
+        return few.join(places, "content").withColumn("position", position).select("row", *_PLACE)
+
+    if crowded.isEmpty():
+        return counted_off(rows)
+    merged = materialize(rows.join(crowded, "content", "left_semi").dropDuplicates(["content"]))
+    sent = lined_up.join(merged, "content").select("row", *_PLACE)
+    return counted_off(rows.join(crowded, "content", "left_anti")).union(sent)
+
+
 def mix_sources(
-    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3, seed: Seed = "mix"
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 3, seed: Seed = "mix", crowd: int = CROWD
 ) -> DataFrame:
     """The mix that ``plan_mix`` decides: every row once for each of its copies, numbered from 1 in ``copy``.
 
-    Rows with the same id, text and source share their copies in the same way in every run.
+    Rows with the same id, text and source share their copies in the same way in every run. ``crowd`` bounds the work
+    of a task, not the result.
     """
-    places = _lined_up(docs, weights, budget, max_repeats).groupBy("key")
-    places = places.agg(*[F.min(name).alias(name) for name in ("source", "expected", "position")])
-    rows = docs.select(row_key("doc_id", "source").alias("key"), F.struct("*").alias("row")).join(places, "key")
-    rows = rows.withColumn("position", F.col("position") + twin_number() - 1)
+    rows = _placed(docs, _lined_up(docs, weights, budget, max_repeats, content_key()), crowd)
     taken = rows.select("row", _copies(F.col("position"), seed).cast("int").alias("copies")).where("copies > 0")
     repeated = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")

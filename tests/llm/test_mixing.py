@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.llm.jobs import source_mix
 from tallyworks.llm.mixing import mix_sources, plan_mix, source_targets
@@ -73,6 +75,24 @@ def test_rows_that_differ_only_in_other_columns_are_drawn_alike_in_any_order(tab
     assert mixes[0] == mixes[1] and len(mixes[0]) == 2
 
 
+def test_merging_heaps_of_equal_rows_does_not_change_the_mix(table):
+    moments = [datetime(2024, 1, 1, microsecond=microsecond) for microsecond in (1, 2)]
+    heaps = [(None, "the same text", "hot", moment) for moment in moments] * 150
+    docs = table(SOURCED + ", content timestamp_ntz", [*[(*row, None) for row in corpus()], *heaps])
+    docs = docs.withColumn("odd.name", F.create_map(F.lit("id"), "doc_id"))
+    merged, gathered = (mix_sources(docs, [5, 2, 1], crowd=crowd).drop("odd.name") for crowd in (3, 1000))
+    assert Counter(merged.collect()) == Counter(gathered.collect())
+
+
+def test_a_heap_of_equal_rows_is_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    heap = session.range(4000).selectExpr("7L AS doc_id", "'the same text' AS text", "'web' AS source")
+    for result in (plan_mix(heap, [1]), mix_sources(heap, [1], crowd=100)):
+        by_task = Counter(result.select(F.spark_partition_id()).collect())
+        assert by_task.total() == 4000 and max(by_task.values()) < 1500
+
+
 def test_empty_table(table):
     assert plan_mix(table(SOURCED), [1]).count() == mix_sources(table(SOURCED), [1]).count() == 0
 
