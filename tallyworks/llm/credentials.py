@@ -39,16 +39,24 @@ class CharacterClass:
         return f"[{escaped}]{{{self.window},}}"
 
 
-# Twenty random characters have about 3.4 bits each in hexadecimal, and about 4.0 in Base64.
+# Twenty random characters have about 3.4 bits each in hexadecimal, and about 4.0 in Base64. In one letter case
+# they have about 3.8, and fewer than one window in a thousand falls below the bars here. Base32 counts as one case.
 CHARACTER_CLASSES = (
     CharacterClass("hex", "0123456789abcdefABCDEF", 20, 3.0),
+    CharacterClass("lowercase", "abcdefghijklmnopqrstuvwxyz0123456789", 20, 3.0),
+    CharacterClass("uppercase", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 20, 3.0),
     CharacterClass("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-", 20, 3.8),
 )
 
+_WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[0-9]++|[+/_-]++(?:[A-Za-z](?![A-Za-z]))?)++"
+# Any letters of one case pass for a word. A key shows by switching between letters and digits three times or more, or
+# by having both a digit and five consonants in a row.
+_ONE_CASE_KEY = r"(?=[a-z0-9]++$|[A-Z0-9]++$)(?:(?:\d++|\D++){4}|(?=\D*+\d).*?(?i:[b-df-hj-np-tv-xz]{5}))"
+
 # Tokens that look random and are harmless.
 ALLOW_LIST = {
     "number": r"^[0-9]+$",
-    "words or a path": r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[0-9]++|[+/_-]++(?:[A-Za-z](?![A-Za-z]))?)++$",
+    "words or a path": rf"^(?!{_ONE_CASE_KEY}){_WORDS}$",
     "UUID": r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     "integrity hash": r"^sha(?:1|256|384|512)-",
     "placeholder": r"(?i)example|placeholder|changeme|redacted|dummy|x{6}",

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -71,6 +72,26 @@ def test_random_tokens_are_added_unless_they_are_allowed(table):
     assert allowed.first()["spans"] == []
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase], ids=["lower", "upper"])
+@pytest.mark.parametrize("digits", [string.digits, "234567"], ids=["base36", "base32"])
+def test_random_keys_of_one_case_are_redacted(table, letters, digits):
+    # The keys are made up for the test. A short one may by chance read like a word.
+    rng, least_recall = random.Random(2), {20: 0.95, 32: 0.99, 64: 1.0}
+    keys = ["".join(rng.choices(letters + digits, k=length)) for length in least_recall for _ in range(1000)]
+    docs = table("length int, text string", [(len(key), f"Authorization: Bearer {key}") for key in keys])
+    gone = (F.col("text") == "Authorization: Bearer #").cast("int")
+    recall = dict(redact_secrets(docs, "#").groupBy("length").agg(F.avg(gone)).collect())
+    assert all(recall[length] >= least for length, least in least_recall.items()), recall
+
+
+def test_long_words_and_names_with_numbers_are_not_keys(table):
+    harmless = [
+        "rechtsschutzversicherungsgesellschaften INTERNATIONALIZATION2024 convert2internationalformat",
+        "Base64Utf8StringConverter /usr/lib/python3/lib2to3/pgen2/tokenize TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256",
+    ]
+    assert [row["spans"] for row in find_secrets(table("text string", zip(harmless))).collect()] == [[], []]
+
+
 def test_redaction_changes_only_texts_with_secrets(table):
     leaky = f'é password = "{"5e" * 10}" and {RANDOM_TOKEN}'
     docs = [(number, text, -1, 7) for number, text in enumerate([leaky, *ODD_TEXTS])]
