@@ -1,7 +1,7 @@
 """Language identification by interpolated Kneser-Ney character models (Chen and Goodman, 1998).
 
-Spark counts the character n-grams of all training texts and smooths the counts. Each language's model is a pair of
-sorted hash arrays of bounded size, which the tasks search to find a text's cross-entropy in bits per character. The
+Spark counts the character n-grams of all training texts and smooths the counts. Every n-gram is kept, in shards of
+sorted hash arrays, which the tasks search one after another to find a text's cross-entropy in bits per character. The
 language with the lowest wins, unless held-out texts say that even this is too high for it.
 """
 
@@ -9,10 +9,12 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from tallyworks.llm.columns import with_fields
 from tallyworks.plans.bounded import distinct_values
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import map_concurrently
+from tallyworks.plans.scan import number_rows
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -97,36 +100,65 @@ class HashArray:
         return np.where(self.hashes[at] == hashes, self.values[at], 0.0)
 
 
+@dataclass(frozen=True)
+class ModelPart:
+    """Some n-grams of a language: the discounted share of each in its context, and the sum of those by context."""
+
+    language: str
+    shares: HashArray
+    spent: HashArray
+
+    @classmethod
+    def of(cls, language: str, rows: pd.DataFrame, order: int) -> "ModelPart":
+        """Pack rows of ``(gram, share)``."""
+        symbols = rows["gram"].to_numpy(f"U{order}").view(np.uint32).reshape(-1, order)
+        lengths = np.count_nonzero(symbols, axis=1)[:, None]
+        prefixes = np.column_stack([_row_hashes(symbols[:, :length]) for length in range(order + 1)])
+        shares = HashArray.of_sums(np.take_along_axis(prefixes, lengths, 1).ravel(), rows["share"])
+        spent = HashArray.of_sums(np.take_along_axis(prefixes, lengths - 1, 1).ravel(), rows["share"])
+        return cls(language, shares, spent)
+
+    def look_up(self, lookups: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What this part adds to the shares and spent sums, for each pair of n-gram hashes and context hashes."""
+        return np.array([(self.shares.get(gram), self.spent.get(context)) for gram, context in lookups])
+
+
 @dataclass(frozen=True)
 class CharacterModels:
-    """Per language, the discounted share of each n-gram in its context, and the sum of those shares by context."""
+    """The models of all languages. Each shard is a list of parts, and the parts follow the order of the languages."""
 
     order: int
     languages: list[str]
-    shares: list[HashArray]
-    spent: list[HashArray]
+    shards: list[Broadcast]
 
     @classmethod
-    def of(cls, table: pd.DataFrame, order: int) -> "CharacterModels":
-        """Pack rows of ``(lang, gram, share)``."""
-        languages, shares, spent = [], [], []
-        for language, rows in table.sort_values("gram").groupby("lang"):
-            symbols = rows["gram"].to_numpy(f"U{order}").view(np.uint32).reshape(-1, order)
-            lengths = np.count_nonzero(symbols, axis=1)[:, None]
-            prefixes = np.column_stack([_row_hashes(symbols[:, :length]) for length in range(order + 1)])
-            languages.append(language)
-            shares.append(HashArray.of_sums(np.take_along_axis(prefixes, lengths, 1).ravel(), rows["share"]))
-            spent.append(HashArray.of_sums(np.take_along_axis(prefixes, lengths - 1, 1).ravel(), rows["share"]))
-        return cls(order, languages, shares, spent)
+    def of(cls, tables: list[DataFrame], order: int) -> "CharacterModels":
+        """Pack each table of ``(lang, gram, share)`` into a shard. Only one is fetched at a time."""
+        languages, shards = set(), []
+        for table in tables:
+            by_language = table.toArrow().to_pandas().sort_values("gram").groupby("lang")
+            parts = [ModelPart.of(language, rows, order) for language, rows in by_language]
+            languages.update(part.language for part in parts)
+            shards.append(table.sparkSession.sparkContext.broadcast(parts))
+        return cls(order, sorted(languages), shards)
+
+    def parts(self) -> Iterator[ModelPart]:
+        """All parts in order. A lone shard stays in memory; several are read in turn from the machine's own disk."""
+        for shard in self.shards:
+            parts = shard.value
+            # A broadcast keeps what it has read, and has no public way to let go. One with a file can read it again.
+            if len(self.shards) > 1 and hasattr(shard, "_path"):
+                vars(shard).pop("_value", None)
+            yield from parts
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each language, the chance of each row's last symbol after the symbols before it."""
         suffixes = [grams[:, start:] for start in reversed(range(self.order))]
         lookups = [(_row_hashes(suffix), _row_hashes(suffix[:, :-1])) for suffix in suffixes]
-        for shares, spent in zip(self.shares, self.spent):
+        for _, parts in groupby(self.parts(), lambda part: part.language):
             chance = np.full(len(grams), 1 / ALPHABET_SIZE)
-            for gram, context in lookups:
-                chance = shares.get(gram) + (1 - spent.get(context)) * chance
+            for share, spent in sum(part.look_up(lookups) for part in parts):
+                chance = share + (1 - spent) * chance
             yield chance
 
     def cross_entropies(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -190,26 +222,31 @@ def _with_continuations(counts: DataFrame, order: int) -> DataFrame:
     return longest.union(seen.groupBy("lang", F.substring("gram", 2, order).alias("gram")).count())
 
 
-def _discounts(grams: DataFrame, max_grams: int) -> DataFrame:
-    """For each language and length of n-gram: the ``discount``, and the ``least`` count that earns a place."""
-    tally = grams.groupBy("lang", F.length("gram").alias("length"), "count").agg(F.count("*").alias("grams"))
-    language = Window.partitionBy("lang")
-    fits = F.sum("grams").over(language.orderBy(F.desc("count"))) <= max_grams
-    tally = tally.withColumn("fits", fits).withColumn("least", F.min(F.expr("if(fits, count, NULL)")).over(language))
-    once, twice = (F.sum(F.when(F.col("count") == times, F.col("grams")).otherwise(0)) for times in (1, 2))
+def _discounts(grams: DataFrame) -> DataFrame:
+    """The ``discount`` for each language and length of n-gram."""
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return tally.groupBy("lang", "length").agg(discount.alias("discount"), F.min("least").alias("least"))
+    return grams.groupBy("lang", F.length("gram").alias("length")).agg(discount.alias("discount"))
+
+
+def _in_shards(shares: DataFrame, size: int, shard_grams: int) -> list[DataFrame]:
+    """Cut ``size`` n-grams into tables of at most ``shard_grams``, in the order of their languages."""
+    if size <= shard_grams:
+        return [shares]
+    numbered = materialize(number_rows(shares, [], ["lang", "gram"]))
+    ranges = (F.col("position").between(start + 1, start + shard_grams) for start in range(0, size, shard_grams))
+    return [numbered.where(inside).select(*shares.columns) for inside in ranges]
 
 
-def _smooth(counts: DataFrame, order: int, max_grams: int) -> CharacterModels:
-    """Models of at most ``max_grams`` n-grams each. The share of those left out goes to the shorter context."""
+def _smooth(counts: DataFrame, order: int, shard_grams: int) -> CharacterModels:
+    """Models of all n-grams. What the discounts take from them goes to the shorter context."""
     grams = materialize(_with_continuations(counts, order))
     # A context is followed by no more n-grams than there are characters.
     context = Window.partitionBy("lang", F.left("gram", F.length("gram") - 1))
     in_context = grams.withColumns({"total": F.sum("count").over(context), "length": F.length("gram")})
-    kept = in_context.join(materialize(_discounts(grams, max_grams)), ["lang", "length"]).where("count >= least")
-    shares = kept.selectExpr("lang", "gram", "(count - discount) / total AS share")
-    return CharacterModels.of(shares.toArrow().to_pandas(), order)
+    discounted = in_context.join(materialize(_discounts(grams)), ["lang", "length"])
+    shares = discounted.selectExpr("lang", "gram", "(count - discount) / total AS share")
+    return CharacterModels.of(_in_shards(shares, grams.count(), shard_grams), order)
 
 
 def _entropy_histogram(reserved: DataFrame, models: CharacterModels) -> pd.DataFrame:
@@ -250,14 +287,14 @@ def _calibrate(cells: pd.DataFrame, false_rejection: float) -> tuple[float, floa
 def fit_language_identifier(
     docs: DataFrame,
     order: int = 4,
-    max_grams: int = 2_000_000,
+    shard_grams: int = 2_000_000,
     reserved_share: float = 0.1,
     false_rejection: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows. Rows that lack either are ignored; repeated rows count twice.
 
-    ``max_grams`` bounds the size of all models together; the languages share it equally, and each fills its part
-    with its most frequent n-grams.
+    The models keep every n-gram. ``shard_grams`` is how many of them are searched at a time: it sets the memory that
+    a task needs, and changes no result beyond rounding.
 
     Rejection is calibrated on a ``reserved_share`` of the texts, scored by models that saw neither them nor their
     copies. A language's limit is the cross-entropy that no more than a ``false_rejection`` share of its own texts
@@ -266,12 +303,15 @@ def fit_language_identifier(
     """
     if order < 2:
         raise ValueError("a character model needs n-grams of at least two symbols")
+    if shard_grams < 1:
+        raise ValueError("a shard needs room for at least one n-gram")
     reserved = uniform("calibration", "text") < reserved_share
     labelled = docs.select(F.col("lang").cast("string"), "text", reserved.alias("reserved")).dropna()
     counts = materialize(_count_grams(labelled, order))
-    grams_each = max_grams // max(len(distinct_values(counts, "lang", MAX_LANGUAGES)), 1)
+    # Fails early if the column has too many values to be a language label.
+    distinct_values(counts, "lang", MAX_LANGUAGES)
 
-    smooth = partial(_smooth, order=order, max_grams=grams_each)
+    smooth = partial(_smooth, order=order, shard_grams=shard_grams)
     trial, models = map_concurrently(docs.sparkSession, smooth, [counts.where("NOT reserved"), counts])
     cells = _entropy_histogram(labelled.where("reserved"), trial)
     calibrated = [_calibrate(cells[cells["model"] == language], false_rejection) for language in models.languages]

@@ -23,6 +23,11 @@ def identifier(table):
     return fit_language_identifier(table("text string, lang string", TRAINING + odd))
 
 
+@pytest.fixture(scope="module")
+def sharded(table):
+    return fit_language_identifier(table("text string, lang string", TRAINING), 4, 900)
+
+
 def grams_of(text: str) -> list[str]:
     words = "".join(character if character.isalpha() else " " for character in text.lower()).split()
     padded = "   " + " ".join(words) + " "
@@ -57,9 +62,19 @@ def test_cross_entropy_is_that_of_the_textbook_recursion(identifier):
         assert entropies[:, column] == pytest.approx([textbook_cross_entropy(own, text) for text in texts])
 
 
-def test_a_pruned_model_keeps_its_bound_and_its_chances_sum_to_one(table):
-    models = fit_language_identifier(table("text string, lang string", TRAINING), max_grams=900).models
-    assert all(0 < len(shares.hashes) <= 300 for shares in models.shares)
+def test_models_larger_than_a_shard_lose_no_n_gram(table, identifier, sharded):
+    docs = table("lang string, text string", [(language, prose("new", 8, language)) for language in SYLLABLES])
+    for row in identify_languages(docs, sharded).collect():
+        own = [text for text, label in TRAINING if label == row.lang]
+        assert (row.lang_pred, row.cross_entropy) == (row.lang, pytest.approx(textbook_cross_entropy(own, row.text)))
+    assert sharded.limits == pytest.approx(identifier.limits)
+    assert len({sum(len(part.shares.hashes) for part in each.models.parts()) for each in (identifier, sharded)}) == 1
+
+
+def test_shards_keep_their_bound_and_their_chances_sum_to_one(sharded):
+    models = sharded.models
+    assert len(models.shards) > len(models.languages)
+    assert all(0 < sum(len(part.shares.hashes) for part in shard.value) <= 900 for shard in models.shards)
     grams = np.column_stack([np.tile([ord(c) for c in " ka"], (ALPHABET_SIZE, 1)), np.arange(1, ALPHABET_SIZE + 1)])
     assert [chances.sum() for chances in models.probabilities(grams.astype(np.uint32))] == pytest.approx([1, 1, 1])
 
