@@ -1,17 +1,17 @@
-"""Gradient boosting in which a block of many trees shares each pass over the rows.
+"""Gradient boosting in blocks of trees, with splits, leaves and losses taken from all rows.
 
-MLlib reads the rows once for every level of every tree, and gives up at the first tree that does not help. Here a
-block takes three passes, however many trees it has:
+For every level of a tree, each task sums gradient histograms over its rows, and their total decides the splits. After
+a block, all validation rows are scored after each tree, and the curve of their loss says whether to go on.
 
-1. a task finds the trees' shapes on a fresh sample of bounded size;
-2. every task takes the block's Newton steps on its own training rows, and Spark pools them into the leaf values;
-3. all validation rows are scored after each tree, and the curve of their loss says whether to go on.
+A table small enough for one task is spared the pass for each level: that task finds the shapes of a whole block on
+all its rows. Every task then takes the block's Newton steps on its own rows, and Spark pools them into leaf values.
 """
 
 import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +32,8 @@ from tallyworks.plans.moments import sum_blocks
 from tallyworks.plans.neighbours import point_matrix
 
 BINS = 64
+# How far a bin's edge may lie from its quantile, as a share of the rows.
+EDGE_ERROR = 0.001
 LEAF_PENALTY = 1.0
 # In trees times the rate, so that slow and fast learners are treated alike: a block, and the wait for an improvement.
 BLOCK_LENGTH, PATIENCE = 5.0, 2.0
@@ -59,6 +61,12 @@ class Trees(NamedTuple):
         return sum(map(np.take, self.values, self.leaves(x)), np.zeros(len(x)))
 
 
+def _bin_edges(training: DataFrame) -> np.ndarray:
+    """For each feature, the upper ends of its bins: the minimum, and then evenly spaced quantiles."""
+    shares = [0.0, *(number / BINS for number in range(2, BINS + 1))]
+    return np.array(training.approxQuantile(training.drop("label", "weight", "draw").columns, shares, EDGE_ERROR))
+
+
 @dataclass(frozen=True)
 class Booster:
     """How to boost; see ``learners.boosted_trees``. Its tables have a ``label``, a ``weight`` and then the features."""
@@ -77,8 +85,12 @@ class Booster:
         """The starting value, the trees up to the lowest validation loss, and whether that loss had levelled off."""
         start = math.log((mean + 1e-6) / (1 - mean + 1e-6)) if self.classify else mean
         grown, curve, patience = Trees(*np.empty((4, 0, 2**self.depth))), [], math.ceil(PATIENCE / self.rate)
+        edges = _bin_edges(training) if size > self.shape_rows else None
         while True:
-            block = self._leaf_values(training, start, grown, self._shapes(training, size, start, grown))
+            if edges is None:
+                block = self._leaf_values(training, start, grown, self._shapes(training, start, grown))
+            else:
+                block = self._summed_block(training, edges, start, grown)
             curve.extend(self._losses(validation, start, grown, block))
             grown = Trees(*map(np.vstack, zip(grown, block)))
             levelled = min(curve) >= (1 - self.tolerance) * min(curve[:-patience], default=math.inf)
@@ -98,7 +110,49 @@ class Booster:
         margin += self._steps(*sums)[leaf]
         return sums
 
-    def _shapes(self, training: DataFrame, size: int, start: float, grown: Trees) -> Trees:
+    def _block_size(self, done: int) -> int:
+        return min(math.ceil(BLOCK_LENGTH / self.rate), self.trees - done)
+
+    def _split_level(self, shape: np.ndarray, edges: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Enter a level's best splits in ``shape``, and return their cells and gains. ``below`` sums up to each bin."""
+        count, parts = below.shape[1], (below, below[..., -1:] - below, below[..., -1:])
+        left, right, whole = (sums**2 / (weights + LEAF_PENALTY) for sums, weights in parts)
+        gains = np.where(np.minimum(parts[0][1], parts[1][1]) >= self.min_leaf, left + right - whole, 0)
+        best, gain = gains.reshape(count, -1).argmax(axis=1), gains.max(axis=(1, 2))
+        shape[:3, count : 2 * count] = best // BINS, np.where(gain > 0, edges.take(best), np.inf), gain
+        return best, gain
+
+    def _summed_block(self, training: DataFrame, edges: np.ndarray, start: float, grown: Trees) -> Trees:
+        done = len(grown.values)
+        for _ in range(self._block_size(done)):
+            grown = Trees(*map(np.vstack, zip(grown, self._summed_tree(training, edges, start, grown))))
+        return Trees(*[part[done:] for part in grown])
+
+    def _summed_tree(self, training: DataFrame, edges: np.ndarray, start: float, grown: Trees) -> np.ndarray:
+        """The next tree, as one row of ``Trees``, from histograms that Spark sums over the whole table."""
+        used = uniform(f"{self.seed}/{len(grown.values)}", "draw") < self.sample
+        marked, shape = training.withColumn("used", used).drop("draw"), np.zeros((4, 2**self.depth))
+
+        def histograms(level: int, rows: np.ndarray) -> np.ndarray:
+            x, node = rows[:, 2:-1], np.ones(len(rows), int)
+            for _ in range(level):
+                node = 2 * node + (x[np.arange(len(x)), shape[0, node].astype(int)] > shape[1, node])
+            bins = np.minimum(np.column_stack(list(map(np.searchsorted, edges, x.T))), BINS - 1)
+            places = (bins + BINS * np.arange(len(edges)) + edges.size * (node[:, None] - 2**level)).ravel()
+            gradient, curvature = self._slopes(rows, start + grown.total(x))
+            figures = gradient * rows[:, -1], rows[:, 1] * rows[:, -1], gradient, curvature
+            sums = [np.bincount(places, values.repeat(len(edges)), 2**level * edges.size) for values in figures]
+            return np.reshape(sums, (4, 2**level, *edges.shape))
+
+        for level in range(self.depth):
+            below = sum_blocks(marked, partial(histograms, level), (4, 2**level, *edges.shape)).cumsum(axis=-1)
+            best, gain = self._split_level(shape, edges, below[:2])
+        whole = below[2:, :, 0, -1]
+        left = np.where(gain > 0, below[2:, np.arange(len(best)), best // BINS, best % BINS], whole)
+        shape[3] = self._steps(*np.stack([left, whole - left], axis=-1).reshape(2, -1))
+        return shape
+
+    def _shapes(self, training: DataFrame, start: float, grown: Trees) -> Trees:
         done = len(grown.values)
 
         def grow(sample: Arrays) -> Arrays:
@@ -108,15 +162,14 @@ class Booster:
             edges[:, 0] = x.min(axis=0)
             cells = np.column_stack(list(map(np.searchsorted, edges, x.T))) + BINS * np.arange(x.shape[1])
             margin = start + grown.total(x)
-            for _ in range(min(math.ceil(BLOCK_LENGTH / self.rate), self.trees - done)):
+            for _ in range(self._block_size(done)):
                 used = np.flatnonzero(rng.random(len(x)) < self.sample)
                 shape, leaf = self._shape(cells, edges, self._slopes(rows, margin)[0], rows[:, 1], used)
                 self._step(rows, margin, leaf)
                 shapes.append(shape)
             return {"place": np.arange(np.size(shapes)), "number": np.ravel(shapes)}
 
-        drawn = training.where(uniform(f"{self.seed}/{done}", "draw") * size < self.shape_rows)
-        found = map_groups(drawn, [], ["draw"], grow, "place int, number double").toArrow().sort_by("place")
+        found = map_groups(training, [], ["draw"], grow, "place int, number double").toArrow().sort_by("place")
         return Trees(*found["number"].to_numpy().reshape(-1, 4, 2**self.depth).swapaxes(0, 1))
 
     def _shape(
@@ -133,11 +186,7 @@ class Booster:
         shape, node = np.zeros((4, 2**self.depth)), np.zeros(len(cells), int)
         below = histograms(used, node, 1)
         for count in 2 ** np.arange(self.depth):
-            parts = below, below[..., -1:] - below, below[..., -1:]
-            left, right, whole = (sums**2 / (weights + LEAF_PENALTY) for sums, weights in parts)
-            gains = np.where(np.minimum(parts[0][1], parts[1][1]) >= self.min_leaf, left + right - whole, 0)
-            best, gain = gains.reshape(count, -1).argmax(axis=1), gains.max(axis=(1, 2))
-            shape[:3, count : 2 * count] = best // BINS, np.where(gain > 0, edges.take(best), np.inf), gain
+            best, gain = self._split_level(shape, edges, below)
             goes_right = (cells[np.arange(len(cells)), (best // BINS)[node]] > best[node]) & (gain > 0)[node]
             if 2 * count < 2**self.depth:
                 # Only the smaller child of each node is counted; the other is what is left of their parent.

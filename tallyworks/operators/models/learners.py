@@ -63,8 +63,8 @@ def boosted_trees(
 ) -> Estimator:
     """Gradient boosting, until ``2 / rate`` more trees lower the validation loss by less than a share of ``tolerance``.
 
-    Leaf values and losses come from all rows. The splits of each block of trees are chosen on a new draw of about
-    ``shape_rows`` rows, of which each tree sees a ``sample`` share.
+    Each tree's splits are chosen on a ``sample`` share of the whole table; leaf values and losses come from all rows.
+    A table of up to ``shape_rows`` rows is searched by one task, and a larger one by a pass for each level of a tree.
     """
     if min(trees, depth) < 1 or rate <= 0:
         raise ValueError("boosting needs at least one tree of one level, and a positive rate")

@@ -236,17 +236,24 @@ def test_a_fit_reports_whether_it_reached_its_ceiling(spark):
     assert free.progress.converged and 2 <= free.progress.steps < 100
 
 
-def test_boosting_recovers_an_interaction_with_splits_from_a_sample_and_leaves_from_all_rows(spark):
+def test_boosting_recovers_an_interaction_from_more_rows_than_one_task_takes(spark):
     df = spark.range(30_000).selectExpr(
         "id", "id % 10 AS a", "id div 10 % 2 AS b", "if(a > 6 AND b = 1, 0.8D, 0.1D) AS truth",
         "pmod(hash(id), 1000) < 1000 * truth AS y",
     )
     learner = learners.boosted_trees("classify", depth=2, rate=0.3, shape_rows=400)
     scored = frame(train(df, ["id"], "y", Recipe(["a", "b"]), learner).predict(df.limit(20)))
-    # Leaf values from the four hundred rows alone would be off by about 0.06 on average.
+    # Leaf values from four hundred rows alone would be off by about 0.06 on average.
     assert (scored.prediction - scored.truth).abs().mean() < 0.02
 
 
+def test_boosting_gives_a_rare_pattern_a_leaf_of_its_own(spark):
+    df = spark.range(400_000).selectExpr("id", "int(id % 10000 = 0) AS rare", "100D * rare AS y")
+    learner = learners.boosted_trees("regress", trees=2, depth=2, rate=1.0, sample=0.9)
+    scored = frame(train(df, ["id"], "y", Recipe(["rare"]), learner).predict(df.where("id < 2")))
+    assert dict(zip(scored.rare, scored.prediction)) == pytest.approx({0: 0, 1: 100}, abs=0.5)
+
+
 def test_the_gap_statistic_of_two_tight_groups_by_hand(spark):
     df = spark.range(4_000).selectExpr("id", "double(id % 2 * 10 + id div 2 % 2 * 2) AS x")
     found = kmeans_select(df, "id", ["x"], [2], restarts=1).first()
