@@ -7,10 +7,10 @@ space in place of any punctuation. Licences go by their SPDX identifiers where a
 from dataclasses import dataclass
 
 # Every sentence of a notice holds one of these. Sentences without any are ordinary prose and are not looked up.
+# A space in a term stands for any run of white space and punctuation.
 LEGAL_TERMS = (
     "licen", "copyright", "©", "right", "permission", "redistribut", "warrant", "as is", "liable", "free software",
-    "public domain", "advertising", "proprietary", "creative commons", "gpl", "cc0", "cc by", "cc-by", "apache",
-    "under",
+    "public domain", "advertising", "proprietary", "creative commons", "gpl", "cc0", "cc by", "apache", "under",
 )
 
 _GRANT = r"(?:licensed|released|distributed|published|available|provided|covered|governed|subject|modify it)"

@@ -21,9 +21,10 @@ UNKNOWN = "_"
 # Notices wrap their lines, so a sentence ends at a stop or a blank line, but not at a list number or after "v."
 _SENTENCE_END = r"[.!?\n](?:(?<=\n)[ \t\r]*+\n|(?<=[.!?])(?<!\b[vV]\.|\n[ \t*#/]{0,8}[1-9]\.)\s)"
 _NEGATED = r"\b(?:not|never|no longer|[a-z]+n t) (?:[a-z]+ ){0,2}?(?:licensed|released|distributed|available|covered)\b"
+_SEPARATOR = r"[^a-z0-9]+"
 _REWRITES = (
     (r"©", " copyright "),
-    (r"[^a-z0-9]+", " "),
+    (_SEPARATOR, " "),
     (r"licenc", "licens"),
     (r"(?:\b|(?<=gpl))(?:version|ver|v) ?(?=[0-9])|(?<=gpl)(?=[0-9])", " "),
     (r" {2,}", " "),
@@ -39,8 +40,14 @@ def normalise_sentence(sentence: Column) -> Column:
     return F.trim(normalised)
 
 
+def _mentions(lowered: Column, term: str) -> Column:
+    """Whether a text holds the term, with anything between its words that normalising would turn into a space."""
+    words = term.split()
+    return lowered.rlike(_SEPARATOR.join(map(re.escape, words))) if len(words) > 1 else lowered.contains(term)
+
+
 def _mentions_any(text: Column, terms: Sequence[str]) -> Column:
-    return let(F.lower(text), lambda lowered: any_of(lowered.contains(term) for term in terms))
+    return let(F.lower(text), lambda lowered: any_of(_mentions(lowered, term) for term in terms))
 
 
 def _identifiers(normalised: Column, sentences: Mapping[str, str]) -> Column:

@@ -56,6 +56,18 @@ def test_notices_are_recognised_inside_prose(table):
     assert dict(zip(NOTICES, (",".join(licences) for _, licences in found))) == NOTICES
 
 
+def test_any_separator_may_stand_inside_the_only_legal_term(table):
+    notices = {
+        "This work is dedicated to the public{}domain.": "Public-Domain",
+        "CC{}BY-NC 4.0": "CC-BY-NC-4.0",
+        "Creative{}Commons Attribution-ShareAlike": "CC-BY-SA",
+    }
+    # The broken notices are made up for the test.
+    separators = [" ", "-", "\n", "\r\n", "\n * ", "\n# ", "  ", "\t", "\N{NO-BREAK SPACE}", "\N{NON-BREAKING HYPHEN}"]
+    cases = {notice.format(separator): licence for notice, licence in notices.items() for separator in separators}
+    assert dict(rows(scan_licences(table("text string", zip(cases))).select("text", "licence"))) == cases
+
+
 def test_the_strictest_of_several_licences_leads(table):
     text = f"Released under the MIT License. {prose(1, 60_000)} Figures are licensed under CC BY-NC 4.0. " * 2
     found = scan_licences(table(TEXTS, [(1, text)])).first()
