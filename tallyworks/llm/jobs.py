@@ -1,10 +1,14 @@
 """Each corpus operator applied to the stored tables of a folder, with a report of one row per document or match."""
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.alignment import Pieces, align_tokenizers, count_links, describe_groups, score_links
+from tallyworks.llm.byte_pairs import BytePairs, decode_tokens, encode_texts
+from tallyworks.llm.collocations import count_phrases, mine_collocations
 from tallyworks.llm.credentials import PATTERN_KINDS, find_secrets
 from tallyworks.llm.decontamination import find_contamination
 from tallyworks.llm.language import fit_language_identifier, identify_languages
@@ -17,9 +21,12 @@ from tallyworks.llm.search import quantise, top_inner_products
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.spans import describe
 from tallyworks.llm.substrings import remove_repeated_passages
+from tallyworks.plans.lineage import materialize
 
 # Dealt in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+BYTE_PAIR_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
@@ -36,6 +43,13 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def _tokenizer_path(name: str, folder: str | None) -> str:
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("name the folder of the tokenizer files, as tokenizer_dir or in TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """Counts and a digest of the spans that fixed patterns find, which runs can be compared by, and all spans."""
     counts = [F.expr(f"size(filter(spans, span -> span.kind = '{kind}'))").cast("bigint") for kind in base_kinds]
@@ -114,6 +128,49 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(find_personal_data(docs, fit_span_classifier(docs)), BASE_KINDS)
 
 
+def document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, byte_pair_file: str = BYTE_PAIR_FILE
+) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of their ids and of the text that they decode to."""
+    vocabulary = BytePairs.load(_tokenizer_path(byte_pair_file, tokenizer_dir))
+    return decode_tokens(encode_texts(_texts(spark, data_dir), vocabulary), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(CAST(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def token_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    byte_pair_file: str = BYTE_PAIR_FILE,
+    piece_file: str = PIECE_FILE,
+) -> DataFrame:
+    """How two tokenizers' tokens of every document group together, and how usual its links are in the corpus."""
+    first = BytePairs.load(_tokenizer_path(byte_pair_file, tokenizer_dir))
+    second = Pieces(_tokenizer_path(piece_file, tokenizer_dir))
+    aligned = align_tokenizers(_texts(spark, data_dir), first, second).withColumn("groups", describe_groups())
+    summary = materialize(aligned.selectExpr(
+        "doc_id",
+        "bigint(size(a_ids)) AS n_a",
+        "bigint(size(b_ids)) AS n_b",
+        "bigint(coalesce(try_element_at(a_groups, -1) + 1, 0)) AS n_groups",
+        "bigint(size(links)) AS n_links",
+        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+        "links",
+    ))
+    scored = score_links(summary, count_links(summary))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, min_count: int = 30, top: int = 2_000) -> DataFrame:
+    """Each language's phrases of two to four words that hold together best, without those inside a longer one."""
+    counts = count_phrases(read_table(spark, data_dir, "documents", "text", "lang"), "lang", min_count)
+    return mine_collocations(counts, top).withColumnRenamed("group", "lang")
+
+
 JOBS = (
     document_languages,
     benchmark_contamination,
@@ -125,4 +182,7 @@ JOBS = (
     document_quality,
     embedding_matches,
     document_personal_data,
+    document_tokens,
+    token_alignment,
+    phrase_collocations,
 )

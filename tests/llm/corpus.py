@@ -1,12 +1,14 @@
 """Small corpora for the tests. All prose, names, numbers and credentials in these tests are made up for them."""
 
 import hashlib
+import os
 import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,6 +57,22 @@ def sample_rows(name: str, *columns: str) -> list[tuple]:
     return list(zip(*table.to_pydict().values()))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in ``TOKENIZER_DIR``. Without that variable, the test that asks is skipped."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of the tokenizer files")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def jumble(seed: int, parts: int) -> str:
+    """Fragments that tokenizers treat specially, in random order."""
+    fragments = [
+        *"   \t\n\r\x0b\x1c\x85\xa0\u2003\u3000\x00", *"''''stmdS", "re", "ve", "ll", "the", "ing", "tion", "aaa",
+        "...", "--", "12", "٣", "½", "é", "e\u0301", "語", "😀", "\u088f", "<|endoftext|>", "<|end", "<s>", "<0x41>",
+    ]
+    return "".join(random.Random(seed).choices(fragments, k=parts))
+
+
 def sha256(text: str) -> str:
     """The digest that the reports use."""
     return hashlib.sha256(text.encode()).hexdigest()
