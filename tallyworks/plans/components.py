@@ -31,6 +31,22 @@ def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[label]
 
 
+def spanning_edges(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Connect what a matrix of links connects: by each node's first link, then by those still between two groups."""
+    rows = np.flatnonzero(linked.any(axis=1))
+    if not len(rows):
+        return left[:0], left[:0]
+    columns = np.flatnonzero(linked.any(axis=0))
+    linked = linked[rows][:, columns]
+    left = left[rows]
+    right = right[columns]
+    first_links = np.append(left, right), np.append(right[linked.argmax(axis=1)], left[linked.argmax(axis=0)])
+    nodes, roots = smallest_connected(*first_links)
+    left_root, right_root = (roots[np.searchsorted(nodes, side)] for side in (left, right))
+    row, column = np.nonzero(linked & (left_root[:, None] != right_root))
+    return smallest_connected(np.append(nodes, left[row]), np.append(roots, right[column]))
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 

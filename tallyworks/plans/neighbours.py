@@ -7,7 +7,7 @@ and the triangle inequality allow a donor within that distance.
 
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,9 @@ SAMPLE_PER_CELL = 32
 PIVOT_STEPS = 3
 DISTANCES_PER_BLOCK = 2_000_000
 
+# Given some rows, and indices into them with a cell for each, says which of those visits are wanted.
+CellFilter = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
+
 
 def point_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix."""
@@ -151,7 +154,14 @@ def _search_broadcast(queries: DataFrame, donors: DataFrame, k: int, schema: str
     return widen(queries, "id").mapInArrow(search, schema)
 
 
-def _in_cells(df: DataFrame, cells: PivotCells) -> DataFrame:
+def sampled_cells(points: DataFrame, size: int, width: int, cell_rows: int) -> PivotCells:
+    """Cells of about ``cell_rows`` among ``size`` points, from a bounded sample. They decide no result."""
+    sampled = max(2 * SAMPLE_PER_CELL, min(SAMPLE_PER_CELL * size / cell_rows, MAX_FETCHED_NUMBERS // width))
+    sample = points.where(uniform("cells", "id") < sampled / size).select("point").toArrow()
+    return PivotCells.fit(point_matrix(sample["point"]).astype(float))
+
+
+def in_cells(df: DataFrame, cells: PivotCells, only: CellFilter | None = None) -> DataFrame:
     """Repeat each row for every ``cell`` within ``reach`` of its ``point``, with its distance ``from_pivot``."""
     shared = df.sparkSession.sparkContext.broadcast(tuple(cells))
 
@@ -161,6 +171,9 @@ def _in_cells(df: DataFrame, cells: PivotCells) -> DataFrame:
         rows = max(1, DISTANCES_PER_BLOCK // tree.pivot.size)
         for piece in (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows)):
             index, cell, from_pivot = tree.within(point_matrix(piece["point"]), piece["reach"].to_numpy())
+            if only:
+                wanted = only(piece, index, cell)
+                index, cell, from_pivot = index[wanted], cell[wanted], from_pivot[wanted]
             placed = piece.take(index).append_column("cell", pa.array(cell))
             yield placed.append_column("from_pivot", pa.array(from_pivot, pa.float64()))
 
@@ -176,8 +189,8 @@ def _search_cells(
         ours, theirs = tile(*sides, "cell", "id", 4 * cell_rows)
         return map_cogroups(ours, theirs, ["cell", *TILE], lambda left, right: _search(left, right, k), schema)
 
-    placed_donors = materialize(_in_cells(donors.withColumn("reach", F.lit(0.0)), cells))
-    at_home = materialize(_in_cells(queries.withColumn("reach", F.lit(0.0)), cells))
+    placed_donors = materialize(in_cells(donors.withColumn("reach", F.lit(0.0)), cells))
+    at_home = materialize(in_cells(queries.withColumn("reach", F.lit(0.0)), cells))
     nearby = materialize(_ranked(search(at_home), k))
     # One row for each cell, and there are fewer cells than sampled points.
     radii = placed_donors.groupBy("cell").agg(F.max("from_pivot")).toArrow()
@@ -185,7 +198,7 @@ def _search_cells(
 
     reach = F.coalesce(F.col("distance") * (1 + ROUNDING) + 2 * 10.0**-TIE_DECIMALS, F.lit(math.inf))
     bounded = at_home.join(nearby.where(F.col("position") == k), "id", "left")
-    away = _in_cells(bounded.select("id", "point", F.col("cell").alias("home"), reach.alias("reach")), cells)
+    away = in_cells(bounded.select("id", "point", F.col("cell").alias("home"), reach.alias("reach")), cells)
     # A query may visit many cells. Its copies are made once to be counted and again to be sent, and never stored.
     return nearby.drop("position").union(search(away.where("cell != home")))
 
@@ -206,14 +219,10 @@ def nearest(
     size, width = donors.agg(F.count("*"), F.coalesce(F.max(F.size("point")), F.lit(1))).first()
     # In many dimensions a query reaches most cells, so it pays to have fewer and larger ones.
     cell_rows = cell_rows or (2_048 if width <= 8 else 32_768)
-    fetchable = MAX_FETCHED_NUMBERS // width
 
     queries = queries.select("id", "point")
-    if size <= min(BROADCAST_CELLS * cell_rows, fetchable):
+    if size <= min(BROADCAST_CELLS * cell_rows, MAX_FETCHED_NUMBERS // width):
         pairs = _search_broadcast(queries, donors, wanted, schema)
     else:
-        sampled = max(2 * SAMPLE_PER_CELL, min(SAMPLE_PER_CELL * size / cell_rows, fetchable))
-        sample = donors.where(uniform("cells", "id") < sampled / size).toArrow()
-        cells = PivotCells.fit(point_matrix(sample["point"]).astype(float))
-        pairs = _search_cells(queries, donors, wanted, schema, cells, cell_rows)
+        pairs = _search_cells(queries, donors, wanted, schema, sampled_cells(donors, size, width, cell_rows), cell_rows)
     return _ranked(pairs.where("id != neighbour_id") if exclude_self else pairs, k)

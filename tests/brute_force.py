@@ -103,3 +103,93 @@ def best_within_squares(points: np.ndarray, k: int, starts: int = 8) -> float:
             labels = nearest_means(points, labels)
         found.append(within_squares(points, labels))
     return min(found)
+
+
+def dbscan(points: np.ndarray, eps: float, min_points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each point is core, and the first core point of its cluster, or NaN."""
+    close = np.sqrt(squared_distances(points, points)).round(9) <= eps
+    core = close.sum(axis=1) >= min_points
+    labels = np.where(core, np.arange(len(points)), np.inf)
+    while not np.array_equal(lowered := np.where(close & core, labels, np.inf).min(axis=1), labels):
+        labels = lowered
+    return core, np.where(np.isinf(labels), np.nan, labels)
+
+
+def local_quadratic(x: np.ndarray, y: np.ndarray, neighbours: int) -> tuple[np.ndarray, float, np.ndarray]:
+    """The tricube fit at every x, the residual standard deviation, and the standard errors."""
+    hat = np.full((len(x), len(x)), np.nan)
+    for row, at in enumerate(x):
+        h = np.sort(abs(x - at))[neighbours - 1] if neighbours else 0
+        if len(set(x[abs(x - at) < h])) >= 3:
+            root = np.maximum(1 - abs((x - at) / h) ** 3, 0) ** 1.5
+            hat[row] = np.linalg.pinv(np.vander((x - at) / h, 3) * root[:, None])[-1] * root
+    fitted, squares = hat @ y, (hat**2).sum(axis=1)
+    freedom = np.nansum(1 + squares - 2 * np.diag(hat))
+    sigma = np.sqrt(np.nansum((y - fitted) ** 2) / freedom) if freedom >= 1 else np.nan
+    return fitted, sigma, sigma * np.sqrt(squares)
+
+
+def _full_tree(x: np.ndarray, y: np.ndarray, depth: int, min_split: int, min_leaf: int) -> tuple:
+    def error(values: np.ndarray) -> float:
+        return ((values - values.mean()) ** 2).sum()
+
+    lowest, test = error(y), None
+    for feature in range(x.shape[1] if depth and len(y) >= min_split else 0):
+        values = np.unique(x[:, feature])
+        for threshold in (values[:-1] + values[1:]) / 2:
+            right = x[:, feature] > threshold
+            if min_leaf <= right.sum() <= len(y) - min_leaf and error(y[right]) + error(y[~right]) < lowest * (1 - 1e-13):
+                lowest, test = error(y[right]) + error(y[~right]), (feature, threshold)
+    sides = [x[:, test[0]] <= test[1], x[:, test[0]] > test[1]] if test else []
+    return y.mean(), error(y), test, [_full_tree(x[side], y[side], depth - 1, min_split, min_leaf) for side in sides]
+
+
+def _pruned(tree: tuple, price: float, x: np.ndarray) -> tuple[float, int, np.ndarray]:
+    mean, error, test, children = tree
+    if children:
+        errors, leaves, predictions = zip(*[_pruned(child, price, x) for child in children])
+        if sum(errors) + price * sum(leaves) < error + price:
+            return sum(errors), sum(leaves), np.where(x[:, test[0]] <= test[1], *predictions)
+    return error, 1, np.full(len(x), mean)
+
+
+def pruning_path(x: np.ndarray, y: np.ndarray, folds: np.ndarray, cps, *limits: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """The table of a cost-complexity path, and the chosen tree's predictions."""
+    whole, held_out = _full_tree(x, y, *limits), np.zeros((len(cps), len(y)))
+    for test in (folds == fold for fold in set(folds)):
+        tree = _full_tree(x[~test], y[~test], *limits)
+        held_out[:, test] = [(_pruned(tree, cp * tree[1], x[test])[2] - y[test]) ** 2 for cp in cps]
+    errors, leaves, predictions = zip(*[_pruned(whole, cp * whole[1], x) for cp in cps])
+    mse, se = held_out.mean(axis=1), held_out.std(axis=1, ddof=1) / np.sqrt(len(y))
+    steps, chosen = np.arange(len(cps)), np.argmax(mse <= mse.min() + se[mse.argmin()])
+    figures = {"leaves": leaves, "rel_error": np.divide(errors, whole[1]), "cv_mse": mse, "cv_se": se}
+    return pd.DataFrame({"step": steps + 1, "cp": cps, **figures, "chosen": steps == chosen}), predictions[chosen]
+
+
+def modularity(weights: np.ndarray, labels: np.ndarray) -> float:
+    strength = weights.sum(axis=1)
+    return ((weights - np.outer(strength, strength) / strength.sum()) * (labels[:, None] == labels)).sum() / strength.sum()
+
+
+def merged_greedily(weights: np.ndarray) -> np.ndarray:
+    """Labels from merging, again and again, the two groups that raise the modularity most."""
+    strength, labels = weights.sum(axis=1), np.arange(len(weights))
+    gains = weights - np.outer(strength, strength) / strength.sum()
+    np.fill_diagonal(gains, -np.inf)
+    while gains.max() > 0:
+        a, b = np.unravel_index(gains.argmax(), gains.shape)
+        gains[a] = gains[:, a] = gains[a] + gains[b]
+        gains[b] = gains[:, b] = -np.inf
+        labels[labels == b] = a
+    return labels
+
+
+def least_medoid_total(distances: np.ndarray, k: int) -> float:
+    """The total distance that PAM reaches when it may try every row in every place."""
+    medoids, totals = [], [np.inf]
+    while len(totals) < 2 * k or totals[-1] < totals[-k - 1]:
+        medoids = medoids[1:] if len(medoids) == k else medoids
+        options = np.minimum(distances, distances[medoids].min(axis=0, initial=np.inf)).sum(axis=1)
+        medoids.append(options.argmin())
+        totals.append(options.min())
+    return totals[-1]

@@ -150,3 +150,13 @@ def test_posterior_odds_are_the_ratio_of_two_weighted_normal_densities(run):
     assert np.allclose(scored.p_fraud, (1 + np.tanh(scored.expected / 2)) / 2)
     assert (scored.predicted == (scored.expected > 0)).all()
     assert run.output("priors", "class").prior[1] == pytest.approx(len(classes[1]) / len(within))
+
+
+@runs(detection.card_density_clusters, on=(MADE_UP, SAMPLE))
+def test_density_clusters_on_all_features_match_the_definition(run):
+    payments = run.sql(PAYMENTS)
+    core, first = brute_force.dbscan(payments[V].to_numpy(), 3.5, 5)
+    cluster = [-1 if np.isnan(index) else payments.txn_id[int(index)] for index in first]
+    fraud = payments.is_fraud.groupby(cluster)
+    figures = {"core": core, "cluster": cluster, "members": fraud.transform("size"), "fraud_share": fraud.transform("mean")}
+    assert_same_rows(run.table, payments[["txn_id"]].assign(**figures))
