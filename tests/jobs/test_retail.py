@@ -4,8 +4,9 @@ import pytest
 
 from tallyworks.functions.stemming import stem_word
 from tallyworks.jobs.retail import customers, products, recommendations, sales
+from tallyworks.plans.components import smallest_connected
 from tests import brute_force
-from tests.support import assert_same_rows, runs
+from tests.support import MADE_UP, SAMPLE, assert_same_rows, runs
 
 PAID = "SELECT *, quantity * unit_price AS value FROM invoice_lines WHERE quantity > 0 AND unit_price > 0"
 
@@ -150,3 +151,23 @@ def test_basket_report_is_sorted_and_formatted(run):
     assert run.output("lines_by_hour").lines.sum() == run.output(
         "lines_by_weekday"
     ).lines.sum() == run.rows().lines.sum()
+
+
+@runs(customers.customer_graph_segments, on=(MADE_UP, SAMPLE))
+def test_graph_segments_are_connected_and_of_high_modularity(run):
+    found = run.rows("customer_id")
+    lines = run.sql("FROM invoice_lines WHERE quantity > 0 AND customer_id IS NOT NULL")
+    mixes = lines.pivot_table("quantity", "customer_id", "stock_code", "sum", fill_value=0).to_numpy(float)
+    mixes /= np.linalg.norm(mixes, axis=1, keepdims=True)
+    cosines = (mixes @ mixes.T).round(9) - np.eye(len(mixes))
+    weights, segments = cosines * (cosines >= 0.7), found.segment.to_numpy()
+    assert list(found.strength) == pytest.approx(weights.sum(axis=1))
+    assert list(found.modularity.unique()) == pytest.approx([brute_force.modularity(weights, segments)])
+    _, first = smallest_connected(*np.nonzero((weights + np.eye(len(weights))) * (segments[:, None] == segments)))
+    assert list(segments) == list(found.customer_id[first])
+    assert list(found.members) == list(found.groupby("segment").segment.transform("size"))
+    linked = weights[np.ix_(found.strength > 0, found.strength > 0)]
+    assert found.modularity[0] > brute_force.modularity(linked, brute_force.merged_greedily(linked)) - 0.01
+    links = run.output("links")
+    assert links.weight @ links.pairs == pytest.approx(weights.sum() / 2)
+    assert list(links.segment_b) == list(found.set_index("customer_id").segment[links.b])
