@@ -1,4 +1,4 @@
-"""Explaining a churn model. Every job takes any model that adds a ``prediction``, and defaults to a fixed scorecard."""
+"""Explaining churn models. A job's ``model`` is anything that adds a ``prediction``, by default a fixed scorecard."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import linear_sql
 from tallyworks.functions.numeric import expit
 from tallyworks.jobs import job
-from tallyworks.jobs.churn.inputs import MONTHLY, accounts, labelled_accounts
+from tallyworks.jobs.churn.inputs import MONTHLY, accounts, labelled_accounts, predictors
+from tallyworks.jobs.churn.models import NUMBERS_FILLED
+from tallyworks.operators.features.encodings import OneHot
+from tallyworks.operators.features.recipe import Recipe
 from tallyworks.operators.models.explanations import (
     Model,
     attribute_predictions,
@@ -17,8 +20,14 @@ from tallyworks.operators.models.explanations import (
     permutation_importance,
     what_if,
 )
+from tallyworks.operators.models.learners import boosted_trees
 from tallyworks.operators.models.metrics import SMALLEST_PROBABILITY
+from tallyworks.operators.models.sampling import split_labelled
+from tallyworks.operators.models.shapley import TreeExplainer, linear_shapley
+from tallyworks.operators.models.training import train
 from tallyworks.plans.bounded import distinct_values
+from tallyworks.plans.lineage import materialize
+from tallyworks.plans.parallel import widen
 from tallyworks.sources.outputs import Outputs
 
 # The scorecard's points on the log-odds scale, by term.
@@ -97,3 +106,39 @@ def churn_local_surrogate(
 ) -> DataFrame:
     """For every account, which features support and which contradict its predicted outcome, strongest first."""
     return local_surrogate(accounts(spark, data_dir), "account_id", model, features, samples)
+
+
+@job
+def churn_tree_shapley(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = 50, depth: int = 5, seed: int = 0
+) -> DataFrame:
+    """Train boosted trees for churn, and split every account's log-odds into the exact Shapley values of its features.
+
+    Writes the ``model`` with its nodes, the ``contributions`` by its reloaded copy, and their ``mean_sizes`` in the
+    training and the test accounts.
+    """
+    out, churned = Outputs(spark, "churn_tree_shapley", out_dir), F.col("churned")
+    shares = {"train": 0.6, "test": 0.4}
+    rows = materialize(split_labelled(accounts(spark, data_dir), "account_id", churned, shares, seed))
+    training, features = rows.where("split = 'train'"), predictors(rows)
+    recipe = Recipe(features, [*NUMBERS_FILLED, OneHot(drop_first=False, min_share=0.005)])
+    learner = boosted_trees("classify", trees, depth, min_leaf=20, seed=seed, tolerance=0)
+    predictor = train(training, ["account_id"], churned, recipe, learner, validation=F.lit(False))
+    TreeExplainer.of(predictor, training).save(spark, out.path("model"))
+
+    explainer = TreeExplainer.load(spark, out.path("model"))
+    explained = explainer.explain(widen(rows, "account_id"), ["account_id", "split"], features)
+    values = out.table("contributions", explained.select("account_id", "feature", "split", "margin", "baseline", "shapley"))
+    sizes = values.where("split != 'score'").groupBy("split", "feature")
+    out.tables(mean_sizes=sizes.agg(F.avg(F.abs("shapley")).alias("mean_absolute_shapley")))
+    return values
+
+
+@job
+def churn_scorecard_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every account's log-odds under the fixed scorecard into the exact Shapley values of its features."""
+    effects = {
+        "contract" if term == MONTHLY else term: linear_sql([term], [points]) for term, points in SCORECARD_POINTS.items()
+    }
+    explained = linear_shapley(accounts(spark, data_dir), ["account_id"], effects, SCORECARD_INTERCEPT)
+    return explained.select("account_id", "feature", "margin", "baseline", "shapley")

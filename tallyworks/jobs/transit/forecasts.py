@@ -141,7 +141,7 @@ def forecast_boosted_arima(spark: SparkSession, data_dir: str, trees: int = MAX_
     return fitted.join(corrected, [*RIDES.keys, RIDES.date]).drop("rides")
 
 
-def _ensemble(frame: DataFrame, trees: int) -> DataFrame:
+def _ensemble(frame: DataFrame, trees: int, forest_trees: int) -> DataFrame:
     """Two models of each station alone, and two that correct a station's own base with trees shared by all."""
     per_station = Several({
         "arima": WEEKLY_ARIMA,
@@ -151,7 +151,7 @@ def _ensemble(frame: DataFrame, trees: int) -> DataFrame:
     })
     fitted = materialize(forecast(frame, RIDES, per_station, min_history=180, with_history=True))
     learners = {
-        "forest": random_forest("regress", trees=20, depth=7, mtry=3, min_leaf=5),
+        "forest": random_forest("regress", forest_trees, depth=7, mtry=3, min_leaf=5),
         "boosted": boosted_trees("regress", trees, rate=0.2),
     }
 
@@ -164,15 +164,15 @@ def _ensemble(frame: DataFrame, trees: int) -> DataFrame:
 
 @job
 def forecast_model_ensemble(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = MAX_TREES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trees: int = MAX_TREES, forest_trees: int = 50
 ) -> DataFrame:
     """Four forecasters and three blends of them on each station's last twelve weeks.
 
     Writes their ``holdout_accuracy``, and their ``forecasts`` of the next twelve weeks from the whole series.
     """
-    series = station_series(spark, data_dir)
+    series = materialize(station_series(spark, data_dir))
     frames = hold_out(series, RIDES, HORIZON), extend(series, RIDES, HORIZON)
-    holdout, ahead = map_concurrently(spark, lambda frame: materialize(_ensemble(frame, trees)), frames)
+    holdout, ahead = map_concurrently(spark, lambda frame: materialize(_ensemble(frame, trees, forest_trees)), frames)
     accuracy = forecast_accuracy(holdout, RIDES.keys, [*BLEND_WEIGHTS, "blend_mean", "blend_median", "blend_weighted"])
     Outputs(spark, "forecast_model_ensemble", out_dir).tables(holdout_accuracy=accuracy, forecasts=ahead)
     return holdout

@@ -1,18 +1,7 @@
-"""Gradient boosting in blocks of trees, with splits, leaves and losses taken from all rows.
-
-For every level of a tree, each task sums gradient histograms over its rows, and their total decides the splits. After
-a block, all validation rows are scored after each tree, and the curve of their loss says whether to go on.
-
-A table small enough for one task is spared the pass for each level: that task finds the shapes of a whole block on
-all its rows. Every task then takes the block's Newton steps on its own rows, and Spark pools them into leaf values.
-"""
+"""Boosted trees as MLlib estimators and models. ``growing`` has the algorithm."""
 
 import json
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,202 +10,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param import Param, Params, shared
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.draws import random_key, uniform
+from tallyworks.functions.draws import random_key
 from tallyworks.functions.numeric import expit
-from tallyworks.functions.stats import weighted_mean
-from tallyworks.plans.groups import Arrays, map_groups
-from tallyworks.plans.moments import sum_blocks
+from tallyworks.operators.models.growing import Booster, Ensemble, Trees, boost
 from tallyworks.plans.neighbours import point_matrix
 
-BINS = 64
-# How far a bin's edge may lie from its quantile, as a share of the rows.
-EDGE_ERROR = 0.001
-LEAF_PENALTY = 1.0
-# In trees times the rate, so that slow and fast learners are treated alike: a block, and the wait for an improvement.
-BLOCK_LENGTH, PATIENCE = 5.0, 2.0
-
-
-class Trees(NamedTuple):
-    """A row for each tree of one depth. Node ``i`` leads to ``2 i``, or to ``2 i + 1`` above its threshold."""
-
-    features: np.ndarray
-    thresholds: np.ndarray
-    gains: np.ndarray
-    values: np.ndarray
-
-    def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree, the leaf of every row."""
-        columns, rows, width = np.ascontiguousarray(x.T), np.arange(len(x)), self.values.shape[1]
-        for features, thresholds in zip(self.features.astype(int), self.thresholds):
-            node, starts = 2 + (columns[features[1]] > thresholds[1]), features * len(x)
-            for _ in range(width.bit_length() - 2):
-                node = 2 * node + (columns.take(starts.take(node) + rows) > thresholds.take(node))
-            yield node - width
-
-    def total(self, x: np.ndarray) -> np.ndarray:
-        """The sum of all trees for every row."""
-        return sum(map(np.take, self.values, self.leaves(x)), np.zeros(len(x)))
-
-
-def _bin_edges(training: DataFrame) -> np.ndarray:
-    """For each feature, the upper ends of its bins: the minimum, and then evenly spaced quantiles."""
-    shares = [0.0, *(number / BINS for number in range(2, BINS + 1))]
-    return np.array(training.approxQuantile(training.drop("label", "weight", "draw").columns, shares, EDGE_ERROR))
-
-
-@dataclass(frozen=True)
-class Booster:
-    """How to boost; see ``learners.boosted_trees``. Its tables have a ``label``, a ``weight`` and then the features."""
-
-    classify: bool
-    trees: int
-    depth: int
-    rate: float
-    sample: float
-    min_leaf: int
-    tolerance: float
-    shape_rows: int
-    seed: int
-
-    def run(self, training: DataFrame, validation: DataFrame, size: int, mean: float) -> tuple[float, Trees, bool]:
-        """The starting value, the trees up to the lowest validation loss, and whether that loss had levelled off."""
-        start = math.log((mean + 1e-6) / (1 - mean + 1e-6)) if self.classify else mean
-        grown, curve, patience = Trees(*np.empty((4, 0, 2**self.depth))), [], math.ceil(PATIENCE / self.rate)
-        edges = _bin_edges(training) if size > self.shape_rows else None
-        while True:
-            if edges is None:
-                block = self._leaf_values(training, start, grown, self._shapes(training, start, grown))
-            else:
-                block = self._summed_block(training, edges, start, grown)
-            curve.extend(self._losses(validation, start, grown, block))
-            grown = Trees(*map(np.vstack, zip(grown, block)))
-            levelled = min(curve) >= (1 - self.tolerance) * min(curve[:-patience], default=math.inf)
-            if levelled or len(curve) >= self.trees:
-                return start, Trees(*[part[: np.argmin(curve) + 1] for part in grown]), bool(levelled)
-
-    def _slopes(self, rows: np.ndarray, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        predicted = (1 + np.tanh(margin / 2)) / 2 if self.classify else margin
-        return rows[:, 1] * (rows[:, 0] - predicted), rows[:, 1] * (predicted * (1 - predicted) if self.classify else 1)
-
-    def _steps(self, gradients: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        return self.rate * gradients / (curvatures + LEAF_PENALTY)
-
-    def _step(self, rows: np.ndarray, margin: np.ndarray, leaf: np.ndarray) -> list[np.ndarray]:
-        """Move the margins by one tree's Newton step, and return each leaf's sums of gradients and curvatures."""
-        sums = [np.bincount(leaf, values, 2**self.depth) for values in self._slopes(rows, margin)]
-        margin += self._steps(*sums)[leaf]
-        return sums
-
-    def _block_size(self, done: int) -> int:
-        return min(math.ceil(BLOCK_LENGTH / self.rate), self.trees - done)
-
-    def _split_level(self, shape: np.ndarray, edges: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Enter a level's best splits in ``shape``, and return their cells and gains. ``below`` sums up to each bin."""
-        count, parts = below.shape[1], (below, below[..., -1:] - below, below[..., -1:])
-        left, right, whole = (sums**2 / (weights + LEAF_PENALTY) for sums, weights in parts)
-        gains = np.where(np.minimum(parts[0][1], parts[1][1]) >= self.min_leaf, left + right - whole, 0)
-        best, gain = gains.reshape(count, -1).argmax(axis=1), gains.max(axis=(1, 2))
-        shape[:3, count : 2 * count] = best // BINS, np.where(gain > 0, edges.take(best), np.inf), gain
-        return best, gain
-
-    def _summed_block(self, training: DataFrame, edges: np.ndarray, start: float, grown: Trees) -> Trees:
-        done = len(grown.values)
-        for _ in range(self._block_size(done)):
-            grown = Trees(*map(np.vstack, zip(grown, self._summed_tree(training, edges, start, grown))))
-        return Trees(*[part[done:] for part in grown])
-
-    def _summed_tree(self, training: DataFrame, edges: np.ndarray, start: float, grown: Trees) -> np.ndarray:
-        """The next tree, as one row of ``Trees``, from histograms that Spark sums over the whole table."""
-        used = uniform(f"{self.seed}/{len(grown.values)}", "draw") < self.sample
-        marked, shape = training.withColumn("used", used).drop("draw"), np.zeros((4, 2**self.depth))
-
-        def histograms(level: int, rows: np.ndarray) -> np.ndarray:
-            x, node = rows[:, 2:-1], np.ones(len(rows), int)
-            for _ in range(level):
-                node = 2 * node + (x[np.arange(len(x)), shape[0, node].astype(int)] > shape[1, node])
-            bins = np.minimum(np.column_stack(list(map(np.searchsorted, edges, x.T))), BINS - 1)
-            places = (bins + BINS * np.arange(len(edges)) + edges.size * (node[:, None] - 2**level)).ravel()
-            gradient, curvature = self._slopes(rows, start + grown.total(x))
-            figures = gradient * rows[:, -1], rows[:, 1] * rows[:, -1], gradient, curvature
-            sums = [np.bincount(places, values.repeat(len(edges)), 2**level * edges.size) for values in figures]
-            return np.reshape(sums, (4, 2**level, *edges.shape))
-
-        for level in range(self.depth):
-            below = sum_blocks(marked, partial(histograms, level), (4, 2**level, *edges.shape)).cumsum(axis=-1)
-            best, gain = self._split_level(shape, edges, below[:2])
-        whole = below[2:, :, 0, -1]
-        left = np.where(gain > 0, below[2:, np.arange(len(best)), best // BINS, best % BINS], whole)
-        shape[3] = self._steps(*np.stack([left, whole - left], axis=-1).reshape(2, -1))
-        return shape
-
-    def _shapes(self, training: DataFrame, start: float, grown: Trees) -> Trees:
-        done = len(grown.values)
-
-        def grow(sample: Arrays) -> Arrays:
-            rows = np.stack([values for name, values in sample.items() if name != "draw"]).T
-            x, rng, shapes = rows[:, 2:], np.random.default_rng([self.seed, done]), []
-            edges = np.quantile(x, np.arange(1, BINS + 1) / BINS, axis=0, method="lower").T
-            edges[:, 0] = x.min(axis=0)
-            cells = np.column_stack(list(map(np.searchsorted, edges, x.T))) + BINS * np.arange(x.shape[1])
-            margin = start + grown.total(x)
-            for _ in range(self._block_size(done)):
-                used = np.flatnonzero(rng.random(len(x)) < self.sample)
-                shape, leaf = self._shape(cells, edges, self._slopes(rows, margin)[0], rows[:, 1], used)
-                self._step(rows, margin, leaf)
-                shapes.append(shape)
-            return {"place": np.arange(np.size(shapes)), "number": np.ravel(shapes)}
-
-        found = map_groups(training, [], ["draw"], grow, "place int, number double").toArrow().sort_by("place")
-        return Trees(*found["number"].to_numpy().reshape(-1, 4, 2**self.depth).swapaxes(0, 1))
-
-    def _shape(
-        self, cells: np.ndarray, edges: np.ndarray, gradient: np.ndarray, weight: np.ndarray, used: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The least-squares tree of the ``used`` rows' gradients, as one row of ``Trees``, and every row's leaf."""
-
-        def histograms(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-            places = (cells[rows] + edges.size * groups[rows, None]).ravel()
-            repeated = (values[rows].repeat(len(edges)) for values in (gradient, weight))
-            sums = [np.bincount(places, values, count * edges.size) for values in repeated]
-            return np.reshape(sums, (2, count, *edges.shape)).cumsum(axis=-1)
-
-        shape, node = np.zeros((4, 2**self.depth)), np.zeros(len(cells), int)
-        below = histograms(used, node, 1)
-        for count in 2 ** np.arange(self.depth):
-            best, gain = self._split_level(shape, edges, below)
-            goes_right = (cells[np.arange(len(cells)), (best // BINS)[node]] > best[node]) & (gain > 0)[node]
-            if 2 * count < 2**self.depth:
-                # Only the smaller child of each node is counted; the other is what is left of their parent.
-                small_is_right = np.bincount(node, 0.5 - goes_right, count) > 0
-                small = histograms(used[(goes_right == small_is_right[node])[used]], node, count)
-                lefts = np.where(small_is_right[:, None, None], below - small, small)
-                below = np.stack([lefts, below - lefts], axis=2).reshape(2, 2 * count, *edges.shape)
-            node = 2 * node + goes_right
-        return shape, node
-
-    def _leaf_values(self, training: DataFrame, start: float, grown: Trees, block: Trees) -> Trees:
-        def replay(batch: np.ndarray) -> np.ndarray:
-            rows = np.asfortranarray(batch)
-            margin = start + grown.total(rows[:, 2:])
-            return np.stack([self._step(rows, margin, leaf) for leaf in block.leaves(rows[:, 2:])], axis=1)
-
-        return block._replace(values=self._steps(*sum_blocks(training.drop("draw"), replay, (2, *block.values.shape))))
-
-    def _losses(self, validation: DataFrame, start: float, grown: Trees, block: Trees) -> np.ndarray:
-        def after_each_tree(batch: np.ndarray) -> np.ndarray:
-            rows = np.asfortranarray(batch)
-            margin, (label, weight), totals = start + grown.total(rows[:, 2:]), rows[:, :2].T, []
-            for values, leaf in zip(block.values, block.leaves(rows[:, 2:])):
-                margin += values[leaf]
-                loss = np.logaddexp(0, margin) - label * margin if self.classify else (label - margin) ** 2
-                totals.append((weight * loss).sum())
-            return np.array(totals)
-
-        return sum_blocks(validation.drop("draw"), after_each_tree, [len(block.values)])
-
 
 class BoostedRegressionModel(
     Model, shared.HasFeaturesCol, shared.HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable
@@ -225,10 +26,10 @@ class BoostedRegressionModel(
 
     ensemble = Param(Params._dummy(), "ensemble", "JSON of the starting value, the trees and whether they converged")
 
-    def parts(self) -> tuple[float, Trees, bool]:
-        """What ``Booster.run`` returned."""
+    def parts(self) -> Ensemble:
+        """The trees as they were grown."""
         start, trees, converged = json.loads(self.getOrDefault(self.ensemble))
-        return start, Trees(*np.array(trees)), converged
+        return Ensemble(start, Trees(*np.array(trees)), converged)
 
     @property
     def featureImportances(self) -> DenseVector:
@@ -273,18 +74,28 @@ class BoostedTrees(
         super().__init__()
         self.booster = booster
 
-    def _fit(self, dataset: DataFrame) -> BoostedRegressionModel:
-        label, weight = self.getLabelCol(), F.col(self.getWeightCol()) if self.isSet(self.weightCol) else F.lit(1.0)
-        rows = dataset.withColumn("_x", vector_to_array(F.col(self.getFeaturesCol()))).drop(self.getFeaturesCol())
-        parts = [rows, rows]
-        if self.isSet(self.validationIndicatorCol):
-            parts = [rows.where(F.col(self.getValidationIndicatorCol()) == side) for side in (False, True)]
-        figures = F.count("*"), weighted_mean(label, weight), F.avg(weight), F.max(F.size("_x"))
-        size, mean, usual_weight, width = parts[0].agg(*figures).first()
+    def fit_together(self, datasets: Sequence[DataFrame], boosters: Sequence[Booster]) -> list[list[Model]]:
+        """For each booster, its model of each dataset, all grown in the same passes and on this estimator's columns."""
+        grown = boost([self._table(dataset) for dataset in datasets], boosters)
+        return [[self._model(booster, ensemble) for ensemble in own] for booster, own in zip(boosters, grown)]
 
-        columns = [F.col(label).alias("label"), (weight / usual_weight).alias("weight")]
-        columns += [F.expr(f"_x[{index}] AS x{index}") for index in range(width)]
-        flat = [part.select(*columns, random_key("boosting", *rows.columns).alias("draw")) for part in parts]
-        model = self._copyValues(BoostedClassificationModel() if self.booster.classify else BoostedRegressionModel())
-        model.set(model.ensemble, json.dumps(self.booster.run(*flat, size, mean), default=np.ndarray.tolist))
+    def _fit(self, dataset: DataFrame) -> BoostedRegressionModel:
+        return self.fit_together([dataset], [self.booster])[0][0]
+
+    def _table(self, dataset: DataFrame) -> DataFrame:
+        def optional(parameter: Param, default: object) -> Column:
+            return F.col(self.getOrDefault(parameter)) if self.isSet(parameter) else F.lit(default)
+
+        x = vector_to_array(F.col(self.getFeaturesCol()))
+        return dataset.select(
+            x.alias("x"),
+            F.col(self.getLabelCol()).cast("double").alias("label"),
+            optional(self.weightCol, 1).cast("double").alias("weight"),
+            optional(self.validationIndicatorCol, False).eqNullSafe(True).alias("validation"),
+            random_key("boosting", x, *dataset.drop(self.getFeaturesCol()).columns).alias("draw"),
+        )
+
+    def _model(self, booster: Booster, ensemble: Ensemble) -> BoostedRegressionModel:
+        model = self._copyValues(BoostedClassificationModel() if booster.classify else BoostedRegressionModel())
+        model.set(model.ensemble, json.dumps(ensemble, default=np.ndarray.tolist))
         return model

@@ -1,15 +1,17 @@
 """The model families, as MLlib estimators with fixed seeds. ``task`` is ``classify`` or ``regress``.
 
-Solvers run until they meet their tolerance, and boosting until validation rows stop improving. The numbers of steps
-and trees are only ceilings, and ``Predictor.progress`` tells whether a fit stayed under its own.
+Solvers run until they meet their tolerance, and boosting and networks until validation rows stop improving. The numbers
+of steps and trees are only ceilings, and ``Predictor.progress`` tells whether a fit stayed under its own.
 """
 
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, classification, regression
 
-from tallyworks.operators.models.boosting import BoostedTrees, Booster
+from tallyworks.operators.models.boosting import BoostedTrees
 from tallyworks.operators.models.discriminant import DiscriminantClassifier
+from tallyworks.operators.models.growing import Booster
+from tallyworks.operators.models.networks import ValidatedNetwork
 
 MAX_STEPS = 500
 MAX_TREES = 5_000
@@ -59,28 +61,26 @@ def boosted_trees(
     min_leaf: int = 10,
     seed: int = 0,
     tolerance: float = 0.003,
-    shape_rows: int = 25_000,
 ) -> Estimator:
     """Gradient boosting, until ``2 / rate`` more trees lower the validation loss by less than a share of ``tolerance``.
 
-    Each tree's splits are chosen on a ``sample`` share of the whole table; leaf values and losses come from all rows.
-    A table of up to ``shape_rows`` rows is searched by one task, and a larger one by a pass for each level of a tree.
+    Each tree is fitted to a random ``sample`` share of the whole table. A leaf holds at least ``min_leaf`` rows of usual
+    weight; for a classifier, as much curvature of the loss as that many rows have at the start.
     """
     if min(trees, depth) < 1 or rate <= 0:
         raise ValueError("boosting needs at least one tree of one level, and a positive rate")
-    classify = _is_classification(task)
-    return BoostedTrees(Booster(classify, trees, depth, rate, sample, min_leaf, tolerance, shape_rows, seed))
+    return BoostedTrees(Booster(_is_classification(task), trees, depth, rate, sample, min_leaf, tolerance, seed))
 
 
 def neural_classifier(
-    hidden: Sequence[int] = (4,), classes: int = 2, iterations: int = MAX_STEPS, seed: int = 0, tolerance: float = 0.02
+    hidden: Sequence[int] = (4,),
+    classes: int = 2,
+    iterations: int = MAX_STEPS,
+    seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> Estimator:
-    """A feed-forward network. Its input layer is sized when it is trained.
-
-    MLlib puts no penalty on the weights, so a wide ``tolerance`` is what keeps the network from learning noise.
-    """
-    layers = [1, *hidden, classes]
-    return classification.MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, tol=tolerance, seed=seed)
+    """A feed-forward network with the weights of its lowest validation loss. Its input layer is sized in training."""
+    return ValidatedNetwork(layers=[1, *hidden, classes], maxIter=iterations, tol=tolerance, seed=seed)
 
 
 def naive_bayes() -> Estimator:

@@ -1,10 +1,11 @@
 """Training a recipe and a learner together, and saving, reloading and scoring with the result."""
 
+import copy
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain, repeat
+from functools import reduce
+from itertools import chain, product, repeat
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import ColumnOrName, as_column, quoted
 from tallyworks.functions.draws import choice, uniform
 from tallyworks.operators.features.recipe import FittedRecipe, Recipe
-from tallyworks.operators.models.boosting import BoostedRegressionModel
+from tallyworks.operators.models.boosting import BoostedRegressionModel, BoostedTrees
+from tallyworks.operators.models.networks import without_summary
 from tallyworks.plans.bounded import distinct_values, local_table
 from tallyworks.plans.lineage import materialize, shared_folder
 from tallyworks.plans.parallel import map_concurrently
@@ -23,7 +25,7 @@ from tallyworks.plans.parallel import map_concurrently
 # A learner runs one Spark job per step, so a small table is best kept in few tasks and a large one in many.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
-# Unless validation rows are named, boosting sets this share of its rows aside to learn when to stop.
+# Unless validation rows are named, boosting and networks set this share of their rows aside to learn when to stop.
 VALIDATION_SHARE = 0.2
 
 _COLUMN_PARAMS = {
@@ -58,13 +60,6 @@ def _score(model: Model) -> Column:
     return vector_to_array(F.col("_margin"))[1] if model.hasParam("rawPredictionCol") else F.col("_prediction")
 
 
-def _without_summary(model: Model, spark: SparkSession) -> Model:
-    """Drop a training summary. It holds the session, which cannot be sent to tasks once it has observed a metric."""
-    if getattr(model, "hasSummary", False):
-        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return model
-
-
 class Progress(NamedTuple):
     """The trees or solver ``steps`` that a fit took, and whether it ``converged`` before reaching its ceiling."""
 
@@ -77,6 +72,8 @@ class Progress(NamedTuple):
         if isinstance(model, BoostedRegressionModel):
             _, trees, converged = model.parts()
             return cls(len(trees.values), converged)
+        if hasattr(model, "stopping"):
+            return cls(*model.stopping)
         if not model.hasParam("maxIter"):
             return cls(None, True)
         if model.hasParam("validationTol"):
@@ -134,7 +131,7 @@ class TrainingSet:
     """Prepared and cached rows on which any number of learners can be trained. Use it in a ``with`` block.
 
     Neither the recipe nor a learner learns from the ``held_out`` rows or the ``validation`` rows. The latter tell
-    boosting when to stop; without them, it sets a random share of its own rows aside.
+    boosting and networks when to stop; without them, these set a random share of their own rows aside.
     """
 
     def __init__(
@@ -173,6 +170,17 @@ class TrainingSet:
 
     def fit(self, learner: Estimator, among: Column | None = None) -> Predictor:
         """Train a learner on all the rows that it may see, or on those ``among`` them that meet a condition."""
+        estimator, rows = self.among(among).wire(learner)
+        return self.predictor(estimator.fit(rows))
+
+    def among(self, condition: Column | None) -> "TrainingSet":
+        """The rows that meet a condition, with the same recipe and from the same cache."""
+        subset = copy.copy(self)
+        subset.rows = self.rows if condition is None else self.rows.where(condition)
+        return subset
+
+    def wire(self, learner: Estimator) -> tuple[Estimator, DataFrame]:
+        """A copy of a learner that reads this set's columns, and the rows that it may see."""
         settings = {name: column for name, column in _COLUMN_PARAMS.items() if learner.hasParam(name)}
         rows = self.rows.where(self.taught)
         if "_weight" in self.rows.columns:
@@ -181,10 +189,12 @@ class TrainingSet:
             settings["validationIndicatorCol"], rows = "_validation", self.rows.where("NOT _held_out")
         if learner.hasParam("layers"):
             settings["layers"] = [max(len(self.recipe.predictors), 1), *learner.getLayers()[1:]]
-        parameters = {learner.getParam(name): value for name, value in settings.items()}
-        model = learner.fit(rows if among is None else rows.where(among), parameters)
+        return learner.copy({learner.getParam(name): value for name, value in settings.items()}), rows
+
+    def predictor(self, model: Model) -> Predictor:
+        """A freshly trained model together with the recipe."""
         progress = Progress.of(model)
-        return Predictor(self.recipe, _without_summary(model, rows.sparkSession), progress)
+        return Predictor(self.recipe, without_summary(model, self.rows), progress)
 
     def held_out_scores(self, predictor: Predictor) -> DataFrame:
         """The held-out rows with their ``_label``, the model's ``_prediction`` and its ``_score``."""
@@ -196,11 +206,11 @@ class TrainingSet:
         A cut-off chosen on these scores is not misled by how well a model remembers its own rows. Only if all rows
         fall in one fold are they scored by the model itself.
         """
-        fold, spark = choice(folds, "fair", *self.identity), self.rows.sparkSession
+        fold = choice(folds, "fair", *self.identity)
         fitted_on = self.rows.where("NOT _held_out AND NOT _validation")
         filled = distinct_values(fitted_on.withColumn("_fold", fold), "_fold", folds)
         tests = [fold == number for number in filled] if len(filled) > 1 else []
-        predictor, *twins = map_concurrently(spark, partial(self.fit, learner), [None, *[~test for test in tests]])
+        predictor, *twins = fit_all([learner], [self, *[self.among(~test) for test in tests]])[0]
         scores = [self._scores(twin, self.taught & test) for twin, test in zip(twins, tests)]
         scored = reduce(DataFrame.union, scores or [self._scores(predictor, self.taught)])
         return predictor, materialize(scored.selectExpr("_label AS label", "_score AS score"))
@@ -209,6 +219,24 @@ class TrainingSet:
         return predictor.model.transform(self.rows.where(which)).withColumn("_score", _score(predictor.model))
 
 
+def fit_all(learners: Sequence[Estimator], trainings: Sequence[TrainingSet]) -> list[list[Predictor]]:
+    """For each learner, its fit to each training set. The fits run side by side, and all boosting shares its passes."""
+    alike = len({(training.can_validate, "_weight" in training.rows.columns) for training in trainings}) == 1
+    together = [learner for learner in learners if alike and isinstance(learner, BoostedTrees)]
+    alone = list(product([learner for learner in learners if learner not in together], trainings))
+
+    def fit(trial: tuple[Estimator, TrainingSet] | None) -> dict[tuple, Predictor]:
+        if trial:
+            return {trial: trial[1].fit(trial[0])}
+        estimators, tables = zip(*[training.wire(together[0]) for training in trainings])
+        models = chain(*estimators[0].fit_together(tables, [learner.booster for learner in together]))
+        return {pair: pair[1].predictor(model) for pair, model in zip(product(together, trainings), models)}
+
+    parts = map_concurrently(trainings[0].rows.sparkSession, fit, [None] * bool(together) + alone)
+    fitted = {pair: predictor for part in parts for pair, predictor in part.items()}
+    return [[fitted[learner, training] for training in trainings] for learner in learners]
+
+
 def train(
     df: DataFrame,
     identity: Sequence[str],

@@ -236,14 +236,13 @@ def test_a_fit_reports_whether_it_reached_its_ceiling(spark):
     assert free.progress.converged and 2 <= free.progress.steps < 100
 
 
-def test_boosting_recovers_an_interaction_from_more_rows_than_one_task_takes(spark):
+def test_boosting_recovers_an_interaction(spark):
     df = spark.range(30_000).selectExpr(
         "id", "id % 10 AS a", "id div 10 % 2 AS b", "if(a > 6 AND b = 1, 0.8D, 0.1D) AS truth",
         "pmod(hash(id), 1000) < 1000 * truth AS y",
     )
-    learner = learners.boosted_trees("classify", depth=2, rate=0.3, shape_rows=400)
+    learner = learners.boosted_trees("classify", depth=2, rate=0.3)
     scored = frame(train(df, ["id"], "y", Recipe(["a", "b"]), learner).predict(df.limit(20)))
-    # Leaf values from four hundred rows alone would be off by about 0.06 on average.
     assert (scored.prediction - scored.truth).abs().mean() < 0.02
 
 
