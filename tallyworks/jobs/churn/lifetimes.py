@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.strings import PLAIN_DECIMAL, parse_number
 from tallyworks.jobs import job
 from tallyworks.jobs.churn.inputs import ECHECK, FIBER, accounts, labelled_accounts
 from tallyworks.operators.inference.logistic import convergence_report
 from tallyworks.operators.joins import union_rows
 from tallyworks.operators.reshape import pivot_longer
-from tallyworks.operators.survival.cox import CoxSpec, baseline_hazard, cox_model, cox_models, cox_predict, ph_check
+from tallyworks.operators.survival.cox import (
+    CoxSpec,
+    baseline_hazard,
+    cox_model,
+    cox_models,
+    cox_predict,
+    cumulative_hazard,
+    ph_check,
+)
 from tallyworks.operators.survival.curves import kaplan_meier, log_rank, smoothed_survival, survival_summary
-from tallyworks.operators.survival.weibull import weibull_aft
+from tallyworks.operators.survival.weibull import weibull_aft, weibull_shared
+from tallyworks.plans.groups import attach
 from tallyworks.sources.outputs import Outputs
 
 RISK_TERMS = {
@@ -85,3 +95,40 @@ def survival_weibull_lifetime(spark: SparkSession, data_dir: str, out_dir: str |
     model = weibull_aft(rows, F.col("tenure") + 1.0, F.col("churned"), terms, "contract", min_events=30)
     Outputs(spark, "survival_weibull_lifetime", out_dir).tables(coefficients=model.coefficients)
     return model.predict(rows).select("account_id", "scale", "typical_life", "median_life")
+
+
+@job
+def survival_cox_continuous(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the accounts by a Cox model on the months that they have paid for, in which hardly any two are equal.
+
+    Writes the ``coefficients`` and the ``convergence``. The scores are null if the fit has no unique maximum.
+    """
+    churned, paid, on = F.col("churned"), parse_number("total_charges", PLAIN_DECIMAL), ["contract", "duration"]
+    billed = labelled_accounts(spark, data_dir).where((paid > 0) & (F.col("monthly_charges") > 0))
+    rows = billed.withColumn("duration", F.round(F.try_divide(paid, "monthly_charges"), 9))
+    model = cox_model(rows, "duration", churned, RISK_TERMS, strata=["contract"])
+    Outputs(spark, "survival_cox_continuous", out_dir).tables(
+        coefficients=model.coefficients(), convergence=convergence_report(spark, {"all_terms": model.fit})
+    )
+    scored = attach(rows, cumulative_hazard(rows, model, "duration", churned, ["contract"]), on).select(
+        "account_id",
+        "duration",
+        model.relative_risk.alias("relative_risk"),
+        F.when(F.lit(model.fit.converged), F.col("cum_hazard")).alias("baseline_hazard"),
+    )
+    return scored.withColumn("expected_events", F.expr("relative_risk * baseline_hazard"))
+
+
+@job
+def survival_weibull_strata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How services and payment stretch lifetimes, by one Weibull model in which only the scale differs by contract.
+
+    Writes the ``convergence``, and the predicted ``lifetimes`` of all accounts, labelled or not.
+    """
+    rows = accounts(spark, data_dir)
+    shared = weibull_shared(rows, F.col("tenure") + 1.0, F.col("churned"), RISK_TERMS, "contract")
+    Outputs(spark, "survival_weibull_strata", out_dir).tables(
+        convergence=convergence_report(spark, {"shared_effects": shared.fit}),
+        lifetimes=shared.model.predict(rows).select("account_id", "scale", "typical_life", "median_life"),
+    )
+    return shared.estimates().select("term", "estimate", "std_error", "p_value")

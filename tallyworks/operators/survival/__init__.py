@@ -1,5 +1,6 @@
 """Time-to-event analysis.
 
 Durations are whole days or months. Every operator first reduces the subjects to one row per group and duration, so
-the calendar bounds the windows and tables that follow, however many subjects there are.
+the calendar bounds the windows and tables that follow, however many subjects there are. The Cox and Weibull fits and
+``cox.cumulative_hazard`` need no such bound, and take continuous durations too.
 """

@@ -1,12 +1,13 @@
 """Cox proportional-hazards regression: strata, late entry, Efron or Breslow ties, and the Fine-Gray variant.
 
-The partial likelihood depends on the data only through risk-weighted moments per stratum and duration. Each Newton
-step has Spark sum those, and then runs along that small table.
+The partial likelihood depends on the data only through the weighted moments of each event time's risk set. In each
+Newton step ``risk_sets`` finds those, slice by slice, and Spark adds up what the slices contribute. Durations may be
+continuous or heavily tied.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +17,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import linear_sql
 from tallyworks.functions.distributions import chi_square_tail, reported
 from tallyworks.operators.inference.logistic import term_columns, wald_table
+from tallyworks.operators.survival.risk_sets import CENSORED, COMPETING, ENTRY, EVENT, SLICE_NUMBERS, RiskSets, Subjects
 from tallyworks.operators.windows import Series
-from tallyworks.plans.bounded import collect_bounded, local_table
-from tallyworks.plans.lineage import materialize
-from tallyworks.plans.moments import Terms, named_terms, sum_sparse_blocks
+from tallyworks.plans.bounded import local_table
+from tallyworks.plans.moments import Terms, named_terms
 from tallyworks.plans.newton import Maximum, Slope, maximise
+from tallyworks.plans.scan import Scan
 
-CENSORED, EVENT, COMPETING, ENTRY = range(4)
-MAX_RISK_TIMES = 50_000
 EXACT_TIES = 128
 
 
@@ -34,33 +34,6 @@ class CoxSpec(NamedTuple):
     subdistribution: bool = False
 
 
-class _Timeline(NamedTuple):
-    """The distinct times of every stratum in order. ``ends`` gives the index after the last time of each's stratum."""
-
-    times: np.ndarray
-    ends: np.ndarray
-
-    def strata(self) -> list[slice]:
-        """Where each stratum's times lie."""
-        return [slice(start, stop) for start, stop in pairwise([0, *np.unique(self.ends)])]
-
-    def others_at_risk(self, sums: np.ndarray, counts: np.ndarray, subdistribution: bool) -> np.ndarray:
-        """The moments, at each time, of the subjects who are at risk but have no event then."""
-        others = np.zeros_like(sums[EVENT])
-        for here in self.strata():
-            censored, events, competing, entries = sums[:, here]
-            later = np.cumsum((censored + events + competing - entries)[:0:-1], axis=0)[::-1]
-            at_risk = censored + competing - entries
-            at_risk[:-1] += later
-            if subdistribution:
-                followed = np.cumsum((counts[:ENTRY, here].sum(axis=0) - counts[ENTRY, here])[::-1])[::-1]
-                staying = 1 - counts[CENSORED, here] / np.maximum(followed, 1)
-                uncensored = np.append(1, np.cumprod(staying[:-1]))[:, None, None]
-                at_risk[1:] += uncensored[1:] * np.cumsum(competing / uncensored, axis=0)[:-1]
-            others[here] = at_risk
-        return others
-
-
 def _normalised(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Total weight, mean and covariance from bordered moment matrices."""
     weight = np.maximum(sums[:, 0, 0], 0)
@@ -74,7 +47,7 @@ def _tie_sums(offset: np.ndarray, ties: np.ndarray) -> list[np.ndarray]:
 
     Terms beyond the first few come from the Euler-Maclaurin formula, so a billion tied events cost no more than that.
     """
-    steps = np.arange(1, EXACT_TIES + 1)
+    steps = np.arange(1, min(ties.max(initial=0), EXACT_TIES) + 1)
     x, used = offset[:, None] + steps, steps <= ties[:, None]
     rest = np.maximum(ties - EXACT_TIES, 0)
     a = offset + EXACT_TIES + 0.5
@@ -112,16 +85,31 @@ def _partial_likelihood(
     return Slope(observed @ beta - logs.sum(), gradient, within + gap.T * (share - squared) @ gap)
 
 
+def _residual_moments(times: np.ndarray, plain: np.ndarray, at_risk: np.ndarray) -> np.ndarray:
+    """Over all events, the summed cross-products of 1, the time and the Schoenfeld residuals."""
+    count, mean, spread = _normalised(plain)
+    columns = np.column_stack([np.ones(len(times)), times, mean - _normalised(at_risk)[1]])
+    return columns.T * count @ columns + np.pad(np.tensordot(count, spread, 1), (2, 0))
+
+
+def _contributions(betas: np.ndarray, subdistribution: Sequence[bool], ties: str, sets: RiskSets) -> np.ndarray:
+    """For each model, two matrices of one size: its packed slope, and its ``_residual_moments``."""
+    plain, found = sets.events[0], []
+    for row, lingers in enumerate(subdistribution, 1):
+        others = sets.others[row] + sets.lingering[row] if lingers else sets.others[row]
+        slope = _partial_likelihood(betas[row], plain, sets.events[row], others, ties)
+        found.append([np.pad(slope.packed(), (0, 1)), _residual_moments(sets.times, plain, others + sets.events[row])])
+    return np.ravel(found)
+
+
 @dataclass(frozen=True)
 class CoxModel:
-    """A fitted model. It keeps, for each event time, the events' plain moments and the risk set's weighted mean."""
+    """A fitted model, with the events' summed cross-products of 1, the time and the Schoenfeld residuals."""
 
     spark: SparkSession
     terms: dict[str, str]
     fit: Maximum
-    event_times: np.ndarray
-    event_moments: np.ndarray
-    risk_set_means: np.ndarray
+    residual_moments: np.ndarray
 
     def coefficients(self, level: float = 0.95) -> DataFrame:
         """Each term's ``coefficient`` and ``hazard_ratio`` with Wald intervals and tests."""
@@ -138,67 +126,17 @@ class CoxModel:
 
 def ph_check(model: CoxModel) -> DataFrame:
     """Whether each effect is constant: ``ph_corr`` of its Schoenfeld residuals with time, and a test of their trend."""
-    count, mean, spread = _normalised(model.event_moments)
+    sums = model.residual_moments
     with np.errstate(all="ignore"):
-        events, residual = count.sum(), mean - model.risk_set_means
-        time = model.event_times - count @ model.event_times / events
-        trend = (count * time) @ residual
-        time_squares = count @ time**2
-        squares = count @ (np.diagonal(spread, axis1=1, axis2=2) + residual**2) - (count @ residual) ** 2 / events
+        events, scatter = sums[0, 0], (sums - np.outer(sums[0], sums[0]) / sums[0, 0])[1:, 1:]
+        trend, squares = scatter[0, 1:], np.diag(scatter)[1:]
+        time_squares = scatter[0, 0] if scatter[0, 0] > 1e-12 * sums[1, 1] else np.nan
         correlation = np.where(model.fit.converged, trend / np.sqrt(time_squares * squares), np.nan)
         statistic = events * (trend @ model.fit.covariance) ** 2 / (np.diag(model.fit.covariance) * time_squares)
     rows = zip(model.terms, correlation, statistic, [reported(chi_square_tail(value, 1)) for value in statistic])
     return local_table(model.spark, rows, "term string, ph_corr double, chi_square double, p_value double")
 
 
-class _Subjects(NamedTuple):
-    """Counted patterns of ``kind``, ``cell`` and terms, where a cell is an index into the ``timeline``.
-
-    ``centres`` has the middle of each term's range in the cell's stratum. Subtracting it changes no estimate, and
-    keeps the exponentials in range.
-    """
-
-    patterns: DataFrame
-    timeline: _Timeline
-    centres: np.ndarray
-
-    @classmethod
-    def of(cls, rows: DataFrame, xs: Sequence[str]) -> "_Subjects":
-        """From rows of ``stratum``, ``time``, ``kind`` and the terms."""
-        patterns = materialize(rows.groupBy(*rows.columns).count())
-        extremes = patterns.groupBy("stratum", "time").agg(*map(F.min, xs), *map(F.max, xs))
-        cells = sorted(collect_bounded(extremes, MAX_RISK_TIMES, "durations over all strata; round the durations"))
-        strata = np.array([cell.stratum for cell in cells], dtype=np.int64)
-        timeline = _Timeline(np.array([cell.time for cell in cells]), np.searchsorted(strata, strata, side="right"))
-        ranges = np.reshape([cell[2:] for cell in cells], (-1, 2, len(xs)))
-        centres = np.zeros((len(cells), len(xs)))
-        for here in timeline.strata():
-            centres[here] = (ranges[here].min(axis=(0, 1)) + ranges[here].max(axis=(0, 1))) / 2
-
-        numbers = [(cell.stratum, cell.time, number) for number, cell in enumerate(cells)]
-        numbering = local_table(rows.sparkSession, numbers, "stratum bigint, time double, cell bigint")
-        numbered = patterns.join(F.broadcast(numbering), ["stratum", "time"]).select("kind", "cell", "count", *xs)
-        # In this order a batch of patterns touches few cells.
-        return cls(materialize(numbered.sortWithinPartitions("kind", "cell")), timeline, centres)
-
-    def moments(self, betas: np.ndarray) -> np.ndarray:
-        """One pass: the risk-weighted, bordered moment matrix of each row of coefficients, kind and cell."""
-        centres = self.centres
-        matrices = len(betas), betas.shape[1] + 1, betas.shape[1] + 1
-
-        def summarise(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            block = block[np.lexsort((block[:, 1], block[:, 0]))]
-            kinds, cells = block[:, :2].T.astype(int)
-            x = np.column_stack([np.ones(len(block)), block[:, 3:] - centres[cells]])
-            risks = block[:, 2] * np.exp(betas @ x[:, 1:].T)
-            touched, starts = np.unique(kinds * len(centres) + cells, return_index=True)
-            spans = (slice(start, stop) for start, stop in pairwise([*starts, len(block)]))
-            return touched, np.array([(x[span].T * risks[:, None, span]) @ x[span] for span in spans])
-
-        sums = sum_sparse_blocks(self.patterns, summarise, ((ENTRY + 1) * len(centres), *matrices))
-        return np.moveaxis(sums.reshape(ENTRY + 1, len(centres), *matrices), 2, 0)
-
-
 def _exits_and_entries(
     df: DataFrame, duration: str, kind: Column, start: str | None, columns: Sequence[Column]
 ) -> DataFrame:
@@ -220,44 +158,40 @@ def cox_models(
     start: str | None = None,
     competing: Column | None = None,
     ties: str = "efron",
+    slice_numbers: int = SLICE_NUMBERS,
 ) -> dict[str, CoxModel]:
-    """Fit several models to the complete rows, sharing every pass. A row is at risk after ``start``, if given."""
+    """Fit several models to the complete rows, sharing every pass. A row is at risk after ``start``, if given.
+
+    ``slice_numbers`` bounds the sums that one task holds, and affects only speed and memory.
+    """
     if ties not in ("efron", "breslow"):
         raise ValueError(f"ties must be 'efron' or 'breslow', not {ties!r}")
     terms = named_terms(terms)
     kind = F.when(event, EVENT).when(F.lit(False) if competing is None else competing, COMPETING).otherwise(CENSORED)
     stratum = F.xxhash64(F.to_json(F.struct(F.lit(0), *strata))).alias("stratum")
     rows = _exits_and_entries(df, duration, kind, start, [*term_columns(terms), stratum])
-    subjects = _Subjects.of(rows, rows.columns[: len(terms)])
+    subjects = Subjects.of(rows, rows.columns[: len(terms)], any(spec.subdistribution for spec in specs.values()))
     chosen = {name: [list(terms).index(term) for term in spec.terms or terms] for name, spec in specs.items()}
-    at_event_times = {}
+    residuals, size = {}, len(terms) + 2
 
     def slopes_at(points: Mapping[str, np.ndarray]) -> dict[str, Slope]:
         # The first row of coefficients stays 0, which gives the unweighted moments.
         betas = np.zeros((1 + len(points), len(terms)))
         for row, name in enumerate(points, 1):
             betas[row, chosen[name]] = points[name]
-        plain, *weighted = subjects.moments(betas)
-        counts = plain[..., 0, 0]
-        eventful = counts[EVENT] > 0
-
-        slopes = {}
-        for name, beta, sums in zip(points, betas[1:], weighted):
-            with np.errstate(all="ignore"):
-                others = subjects.timeline.others_at_risk(sums, counts, specs[name].subdistribution)[eventful]
-                full = _partial_likelihood(beta, plain[EVENT, eventful], sums[EVENT, eventful], others, ties)
-                _, means, _ = _normalised(others + sums[EVENT, eventful])
-            own, bordered = chosen[name], [0, *np.add(chosen[name], 1)]
-            slopes[name] = Slope(full.value, full.gradient[own], full.information[np.ix_(own, own)])
-            event_moments = plain[EVENT][np.ix_(eventful, bordered, bordered)]
-            at_event_times[name] = subjects.timeline.times[eventful], event_moments, means[:, own]
+        summarise = partial(_contributions, betas, [specs[name].subdistribution for name in points], ties)
+        sums, slopes = subjects.scan(betas, summarise, 2 * len(points) * size**2, slice_numbers), {}
+        for name, (packed, moments) in zip(points, sums.reshape(-1, 2, size, size)):
+            in_slope, in_moments = [0, *np.add(chosen[name], 1)], [0, 1, *np.add(chosen[name], 2)]
+            slopes[name] = Slope.unpack(packed[np.ix_(in_slope, in_slope)])
+            residuals[name] = moments[np.ix_(in_moments, in_moments)]
         return slopes
 
     fits = maximise(slopes_at, {name: np.zeros(len(chosen[name])) for name in specs})
     models = {}
     for name, spec in specs.items():
         own_terms = {term: terms[term] for term in spec.terms or terms}
-        models[name] = CoxModel(df.sparkSession, own_terms, fits[name], *at_event_times[name])
+        models[name] = CoxModel(df.sparkSession, own_terms, fits[name], residuals[name])
     return models
 
 
@@ -266,30 +200,42 @@ def cox_model(df: DataFrame, duration: str, event: Column, terms: Terms, **optio
     return cox_models(df, duration, event, terms, {"cox": CoxSpec()}, **options)["cox"]
 
 
-def baseline_hazard(
-    df: DataFrame, model: CoxModel, duration: str, event: Column, strata: Sequence[str] = (), horizon: int = 12
+def cumulative_hazard(
+    df: DataFrame, model: CoxModel, duration: str, event: Column, strata: Sequence[str] = ()
 ) -> DataFrame:
-    """Breslow's cumulative hazard at every duration in ``df``. Rows whose ``event`` is null are not part of the fit.
+    """Breslow's ``hazard`` and ``cum_hazard`` at every duration in ``df``, of which there may be any number.
 
-    ``hazard_ahead`` is its rise over the next ``horizon``, and ``adjusted_survival`` the curve of a subject with the
-    stratum's mean linear predictor.
+    Rows whose ``event`` is null are not part of the fit. The others are counted as ``fitted`` and ``events``, and
+    ``log_risk`` sums their linear predictors.
     """
     risk = F.when(event.isNotNull(), model.relative_risk)
-    times = df.groupBy(*strata, duration).agg(
+    times = df.dropna(subset=duration).groupBy(*strata, duration).agg(
         F.count_if(event).alias("events"),
         F.sum(risk).alias("risk"),
         F.sum(F.log(risk)).alias("log_risk"),
         F.count(risk).alias("fitted"),
     )
-    curve = Series(strata, duration, "hazard")
-    hazard = F.coalesce(F.try_divide("events", F.sum("risk").over(curve.from_here)), F.lit(0.0))
+    at_risk = Scan.over(times, strata, [f"-{duration}"]).sums({"at_risk": "risk"}).result()
+    steps = at_risk.withColumn("hazard", F.coalesce(F.try_divide("events", "at_risk"), F.lit(0.0)))
+    curve = Scan.over(steps, strata, [duration]).sums({"cum_hazard": "hazard"}).result()
+    return curve.select(*strata, duration, "events", "fitted", "log_risk", "hazard", "cum_hazard")
+
+
+def baseline_hazard(
+    df: DataFrame, model: CoxModel, duration: str, event: Column, strata: Sequence[str] = (), horizon: int = 12
+) -> DataFrame:
+    """The ``cumulative_hazard`` of durations in whole days or months, and what follows from it.
+
+    ``hazard_ahead`` is its rise over the next ``horizon``, and ``adjusted_survival`` the curve of a subject with the
+    stratum's mean linear predictor.
+    """
+    curve, cumulative = Series(strata, duration, "hazard"), F.col("cum_hazard")
     typical_risk = F.exp(F.try_divide(F.sum("log_risk").over(curve.whole), F.sum("fitted").over(curve.whole)))
-    cumulative = F.sum("hazard").over(curve.so_far)
-    return times.withColumn("hazard", hazard).select(
+    return cumulative_hazard(df, model, duration, event, strata).select(
         *strata,
         duration,
         "events",
-        cumulative.alias("cum_hazard"),
+        cumulative,
         F.coalesce(F.sum("hazard").over(curve.ordered.rangeBetween(1, horizon)), F.lit(0.0)).alias("hazard_ahead"),
         F.exp(-cumulative * typical_risk).alias("adjusted_survival"),
     )

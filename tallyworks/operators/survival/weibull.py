@@ -1,22 +1,25 @@
-"""Weibull accelerated-failure-time regression, fitted separately in every stratum but in shared passes."""
+"""Weibull accelerated-failure-time regression: a model of every stratum, or shared effects with a scale for each."""
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import quoted
-from tallyworks.operators.inference.logistic import term_columns
+from tallyworks.operators.inference.logistic import term_columns, wald_table
 from tallyworks.plans.bounded import collect_bounded, local_table
 from tallyworks.plans.groups import type_of
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.moments import Terms, named_terms, sum_blocks
-from tallyworks.plans.newton import Slope, maximise
+from tallyworks.plans.newton import Maximum, Slope, maximise
 
 MAX_STRATA = 10_000
+# With shared effects, the information matrix has a row and a column for every stratum.
+MAX_SHARING_STRATA = 1_000
 
 
 @dataclass(frozen=True)
@@ -53,22 +56,35 @@ def _slope(block: np.ndarray, point: np.ndarray) -> Slope:
     return Slope(events * np.log(point[0]) + (count * event) @ z - hazard.sum(), gradient, information)
 
 
-def weibull_aft(
-    df: DataFrame, time: Column, event: Column, terms: Terms, stratum: str, min_events: int = 1
-) -> WeibullModel:
-    """Fit by maximum likelihood on the complete rows with a positive ``time``. Strata with too few events get nulls."""
-    spark, terms = df.sparkSession, named_terms(terms)
-    size = len(terms) + 2
-    key = f"{stratum} {type_of(df, stratum)}"
+def _patterns(
+    df: DataFrame, time: Column, event: Column, terms: Mapping[str, str], stratum: str, limit: int
+) -> tuple[list[Row], DataFrame]:
+    """Each stratum with its events and exposure, and a stored table of the complete rows' counted patterns."""
     design = [F.log(time).alias("log_time"), F.lit(1.0).alias("one"), *term_columns(terms)]
     rows = df.select(stratum, event.cast("bigint").alias("event"), *design).dropna()
-    patterns = rows.groupBy(*rows.columns).count()
     totals = rows.groupBy(stratum).agg(F.sum("event"), F.sum(F.exp("log_time")))
-    strata = collect_bounded(totals, MAX_STRATA, f"values of {stratum}")
-    numbering = local_table(spark, [(row[0], number) for number, row in enumerate(strata)], f"{key}, number int")
-    numbered = materialize(
-        patterns.join(F.broadcast(numbering), stratum).select("number", "event", "count", *rows.columns[2:])
-    )
+    strata = sorted(collect_bounded(totals, limit, f"values of {stratum}"))
+    numbers = [(row[0], number) for number, row in enumerate(strata)]
+    numbering = local_table(df.sparkSession, numbers, f"{stratum} {type_of(df, stratum)}, number int")
+    patterns = rows.groupBy(*rows.columns).count().join(F.broadcast(numbering), stratum)
+    return strata, materialize(patterns.select("number", "event", "count", *rows.columns[2:]))
+
+
+def _model(df: DataFrame, stratum: str, terms: dict[str, str], rows: list[tuple]) -> WeibullModel:
+    betas = "".join(f", {quoted(f'beta_{name}')} double" for name in terms)
+    schema = f"{stratum} {type_of(df, stratum)}, events bigint, converged boolean, scale double, intercept double{betas}"
+    return WeibullModel(stratum, terms, local_table(df.sparkSession, rows, schema))
+
+
+def weibull_aft(
+    df: DataFrame, time: Column, event: Column, terms: Terms, stratum: str, min_events: int = 1
+) -> WeibullModel:
+    """Fit every stratum alone, in shared passes, on the complete rows with a positive ``time``.
+
+    Strata with too few events get nulls.
+    """
+    terms, size = named_terms(terms), len(terms) + 2
+    strata, numbered = _patterns(df, time, event, terms, stratum, MAX_STRATA)
 
     def slopes_at(points: Mapping[int, np.ndarray]) -> dict[int, Slope]:
         shape = len(strata), size + 1, size + 1
@@ -93,6 +109,58 @@ def weibull_aft(
     for number, (name, events, _) in enumerate(strata):
         point = fits[number].estimates if number in fits else np.full(size, np.nan)
         table.append((name, events, not np.isnan(point[0]), 1 / point[0], *point[1:] / point[0]))
-    betas = "".join(f", {quoted(f'beta_{name}')} double" for name in terms)
-    schema = f"{key}, events bigint, converged boolean, scale double, intercept double{betas}"
-    return WeibullModel(stratum, terms, local_table(spark, table, schema))
+    return _model(df, stratum, terms, table)
+
+
+def _shared_slopes(point: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """The packed slope in the effects and the log scales: with the observed information, and with its positive part.
+
+    That part leaves out the residuals' share, which can make the likelihood curve upward far from its maximum.
+    """
+    (_, event, count, log_time), x = block[:, :4].T, block[:, 4:]
+    effects, member = x.shape[1], block[:, :1] == np.arange(len(point) - x.shape[1])
+    with np.errstate(all="ignore"):
+        log_scale = member @ point[effects:]
+        z = (log_time - x @ point[:effects]) / np.exp(log_scale)
+        falls = np.column_stack([x / np.exp(log_scale)[:, None], member * z[:, None]])
+        events, residual = np.append(np.zeros(effects), (count * event) @ member), count * (event - np.exp(z))
+        value, gradient = count @ (event * (z - log_scale) - np.exp(z)), -residual @ falls - events
+        outer = falls.T * (count * np.exp(z)) @ falls
+        bends = np.pad(falls.T * residual @ member, ((0, 0), (effects, 0)))
+        informations = outer - bends - np.triu(bends, 1).T, outer + np.diag(events)
+    return np.array([Slope(value, gradient, information).packed() for information in informations])
+
+
+@dataclass(frozen=True)
+class SharedWeibull:
+    """A ``model`` whose strata share their effects, and the ``fit`` of the parameters that ``names`` lists."""
+
+    model: WeibullModel
+    names: list[str]
+    fit: Maximum
+
+    def estimates(self) -> DataFrame:
+        """Each parameter's ``estimate`` with its Wald test. The ``ratio`` of an effect is how it stretches lifetimes."""
+        return wald_table(self.model.coefficients.sparkSession, self.names, self.fit)
+
+
+def weibull_shared(df: DataFrame, time: Column, event: Column, terms: Terms, stratum: str) -> SharedWeibull:
+    """Fit one linear predictor of the log ``time`` to all complete rows, with a ``log_scale:<stratum>`` for each.
+
+    Without a unique finite maximum, as where a term is constant or nothing ever ends, all estimates are null.
+    """
+    terms = named_terms(terms)
+    strata, numbered = _patterns(df, time, event, terms, stratum, MAX_SHARING_STRATA)
+    names = ["intercept", *terms, *[f"log_scale:{row[0]}" for row in strata]]
+
+    def slopes_at(points: Mapping[str, np.ndarray]) -> dict[str, Slope]:
+        sums = sum_blocks(numbered, partial(_shared_slopes, points["all"]), (2, len(names) + 1, len(names) + 1))
+        observed, positive = map(Slope.unpack, sums)
+        is_concave = np.isfinite(sums).all() and np.linalg.eigvalsh(observed.information)[0] > 0
+        return {"all": observed if is_concave else positive}
+
+    events, exposure = (sum(row[column] for row in strata) or 1 for column in (1, 2))
+    fit = maximise(slopes_at, {"all": math.log(exposure / events) * np.eye(len(names))[0]})["all"]
+    effects, scales = fit.estimates[: len(terms) + 1], np.exp(fit.estimates[len(terms) + 1 :])
+    table = [(*row[:2], fit.converged, scale, *effects) for row, scale in zip(strata, scales)]
+    return SharedWeibull(_model(df, stratum, terms, table), names, fit)

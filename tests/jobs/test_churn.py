@@ -7,7 +7,7 @@ import pytest
 from tallyworks.functions.distributions import chi_square_tail, f_tail, normal_two_sided, range_tail, t_two_sided
 from tallyworks.jobs.churn import explanations, lifetimes, models, reports, selection
 from tests import brute_force
-from tests.support import assert_same_rows, runs
+from tests.support import SAMPLE, assert_same_rows, runs
 
 EVERYONE = "SELECT *, churn = 'Yes' AS gone FROM subscribers ORDER BY account_id"
 LABELLED = f"FROM ({EVERYONE}) WHERE churn IN ('Yes', 'No')"
@@ -333,3 +333,64 @@ def test_every_base_model_blend_and_stack_finds_churn(run):
     assert min(areas["test"].values()) >= 0.7
     # A forest that scored its own training rows would far outdo the logistic model on them.
     assert areas["train"]["forest"] < areas["train"]["logistic"] + 0.04
+
+
+@runs(models.churn_model_race)
+def test_the_race_keeps_its_budget_and_stops_only_from_the_back(run):
+    fits = run.rows("family", "fold")
+    last = fits.groupby("family").last()
+    assert len(fits) <= 24 and len(last) == 8 and (last.fold == 5).sum() >= 2
+    assert list(fits.fold) == list(fits.groupby("family").cumcount() + 1)
+    assert list(fits.mean_auc) == pytest.approx(list(fits.groupby("family").auc.cumsum() / fits.fold))
+    assert fits.groupby("fold").accounts.first().sum() == len(run.sql(LABELLED))
+    for _, fold in fits.groupby("fold"):
+        assert not fold.mean_auc[fold.outcome == "stopped"].max() > fold.mean_auc[fold.outcome == "continued"].min()
+    assert list(last.outcome == "stopped") == list(last.fold < 5) == list(run.output("standings", "family").reason.notna())
+    assert list(last.index[last.outcome == "winner"]) == [last.mean_auc[last.fold == 5].idxmax()]
+
+
+@runs(explanations.churn_tree_shapley, on=[SAMPLE])
+def test_shapley_values_add_up_and_find_what_drives_churn(run):
+    values = run.rows()
+    accounts = values.groupby("account_id").agg({"split": "first", "margin": "first", "shapley": "sum"})
+    assert len(values) == 19 * len(run.sql(EVERYONE))
+    assert list(values.baseline.unique()) == pytest.approx([accounts.margin[accounts.split == "train"].mean()])
+    assert list(accounts.shapley + values.baseline[0]) == pytest.approx(list(accounts.margin), abs=1e-9)
+    tested = run.sql(LABELLED).join(accounts, "account_id").query("split == 'test'")
+    assert brute_force.roc_area(tested.gone, tested.margin) > 0.77
+    sizes = run.output("mean_sizes").set_index(["feature", "split"]).mean_absolute_shapley.sort_index()
+    assert (sizes["contract"] > 3 * sizes["gender"]).all()
+    assert run.output("model/nodes").tree.max() == 50
+
+
+@runs(lifetimes.survival_cox_continuous)
+def test_cox_on_paid_months_matches_a_fit_that_walks_every_risk_set(run):
+    accounts = run.sql(f"""
+        SELECT * REPLACE (round(try_cast(total_charges AS DOUBLE) / monthly_charges, 9) AS tenure) FROM ({LABELLED})
+        WHERE monthly_charges > 0 AND try_cast(total_charges AS DOUBLE) > 0""")
+    x, sets = risk_terms(accounts), risk_sets(accounts)
+    risk = np.exp(x @ brute_force.cox(x, sets, efron=True)[0])
+    hazard = sum(at_risk * events.sum() / (risk @ at_risk) for events, at_risk in sets)
+    figures = {"relative_risk": risk, "baseline_hazard": hazard, "expected_events": risk * hazard}
+    assert_same_rows(run.table, accounts[["account_id"]].assign(duration=accounts.tenure, **figures), rtol=1e-6)
+    assert run.output("convergence").converged.all() and len(run.output("coefficients")) == 5
+
+
+@runs(lifetimes.survival_weibull_strata)
+def test_shared_weibull_is_a_maximum_with_the_stated_curvature(run):
+    accounts = run.sql(LABELLED)
+    contract, names = pd.factorize(accounts.contract)
+    found = run.rows().set_index("term").loc[["intercept", *lifetimes.RISK_TERMS, *"log_scale:" + names]]
+    x, point = brute_force.design(*risk_terms(accounts).T), found.estimate.to_numpy()
+
+    def likelihood(at):
+        z = (np.log(accounts.tenure.to_numpy() + 1) - x @ at[:6]) / np.exp(at[6:][contract])
+        return accounts.gone.to_numpy(float) @ (z - at[6:][contract]) - np.exp(z).sum()
+
+    def gradient(at):
+        return np.array([likelihood(at + 1e-20j * step).imag * 1e20 for step in np.eye(len(at))])
+
+    information = [(gradient(point - step) - gradient(point + step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
+    assert len(found) == run.table.num_rows and gradient(point) == pytest.approx(0 * point, abs=1e-6)
+    assert list(found.std_error) == pytest.approx(np.sqrt(np.diag(np.linalg.inv(information))), rel=1e-5)
+    assert run.output("lifetimes").median_life.count() == len(run.sql(EVERYONE))

@@ -13,10 +13,11 @@ from tallyworks.plans.bounded import TooManyRows, collect_bounded
 from tallyworks.plans.components import connected_components
 from tallyworks.plans.groups import TILE, attach, tile
 from tallyworks.plans.lineage import materialize, temporary_tables
-from tallyworks.plans.moments import gather_moments, sum_sparse_blocks
+from tallyworks.plans.moments import gather_moments
 from tallyworks.plans.neighbours import PivotCells, nearest
 from tallyworks.plans.parallel import input_splits, map_concurrently, spread, spread_alike, task_count, widen
 from tallyworks.plans.quantiles import exact_quantiles
+from tallyworks.plans.relay import Relay
 from tallyworks.plans.scan import Scan
 from tallyworks.sources.shards import exists
 from tests.brute_force import squared_distances
@@ -105,13 +106,18 @@ def test_clustered_points_in_many_dimensions_visit_few_cells_and_miss_no_neighbo
     assert len(visits) < 0.2 * len(queries) * len(set(home))
 
 
-def test_sparse_blocks_add_up_by_index(spark):
-    def summarise(block):
-        return block[:, 0].astype(int) % 3 * 400, np.column_stack([np.ones(len(block)), block[:, 0]])
+def test_a_relay_survives_a_lost_cache_and_keeps_only_its_latest_table(spark, monkeypatch):
+    def totals(batch):
+        return np.array([batch.num_rows, batch["id"].to_numpy().sum()])
 
-    sums = sum_sparse_blocks(spark.range(0, 9, numPartitions=4), summarise, (1_000, 2))
-    assert sums[::400].tolist() == [[3, 9], [3, 12], [3, 15]]
-    assert np.count_nonzero(sums) == 6
+    with Relay(spark) as relay:
+        first = relay.advance(spark.range(0, 100, numPartitions=5)).inputFiles()
+        second = relay.advance(relay.table.selectExpr("2 * id AS id")).unpersist(blocking=True).inputFiles()
+        assert relay.sum(totals).tolist() == [100, 9_900]
+        monkeypatch.setattr("tallyworks.plans.relay.MERGE_LANES", 2)
+        assert relay.sum(totals).tolist() == [100, 9_900]
+        assert exists(spark, second[0]) and not any(exists(spark, path) for path in first)
+    assert not exists(spark, second[0])
 
 
 def test_tiles_are_small_and_let_every_pair_meet_once(spark):
