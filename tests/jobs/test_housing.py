@@ -7,10 +7,11 @@ import pytest
 import regex
 
 from tallyworks.functions.distributions import chi_square_tail, f_tail, log_normal_tail, t_two_sided
-from tallyworks.jobs.housing import features, pricing, statistics
+from tallyworks.jobs.housing import features, pricing, statistics, structure
 from tallyworks.jobs.housing.inputs import ATTRIBUTES, CORE_ATTRIBUTES
+from tests import brute_force
 from tests.brute_force import design, least_squares, r_squared, residuals, rmse, rss
-from tests.support import SAMPLE, assert_same_rows, runs
+from tests.support import MADE_UP, SAMPLE, assert_same_rows, runs
 
 SOLD = "SELECT *, ln(sale_price) AS y FROM homes WHERE sale_price > 0 ORDER BY home_id"
 
@@ -298,3 +299,41 @@ def test_price_levels_come_only_from_other_folds(run):
         others = result[result.fold != fold]
         own = others.y[others.level == level]
         assert np.allclose(rates, (own.sum() + 20 * others.y.mean()) / (own.count() + 20), rtol=1e-9)
+
+
+@runs(structure.house_price_local_trend, on=(MADE_UP, SAMPLE))
+def test_price_curves_are_close_to_direct_local_fits(run):
+    for _, homes in run.sql(SOLD).merge(run.rows(), validate="1:1").groupby("bldg_type"):
+        x, y = homes[["gr_liv_area", "sale_price"]].to_numpy(float).T
+        fitted, sigma, errors = brute_force.local_quadratic(x, y, len(x) * 3 // 10)
+        assert list(homes.fitted) == pytest.approx(fitted, abs=0.005 * np.nan_to_num(sigma, nan=1), nan_ok=True)
+        assert list(homes.high - homes.low) == pytest.approx(3.92 * errors, rel=0.01, nan_ok=True)
+    assert run.table.num_rows == len(run.sql(SOLD)) and run.output("curves").groupby("bldg_type").size().max() == 80
+
+
+@runs(structure.homes_medoid_segments, on=(MADE_UP, SAMPLE))
+def test_medoids_come_close_to_a_full_search(run):
+    homes, found = run.sql("FROM homes ORDER BY home_id"), run.rows("home_id")
+    numbers, total, known = homes[list(ATTRIBUTES)].astype(float), 0, 0
+    columns = [*(numbers / (numbers.max() - numbers.min()).replace(0, 1)).to_numpy().T]
+    for values in columns + [homes[name].rank(method="dense").to_numpy() for name in structure.CATEGORIES]:
+        differences = np.minimum(abs(values[:, None] - values), 1)
+        total, known = total + np.nan_to_num(differences), known + np.isfinite(differences)
+    medoids = np.flatnonzero(found.home_id == found.medoid_id)
+    to_medoids = (total / known)[:, medoids]
+    assert list(found.medoid_id) == list(homes.home_id[medoids[to_medoids.round(9).argmin(axis=1)]])
+    assert list(found.distance) == pytest.approx(to_medoids.min(axis=1))
+    assert len(medoids) == 8 and found.distance.sum() < 1.025 * brute_force.least_medoid_total(total / known, 8)
+    assert run.output("medoids").members.sum() == len(homes)
+
+
+@runs(structure.house_tree_pruning)
+def test_pruning_path_is_that_of_a_plain_tree(run):
+    homes = run.sql(SOLD)
+    x, y, folds = attributes(homes).to_numpy(float), homes.sale_price.to_numpy(), homes.home_id.to_numpy() % 10
+    path, predictions = brute_force.pruning_path(x, y, folds, structure.COMPLEXITIES, 30, 20, 7)
+    assert_same_rows(run.table, path)
+    priced = run.output("predictions").set_index("home_id").predicted_price
+    assert list(priced[homes.home_id]) == pytest.approx(predictions)
+    assert priced.count() == len(run.sql("FROM homes"))
+    assert run.output("tree").predictor.isna().sum() == path.leaves[path.chosen].item()
