@@ -1,5 +1,8 @@
 """Quality control from the raw logs of factory test rigs."""
 
+import re
+from collections.abc import Callable, Iterator
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +13,12 @@ from tallyworks.functions.dates import parse_timestamps
 from tallyworks.functions.strings import PLAIN_DECIMAL, blank_to_null, parse_number
 from tallyworks.jobs import job
 from tallyworks.operators.aggregates import summarise
+from tallyworks.operators.custom import expand_rows
 from tallyworks.operators.joins import stack
 from tallyworks.operators.quality import control_chart, control_limits, iqr_filter
 from tallyworks.operators.ranking import sort_limit
 from tallyworks.plans.lineage import materialize
+from tallyworks.plans.parallel import widen
 from tallyworks.sources.delimited import split_ragged
 from tallyworks.sources.outputs import Outputs
 from tallyworks.sources.shards import exists
@@ -26,6 +31,11 @@ LINE = ("file_name", "line_no")
 PRODUCT_DAY = ("product_type", "test_day")
 BREACHES_SCHEMA = "product_type string, window_start timestamp_ntz, readings bigint, below bigint, above bigint"
 
+SWEEP_SCHEMA = "point int, serial string, frequency double, level double, status string"
+# A line's fields before its sweep, and the pairs of frequency and level that a rig measures.
+HEAD_FIELDS, SWEEP_POINTS = 6, 30
+SWEEP_NUMBER = re.compile(r"-?[0-9]{1,15}(\.[0-9]+)?")
+
 
 class LogLayout(NamedTuple):
     """Where a line holds each field, counting from 1."""
@@ -119,3 +129,24 @@ def follow_rig_logs(
         *product, "date(window_start) AS test_day", "hour(window_start) AS test_hour",
         "readings", "below", "above", "lcl", "ucl"
     )
+
+
+def sweep_points(raw_line: str | None) -> Iterator[tuple]:
+    """A row of ``SWEEP_SCHEMA`` for each pair of frequency and level in a log line, however many there are."""
+    fields = (raw_line or "").split(",")
+    numbers = [float(field) if SWEEP_NUMBER.fullmatch(field) else None for field in fields[HEAD_FIELDS:]]
+    for point, pair in enumerate(zip_longest(numbers[::2], numbers[1::2]), 1):
+        yield point, fields[0], *pair, "extra" if point > SWEEP_POINTS else "bad" if None in pair else "ok"
+
+
+@job
+def qc_sweep_expand(
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable[[str], Iterator[tuple]] = sweep_points,
+    schema: str = SWEEP_SCHEMA,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """Turn every log line into the rows that a function makes of it, by default the points of its frequency sweep."""
+    lines = widen(load(spark, data_dir, "qc_log"), *LINE)
+    return expand_rows(lines, ["raw_line"], function, schema, keep_empty).drop("raw_line")

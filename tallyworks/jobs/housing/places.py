@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyworks.jobs import job
 from tallyworks.jobs.housing.inputs import homes
 from tallyworks.operators.models.density import dbscan
-from tallyworks.operators.spatial import bbox_join, box_sums, disc_sums, polygon_join
+from tallyworks.operators.spatial import bbox_join, box_sums, centroids, disc_sums, polygon_join
+from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
 from tallyworks.sources.outputs import Outputs
 
@@ -79,6 +80,25 @@ def homes_in_tracts(spark: SparkSession, data_dir: str, tracts_dir: str, out_dir
     return locate_in_tracts(mapped_homes(spark, data_dir), spark.read.parquet(tracts_dir), out_dir)
 
 
+def place_by_centroid(tracts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Pair each tract with every ``neighborhood`` that holds its centroid, or with ``(none)``.
+
+    Both layers are polygons of ``parts``. A tract keeps its other columns, with its number of ``parts`` and its ``area``.
+    """
+    centres = materialize(centroids(tracts).withColumn("parts", F.size("parts")))
+    held = polygon_join(centres.select("x", "y").distinct(), neighborhoods.select("neighborhood", "parts"))
+    placed = attach(centres, held, ["x", "y"]).fillna("(none)", ["neighborhood"])
+    return placed.selectExpr(
+        *tracts.drop("parts").columns, "neighborhood", "parts", "area", "x AS centroid_x", "y AS centroid_y"
+    )
+
+
+@job
+def tracts_in_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the polygons of ``tracts.parquet`` in those of ``neighborhoods.parquet`` that hold their centroids."""
+    return place_by_centroid(*[spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("tracts", "neighborhoods")])
+
+
 @job
 def homes_density_clusters(spark: SparkSession, data_dir: str, radius: int = 300, min_homes: int = 5) -> DataFrame:
     """Dense clusters of homes of any shape. Homes outside all of them get cluster -1."""

@@ -1,12 +1,14 @@
-"""Hooks for a user's own pandas functions, for what Spark's built-in functions cannot say."""
+"""Hooks for a user's own Python and pandas functions, for what Spark's built-in functions cannot say."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.columns import quoted
 from tallyworks.plans.parallel import spread
 
 MAX_GROUP_ROWS = 5_000_000
@@ -26,6 +28,33 @@ def map_columns(
     return df.withColumns({column: apply(F.struct(column)) for column in columns})
 
 
+def expand_rows(
+    df: DataFrame,
+    columns: Sequence[str],
+    function: Callable[..., Iterable[Sequence] | None],
+    schema: str,
+    keep_empty: bool = False,
+) -> DataFrame:
+    """Repeat each row for every tuple of ``schema`` that a function of its ``columns`` returns or yields.
+
+    The function is called once for each row, with None for a null, and nothing is shuffled. A row that it expands to
+    nothing is dropped or, with ``keep_empty``, kept once with nulls. A new column replaces an old one of its name.
+    """
+    produced = StructType.fromDDL(schema).toNullable()
+    nothing = [(None,) * len(produced)] if keep_empty else []
+
+    class Expansion:
+        def eval(self, *values: object) -> Iterator[tuple]:
+            rows = iter(function(*values) or ())
+            first = next(rows, None)
+            yield from nothing if first is None else map(tuple, chain([first], rows))
+
+    expansion = F.udtf(Expansion, returnType=produced, useArrow=False)(*[F.col(quoted(name)).outer() for name in columns])
+    expanded = df.lateralJoin(expansion.toDF(*[f"_new{index}" for index in range(len(produced))]))
+    new = [F.col(f"_new{index}").alias(name) for index, name in enumerate(produced.names)]
+    return expanded.select(*map(quoted, df.drop(*produced.names).columns), *new)
+
+
 def apply_groups(
     df: DataFrame,
     keys: Sequence[str],

@@ -1,4 +1,8 @@
-"""Joins and neighbourhood sums for points on a plane. Points are tables with the columns ``x`` and ``y``."""
+"""Joins and neighbourhood sums on a plane.
+
+Points are tables with the columns ``x`` and ``y``. A ring is a list of ``(x, y)`` structs, closed or not and wound either
+way. Polygons have one ``ring``, or ``parts`` that do not overlap: each a list of its outer ring and then its holes.
+"""
 
 from collections.abc import Sequence
 
@@ -16,6 +20,8 @@ TILE_UNITS = 4_096
 GRID_GROWTH = 4
 MAX_GRID_LEVELS = 1_100
 
+_PARTS_TYPE = "array<array<array<struct<x: double, y: double>>>>"
+
 
 def _cells(low: Column, high: Column, side: Column | float) -> Column:
     """One row for every grid line's cell that the interval touches."""
@@ -93,16 +99,51 @@ _HOLDS = f"""
     OR size(filter(_edges, e -> (e.a.y > y) != (e.b.y > y) AND ({_SIDE} > 0) = (e.b.y > e.a.y))) % 2 = 1"""
 
 
+def _parts(polygons: DataFrame) -> str:
+    return f"CAST({'parts' if 'parts' in polygons.columns else 'array(array(ring))'} AS {_PARTS_TYPE})"
+
+
+def _edges(ring: str) -> str:
+    return f"transform({ring}, (corner, i) -> struct(corner AS a, {ring}[(i + 1) % size({ring})] AS b))"
+
+
+def centroids(polygons: DataFrame) -> DataFrame:
+    """Add each polygon's ``area`` without its holes, and that area's centre of mass as ``x`` and ``y``.
+
+    Sums are taken from the polygon's first corner and divided once, so far coordinates lose no precision. A polygon
+    without area has no centre.
+    """
+
+    def total(items: str, term: str) -> str:
+        return f"aggregate({items}, 0D, (total, item) -> total + {term})"
+
+    ax, ay, bx, by = (f"(item.{end}.{axis} - _origin.{axis})" for end in "ab" for axis in "xy")
+    factors = {"twice": "1", "x": f"({ax} + {bx})", "y": f"({ay} + {by})"}
+    sums = [f"{total(_edges('ring'), f'({ax} * {by} - {bx} * {ay}) * {by_}')} AS {name}" for name, by_ in factors.items()]
+    rings = f"transform(_parts, part -> transform(part, (ring, k) -> struct(k > 0 AS hole, {', '.join(sums)})))"
+    twice, x, y = (total("_rings", f"if(item.hole, -1, 1) * sign(item.twice) * item.{name}") for name in factors)
+    return (
+        polygons.withColumn("_parts", F.expr(_parts(polygons)))
+        .withColumn("_origin", F.expr("get(flatten(flatten(_parts)), 0)"))
+        .withColumn("_rings", F.flatten(F.expr(rings)))
+        .withColumns({
+            "area": F.expr(f"{twice} / 2"),
+            "x": F.expr(f"_origin.x + try_divide({x}, 3 * {twice})"),
+            "y": F.expr(f"_origin.y + try_divide({y}, 3 * {twice})"),
+        })
+        .drop("_parts", "_origin", "_rings")
+    )
+
+
 def polygon_join(points: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Pair each point with every polygon that holds it, edges and corners included.
+    """Pair each point with every polygon that holds it: all edges and corners included, the insides of holes not.
 
-    ``polygons`` has a ``ring`` of ``(x, y)`` structs of any shape. Each is filed in the grid whose cells are just
-    larger than itself, so it lands in at most four cells whether it is a street block or a country.
+    Each polygon is filed in the grid whose cells are just larger than itself, so it lands in at most four cells whether
+    it is a street block or a country. To place polygons in polygons, pass their ``centroids`` as the points.
     """
-    outlines = polygons.selectExpr(
-        "* EXCEPT (ring)",
-        "transform(ring, (corner, i) -> struct(corner AS a, ring[(i + 1) % size(ring)] AS b)) AS _edges",
-        *[f"array_{end}(ring.{axis}) AS _{end}_{axis}" for axis in "xy" for end in ("min", "max")],
+    edges = f"flatten(transform(flatten({_parts(polygons)}), outline -> {_edges('outline')}))"
+    outlines = polygons.withColumn("_edges", F.expr(edges)).drop("ring", "parts").selectExpr(
+        "*", *[f"array_{end}(_edges.a.{axis}) AS _{end}_{axis}" for axis in "xy" for end in ("min", "max")]
     )
     level = F.expr(f"coalesce(ceil(log({GRID_GROWTH}, greatest(_max_x - _min_x, _max_y - _min_y))), 0)")
     outlines = materialize(outlines.withColumn("_side", F.pow(GRID_GROWTH, level)))
@@ -113,4 +154,4 @@ def polygon_join(points: DataFrame, polygons: DataFrame) -> DataFrame:
         probes = probes.withColumn(f"_cell_{axis}", F.floor(F.col(axis) / side))
     pairs = probes.join(outlines, ["_side", "_cell_x", "_cell_y"])
     held = pairs.where(f"x BETWEEN _min_x AND _max_x AND y BETWEEN _min_y AND _max_y AND ({_HOLDS})")
-    return held.select(*points.columns, *[name for name in polygons.columns if name != "ring"])
+    return held.select(*points.columns, *[name for name in polygons.columns if name not in ("ring", "parts")])
