@@ -25,7 +25,9 @@ from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import map_concurrently
 from tallyworks.sources.delimited import read_as_text, write_delimited
 from tallyworks.sources.outputs import Outputs
+from tallyworks.sources.shards import exists
 from tallyworks.sources.tables import SCHEMAS, load
+from tallyworks.streaming.closing import END_OF_FEED, close_days
 from tallyworks.streaming.increments import stream_increments
 from tallyworks.streaming.runtime import KeyedTable, arriving_files, catch_up
 
@@ -176,3 +178,42 @@ def follow_case_reports(
         out.path("checkpoint"),
     )
     return table.read()
+
+
+@job
+def publish_closed_days(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    wait_days: int = 7,
+    disorder_seconds: int = 0,
+    files_per_batch: int | None = None,
+    final: bool = False,
+) -> DataFrame:
+    """Take in new report files, and publish each province's day once, when the wait for its revisions is over.
+
+    Returns the published days with their counts of late reports. With ``final`` the feed has ended, and all days close.
+    The table ``published`` has a folder for each ``kind``: the closed days, the late reports and the unreadable ones.
+    It and the ``checkpoint`` carry over, so a later run with the same ``out_dir`` resumes.
+    """
+    out, totals = Outputs(spark, "publish_closed_days", out_dir), ["cases", "deaths"]
+    last_tick = spark.range(1, numPartitions=1).select(F.lit(END_OF_FEED).cast("timestamp_ntz").alias("received_at"))
+    if not exists(spark, out.path("ticks")):
+        last_tick.limit(0).write.parquet(out.path("ticks"))
+    reports = arriving_files(spark, folder, SCHEMAS["case_reports"], files_per_batch).fillna("(all)", ["province"])
+    ticks = arriving_files(spark, out.path("ticks"), "received_at timestamp_ntz")
+    feed = reports.withColumn("report_day", parse_dates("report_date", DATE_FORMATS)).unionByName(ticks, True)
+    events = close_days(feed, PROVINCE, "report_day", "received_at", "report_id", totals, wait_days, disorder_seconds)
+    writer = events.writeStream.format("parquet").partitionBy("kind").option("path", out.path("published"))
+    catch_up(writer, out.path("checkpoint"))
+    if final:
+        last_tick.write.parquet(out.path("ticks"), mode="append")
+        catch_up(writer, out.path("checkpoint"))
+
+    published = spark.read.schema(events.schema).parquet(out.path("published")).where("kind != 'unreadable'")
+    figures = ["report_id", *totals, *[f"new_{name}" for name in totals]]
+    return published.groupBy(*PROVINCE_DAY).agg(
+        F.expr("coalesce(sum(timely_reports), 0) AS timely_reports"),
+        F.expr("count_if(kind = 'late') AS late_reports"),
+        *[F.expr(f"max(if(kind = 'closed', {name}, NULL)) AS {name}") for name in figures],
+    )
