@@ -20,8 +20,6 @@ from tallyworks.plans.groups import Arrays, map_groups
 from tallyworks.plans.lineage import materialize
 
 VALUE_BLOCKS = 512
-# numpy draws exact hypergeometric counts below this many rows. Beyond it their binomial limit is used.
-EXACT_DRAW_LIMIT = 10**9
 
 Draw = Callable[[np.random.Generator, int, int, np.ndarray], np.ndarray]
 
@@ -92,12 +90,17 @@ def _with_replacement(rng: np.random.Generator, size: int, rest: int, wanted: np
 
 
 def _without_replacement(rng: np.random.Generator, size: int, rest: int, wanted: np.ndarray) -> np.ndarray:
-    if max(size, rest) < EXACT_DRAW_LIMIT:
-        return rng.hypergeometric(size, rest, wanted)
-    smaller, share = min(size, rest), wanted / (size + rest)
-    swing = (rng.binomial(smaller, share) - smaller * share) * np.sqrt(1 - smaller / (size + rest))
-    drawn = np.clip(np.rint(smaller * share + swing).astype(np.int64), wanted - max(size, rest), wanted)
-    return drawn if size <= rest else wanted - drawn
+    """Exact hypergeometric counts for piles of any size, from binomial ones.
+
+    A coin for every row gives a uniform sample of about the wanted size. Coins among the chosen rows then take some out,
+    or coins among the others put some in, which keeps it uniform and leaves about the square root of the gap.
+    """
+    piles, chosen = np.array([[size], [rest]]), np.zeros((2, len(wanted)), np.int64)
+    while len(unsettled := np.flatnonzero(gaps := wanted - chosen.sum(axis=0))):
+        gap, own = gaps[unsettled], chosen[:, unsettled]
+        movable = np.where(gap > 0, piles - own, own)
+        chosen[:, unsettled] += np.sign(gap) * rng.binomial(movable, np.abs(gap) / movable.sum(axis=0))
+    return chosen[0]
 
 
 def _deal(draw: Draw, rng: np.random.Generator, sizes: np.ndarray, wanted: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -102,3 +104,10 @@ def test_shuffles_of_billions_of_rows_have_the_right_spread():
     drawn = experiments._without_replacement(np.random.default_rng(0), 6 * 10**9, 4 * 10**9, np.full(5_000, 3 * 10**9))
     assert drawn.mean() == pytest.approx(1.8e9, rel=1e-6)
     assert drawn.var() == pytest.approx(3e9 * 0.24 * 0.7, rel=0.06)
+
+
+@pytest.mark.parametrize(("size", "rest", "wanted"), [(7, 5, 6), (3 * 10**12, 10**12, 4), (2, 0, 2), (4, 9, 0)])
+def test_draws_without_replacement_have_the_exact_law_at_any_size(size, rest, wanted):
+    drawn = experiments._without_replacement(np.random.default_rng(1), size, rest, np.full(200_000, wanted))
+    exact = [math.comb(size, k) * math.comb(rest, wanted - k) / math.comb(size + rest, wanted) for k in range(wanted + 1)]
+    assert np.bincount(drawn, minlength=wanted + 1) / len(drawn) == pytest.approx(exact, abs=0.004)
