@@ -95,8 +95,12 @@ def map_cogroups(
     keys: Sequence[str],
     function: Callable[[pa.Table, pa.Table], Mapping[str, object]],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Run a function on the two sides' Arrow tables for every key that both have. Groups must be bounded."""
+    """Run a function on the two sides' Arrow tables for every key that both have. Groups must be bounded.
+
+    The groups are spread at full width, unless a number of ``tasks`` is given.
+    """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
@@ -105,7 +109,8 @@ def map_cogroups(
         return pa.table(function(ours, theirs)).select(fields.names).cast(fields)
 
     # Renaming gives each side columns of its own, even when both come from one table.
-    left, right = spread_alike([side.toDF(*side.columns) for side in (left, right)], *keys)
+    sides = [side.toDF(*side.columns) for side in (left, right)]
+    left, right = [side.repartition(tasks, *keys) for side in sides] if tasks else spread_alike(sides, *keys)
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
