@@ -11,6 +11,7 @@ from dataclasses import dataclass
 LEGAL_TERMS = (
     "licen", "copyright", "©", "right", "permission", "redistribut", "warrant", "as is", "liable", "free software",
     "public domain", "advertising", "proprietary", "creative commons", "gpl", "cc0", "cc by", "apache", "under",
+    "end of terms", "these terms", "bsd",
 )
 
 _GRANT = r"(?:licensed|released|distributed|published|available|provided|covered|governed|subject|modify it)"
@@ -22,8 +23,65 @@ _VERSION = r"(?: [a-z]+){0,12}? "
 _COMMONS = r"(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv[a-z]*)"
 
+# What a sentence that names no known licence is called if it grants one all the same.
+UNKNOWN_GRANT = "UnknownGrant"
+ANY_GRANT = rf"licensed under|{_GRANT} (?:\w+ ){{0,2}}?(?:under|by|to) (?:\w+ ){{0,8}}?(?<!\bthe |\bthis |\bthat )license"
+
+# The titles of whole licence texts. Identifiers with a colon are kept for titles, which no rule reaches across.
+_TITLES = {
+    "AGPL-3.0": "gnu affero general public license 3 19 november 2007",
+    "GPL-3.0": "gnu general public license 3 29 june 2007",
+    "GPL-2.0": "gnu general public license 2 june 1991",
+    "GPL-1.0": "gnu general public license 1 february 1989",
+    "LGPL-3.0": "gnu lesser general public license 3 29 june 2007",
+    "LGPL-2.1": "gnu lesser general public license 2 1 february 1999",
+    "LGPL-2.0": "gnu library general public license 2 june 1991",
+    "GFDL-1.3": "gnu free documentation license 1 3 3 november 2008",
+    "GFDL-1.2": "gnu free documentation license 1 2 november 2002",
+    "MPL-2.0": "^mozilla public license 2 0",
+    "MPL-1.1": "^mozilla public license 1 1",
+    "Apache-2.0": "apache license 2 0 january 2004",
+    "Artistic-1.0": "^the artistic license(?! 2)",
+    "CC0-1.0": "^cc0 1 0 universal",
+}
+# Further licences that are known by their names alone: the kind of terms, and the name.
+_NAMED = {
+    "BUSL-1.1": ("proprietary", "business source license|busl"),
+    "Elastic-2.0": ("proprietary", "elastic license"),
+    "SSPL-1.0": ("copyleft", "server side public license|sspl"),
+    "GFDL": ("copyleft", "free documentation license|gfdl"),
+    "EUPL-1.2": ("copyleft", "(?:european union public license|eupl) 1 2"),
+    "MPL-1.1": ("weak_copyleft", "(?:mozilla public license|mpl) 1 1"),
+    "EPL-1.0": ("weak_copyleft", "(?:eclipse public license|epl) 1"),
+    "CDDL-1.0": ("weak_copyleft", "(?:common development and distribution license|cddl) 1 0"),
+    "Artistic-2.0": ("weak_copyleft", "artistic license 2"),
+    "Apache": ("permissive", "apache(?: software)? license(?! 2)"),
+    "BSD": ("permissive", "(?<!clause |new |modified |revised |simplified )bsd(?! [23] clause)"),
+    "BSL-1.0": ("permissive", "boost software license"),
+    "0BSD": ("permissive", "0bsd|zero clause bsd"),
+    "Zlib": ("permissive", "zlib(?: libpng)? license"),
+    "PSF-2.0": ("permissive", "(?:python software foundation|psf) license"),
+}
+
 SENTENCES = {
+    **{f"Title:{licence}": title for licence, title in _TITLES.items()},
+    # Landmarks in the bodies of those texts.
+    "Verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "EndOfTerms": r"end of terms and conditions",
+    "HowToApply": r"how to apply (?:these terms to your new|the apache license)",
+    "GnuDisclaimer": r"to sign a copyright disclaimer for the",
+    "LgplProxy": r"a proxy can decide whether future versions of the gnu lesser",
+    "GfdlRevisions": r"may publish new revised versions of the gnu free documentation license",
+    "GfdlExamples": r"we recommend releasing these examples in parallel under your choice",
+    "MplGrant": r"each contributor hereby grants you a world wide royalty free non exclusive license",
+    "Mpl1Choice": r"a recipient may use your version of this file under either the mpl",
+    "Mpl2Secondary": r"this source code form is incompatible with secondary licenses",
+    "ApacheGrant": r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge",
+    "ApacheLimits": r"specific language governing permissions and limitations under the license",
+    "ArtisticIntent": r"the intent of this document is to state the conditions under which a package may be copied",
+    "Cc0NoParty": r"creative commons is not a party to this document",
     # One-sentence grants that name a licence.
+    **{f"Names{licence}": f"{_UNDER}(?:{name})" for licence, (_, name) in _NAMED.items()},
     "NamesMit": _UNDER + "(?:mit|expat)",
     "NamesApache2": _UNDER + "apache(?: software)?(?: license)? 2",
     "NamesAgpl3": _UNDER + "(?:gnu )?(?:affero general public license|agpl)",
@@ -49,7 +107,8 @@ SENTENCES = {
     # Qualifiers within such a sentence.
     "Version4": r"(?:by|nc|sa|nd|attribution|(?:non)?commercial|(?:share)?alike|(?:no)?deriv[a-z]*) 4 0",
     "OrLater": r"any later version|[0-9] or later",
-    # The MIT and ISC licences.
+    # The Boost, MIT and ISC licences.
+    "BoostGrant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitKeepNotice": r"copyright notice and this permission notice (?:\w+ ){0,5}?shall be included",
     "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without",
@@ -69,15 +128,18 @@ SENTENCES = {
     "NoWarranty": r"provided (?:\w+ ){0,8}?as is|without any warranty|without warranties or conditions",
 }
 
-# The kinds of terms, from the fewest restrictions on reuse to the most.
-TERMS = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_derivatives", "non_commercial", "proprietary")
+# The kinds of terms, from the fewest restrictions on reuse to the most. Unknown terms may be worse than any open ones.
+TERMS = (
+    "public_domain", "permissive", "weak_copyleft", "copyleft", "unknown", "no_derivatives", "non_commercial",
+    "proprietary",
+)
 
 
 @dataclass(frozen=True)
 class Rule:
     """A licence applies if its ``sentences`` follow one another in this order; a trailing ``?`` makes one optional.
 
-    A ``fallback`` rule counts only if no rule before it has matched.
+    ``...`` stands for any sentences but a title. A ``fallback`` rule counts only if nothing before it has matched.
     """
 
     licence: str
@@ -90,12 +152,35 @@ def _gnu(licence: str, terms: str, sentence: str) -> tuple[Rule, Rule]:
     return Rule(f"{licence}-or-later", terms, f"{sentence} OrLater"), Rule(licence, terms, sentence)
 
 
+def _bodies(licence: str, terms: str, body: str, appendix: str = "") -> list[Rule]:
+    """A whole text from its title on, with its appendix or without. It uses up the licences that it only mentions."""
+    endings = [appendix, ""] if appendix else [""]
+    return [Rule(licence, terms, f"Title:{licence} ... {body} {ending}") for ending in endings]
+
+
 def _commons(licence: str, terms: str, sentence: str) -> tuple[Rule, Rule]:
     return Rule(f"{licence}-4.0", terms, f"{sentence} Version4"), Rule(licence, terms, sentence)
 
 
+_GNU_TEXT = "Verbatim ... EndOfTerms", "HowToApply ... GnuDisclaimer"
+UNKNOWN_RULE = Rule("unknown", "unknown", UNKNOWN_GRANT)
+
 # A rule uses up the sentences that it matches, so longer forms stand before the shorter ones that they contain.
 RULES = (
+    *_bodies("AGPL-3.0", "copyleft", *_GNU_TEXT),
+    *_bodies("GPL-3.0", "copyleft", *_GNU_TEXT),
+    *_bodies("GPL-2.0", "copyleft", *_GNU_TEXT),
+    *_bodies("GPL-1.0", "copyleft", *_GNU_TEXT),
+    *_bodies("LGPL-3.0", "weak_copyleft", "Verbatim ... LgplProxy"),
+    *_bodies("LGPL-2.1", "weak_copyleft", *_GNU_TEXT),
+    *_bodies("LGPL-2.0", "weak_copyleft", *_GNU_TEXT),
+    *_bodies("GFDL-1.3", "copyleft", "Verbatim ... GfdlRevisions", "... GfdlExamples"),
+    *_bodies("GFDL-1.2", "copyleft", "Verbatim ... GfdlRevisions", "... GfdlExamples"),
+    *_bodies("MPL-2.0", "weak_copyleft", "MplGrant", "... Mpl2Secondary"),
+    *_bodies("MPL-1.1", "weak_copyleft", "MplGrant", "... Mpl1Choice"),
+    *_bodies("Apache-2.0", "permissive", "ApacheGrant ... EndOfTerms", "HowToApply ... ApacheLimits"),
+    *_bodies("Artistic-1.0", "weak_copyleft", "ArtisticIntent ... NoWarranty"),
+    *_bodies("CC0-1.0", "public_domain", "Cc0NoParty"),
     *_gnu("AGPL-3.0", "copyleft", "NamesAgpl3"),
     *_gnu("GPL-3.0", "copyleft", "NamesGpl3"),
     *_gnu("GPL-2.0", "copyleft", "NamesGpl2"),
@@ -127,6 +212,9 @@ RULES = (
     Rule("CC0-1.0", "public_domain", "NamesCc0"),
     Rule("Public-Domain", "public_domain", "PublicDomain"),
     Rule("Proprietary", "proprietary", "Proprietary"),
+    Rule("BSL-1.0", "permissive", "BoostGrant"),
+    *[Rule(licence, terms, f"Names{licence}") for licence, (terms, _) in _NAMED.items()],
+    UNKNOWN_RULE,
     # Open licences often begin with this reservation too.
     Rule("All-Rights-Reserved", "proprietary", "RightsReserved", fallback=True),
 )

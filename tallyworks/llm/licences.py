@@ -1,7 +1,8 @@
 """Recognising licences by their sentences (German, Manabe and Inoue, 2010), with built-in functions alone.
 
 A text is split into sentences. Each is normalised and replaced by the identifiers of the known licence sentences that
-it holds, and ordered rules are matched against that sequence. No Python runs on the executors and nothing is shuffled.
+it holds, and ordered rules are matched against that sequence. SPDX tags are expressions rather than sentences, and are
+read as such. No Python runs on the executors and nothing is shuffled.
 """
 
 import re
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import any_of
+from tallyworks.llm import spdx
 from tallyworks.llm.columns import let, whole_text, with_fields
-from tallyworks.llm.licence_rules import LEGAL_TERMS, RULES, SENTENCES, TERMS, Rule
+from tallyworks.llm.licence_rules import ANY_GRANT, LEGAL_TERMS, RULES, SENTENCES, TERMS, UNKNOWN_GRANT, UNKNOWN_RULE, Rule
 
 NO_LICENCE = "none"
 # Stands for any run of sentences that are not known, so that a rule cannot match across them.
@@ -56,7 +58,12 @@ def _identifiers(normalised: Column, sentences: Mapping[str, str]) -> Column:
         F.struct(F.regexp_instr(normalised, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
         for name, pattern in sentences.items()
     ])
-    return F.array_join(F.sort_array(F.filter(places, lambda found: found["place"] > 0))["name"], " ")
+
+    def with_unknown_grant(known: Column) -> Column:
+        unnamed = ~known.rlike(r"\bNames|:") & normalised.rlike(rf"\b(?:{ANY_GRANT})\b")
+        return F.trim(F.concat_ws(" ", known, F.when(unnamed, UNKNOWN_GRANT)))
+
+    return let(F.array_join(F.sort_array(F.filter(places, lambda at: at["place"] > 0))["name"], " "), with_unknown_grant)
 
 
 def sentence_sequence(
@@ -75,11 +82,11 @@ def sentence_sequence(
 
 def _rule_pattern(rule: Rule) -> str:
     steps = ((name.removesuffix("?"), "?" * name.endswith("?")) for name in rule.sentences.split())
-    return "".join(rf"(?: {re.escape(name)}\b){optional}" for name, optional in steps)
+    return "".join("[^:]*?" if name == "..." else rf"(?: {re.escape(name)}(?!\S)){optional}" for name, optional in steps)
 
 
-def _matching_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
-    """The numbers of the rules that match, in their order. Each takes its sentences out of the sequence."""
+def _matching_rules(sequence: Column, rules: Sequence[Rule], tagged: Column) -> Column:
+    """The ``tagged`` numbers of rules, and those of the rules that match. Each takes its sentences out of the sequence."""
     patterns, fallbacks = F.lit([_rule_pattern(rule) for rule in rules]), F.lit([rule.fallback for rule in rules])
 
     def apply(state: Column, number: Column) -> Column:
@@ -88,10 +95,9 @@ def _matching_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
         applied = F.struct(left.alias("left"), F.array_append(state["matched"], number).alias("matched"))
         return F.when(is_due & F.regexp_like(state["left"], pattern), applied).otherwise(state)
 
-    nothing = F.array().cast("array<int>")
-    start = F.struct(F.concat(F.lit(" "), sequence).alias("left"), nothing.alias("matched"))
-    matched = F.aggregate(F.lit(list(range(len(rules)))), start, apply)["matched"]
-    return F.when(sequence != "", matched).otherwise(nothing)
+    start = F.struct(F.concat(F.lit(" "), sequence).alias("left"), tagged.alias("matched"))
+    due = F.slice(F.lit(list(range(len(rules)))), 1, F.when(sequence == "", 0).otherwise(len(rules)))
+    return F.aggregate(due, start, apply)["matched"]
 
 
 def scan_licences(
@@ -103,23 +109,36 @@ def scan_licences(
     """Add the licences that each whole ``text`` declares.
 
     ``licences`` lists them all in the order of the rules. ``licence`` is the most restrictive one, the earlier rule
-    on a tie, and ``terms`` its kind of terms. ``sentence_ids`` is the evidence: the ``sentence_sequence`` of the text.
-    A text that is null or empty, or that no rule matches, has an empty list and the licence and terms ``none``. Every
-    row is judged alone.
+    on a tie, and ``terms`` its kind of terms; where an SPDX tag offers a choice, the freest counts. A grant or a tag
+    that no rule knows is ``unknown``. ``sentence_ids`` is the evidence: the ``sentence_sequence`` of the text.
+
+    A text that is null or empty, or that declares nothing, has an empty list and the licence and terms ``none``. Every
+    row is judged alone, so repeated rows stay repeated and an empty table stays empty. The four columns replace input
+    columns of their names. A very long text takes memory in proportion to its length.
     """
+    rules = list(dict.fromkeys([*rules, UNKNOWN_RULE]))
     names, terms = F.lit([rule.licence for rule in rules]), F.lit([rule.terms for rule in rules])
-    strictest_first = F.lit(sorted(range(len(rules)), key=lambda number: -TERMS.index(rules[number].terms)))
-
-    def report(sequence: Column, matched: Column) -> Column:
-        strictest = F.get(F.array_intersect(strictest_first, matched), 0)
-        return F.struct(
-            F.coalesce(F.get(names, strictest), F.lit(NO_LICENCE)).alias("licence"),
-            F.coalesce(F.get(terms, strictest), F.lit(NO_LICENCE)).alias("terms"),
-            F.array_distinct(F.transform(matched, lambda number: F.get(names, number))).alias("licences"),
-            sequence.alias("sentence_ids"),
-        )
-
-    def judge(sequence: Column) -> Column:
-        return let(_matching_rules(sequence, rules), lambda matched: report(sequence, matched))
-
-    return with_fields(docs, let(sentence_sequence(whole_text(), sentences, legal_terms), judge))
+    freest_first = sorted(range(len(rules)), key=lambda number: (TERMS.index(rules[number].terms), -number))
+    ranks = {rules[number].licence: rank for rank, number in enumerate(freest_first)}
+    known = ranks, ranks[UNKNOWN_RULE.licence]
+
+    def pick(values: Column, places: Column) -> Column:
+        return F.transform(places, lambda place: F.get(values, place))
+
+    def judge(read: Column) -> Column:
+        def report(matched: Column) -> Column:
+            strictest = F.try_element_at(F.array_intersect(F.lit(freest_first), matched), F.lit(-1))
+            listed = F.concat(matched, pick(F.lit(freest_first), spdx.named(F.flatten(read["tags"]), *known)))
+            return F.struct(
+                F.coalesce(F.get(names, strictest), F.lit(NO_LICENCE)).alias("licence"),
+                F.coalesce(F.get(terms, strictest), F.lit(NO_LICENCE)).alias("terms"),
+                F.array_distinct(pick(names, F.sort_array(listed))).alias("licences"),
+                read["sequence"].alias("sentence_ids"),
+            )
+
+        tagged = pick(F.lit(freest_first), F.transform(read["tags"], lambda tag: spdx.binding(tag, *known)))
+        return let(_matching_rules(read["sequence"], rules, tagged), report)
+
+    prose = F.regexp_replace(whole_text(), spdx.TAG, "\n\n")
+    sequence = let(prose, lambda text: sentence_sequence(text, sentences, legal_terms))
+    return with_fields(docs, let(F.struct(sequence.alias("sequence"), spdx.tags(whole_text()).alias("tags")), judge))

@@ -1,7 +1,14 @@
 """Licence recognition. The copyright holders are made up for the test."""
 
+import random
+from pathlib import Path
+
+import pytest
+import regex
+
+from tallyworks.llm import licences
 from tallyworks.llm.jobs import document_licences
-from tallyworks.llm.licence_rules import RULES, SENTENCES
+from tallyworks.llm.licence_rules import ANY_GRANT, LEGAL_TERMS, RULES, SENTENCES, TERMS, UNKNOWN_GRANT
 from tallyworks.llm.licences import scan_licences
 from tests.llm.corpus import ODD_TEXTS, TEXTS, assert_runs_in_one_native_stage, prose, sample_rows
 from tests.support import SAMPLE, data_folder, rows
@@ -47,13 +54,100 @@ NOTICES = {
     "This file is not licensed under the MIT License.": "",
     "It isn't released under the GPL, but released under the ISC license.": "ISC",
     "She studied at MIT and holds a driving license. The Apache lived under the hills.": "",
+    "Licensed under the Apache License.": "Apache",
+    "Released under the BSD license.": "BSD",
+    "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+    "All rights reserved. Use of this source code is governed by a BSD-style license.": "BSD",
+    "SPDX-License-Identifier: BUSL-1.1": "BUSL-1.1",
+    "<!-- SPDX-License-Identifier: SSPL-1.0-->": "SSPL-1.0",
+    "All rights reserved.\n// SPDX-License-Identifier: MIT": "MIT",
+    "This model is distributed under the Acme Community License.": "unknown",
+}
+TAGS = {
+    "GPL-2.0-only OR MIT": "MIT",
+    "MIT AND GPL-2.0+": "GPL-2.0-or-later",
+    "GPL-3.0 AND BUSL-1.1 OR Zlib": "Zlib",
+    "MPL-2.0 AND (BUSL-1.1 OR (Zlib))": "MPL-2.0",
+    "(GPL-2.0 WITH Linux-syscall-note) OR LicenseRef-Acme": "GPL-2.0",
+    "MIT AND LicenseRef-Acme": "unknown",
+    "AGPL-3.0 AND (MIT OR ISC": "AGPL-3.0",
+    "CC0-1.0) or MIT.": "CC0-1.0",
+}
+# The whole texts that Debian and its kin install, by file name.
+INSTALLED = Path("/usr/share/common-licenses")
+WHOLE_TEXTS = {
+    "Artistic": "Artistic-1.0",
+    "BSD": "BSD-3-Clause",
+    **{name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+    **{name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0")},
 }
 
 
+def plain_sequence(text: str) -> list[str]:
+    sequence = []
+    for sentence in regex.split(rf"(?:{licences._SENTENCE_END})\s*", text):
+        normalised = sentence.lower()
+        if not regex.search("|".join(LEGAL_TERMS).replace(" ", "[^a-z0-9]+"), normalised):
+            sequence.append("_")
+            continue
+        for pattern, replacement in licences._REWRITES:
+            normalised = regex.sub(pattern, replacement, normalised)
+        found = {name: regex.search(rf"\b(?:{pattern})\b", normalised.strip()) for name, pattern in SENTENCES.items()}
+        names = sorted((name for name in found if found[name]), key=lambda name: (found[name].start(), name))
+        if regex.search(rf"\b(?:{ANY_GRANT})\b", normalised) and not any(n.startswith(("Names", "Title")) for n in names):
+            names.append(UNKNOWN_GRANT)
+        sequence += names or ["_"]
+    return sequence
+
+
+def end_of_match(steps: list[str], sequence: list[str], at: int) -> int | None:
+    if not steps:
+        return at
+    if steps[0] == "...":
+        title = next((place for place in range(at, len(sequence)) if ":" in sequence[place]), len(sequence))
+        options = range(at, title + 1)
+    else:
+        options = [at + 1] * (sequence[at : at + 1] == [steps[0].removesuffix("?")]) + [at] * steps[0].endswith("?")
+    return next(filter(None, (end_of_match(steps[1:], sequence, place) for place in options)), None)
+
+
+def plain_scan(text: str) -> tuple[str, list[str]]:
+    sequence, matched = plain_sequence(text), []
+    for rule in RULES if set(sequence) != {"_"} else ():
+        for at in range(len(sequence) if not (rule.fallback and matched) else 0):
+            if end := end_of_match(rule.sentences.split(), sequence, at):
+                sequence[at:end] = ["_"] * (end - at)
+                matched.append(rule)
+    strictest = max(matched, key=lambda rule: TERMS.index(rule.terms)).licence if matched else "none"
+    return strictest, list(dict.fromkeys(rule.licence for rule in matched))
+
+
+@pytest.mark.skipif(not INSTALLED.is_dir(), reason="this system has no folder of licence texts")
+def test_whole_texts_are_not_mistaken_for_the_licences_that_they_mention(table):
+    texts = {licence: (INSTALLED / name).read_text(encoding="utf-8") for name, licence in WHOLE_TEXTS.items()}
+    texts["GPL-3.0,LGPL-2.1,MIT"] = "\n\n".join([texts["LGPL-2.1"], "Released under the MIT License.", texts["GPL-3.0"]])
+    texts["GPL-3.0,GPL-2.0"] = texts["GPL-3.0"].partition("How to Apply These")[0] + texts["GPL-2.0"]
+    found = scan_licences(table("expected string, text string", texts.items()))
+    assert {row.expected: ",".join(row.licences) for row in found.collect()} == dict(zip(texts, texts))
+    assert [",".join(plain_scan(text)[1]) for text in texts.values()] == list(texts)
+
+
+def test_a_tag_binds_by_its_freest_choice_and_its_strictest_conjunct(table):
+    docs = table("tag string, text string", [(tag, f"/* SPDX-License-Identifier: {tag} */\nint x;") for tag in TAGS])
+    assert dict(rows(scan_licences(docs).select("tag", "licence"))) == TAGS
+
+
+def test_jumbled_notices_are_read_as_a_plain_matcher_reads_them(table):
+    parts = [*(notice for notice in NOTICES if "SPDX" not in notice), ENDORSEMENT, MIT_GRANT, MIT_NOTICE, prose(1, 20)]
+    texts = ["\n\n".join(random.Random(seed).choices(parts, k=4)) for seed in range(150)]
+    found = scan_licences(table(TEXTS, enumerate(texts))).select("doc_id", "licence", "licences")
+    assert rows(found) == [(number, *plain_scan(text)) for number, text in enumerate(texts)]
+
+
 def test_notices_are_recognised_inside_prose(table):
     docs = [(number, f"{prose(number, 30)}\n{notice}\n\n{prose(1, 30)}") for number, notice in enumerate(NOTICES)]
     found = rows(scan_licences(table(TEXTS, docs)).select("doc_id", "licences"))
-    assert dict(zip(NOTICES, (",".join(licences) for _, licences in found))) == NOTICES
+    assert dict(zip(NOTICES, (",".join(listed) for _, listed in found))) == NOTICES
 
 
 def test_any_separator_may_stand_inside_the_only_legal_term(table):
@@ -82,7 +176,8 @@ def test_odd_rows_have_no_licence(table):
 
 
 def test_rules_use_only_known_sentences():
-    assert {name.removesuffix("?") for rule in RULES for name in rule.sentences.split()} <= set(SENTENCES)
+    used = {name.removesuffix("?") for rule in RULES for name in rule.sentences.split()}
+    assert used <= {*SENTENCES, UNKNOWN_GRANT, "..."}
 
 
 def test_sample_licence_lines_are_found_natively(spark, capsys):
@@ -91,4 +186,4 @@ def test_sample_licence_lines_are_found_natively(spark, capsys):
     found = dict(rows(report.select("doc_id", "licence")))
     for doc_id, text in sample_rows("documents", "doc_id", "text"):
         stated = {licence for line, licence in ONE_LINERS.items() if line in text}
-        assert found[doc_id] in stated if stated else found[doc_id] == "none" or "under" in text or "rights" in text
+        assert found[doc_id] == plain_scan(text)[0] and (found[doc_id] in stated or not stated)
