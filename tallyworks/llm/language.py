@@ -1,30 +1,27 @@
 """Language identification by interpolated Kneser-Ney character models (Chen and Goodman, 1998).
 
-Spark counts the character n-grams of all training texts and smooths the counts. Every n-gram is kept, in shards of
-sorted hash arrays, which the tasks search one after another to find a text's cross-entropy in bits per character. The
-language with the lowest wins, unless held-out texts say that even this is too high for it.
+Spark counts the character n-grams of all training texts and smooths the counts. Every n-gram is kept, in the sorted
+hash arrays of a ``gram_store``, which tasks search to find a text's cross-entropy in bits per character. The language
+with the lowest wins, unless held-out texts say that even this is too high for it. No model is fetched or broadcast.
 """
 
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.draws import uniform
 from tallyworks.llm import batches
 from tallyworks.llm.columns import with_fields
-from tallyworks.plans.bounded import distinct_values
+from tallyworks.llm.gram_store import GramStore, row_hashes, store_folder
+from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import map_concurrently
-from tallyworks.plans.scan import number_rows
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -39,13 +36,6 @@ def _symbol(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else _GAP
 
 
-def _row_hashes(symbols: np.ndarray) -> np.ndarray:
-    hashes = np.ones(len(symbols), np.uint64)
-    for column in symbols.T:
-        hashes = batches.combine_hashes(hashes, column)
-    return hashes
-
-
 @dataclass(frozen=True)
 class Grams:
     """The n-grams of a run of texts: the ``distinct`` ones as rows, the row of each occurrence, and counts by text.
@@ -81,83 +71,26 @@ class Grams:
         return cls(symbols[example[:, None] + np.arange(order)], occurrences, counts)
 
 
-@dataclass(frozen=True)
-class HashArray:
-    """Numbers stored under hashes, in the order of the hashes."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of_sums(cls, hashes: np.ndarray, values: np.ndarray) -> "HashArray":
-        """Add up the values of equal hashes."""
-        distinct, index = np.unique(hashes, return_inverse=True)
-        return cls(distinct, np.bincount(index, values))
-
-    def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The value of each hash, or 0."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, self.values[at], 0.0)
-
-
-@dataclass(frozen=True)
-class ModelPart:
-    """Some n-grams of a language: the discounted share of each in its context, and the sum of those by context."""
-
-    language: str
-    shares: HashArray
-    spent: HashArray
-
-    @classmethod
-    def of(cls, language: str, rows: pd.DataFrame, order: int) -> "ModelPart":
-        """Pack rows of ``(gram, share)``."""
-        symbols = rows["gram"].to_numpy(f"U{order}").view(np.uint32).reshape(-1, order)
-        lengths = np.count_nonzero(symbols, axis=1)[:, None]
-        prefixes = np.column_stack([_row_hashes(symbols[:, :length]) for length in range(order + 1)])
-        shares = HashArray.of_sums(np.take_along_axis(prefixes, lengths, 1).ravel(), rows["share"])
-        spent = HashArray.of_sums(np.take_along_axis(prefixes, lengths - 1, 1).ravel(), rows["share"])
-        return cls(language, shares, spent)
-
-    def look_up(self, lookups: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """What this part adds to the shares and spent sums, for each pair of n-gram hashes and context hashes."""
-        return np.array([(self.shares.get(gram), self.spent.get(context)) for gram, context in lookups])
-
-
 @dataclass(frozen=True)
 class CharacterModels:
-    """The models of all languages. Each shard is a list of parts, and the parts follow the order of the languages."""
+    """The models of all languages."""
 
     order: int
-    languages: list[str]
-    shards: list[Broadcast]
+    store: GramStore
 
-    @classmethod
-    def of(cls, tables: list[DataFrame], order: int) -> "CharacterModels":
-        """Pack each table of ``(lang, gram, share)`` into a shard. Only one is fetched at a time."""
-        languages, shards = set(), []
-        for table in tables:
-            by_language = table.toArrow().to_pandas().sort_values("gram").groupby("lang")
-            parts = [ModelPart.of(language, rows, order) for language, rows in by_language]
-            languages.update(part.language for part in parts)
-            shards.append(table.sparkSession.sparkContext.broadcast(parts))
-        return cls(order, sorted(languages), shards)
-
-    def parts(self) -> Iterator[ModelPart]:
-        """All parts in order. A lone shard stays in memory; several are read in turn from the machine's own disk."""
-        for shard in self.shards:
-            parts = shard.value
-            # A broadcast keeps what it has read, and has no public way to let go. One with a file can read it again.
-            if len(self.shards) > 1 and hasattr(shard, "_path"):
-                vars(shard).pop("_value", None)
-            yield from parts
+    @property
+    def languages(self) -> list[str]:
+        """The learned languages in order."""
+        return list(self.store.files)
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
         """For each language, the chance of each row's last symbol after the symbols before it."""
         suffixes = [grams[:, start:] for start in reversed(range(self.order))]
-        lookups = [(_row_hashes(suffix), _row_hashes(suffix[:, :-1])) for suffix in suffixes]
-        for _, parts in groupby(self.parts(), lambda part: part.language):
-            chance = np.full(len(grams), 1 / ALPHABET_SIZE)
-            for share, spent in sum(part.look_up(lookups) for part in parts):
+        hashes, contexts = (np.concatenate([row_hashes(suffix[:, :end]) for suffix in suffixes]) for end in (None, -1))
+        hashes, example, place = np.unique(hashes, return_index=True, return_inverse=True)
+        for language in self.languages:
+            chance, found = 1 / ALPHABET_SIZE, self.store.look_up(language, hashes, contexts[example])
+            for share, spent in zip(*found[:, place.reshape(self.order, -1)]):
                 chance = share + (1 - spent) * chance
             yield chance
 
@@ -183,7 +116,7 @@ class LanguageIdentifier:
         entropies, symbols = self.models.cross_entropies(texts)
         known = (symbols > 0) & bool(self.models.languages)
         language = np.full(len(texts), UNDETERMINED, object)
-        score, lowest, rejected = np.zeros(len(texts)), np.zeros(len(texts)), ~known
+        score, lowest, rejected = np.zeros(len(texts)), np.zeros(len(texts)), symbols == 0
         if known.any():
             entropies, symbols = entropies[known], symbols[known]
             best, lowest[known] = entropies.argmin(axis=1), entropies.min(axis=1)
@@ -229,24 +162,16 @@ def _discounts(grams: DataFrame) -> DataFrame:
     return grams.groupBy("lang", F.length("gram").alias("length")).agg(discount.alias("discount"))
 
 
-def _in_shards(shares: DataFrame, size: int, shard_grams: int) -> list[DataFrame]:
-    """Cut ``size`` n-grams into tables of at most ``shard_grams``, in the order of their languages."""
-    if size <= shard_grams:
-        return [shares]
-    numbered = materialize(number_rows(shares, [], ["lang", "gram"]))
-    ranges = (F.col("position").between(start + 1, start + shard_grams) for start in range(0, size, shard_grams))
-    return [numbered.where(inside).select(*shares.columns) for inside in ranges]
-
-
-def _smooth(counts: DataFrame, order: int, shard_grams: int) -> CharacterModels:
+def _smooth(counts: DataFrame, folder: str, order: int, shard_grams: int) -> CharacterModels:
     """Models of all n-grams. What the discounts take from them goes to the shorter context."""
     grams = materialize(_with_continuations(counts, order))
+    sizes = dict(collect_bounded(grams.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
     # A context is followed by no more n-grams than there are characters.
     context = Window.partitionBy("lang", F.left("gram", F.length("gram") - 1))
     in_context = grams.withColumns({"total": F.sum("count").over(context), "length": F.length("gram")})
     discounted = in_context.join(materialize(_discounts(grams)), ["lang", "length"])
     shares = discounted.selectExpr("lang", "gram", "(count - discount) / total AS share")
-    return CharacterModels.of(_in_shards(shares, grams.count(), shard_grams), order)
+    return CharacterModels(order, GramStore.write(shares, folder, sizes, order, shard_grams))
 
 
 def _entropy_histogram(reserved: DataFrame, models: CharacterModels) -> pd.DataFrame:
@@ -293,8 +218,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows. Rows that lack either are ignored; repeated rows count twice.
 
-    The models keep every n-gram. ``shard_grams`` is how many of them are searched at a time: it sets the memory that
-    a task needs, and changes no result beyond rounding.
+    The models keep every n-gram. ``shard_grams`` bounds how many of them one task sorts and stores, and changes no
+    result.
 
     Rejection is calibrated on a ``reserved_share`` of the texts, scored by models that saw neither them nor their
     copies. A language's limit is the cross-entropy that no more than a ``false_rejection`` share of its own texts
@@ -308,12 +233,11 @@ def fit_language_identifier(
     reserved = uniform("calibration", "text") < reserved_share
     labelled = docs.select(F.col("lang").cast("string"), "text", reserved.alias("reserved")).dropna()
     counts = materialize(_count_grams(labelled, order))
-    # Fails early if the column has too many values to be a language label.
-    distinct_values(counts, "lang", MAX_LANGUAGES)
-
-    smooth = partial(_smooth, order=order, shard_grams=shard_grams)
-    trial, models = map_concurrently(docs.sparkSession, smooth, [counts.where("NOT reserved"), counts])
-    cells = _entropy_histogram(labelled.where("reserved"), trial)
+    spark = docs.sparkSession
+    with store_folder(spark, keep=False) as trial_folder, store_folder(spark, keep=True) as folder:
+        plans = (counts.where("NOT reserved"), trial_folder), (counts, folder)
+        trial, models = map_concurrently(spark, lambda plan: _smooth(*plan, order, shard_grams), plans)
+        cells = _entropy_histogram(labelled.where("reserved"), trial)
     calibrated = [_calibrate(cells[cells["model"] == language], false_rejection) for language in models.languages]
     return LanguageIdentifier(models, *np.reshape(calibrated, (-1, 2)).T)
 
@@ -323,7 +247,11 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
     ``lang_pred`` is the closest language, also for a text that is ``rejected`` as too far from it. ``score``, from 0
     to 1, is that language's posterior, lowered as the text nears rejection and below a half beyond it. A text that is
-    null or has no letter, and any text if no language was learned, is ``und``, scores 0 and is rejected.
+    null or has no letter is ``und``, scores 0 and is rejected. If no language was learned, as when no row had a label,
+    the other texts are ``und`` too, but nothing speaks against them and they are not rejected.
+
+    Every row is judged alone, so repeated rows stay repeated and an empty table stays empty. The four columns replace
+    input columns of their names. A very long text takes memory in proportion to its length.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
     return with_fields(docs, batches.map_texts(identifier.identify, schema))

@@ -1,6 +1,7 @@
 """Language identification."""
 
 import math
+import pickle
 import random
 import string
 import zlib
@@ -28,6 +29,10 @@ def sharded(table):
     return fit_language_identifier(table("text string, lang string", TRAINING), 4, 900)
 
 
+def shard_sizes(models) -> list[int]:
+    return [len(models.store.shard(name)[0].hashes) for names in models.store.files.values() for name in names if name]
+
+
 def grams_of(text: str) -> list[str]:
     words = "".join(character if character.isalpha() else " " for character in text.lower()).split()
     padded = "   " + " ".join(words) + " "
@@ -68,13 +73,13 @@ def test_models_larger_than_a_shard_lose_no_n_gram(table, identifier, sharded):
         own = [text for text, label in TRAINING if label == row.lang]
         assert (row.lang_pred, row.cross_entropy) == (row.lang, pytest.approx(textbook_cross_entropy(own, row.text)))
     assert sharded.limits == pytest.approx(identifier.limits)
-    assert len({sum(len(part.shares.hashes) for part in each.models.parts()) for each in (identifier, sharded)}) == 1
+    assert sum(shard_sizes(identifier.models)) == sum(shard_sizes(sharded.models))
 
 
 def test_shards_keep_their_bound_and_their_chances_sum_to_one(sharded):
     models = sharded.models
-    assert len(models.shards) > len(models.languages)
-    assert all(0 < sum(len(part.shares.hashes) for part in shard.value) <= 900 for shard in models.shards)
+    assert len(shard_sizes(models)) > len(models.languages) and max(shard_sizes(models)) <= 900
+    assert len(pickle.dumps(sharded)) < 3_000, "tasks are sent the names of the shards, not their contents"
     grams = np.column_stack([np.tile([ord(c) for c in " ka"], (ALPHABET_SIZE, 1)), np.arange(1, ALPHABET_SIZE + 1)])
     assert [chances.sum() for chances in models.probabilities(grams.astype(np.uint32))] == pytest.approx([1, 1, 1])
 
@@ -104,6 +109,11 @@ def test_texts_without_letters_are_undetermined(table, identifier):
     assert drop_rejected(docs, identifier).schema == docs.schema
 
 
+def test_without_labels_only_texts_without_letters_are_dropped_and_repeats_stay(table):
+    docs = table("text string, lang string", [("Kaki no", None), ("Kaki no", None), ("123", None), (None, None)])
+    assert [row.text for row in drop_rejected(docs, fit_language_identifier(docs)).collect()] == ["Kaki no"] * 2
+
+
 def test_nothing_is_identified_without_training_rows(spark, tmp_path):
     assert document_languages(spark, write_tables(tmp_path, documents=[])).count() == 0
     held_out = next(number for number in range(9) if zlib.crc32(b"%d" % number) % 3 == 1)
