@@ -124,9 +124,11 @@ def mix_sources(
     """The mix that ``plan_mix`` decides: every row once for each of its copies, numbered from 1 in ``copy``.
 
     Rows with the same id, text and source share their copies in the same way in every run. ``crowd`` bounds the work
-    of a task, not the result.
+    of a task, not the result. An input column named ``copy`` is kept, and the numbers then go to ``_copy``. Other odd
+    rows are treated as ``plan_mix`` says, and an empty table stays empty.
     """
+    name = unused_name(docs, "copy") if "copy" in map(str.lower, docs.columns) else "copy"
     rows = _placed(docs, _lined_up(docs, weights, budget, max_repeats, content_key()), crowd)
     taken = rows.select("row", _copies(F.col("position"), seed).cast("int").alias("copies")).where("copies > 0")
     repeated = taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    return repeated.select(F.col("row").withField(name, F.col("copy")).alias("row")).select("row.*")
