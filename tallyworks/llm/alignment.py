@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -32,7 +32,12 @@ ID_BITS = 32
 # The sign that SentencePiece writes for a space.
 SPACE_MARK = "▁"
 
-_ALIGNED = "a_ids array<int>, b_ids array<int>, a_groups array<int>, b_groups array<int>, links array<bigint>"
+COLUMN_TYPES = {
+    **dict.fromkeys(("n_a", "n_b", "n_groups"), "bigint"),
+    **dict.fromkeys(("a_ids", "b_ids", "a_groups", "b_groups"), "array<int>"),
+    "links": "array<bigint>",
+    "groups": "string",
+}
 
 
 class Pieces:
@@ -72,7 +77,16 @@ def _ends_group(groups: np.ndarray) -> np.ndarray:
     return np.diff(groups, append=-1) != 0
 
 
-def _align(texts: Sequence[str], first: BytePairs, second: Pieces) -> dict[str, pa.Array]:
+def _joined(texts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), separator)
+
+
+def _id_lists(ids: np.ndarray, groups: np.ndarray) -> pa.Array:
+    """One side's ids of every group as text."""
+    return _joined(pa.array(ids).cast(pa.string()), offsets_of(np.bincount(groups)), ",")
+
+
+def _align(texts: Sequence[str], first: BytePairs, second: Pieces) -> dict[str, object]:
     spaced = [f" {text}" if text else "" for text in texts]
     a, b = first.encode(spaced, special=False), second.encode(texts)
     expected = pa.array(spaced, pa.binary())
@@ -82,50 +96,38 @@ def _align(texts: Sequence[str], first: BytePairs, second: Pieces) -> dict[str,
 
     a_groups, b_groups = label_groups(first.spellings.sizes[a.values].cumsum(), second.spellings.sizes[b.values].cumsum())
     last_a, last_b = a.keep(_ends_group(a_groups)), b.keep(_ends_group(b_groups))
+    described = pc.binary_join_element_wise(_id_lists(a.values, a_groups), _id_lists(b.values, b_groups), "|")
     return {
+        "n_a": a.sizes,
+        "n_b": b.sizes,
+        "n_groups": last_a.sizes,
         "a_ids": a.lists(),
         "b_ids": b.lists(),
         "a_groups": Ragged(a_groups - last_a.offsets[a.owner], a.offsets).lists(),
         "b_groups": Ragged(b_groups - last_b.offsets[b.owner], b.offsets).lists(),
         "links": Ragged(last_a.values.astype(np.int64) << ID_BITS | last_b.values, last_a.offsets).lists(),
+        "groups": _joined(described, last_a.offsets, ";"),
     }
 
 
-def align_tokenizers(docs: DataFrame, first: BytePairs, second: Pieces) -> DataFrame:
+def align_tokenizers(
+    docs: DataFrame, first: BytePairs, second: Pieces, columns: Sequence[str] = tuple(COLUMN_TYPES)
+) -> DataFrame:
     """Encode every whole text with both tokenizers, and group the tokens that cover the same bytes.
 
-    Adds ``a_ids`` and ``b_ids``, each token's group from 0 as ``a_groups`` and ``b_groups``, and the ``links``: for
-    each group, its last A id times 2**32 plus its last B id. These replace input columns of their names. SentencePiece
-    puts a space before a text, so the first tokenizer is given one too. Strings of special tokens are plain text.
+    The ``columns`` that can be added are the counts ``n_a``, ``n_b`` and ``n_groups``; ``a_ids`` and ``b_ids``; each
+    token's group from 0 as ``a_groups`` and ``b_groups``; the ``links``, each a group's last A id times 2**32 plus its
+    last B id; and the ``groups`` as text, such as ``a1,a2|b1;a3|b2,b3`` with decimal ids. They replace input columns of
+    their names. SentencePiece puts a space before a text, so the first tokenizer is given one too. Strings of special
+    tokens are plain text.
 
-    All five lists are empty for a null or empty text, and for one that either tokenizer does not give back byte for
-    byte. Every row is aligned alone, so repeated rows stay repeated and an empty table stays empty. A very long text
-    takes memory in proportion to its length.
+    A null or empty text has no tokens, and nor has one that either tokenizer does not give back byte for byte. Every
+    row is aligned alone, so repeated rows stay repeated and an empty table stays empty. A very long text takes memory
+    in proportion to its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast((first, second))
-    return with_fields(docs, map_runs(lambda texts: _align(readable(texts), *shared.value), _ALIGNED, text_bytes()))
-
-
-def _id_lists(ids: Ragged, groups: Ragged) -> tuple[pa.Array, np.ndarray]:
-    """One side's ids of every group as text, and the offsets of each row's groups."""
-    opens = np.diff(groups.values, prepend=-1) != 0
-    opens[groups.offsets[:-1][groups.sizes > 0]] = True
-    starts = np.flatnonzero(opens)
-    decimals = pa.array(np.arange(ids.values.max(initial=0) + 1)).cast(pa.string()).take(ids.values)
-    by_group = pa.ListArray.from_arrays(pa.array(np.append(starts, len(opens)), pa.int32()), decimals)
-    return pc.binary_join(by_group, ","), np.searchsorted(starts, groups.offsets)
-
-
-def describe_groups() -> Column:
-    """The groups of an aligned row as text, such as ``a1,a2|b1;a3|b2,b3`` with decimal ids; empty without tokens."""
-
-    def describe(*columns: pa.Array) -> dict[str, pa.Array]:
-        a_ids, a_groups, b_ids, b_groups = map(Ragged.of_lists, columns)
-        (left, offsets), (right, _) = _id_lists(a_ids, a_groups), _id_lists(b_ids, b_groups)
-        both = pc.binary_join_element_wise(left, right, "|")
-        return {"groups": pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), both), ";")}
-
-    return map_runs(describe, "groups string", *map(F.col, ("a_ids", "a_groups", "b_ids", "b_groups")))["groups"]
+    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
+    return with_fields(docs, map_runs(lambda texts: _align(readable(texts), *shared.value), schema, text_bytes()))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:

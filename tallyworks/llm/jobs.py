@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.alignment import Pieces, align_tokenizers, count_links, describe_groups, score_links
+from tallyworks.llm.alignment import Pieces, align_tokenizers, count_links, score_links
 from tallyworks.llm.byte_pairs import BytePairs, decode_tokens, encode_texts
 from tallyworks.llm.collocations import count_phrases, mine_collocations
 from tallyworks.llm.credentials import PATTERN_KINDS, find_secrets
@@ -151,18 +151,13 @@ def token_alignment(
     """How two tokenizers' tokens of every document group together, and how usual its links are in the corpus."""
     first = BytePairs.load(_tokenizer_path(byte_pair_file, tokenizer_dir))
     second = Pieces(_tokenizer_path(piece_file, tokenizer_dir))
-    aligned = align_tokenizers(_texts(spark, data_dir), first, second).withColumn("groups", describe_groups())
-    summary = materialize(aligned.selectExpr(
-        "doc_id",
-        "bigint(size(a_ids)) AS n_a",
-        "bigint(size(b_ids)) AS n_b",
-        "bigint(coalesce(try_element_at(a_groups, -1) + 1, 0)) AS n_groups",
-        "bigint(size(links)) AS n_links",
-        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
-        "links",
-    ))
-    scored = score_links(summary, count_links(summary))
-    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    sizes = ["n_a", "n_b", "n_groups"]
+    aligned = align_tokenizers(_texts(spark, data_dir), first, second, [*sizes, "links", "groups"])
+    digest = F.expr("if(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    summary = materialize(aligned.select("doc_id", *sizes, digest, "links"))
+    return score_links(summary, count_links(summary)).selectExpr(
+        "doc_id", *sizes, "bigint(size(links)) AS n_links", "n_best", "count_sum", "groups_sha256"
+    )
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str, min_count: int = 30, top: int = 2_000) -> DataFrame:

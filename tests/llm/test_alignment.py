@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyworks.llm.alignment import Pieces, align_tokenizers, count_links, describe_groups, label_groups, score_links
+from tallyworks.llm.alignment import Pieces, align_tokenizers, count_links, label_groups, score_links
 from tallyworks.llm.byte_pairs import BytePairs
 from tallyworks.llm.jobs import BYTE_PAIR_FILE, PIECE_FILE, token_alignment
 from tests.llm.corpus import ODD_TEXTS, TEXTS, documents, jumble, sample_rows, sha256, tokenizer_file, write_tables
@@ -86,8 +86,7 @@ def test_a_corpus_without_tokens(spark, tmp_path, texts):
 def test_groups_are_numbered_within_each_row_and_clashing_columns_are_replaced(table, both):
     texts = ["Unbelievably 12345", "naïve tokenizers"]
     docs = table(f"{TEXTS}, links string, kept int", [(None, text, "old", 3) for text in texts]).coalesce(1)
-    aligned = align_tokenizers(docs, *both).withColumn("groups", describe_groups())
-    for row, groups in zip(aligned.collect(), walked_groups(texts), strict=True):
+    for row, groups in zip(align_tokenizers(docs, *both).collect(), walked_groups(texts), strict=True):
         assert row.a_groups == [number for number, (a, _) in enumerate(groups) for _ in a]
         assert row.b_groups == [number for number, (_, b) in enumerate(groups) for _ in b]
         assert row.links == [a[-1] * 2**32 + b[-1] for a, b in groups]
