@@ -108,6 +108,15 @@ def test_user_based_scores_sum_the_cosines_of_the_holders(table, holdings):
     assert scores == pytest.approx(np.sort(cosines @ past * (1 - new))[:, :-3:-1].ravel(), rel=1e-5)
 
 
+@pytest.mark.parametrize("bucket_baskets", [10_000, 150])
+def test_user_based_scores_come_from_the_other_folds_alone(table, holdings, bucket_baskets):
+    held, fold = holdings[1:], np.arange(len(holdings) - 1) % 3
+    cosines = held @ held.T / np.sqrt(np.outer(held.sum(axis=1), held.sum(axis=1))) * (fold[:, None] != fold)
+    df = table("basket bigint, item bigint", np.argwhere(held)).withColumn("part", F.col("basket") % 3)
+    best = recommend_from_similar(df, df, 1, "part", min_recall=1, bucket_baskets=bucket_baskets)
+    assert list(frame(best, "basket").score) == pytest.approx((cosines @ held * (1 - held)).max(axis=1), rel=1e-5)
+
+
 def test_user_based_lists_from_many_buckets_are_as_good_as_from_the_whole_history(table):
     rng = np.random.default_rng(0)
     in_theme = np.arange(200) // 10 == rng.integers(20, size=(3_000, 1))
