@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
+from tallyworks.streaming.increments import rises
+
 DAY_MS = 86_400_000
 # A tick of the clock at this time closes every day, whatever its date.
 END_OF_FEED = "2200-01-01 00:00:00"
@@ -59,7 +61,7 @@ class _Closer:
         closed = []
         for day in sorted(day for day in days if self.closes_at(day) <= now):
             count, version, *totals = days.pop(day)
-            closed.append([day, count, version, *totals, *[max(new - old, 0) for new, old in zip(totals, last)]])
+            closed.append([day, count, version, *totals, *rises(totals, last)])
             last = totals
         state.update((last, [[day, *rest] for day, rest in days.items()]))
         if days:
@@ -83,11 +85,12 @@ def close_days(
 
     A day closes ``wait_days`` after its end. Its ``closed`` row has the number of ``timely_reports``, their highest
     ``version`` with its whole-number ``totals`` (null as 0), and each total's rise since the day closed before it as
-    ``new_<total>``. A report that is ``received`` at or after the close is ``late``, and one without a date or a time is
-    ``unreadable``; these keep all their columns. A row without a version is only a tick of the clock.
+    ``new_<total>``. A report that is ``received`` at or after the close is ``late``, and one without a date or a time
+    is ``unreadable``; these keep all their columns. A row without a version is only a tick of the clock.
 
     Reports should arrive in the order of ``received``, a time without zone, to within ``disorder_seconds``. One that is
-    held up for longer, until its day is published, is not lost: it is late too, with its keys, date, version and totals.
+    held up for longer, until its day is published, is not lost: it is late too, with its keys, date, version and
+    totals.
     """
     closer = _Closer(keys, [version, *totals], wait_days, 1_000 * disorder_seconds)
     epoch, day = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.unix_date(date).cast("bigint")

@@ -1,31 +1,55 @@
 """Daily new counts from a stream of running totals whose reports may be late or revised."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import except_rows, semi_join
-from tallyworks.operators.population import cumulative_to_incident, latest_reports
-from tallyworks.plans.lineage import materialize, temporary_tables
 from tallyworks.streaming.runtime import KeyedTable
 
 
+def rises(totals: Sequence[int], before: Sequence[int]) -> list[int]:
+    """How much each running total has risen; 0 for one that fell."""
+    return [max(new - old, 0) for new, old in zip(totals, before)]
+
+
+def _table_rows(days: Mapping[int, Sequence[int]]) -> Iterator[tuple]:
+    before = None
+    for day, (version, *totals) in sorted(days.items()):
+        yield day, version, *totals, *rises(totals, before or [0] * len(totals))
+        before = totals
+
+
 def stream_increments(
     reports: DataFrame, table: KeyedTable, keys: Sequence[str], date: str, version: str, totals: Sequence[str]
 ) -> DataStreamWriter:
     """Keep ``table`` equal to ``cumulative_to_incident`` of each day's highest ``version`` among all reports so far.
 
-    The table itself is the state, so no report is ever too late. A batch reads only the shards, and recomputes only the
-    series, that it touches, and stores only the days that come out different. Shard the table by ``keys``.
+    Versions and totals are whole numbers. A series' state holds its latest report of every day, so no report is ever
+    too late, and the calendar bounds that state. A batch reads only the states of its own series, and stores only the
+    days that come out different. To let old days go, see ``closing``.
     """
-    day = [*keys, date]
-
-    def merge(batch: DataFrame, number: int) -> None:
-        with temporary_tables(table.spark):
-            arrived = materialize(latest_reports(batch, day, version, totals))
-            stored = materialize(semi_join(table.read(before=number, near=arrived), arrived, keys, match_nulls=True))
-            current = latest_reports(stored.select(*arrived.columns).union(arrived), day, version, totals)
-            table.upsert(except_rows(cumulative_to_incident(current, keys, date, totals), stored), number)
-
-    return reports.writeStream.foreachBatch(merge)
+    figures = ["_day", version, *totals]
+    columns = [*figures, *[f"new_{name}" for name in totals]]
+
+    def revise(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        days = {day: report for day, *report in (state.get[0] if state.exists else ())}
+        stored = set(_table_rows(days))
+        for chunk in chunks:
+            for day, *report in chunk[figures].to_numpy().tolist():
+                days[day] = max(days.get(day, report), report)
+        state.update(([[day, *report] for day, report in days.items()],))
+        if changed := [row for row in _table_rows(days) if row not in stored]:
+            yield pd.DataFrame(changed, columns=columns).assign(**dict(zip(keys, key)))
+
+    numbers = [F.coalesce(F.col(name).cast("bigint"), F.lit(0)).alias(name) for name in figures]
+    series = reports.dropna(subset=date).withColumn("_day", F.unix_date(date)).select(*keys, *numbers).groupBy(*keys)
+    produced = StructType.fromDDL(", ".join(f"{name} bigint" for name in columns))
+    schema = StructType([*reports.select(*keys).schema.toNullable(), *produced])
+    changes = series.applyInPandasWithState(revise, schema, "days array<array<bigint>>", "update", "NoTimeout")
+    dated = changes.withColumn(date, F.date_from_unix_date(F.col("_day").cast("int")))
+    return dated.writeStream.outputMode("update").foreachBatch(table.upsert)

@@ -4,15 +4,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.draws import choice
 from tallyworks.operators.joins import stack
 from tallyworks.operators.reshape import dedupe
-from tallyworks.plans.bounded import distinct_values, local_table
+from tallyworks.plans.bounded import local_table
 from tallyworks.sources.shards import exists, list_shards, read_sharded
 
 
@@ -39,9 +37,6 @@ class KeyedTable:
     Stored rows are never rewritten, so a stop at any point loses nothing, and a batch that is run again after a stop
     replaces only its own folder. Every ``compact_every`` batches a folder gets all current rows, and reads skip the
     folders before it, so their cost does not grow with the age of the stream.
-
-    Folders are divided into ``shards`` by a hash of the ``shard_keys``, which are some of the keys, so that a reader
-    of a few keys opens only their shards.
     """
 
     spark: SparkSession
@@ -49,8 +44,6 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     compact_every: int = 50
-    shard_keys: Sequence[str] = ()
-    shards: int = 16
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store one batch's new and changed rows. The signature suits ``foreachBatch``."""
@@ -58,24 +51,15 @@ class KeyedTable:
         if batch and batch % self.compact_every == 0:
             versions = stack("is_new", {True: rows, False: self.read(before=batch)})
             rows = dedupe(versions, self.keys, ["-is_new"]).drop("is_new")
-        writer = rows.withColumn("shard", self._shard()).hint("rebalance", "shard").write.partitionBy("shard")
-        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        rows.hint("rebalance").write.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
-    def read(self, before: float = math.inf, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they were before a batch; with ``near``, only from the shards of its keys."""
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The current rows, or those as they were before a batch."""
         batches = sorted(batch for batch in map(int, list_shards(self.spark, self.path, "batch")) if batch < before)
         if batches and not exists(self.spark, f"{self.path}/batch={batches[-1]}/_SUCCESS"):
             batches.pop()
         if not batches:
             return local_table(self.spark, [], self.schema)
         whole = max((batch for batch in batches if batch % self.compact_every == 0), default=0)
-        stored_schema = f"{self.schema}, batch bigint, shard bigint"
-        versions = read_sharded(self.spark, self.path, stored_schema, "batch", whole, batches[-1])
-        if near is not None:
-            typed_keys = near.to(versions.select(*self.shard_keys).schema)
-            touched = distinct_values(typed_keys.withColumn("shard", self._shard()), "shard", self.shards)
-            versions = versions.where(F.col("shard").isin(touched))
-        return dedupe(versions, self.keys, ["-batch"]).drop("batch", "shard")
-
-    def _shard(self) -> Column:
-        return choice(self.shards, "shard", *self.shard_keys)
+        versions = read_sharded(self.spark, self.path, f"{self.schema}, batch bigint", "batch", whole, batches[-1])
+        return dedupe(versions, self.keys, ["-batch"]).drop("batch")

@@ -85,13 +85,6 @@ def test_a_keyed_table_is_read_from_its_latest_compacted_batch_on(spark, table,
     assert rows(store.read(before=1)) == [("a", 0)]
 
 
-def test_a_reader_of_one_key_gets_only_its_shard(spark, table, tmp_path):
-    store = KeyedTable(spark, str(tmp_path), "key bigint, x int", ["key"], shard_keys=["key"])
-    store.upsert(table(store.schema, [(key, 1) for key in range(320)]), 0)
-    near = rows(store.read(near=table("other string, key int", [("a", 7)])))
-    assert (7, 1) in near and len(near) < 40
-
-
 def test_days_are_published_once_as_they_close_and_no_report_is_lost(spark, tmp_path):
     def received(number, day, cases, at):
         return *report(number, day, cases)[:-1], dt.datetime(2024, 1, at)
@@ -101,8 +94,8 @@ def test_days_are_published_once_as_they_close_and_no_report_is_lost(spark, tmp_
         days = publish_closed_days(spark, inbox, str(tmp_path / "out"), wait_days=1, final=final)
         return rows(days.selectExpr("day(report_day)", "timely_reports", "late_reports", "report_id", "new_cases"))
 
-    first = (1, 2, 1, 2, 12)
-    assert publish(received(1, 1, 10, 1), received(2, 1, 12, 2), received(3, 3, 30, 3), received(4, 1, 99, 3)) == [first]
+    first, too_late = (1, 2, 1, 2, 12), received(4, 1, 99, 3)
+    assert publish(received(1, 1, 10, 1), received(2, 1, 12, 2), received(3, 3, 30, 3), too_late) == [first]
     files = {path: path.stat().st_mtime_ns for path in (tmp_path / "out" / "published").rglob("*.parquet")}
     # The last report has no valid date, but it moves the clock and so closes the third day.
     assert publish(received(5, 3, 31, 3), received(6, 0, 5, 5)) == [first, (3, 2, 0, 5, 19)]
@@ -110,4 +103,5 @@ def test_days_are_published_once_as_they_close_and_no_report_is_lost(spark, tmp_
     assert publish(held_up, falling, final=True) == [first, (2, 0, 1, None, None), (3, 2, 0, 5, 19), (6, 1, 0, 8, 0)]
     assert files == {path: path.stat().st_mtime_ns for path in files}
     set_aside = spark.read.parquet(str(tmp_path / "out" / "published")).where("kind != 'closed'")
-    assert rows(set_aside.select("report_id", "kind", "cases")) == [(4, "late", 99), (6, "unreadable", 5), (7, "late", 20)]
+    expected = [(4, "late", 99), (6, "unreadable", 5), (7, "late", 20)]
+    assert rows(set_aside.select("report_id", "kind", "cases")) == expected
