@@ -128,7 +128,8 @@ def churn_tree_shapley(
 
     explainer = TreeExplainer.load(spark, out.path("model"))
     explained = explainer.explain(widen(rows, "account_id"), ["account_id", "split"], features)
-    values = out.table("contributions", explained.select("account_id", "feature", "split", "margin", "baseline", "shapley"))
+    columns = ["account_id", "feature", "split", "margin", "baseline", "shapley"]
+    values = out.table("contributions", explained.select(columns))
     sizes = values.where("split != 'score'").groupBy("split", "feature")
     out.tables(mean_sizes=sizes.agg(F.avg(F.abs("shapley")).alias("mean_absolute_shapley")))
     return values
@@ -138,7 +139,8 @@ def churn_tree_shapley(
 def churn_scorecard_shapley(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every account's log-odds under the fixed scorecard into the exact Shapley values of its features."""
     effects = {
-        "contract" if term == MONTHLY else term: linear_sql([term], [points]) for term, points in SCORECARD_POINTS.items()
+        "contract" if term == MONTHLY else term: linear_sql([term], [points])
+        for term, points in SCORECARD_POINTS.items()
     }
     explained = linear_shapley(accounts(spark, data_dir), ["account_id"], effects, SCORECARD_INTERCEPT)
     return explained.select("account_id", "feature", "margin", "baseline", "shapley")

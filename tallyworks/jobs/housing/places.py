@@ -83,7 +83,8 @@ def homes_in_tracts(spark: SparkSession, data_dir: str, tracts_dir: str, out_dir
 def place_by_centroid(tracts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """Pair each tract with every ``neighborhood`` that holds its centroid, or with ``(none)``.
 
-    Both layers are polygons of ``parts``. A tract keeps its other columns, with its number of ``parts`` and its ``area``.
+    Both layers are polygons of ``parts``. A tract keeps its other columns, with its number of ``parts`` and its
+    ``area``.
     """
     centres = materialize(centroids(tracts).withColumn("parts", F.size("parts")))
     held = polygon_join(centres.select("x", "y").distinct(), neighborhoods.select("neighborhood", "parts"))
@@ -96,7 +97,8 @@ def place_by_centroid(tracts: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 @job
 def tracts_in_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the polygons of ``tracts.parquet`` in those of ``neighborhoods.parquet`` that hold their centroids."""
-    return place_by_centroid(*[spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("tracts", "neighborhoods")])
+    layers = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("tracts", "neighborhoods"))
+    return place_by_centroid(*layers)
 
 
 @job

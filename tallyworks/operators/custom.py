@@ -49,7 +49,8 @@ def expand_rows(
             first = next(rows, None)
             yield from nothing if first is None else map(tuple, chain([first], rows))
 
-    expansion = F.udtf(Expansion, returnType=produced, useArrow=False)(*[F.col(quoted(name)).outer() for name in columns])
+    arguments = [F.col(quoted(name)).outer() for name in columns]
+    expansion = F.udtf(Expansion, returnType=produced, useArrow=False)(*arguments)
     expanded = df.lateralJoin(expansion.toDF(*[f"_new{index}" for index in range(len(produced))]))
     new = [F.col(f"_new{index}").alias(name) for index, name in enumerate(produced.names)]
     return expanded.select(*map(quoted, df.drop(*produced.names).columns), *new)

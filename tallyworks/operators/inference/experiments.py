@@ -92,8 +92,8 @@ def _with_replacement(rng: np.random.Generator, size: int, rest: int, wanted: np
 def _without_replacement(rng: np.random.Generator, size: int, rest: int, wanted: np.ndarray) -> np.ndarray:
     """Exact hypergeometric counts for piles of any size, from binomial ones.
 
-    A coin for every row gives a uniform sample of about the wanted size. Coins among the chosen rows then take some out,
-    or coins among the others put some in, which keeps it uniform and leaves about the square root of the gap.
+    A coin for every row gives a uniform sample of about the wanted size. Coins among the chosen rows then take some
+    out, or coins among the others put some in, which keeps it uniform and leaves about the square root of the gap.
     """
     piles, chosen = np.array([[size], [rest]]), np.zeros((2, len(wanted)), np.int64)
     while len(unsettled := np.flatnonzero(gaps := wanted - chosen.sum(axis=0))):

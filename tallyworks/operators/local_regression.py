@@ -1,7 +1,7 @@
 """Local quadratic regression with a nearest-neighbour bandwidth (LOESS) and standard errors, for groups of any size.
 
 Sliced scans over the distinct values of x give each its exact bandwidth. The values are then gathered in cells that are
-narrow beside their bandwidth, so that a group has a few hundred cells however many rows it has. Local fits are made at
+narrow beside their bandwidth, so that a group has a few thousand cells at most, however large. Local fits are made at
 both ends of every cell, from the cells' moments, and values in between are interpolated. Where values are sparse, every
 cell holds two at most and the fit is the direct one.
 """
@@ -18,7 +18,7 @@ from tallyworks.plans.groups import Arrays, attach, map_groups, type_of
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.scan import Scan
 
-CELLS_PER_BANDWIDTH = 64
+CELLS_PER_BANDWIDTH = 128
 WEIGHTS_PER_BLOCK = 1_000_000
 
 _CELL = ("group", "level", "step")
@@ -27,7 +27,7 @@ _FIT = ("fitted", "squares", "own")
 
 
 class LocalFit(NamedTuple):
-    """The input ``rows`` and an evenly spaced ``curve``, with ``fitted``, ``sigma``, ``std_error``, ``low``, ``high``."""
+    """The ``rows`` and an evenly spaced ``curve``, with ``fitted``, ``sigma``, ``std_error``, ``low``, ``high``."""
 
     rows: DataFrame
     curve: DataFrame
@@ -58,9 +58,9 @@ def _cells(targets: DataFrame) -> DataFrame:
     ends = materialize(targets.groupBy(*_CELL).agg(*ends))
     inner = attach(targets, ends, _CELL).where("x > first.x AND x < last.x").withColumn("u", F.expr("x - first.x"))
     terms = {"n": "1", "u": "u", "uu": "u * u", "y": "y", "uy": "u * y"}
-    moments = inner.groupBy(*_CELL).agg(*[F.expr(f"double(sum(n * {term})) AS sum_{name}") for name, term in terms.items()])
+    sums = [F.expr(f"double(sum(n * {term})) AS sum_{name}") for name, term in terms.items()]
     flat = [f"{end}.{name} AS {end}_{name}" for end in ("first", "last") for name in "xhny"]
-    return attach(ends.selectExpr(*_CELL, *flat), moments, _CELL)
+    return attach(ends.selectExpr(*_CELL, *flat), inner.groupBy(*_CELL).agg(*sums), _CELL)
 
 
 def _stand_ins(cells: Arrays) -> np.ndarray:
@@ -142,8 +142,8 @@ def local_regression(
     """
     if not 0 < span <= 1 or curve_points < 2:
         raise ValueError("the span must be above 0 and at most 1, and a curve needs two points")
-    is_date = type_of(df, x) == "date"
-    located = df.withColumns({"_group": F.struct(F.lit(0).alias("_"), *keys), "_x": F.unix_date(x) if is_date else F.col(x)})
+    is_date, group = type_of(df, x) == "date", F.struct(F.lit(0).alias("_"), *keys)
+    located = df.withColumns({"_group": group, "_x": F.unix_date(x) if is_date else F.col(x)})
     usable = located.select("_group", F.col("_x").cast("double"), F.col(y).cast("double")).toDF("group", "x", "y")
     values = materialize(usable.where("abs(x) + abs(y) < double('inf')").groupBy("group", "x").agg(
         F.count("*").alias("n"), F.avg("y").alias("y"), F.expr("var_pop(y) * count(*) AS scatter")

@@ -19,8 +19,8 @@ class Cuts(NamedTuple):
     """For each cut, the ``feature`` and ``threshold`` that it tests. Cut 0 tests nothing and sends every row left.
 
     Features with few bins share a byte, their ``bundle``, as the digits of a number with mixed radix, so that one count
-    of a byte serves up to eight of them. A cut's feature is the digit of that ``place`` value and ``radix``, and rows go
-    right from ``bin`` on.
+    of a byte serves up to eight of them. A cut's feature is the digit of that ``place`` value and ``radix``, and rows
+    go right from ``bin`` on.
     """
 
     feature: np.ndarray

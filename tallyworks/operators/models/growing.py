@@ -2,8 +2,8 @@
 
 Rows are binned into bytes once and carry their margins along. Trees are grown in a pipeline: a pass gives the oldest
 open tree its last level and its leaf values, and each younger one its next level. So leaf values always come from the
-current gradients, and a split from gradients that are fewer than ``depth`` trees old. Any number of tables and settings,
-such as the folds and trials of a search, advance in the same passes.
+current gradients, and a split from gradients that are fewer than ``depth`` trees old. Any number of tables and
+settings, such as the folds and trials of a search, advance in the same passes.
 
 Gradients are rounded to fixed point before they are summed, and row samples are hashes, so a model does not depend on
 the partitioning or on the size of batches.
@@ -283,7 +283,8 @@ def _describe(rows: DataFrame, tables: int) -> tuple[list[_Table], int]:
 def boost(tables: Sequence[DataFrame], boosters: Sequence[Booster]) -> list[list[Ensemble]]:
     """For each booster, its fit to each table.
 
-    A table has the features ``x``, a ``label``, a ``weight``, a random ``draw`` and whether a row is for ``validation``.
+    A table has the features ``x``, a ``label``, a ``weight``, a random ``draw`` and whether a row is for
+    ``validation``.
     """
     spark = tables[0].sparkSession
     rows = reduce(DataFrame.union, [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)])
@@ -298,7 +299,8 @@ def boost(tables: Sequence[DataFrame], boosters: Sequence[Booster]) -> list[list
             if not running:
                 return [[fit.result for fit in trial] for trial in fits]
             if passes and passes % PASSES_PER_STORE == 0:
-                blocks.advance(blocks.table.mapInArrow(partial(_store_margins, [fit.order() for fit in running]), _BLOCKS))
+                store = partial(_store_margins, [fit.order() for fit in running])
+                blocks.advance(blocks.table.mapInArrow(store, _BLOCKS))
                 for fit in running:
                     fit.stored = len(fit.finished)
             orders = [fit.order() for fit in running]

@@ -64,8 +64,8 @@ def boosted_trees(
 ) -> Estimator:
     """Gradient boosting, until ``2 / rate`` more trees lower the validation loss by less than a share of ``tolerance``.
 
-    Each tree is fitted to a random ``sample`` share of the whole table. A leaf holds at least ``min_leaf`` rows of usual
-    weight; for a classifier, as much curvature of the loss as that many rows have at the start.
+    Each tree is fitted to a random ``sample`` share of the whole table. A leaf holds at least ``min_leaf`` rows of
+    usual weight; for a classifier, as much curvature of the loss as that many rows have at the start.
     """
     if min(trees, depth) < 1 or rate <= 0:
         raise ValueError("boosting needs at least one tree of one level, and a positive rate")

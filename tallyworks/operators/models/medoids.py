@@ -41,8 +41,8 @@ def gower(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
 
 def _with_points(df: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
     values = [F.when(F.abs(F.col(name).cast("double")) < np.inf, F.col(name).cast("double")) for name in numbers]
-    extremes = df.agg(F.count("*"), *[F.array(F.min(value), F.max(value)) for value in values]).first()[1:]
-    scaled = [value if low is None else (value - low) / (high - low or 1) for value, (low, high) in zip(values, extremes)]
+    ranges = df.agg(F.count("*"), *[F.array(F.min(x), F.max(x) - F.min(x)) for x in values]).first()[1:]
+    scaled = [(value - (low or 0)) / (width or 1) for value, (low, width) in zip(values, ranges)]
     coded = [F.when(F.col(name).isNotNull(), F.shiftrightunsigned(F.xxhash64(name), 11)) for name in categories]
     return df.withColumn("_point", F.array(*scaled, *coded).cast("array<double>"))
 
@@ -129,5 +129,5 @@ def medoid_segments(
         rows.advance(widen(points.select(F.col(identity).alias("id"), "_point"), "id"))
         chosen = _choose(rows, len(numbers) + len(categories), k, candidates, tolerance, seed)
     medoid = F.get(F.lit(list(chosen)).cast(f"array<{type_of(df, identity)}>"), F.col("_nearest.index").cast("int"))
-    assigned = _assigned(points, np.array(list(chosen.values())))
-    return assigned.withColumns({"medoid_id": medoid, "distance": F.col("_nearest.distance")}).drop("_point", "_nearest")
+    assigned = _assigned(points, np.array(list(chosen.values()))).drop("_point")
+    return assigned.withColumns({"medoid_id": medoid, "distance": F.col("_nearest.distance")}).drop("_nearest")

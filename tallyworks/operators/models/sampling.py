@@ -118,6 +118,11 @@ def cv_folds(
     return dealt
 
 
+def modulo_folds(df: DataFrame, identity: str, k: int, name: str = "fold") -> DataFrame:
+    """Add folds from 1 to ``k`` that take whole-number identities in turn. A row keeps its fold as the table grows."""
+    return df.withColumn(name, (F.pmod(identity, F.lit(k)) + 1).cast("int"))
+
+
 def group_folds(df: DataFrame, group: str, k: int, name: str = "fold", seed: Seed = 0) -> DataFrame:
     """Add random folds that keep each group together, and whose numbers of groups differ by at most one."""
     return attach(df, cv_folds(df.select(group).distinct(), group, k, names=[name], seed=seed), [group])

@@ -1,7 +1,8 @@
 """Joins and neighbourhood sums on a plane.
 
-Points are tables with the columns ``x`` and ``y``. A ring is a list of ``(x, y)`` structs, closed or not and wound either
-way. Polygons have one ``ring``, or ``parts`` that do not overlap: each a list of its outer ring and then its holes.
+Points are tables with the columns ``x`` and ``y``. A ring is a list of ``(x, y)`` structs, closed or not and wound
+either way. Polygons have one ``ring``, or ``parts`` that do not overlap: each a list of its outer ring and then its
+holes.
 """
 
 from collections.abc import Sequence
@@ -118,10 +119,11 @@ def centroids(polygons: DataFrame) -> DataFrame:
         return f"aggregate({items}, 0D, (total, item) -> total + {term})"
 
     ax, ay, bx, by = (f"(item.{end}.{axis} - _origin.{axis})" for end in "ab" for axis in "xy")
-    factors = {"twice": "1", "x": f"({ax} + {bx})", "y": f"({ay} + {by})"}
-    sums = [f"{total(_edges('ring'), f'({ax} * {by} - {bx} * {ay}) * {by_}')} AS {name}" for name, by_ in factors.items()]
-    rings = f"transform(_parts, part -> transform(part, (ring, k) -> struct(k > 0 AS hole, {', '.join(sums)})))"
-    twice, x, y = (total("_rings", f"if(item.hole, -1, 1) * sign(item.twice) * item.{name}") for name in factors)
+    cross = f"({ax} * {by} - {bx} * {ay})"
+    terms = {"twice": cross, "x": f"{cross} * ({ax} + {bx})", "y": f"{cross} * ({ay} + {by})"}
+    sums = ", ".join(f"{total(_edges('ring'), term)} AS {name}" for name, term in terms.items())
+    rings = f"transform(_parts, part -> transform(part, (ring, k) -> struct(k > 0 AS hole, {sums})))"
+    twice, x, y = (total("_rings", f"if(item.hole, -1, 1) * sign(item.twice) * item.{name}") for name in terms)
     return (
         polygons.withColumn("_parts", F.expr(_parts(polygons)))
         .withColumn("_origin", F.expr("get(flatten(flatten(_parts)), 0)"))

@@ -82,7 +82,8 @@ def _slices(betas: np.ndarray, slice_cells: int, batches: Iterator[pa.RecordBatc
 
 def _packed(parts: Iterator[tuple[int, Slice]]) -> Iterator[pa.RecordBatch]:
     for number, part in parts:
-        yield pa.record_batch({"slice": [number], "about": [np.array(part[:-1]).tobytes()], "sums": [part.sums.tobytes()]})
+        *about, sums = part
+        yield pa.record_batch({"slice": [number], "about": [np.array(about).tobytes()], "sums": [sums.tobytes()]})
 
 
 def _edge_totals(parts: Iterator[tuple[int, Slice]]) -> Iterator[pa.RecordBatch]:
@@ -91,8 +92,8 @@ def _edge_totals(parts: Iterator[tuple[int, Slice]]) -> Iterator[pa.RecordBatch]
         strata, flows = part.strata(), part.flows()
         for opening in {min(strata), max(strata)}:
             backward, forward = (flow[:, strata[opening]].sum(axis=1).ravel() for flow in flows)
-            keys = np.broadcast_arrays(number, opening, np.arange(len(forward)))
-            yield pa.record_batch([*map(np.array, keys), backward, forward], ["slice", "opening", "entry", "back", "on"])
+            keys = map(np.array, np.broadcast_arrays(number, opening, np.arange(len(forward))))
+            yield pa.record_batch([*keys, backward, forward], ["slice", "opening", "entry", "back", "on"])
 
 
 def _merged(parts: pa.Table, models: int, size: int) -> Slice:
@@ -100,7 +101,8 @@ def _merged(parts: pa.Table, models: int, size: int) -> Slice:
     cells, firsts = np.unique(np.hstack(abouts)[0], return_index=True)
     sums = np.zeros((models, KINDS, len(cells), size, size))
     for about, part in zip(abouts, parts["sums"]):
-        sums[:, :, np.searchsorted(cells, about[0])] += np.frombuffer(part.as_buffer()).reshape(models, KINDS, -1, size, size)
+        added = np.frombuffer(part.as_buffer()).reshape(models, KINDS, -1, size, size)
+        sums[:, :, np.searchsorted(cells, about[0])] += added
     return Slice(*np.hstack(abouts)[:, firsts], sums)
 
 
@@ -158,10 +160,12 @@ class Subjects(NamedTuple):
     def scan(
         self, betas: np.ndarray, summarise: Callable[[RiskSets], np.ndarray], length: int, slice_numbers: int
     ) -> np.ndarray:
-        """Add up the flat arrays that ``summarise`` makes of every slice's risk sets. The first of ``betas`` is all 0."""
+        """Add up the flat arrays that ``summarise`` makes of each slice. The first row of ``betas`` must be 0."""
         models, size = len(betas), betas.shape[1] + 1
         parts = partial(_slices, betas, math.ceil(slice_numbers / (models * KINDS * size**2)))
-        sums = self.patterns.mapInArrow(lambda batches: _packed(parts(batches)), "slice bigint, about binary, sums binary")
+        sums = self.patterns.mapInArrow(
+            lambda batches: _packed(parts(batches)), "slice bigint, about binary, sums binary"
+        )
         totals = self.patterns.mapInArrow(
             lambda batches: _edge_totals(parts(batches)),
             "slice bigint, opening bigint, entry bigint, back double, on double",

@@ -72,8 +72,8 @@ def _patterns(
 
 def _model(df: DataFrame, stratum: str, terms: dict[str, str], rows: list[tuple]) -> WeibullModel:
     betas = "".join(f", {quoted(f'beta_{name}')} double" for name in terms)
-    schema = f"{stratum} {type_of(df, stratum)}, events bigint, converged boolean, scale double, intercept double{betas}"
-    return WeibullModel(stratum, terms, local_table(df.sparkSession, rows, schema))
+    schema = f"{stratum} {type_of(df, stratum)}, events bigint, converged boolean, scale double, intercept double"
+    return WeibullModel(stratum, terms, local_table(df.sparkSession, rows, schema + betas))
 
 
 def weibull_aft(
@@ -140,7 +140,7 @@ class SharedWeibull:
     fit: Maximum
 
     def estimates(self) -> DataFrame:
-        """Each parameter's ``estimate`` with its Wald test. The ``ratio`` of an effect is how it stretches lifetimes."""
+        """Each parameter's ``estimate`` with its Wald test. An effect's ``ratio`` is how it stretches lifetimes."""
         return wald_table(self.model.coefficients.sparkSession, self.names, self.fit)
 
 

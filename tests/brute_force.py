@@ -138,7 +138,8 @@ def _full_tree(x: np.ndarray, y: np.ndarray, depth: int, min_split: int, min_lea
         values = np.unique(x[:, feature])
         for threshold in (values[:-1] + values[1:]) / 2:
             right = x[:, feature] > threshold
-            if min_leaf <= right.sum() <= len(y) - min_leaf and error(y[right]) + error(y[~right]) < lowest * (1 - 1e-13):
+            allowed = min_leaf <= right.sum() <= len(y) - min_leaf
+            if allowed and error(y[right]) + error(y[~right]) < lowest * (1 - 1e-13):
                 lowest, test = error(y[right]) + error(y[~right]), (feature, threshold)
     sides = [x[:, test[0]] <= test[1], x[:, test[0]] > test[1]] if test else []
     return y.mean(), error(y), test, [_full_tree(x[side], y[side], depth - 1, min_split, min_leaf) for side in sides]
@@ -168,7 +169,8 @@ def pruning_path(x: np.ndarray, y: np.ndarray, folds: np.ndarray, cps, *limits:
 
 def modularity(weights: np.ndarray, labels: np.ndarray) -> float:
     strength = weights.sum(axis=1)
-    return ((weights - np.outer(strength, strength) / strength.sum()) * (labels[:, None] == labels)).sum() / strength.sum()
+    beyond_chance = weights - np.outer(strength, strength) / strength.sum()
+    return beyond_chance[labels[:, None] == labels].sum() / strength.sum()
 
 
 def merged_greedily(weights: np.ndarray) -> np.ndarray:

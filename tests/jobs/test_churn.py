@@ -345,7 +345,8 @@ def test_the_race_keeps_its_budget_and_stops_only_from_the_back(run):
     assert fits.groupby("fold").accounts.first().sum() == len(run.sql(LABELLED))
     for _, fold in fits.groupby("fold"):
         assert not fold.mean_auc[fold.outcome == "stopped"].max() > fold.mean_auc[fold.outcome == "continued"].min()
-    assert list(last.outcome == "stopped") == list(last.fold < 5) == list(run.output("standings", "family").reason.notna())
+    assert list(last.outcome == "stopped") == list(last.fold < 5)
+    assert list(last.fold < 5) == list(run.output("standings", "family").reason.notna())
     assert list(last.index[last.outcome == "winner"]) == [last.mean_auc[last.fold == 5].idxmax()]
 
 
@@ -367,7 +368,8 @@ def test_shapley_values_add_up_and_find_what_drives_churn(run):
 def test_cox_on_paid_months_matches_a_fit_that_walks_every_risk_set(run):
     accounts = run.sql(f"""
         SELECT * REPLACE (round(try_cast(total_charges AS DOUBLE) / monthly_charges, 9) AS tenure) FROM ({LABELLED})
-        WHERE monthly_charges > 0 AND try_cast(total_charges AS DOUBLE) > 0""")
+        WHERE monthly_charges > 0 AND try_cast(total_charges AS DOUBLE) > 0
+            AND total_charges SIMILAR TO '[0-9]+([.][0-9]+)?'""")
     x, sets = risk_terms(accounts), risk_sets(accounts)
     risk = np.exp(x @ brute_force.cox(x, sets, efron=True)[0])
     hazard = sum(at_risk * events.sum() / (risk @ at_risk) for events, at_risk in sets)

@@ -158,5 +158,5 @@ def test_density_clusters_on_all_features_match_the_definition(run):
     core, first = brute_force.dbscan(payments[V].to_numpy(), 3.5, 5)
     cluster = [-1 if np.isnan(index) else payments.txn_id[int(index)] for index in first]
     fraud = payments.is_fraud.groupby(cluster)
-    figures = {"core": core, "cluster": cluster, "members": fraud.transform("size"), "fraud_share": fraud.transform("mean")}
-    assert_same_rows(run.table, payments[["txn_id"]].assign(**figures))
+    figures = {"members": fraud.transform("size"), "fraud_share": fraud.transform("mean")}
+    assert_same_rows(run.table, payments[["txn_id"]].assign(core=core, cluster=cluster, **figures))

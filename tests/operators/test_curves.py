@@ -56,10 +56,10 @@ def test_local_regression_is_close_to_the_direct_fit_in_dense_sparse_tied_and_ti
     found = frame(fit.rows).fillna({"kind": ""})
     assert len(found) == len(records) + 1 and found.fitted[found.x.isna()].isna().all()
     for _, group in found.dropna(subset="x").groupby("kind"):
-        fitted, sigma, errors = brute_force.local_quadratic(group.x.to_numpy(), group.y.to_numpy(), len(group) * 3 // 10)
-        assert list(group.fitted) == pytest.approx(fitted, abs=0.001, nan_ok=True)
-        assert list(group.std_error) == pytest.approx(errors, rel=0.01, nan_ok=True)
-        assert list(group.sigma) == pytest.approx(sigma + 0 * fitted, rel=0.001, nan_ok=True)
+        fitted, sigma, errors = brute_force.local_quadratic(*group[["x", "y"]].to_numpy().T, len(group) * 3 // 10)
+        np.testing.assert_allclose(group.fitted, fitted, atol=0.001)
+        np.testing.assert_allclose(group.std_error, errors, rtol=0.01)
+        np.testing.assert_allclose(group.sigma, sigma + 0 * fitted, rtol=0.001)
     curve = frame(fit.curve.where("kind = 'tied'"), "x")
     assert list(curve.x) == list(range(0, 25, 3)) and (curve.low < curve.high)[2:].all()
 

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.features.recipe import Recipe
-from tallyworks.operators.models import learners
+from tallyworks.operators.models import learners, racing
 from tallyworks.operators.models.comparison import RMSE, Study
 from tallyworks.operators.models.racing import race, stops
 from tallyworks.operators.models.training import TrainingSet, train
 from tallyworks.plans.deadlines import run_until
-from tests.support import frame, rows
+from tests.support import frame, replace_for_this_test, rows
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_finished_fits_count_when_the_time_runs_out(study, monkeypatch):
     def in_time(spark, trials, deadline):
         return {name: trials[name]() for name in next(turns)}
 
-    monkeypatch.setattr("tallyworks.operators.models.racing.run_until", in_time)
+    replace_for_this_test(monkeypatch, racing, "run_until", in_time)
     tree = learners.decision_tree("regress", 2)
     contest = race(study, {"linear": learners.penalised_linear("regress"), "tree": tree, "slow": tree}, seconds=900)
     assert rows(contest.summary.select("family", "folds", "outcome", "reason")) == [
@@ -58,7 +58,9 @@ def test_finished_fits_count_when_the_time_runs_out(study, monkeypatch):
 
 
 def test_a_network_learns_a_pattern_and_does_not_learn_noise(spark):
-    df = spark.range(400).selectExpr("id", "sin(id) AS a", "cos(7 * id) AS b", "a + b > 0.3 AS y", "hash(id) > 0 AS noise")
+    df = spark.range(400).selectExpr(
+        "id", "sin(id) AS a", "cos(7 * id) AS b", "a + b > 0.3 AS y", "hash(id) > 0 AS noise"
+    )
     network, recipe = learners.neural_classifier([12]), Recipe(["a", "b"])
     assert train(df, ["id"], "noise", recipe, network).progress[0] <= 30
     with TrainingSet(df, ["id"], "y", recipe) as training:

@@ -51,7 +51,8 @@ def test_empty_null_repeated_and_very_long_expansions(table, keep_empty, capsys)
     def countdown(count, word):
         return None if count is None else ([number, word] for number in range(count))
 
-    df = table("id int, `n.times` int, word string", [(1, 0, "a"), (2, None, "b"), *[(3, 2, None)] * 2, (4, 200_000, "d")])
+    records = [(1, 0, "a"), (2, None, "b"), (3, 2, None), (3, 2, None), (4, 200_000, "d")]
+    df = table("id int, `n.times` int, word string", records)
     expanded = expand_rows(df, ["n.times", "word"], countdown, "number bigint, word string", keep_empty)
     assert expanded.columns == ["id", "n.times", "number", "word"]
     kept = [(1, 0, None, None), (2, None, None, None)] * keep_empty
@@ -61,12 +62,13 @@ def test_empty_null_repeated_and_very_long_expansions(table, keep_empty, capsys)
     assert "Exchange" not in capsys.readouterr().out
 
 
-def test_medoids_are_the_middles_of_their_groups_and_nulls_leave_the_mean(table):
-    records = [(1, 0, "a"), (2, 1, "a"), (3, 2, "a"), (4, 8, "b"), (5, 9, "b"), (6, 10, "b"), (7, 4, None), (8, None, None)]
+def test_medoids_give_the_least_total_distance_and_nulls_leave_the_mean(table):
+    records = zip(range(1, 9), [0, 1, 2, 8, 9, 10, 4, None], [*"aaabbb", None, None])
     df = table("id int, size int, kind string", records).selectExpr("*", "int(NULL) AS unknown")
-    found = medoid_segments(df, "id", ["size", "unknown"], ["kind"], 2).selectExpr("id", "medoid_id", "round(distance, 9)")
-    distances = [0.05, 0, 0.05, 0.05, 0, 0.05, 0.3, 1]
-    assert rows(found) == list(zip(range(1, 9), [2, 2, 2, 5, 5, 5, 2, 2], distances))
+    found = medoid_segments(df, "id", ["size", "unknown"], ["kind"], 2)
+    found = found.selectExpr("id", "medoid_id", "round(distance, 9)")
+    distances = [0.1, 0.05, 0, 0.05, 0, 0.05, 0.2, 1]
+    assert rows(found) == list(zip(range(1, 9), [3, 3, 3, 5, 5, 5, 3, 3], distances))
 
 
 def test_there_are_no_more_medoids_than_different_rows(table):

@@ -109,5 +109,6 @@ def test_shuffles_of_billions_of_rows_have_the_right_spread():
 @pytest.mark.parametrize(("size", "rest", "wanted"), [(7, 5, 6), (3 * 10**12, 10**12, 4), (2, 0, 2), (4, 9, 0)])
 def test_draws_without_replacement_have_the_exact_law_at_any_size(size, rest, wanted):
     drawn = experiments._without_replacement(np.random.default_rng(1), size, rest, np.full(200_000, wanted))
-    exact = [math.comb(size, k) * math.comb(rest, wanted - k) / math.comb(size + rest, wanted) for k in range(wanted + 1)]
+    ways = [math.comb(size, taken) * math.comb(rest, wanted - taken) for taken in range(wanted + 1)]
+    exact = [count / sum(ways) for count in ways]
     assert np.bincount(drawn, minlength=wanted + 1) / len(drawn) == pytest.approx(exact, abs=0.004)

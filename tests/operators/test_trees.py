@@ -26,8 +26,8 @@ def boosting_rows(size: int, seed: int) -> list[tuple]:
     rng = np.random.default_rng(seed)
     x = np.column_stack([rng.normal(size=size), rng.integers(0, 5, size), rng.random((size, 9)) < 0.4])
     label = rng.random(size) < 1 / (1 + np.exp(-x[:, 0] * x[:, 2] - x[:, 1] + 2))
-    figures = label.astype(float), rng.integers(1, 4, size).astype(float), rng.random(size) < 0.2, rng.integers(2**62, size=size)
-    return list(zip(x.tolist(), *figures))
+    weight, validation = rng.integers(1, 4, size).astype(float), rng.random(size) < 0.2
+    return list(zip(x.tolist(), label.astype(float), weight, validation, rng.integers(2**62, size=size)))
 
 
 def test_bundled_codes_send_rows_where_their_thresholds_do():
@@ -36,7 +36,8 @@ def test_bundled_codes_send_rows_where_their_thresholds_do():
     cuts = Cuts.at([np.arange(count) + 0.5 for count in (63, 63, 20, 3, 0, *[1] * 9)])
     codes = cuts.encode(x)
     assert len(codes) == 4
-    assert np.array_equal(np.take_along_axis(cuts.sides(), codes[cuts.bundle], 1), (x[:, cuts.feature] > cuts.threshold).T)
+    goes_right = np.take_along_axis(cuts.sides(), codes[cuts.bundle], 1)
+    assert np.array_equal(goes_right.T, x[:, cuts.feature] > cuts.threshold)
 
 
 def test_cuts_spare_rare_values_and_divide_the_others_evenly(spark):
@@ -65,7 +66,8 @@ def test_a_model_is_the_same_in_other_partitions_and_batches_and_in_shared_passe
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "170")
     deep, shallow = (learners.boosted_trees("classify", 12, depth, 0.3, 0.6).booster for depth in (4, 2))
     ((alone,),) = growing.boost([table(BOOSTING_TABLE, records).coalesce(1)], [deep])
-    tables = [local_table(session, own, BOOSTING_TABLE).repartition(7) for own in (boosting_rows(500, 3), records[::-1])]
+    both = boosting_rows(500, 3), records[::-1]
+    tables = [local_table(session, own, BOOSTING_TABLE).repartition(7) for own in both]
     shared = growing.boost(tables, [shallow, deep])[1][1]
     assert alone.start == shared.start and len(alone.trees.values) > 5
     assert all(map(np.array_equal, alone.trees, shared.trees))
@@ -116,7 +118,7 @@ def test_pruning_matches_a_plain_tree_wherever_spark_hands_over_to_tasks(table):
     x = np.column_stack([x, -x[:, 0]])
     y = 10 * np.sin(x[:, 0] / 3) + (x[:, 1] > 20) * x[:, 0] + rng.normal(0, 3, 300)
     df = table("id int, a double, b double, mirror double, y double", [*zip(range(300), *x.T, y), (300, 1, 1, 1, None)])
-    path, tree = pruned_tree(df, "y", ["a", "b", "mirror"], F.col("id") % 3, 3, cps, limits, task_rows=70)
+    path, tree = pruned_tree(df, "y", ["a", "b", "mirror"], F.col("id") % 3 + 1, 3, cps, limits, task_rows=70)
     expected, predictions = brute_force.pruning_path(x, y, np.arange(300) % 3, cps, *limits)
     assert_same_rows(path, expected)
     assert list(frame(tree.predict(df), "id").prediction[:300]) == pytest.approx(predictions)
@@ -127,6 +129,6 @@ def test_pruning_matches_a_plain_tree_wherever_spark_hands_over_to_tasks(table):
 @pytest.mark.parametrize(("size", "steps"), [(0, []), (19, []), (40, [(1, 1, None, True), (2, 1, None, False)])])
 def test_pruning_with_few_rows_or_a_constant_response(spark, size, steps):
     df = spark.range(size).selectExpr("id", "1 AS x", "5D AS y")
-    path, tree = pruned_tree(df, "y", ["x"], F.col("id") % 2, 2, [0.1, 0.0])
+    path, tree = pruned_tree(df, "y", ["x"], F.col("id") % 2 + 1, 2, [0.1, 0.0])
     assert rows(path.select("step", "leaves", "rel_error", "chosen")) == steps
     assert [row.prediction for row in tree.predict(df).collect()] == [5] * size

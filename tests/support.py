@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -26,6 +27,12 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def replace_for_this_test(monkeypatch: pytest.MonkeyPatch, module: object, name: str, stand_in: Callable) -> None:
+    """Replace a function in this thread only, since other tests' jobs run in the background."""
+    original, by_thread = getattr(module, name), {threading.get_ident(): stand_in}
+    monkeypatch.setattr(module, name, lambda *args: by_thread.get(threading.get_ident(), original)(*args))
+
+
 def sql_file(job: Callable) -> Path:
     """Where the SQL statement of a job's result lies, if it has one."""
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

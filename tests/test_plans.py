@@ -111,8 +111,8 @@ def test_a_relay_survives_a_lost_cache_and_keeps_only_its_latest_table(spark, mo
         return np.array([batch.num_rows, batch["id"].to_numpy().sum()])
 
     with Relay(spark) as relay:
-        first = relay.advance(spark.range(0, 100, numPartitions=5)).inputFiles()
-        second = relay.advance(relay.table.selectExpr("2 * id AS id")).unpersist(blocking=True).inputFiles()
+        first = relay.advance(spark.range(0, 100, numPartitions=5)).unpersist(True).select("id").inputFiles()
+        second = relay.advance(relay.table.selectExpr("2 * id AS id")).unpersist(True).select("id").inputFiles()
         assert relay.sum(totals).tolist() == [100, 9_900]
         monkeypatch.setattr("tallyworks.plans.relay.MERGE_LANES", 2)
         assert relay.sum(totals).tolist() == [100, 9_900]
