@@ -23,6 +23,7 @@ from tallyworks.llm.batches import text_bytes
 from tallyworks.llm.byte_pairs import BytePairs, readable
 from tallyworks.llm.columns import with_fields
 from tallyworks.llm.ragged import Ragged, map_runs, offsets_of
+from tallyworks.llm.sharing import share
 from tallyworks.plans.bounded import TooManyRows
 
 # Of two linked tokens, one is a suffix of the other. So however large the corpus, the different links are at most twice
@@ -94,7 +95,8 @@ def _align(texts: Sequence[str], first: BytePairs, second: Pieces) -> dict[str,
     faithful = pc.and_(*[pc.equal(side, expected) for side in spelled]).to_numpy(zero_copy_only=False)
     a, b = a.keep(faithful[a.owner]), b.keep(faithful[b.owner])
 
-    a_groups, b_groups = label_groups(first.spellings.sizes[a.values].cumsum(), second.spellings.sizes[b.values].cumsum())
+    a_ends, b_ends = first.spellings.sizes[a.values].cumsum(), second.spellings.sizes[b.values].cumsum()
+    a_groups, b_groups = label_groups(a_ends, b_ends)
     last_a, last_b = a.keep(_ends_group(a_groups)), b.keep(_ends_group(b_groups))
     described = pc.binary_join_element_wise(_id_lists(a.values, a_groups), _id_lists(b.values, b_groups), "|")
     return {
@@ -125,7 +127,7 @@ def align_tokenizers(
     row is aligned alone, so repeated rows stay repeated and an empty table stays empty. A very long text takes memory
     in proportion to its length.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((first, second))
+    shared = share(docs.sparkSession, (first, second))
     schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
     return with_fields(docs, map_runs(lambda texts: _align(readable(texts), *shared.value), schema, text_bytes()))
 

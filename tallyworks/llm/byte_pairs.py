@@ -24,6 +24,7 @@ from tallyworks.llm.batches import text_bytes
 from tallyworks.llm.columns import with_fields
 from tallyworks.llm.pretokens import split_words
 from tallyworks.llm.ragged import Ragged, map_runs, offsets_of
+from tallyworks.llm.sharing import share
 
 # Words up to this many bytes are merged side by side, one merge of each per step. A longer word gets a heap.
 SHORT_WORD = 64
@@ -41,7 +42,7 @@ def _check_supported(spec: Mapping) -> None:
     problems = {
         "another model than BPE": model.get("type", "BPE") != "BPE",
         "a normaliser": spec.get("normalizer"),
-        "another split than the byte-level one": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", 1),
+        "another way of splitting words": splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", 1),
         "a prefix space": splitter.get("add_prefix_space"),
         "added tokens with rules for their edges": any(token[rule] for token in spec["added_tokens"] for rule in edges),
         **{name: model.get(name) for name in extras},
@@ -225,7 +226,7 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairs, special: bool = True) -
     repeated and an empty table stays empty. An input column named ``token_ids`` is replaced. A very long text, or a
     very long word, takes memory in proportion to its length and time close to that.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     def encode(texts: pa.Array) -> dict[str, pa.Array]:
         return {"token_ids": shared.value.encode(readable(texts), special).lists()}
@@ -239,7 +240,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: BytePairs, skip_special: bool
     A null or empty list gives the empty text. Null and unknown ids are passed over, and ids that stop in the middle of
     a character give U+FFFD. Rows are decoded alone, as ``encode_texts`` encodes them.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(encoded.sparkSession, vocabulary)
     skipped = list(vocabulary.special.values()) if skip_special else []
 
     def decode(lists: pa.Array) -> dict[str, list[str]]:

@@ -1,8 +1,8 @@
 """Character n-grams as sorted hash arrays in the shared folder, which tasks write and other tasks read.
 
-An n-gram lies in the shard of its context's hash, so a lookup searches one shard however many there are. Where the folder
-is mounted, shards are memory-mapped, and all workers of a machine share their pages. From another store that pyarrow
-can reach, each worker reads a shard once.
+An n-gram lies in the shard of its context's hash, so a lookup searches one shard however many there are. Where the
+folder is mounted, shards are memory-mapped, and all workers of a machine share their pages. From another store that
+pyarrow can reach, each worker reads a shard once.
 """
 
 import math
@@ -10,8 +10,8 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -79,24 +79,23 @@ def _write_shard(folder: str, grams: Arrays) -> dict[str, str]:
 
 def _read_shard(uri: str) -> list[HashArray]:
     file_system, path = _reach(uri)
-    with pa.memory_map(path) if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file(path) as file:
+    open_file = pa.memory_map if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file
+    with open_file(path) as file:
         words = np.frombuffer(file.read_buffer(), np.int64)
     halves = (part.reshape(2, -1) for part in np.split(words[1:], [2 * words[0]]))
     return [HashArray(hashes, values.view(float)) for hashes, values in halves]
 
 
-@lru_cache(maxsize=1)
-def _opened(folder: str) -> dict[str, list[HashArray]]:
-    """The shards that this worker has read of the store that it used last."""
-    return {}
-
-
 @dataclass(frozen=True)
 class GramStore:
     """A ``folder``, and for each language the file of every shard there; None for a shard without n-grams."""
 
     folder: str
     files: dict[str, list[str | None]]
+    _opened: dict[str, list[HashArray]] = field(default_factory=dict, compare=False)
+
+    def __reduce__(self) -> tuple:
+        return GramStore, (self.folder, self.files)
 
     @classmethod
     def write(cls, shares: DataFrame, folder: str, sizes: dict[str, int], order: int, shard_grams: int) -> "GramStore":
@@ -111,16 +110,15 @@ class GramStore:
                 yield rows.assign(gram=gram, context=context, shard=context % rows["lang"].map(counts))
 
         placed = shares.mapInPandas(hashed, "lang string, shard int, gram bigint, context bigint, share double")
-        written = map_groups(placed, ["lang", "shard"], ["gram"], lambda grams: _write_shard(folder, grams), "file string")
+        written = map_groups(placed, ["lang", "shard"], ["gram"], partial(_write_shard, folder), "file string")
         names = {row[:2]: row.file for row in collect_bounded(written, sum(counts.values()), "shards")}
         return cls(folder, {lang: [names.get((lang, shard)) for shard in range(n)] for lang, n in counts.items()})
 
     def shard(self, name: str) -> list[HashArray]:
         """The discounted share of each n-gram in its context, and the sum of those by context."""
-        opened = _opened(self.folder)
-        if name not in opened:
-            opened[name] = _read_shard(f"{self.folder}/{name}")
-        return opened[name]
+        if name not in self._opened:
+            self._opened[name] = _read_shard(f"{self.folder}/{name}")
+        return self._opened[name]
 
     def look_up(self, language: str, grams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """Those two numbers for hashes of n-grams and of their contexts; 0 for what was never seen."""

@@ -2,7 +2,7 @@
 
 Spark counts the character n-grams of all training texts and smooths the counts. Every n-gram is kept, in the sorted
 hash arrays of a ``gram_store``, which tasks search to find a text's cross-entropy in bits per character. The language
-with the lowest wins, unless held-out texts say that even this is too high for it. No model is fetched or broadcast.
+with the lowest wins, unless held-out texts say that even this is too high for it. No n-gram is fetched or broadcast.
 """
 
 import unicodedata
@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.draws import uniform
 from tallyworks.llm import batches
 from tallyworks.llm.columns import with_fields
 from tallyworks.llm.gram_store import GramStore, row_hashes, store_folder
+from tallyworks.llm.sharing import share
 from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import map_concurrently
@@ -90,8 +91,8 @@ class CharacterModels:
         hashes, example, place = np.unique(hashes, return_index=True, return_inverse=True)
         for language in self.languages:
             chance, found = 1 / ALPHABET_SIZE, self.store.look_up(language, hashes, contexts[example])
-            for share, spent in zip(*found[:, place.reshape(self.order, -1)]):
-                chance = share + (1 - spent) * chance
+            for own, spent in zip(*found[:, place.reshape(self.order, -1)]):
+                chance = own + (1 - spent) * chance
             yield chance
 
     def cross_entropies(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -176,9 +177,10 @@ def _smooth(counts: DataFrame, folder: str, order: int, shard_grams: int) -> Cha
 
 def _entropy_histogram(reserved: DataFrame, models: CharacterModels) -> pd.DataFrame:
     """How many texts of a model's ``own`` and of other languages have each cross-entropy and length, both rounded."""
+    shared = share(reserved.sparkSession, models)
 
     def measure(texts: list[bytes]) -> dict[str, object]:
-        entropies, symbols = models.cross_entropies(texts)
+        entropies, symbols = shared.value.cross_entropies(texts)
         return {"entropies": entropies.tolist(), "symbols": symbols}
 
     measured = with_fields(reserved, batches.map_texts(measure, "entropies array<double>, symbols bigint"))
@@ -242,6 +244,11 @@ def fit_language_identifier(
     return LanguageIdentifier(models, *np.reshape(calibrated, (-1, 2)).T)
 
 
+def _identified(docs: DataFrame, identifier: LanguageIdentifier, schema: str) -> Column:
+    shared = share(docs.sparkSession, identifier)
+    return batches.map_texts(lambda texts: shared.value.identify(texts), schema)
+
+
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``, from each whole ``text`` and nothing else.
 
@@ -254,9 +261,9 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     input columns of their names. A very long text takes memory in proportion to its length.
     """
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return with_fields(docs, batches.map_texts(identifier.identify, schema))
+    return with_fields(docs, _identified(docs, identifier, schema))
 
 
 def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Keep the rows whose text ``identify_languages`` does not reject. The columns stay the same."""
-    return docs.where(~batches.map_texts(identifier.identify, "rejected boolean")["rejected"])
+    return docs.where(~_identified(docs, identifier, "rejected boolean")["rejected"])

@@ -25,7 +25,8 @@ _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?d
 
 # What a sentence that names no known licence is called if it grants one all the same.
 UNKNOWN_GRANT = "UnknownGrant"
-ANY_GRANT = rf"licensed under|{_GRANT} (?:\w+ ){{0,2}}?(?:under|by|to) (?:\w+ ){{0,8}}?(?<!\bthe |\bthis |\bthat )license"
+_SOME_LICENCE = r"(?<!\bthe |\bthis |\bthat )license"
+ANY_GRANT = rf"licensed under|{_GRANT} (?:\w+ ){{0,2}}?(?:under|by|to) (?:\w+ ){{0,8}}?{_SOME_LICENCE}"
 
 # The titles of whole licence texts. Identifiers with a colon are kept for titles, which no rule reaches across.
 _TITLES = {

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import any_of
 from tallyworks.llm import spdx
 from tallyworks.llm.columns import let, whole_text, with_fields
-from tallyworks.llm.licence_rules import ANY_GRANT, LEGAL_TERMS, RULES, SENTENCES, TERMS, UNKNOWN_GRANT, UNKNOWN_RULE, Rule
+from tallyworks.llm.licence_rules import (
+    ANY_GRANT,
+    LEGAL_TERMS,
+    RULES,
+    SENTENCES,
+    TERMS,
+    UNKNOWN_GRANT,
+    UNKNOWN_RULE,
+    Rule,
+)
 
 NO_LICENCE = "none"
 # Stands for any run of sentences that are not known, so that a rule cannot match across them.
@@ -63,7 +72,8 @@ def _identifiers(normalised: Column, sentences: Mapping[str, str]) -> Column:
         unnamed = ~known.rlike(r"\bNames|:") & normalised.rlike(rf"\b(?:{ANY_GRANT})\b")
         return F.trim(F.concat_ws(" ", known, F.when(unnamed, UNKNOWN_GRANT)))
 
-    return let(F.array_join(F.sort_array(F.filter(places, lambda at: at["place"] > 0))["name"], " "), with_unknown_grant)
+    in_order = F.sort_array(F.filter(places, lambda found: found["place"] > 0))
+    return let(F.array_join(in_order["name"], " "), with_unknown_grant)
 
 
 def sentence_sequence(
@@ -82,11 +92,12 @@ def sentence_sequence(
 
 def _rule_pattern(rule: Rule) -> str:
     steps = ((name.removesuffix("?"), "?" * name.endswith("?")) for name in rule.sentences.split())
-    return "".join("[^:]*?" if name == "..." else rf"(?: {re.escape(name)}(?!\S)){optional}" for name, optional in steps)
+    parts = ("[^:]*?" if name == "..." else rf"(?: {re.escape(name)}(?!\S)){optional}" for name, optional in steps)
+    return "".join(parts)
 
 
 def _matching_rules(sequence: Column, rules: Sequence[Rule], tagged: Column) -> Column:
-    """The ``tagged`` numbers of rules, and those of the rules that match. Each takes its sentences out of the sequence."""
+    """The numbers of the ``tagged`` rules and of those that match. Each takes its sentences out of the sequence."""
     patterns, fallbacks = F.lit([_rule_pattern(rule) for rule in rules]), F.lit([rule.fallback for rule in rules])
 
     def apply(state: Column, number: Column) -> Column:

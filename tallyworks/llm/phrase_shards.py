@@ -66,9 +66,8 @@ class Shard:
         text = np.full(places.max(initial=-1) + 2, SEPARATOR, np.int32)
         text[places] = 1 + np.argsort(by_frequency)[ids]
         word, group = np.divmod(meanings[by_frequency], len(groups))
-        unnamed = pa.array([b""])
-        names = (pa.concat_arrays([unnamed, side]) for side in (named.dictionary.take(group), coded.dictionary.take(word)))
-        return cls(FmIndex.build(text, depth), *names)
+        names = named.dictionary.take(group), coded.dictionary.take(word)
+        return cls(FmIndex.build(text, depth), *[pa.concat_arrays([pa.array([b""]), column]) for column in names])
 
     @classmethod
     def load(cls, row: pa.Table | pa.RecordBatch) -> "Shard":

@@ -5,7 +5,6 @@ ending of an English contraction. Every cut depends on a few neighbouring charac
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
@@ -18,13 +17,16 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A letter, a digit and another sign. White space is the class after these.
 _CLASS_EXAMPLES = "a1!"
 _WHITE = len(_CLASS_EXAMPLES)
+_CLASSES: dict[str, int] = {}
 
 
-@cache
 def _class_of(character: str) -> int:
     """Asked of ``tokenizers``, whose Unicode version differs from Python's in thousands of characters."""
-    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    return next((kind for kind, example in enumerate(_CLASS_EXAMPLES) if len(split(example + character)) == 1), _WHITE)
+    if character not in _CLASSES:
+        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        joined = [len(split(example + character)) == 1 for example in _CLASS_EXAMPLES]
+        _CLASSES[character] = joined.index(True) if any(joined) else _WHITE
+    return _CLASSES[character]
 
 
 def split_words(texts: Sequence[str]) -> tuple[Ragged, np.ndarray]:

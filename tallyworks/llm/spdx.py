@@ -34,7 +34,8 @@ def _rank_of(token: Column, ranks: Mapping[str, int], unknown: int) -> Column:
 
 def named(tokens: Column, ranks: Mapping[str, int], unknown: int) -> Column:
     """The ranks of all licences among some tokens."""
-    return F.transform(F.filter(tokens, lambda token: ~token.isin(*_OPERATORS)), lambda name: _rank_of(name, ranks, unknown))
+    identifiers = F.filter(tokens, lambda token: ~token.isin(*_OPERATORS))
+    return F.transform(identifiers, lambda name: _rank_of(name, ranks, unknown))
 
 
 def binding(tokens: Column, ranks: Mapping[str, int], unknown: int) -> Column:

@@ -74,7 +74,8 @@ def test_report_on_odd_and_repeated_texts(spark, tmp_path):
 
 
 def test_report_on_the_sample_documents(spark):
-    assert rows(token_alignment(spark, data_folder(SAMPLE))) == walked_report(sample_rows("documents", "doc_id", "text"))
+    expected = walked_report(sample_rows("documents", "doc_id", "text"))
+    assert rows(token_alignment(spark, data_folder(SAMPLE))) == expected
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

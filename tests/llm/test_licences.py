@@ -94,7 +94,8 @@ def plain_sequence(text: str) -> list[str]:
             normalised = regex.sub(pattern, replacement, normalised)
         found = {name: regex.search(rf"\b(?:{pattern})\b", normalised.strip()) for name, pattern in SENTENCES.items()}
         names = sorted((name for name in found if found[name]), key=lambda name: (found[name].start(), name))
-        if regex.search(rf"\b(?:{ANY_GRANT})\b", normalised) and not any(n.startswith(("Names", "Title")) for n in names):
+        is_named = any(name.startswith(("Names", "Title")) for name in names)
+        if regex.search(rf"\b(?:{ANY_GRANT})\b", normalised) and not is_named:
             names.append(UNKNOWN_GRANT)
         sequence += names or ["_"]
     return sequence
@@ -125,7 +126,7 @@ def plain_scan(text: str) -> tuple[str, list[str]]:
 @pytest.mark.skipif(not INSTALLED.is_dir(), reason="this system has no folder of licence texts")
 def test_whole_texts_are_not_mistaken_for_the_licences_that_they_mention(table):
     texts = {licence: (INSTALLED / name).read_text(encoding="utf-8") for name, licence in WHOLE_TEXTS.items()}
-    texts["GPL-3.0,LGPL-2.1,MIT"] = "\n\n".join([texts["LGPL-2.1"], "Released under the MIT License.", texts["GPL-3.0"]])
+    texts["GPL-3.0,LGPL-2.1,MIT"] = f"{texts['LGPL-2.1']}\nReleased under the MIT License.\n{texts['GPL-3.0']}"
     texts["GPL-3.0,GPL-2.0"] = texts["GPL-3.0"].partition("How to Apply These")[0] + texts["GPL-2.0"]
     found = scan_licences(table("expected string, text string", texts.items()))
     assert {row.expected: ",".join(row.licences) for row in found.collect()} == dict(zip(texts, texts))

@@ -103,4 +103,5 @@ def test_sample_mix(spark):
 
 def test_an_input_column_named_copy_is_kept(table):
     docs = table("doc_id bigint, text string, source string, Copy string", [(1, "a b", "web", "mine")])
-    assert [(row.Copy, row["_copy"]) for row in mix_sources(docs, [1], budget=2).collect()] == [("mine", 1), ("mine", 2)]
+    mixed = mix_sources(docs, [1], budget=2).collect()
+    assert [(row.Copy, row["_copy"]) for row in mixed] == [("mine", 1), ("mine", 2)]
