@@ -2,13 +2,14 @@
 
 Every shard has an FM-index that lists its phrases with their counts, and Spark sums those across shards. Nearly all
 phrases are rare, and sending each as text would move many times the corpus. So the shards first send only a hash cell
-for each phrase, at about two bytes. They are told which of their cells reach the least count in the whole corpus, and
-then spell out only the phrases in those. A cell's count is never below that of a phrase in it, so none is lost; phrases
-that merely share a full cell fall out of the exact sum.
+for each phrase, in one to three bytes. They are told which of their cells reach the least count in the whole corpus,
+and then spell out only the phrases in those. A cell's count is never below that of a phrase in it, so none is lost;
+phrases that merely share a full cell fall out of the exact sum.
 
 Nothing is broadcast or fetched. However frequent a phrase or large a group is, it sends one row for each shard.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,12 +26,16 @@ from tallyworks.llm.phrase_shards import Shard, index_shards
 from tallyworks.llm.ragged import Ragged, offsets_of
 from tallyworks.plans.groups import attach, map_cogroups
 from tallyworks.plans.lineage import materialize
-from tallyworks.plans.parallel import spread
+from tallyworks.plans.parallel import MAX_TASKS, spread
 from tallyworks.plans.scan import number_rows
 
-SHARD_BYTES = 6 << 20
-# The cells that one task counts together. A corpus has about as many cells as occurrences of phrases.
-RANGE_CELLS = 1 << 21
+SHARD_BYTES = 4 << 20
+# Shards have most frequent phrases in common, so a task that spells out many of them merges most rows before sending.
+SHARDS_PER_TASK = 24
+# The cells that one task counts together.
+RANGE_CELLS = 1 << 20
+# There are so many cells that their mean count is at most this share of the least count, or 1.
+CELL_LOAD = 1 / 6
 NO_GROUP = "und"
 
 # Sorted cells travel as the gaps between them, with a column for each byte, so that the shuffle compresses the zeros.
@@ -121,12 +126,16 @@ def count_phrases(
     group = F.coalesce(F.col(by).cast("string"), F.lit(NO_GROUP)) if by else F.lit(NO_GROUP)
     shards = index_shards(docs, group, max_words, shard_bytes)
     sizes = shards.select(F.inline(F.arrays_zip("groups", "sizes"))).selectExpr("string(groups) AS group", "sizes")
-    counter = _Counter(min_count, max_words, max_words * (sizes.agg(F.sum("sizes")).first()[0] or 1))
+    occurrences = max_words * (sizes.agg(F.sum("sizes")).first()[0] or 1)
+    counter = _Counter(min_count, max_words, math.ceil(occurrences / max(CELL_LOAD * min_count, 1)))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(max(shards.count(), 1) / (cores * SHARDS_PER_TASK))
 
     indexes = shards.select("shard", "transforms", "names")
     listed = spread(indexes.mapInArrow(counter.list_cells, _CELLS), "range")
     replies = listed.groupBy("range").applyInArrow(lambda rows: counter.full_cells(rows), _CELLS)
-    partial = map_cogroups(indexes, replies, ["shard"], counter.spell_phrases, "group binary, phrase binary, count bigint")
+    spelled = "group binary, phrase binary, count bigint"
+    partial = map_cogroups(indexes, replies, ["shard"], counter.spell_phrases, spelled, min(tasks, MAX_TASKS))
     counts = (
         partial.groupBy(*[F.col(name).cast("string").alias(name) for name in ("group", "phrase")])
         .agg(F.sum("count").alias("count"))
