@@ -1,8 +1,9 @@
-"""Gradient boosting from histograms that Spark sums over all rows, in one pass for each tree.
+"""Gradient boosting from histograms that Spark sums over all rows, in at most one pass for each tree.
 
-Rows are binned into bytes once and carry their margins along. Trees are grown in a pipeline: a pass gives the oldest
-open tree its last level and its leaf values, and each younger one its next level. So leaf values always come from the
-current gradients, and a split from gradients that are fewer than ``depth`` trees old. Any number of tables and
+Rows are binned into bytes once and carry their margins along. Trees are grown in a pipeline: a pass gives every open
+tree its next level, and the oldest their last level and their leaf values. A tree with a small rate hardly moves the
+gradients, so as many are planted in one pass as make up a ``stride``. A tree thus cannot see the older open trees in
+its gradients, and it discounts the features that they test by what they are about to explain. Any number of tables and
 settings, such as the folds and trials of a search, advance in the same passes.
 
 Gradients are rounded to fixed point before they are summed, and row samples are hashes, so a model does not depend on
@@ -10,10 +11,11 @@ the partitioning or on the size of batches.
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import count
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -31,10 +33,10 @@ LEAF_PENALTY = 1.0
 # The wait for an improvement, in trees times the rate, so that slow and fast learners are treated alike.
 PATIENCE = 2.0
 # Margins are stored after this many passes. In between, a task adds the trees that were finished since.
-PASSES_PER_STORE = 32
+PASSES_PER_STORE = 12
 FIXED_POINT = 2.0**24
-# Rows times fits for one task: a pass is short, so a task should be neither idle nor long.
-MIN_WORK, MAX_WORK = 30_000, 2_000_000
+# A task should have enough rows times trees to be worth starting, and few enough margins to keep them in memory.
+MIN_WORK, MAX_MARGINS = 40_000, 2_000_000
 
 _BLOCKS = "table int, training int, codes binary, label binary, weight binary, draw binary, margins array<binary>"
 
@@ -50,8 +52,14 @@ class Booster:
     sample: float
     min_leaf: int
     tolerance: float
+    stride: float
     seed: int
 
+    @property
+    def trees_per_pass(self) -> int:
+        """As many trees as make up the stride, and at least one."""
+        return max(int(round(self.stride / self.rate, 6)), 1)
+
 
 class Trees(NamedTuple):
     """A row for each tree of one depth. Node ``i`` leads to ``2 i``, or to ``2 i + 1`` above its threshold."""
@@ -95,7 +103,7 @@ class _Table(NamedTuple):
 
 
 class _Order(NamedTuple):
-    """What tasks need for one fit's next pass: the trees that its stored margins lack, and its open trees."""
+    """One fit's next pass: the trees that its stored margins lack, how many of them are new, and its open trees."""
 
     table: _Table
     slot: int
@@ -103,6 +111,7 @@ class _Order(NamedTuple):
     start: float
     scale: float
     finished: Sequence[tuple[np.ndarray, np.ndarray]]
+    new: int
     growing: Sequence[tuple[int, np.ndarray]]
 
 
@@ -116,33 +125,44 @@ class _Block:
         self.bundle, self.sides, self.rows = cuts.bundle, cuts.sides(), np.arange(len(self.label))
         self.goes_left = [(~self.sides[self.bundle == number]).T.astype(float) for number in range(len(self.codes))]
 
-    def nodes(self, shape: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def nodes(self, shape: np.ndarray) -> np.ndarray:
         """The node, from 0, that each row reaches below the levels whose cuts are in ``shape``."""
-        node, starts = np.ones(len(rows), int), self.bundle[shape] * len(self.label)
-        for _ in range(len(shape).bit_length() - 1):
-            node = 2 * node + self.sides.take((shape * CODES).take(node) + self.codes.take(starts.take(node) + rows))
+        if len(shape) == 1:
+            return np.zeros(len(self.rows), int)
+        starts = self.bundle[shape] * len(self.rows)
+        node = 2 + self.sides[shape[1]].take(self.codes[self.bundle[shape[1]]])
+        for _ in range(len(shape).bit_length() - 2):
+            codes = self.codes.take(starts.take(node) + self.rows)
+            node = 2 * node + self.sides.take((shape * CODES).take(node) + codes)
         return node - len(shape)
 
-    def margin(self, order: _Order) -> np.ndarray:
-        """Every row's sum of the fit's finished trees."""
-        stored = np.frombuffer(self.stored[order.slot]) if self.stored else np.full(len(self.label), order.start)
-        return sum((values.take(self.nodes(shape, self.rows)) for shape, values in order.finished), stored)
+    def margins(self, order: _Order) -> Iterator[np.ndarray]:
+        """Every row's stored margin, and then its margin after each tree that was finished since."""
+        stored = np.frombuffer(self.stored[order.slot]) if self.stored else np.full(len(self.rows), order.start)
+        return accumulate((values.take(self.nodes(shape)) for shape, values in order.finished), initial=stored)
+
+    def loss(self, order: _Order, margin: np.ndarray) -> float:
+        """The summed loss of the validation rows."""
+        watched = slice(len(self.draw) if order.table.validates else 0, None)
+        margin, label = margin[watched], self.label[watched]
+        losses = np.logaddexp(0, margin) - label * margin if order.booster.classify else (label - margin) ** 2
+        return np.rint(losses * self.weight[watched] * (FIXED_POINT / order.scale**2)).sum()
 
     def sums(self, order: _Order) -> np.ndarray:
-        """The validation loss, and then the gradient and curvature on the left of every cut in every open node."""
-        margin, watched = self.margin(order), slice(len(self.draw) if order.table.validates else 0, None)
+        """The loss after each new tree, and then the gradient and curvature left of every cut in every open node."""
+        found = []
+        for trees_left, margin in zip(count(len(order.finished), -1), self.margins(order)):
+            if trees_left < order.new:
+                found.append([self.loss(order, margin)])
         if order.booster.classify:
             chance = (1 + np.tanh(margin / 2)) / 2
             slopes = self.label - chance, chance * (1 - chance)
-            loss = np.logaddexp(0, margin[watched]) - (self.label * margin)[watched]
         else:
             slopes = (self.label - margin) / order.scale, 1
-            loss = slopes[0][watched] ** 2
-        slopes = [np.rint(values * self.weight * FIXED_POINT) for values in slopes]
-        found = [np.rint(loss * self.weight[watched] * FIXED_POINT).sum(keepdims=True)]
+        slopes = np.array([np.rint(values * self.weight * FIXED_POINT) for values in slopes])
         for multiplier, shape in order.growing:
             used = np.flatnonzero(self.draw * np.uint64(multiplier) >> np.uint64(32) < order.booster.sample * 2**32)
-            cells, sampled = self.nodes(shape, used) * CODES + self.codes.take(used, axis=1), np.take(slopes, used, 1)
+            cells, sampled = self.nodes(shape).take(used) * CODES + self.codes.take(used, 1), slopes.take(used, 1)
             for values in sampled:
                 joint = (np.bincount(places, values, len(shape) * CODES).reshape(-1, CODES) for places in cells)
                 found.append(np.hstack(list(map(np.matmul, joint, self.goes_left))).ravel())
@@ -150,7 +170,7 @@ class _Block:
 
 
 def _sum_size(order: _Order) -> int:
-    return 1 + 2 * len(order.table.cuts.bin) * sum(len(shape) for _, shape in order.growing)
+    return order.new + 2 * len(order.table.cuts.bin) * sum(len(shape) for _, shape in order.growing)
 
 
 def _blocks(orders: Sequence[_Order], batch: pa.RecordBatch) -> Iterator[tuple[dict, _Block, dict[int, _Order]]]:
@@ -171,7 +191,7 @@ def _summarise(orders: Sequence[_Order], batch: pa.RecordBatch) -> np.ndarray:
 def _store_margins(orders: Sequence[_Order], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, block, own in _blocks(orders, batch):
-            margins = {order.slot: block.margin(order).tobytes() for order in own.values()}
+            margins = {order.slot: deque(block.margins(order), 1).pop().tobytes() for order in own.values()}
             row["margins"] = [margins.get(slot, b"") for slot in range(max(margins) + 1)]
             yield pa.RecordBatch.from_pylist([row], batch.schema)
 
@@ -194,9 +214,13 @@ def _encode(tables: Sequence[_Table], batches: Iterator[pa.RecordBatch]) -> Iter
 
 @dataclass
 class _Tree:
-    """A tree's cuts and gains by node. They double in length with each level, and the last level brings the values."""
+    """A tree's cuts and gains by node. They double in length with each level, and the last level brings the values.
+
+    ``tested`` is, for each feature, the share of the rows that the tree tests on it.
+    """
 
     multiplier: int
+    tested: np.ndarray
     shape: np.ndarray = field(default_factory=lambda: np.zeros(1, int))
     gains: np.ndarray = field(default_factory=lambda: np.zeros(1))
     values: np.ndarray | None = None
@@ -220,33 +244,46 @@ class _Fit:
         """What the next pass must sum."""
         finished = [(tree.shape, tree.values) for tree in self.finished[self.stored :]]
         growing = [(tree.multiplier, tree.shape) for tree in self.growing]
-        return _Order(self.table, self.slot, self.booster, self.start, self.scale, finished, growing)
+        new = len(self.finished) - len(self.curve)
+        return _Order(self.table, self.slot, self.booster, self.start, self.scale, finished, new, growing)
+
+    def hand_over(self) -> _Order:
+        """The trees to add to the stored margins, which count as stored from now on: all whose loss is known."""
+        order, done, self.stored = self.order(), len(self.curve) - self.stored, len(self.curve)
+        return order._replace(finished=order.finished[:done])
 
     def advance(self, sums: np.ndarray) -> None:
         """Take in a pass: stop if the loss has levelled off, and else give every open tree its next level."""
+        losses, histograms = np.split(sums, [len(self.finished) - len(self.curve)])
         if self.finished:
-            self.curve.append(sums[0])
+            self.curve.extend(losses)
             earlier = min(self.curve[: -math.ceil(PATIENCE / self.booster.rate)], default=math.inf)
             levelled = bool(min(self.curve) >= (1 - self.booster.tolerance) * earlier)
             if levelled or not self.growing:
                 self.result = self._ensemble(levelled)
                 return
         ends = np.cumsum([2 * len(tree.shape) * len(self.table.cuts.bin) for tree in self.growing])
-        for tree, left in zip(self.growing, np.split(sums[1:] / FIXED_POINT, ends)):
-            self._split(tree, left.reshape(2, len(tree.shape), -1))
-        if self.growing[0].values is not None:
+        pending = np.zeros(len(self.growing[0].tested))
+        for tree, left in zip(self.growing, np.split(histograms / FIXED_POINT, ends)):
+            self._split(tree, left.reshape(2, len(tree.shape), -1), np.exp(-2 * self.booster.rate * pending))
+            pending += tree.tested
+        while self.growing and self.growing[0].values is not None:
             self.finished.append(self.growing.pop(0))
         self._plant()
 
     def _plant(self) -> None:
-        if len(self.finished) + len(self.growing) < self.booster.trees:
-            self.growing.append(_Tree(2 * int(self.rng.integers(2**63)) + 1))
+        room = self.booster.trees - len(self.finished) - len(self.growing)
+        for _ in range(min(self.booster.trees_per_pass, room)):
+            multiplier = 2 * int(self.rng.integers(2**63)) + 1
+            self.growing.append(_Tree(multiplier, np.zeros(self.table.cuts.feature.max() + 1)))
 
-    def _split(self, tree: _Tree, left: np.ndarray) -> None:
-        sides = left, left[..., :1] - left
+    def _split(self, tree: _Tree, left: np.ndarray, discounts: np.ndarray) -> None:
+        sides, features = (left, left[..., :1] - left), self.table.cuts.feature
         gains = sum(gradient**2 / (curvature + LEAF_PENALTY) for gradient, curvature in sides)
         gains = np.where(np.minimum(sides[0][1], sides[1][1]) >= self.least_curvature, gains - gains[:, :1], 0)
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
+        nodes, best, sizes = np.arange(len(gains)), (gains * discounts[features]).argmax(axis=1), left[1, :, 0]
+        shares = np.bincount(features[best], (best > 0) * sizes / (sizes.sum() or 1), len(tree.tested))
+        tree.tested = np.minimum(tree.tested + shares, 1)
         tree.shape, tree.gains = np.append(tree.shape, best), np.append(tree.gains, gains[nodes, best])
         if len(tree.shape) == 2**self.booster.depth:
             gradient, curvature = np.stack([side[:, nodes, best] for side in sides], axis=-1).reshape(2, -1)
@@ -289,8 +326,9 @@ def boost(tables: Sequence[DataFrame], boosters: Sequence[Booster]) -> list[list
     spark = tables[0].sparkSession
     rows = reduce(DataFrame.union, [table.withColumn("table", F.lit(number)) for number, table in enumerate(tables)])
     described, size = _describe(rows, len(tables))
-    work = size * len(boosters)
-    tasks = max(2, min(spark.sparkContext.defaultParallelism, work // MIN_WORK), math.ceil(work / MAX_WORK))
+    work = size * sum(booster.trees_per_pass for booster in boosters)
+    busy = min(spark.sparkContext.defaultParallelism, work // MIN_WORK)
+    tasks = max(2, busy, math.ceil(size * len(boosters) / MAX_MARGINS))
     fits = [[_Fit(table, slot, booster) for table in described] for slot, booster in enumerate(boosters)]
     with Relay(spark) as blocks:
         blocks.advance(rows.mapInArrow(partial(_encode, described), _BLOCKS).repartition(tasks))
@@ -299,10 +337,8 @@ def boost(tables: Sequence[DataFrame], boosters: Sequence[Booster]) -> list[list
             if not running:
                 return [[fit.result for fit in trial] for trial in fits]
             if passes and passes % PASSES_PER_STORE == 0:
-                store = partial(_store_margins, [fit.order() for fit in running])
+                store = partial(_store_margins, [fit.hand_over() for fit in running])
                 blocks.advance(blocks.table.mapInArrow(store, _BLOCKS))
-                for fit in running:
-                    fit.stored = len(fit.finished)
             orders = [fit.order() for fit in running]
             sums = blocks.sum(partial(_summarise, orders))
             for fit, own in zip(running, np.split(sums, np.cumsum([_sum_size(order) for order in orders]))):

@@ -61,15 +61,20 @@ def boosted_trees(
     min_leaf: int = 10,
     seed: int = 0,
     tolerance: float = 0.003,
+    stride: float = 0.4,
 ) -> Estimator:
     """Gradient boosting, until ``2 / rate`` more trees lower the validation loss by less than a share of ``tolerance``.
 
     Each tree is fitted to a random ``sample`` share of the whole table. A leaf holds at least ``min_leaf`` rows of
     usual weight; for a classifier, as much curvature of the loss as that many rows have at the start.
+
+    Trees whose rates add up to ``stride`` take their leaf values from the same pass over the rows. With 0, each tree's
+    values see all earlier trees, at the price of a pass for every tree.
     """
-    if min(trees, depth) < 1 or rate <= 0:
-        raise ValueError("boosting needs at least one tree of one level, and a positive rate")
-    return BoostedTrees(Booster(_is_classification(task), trees, depth, rate, sample, min_leaf, tolerance, seed))
+    if min(trees, depth) < 1 or rate <= 0 or not 0 <= stride <= 1:
+        raise ValueError("boosting needs at least one tree of one level, a positive rate, and a stride from 0 to 1")
+    classify = _is_classification(task)
+    return BoostedTrees(Booster(classify, trees, depth, rate, sample, min_leaf, tolerance, stride, seed))
 
 
 def neural_classifier(

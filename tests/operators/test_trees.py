@@ -64,7 +64,7 @@ def test_boosted_stumps_are_those_of_plain_boosting_across_stored_margins(table,
 def test_a_model_is_the_same_in_other_partitions_and_batches_and_in_shared_passes(spark, table):
     records, session = boosting_rows(3_000, 2), spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "170")
-    deep, shallow = (learners.boosted_trees("classify", 12, depth, 0.3, 0.6).booster for depth in (4, 2))
+    deep, shallow = (learners.boosted_trees("classify", 45, depth, 0.1, 0.6).booster for depth in (4, 2))
     ((alone,),) = growing.boost([table(BOOSTING_TABLE, records).coalesce(1)], [deep])
     both = boosting_rows(500, 3), records[::-1]
     tables = [local_table(session, own, BOOSTING_TABLE).repartition(7) for own in both]
@@ -73,6 +73,15 @@ def test_a_model_is_the_same_in_other_partitions_and_batches_and_in_shared_passe
     assert all(map(np.array_equal, alone.trees, shared.trees))
 
 
+def test_small_trees_that_share_passes_learn_as_well_as_those_that_do_not(table):
+    df, tested = table(BOOSTING_TABLE, boosting_rows(4_000, 5)), boosting_rows(4_000, 6)
+    boosters = [learners.boosted_trees("classify", 40, 2, 0.1, stride=stride).booster for stride in (0, 0.4)]
+    x, truth = np.array([row[0] for row in tested]), np.array([row[1] for row in tested])
+    margins = [found.start + found.trees.total(x) for (found,) in growing.boost([df], boosters)]
+    strict, shared = ((np.logaddexp(0, margin) - truth * margin).mean() for margin in margins)
+    assert shared < 1.01 * strict < 0.53
+
+
 def test_tree_shapley_equals_enumerating_all_coalitions_in_one_scan(spark, tmp_path, capsys):
     df = spark.range(900).selectExpr(
         "id", "id % 9 AS a", "pmod(hash(id), 7) AS b", "chr(97 + pmod(hash(id, 1), 4)) AS c", "1 AS unused",
