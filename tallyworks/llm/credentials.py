@@ -3,6 +3,7 @@
 Three patterns find secrets of a known form. Beyond those, every long token of a character class is a candidate. A
 window slides over it while its character counts and its Shannon entropy are updated for the one character that
 enters and the one that leaves. A token with a window that looks random is a secret, unless the allow-list explains it.
+In a path or URL, each part between slashes is a token of its own.
 """
 
 import math
@@ -53,6 +54,9 @@ _WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[0-9]++|[+/_-]++(?:[A-Za-z](?!
 # by having both a digit and five consonants in a row.
 _ONE_CASE_KEY = r"(?=[a-z0-9]++$|[A-Z0-9]++$)(?:(?:\d++|\D++){4}|(?=\D*+\d).*?(?i:[b-df-hj-np-tv-xz]{5}))"
 
+# About three in a thousand Base64 keys have a lower-case word between slashes by chance. Their long parts still count.
+_PATH = r"(?:^|/)[a-z][a-z_-]{2,}+/"
+
 # Tokens that look random and are harmless.
 ALLOW_LIST = {
     "number": r"^[0-9]+$",
@@ -122,7 +126,16 @@ def _random_tokens(text: Column, characters: CharacterClass, allow_list: Sequenc
         allowed = any_of(match["value"].rlike(pattern) for pattern in allow_list)
         return ~allowed & (peak_entropy(match["value"], characters, characters.min_bits) >= characters.min_bits)
 
-    return F.filter(locate(text, characters.candidate), is_secret)
+    def parts(match: Column) -> Column:
+        def moved(part: Column) -> Column:
+            start, end = part["start"] + match["start"], part["end"] + match["start"]
+            return part.withField("start", start).withField("end", end)
+
+        in_path = F.transform(locate(match["value"], f"[^/]{{{characters.window},}}"), moved)
+        return F.when(match["value"].rlike(_PATH), in_path).otherwise(F.array(match))
+
+    tokens = locate(text, characters.candidate)
+    return F.filter(F.flatten(F.transform(tokens, parts)) if "/" in characters.alphabet else tokens, is_secret)
 
 
 def _without_covered_tokens(spans: Column) -> Column:
@@ -152,7 +165,11 @@ def secret_spans(
 
 
 def find_secrets(docs: DataFrame, **options: Sequence) -> DataFrame:
-    """Add the ``secret_spans`` of each whole ``text`` as ``spans``. Null and empty texts have none."""
+    """Add the ``secret_spans`` of each whole ``text`` as ``spans``, which replaces an input column of that name.
+
+    Null and empty texts have none. Every row is judged alone, so repeated rows stay repeated and an empty table stays
+    empty. A very long text takes memory in proportion to its length.
+    """
     return docs.withColumn("spans", secret_spans(whole_text(), **options))
 
 

@@ -92,6 +92,14 @@ def test_long_words_and_names_with_numbers_are_not_keys(table):
     assert [row["spans"] for row in find_secrets(table("text string", zip(harmless))).collect()] == [[], []]
 
 
+def test_the_parts_of_a_path_are_judged_alone_and_repeated_rows_alike(table):
+    key = RANDOM_TOKEN[-26:]
+    texts = [f"https://hooks.test/{folder}/{key}" for folder in ("services", "examples", "examples")]
+    harmless = "https://docs.test/pub/x86_64/v2/KiB-3/Qt5j/mWz9f/index"
+    redacted = redact_secrets(table("text string", zip([*texts, harmless])), "#")
+    assert [row.text for row in redacted.collect()] == [*[text.replace(key, "#") for text in texts], harmless]
+
+
 def test_redaction_changes_only_texts_with_secrets(table):
     leaky = f'é password = "{"5e" * 10}" and {RANDOM_TOKEN}'
     docs = [(number, text, -1, 7) for number, text in enumerate([leaky, *ODD_TEXTS])]
