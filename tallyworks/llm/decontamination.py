@@ -163,8 +163,10 @@ def find_contamination(
     ``passages`` (the spans of the hit words) and ``contaminated``: some words, and at least ``min_percent`` of them,
     are hit. One broadcast holds about ``broadcast_words`` benchmark words at most.
 
-    Null texts have no words, on either side. Items that share an id count as one, and an item without an id makes
-    hits but is not listed. Each document row is judged alone, and an empty benchmark hits nothing.
+    Null texts have no words, on either side. Items that share an id count as one, and an item without an id makes hits
+    but is not listed. Each document row is judged alone, and an empty benchmark hits nothing. An empty table stays
+    empty, the new columns replace input columns of their names, and a very long text takes memory in proportion to its
+    length.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.regexp_count("text", F.lit(WORD)) + 1)).first()[0] or 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import first_match
 from tallyworks.functions.draws import Seed, uniform
-from tallyworks.llm.columns import content_key, row_key, whole_text
+from tallyworks.llm.columns import content_key, row_key, unused_name, whole_text
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.scan import number_rows
@@ -90,6 +90,7 @@ def plan_mix(
 
     A null text has size 0, null is a source of its own and the last in order, and a source without words gets no
     copies. Repeated rows and rows without an id count like any other. The draw depends only on the rows and ``seed``.
+    An empty table stays empty, no other column is read, and a very long text is only counted, never shuffled.
     """
     lined_up = _lined_up(docs, weights, budget, max_repeats, content=F.lit(0))
     planned = lined_up.withColumn("copies", _copies(F.col("position"), seed))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_texts
 from tallyworks.llm.columns import unused_name, with_fields
-from tallyworks.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Candidate, Labeler, candidates, validity
+from tallyworks.llm.pii_labelers import BASE_KINDS, KINDS, LABELERS, Candidate, Labeler, candidates, knowing, validity
 from tallyworks.llm.samples import bounded_sample
 from tallyworks.llm.spans import SPANS, replace_spans
 from tallyworks.llm.weak_labels import (
@@ -29,9 +29,11 @@ from tallyworks.llm.weak_labels import (
     fit_logistic,
     vote_arrays,
 )
+from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.lineage import materialize
 
 MAX_EXAMPLES = 55_000
+MAX_GAZETTEER_NAMES = 2_000_000
 
 _EXAMPLE = "struct<kind: int, start: int, votes: array<tinyint>, certain: boolean, slots: array<int>>"
 
@@ -100,6 +102,12 @@ def _voting_weights(labelers: Sequence[Labeler], model: LabelModel) -> np.ndarra
     return np.bincount(feature_slots(log_odds), list(log_odds.values()), FEATURE_SLOTS)
 
 
+def gazetteer_labelers(names: DataFrame) -> list[Labeler]:
+    """The usual labelers, knowing also each ``name`` of a table whose ``kind`` is ``given`` or ``family``."""
+    listed = collect_bounded(names.select("kind", F.lower("name")).dropna().distinct(), MAX_GAZETTEER_NAMES, "names")
+    return knowing(*[{name for kind, name in listed if kind == wanted} for wanted in ("given", "family")])
+
+
 def fit_span_classifier(
     docs: DataFrame, labelers: Sequence[Labeler] = LABELERS, max_examples: int = MAX_EXAMPLES
 ) -> SpanClassifier:
@@ -119,7 +127,8 @@ def fit_span_classifier(
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, column: str = "spans") -> DataFrame:
     """Add the ``(kind, start, end)`` spans of each whole ``text``, by start and then in the order of ``KINDS``.
 
-    Null and empty texts have none. Every row is judged alone.
+    Null and empty texts have none. Every row is judged alone, so repeated rows stay repeated and an empty table stays
+    empty. An input column named ``column`` is replaced, and a very long text takes memory in proportion to its length.
     """
 
     def find(texts: list[bytes]) -> dict[str, list]:

@@ -6,7 +6,7 @@ Every pattern runs in time linear in the text, also on long runs of letters or d
 import re
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -235,3 +235,19 @@ LABELERS = (
     Labeler("context_other_number", _other_number, 0.95),
     Labeler("context_unannounced", _unannounced, 0.85),
 )
+
+
+def knowing(given_names: set[str], family_names: set[str]) -> list[Labeler]:
+    """``LABELERS`` with more lower-case names in their gazetteers."""
+
+    def given(found: Candidate) -> int:
+        return _given_name(found) or int(found.kind == "name" and found.words[0] in given_names)
+
+    def family(found: Candidate) -> int:
+        return _family_name(found) or int(found.kind == "name" and found.words[-1] in family_names)
+
+    def unannounced(found: Candidate) -> int:
+        return 0 if given(found) or family(found) else _unannounced(found)
+
+    wider = {_given_name: given, _family_name: family, _unannounced: unannounced}
+    return [replace(labeler, vote=wider.get(labeler.vote, labeler.vote)) for labeler in LABELERS]

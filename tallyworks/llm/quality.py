@@ -114,7 +114,11 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score``, the chance that a text is good, from the whole ``text`` alone. A null text scores as if empty."""
+    """Add ``score``, the chance that a text is good, from the whole ``text`` alone.
+
+    A null text scores as if empty. Repeated rows stay repeated, an empty table stays empty, and an input column named
+    ``score`` is replaced. A very long text takes memory in proportion to its length.
+    """
     scored = map_texts(lambda texts: {"score": sigmoid(model.log_odds(text_features(texts)))}, "score double")
     return with_fields(docs, scored)
 

@@ -152,10 +152,11 @@ def top_inner_products(
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: for ``(query_id, vector)``, the ``k`` best of ``(vec_id, vector)``.
 
-    Vectors are arrays of integers (see ``quantise``). Ties go to the smaller id, and a query never matches its own
-    id. A query with fewer than ``k`` candidates gets them all. Rows whose id, vector or any component is null take no
-    part. Shorter vectors are padded with zeros. A repeated candidate takes a rank each time, and of queries that
-    share an id the smallest vector is used. A score beyond 64 bits stops at the nearest value that fits.
+    Vectors are arrays of integers (see ``quantise``). Ties go to the smaller id, and a query never matches its own id.
+    A query with fewer than ``k`` candidates gets them all. Rows whose id, vector or any component is null take no part.
+    Shorter vectors are padded with zeros. A repeated candidate takes a rank each time, and of queries that share an id
+    the smallest vector is used. A score beyond 64 bits stops at the nearest value that fits. An empty table on either
+    side gives no rows, and no other column is read.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -135,8 +135,9 @@ def near_duplicate_groups(
     Fingerprints are linked if at most ``max_distance`` bits differ, and ``component_id`` is the smallest id that a
     document reaches through links, its own included. ``bucket_size`` bounds the work of a task, not the result.
 
-    Null and empty texts have the fingerprint 0 and link like any other. Repeated rows are each returned. A row
-    without an id links too, and ``component_id`` is null only if its whole group has none.
+    Null and empty texts have the fingerprint 0 and link like any other. Repeated rows are each returned. A row without
+    an id links too, and ``component_id`` is null only if its whole group has none. An empty table stays empty, no other
+    column is read, and a very long text takes memory in proportion to its length.
     """
     rows, groups = _grouped(docs, shingle_words, max_distance, bucket_size)
     return rows.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -136,7 +136,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shortest: in
     no candidates.
 
     A null text has no words. Repeats within a document, or between rows of the same id, stay. A row without an id
-    neither loses words nor makes others lose any.
+    neither loses words nor makes others lose any. Ids must be whole numbers. An empty table stays empty, the new
+    columns replace input columns of their names, and a very long text takes memory in proportion to its length.
     """
     identified = docs.where(F.col("doc_id").isNotNull())
     repeats = None

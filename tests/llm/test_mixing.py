@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import math
 import random
 from collections import Counter
 from datetime import datetime
@@ -7,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.functions.draws import uniform
 from tallyworks.llm.jobs import source_mix
 from tallyworks.llm.mixing import mix_sources, plan_mix, source_targets
 from tests.llm.corpus import ODD_TEXTS, TEXTS
@@ -105,3 +107,15 @@ def test_an_input_column_named_copy_is_kept(table):
     docs = table("doc_id bigint, text string, source string, Copy string", [(1, "a b", "web", "mine")])
     mixed = mix_sources(docs, [1], budget=2).collect()
     assert [(row.Copy, row["_copy"]) for row in mixed] == [("mine", 1), ("mine", 2)]
+
+
+def test_copies_are_those_of_a_plain_walk_along_each_source(scattered_table):
+    sizes = {"a": range(1, 40), "b": range(2, 70, 3), "c": range(5, 30)}
+    docs = [(size, "w " * size, source) for source, own in sizes.items() for size in own]
+    df, weights, expected = scattered_table(f"{TEXTS}, source string", docs), {"a": 5, "b": 2, "c": 1}, []
+    for source, reached in rows(df.select("source", uniform("mix", "source")).distinct()):
+        step = weights[source] / 8 * sum(map(sum, sizes.values())) / sum(sizes[source])
+        for size in sizes[source]:
+            expected.append((source, size, math.floor(reached + step) - math.floor(reached)))
+            reached += step
+    assert rows(plan_mix(df, weights).select("source", "size", "copies")) == expected

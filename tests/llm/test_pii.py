@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm.jobs import document_personal_data
-from tallyworks.llm.pii import find_personal_data, fit_span_classifier, redact_personal_data
+from tallyworks.llm.pii import find_personal_data, fit_span_classifier, gazetteer_labelers, redact_personal_data
 from tallyworks.llm.pii_labelers import candidates
 from tallyworks.llm.weak_labels import FEATURE_SLOTS, fit_label_model, fit_logistic
 from tests.llm.corpus import ODD_TEXTS, TEXTS, documents, prose, sample_rows, span_digest, write_tables
@@ -111,3 +111,11 @@ def test_sample_report_matches_brute_force_and_adds_little(spark):
     expected = [(doc_id, *brute_force(text)) for doc_id, text in sample_rows("documents", "doc_id", "text")]
     assert [row[:6] for row in report] == sorted(expected)
     assert np.mean([bool(row[6]) for row in report if not any(row[1:5])]) < 0.01
+
+
+def test_a_gazetteer_table_adds_names(table):
+    # The people are made up for the test.
+    docs = table("text string", [("We met Priya Raghunathan and Kwame Mensah there.",)])
+    listed = zip(["given", "family"] * 2, ["Priya", "Raghunathan", "Kwame", "MENSAH"])
+    classifier = fit_span_classifier(docs, gazetteer_labelers(table("kind string, name string", listed)))
+    assert redact_personal_data(docs, classifier, "#").first().text == "We met # and # there."
