@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the columns that they were given; the last adds ``copy``. Odd rows are treated as each operator in
-``tallyworks.llm`` says, and an empty table stays empty.
+``tallyworks.llm`` says, and an empty table stays empty. No stage overwrites a column of its input but ``text`` and
+``n_chars``: working columns take unused names, and if there is a ``copy`` already, the new one is ``_copy``.
 """
 
 import sys
@@ -20,7 +21,10 @@ from tallyworks.plans.lineage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, and drop the texts that are null, have no letter, or are in none of them."""
+    """Learn the labelled languages, and drop the texts that are null, have no letter, or are in none of them.
+
+    If no row has a label, every text with a letter stays.
+    """
     return drop_rejected(docs, fit_language_identifier(docs))
 
 

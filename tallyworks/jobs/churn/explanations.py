@@ -102,7 +102,7 @@ def churn_local_surrogate(
     data_dir: str,
     model: Model = scorecard,
     features: Sequence[str] = SCORECARD_FEATURES,
-    samples: int = 1_000,
+    samples: int = 5_000,
 ) -> DataFrame:
     """For every account, which features support and which contradict its predicted outcome, strongest first."""
     return local_surrogate(accounts(spark, data_dir), "account_id", model, features, samples)

@@ -2,7 +2,8 @@
 
 A model is a function that adds a ``prediction`` column to rows with its features and leaves the other columns as
 they are, as ``Predictor.predict`` does. Each explainer builds all the rows that it wants scored and calls the model
-once, and rows with equal features are scored only once.
+once, and rows with equal features are scored only once. For boosted trees and linear models, ``shapley`` is exact and
+needs no other rows at all.
 """
 
 import math
@@ -22,6 +23,7 @@ from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.parallel import spread, widen
 from tallyworks.plans.quantiles import cumulative_counts, quantile_of, value_counts
+from tallyworks.plans.scan import number_rows
 
 Model = Callable[[DataFrame], DataFrame]
 ROWS_PER_SHUFFLE_GROUP = 10_000
@@ -102,16 +104,25 @@ def _masked(df: DataFrame, features: Sequence[str], masks: np.ndarray, prefix: s
     return df.withColumn("_mask", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1)))).withColumns(kept)
 
 
+def _background(df: DataFrame, identity: str, features: Sequence[str], size: int, seed: Seed) -> DataFrame:
+    """A random sample of at most ``size`` rows, each with its ``_number`` and the sample's ``_size``."""
+    if size > MAX_BACKGROUND:
+        raise ValueError(f"the background would have over {MAX_BACKGROUND:,} rows; allow a wider tolerance")
+    drawn = df.select(*features, random_key(seed, identity).alias("_draw")).orderBy("_draw").limit(size)
+    return number_rows(drawn, [], ["_draw"], "_number", "_size")
+
+
 def _worths(
-    df: DataFrame, identity: str, model: Model, features: Sequence[str], masks: np.ndarray, background: int, seed: Seed
+    df: DataFrame, model: Model, features: Sequence[str], masks: np.ndarray, sample: DataFrame, turns: np.ndarray
 ) -> DataFrame:
     """For each distinct row, ``_worths``: per mask, the mean prediction with the unkept features from other rows.
 
-    The other rows are a random sample of at most ``background``, which bounds the broadcast and the work per row.
+    A mask gets only its turn of the ``sample``, given as a start and a length. A small sample is gone through again.
     """
     own, other = ([f"_{side}_{name}" for name in features] for side in ("own", "other"))
-    sample = df.orderBy(random_key(seed, identity)).limit(background).select(*features)
-    donors = _masked(sample, features, ~masks, "_other_").groupBy("_mask", *other).agg(F.count("*").alias("_rows"))
+    starts, lengths = (f"{_constant(values)}[_mask]" for values in turns.T)
+    dealt = _masked(sample, features, ~masks, "_other_").where(f"pmod(_number - {starts}, _size) < {lengths}")
+    donors = dealt.groupBy("_mask", *other).agg(F.count("*").alias("_rows"))
     asked = _masked(widen(materialize(df.select(*features).distinct()), *features), features, masks, "_own_")
     questions = spread(asked.select("_mask", *own).distinct(), "_mask", *own)
     blended = questions.join(F.broadcast(donors), "_mask").withColumns(dict(zip(features, map(F.coalesce, own, other))))
@@ -140,32 +151,34 @@ def attribute_predictions(
     ``break_down`` is the rise in the mean prediction as the features are fixed at the row's values in the given
     order. ``shapley`` averages that over all orders, or over ``max_orders`` random ones if there are more.
 
-    The means are taken over a ``background`` sample. Unless its size is given, it is the smallest that puts
-    ``tolerance`` at three standard errors, were the predictions to scatter as widely as their range allows.
+    The means are taken over a ``background`` sample, of which each row is paired with one order besides the given one.
+    Unless its size is given, it is the smallest that puts ``tolerance`` at three standard errors, were the predictions
+    to scatter as widely as their range allows.
     """
     count, rng = len(features), random.Random(seed)
     if math.factorial(count) <= max_orders:
         orders = list(permutations(range(count)))
     else:
         orders = [list(range(count)), *[rng.sample(range(count), count) for _ in range(max_orders - 1)]]
-    coalitions = sorted({tuple(sorted(order[:size])) for order in orders for size in range(count + 1)})
-    rises = np.zeros((len(orders), count, len(coalitions)))
-    for number, order in enumerate(orders):
-        for size, feature in enumerate(order):
-            for members, sign in ((order[: size + 1], 1), (order[:size], -1)):
-                rises[number, feature, coalitions.index(tuple(sorted(members)))] = sign
-
-    masks = np.array([np.isin(np.arange(count), members) for members in coalitions[1:]])
+    # The first path is the break-down's. All start from worth 0, the baseline, and end at worth 1, the prediction.
+    paths = np.array([orders[0], *orders])
+    inner = [np.argsort(path) < size for path in paths for size in range(1, count)]
+    masks, rises = np.array([np.ones(count, bool), *inner]), np.zeros((len(paths), count, 2 + len(inner)))
+    for number, path in enumerate(paths):
+        steps = [0, *range(2 + number * (count - 1), 2 + (number + 1) * (count - 1)), 1]
+        rises[number, path, steps[1:]], rises[number, path, steps[:-1]] = 1, -1
+
     overall, reach = model(df).agg(F.avg("prediction"), F.expr("(max(prediction) - min(prediction)) / 2")).first()
     baseline = F.lit(overall).cast("double")
     background = background or max(math.ceil((3 * (reach or 0) / tolerance) ** 2), 1)
-    if background > MAX_BACKGROUND:
-        raise ValueError(f"the background would have over {MAX_BACKGROUND:,} rows; allow a wider tolerance")
-    worths = _worths(df, identity, model, features, masks, background, seed)
+    share = math.ceil(background / len(orders))
+    turns = np.repeat([(0, background), *[(n * share, share) for n in range(len(orders))]], count - 1, axis=0)
+    sample = _background(df, identity, features, background, seed)
+    worths = _worths(df, model, features, masks, sample, np.vstack([(0, 1), turns]))
     rows = attach(model(df.select(identity, *features)), worths, features)
     contributions = [
         f"struct({sql_literal(name)} AS feature, {_combination(mean)} AS shapley, {_combination(first)} AS break_down)"
-        for name, mean, first in zip(features, rises.mean(axis=0), rises[0])
+        for name, mean, first in zip(features, rises[1:].mean(axis=0), rises[0])
     ]
     explained = rows.withColumns({"baseline": baseline, "_worths": F.array_prepend("_worths", baseline)}).selectExpr(
         identity, "prediction", "baseline", f"inline(array({', '.join(contributions)}))"
@@ -185,7 +198,7 @@ def local_surrogate(
     identity: str,
     model: Model,
     features: Sequence[str],
-    samples: int = 1_000,
+    samples: int = 5_000,
     kernel_width: float = 0.75,
     n_features: int | None = None,
     cutoff: float = 0.5,
@@ -193,9 +206,10 @@ def local_surrogate(
 ) -> DataFrame:
     """Explain each row's probability by a small linear model of its perturbed copies, in the manner of LIME.
 
-    A copy keeps some of the row's features and takes the rest from one of ``samples`` other rows. It counts for less
-    the more it replaces. A feature's ``weight`` is what keeping it adds to the prediction, and its ``effect`` says
-    whether that ``supports`` or ``contradicts`` the predicted class. ``local_fit`` is the linear model's R squared.
+    A copy keeps some of the row's features and takes the rest from one of ``samples`` other rows, each of which gives
+    two opposite copies. A copy counts for less the more it replaces. A feature's ``weight`` is what keeping it adds to
+    the prediction, and its ``effect`` says whether that ``supports`` or ``contradicts`` the predicted class.
+    ``local_fit`` is the linear model's R squared.
     """
     masks = _balanced_masks(len(features))
     closeness = np.exp(-(~masks).mean(axis=1) / kernel_width**2)
@@ -218,7 +232,11 @@ def local_surrogate(
         for name, weight in zip(features, map(_combination, solver[1:]))
     ]
     strongest = f"slice(sort_array(array({', '.join(entries)})), 1, {n_features or len(features)})"
-    surrogates = _worths(df, identity, model, features, masks, samples, seed).selectExpr(
+    # The masks are sorted, so each one's opposite stands as far from the other end.
+    places, share = np.arange(len(masks)), math.ceil(2 * samples / len(masks))
+    turns = share * np.column_stack([np.minimum(places, places[::-1]), np.ones(len(masks))])
+    sample = _background(df, identity, features, samples, seed)
+    surrogates = _worths(df, model, features, masks, sample, turns).selectExpr(
         *features, f"{fit} AS local_fit", f"{strongest} AS _strongest"
     )
     rows = attach(model(df.select(identity, *features)), surrogates, features)

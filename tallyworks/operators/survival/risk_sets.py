@@ -8,7 +8,8 @@ totals tells each what the later slices add to its risk sets. No table of times
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -80,9 +81,19 @@ def _slices(betas: np.ndarray, slice_cells: int, batches: Iterator[pa.RecordBatc
             yield int(block[0, 0] // slice_cells), Slice(*about, sums.reshape(len(betas), KINDS, -1, len(x), len(x)))
 
 
+def _merged(parts: Sequence[Slice]) -> Slice:
+    about = np.hstack([part[:-1] for part in parts])
+    cells, firsts = np.unique(about[0], return_index=True)
+    sums = np.zeros((*parts[0].sums.shape[:2], len(cells), *parts[0].sums.shape[3:]))
+    for part in parts:
+        sums[:, :, np.searchsorted(cells, part.cells)] += part.sums
+    return Slice(*about[:, firsts], sums)
+
+
 def _packed(parts: Iterator[tuple[int, Slice]]) -> Iterator[pa.RecordBatch]:
-    for number, part in parts:
-        *about, sums = part
+    """One row for each slice that a task's sorted patterns touch."""
+    for number, own in groupby(parts, itemgetter(0)):
+        *about, sums = _merged([part for _, part in own])
         yield pa.record_batch({"slice": [number], "about": [np.array(about).tobytes()], "sums": [sums.tobytes()]})
 
 
@@ -96,14 +107,10 @@ def _edge_totals(parts: Iterator[tuple[int, Slice]]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([*keys, backward, forward], ["slice", "opening", "entry", "back", "on"])
 
 
-def _merged(parts: pa.Table, models: int, size: int) -> Slice:
-    abouts = [np.frombuffer(about.as_buffer()).reshape(len(_ABOUT_CELL), -1) for about in parts["about"]]
-    cells, firsts = np.unique(np.hstack(abouts)[0], return_index=True)
-    sums = np.zeros((models, KINDS, len(cells), size, size))
-    for about, part in zip(abouts, parts["sums"]):
-        added = np.frombuffer(part.as_buffer()).reshape(models, KINDS, -1, size, size)
-        sums[:, :, np.searchsorted(cells, about[0])] += added
-    return Slice(*np.hstack(abouts)[:, firsts], sums)
+def _unpacked(parts: pa.Table, models: int, size: int) -> Iterator[Slice]:
+    for packed in zip(parts["about"], parts["sums"]):
+        about, sums = (np.frombuffer(numbers.as_buffer()) for numbers in packed)
+        yield Slice(*about.reshape(len(_ABOUT_CELL), -1), sums.reshape(models, KINDS, -1, size, size))
 
 
 def _risk_sets(whole: Slice, carried: pa.Table) -> RiskSets:
@@ -179,7 +186,8 @@ class Subjects(NamedTuple):
 
         def finish(own: pa.Table, outside: pa.Table) -> dict[str, np.ndarray]:
             with np.errstate(all="ignore"):
-                return {"entry": np.arange(length), "value": summarise(_risk_sets(_merged(own, models, size), outside))}
+                whole = _merged(list(_unpacked(own, models, size)))
+                return {"entry": np.arange(length), "value": summarise(_risk_sets(whole, outside))}
 
         by_slice = map_cogroups(sums, carried, ["slice"], finish, "entry bigint, value double")
         merged = by_slice.groupBy("entry").agg(F.sum("value")).toArrow()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.lineage import fresh_folder, locate
 from tallyworks.plans.moments import MERGE_LANES
+from tallyworks.plans.parallel import input_splits
 
 
 def _total(partial_sums: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -41,12 +42,13 @@ class Relay:
         path = fresh_folder(self.spark, "relay")
         df.write.parquet(path)
         self._release()
-        self.table, self._path = self.spark.read.schema(df.schema).parquet(path).persist(), path
-        self._tasks = self.table.rdd.getNumPartitions()
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self._tasks = max(len(stored.inputFiles()), input_splits(stored))
+        self.table, self._path = stored.persist(), path
         return self.table
 
     def sum(self, summarise: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-        """Add up the flat arrays of all batches. At most ``MERGE_LANES`` partial sums are fetched."""
+        """Add up the flat arrays of all batches. Those of many tasks are merged in lanes before they are fetched."""
         partial = self.table.mapInArrow(lambda batches: _total(map(summarise, batches)), "sums binary")
         if self._tasks > MERGE_LANES:
             partial = partial.repartition(MERGE_LANES).mapInArrow(lambda parts: _total(_unpacked(parts)), "sums binary")

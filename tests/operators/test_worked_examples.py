@@ -178,3 +178,12 @@ def test_episodes_and_kernel_weighted_survival(table):
     assert rows(episodes.select("start", "stop", "behind", "event")) == [(0, 2, 0, 1), (0, 3, 0, 0), (3, 5, 1, 1)]
     smoothed = smoothed_survival(df, [], "months", F.col("ended"), "charge", [10.0], 10, [3])
     assert_rows(smoothed, [(10, 1 + math.exp(-0.5), 1 / (1 + math.exp(-0.5)), 5)])
+
+
+def test_areas_against_a_benchmark_and_against_their_least_deprived_group(table):
+    records = [("Total", 5, 4, 6, "H"), ("1", 9, 8, 10, "L"), ("3", 7, 6, 8, "H"), ("5", 2, None, 3, "H")]
+    df = table("fifth string, rate double, low double, high double, good string", records).withColumn("all", F.lit(6))
+    verdicts = df.select("fifth", population.compare_to_benchmark("all", "low", "high", "good"))
+    assert rows(verdicts) == [("1", "worse"), ("3", "same"), ("5", "unknown"), ("Total", "same")]
+    gaps = population.inequality_gaps(df, [], "fifth", "rate", "Total", "5")
+    assert rows(gaps.select("fifth", "overall", "excess")) == [("1", 5, 7), ("3", 5, 5), ("5", 5, 0)]
