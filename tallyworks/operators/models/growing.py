@@ -32,8 +32,9 @@ from tallyworks.plans.relay import Relay
 LEAF_PENALTY = 1.0
 # The wait for an improvement, in trees times the rate, so that slow and fast learners are treated alike.
 PATIENCE = 2.0
-# Margins are stored after this many passes. In between, a task adds the trees that were finished since.
-PASSES_PER_STORE = 12
+# A task adds to the stored margins the trees that were finished since. They are stored anew once that has cost as much
+# as storing does: so many trees for every row, and so many rows times trees for the job itself.
+STORE_COST_PER_ROW, STORE_COST = 32, 5_000_000
 FIXED_POINT = 2.0**24
 # A task should have enough rows times trees to be worth starting, and few enough margins to keep them in memory.
 MIN_WORK, MAX_MARGINS = 40_000, 2_000_000
@@ -332,12 +333,14 @@ def boost(tables: Sequence[DataFrame], boosters: Sequence[Booster]) -> list[list
     fits = [[_Fit(table, slot, booster) for table in described] for slot, booster in enumerate(boosters)]
     with Relay(spark) as blocks:
         blocks.advance(rows.mapInArrow(partial(_encode, described), _BLOCKS).repartition(tasks))
-        for passes in count():
+        replayed = 0
+        while True:
             running = [fit for trial in fits for fit in trial if fit.result is None]
             if not running:
                 return [[fit.result for fit in trial] for trial in fits]
-            if passes and passes % PASSES_PER_STORE == 0:
-                store = partial(_store_margins, [fit.hand_over() for fit in running])
+            replayed += sum(len(fit.curve) - fit.stored for fit in running) / len(tables)
+            if replayed >= STORE_COST_PER_ROW + STORE_COST * tasks / size:
+                store, replayed = partial(_store_margins, [fit.hand_over() for fit in running]), 0
                 blocks.advance(blocks.table.mapInArrow(store, _BLOCKS))
             orders = [fit.order() for fit in running]
             sums = blocks.sum(partial(_summarise, orders))

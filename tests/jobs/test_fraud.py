@@ -160,3 +160,11 @@ def test_density_clusters_on_all_features_match_the_definition(run):
     fraud = payments.is_fraud.groupby(cluster)
     figures = {"members": fraud.transform("size"), "fraud_share": fraud.transform("mean")}
     assert_same_rows(run.table, payments[["txn_id"]].assign(core=core, cluster=cluster, **figures))
+
+
+@runs(detection.card_density_clusters)
+def test_density_clusters_can_standardise_their_features(run, spark):
+    features = run.sql(PAYMENTS)[[*V[:4], "amount"]]
+    core, _ = brute_force.dbscan(((features - features.mean()) / features.std()).to_numpy(), 0.8, 4)
+    found = detection.card_density_clusters(spark, run.data_dir, list(features), 0.8, 4, standardise=True)
+    assert [row.core for row in found.orderBy("txn_id").collect()] == list(core)

@@ -47,7 +47,7 @@ def test_cuts_spare_rare_values_and_divide_the_others_evenly(spark):
 
 
 def test_boosted_stumps_are_those_of_plain_boosting_across_stored_margins(table, monkeypatch):
-    monkeypatch.setattr(growing, "PASSES_PER_STORE", 4)
+    monkeypatch.setattr(growing, "STORE_COST", 0)
     rng = np.random.default_rng(1)
     x = rng.integers(0, 12, (600, 3)).astype(float)
     y = 1e4 * (np.sin(x[:, 0]) + (x[:, 1] > 7) + rng.normal(0, 0.2, 600))
