@@ -53,7 +53,9 @@ class Cuts(NamedTuple):
 
     def sides(self) -> np.ndarray:
         """For each cut and code of its bundle, whether that code goes right."""
-        return np.arange(CODES) // self.place[:, None] % self.radix[:, None] >= self.bin[:, None]
+        first = self.bin == 1
+        digits = np.arange(CODES) // self.place[first, None] % self.radix[first, None]
+        return digits[np.cumsum(first) - 1] >= self.bin[:, None]
 
 
 def learn_cuts(points: DataFrame, widths: Sequence[int]) -> list[Cuts]:

@@ -128,8 +128,6 @@ class _Block:
 
     def nodes(self, shape: np.ndarray) -> np.ndarray:
         """The node, from 0, that each row reaches below the levels whose cuts are in ``shape``."""
-        if len(shape) == 1:
-            return np.zeros(len(self.rows), int)
         starts = self.bundle[shape] * len(self.rows)
         node = 2 + self.sides[shape[1]].take(self.codes[self.bundle[shape[1]]])
         for _ in range(len(shape).bit_length() - 2):
@@ -161,10 +159,12 @@ class _Block:
         else:
             slopes = (self.label - margin) / order.scale, 1
         slopes = np.array([np.rint(values * self.weight * FIXED_POINT) for values in slopes])
+        training = slice(len(self.draw))
+        codes, slopes = self.codes[:, training].astype(np.intp), slopes[:, training]
         for multiplier, shape in order.growing:
-            used = np.flatnonzero(self.draw * np.uint64(multiplier) >> np.uint64(32) < order.booster.sample * 2**32)
-            cells, sampled = self.nodes(shape).take(used) * CODES + self.codes.take(used, 1), slopes.take(used, 1)
-            for values in sampled:
+            used = self.draw * np.uint64(multiplier) >> np.uint64(32) < int(order.booster.sample * 2**32)
+            cells = codes + CODES * self.nodes(shape)[training] if len(shape) > 1 else codes
+            for values in slopes * used.astype(float):
                 joint = (np.bincount(places, values, len(shape) * CODES).reshape(-1, CODES) for places in cells)
                 found.append(np.hstack(list(map(np.matmul, joint, self.goes_left))).ravel())
         return np.concatenate(found)
