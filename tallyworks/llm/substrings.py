@@ -11,7 +11,7 @@ windows mostly share their anchor. The lower levels thus shuffle a fraction of t
 Words are the runs between ASCII white space. The level that decides tells windows apart by 127 bits of hash.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import compress
@@ -21,11 +21,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from xxhash import xxh3_64_intdigest
 
 from tallyworks.llm.batches import Words, combine_hashes, map_texts, runs, segment_sums, slide, text_bytes
 from tallyworks.llm.columns import unused_name, with_fields
+from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
+from tallyworks.plans.scan import number_rows
 
 WINDOW = 50
 # Shorter windows repeat by chance so often that counting them would prune little.
@@ -33,6 +36,29 @@ SHORTEST_LEVEL = 8
 # Equal windows within this much text are merged before the shuffle.
 MERGED_BYTES = 4 << 20
 
+# A text is known by a whole number that sorts as its id does and, if any rows share an id, by a hash of its own.
+_KEYS = ("doc_id", "variant")
+
+
+def _keys_of(rows: DataFrame | pa.RecordBatch) -> list[str]:
+    return [key for key in _KEYS if key in rows.schema.names]
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, list[str], DataFrame]:
+    """The rows that have an id, the names of their key columns, and each text once under its keys."""
+    rank, variant = unused_name(docs, "rank"), unused_name(docs, "variant")
+    rows = docs.where(F.col("doc_id").isNotNull())
+    ids = rows.groupBy("doc_id").count()
+    if ids.schema[0].dataType == LongType():
+        rank = "doc_id"
+    else:
+        ranks = number_rows(ids.drop("count"), [], ["doc_id"]).select("doc_id", F.col("position").alias(rank))
+        rows = rows.join(materialize(ranks), "doc_id")
+    if ids.where("count > 1").isEmpty():
+        return rows, [rank], rows.select(rank, "text").toDF("doc_id", "text")
+    rows = rows.withColumn(variant, F.xxhash64("text"))
+    return rows, [rank, variant], materialize(rows.select(rank, variant, "text").toDF(*_KEYS, "text").distinct())
+
 
 def _words(texts: list[bytes]) -> Words:
     return Words.of(map(bytes.split, texts), lambda words: map(xxh3_64_intdigest, words))
@@ -51,13 +77,29 @@ def _listed(words: Words, names: np.ndarray, lists: pa.ListArray) -> np.ndarray:
     return pc.is_in(pa.array(present), pa.array(wanted)).to_numpy(zero_copy_only=False) & (names != 0)
 
 
-def _merge_equal(names: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-    """One row per window and document, saying whether a smaller and a larger id nearby have the window too."""
-    rows = np.column_stack([names.view(np.int64), checks.view(np.int64), doc_ids])
+def _merge_equal(names: np.ndarray, checks: np.ndarray, keys: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per window and text, saying whether a smaller and a larger id nearby have the window too."""
+    rows = np.column_stack([names.view(np.int64), checks.view(np.int64), *keys.values()])
     rows = rows[np.lexsort(rows.T[::-1])]
     rows = rows[np.diff(rows, axis=0, prepend=0).any(axis=1)]
-    follows = ~np.diff(rows[:, :2], axis=0, prepend=0).any(axis=1)
-    return pa.record_batch([*rows.T, follows, np.roll(follows, -1)], ["name", "check", "doc_id", "follows", "leads"])
+    opens, ids = np.diff(rows[:, :2], axis=0, prepend=0).any(axis=1), rows[:, 2]
+    window = np.cumsum(opens) - 1
+    follows, leads = ids[opens][window] < ids, ids[np.roll(opens, -1)][window] > ids
+    return pa.record_batch([*rows.T, follows, leads], ["name", "check", *keys, "follows", "leads"])
+
+
+def _with_extremes(found: DataFrame) -> DataFrame:
+    """Add the ``first`` and ``last`` id that have each window, where ``follows`` has not settled it already."""
+    extremes = {"first": F.min("doc_id"), "last": F.max("doc_id")}
+    if "variant" in found.columns:
+        # Texts of one id do not follow each other, so any number of them may be unsettled. A join can be split.
+        found = materialize(found)
+        ranges = found.groupBy("name", "check").agg(*[value.alias(name) for name, value in extremes.items()])
+        return attach(found, ranges, ["name", "check"])
+    # A settled window gets a group of its own. However common a passage is, its group holds one row for each run of
+    # merged text.
+    equal = Window.partitionBy("name", "check", F.when(F.col("follows"), F.col("doc_id")))
+    return found.withColumns({name: value.over(equal) for name, value in extremes.items()})
 
 
 @dataclass(frozen=True)
@@ -72,7 +114,7 @@ class Level:
     longer: int | None
 
     def candidates(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The windows to test in rows of ``(doc_id, text, repeats)``."""
+        """The windows to test in rows of keys, ``text`` and ``repeats``."""
         words = _words(batch["text"].to_pylist())
         names = _names(words, self.length)
         if self.shorter:
@@ -81,28 +123,24 @@ class Level:
         if self.longer:
             # A longer window with a part that is no candidate gets the anchor 0, and is dropped with it.
             names = slide(names, self.longer - self.length + 1, np.minimum)
-        at = np.flatnonzero((names != 0) & (np.diff(names, prepend=np.uint64(0)) != 0))
+        new = (np.diff(names, prepend=np.uint64(0)) != 0) | (np.diff(words.owner[: len(names)], prepend=-1) != 0)
+        at = np.flatnonzero((names != 0) & new)
         checks = np.zeros(len(at), np.uint64) if self.longer else words.windows(self.length, seed=2)[at]
-        return _merge_equal(names[at], checks, batch["doc_id"].to_numpy()[words.owner[at]])
+        return _merge_equal(names[at], checks, {key: batch[key].to_numpy()[words.owner[at]] for key in _keys_of(batch)})
 
-    def repeats(self, docs: DataFrame, shorter_repeats: DataFrame | None, later_only: bool = False) -> DataFrame:
-        """``(doc_id, repeats)``: the names of a document's windows that another one, or one of smaller id, has."""
 
-        def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (self.candidates(batch[run]) for batch in batches for run in runs(batch["text"], MERGED_BYTES))
+def _repeats(level: Level, texts: DataFrame, shorter_repeats: DataFrame | None, later_only: bool = False) -> DataFrame:
+    """A text's keys and ``repeats``: the names of its windows that another id, or a smaller one, has too."""
 
-        survivors = docs.join(shorter_repeats.hint("merge"), "doc_id") if self.shorter else docs
-        survivors = survivors.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": text_bytes()})
-        found = survivors.mapInArrow(emit, "name bigint, check bigint, doc_id bigint, follows boolean, leads boolean")
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (level.candidates(batch[run]) for batch in batches for run in runs(batch["text"], MERGED_BYTES))
 
-        # A window that follows another is settled already and gets a group of its own. However common a passage is,
-        # its group holds one row for each run of merged text.
-        equal = Window.partitionBy("name", "check", F.when(F.col("follows"), F.col("doc_id")))
-        repeated = F.col("follows") | (F.min("doc_id").over(equal) < F.col("doc_id"))
-        if not later_only:
-            repeated |= F.col("leads") | (F.max("doc_id").over(equal) > F.col("doc_id"))
-        marked = found.withColumn("repeated", repeated).where("repeated")
-        return marked.groupBy("doc_id").agg(F.collect_list("name").alias("repeats"))
+    keys = _keys_of(texts)
+    survivors = texts.join(shorter_repeats.hint("merge"), keys) if level.shorter else texts
+    numbers = ", ".join(f"{name} bigint" for name in ("name", "check", *keys))
+    found = survivors.withColumn("text", text_bytes()).mapInArrow(emit, f"{numbers}, follows boolean, leads boolean")
+    repeated = "follows OR first < doc_id" if later_only else "follows OR leads OR first < last"
+    return _with_extremes(found).where(repeated).groupBy(*keys).agg(F.collect_list("name").alias("repeats"))
 
 
 def levels_up_to(window: int, shortest: int = SHORTEST_LEVEL) -> list[Level]:
@@ -135,17 +173,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shortest: in
     form one plan, in which they share a single shuffle of the texts, and Spark skips the levels after one that leaves
     no candidates.
 
-    A null text has no words. Repeats within a document, or between rows of the same id, stay. A row without an id
-    neither loses words nor makes others lose any. Ids must be whole numbers. An empty table stays empty, the new
-    columns replace input columns of their names, and a very long text takes memory in proportion to its length.
+    A null text has no words. Repeats within a document, or between rows of the same id, stay; each text of such rows
+    has its own list of repeats, so no task gets all of them. A row without an id neither loses words nor makes others
+    lose any. Ids may be of any type that sorts. An empty table stays empty, the new columns replace input columns of
+    their names, and a very long text takes memory in proportion to its length.
     """
-    identified = docs.where(F.col("doc_id").isNotNull())
-    repeats = None
-    for level in levels_up_to(window, shortest):
-        repeats = level.repeats(identified.select("doc_id", "text"), repeats, later_only=level.length == window)
+    levels, repeats = levels_up_to(window, shortest), None
+    rows, keys, texts = _keyed(docs)
+    for level in levels:
+        repeats = _repeats(level, texts, repeats, later_only=level.length == window)
+    if "variant" in repeats.columns:
+        # Against a stored table, Spark can split a heap of equal rows among tasks.
+        repeats = materialize(repeats)
 
     name = unused_name(docs, "repeats")
-    marked = identified.join(repeats.toDF("doc_id", name).hint("merge"), "doc_id", "left")
+    marked = rows.join(repeats.toDF(*keys, name).hint("merge"), keys, "left").drop(*set(keys) - {"doc_id"})
     marked = marked.unionByName(docs.where(F.col("doc_id").isNull()), allowMissingColumns=True)
     schema = "n_words bigint, n_removed bigint, kept_text string"
     return with_fields(marked, map_texts(lambda *run: _cut(*run, window), schema, F.col(name))).drop(name)
@@ -157,15 +199,17 @@ def longest_repeats(docs: DataFrame, window: int = WINDOW, shortest: int = SHORT
     Returns ``(doc_id, length)`` for the documents that share at least ``window`` consecutive words with one of another
     id. Their longest shared passage has at least ``length`` words, and fewer than twice as many.
     """
-    survivors = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     *lower, level = levels_up_to(window, shortest)
+    rows, keys, survivors = _keyed(docs)
     repeats, reached = None, []
     for step in lower:
-        repeats = step.repeats(survivors, repeats)
+        repeats = _repeats(step, survivors, repeats)
     while True:
-        repeats = materialize(level.repeats(survivors, repeats))
-        reached.append(repeats.select("doc_id", F.lit(level.length).alias("length")))
+        repeats = materialize(_repeats(level, survivors, repeats))
+        reached.append(repeats.select(F.col("doc_id").alias("rank"), F.lit(level.length).alias("length")))
         if repeats.isEmpty():
-            return reduce(DataFrame.union, reached).groupBy("doc_id").agg(F.max("length").alias("length"))
-        survivors = materialize(survivors.join(repeats, "doc_id", "left_semi"))
+            break
+        survivors = materialize(survivors.join(repeats, _keys_of(repeats), "left_semi"))
         level = Level(level.length, 2 * level.length, None)
+    longest = reduce(DataFrame.union, reached).groupBy("rank").agg(F.max("length").alias("length"))
+    return rows.select("doc_id", F.col(keys[0]).alias("rank")).distinct().join(longest, "rank").drop("rank")

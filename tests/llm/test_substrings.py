@@ -67,6 +67,27 @@ def test_patchwork_texts_match_brute_force(scattered_table, window, shortest):
     assert report(scattered_table(TEXTS, docs), window=window, shortest=shortest) == brute_force(docs, window)
 
 
+def test_a_word_repeats_across_the_border_of_two_texts(table):
+    docs = [(1, "x a"), (2, "a y")]
+    assert report(table(TEXTS, docs).coalesce(1), window=1) == [(1, 2, 0, "x a"), (2, 2, 1, "y")]
+
+
+def test_ids_of_text_are_compared_as_text(table):
+    docs = [(doc_id, f"{doc_id} {passage('s', 50)}") for doc_id in ("b", "9", "10", "", None)]
+    df = table("doc_id string, text string", docs)
+    assert report(df) == brute_force(docs, 50)
+    assert rows(longest_repeats(df)) == [("", 50), ("10", 50), ("9", 50), ("b", 50)]
+
+
+def test_many_rows_of_one_id_match_brute_force(scattered_table):
+    rng = random.Random(0)
+    patches = [" ".join(rng.choices("abcdef", k=rng.randint(5, 20))) for _ in range(60)]
+    docs = [(rng.choice([20, rng.randrange(40)]), " ".join(rng.choices(patches, k=2))) for _ in range(120)]
+    docs += [(20, patches[0])] * 60 + [(20, None)]
+    df = scattered_table(TEXTS + ", rank int, `_variant` int", [(*row, 1, 2) for row in docs])
+    assert sorted(report(df, window=12, shortest=3)) == sorted(brute_force(docs, 12))
+
+
 def test_doubling_goes_on_until_no_candidate_survives(table):
     lengths = {"a": 49, "b": 50, "c": 199, "d": 200}
     texts = [f"{side} {passage(name, words)} {side}" for name, words in lengths.items() for side in "xy"]
