@@ -7,7 +7,8 @@ for one block. The longest band goes first and gives each query a score to beat.
 - in the vectors' singular basis, the leading coordinates give a partial sum, and a pair is dropped if this sum plus
   the product of the remaining lengths cannot reach it.
 
-Only the pairs that survive are multiplied out, in exact integers.
+Only the pairs that survive are multiplied out, in exact integers. Vectors with very different numbers of components
+get bands and blocks of their own, so that a few wide ones cost the others nothing.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.draws import choice
+from tallyworks.plans.bounded import collect_bounded
 from tallyworks.plans.groups import map_cogroups
 from tallyworks.plans.lineage import materialize
 from tallyworks.plans.scan import number_rows
@@ -32,6 +34,8 @@ HEAD_ENERGY = 0.8
 MAX_ROTATED = 1024
 
 _STEP = 512
+# An array has fewer than 2**31 elements.
+_SIZE_CLASSES = 31
 _VERIFIED_COMPONENTS = 1 << 21
 # Bounds are computed in floating point and widened by this share of the product of lengths, far above their error.
 _SLACK = 1e-6
@@ -46,10 +50,11 @@ def quantise(vector: Column, scale: float) -> Column:
     return F.when(finite, F.transform(components, lambda x: F.floor(x * float(scale))))
 
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """The vectors as rows, padded with zeros to a common width."""
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors as rows, padded with zeros to the widest of them."""
+    sizes = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), sizes.max(initial=1)), np.int64)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
@@ -60,8 +65,8 @@ def singular_basis(vectors: DataFrame, width: int, energy: float = HEAD_ENERGY)
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((rotated, rotated))
         for batch in batches:
-            rows = _matrix(batch["vector"], rotated).astype(float)
-            gram += rows.T @ rows
+            rows = _matrix(batch["vector"]).astype(float)
+            gram[: rows.shape[1], : rows.shape[1]] += rows.T @ rows
         cells = np.flatnonzero(np.tril(gram))
         yield pa.record_batch([cells, gram.take(cells)], ["cell", "value"])
 
@@ -85,10 +90,10 @@ class Rotated:
     rest: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, basis: np.ndarray, width: int) -> "Rotated":
+    def of(cls, table: pa.Table, basis: np.ndarray) -> "Rotated":
         """From rows of ``(id, vector, length)`` that are sorted already."""
-        exact, lengths = _matrix(table["vector"].combine_chunks(), width), table["length"].to_numpy()
-        head = exact[:, : len(basis)] @ basis
+        exact, lengths = _matrix(table["vector"].combine_chunks()), table["length"].to_numpy()
+        head = exact[:, : len(basis)] @ basis[: exact.shape[1]]
         rest = np.sqrt(np.maximum(lengths**2 - (head**2).sum(axis=1), 0))
         return cls(table["id"].to_numpy(), exact, lengths, head, rest)
 
@@ -116,7 +121,8 @@ def search_band(queries: Rotated, band: Rotated, to_beat: np.ndarray, k: int) ->
     """Each query's best ``(id, vector's id, score)`` that may reach ``to_beat``, and the count of pairs multiplied."""
     to_beat, best, multiplied = to_beat.copy(), np.empty((0, 3), np.int64), 0
     may_overflow = queries.lengths[0] * band.lengths[0] * (1 + _SLACK) >= _LARGEST
-    pairs_at_once = max(_VERIFIED_COMPONENTS // band.exact.shape[1], 1)
+    width = min(queries.exact.shape[1], band.exact.shape[1])
+    pairs_at_once = max(_VERIFIED_COMPONENTS // width, 1)
     start = 0
     while start < len(band.ids):
         active = np.flatnonzero(queries.lengths * band.lengths[start] * (1 + _SLACK) >= to_beat)
@@ -128,7 +134,7 @@ def search_band(queries: Rotated, band: Rotated, to_beat: np.ndarray, k: int) ->
         rows, columns = np.nonzero(reachable & (queries.ids[active, None] != band.ids[step]))
         for first in range(0, len(rows), pairs_at_once):
             ours, theirs = active[rows[first:][:pairs_at_once]], start + columns[first:][:pairs_at_once]
-            scores = _exact_scores(queries.exact[ours], band.exact[theirs], may_overflow)
+            scores = _exact_scores(queries.exact[ours, :width], band.exact[theirs, :width], may_overflow)
             found = np.column_stack([ours, band.ids[theirs], scores])[scores >= to_beat[ours]]
             best, last = _best(np.vstack([best, found]), k)
             to_beat[last[:, 0]] = np.where(last[:, 2] == _SMALLEST, -np.inf, last[:, 2])
@@ -142,6 +148,29 @@ def _measured(df: DataFrame, id_column: str) -> DataFrame:
     return df.select(F.col(id_column).cast("bigint"), vector, length).toDF("id", "vector", "length").dropna()
 
 
+def _size_class() -> Column:
+    """The least ``n`` from 1 for which a ``vector`` has at most ``2**n`` components."""
+    return F.length(F.bin(F.greatest(F.size("vector") - 1, F.lit(1))))
+
+
+def _in_bands(vectors: DataFrame, components: int, least_rows: int) -> DataFrame:
+    """Add each vector's ``band``. Those up to ``_SIZE_CLASSES`` hold the longest vectors of each size class."""
+    numbered = number_rows(vectors.withColumn("size_class", _size_class()), ["size_class"], ["-length", "id"])
+    rows = f"greatest(shiftright({components}L, size_class), {least_rows})"
+    band = F.expr(f"(position - 1) DIV {rows} * {_SIZE_CLASSES} + size_class")
+    return numbered.select(*vectors.columns, band.alias("band"))
+
+
+def _in_blocks(queries: DataFrame, components: int, least_rows: int) -> tuple[DataFrame, int]:
+    """Deal the queries of each size class into blocks of their own. Adds the ``block`` from 1, and counts them."""
+    block, blocks = F.lit(1).cast("bigint"), 0
+    for size_class, count in sorted(collect_bounded(queries.groupBy(_size_class()).count(), _SIZE_CLASSES, "sizes")):
+        needed = math.ceil(count / min(max(components >> size_class, least_rows), 8 * _STEP))
+        block = F.when(_size_class() == size_class, blocks + choice(needed, "block", "id")).otherwise(block)
+        blocks += needed
+    return queries.withColumn("block", block), max(blocks, 1)
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -160,21 +189,18 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    vectors = _measured(vectors, "vec_id")
-    width = max(max(df.agg(F.max(F.size("vector"))).first()[0] or 0 for df in (queries, vectors)), 1)
-    band_rows = max(band_components // width, k + 1)
-    banded = number_rows(vectors, [], ["-length", "id"]).withColumn("band", F.expr(f"(position - 1) DIV {band_rows}"))
-    banded = materialize(banded.drop("position"))
-    basis = singular_basis(banded, width)
+    banded = materialize(_in_bands(_measured(vectors, "vec_id"), band_components, k + 1))
+    extents = F.max("length").alias("longest"), F.max(F.size("vector")).alias("width")
+    bands = materialize(banded.groupBy("band").agg(*extents))
+    basis = singular_basis(banded, bands.agg(F.max("width")).first()[0] or 1)
 
     distinct = _measured(queries, "query_id").groupBy("id").agg(F.min(F.struct("vector", "length")).alias("query"))
-    queries = materialize(distinct.select("id", "query.*"))
-    blocks = max(math.ceil(queries.count() / min(band_rows, 8 * _STEP)), 1)
-    queries = queries.withColumn("block", choice(blocks, "block", "id"))
+    queries, blocks = _in_blocks(materialize(distinct.select("id", "query.*")), band_components, k + 1)
+    tiles = materialize(bands.selectExpr("band", "longest", f"explode(sequence(1L, {blocks}L)) AS block"))
 
     def search_tile(block: pa.Table, band: pa.Table) -> dict[str, np.ndarray]:
         block, band = (side.sort_by([("length", "descending"), ("id", "ascending")]) for side in (block, band))
-        sides = (Rotated.of(side, basis, width) for side in (block, band))
+        sides = (Rotated.of(side, basis) for side in (block, band))
         matches, _ = search_band(*sides, block["to_beat"].to_numpy(), k)
         return dict(zip(("query_id", "vec_id", "score"), matches.T))
 
@@ -182,13 +208,12 @@ def top_inner_products(
         visited = banded.join(materialize(visits.select("band", "block").distinct()), "band")
         return map_cogroups(visits, visited, ["band", "block"], search_tile, _MATCHES)
 
-    opening = queries.withColumns({"band": F.lit(0).cast("bigint"), "to_beat": F.lit(-math.inf)})
+    opens = F.col("band") <= _SIZE_CLASSES
+    opening = queries.withColumn("to_beat", F.lit(-math.inf)).join(tiles.where(opens).drop("longest"), "block")
     leaders = materialize(_ranked(search(opening), k))
     bars = leaders.where((F.col("rank") == k) & (F.col("score") > int(_SMALLEST)))
     bars = bars.select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("to_beat"))
 
-    later = banded.where("band > 0").groupBy("band").agg(F.max("length").alias("longest"))
-    tiles = later.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks).cast("bigint"))))
-    visits = queries.join(bars, "id", "left").fillna({"to_beat": -math.inf}).join(materialize(tiles), "block")
+    visits = queries.join(bars, "id", "left").fillna({"to_beat": -math.inf}).join(tiles.where(~opens), "block")
     visits = visits.where(F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("to_beat")).drop("longest")
     return _ranked(leaders.drop("rank").union(search(visits)), k)

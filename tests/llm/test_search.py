@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyworks.llm.jobs import embedding_matches
-from tallyworks.llm.search import Rotated, search_band, top_inner_products
+from tallyworks.llm.search import Rotated, _in_bands, search_band, top_inner_products
 from tests.llm.corpus import sample_rows, write_tables
 from tests.support import SAMPLE, data_folder, rows
 
@@ -46,12 +46,26 @@ def test_many_bands_and_blocks_match_brute_force(scattered_table, shape):
     assert rows(found) == brute_force(queries, vectors, 7)
 
 
+def test_vectors_of_very_different_widths_match_brute_force(scattered_table):
+    rng = np.random.default_rng(2)
+    widths = [*rng.choice([0, 1, 3, 4, 5, 16, 17], 300), 3000, 1500]
+    vectors = [(vec_id, rng.integers(-9, 10, width).tolist()) for vec_id, width in enumerate(widths)]
+    found = top_inner_products(scattered_table(QUERIES, vectors[::6]), scattered_table(VECTORS, vectors), 3, 64)
+    assert rows(found) == brute_force(vectors[::6], vectors, 3)
+
+
+def test_one_wide_vector_leaves_the_other_bands_as_they_are(table):
+    vectors = [(vec_id, [1] * 4, 2.0) for vec_id in range(100)] + [(100, [1] * 10_000, 100.0)]
+    banded = _in_bands(table("id bigint, vector array<bigint>, length double", vectors), 200, 2)
+    assert sorted(count for _, count in rows(banded.groupBy("band").count())) == [1, 50, 50]
+
+
 def test_bounds_spare_most_products():
     matrix = skewed_vectors(5000)
     lengths = np.linalg.norm(matrix, axis=1)
     table = pa.table({"id": np.arange(5000), "vector": matrix.tolist(), "length": lengths}).take(np.argsort(-lengths))
     basis = np.linalg.svd(matrix, full_matrices=False)[2][:4].T
-    queries, band = Rotated.of(table[::50], basis, 16), Rotated.of(table, basis, 16)
+    queries, band = Rotated.of(table[::50], basis), Rotated.of(table, basis)
     matches, multiplied = search_band(queries, band, np.full(100, -np.inf), 10)
     assert len(matches) == 1000 and multiplied < 0.03 * 100 * 5000
 
