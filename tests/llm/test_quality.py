@@ -1,11 +1,13 @@
 """The additive quality classifier. The junk texts are corrupted on purpose for the test."""
 
+import math
 import zlib
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from tallyworks.llm.additive import fit_additive_model, sigmoid
+from tallyworks.llm.additive import LEAF_PENALTY, LEARNING_RATE, TREE_DEPTH, fit_additive_model, sigmoid
 from tallyworks.llm.jobs import document_quality
 from tallyworks.llm.quality import FEATURES, fit_quality_model, score_quality, shape_functions, text_features
 from tallyworks.llm.samples import bounded_sample
@@ -18,6 +20,60 @@ def text_of(number: int) -> str:
     return {0: good.replace(" ", "$$$ "), 3: "spam " * (20 + number), 6: good.upper()}.get(number % 9, good)
 
 
+def brute_force_log_odds(x: list[list[float]], labels: list[int], cycles: int) -> list[float]:
+    """Cyclic boosting of every feature and then of the best pair, trying each cut on the rows themselves."""
+    margins = [math.log((sum(labels) + 1) / (labels.count(0) + 1))] * len(x)
+    everyone, features = range(len(x)), range(len(x[0]))
+    fitted = [labels[: row + 1].count(labels[row]) % 5 != 0 for row in everyone]
+
+    def step_and_worth(leaf: list[int]) -> tuple[float, float]:
+        chances = {row: 1 / (1 + math.exp(-margins[row])) for row in leaf if fitted[row]}
+        gradient = sum(labels[row] - chance for row, chance in chances.items())
+        step = gradient / (sum(chance * (1 - chance) for chance in chances.values()) + LEAF_PENALTY)
+        return step, step * gradient
+
+    def worth(leaves: list[list[int]]) -> float:
+        return sum(step_and_worth(leaf)[1] for leaf in leaves)
+
+    def halves(leaf: list[int], feature: int, cut: float) -> list[list[int]]:
+        return [[row for row in leaf if (x[row][feature] > cut) == side] for side in (False, True)]
+
+    def cuts(leaf: list[int], feature: int) -> list[float]:
+        return sorted({x[row][feature] for row in leaf})
+
+    def tree(leaf: list[int], feature: int, depth: int) -> list[list[int]]:
+        splits = [halves(leaf, feature, cut) for cut in cuts(leaf, feature)[:-1]]
+        if not depth or not splits:
+            return [leaf]
+        return [part for half in max(splits, key=worth) for part in tree(half, feature, depth - 1)]
+
+    def quadrants(first: int, second: int) -> list[list[int]]:
+        both = product(cuts(everyone, first), cuts(everyone, second))
+        splits = [[part for half in halves(everyone, first, a) for part in halves(half, second, b)] for a, b in both]
+        return max(splits, key=worth)
+
+    def add(leaves: list[list[int]]) -> None:
+        for leaf in leaves:
+            step, _ = step_and_worth(leaf)
+            for row in leaf:
+                margins[row] += LEARNING_RATE * step
+
+    for _, feature in product(range(cycles), features):
+        add(tree(everyone, feature, TREE_DEPTH))
+    pair = max(combinations(features, 2), key=lambda pair: worth(quadrants(*pair)))
+    for _ in range(cycles):
+        add(quadrants(*pair))
+    return margins
+
+
+def test_boosted_tables_match_brute_force():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 6, (600, 3)).astype(float)
+    labels = (rng.random(600) < sigmoid(x[:, 0] / 2 - 1 + np.sign((x[:, 1] - 2.5) * (x[:, 2] - 2.5)))).astype(int)
+    model = fit_additive_model(x, labels, pairs=1, max_cycles=4)
+    assert list(model.log_odds(x)) == pytest.approx(brute_force_log_odds(x.tolist(), labels.tolist(), 4))
+
+
 def test_features_by_hand():
     features = dict(zip(FEATURES, text_features(["Éa go go!\ngo go 7\ngo go 7".encode(), b""])[0]))
     wanted = {"upper_share": 1 / 25, "digit_share": 2 / 25, "words": 9, "top_word_share": 5 / 9, "stutter_share": 2 / 9}
@@ -45,10 +101,10 @@ def test_a_sample_is_bounded_and_reproducible(table):
 
 
 def test_junk_scores_low_from_a_bounded_sample_of_odd_labels(spark, table):
-    docs = [(number, text_of(number), "ours") for number in range(400)]
-    odd = [(None, text, None) for text in ODD_TEXTS]
+    docs = [(number, text_of(number), "ours", "ours") for number in range(400)]
+    odd = [(None, text, None, None) for text in ODD_TEXTS]
     labels = [(number, int(number % 3 > 0)) for number in range(300)] + [(1, 1), (2, None), (None, 0), (999, 0)]
-    df = table(TEXTS + ", quality string", docs + docs[:5] + odd)
+    df = table(TEXTS + ", quality string, score string", docs + docs[:5] + odd)
     model = fit_quality_model(df, table(SCHEMAS["labels"], labels), max_training_rows=200)
     scored = frame(score_quality(df, model))
     unseen = scored[scored["doc_id"] >= 300]
