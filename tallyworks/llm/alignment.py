@@ -78,10 +78,15 @@ def _ends_group(groups: np.ndarray) -> np.ndarray:
     return np.diff(groups, append=-1) != 0
 
 
-def _joined(texts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
+def _joined(texts: pa.Array, offsets: np.ndarray, separator: str | bytes) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), separator)
 
 
+def _spelled(ids: Ragged, spellings: Ragged) -> pa.Array:
+    """The bytes of each row of ids."""
+    return _joined(spellings.strings().take(ids.values), ids.offsets, b"")
+
+
 def _id_lists(ids: np.ndarray, groups: np.ndarray) -> pa.Array:
     """One side's ids of every group as text."""
     return _joined(pa.array(ids).cast(pa.string()), offsets_of(np.bincount(groups)), ",")
@@ -91,7 +96,7 @@ def _align(texts: Sequence[str], first: BytePairs, second: Pieces) -> dict[str,
     spaced = [f" {text}" if text else "" for text in texts]
     a, b = first.encode(spaced, special=False), second.encode(texts)
     expected = pa.array(spaced, pa.binary())
-    spelled = a.replaced_by(first.spellings).strings(), b.replaced_by(second.spellings).strings()
+    spelled = _spelled(a, first.spellings), _spelled(b, second.spellings)
     faithful = pc.and_(*[pc.equal(side, expected) for side in spelled]).to_numpy(zero_copy_only=False)
     a, b = a.keep(faithful[a.owner]), b.keep(faithful[b.owner])
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.llm.batches import expand_ranges
 
-RUN_LENGTH = 1 << 20
+RUN_LENGTH = 1 << 18
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -57,6 +57,11 @@ class Ragged:
         starts, stops = self.offsets[rows], self.offsets[rows + 1]
         return Ragged(self.values[expand_ranges(starts, stops)[1]], offsets_of(stops - starts))
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        """These rows and then the other's."""
+        offsets = np.append(self.offsets, self.offsets[-1] + other.offsets[1:])
+        return Ragged(np.append(self.values, other.values), offsets)
+
     def keep(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the wanted values."""
         return Ragged(self.values[wanted], offsets_of(wanted)[self.offsets])
