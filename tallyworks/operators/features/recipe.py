@@ -2,11 +2,14 @@
 
 A fitted step is plain SQL with the learned values written in, so a whole recipe runs inside one generated stage.
 What grows with the data, such as a median per neighbourhood, stays a table and is joined.
+
+Cross-validation fits one recipe to several overlapping parts of a table. These fits go through the steps side by side,
+and a pass that one of them asks for is grouped so that it answers all.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from enum import Enum
 from functools import reduce
 from typing import NamedTuple, Protocol
@@ -18,7 +21,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 from tallyworks.functions.columns import quoted
 from tallyworks.operators.profiling import column_value_counts, value_profile
 from tallyworks.operators.reshape import column_names
-from tallyworks.plans.bounded import collect_bounded, local_table
+from tallyworks.plans.bounded import TooManyRows, collect_bounded, local_table
 from tallyworks.plans.quantiles import cumulative_counts, quantile_of
 
 # Appended to a generated name that differs from another only in case, which Spark could not tell apart.
@@ -34,6 +37,38 @@ class Role(Enum):
 
 
 Columns = Sequence[str] | Role
+# Summarises rows within the given key columns, which come first in its result.
+Summary = Callable[[DataFrame, list[str]], DataFrame]
+
+
+@dataclass(frozen=True)
+class SharedPasses:
+    """Every row once for each ``_fit`` that learns from it, and the summaries that were gathered for all fits."""
+
+    rows: DataFrame
+    fits: int
+    answers: dict[Hashable, list[Row]] = field(default_factory=dict)
+
+    def after(self, steps: Sequence["FittedStep"]) -> "SharedPasses | None":
+        """The rows as each fit's own step leaves them, or None if the steps differ in their columns or need lookups."""
+        if any(step.on for step in steps) or len({(*step.columns, None, *step.drop) for step in steps}) > 1:
+            return None
+        columns = {name: _by_fit([step.columns[name] for step in steps]) for name in steps[0].columns}
+        return SharedPasses(FittedStep(columns, steps[0].drop).transform(self.rows), self.fits)
+
+    def gather(self, fit: int, question: Hashable, summary: Summary, limit: int, what: str) -> list[tuple]:
+        """One fit's rows of a summary. The first fit to put the question runs the pass."""
+        if question not in self.answers:
+            self.answers[question] = collect_bounded(summary(self.rows, ["_fit"]), limit * self.fits, what)
+        own = [row[1:] for row in self.answers[question] if row[0] == fit]
+        if len(own) > limit:
+            raise TooManyRows(f"more than {limit:,} {what}")
+        return own
+
+
+def _by_fit(expressions: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN {fit} THEN {expression}" for fit, expression in enumerate(expressions))
+    return expressions[0] if len(set(expressions)) == 1 else f"CASE _fit {cases} END"
 
 
 @dataclass(frozen=True)
@@ -41,11 +76,14 @@ class Training:
     """What a step learns from: the rows as the earlier steps left them, and which columns are predictors.
 
     ``profiles`` holds the ``value_profile`` of the columns that a step has counted and no step has changed since.
+    Where several fits go side by side, this one is number ``fit`` of the ``shared`` passes.
     """
 
     rows: DataFrame
     predictors: list[str]
     profiles: dict[str, Row] = field(default_factory=dict)
+    shared: SharedPasses | None = None
+    fit: int = 0
 
     def after(self, step: "FittedStep") -> "Training":
         """What the next step learns from."""
@@ -53,6 +91,12 @@ class Training:
         unchanged = (self.profiles.keys() & predictors) - step.columns.keys()
         return Training(step.transform(self.rows), predictors, {name: self.profiles[name] for name in unchanged})
 
+    def gather(self, question: Hashable, summary: Summary, limit: int, what: str) -> list[tuple]:
+        """A summary of at most ``limit`` rows. Fits that put the same ``question`` at one step share its pass."""
+        if self.shared:
+            return self.shared.gather(self.fit, question, summary, limit, what)
+        return collect_bounded(summary(self.rows, []), limit, what)
+
     def profile(self, names: Sequence[str]) -> dict[str, Row]:
         """The ``value_profile`` of every named column. One pass counts those whose profile is not known yet."""
         if unknown := [name for name in names if name not in self.profiles]:
@@ -75,15 +119,21 @@ class Training:
         if not names:
             return {}
         lists = [F.array(*[agg(F.col(quoted(name))).cast("double") for agg in aggregates]) for name in names]
-        return dict(zip(names, self.rows.agg(*lists).first()))
+        found = self.gather(tuple(map(str, lists)), lambda rows, keys: rows.groupBy(*keys).agg(*lists), 1, "figures")
+        # A fit without rows has no group in a shared pass.
+        return dict(zip(names, found[0] if found else self.rows.agg(*lists).first()))
 
     def quantiles(self, names: Sequence[str], probabilities: Sequence[float]) -> dict[str, list]:
         """Exact quantiles of every named column, from one pass; all None for a column without values."""
+
+        def summary(rows: DataFrame, keys: list[str]) -> DataFrame:
+            groups = [*keys, "column_name"]
+            counts = cumulative_counts(column_value_counts(rows, names, "double", keys).dropna(), groups)
+            return counts.groupBy(*groups).agg(F.array(*map(quantile_of, probabilities)))
+
         found = {name: [None] * len(probabilities) for name in names}
         if names:
-            counts = cumulative_counts(column_value_counts(self.rows, names, "double").dropna(), ["column_name"])
-            table = counts.groupBy("column_name").agg(F.array(*map(quantile_of, probabilities)))
-            found.update(collect_bounded(table, len(names), "columns"))
+            found.update(self.gather(("quantiles", *names, *probabilities), summary, len(names), "columns"))
         return found
 
 
@@ -163,8 +213,22 @@ class Recipe(NamedTuple):
 
     def fit(self, df: DataFrame) -> FittedRecipe:
         """Learn every step from ``df``, each on the output of the one before."""
-        training, fitted = Training(df, list(self.predictors)), []
+        return self._fit_side_by_side([df], None)[0]
+
+    def fit_each(self, df: DataFrame, parts: Sequence[Column]) -> list[FittedRecipe]:
+        """``fit`` the rows that meet each condition, with one scan for all parts' figures, quantiles or levels.
+
+        Any other pass, and all passes after a step that needs a lookup or gives the parts different columns, are run
+        for each part.
+        """
+        fits = F.array_compact(F.array(*[F.when(part, fit) for fit, part in enumerate(parts)]))
+        shared = SharedPasses(df.withColumn("_fit", F.explode(fits)), len(parts))
+        return self._fit_side_by_side([df.where(part) for part in parts], shared)
+
+    def _fit_side_by_side(self, tables: Sequence[DataFrame], shared: SharedPasses | None) -> list[FittedRecipe]:
+        trainings, fitted = [Training(df, list(self.predictors)) for df in tables], []
         for step in self.steps:
-            fitted.append(step.fit(training))
-            training = training.after(fitted[-1])
-        return FittedRecipe(fitted, training.predictors)
+            fitted.append([step.fit(replace(own, shared=shared, fit=fit)) for fit, own in enumerate(trainings)])
+            trainings = [own.after(learned) for own, learned in zip(trainings, fitted[-1])]
+            shared = shared and shared.after(fitted[-1])
+        return [FittedRecipe([steps[fit] for steps in fitted], own.predictors) for fit, own in enumerate(trainings)]

@@ -132,6 +132,8 @@ class TrainingSet:
 
     Neither the recipe nor a learner learns from the ``held_out`` rows or the ``validation`` rows. The latter tell
     boosting and networks when to stop; without them, these set a random share of their own rows aside.
+
+    A recipe that is fitted already is used as it is. Several sets can then read one table of ``cache_for_training``.
     """
 
     def __init__(
@@ -139,11 +141,14 @@ class TrainingSet:
         df: DataFrame,
         identity: Sequence[str],
         label: ColumnOrName,
-        recipe: Recipe,
+        recipe: Recipe | FittedRecipe,
         weight: ColumnOrName | None = None,
         held_out: Column | None = None,
         validation: Column | None = None,
     ) -> None:
+        fitted = isinstance(recipe, FittedRecipe)
+        # Joining a lookup may move rows, and a seeded learner needs them in their places.
+        shares_cache = fitted and df.is_cached and not any(step.on for step in recipe.steps)
         set_aside = uniform("validation", *identity) < VALIDATION_SHARE
         roles = {
             "_label": as_column(label).cast("double"),
@@ -158,9 +163,9 @@ class TrainingSet:
         if not taught:
             raise ValueError("there are no labelled rows to learn from")
         self.can_validate = all(boosting_parts)
-        self.recipe = recipe.fit(df.where(self.taught))
+        self.recipe = recipe if fitted else recipe.fit(df.where(self.taught))
         prepared = _with_features(df, self.recipe).select(*identity, "_features", *roles)
-        self.rows = cache_for_training(prepared, identity, size)
+        self.rows = prepared if shares_cache else cache_for_training(prepared, identity, size)
 
     def __enter__(self) -> "TrainingSet":
         return self

@@ -30,10 +30,11 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return derive(df, across=floats, function=lambda value: F.when(~F.isnan(value), value + 0))
 
 
-def column_value_counts(df: DataFrame, columns: Sequence[str], dtype: str) -> DataFrame:
-    """The ``_count`` of every ``_value`` of every ``column_name``, null included, from one scan."""
-    cells = pivot_longer(nan_to_null(df.select(*map(quoted, columns))), [], columns, "column_name", "_value", dtype)
-    return cells.groupBy("column_name", "_value").agg(F.count("*").alias("_count"))
+def column_value_counts(df: DataFrame, columns: Sequence[str], dtype: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The ``_count`` of every ``_value`` of every ``column_name``, null included, within ``keys`` and from one scan."""
+    chosen = nan_to_null(df.select(*keys, *map(quoted, columns)))
+    cells = pivot_longer(chosen, keys, columns, "column_name", "_value", dtype)
+    return cells.groupBy(*keys, "column_name", "_value").agg(F.count("*").alias("_count"))
 
 
 def _every_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
