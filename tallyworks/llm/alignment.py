@@ -24,6 +24,7 @@ from tallyworks.llm.byte_pairs import BytePairs, readable
 from tallyworks.llm.columns import with_fields
 from tallyworks.llm.ragged import Ragged, map_runs, offsets_of
 from tallyworks.llm.sharing import share
+from tallyworks.llm.word_memory import WordMemory
 from tallyworks.plans.bounded import TooManyRows
 
 # Of two linked tokens, one is a suffix of the other. So however large the corpus, the different links are at most twice
@@ -41,15 +42,38 @@ COLUMN_TYPES = {
 }
 
 
+def _spaced_words(texts: Sequence[str]) -> tuple[Ragged, np.ndarray]:
+    """The words of a space plus each text, each with the spaces before it, and the offsets of each text's words.
+
+    One space at the end of a text stays with the last word, because SentencePiece cannot be asked for it alone.
+    """
+    spaced = Ragged.of_bytes([f" {text}".encode() if text else b"" for text in texts])
+    space, cut = spaced.values == ord(" "), np.zeros(len(spaced.values) + 1, bool)
+    cut[1:-1] = space[1:] & ~space[:-1]
+    cut[spaced.offsets - 1] = False
+    cut[spaced.offsets] = True
+    starts = np.flatnonzero(cut)
+    return Ragged(spaced.values, starts), np.searchsorted(starts, spaced.offsets)
+
+
 class Pieces:
     """A SentencePiece model, and the bytes that each of its ids stands for."""
 
     def __init__(self, path: str) -> None:
         self._model = SentencePieceProcessor(model_file=path)
         self.spellings = Ragged.of_bytes([self._spelling(number) for number in range(self._model.get_piece_size())])
+        self._spans_words = any(b" " in piece.lstrip(b" ") for piece in self.spellings.strings().to_pylist())
+        self._memory = WordMemory()
 
     def encode(self, texts: Sequence[str]) -> Ragged:
-        """The ids of each text."""
+        """The ids of each text. Unless a piece reaches from one word into the next, a word is encoded only once."""
+        return self._ids(texts) if self._spans_words else self._memory.encode(*_spaced_words(texts), self._word_ids)
+
+    def _word_ids(self, words: Ragged) -> Ragged:
+        # The model puts the first space back.
+        return self._ids([word[1:] for word in words.strings().to_pylist()])
+
+    def _ids(self, texts: Sequence[str | bytes]) -> Ragged:
         ids = self._model.encode(list(texts), num_threads=1)
         offsets = offsets_of([len(row) for row in ids])
         return Ragged(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets)

@@ -18,7 +18,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +26,15 @@ from tallyworks.llm.columns import with_fields
 from tallyworks.llm.pretokens import split_words
 from tallyworks.llm.ragged import Ragged, map_runs, offsets_of
 from tallyworks.llm.sharing import share
+from tallyworks.llm.word_memory import WordMemory
 
 # Words up to this many bytes are merged side by side, one merge of each per step. A longer word gets a heap.
 SHORT_WORD = 64
-# A worker that remembers more words than this starts afresh, so that it follows a change of source or language.
-REMEMBERED_WORDS = 1 << 17
 # The bytes that a vocabulary file writes as themselves. The others take the code points from 256 on, in their order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _NO_TOKEN = -1
 _NEVER = 2**31
-_NO_WORDS = pa.array([], pa.binary()), Ragged(np.empty(0, np.int32), offsets_of([]))
 
 
 def _check_supported(spec: Mapping) -> None:
@@ -82,7 +79,7 @@ class BytePairs:
             if self._left[token] in possible and self._right[token] in possible:
                 possible.add(token)
         self._edges, self._token_at = _trie({spelled[token]: token for token in possible})
-        self._remembered = _NO_WORDS
+        self._memory = WordMemory()
 
     @classmethod
     def load(cls, path: str) -> "BytePairs":
@@ -102,9 +99,7 @@ class BytePairs:
     def encode(self, texts: Sequence[str], special: bool = True) -> Ragged:
         """The ids of each text. Unless ``special`` is false, a special token's string in a text becomes that token."""
         if not (special and self.special):
-            words, text_offsets = split_words(texts)
-            coded = words.strings().dictionary_encode()
-            return Ragged(coded.indices.to_numpy(), text_offsets).replaced_by(self._recall(coded.dictionary))
+            return self._memory.encode(*split_words(texts), self.encode_words)
 
         finder = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True)))})")
         parts = [finder.split(text) for text in texts]
@@ -172,20 +167,6 @@ class BytePairs:
             right = np.where(left_is_later, right, self._left[right])
         return passed
 
-    def _recall(self, words: pa.Array) -> Ragged:
-        """The ids of distinct words, of which only those that are not remembered are encoded."""
-        known, ids = self._remembered
-        rows = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(known) + np.arange(len(new))
-        spelled = Ragged.of_bytes(new.to_pylist())
-        encoded, short = self.encode_words(spelled), np.flatnonzero(spelled.sizes <= SHORT_WORD)
-        if len(known) + len(short) > REMEMBERED_WORDS:
-            self._remembered = _NO_WORDS
-        else:
-            self._remembered = pa.concat_arrays([known, new.take(short)]), ids.followed_by(encoded.take(short))
-        return ids.followed_by(encoded).take(rows)
-
     def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self._merges.get_indexer(left * len(self.spellings) + right)
         return np.where(ranks < 0, _NEVER, ranks)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.llm.batches import expand_ranges
 
-RUN_LENGTH = 1 << 18
+RUN_LENGTH = 1 << 19
 
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Aligning two tokenizers, against a walk along the tokens that their own libraries give."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -59,6 +60,15 @@ def walked_report(docs: list[tuple]) -> list[tuple]:
     return sorted(report)
 
 
+def test_pieces_found_word_by_word_are_those_of_whole_texts(both):
+    signs = (" ", "a", "\n", "é", "\0")
+    spacings = ["".join(text) for length in range(6) for text in product(signs, repeat=length)]
+    gaps = [f"{' ' * (gap % 3)}the{' ' * gap}end{' ' * gap}" for gap in range(40)]
+    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))
+    for texts in (spacings, gaps, [jumble(seed, seed % 40) for seed in range(2_000)], spacings, [""], []):
+        assert both[1].encode(texts).lists().to_pylist() == library.encode(texts)
+
+
 def test_a_long_chain_of_overlaps_is_one_group():
     a_ends, b_ends = np.array([*range(2, 10_001, 2), 10_003]), np.array([*range(1, 10_000, 2), 10_000, 10_001, 10_003])
     a_groups, b_groups = label_groups(a_ends, b_ends)

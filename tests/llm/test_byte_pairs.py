@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyworks.llm import byte_pairs
+from tallyworks.llm import word_memory
 from tallyworks.llm.byte_pairs import BytePairs, decode_tokens, encode_texts
 from tallyworks.llm.jobs import BYTE_PAIR_FILE, document_tokens
 from tallyworks.llm.ragged import Ragged
@@ -51,7 +51,7 @@ def random_merges(seed: int) -> tuple[dict[bytes, int], list[tuple[bytes, bytes]
 
 @pytest.mark.parametrize("bound", [0, 300, 100_000])
 def test_remembering_and_forgetting_words_changes_no_ids(vocabulary, library, monkeypatch, bound):
-    monkeypatch.setattr(byte_pairs, "REMEMBERED_WORDS", bound)
+    monkeypatch.setattr(word_memory, "REMEMBERED_WORDS", bound)
     for seed in [*range(20), *range(20)]:
         texts = [prose(seed, 60), jumble(seed, 30), "long" * 40][: seed % 4]
         assert vocabulary.encode(texts).lists().to_pylist() == library_ids(library, texts)
