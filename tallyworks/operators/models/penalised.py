@@ -25,8 +25,9 @@ def _jump(slopes: np.ndarray, curvature: np.ndarray, pull: np.ndarray, keep_sign
     unresisted = pull - curvature @ step
     is_flat = np.abs(unresisted).max(initial=0) > 1e-9 and (unresisted * slopes < 0).any()
     step = unresisted if is_flat else step
-    shrinking = step * slopes < 0
-    return slopes + step * (-slopes[shrinking] / step[shrinking]).min(initial=np.inf if is_flat else 1)
+    to_zero = np.divide(-slopes, step, out=np.full(len(step), np.inf), where=step * slopes < 0)
+    length = to_zero.min(initial=np.inf if is_flat else 1)
+    return np.where(to_zero <= length, 0, slopes + step * length)
 
 
 def solve_elastic_net(products: np.ndarray, cross: np.ndarray, penalty: float, mix: float) -> np.ndarray:
@@ -44,9 +45,12 @@ def solve_elastic_net(products: np.ndarray, cross: np.ndarray, penalty: float, m
             slopes[j] = np.sign(pull) * max(abs(pull) - threshold, 0) / curvature[j, j]
         if np.abs(slopes - before).max(initial=0) <= 1e-11 * np.abs(cross).max(initial=0):
             break
-        used = slopes != 0
-        pulls = cross - curvature @ slopes - threshold * np.sign(slopes)
-        slopes[used] = _jump(slopes[used], curvature[np.ix_(used, used)], pulls[used], keep_signs=threshold > 0)
+        # A jump that ends at a zero goes on without that slope, or one that is mere rounding could block every jump.
+        used = np.zeros(len(cross), bool)
+        while slopes.any() and (used != (slopes != 0)).any():
+            used = slopes != 0
+            pulls = cross - curvature @ slopes - threshold * np.sign(slopes)
+            slopes[used] = _jump(slopes[used], curvature[np.ix_(used, used)], pulls[used], keep_signs=threshold > 0)
     return slopes
 
 
