@@ -23,6 +23,8 @@ LINK = r"href|www\.[A-Za-z]"
 # The commonest English function words.
 STOP_WORDS = tuple("a an and are as at be by for from in is it of on or that the this to with".split())
 COUNTED_CHARACTERS = {"digits": "[0-9]", "commas": ",", "periods": r"\.", "exclamations": "!"}
+# About how many times more room a text takes as rows of words than in a compressed file.
+WORD_ROW_GROWTH = 32
 
 
 def words_of(text: ColumnOrName, strip_tags: bool = True, pattern: str = LETTER_RUN) -> Column:
@@ -39,8 +41,12 @@ def word_uses(df: DataFrame, keys: Sequence[str], words: ColumnOrName, stop_word
 
 
 def word_counts(df: DataFrame, keys: Sequence[str], words: ColumnOrName, stop_words: Sequence[str] = ()) -> DataFrame:
-    """``word_uses`` added up to one row per document and term."""
-    return word_uses(df, keys, words, stop_words).groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
+    """``word_uses`` added up to one row per document and term.
+
+    Texts are dealt out before they are split, so no word is shuffled and a task's table of counts has a bounded size.
+    """
+    dealt = spread(df, *keys, growth=WORD_ROW_GROWTH)
+    return word_uses(dealt, keys, words, stop_words).groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
 
 
 def _merge_by_stem(counts: DataFrame, stems: DataFrame, on: Sequence[str]) -> DataFrame:
