@@ -21,7 +21,7 @@ from tallyworks.functions.stats import weighted_mean
 from tallyworks.operators.reshape import cross_grid
 from tallyworks.plans.groups import attach
 from tallyworks.plans.lineage import materialize
-from tallyworks.plans.parallel import spread, widen
+from tallyworks.plans.parallel import spread, spread_rows, widen
 from tallyworks.plans.quantiles import cumulative_counts, quantile_of, value_counts
 from tallyworks.plans.scan import number_rows
 
@@ -45,7 +45,7 @@ def permutation_importance(
     })
     ring = Window.partitionBy("_repeat", "_group").orderBy("_turn")
     own = F.struct(*features)
-    paired = spread(dealt, "_repeat", "_group").withColumn(
+    paired = spread_rows(dealt, n * repeats, "_repeat", "_group").withColumn(
         "_donor", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
     )
     swapped = cross_grid(paired, _feature=features).withColumns({
