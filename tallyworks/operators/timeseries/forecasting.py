@@ -22,7 +22,7 @@ from tallyworks.operators.reshape import pivot_longer
 from tallyworks.operators.timeseries.forecasters import Forecaster, Several
 from tallyworks.operators.timeseries.resampling import future_frame
 from tallyworks.operators.windows import Series
-from tallyworks.plans.groups import Arrays, attach, map_groups, type_of
+from tallyworks.plans.groups import Arrays, attach, map_groups, map_lots, type_of
 from tallyworks.plans.lineage import materialize
 
 # Normal half-widths of the usual prediction intervals, by their level in percent.
@@ -55,21 +55,33 @@ def forecast(
     """Fit the model to each series' values, and return the rows without one with the model's columns added.
 
     Series with too short a history, or that the model declines, are skipped. ``with_history`` returns all rows. The
-    columns named in ``settings`` are constant in a series, and their values are passed on to the model.
+    columns named in ``settings`` are constant in a series, and their values are passed on to the model. A model that
+    can ``fit_together`` gets many series at a time.
     """
 
-    def fit(rows: Arrays) -> Arrays | None:
+    def arguments(rows: Arrays) -> tuple | None:
         days = rows[series.date].astype(np.int64)
         values = rows[series.value].astype(float)
         known = ~np.isnan(values)
-        wanted = ~known | with_history
         if known.sum() < max(min_history, 1):
             return None
-        predicted = model(days[known], values[known], days[wanted], *[rows[name].item(0) for name in settings])
+        return days[known], values[known], days[~known | with_history], *[rows[name].item(0) for name in settings]
+
+    def completed(rows: Arrays, predicted: Arrays | None) -> Arrays | None:
+        wanted = np.isnan(rows[series.value].astype(float)) | with_history
         return predicted and {**{name: column[wanted] for name, column in rows.items()}, **predicted}
 
+    def fit(rows: Arrays) -> Arrays | None:
+        return (call := arguments(rows)) and completed(rows, model(*call))
+
+    def fit_lot(lot: list[Arrays]) -> dict[int, Arrays | None]:
+        calls = {place: call for place, call in enumerate(map(arguments, lot)) if call}
+        results = model.fit_together(list(calls.values())) if calls else ()
+        return {place: completed(lot[place], predicted) for place, predicted in zip(calls, results)}
+
     carried = [f"{name} {type_of(df, name)}" for name in df.columns if name not in series.keys]
-    return map_groups(df, series.keys, [series.date], fit, ", ".join([*carried, model.schema]))
+    mapping, function = (map_lots, fit_lot) if hasattr(model, "fit_together") else (map_groups, fit)
+    return mapping(df, series.keys, [series.date], function, ", ".join([*carried, model.schema]))
 
 
 def forecast_pooled(df: DataFrame, series: Series, base: str, learner: Estimator) -> DataFrame:

@@ -4,7 +4,7 @@ The search leaves a table of every model that was tried. Forecasts join the chos
 was made on training data can be applied to a holdout, to the whole series, or to next week's data.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.operators.timeseries.forecasting import forecast
 from tallyworks.operators.windows import Series
-from tallyworks.plans.groups import Arrays, map_groups
+from tallyworks.plans.groups import Arrays, map_groups, map_lots
 
 
 class ModelFamily(Protocol):
@@ -31,19 +31,33 @@ class ModelFamily(Protocol):
 
 
 def search_models(df: DataFrame, series: Series, family: ModelFamily, min_history: int = 1) -> DataFrame:
-    """A row for each series and tried model, with the one of least ``aicc`` marked as ``chosen``."""
+    """A row for each series and tried model, with the one of least ``aicc`` marked as ``chosen``.
+
+    A family that can ``search_together`` gets many series at a time.
+    """
     tried = f"{family.form}, {family.findings}"
     names = StructType.fromDDL(tried).names
 
-    def search(rows: Arrays) -> Arrays | None:
+    def history(rows: Arrays) -> tuple[np.ndarray, np.ndarray] | None:
         days, values = rows[series.date].astype(np.int64), rows[series.value].astype(float)
-        if len(days) < min_history or not (models := list(family.search(days, values))):
+        return (days, values) if len(days) >= min_history else None
+
+    def tabled(models: Sequence[tuple]) -> Arrays | None:
+        if not models:
             return None
         table = dict(zip(names, map(np.array, zip(*models))))
         return {**table, "chosen": np.arange(len(models)) == table["aicc"].argmin()}
 
+    def search(rows: Arrays) -> Arrays | None:
+        return (past := history(rows)) and tabled(list(family.search(*past)))
+
+    def search_lot(lot: list[Arrays]) -> dict[int, Arrays | None]:
+        pasts = {place: past for place, past in enumerate(map(history, lot)) if past}
+        return dict(zip(pasts, map(tabled, family.search_together(list(pasts.values())) if pasts else ())))
+
     known = df.select(*series.keys, series.date, series.value).dropna(subset=[series.value])
-    return map_groups(known, series.keys, [series.date], search, f"{tried}, chosen boolean")
+    mapping, function = (map_lots, search_lot) if hasattr(family, "search_together") else (map_groups, search)
+    return mapping(known, series.keys, [series.date], function, f"{tried}, chosen boolean")
 
 
 def forecast_chosen(df: DataFrame, series: Series, family: ModelFamily, tried: DataFrame) -> DataFrame:

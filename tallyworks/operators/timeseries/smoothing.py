@@ -1,12 +1,12 @@
 """Exponential smoothing in its eighteen forms of error, trend and season (Hyndman and others, 2002).
 
-The parameters are found by a pattern search. All forms and all their trial points run through the series side by
-side, so a sweep costs about as much as one model would.
+The parameters are found by a pattern search. The days must be taken one after another, so all forms and all their trial
+points run through them side by side, and so do all the series that are fitted together.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -19,6 +19,10 @@ OPENING_PERIODS = 8
 MAX_SWEEPS = 60
 # The search works on the logits of the parameters. It shortens its step when a move gains under LEAST_GAIN in AICc.
 START, FIRST_STEP, LAST_STEP, LEAST_GAIN = (-1.5, -3.0, -3.0, 0.0), 1.8, 0.1, 0.5
+# So many models over so many days stay in the processor's cache.
+MODELS_PER_RUN, DAYS_PER_STRETCH = 4_096, 8
+
+History = tuple[np.ndarray, np.ndarray]
 
 
 class Form(NamedTuple):
@@ -73,66 +77,139 @@ def _opening(days: np.ndarray, values: np.ndarray, period: int) -> np.ndarray:
     return np.where(counts > 0, np.bincount(phase, first, period) / np.maximum(counts, 1), first.mean())
 
 
-def _smooth(days: np.ndarray, values: np.ndarray, period: int, trials: dict[Form, np.ndarray]) -> _Run:
-    """Run every form at each of its rows of logits. A model that breaks down gets an infinite criterion."""
-    kinds = [(form.error == "multiplicative", form.season == "multiplicative", form.free[2]) for form in trials]
-    counts = [len(logits) for logits in trials.values()]
-    relative, scaled, seasonal = np.repeat(kinds, counts, axis=0).T
-    alpha, beta, gamma, phi = np.vstack([form.parameters(logits) for form, logits in trials.items()]).T.copy()
-
-    means = _opening(days, values, period)[:, None]
-    level, slope = np.full(len(alpha), means.mean()), np.zeros(len(alpha))
-    seasons = np.where(scaled, means / level, (means - level) * seasonal)
-    predictions = np.empty((len(days), len(alpha)))
-    steps = zip(np.diff(days, prepend=days[0] - 1).tolist(), (days % period).tolist(), values.tolist(), predictions)
-    for elapsed, phase, value, predicted in steps:
-        if elapsed > 1:
-            level += slope * _damped_sum(phi, elapsed - 1)
-            slope *= phi ** (elapsed - 1)
-        slope *= phi
-        level += slope
-        season = seasons[phase]
-        predicted[:] = np.where(scaled, level * season, level + season)
-        error = value - predicted
-        adjusted = error / np.where(scaled, season, 1)
-        season += gamma * error / np.where(scaled, level, 1)
-        level += alpha * adjusted
-        slope += beta * adjusted
-
-    n, size = len(days), np.repeat([form.size(period) for form in trials], counts)
-    units = np.where(relative, predictions, np.abs(values).mean() or 1)
-    variance = np.maximum((((values[:, None] - predictions) / units) ** 2).mean(axis=0), 1e-20)
-    aicc = n * np.log(variance) + 2 * np.log(units).sum(axis=0) + 2 * size * n / np.maximum(n - size - 1, 1)
-    return _Run(np.where(np.isfinite(aicc + level + slope + seasons.sum(axis=0)), aicc, np.inf), level, slope, seasons)
-
-
-@dataclass
-class _Search:
-    """One form's best point so far, and the step at which its neighbours are tried."""
+class _Panel:
+    """Series as the columns of one calendar, on whose last row they all end. Phases count from the first row.
+
+    Whole periods of a gap get no rows, and are noted as ``skipped`` before the next value. Each series is divided by
+    a power of two near its size, its ``unit``, which loses no digit and keeps products of its predictions in range.
+    """
+
+    def __init__(self, histories: Sequence[History], period: int) -> None:
+        absent = [np.diff(days, prepend=days[0] - 1) - 1 for days, _ in histories]
+        places = [np.cumsum(gaps % period + 1) for gaps in absent]
+        self.lengths = np.array([place[-1] for place in places])
+        rows = self.lengths.max() + -self.lengths.max() % DAYS_PER_STRETCH
+        self.period, self.counts = period, np.array([len(days) for days, _ in histories])
+        self.sizes = np.array([np.abs(values).mean() or 1 for _, values in histories])
+        self.units = np.ldexp(1.0, np.frexp(self.sizes)[1])
+        self.first_days = np.array([days[-1] - (rows - 1) for days, _ in histories])
+        self.values, self.known, self.skipped = np.zeros((3, rows, len(histories)))
+        self.levels, self.openings = np.empty(len(histories)), np.empty((period, len(histories)))
+        for column, ((days, values), place) in enumerate(zip(histories, places)):
+            cells = place + (rows - 1 - place[-1]), column
+            means = _opening(days, values, period) / self.units[column]
+            self.values[cells], self.known[cells] = values / self.units[column], 1
+            self.skipped[cells] = absent[column] // period * period
+            self.levels[column], self.openings[:, column] = means.mean(), np.roll(means, -self.first_days[column])
+
+
+def _run(panel: _Panel, scaled: bool, series: np.ndarray, models: np.ndarray) -> _Run:
+    """Run models of one kind of season through their ``series``; ``_smooth`` says what the rows of ``models`` are."""
+    alpha, beta, gamma, phi, relative, seasonal, size = np.ascontiguousarray(models.T)
+    level, means = panel.levels[series], panel.openings.take(series, axis=1)
+    seasons = means / level if scaled else (means - level) * seasonal
+    slope, squares, logs, adjusted, change = np.zeros((5, len(series)))
+    predictions, errors = np.empty((2, DAYS_PER_STRETCH, len(series)))
+    starts = np.flatnonzero(np.diff(series, prepend=-1))
+    columns, widths = series[starts], np.diff(starts, append=len(series))
+    shares = slice(len(series) - int(relative.sum()), None)
+    gaps = set(np.flatnonzero(panel.skipped[:, np.unique(columns)].any(axis=1)).tolist())
+    first = (len(panel.values) - panel.lengths[columns].max()) // DAYS_PER_STRETCH * DAYS_PER_STRETCH
+    for start in range(first, len(panel.values), DAYS_PER_STRETCH):
+        stretch = slice(start, start + DAYS_PER_STRETCH)
+        values, known = (table[stretch].take(columns, 1).repeat(widths, 1) for table in (panel.values, panel.known))
+        for row, (value, present, predicted, error) in enumerate(zip(values, known, predictions, errors), start):
+            if row in gaps:
+                skipped = panel.skipped[row, columns].repeat(widths)
+                late = np.flatnonzero(skipped)
+                level[late] += slope[late] * _damped_sum(phi[late], skipped[late])
+                slope[late] *= phi[late] ** skipped[late]
+            slope *= phi
+            level += slope
+            season = seasons[row % panel.period]
+            np.subtract(value, (np.multiply if scaled else np.add)(level, season, predicted), error)
+            error *= present
+            np.multiply(gamma, error, change)
+            if scaled:
+                np.divide(error, season, adjusted)
+                change /= level
+            season += change
+            level += np.multiply(alpha, adjusted if scaled else error, change)
+            slope += np.multiply(beta, adjusted if scaled else error, change)
+        units = predictions[:, shares]
+        np.copyto(units, 1, where=known[:, shares] == 0)
+        errors[:, shares] /= units
+        squares += np.square(errors, errors).sum(axis=0)
+        logs[shares] += np.log(units.prod(axis=0) * (units.min(axis=0) > 0))
+
+    n, unit, usual = panel.counts[series], panel.units[series], panel.sizes[series]
+    variance = np.maximum(squares / n * np.where(relative, 1, (unit / usual) ** 2), 1e-20)
+    logs += n * np.log(np.where(relative, unit, usual))
+    aicc = n * np.log(variance) + 2 * logs + 2 * size * n / np.maximum(n - size - 1, 1)
+    aicc = np.where(np.isfinite(aicc + level + slope + seasons.sum(axis=0)), aicc, np.inf)
+    return _Run(aicc, level * unit, slope * unit, seasons if scaled else seasons * unit)
+
+
+def _smooth(panel: _Panel, trials: dict[Form, tuple[np.ndarray, np.ndarray]]) -> dict[Form, _Run]:
+    """Run every form on its series, each at its row of logits. A model that breaks down gets an infinite criterion."""
+
+    def described(form: Form) -> np.ndarray:
+        logits, kind = trials[form][1], [form.error == "multiplicative", form.free[2], form.size(panel.period)]
+        return np.hstack([form.parameters(logits), np.tile(kind, (len(logits), 1))])
+
+    # Within a run, the models with relative errors come last.
+    in_order = sorted(trials, key=lambda form: (form.season == "multiplicative", form.error == "multiplicative"))
+    found = {}
+    for scaled, (*forms,) in groupby(in_order, lambda form: form.season == "multiplicative"):
+        series, models = np.concatenate([trials[form][0] for form in forms]), np.vstack(list(map(described, forms)))
+        parts = (np.array_split(whole, -(-len(series) // MODELS_PER_RUN)) for whole in (series, models))
+        with np.errstate(all="ignore"):
+            runs = [_run(panel, scaled, *part) for part in zip(*parts)]
+        stops = np.cumsum([len(trials[form][0]) for form in forms])
+        found.update(zip(forms, map(_Run, *[np.split(np.hstack(field), stops, -1) for field in zip(*runs)])))
+    return found
 
-    logits: np.ndarray
-    step: float = FIRST_STEP
-    aicc: float = np.inf
 
-    def neighbours(self, form: Form) -> np.ndarray:
-        return self.logits + self.step * np.array(list(product(*[(0, -1, 1) if free else (0,) for free in form.free])))
+class _Search:
+    """One form's best point so far in each of its ``series``, and the step at which its neighbours are tried.
 
-    def move(self, logits: np.ndarray, aicc: np.ndarray) -> None:
-        if not aicc.argmin() or aicc.min() > aicc[0] - LEAST_GAIN:
-            self.step /= 3
-        self.logits, self.aicc = logits[aicc.argmin()], aicc.min()
+    Only ``untried`` neighbours are run: those that the last sweep also held have already lost to the best point.
+    """
 
+    def __init__(self, form: Form, series: np.ndarray) -> None:
+        self.moves = np.array(list(product(*[(0, -1, 1) if free else (0,) for free in form.free])))
+        self.series, self.logits = series, np.tile(START, (len(series), 1))
+        self.step, self.aicc = np.full(len(series), FIRST_STEP), np.full(len(series), np.inf)
+        self.untried = np.ones((len(series), len(self.moves)), bool)
 
-def _estimate(days: np.ndarray, values: np.ndarray, period: int, forms: Sequence[Form]) -> dict[Form, _Search]:
-    searches = {form: _Search(np.array(START)) for form in forms}
+    @property
+    def going(self) -> np.ndarray:
+        return self.step >= LAST_STEP
+
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray]:
+        row, move = np.nonzero(self.untried)
+        return self.series[row], self.logits[row] + self.step[row, None] * self.moves[move]
+
+    def move(self, criteria: np.ndarray) -> None:
+        aicc = np.full(self.untried.shape, np.inf)
+        aicc[:, 0] = self.aicc
+        aicc[self.untried] = criteria
+        best, self.aicc = aicc.argmin(axis=1), aicc.min(axis=1)
+        self.logits += self.step[:, None] * self.moves[best]
+        shortened = self.going & ((best == 0) | (self.aicc > aicc[:, 0] - LEAST_GAIN))
+        self.step[shortened] /= 3
+        beyond = (np.abs(self.moves[best, None] + self.moves) > 1).any(axis=2)
+        self.untried = self.going[:, None] & np.where(shortened[:, None], self.moves.any(axis=1), beyond)
+
+
+def _estimate(panel: _Panel, series: dict[Form, np.ndarray]) -> dict[Form, _Search]:
+    searches = {form: _Search(form, columns) for form, columns in series.items()}
     for _ in range(MAX_SWEEPS):
-        trials = {form: search.neighbours(form) for form, search in searches.items() if search.step >= LAST_STEP}
+        trials = {form: search.neighbours() for form, search in searches.items() if search.going.any()}
         if not trials:
             break
-        with np.errstate(all="ignore"):
-            criteria = np.split(_smooth(days, values, period, trials).aicc, np.cumsum(list(map(len, trials.values()))))
-        for (form, logits), aicc in zip(trials.items(), criteria):
-            searches[form].move(logits, aicc)
+        for form, run in _smooth(panel, trials).items():
+            searches[form].move(run.aicc)
     return searches
 
 
@@ -151,15 +228,36 @@ class SmoothingFamily:
 
     def search(self, days: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
         """The ``form`` and the ``findings`` of every model that was tried."""
-        for form, found in _estimate(days, without_spikes(days, values, self.period), self.period, self.forms).items():
-            yield *form, *form.parameters(found.logits[None])[0], found.aicc, found.step < LAST_STEP
+        return iter(self.search_together([(days, values)])[0])
 
     def __call__(self, days: np.ndarray, values: np.ndarray, wanted: np.ndarray, *kinds: str) -> Arrays:
         """Fit one form, and forecast from its final state."""
-        form, values = Form(*kinds), without_spikes(days, values, self.period)
-        logits = _estimate(days, values, self.period, [form])[form].logits[None]
-        state, phi = _smooth(days, values, self.period, {form: logits}), form.parameters(logits)[:, 3]
-        trend = state.level + state.slope * _damped_sum(phi, wanted - days[-1])
-        seasonal = state.seasons[wanted % self.period, 0] + 0.0
-        forecast = trend * seasonal if form.season == "multiplicative" else trend + seasonal
-        return {"forecast": forecast, "level": state.level, "slope": state.slope, "phi": phi, "seasonal": seasonal}
+        return self.fit_together([(days, values, wanted, *kinds)])[0]
+
+    def search_together(self, histories: Sequence[History]) -> list[Sequence[tuple]]:
+        """``search`` several series in shared passes. None affects the findings of another."""
+        searches = _estimate(self._panel(histories), dict.fromkeys(self.forms, np.arange(len(histories))))
+        tried = [[] for _ in histories]
+        for form, found in searches.items():
+            for models, *findings in zip(tried, *form.parameters(found.logits).T, found.aicc, ~found.going):
+                models.append((*form, *findings))
+        return tried
+
+    def fit_together(self, calls: Sequence[tuple]) -> list[Arrays]:
+        """The results of several calls, each given by its arguments, from shared passes."""
+        panel, forms, results = self._panel(calls), [Form(*call[3:]) for call in calls], [None] * len(calls)
+        series = {form: np.flatnonzero([form == own for own in forms]) for form in dict.fromkeys(forms)}
+        searches = _estimate(panel, series)
+        states = _smooth(panel, {form: (found.series, found.logits) for form, found in searches.items()})
+        for form, found in searches.items():
+            state, phis = states[form], form.parameters(found.logits)[:, 3]
+            for at, level, slope, seasons, phi in zip(found.series, state.level, state.slope, state.seasons.T, phis):
+                days, _, wanted = calls[at][:3]
+                trend = level + slope * _damped_sum(phi, wanted - days[-1])
+                seasonal = seasons[(wanted - panel.first_days[at]) % self.period] + 0.0
+                forecast = trend * seasonal if form.season == "multiplicative" else trend + seasonal
+                results[at] = {"forecast": forecast, "level": level, "slope": slope, "phi": phi, "seasonal": seasonal}
+        return results
+
+    def _panel(self, calls: Sequence[tuple]) -> _Panel:
+        return _Panel([(days, without_spikes(days, values, self.period)) for days, values, *_ in calls], self.period)
