@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -18,6 +18,8 @@ STRONG_SEASON = 0.64
 MAX_STEPS = 100
 LARGEST_ROOT = 0.999
 RESIDUAL_LAGS = 10
+# The weight of what wraps once around a Fourier transform.
+SHRINKAGE = 1e-10
 
 
 def _looks_stationary(values: np.ndarray) -> bool:
@@ -58,48 +60,72 @@ class _Fit(NamedTuple):
     converged: bool
 
 
+@lru_cache(maxsize=256)
+def _delay(lag: int, size: int) -> np.ndarray:
+    """What a delay of ``lag`` steps multiplies a transform by."""
+    return np.exp(lag * (np.log(SHRINKAGE) - 2j * np.pi * np.arange(size // 2 + 1)) / size)
+
+
+def _stable(coefficients: list[float]) -> bool:
+    """Whether a polynomial with a leading 1 has all roots within ``LARGEST_ROOT``, by the Schur-Cohn recursion."""
+    terms = [value / LARGEST_ROOT**power for power, value in enumerate(coefficients, 1)]
+    while terms:
+        if not abs(last := terms.pop()) < 1:
+            return False
+        terms = [(value - last * mirrored) / (1 - last * last) for value, mirrored in zip(terms, reversed(terms))]
+    return True
+
+
 def _fit_arma(values: np.ndarray, orders: tuple[int, ...], period: int, warm_up: int) -> _Fit:
     """Damped Gauss-Newton steps on the AR, MA, seasonal AR and seasonal MA factors of the given orders.
 
     Filtering is done by Fourier transforms on a slightly shrunken circle, which makes their wrap-around negligible.
+    The slopes of one factor's coefficients are delays of a single series, so they share a transform.
     """
-    n, size = len(values), 1 << (2 * len(values)).bit_length()
-    fading = 1e-10 ** (np.arange(n) / size)
+    n = len(values)
+    size = min(odd << (3 * n // 2 // odd).bit_length() for odd in (1, 3, 5))
+    fading = np.exp(np.arange(n) * (np.log(SHRINKAGE) / size))
     spectrum = np.fft.rfft(values * fading, size)
-    factor = np.repeat(np.arange(4), orders)
-    spacings = np.array([1, 1, period, period])
-    is_ma = factor % 2 == 1
-    lags = np.concatenate([np.arange(1, order + 1) for order in orders]) * spacings[factor]
-    shifts = np.exp(np.outer(lags, np.log(1e-10) - 2j * np.pi * np.arange(len(spectrum))) / size)
-
-    def filtered(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        factors = 1 + (point * (factor == np.arange(4)[:, None])) @ shifts
-        errors = spectrum * factors[0] * factors[2] / (factors[1] * factors[3])
-        slopes = np.where(is_ma, -1, 1)[:, None] * shifts * (errors / factors)[factor]
-        series = np.fft.irfft(np.vstack([errors, slopes]), size)[:, :n] / fading
-        return series[0], series[1:, warm_up:]
-
-    def stable(point: np.ndarray) -> bool:
-        return all(np.abs(np.roots([1, *point[factor == part]])).max() < LARGEST_ROOT for part in set(factor))
-
-    point, damping = np.zeros(len(factor)), 1e-2
-    residuals, slopes = filtered(point)
-    variance = np.mean(residuals[warm_up:] ** 2)
-    converged = not (len(point) and variance > 0)
+    spacings = 1, 1, period, period
+    spans = [slice(sum(orders[:part]), sum(orders[: part + 1])) for part in range(4)]
+    lags = [range(spacing, (order + 1) * spacing, spacing) for order, spacing in zip(orders, spacings)]
+    shifts = {part: np.array([_delay(lag, size) for lag in lags[part]]).view(float) for part in range(4) if lags[part]}
+
+    def filtered(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+        factors = {part: 1 + (point[spans[part]] @ shift).view(complex) for part, shift in shifts.items()}
+        errors = reduce(np.multiply, [factors[part] for part in (0, 2) if part in factors], spectrum)
+        if moving := [factors[part] for part in (1, 3) if part in factors]:
+            errors = errors / reduce(np.multiply, moving)
+        return np.fft.irfft(errors, size)[:n] / fading, errors, factors
+
+    def slopes_at(errors: np.ndarray, factors: dict[int, np.ndarray]) -> np.ndarray:
+        slopes = np.zeros((sum(orders), n))
+        for part, series in zip(factors, np.fft.irfft(errors / list(factors.values()), size)[:, :n] / fading):
+            signed = -series if part % 2 else series
+            for row, lag in enumerate(lags[part], spans[part].start):
+                slopes[row, lag:] = signed[:-lag]
+        return slopes[:, warm_up:]
+
+    point, damping, identity = np.zeros(sum(orders)), 1e-2, np.eye(sum(orders))
+    residuals, *transforms = filtered(point)
+    variance = residuals[warm_up:] @ residuals[warm_up:] / (n - warm_up)
+    converged, moved = not (len(point) and variance > 0), True
     for _ in range(0 if converged else MAX_STEPS):
-        curvature = slopes @ slopes.T + damping * n * variance * np.eye(len(point))
-        trial = point - np.linalg.solve(curvature, slopes @ residuals[warm_up:])
-        attempt = filtered(trial) if stable(trial) else None
-        gain = variance - np.mean(attempt[0][warm_up:] ** 2) if attempt else -1
+        if moved:
+            slopes = slopes_at(*transforms)
+            curvature, gradient = slopes @ slopes.T, slopes @ residuals[warm_up:]
+        trial = point - np.linalg.solve(curvature + damping * n * variance * identity, gradient)
+        attempt = filtered(trial) if all(_stable(trial[spans[part]].tolist()) for part in shifts) else None
+        gain = variance - attempt[0][warm_up:] @ attempt[0][warm_up:] / (n - warm_up) if attempt else -1
         damping *= 10 if gain < 0 else 0.3
-        if gain >= 0:
+        if moved := gain >= 0:
             point = trial
-            residuals, slopes = attempt
+            residuals, *transforms = attempt
             variance = variance - gain
             if converged := gain <= 1e-5 * variance:
                 break
 
-    parts = [_lag_polynomial(point[factor == part], spacings[part]) for part in range(4)]
+    parts = [_lag_polynomial(point[span], spacing) for span, spacing in zip(spans, spacings)]
     used, count = n - warm_up, len(point) + 1
     criterion = used * np.log(max(variance, 1e-300)) + 2 * count * used / max(used - count - 1, 1)
     ar, ma = np.convolve(parts[0], parts[2]), np.convolve(parts[1], parts[3])
