@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """The rows and bytes written to shuffles."""
+    """The rows and bytes written to shuffles, and the most rows per task that any stage read from them."""
 
     rows: int = 0
     size: int = 0
+    task_rows: float = 0
 
 
 @contextmanager
@@ -32,3 +33,4 @@ def shuffled(spark: SparkSession) -> Iterator[Traffic]:
         record = context._jsc.sc().statusStore().lastStageAttempt(stage)
         traffic.rows += record.shuffleWriteRecords()
         traffic.size += record.shuffleWriteBytes()
+        traffic.task_rows = max(traffic.task_rows, record.shuffleReadRecords() / max(record.numTasks(), 1))
