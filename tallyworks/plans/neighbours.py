@@ -30,6 +30,8 @@ MAX_FETCHED_NUMBERS = 16_000_000
 SAMPLE_PER_CELL = 32
 PIVOT_STEPS = 3
 DISTANCES_PER_BLOCK = 2_000_000
+# A search makes working copies of no more than this many coordinates at a time.
+NUMBERS_PER_SLICE = 500_000
 
 # Given some rows, and indices into them with a cell for each, says which of those visits are wanted.
 CellFilter = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
@@ -40,16 +42,19 @@ def point_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(points).to_numpy(zero_copy_only=False).reshape(len(points), -1)
 
 
-def _search(queries: pa.Table | pa.RecordBatch, donors: pa.Table, k: int) -> dict[str, object]:
-    """The k nearest of a block of donors: a matrix product shortlists them, and exact distances decide."""
-    donors = donors.sort_by("id")
-    ours = point_matrix(queries["point"])
-    theirs = point_matrix(donors["point"])
+def _closest(query: np.ndarray, donor: np.ndarray, distance: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` closest pairs, the smaller donor first on a tie."""
+    order = np.lexsort((donor, distance.round(TIE_DECIMALS), query))
+    best = order[np.arange(len(query)) - np.searchsorted(query[order], query[order]) < k]
+    return query[best], donor[best], distance[best]
+
+
+def _search_slice(ours: np.ndarray, theirs: np.ndarray, ranks: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The k nearest of some donors, named by their ``ranks``: a matrix product shortlists, exact distances decide."""
     centre, k = theirs.mean(axis=0), min(k, len(theirs))
     # Times a centred query with a 1 appended, this gives the squared distances less the query's own squared length.
     lifted = np.column_stack([-2 * (theirs - centre), ((theirs - centre) ** 2).sum(axis=1)]).T
     strips = np.arange(0, len(theirs), max(1, len(theirs) // (8 * k)))
-    found = []
     block_rows = max(1, DISTANCES_PER_BLOCK // len(theirs))
     for start in range(0, len(ours), block_rows):
         block = ours[start : start + block_rows] - centre
@@ -59,11 +64,18 @@ def _search(queries: pa.Table | pa.RecordBatch, donors: pa.Table, k: int) -> dic
         slack = 1e-8 * (1 + np.abs(bound) + (block**2).sum(axis=1))
         query, donor = np.divmod(np.flatnonzero(rough <= (bound + slack)[:, None]), len(theirs))
         distance = np.linalg.norm(ours[start + query] - theirs[donor], axis=1)
-        order = np.lexsort((donor, distance.round(TIE_DECIMALS), query))
-        best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        found.append((start + query[best], donor[best], distance[best]))
-    query, donor, distance = map(np.concatenate, zip(*found))
-    return {"id": queries["id"].take(query), "neighbour_id": donors["id"].take(donor), "distance": distance}
+        yield _closest(start + query, ranks[donor], distance, k)
+
+
+def _search(queries: pa.Table | pa.RecordBatch, donors: pa.Table, k: int) -> dict[str, object]:
+    """The k nearest of a block of donors, which is gone through in slices and never copied whole."""
+    ours, by_id = point_matrix(queries["point"]), pc.sort_indices(donors["id"]).to_numpy()
+    ranks, rows, found = np.argsort(by_id), max(1, NUMBERS_PER_SLICE // max(1, ours.shape[1])), []
+    for start in range(0, len(donors), rows):
+        found += _search_slice(ours, point_matrix(donors["point"].slice(start, rows)), ranks[start : start + rows], k)
+        found = [_closest(*map(np.concatenate, zip(*found)), k)]
+    query, donor, distance = found[0]
+    return {"id": queries["id"].take(query), "neighbour_id": donors["id"].take(by_id[donor]), "distance": distance}
 
 
 def _cut_in_two(points: np.ndarray) -> tuple[np.ndarray, float]:
