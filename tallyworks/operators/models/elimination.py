@@ -23,8 +23,11 @@ from tallyworks.plans.newton import Maximum, Slope, maximise
 from tallyworks.plans.parallel import spread
 
 MAX_RESAMPLES = 1_000
-# The most numbers that one pass fetches, and that one matrix in a task holds.
-MAX_CELLS = 1_000_000
+# The most numbers that one pass fetches, and as many as stay in the processor's cache for each matrix of a task.
+MAX_CELLS, CACHED_CELLS = 1_000_000, 65_536
+MIN_ROWS_PER_STEP = 128
+# Spark compiles a sum that is written out, but only up to a certain length.
+MAX_COMPILED_TERMS = 100
 
 
 class Resample(NamedTuple):
@@ -72,8 +75,10 @@ class _Rows:
 
         return {resample: varying(resample) for resample in (ALL_ROWS, *[Resample(*row[:2]) for row in folds])}
 
-    def fit(self, models: Mapping[Hashable, tuple[Resample, np.ndarray]]) -> dict[Hashable, Maximum]:
-        """Fit each model, given as its resample and a mask of its terms, with an intercept."""
+    def fit(
+        self, models: Mapping[Hashable, tuple[Resample, np.ndarray]], near: Mapping[Hashable, np.ndarray] | None = None
+    ) -> dict[Hashable, Maximum]:
+        """Fit each model, given as its resample and a mask of its terms, with an intercept; from 0 or from ``near``."""
         used = {name: np.append(True, mask) for name, (_, mask) in models.items()}
 
         def slopes_at(points: Mapping[Hashable, np.ndarray]) -> dict[Hashable, Slope]:
@@ -86,31 +91,41 @@ class _Rows:
                     found[name] = Slope(slope.value, slope.gradient[own], slope.information[np.ix_(own, own)])
             return found
 
-        return maximise(slopes_at, {name: np.zeros(mask.sum()) for name, mask in used.items()})
+        return maximise(slopes_at, near or {name: np.zeros(mask.sum()) for name, mask in used.items()})
 
     def _slopes(self, resamples: Sequence[Resample], coefficients: np.ndarray) -> list[Slope]:
         """One pass for the log-likelihoods and their derivatives at a row of coefficients for each resample."""
         (repeat, fold), size, first_term = np.transpose(resamples), self.width + 1, 1 + self.repeats
+        upper, mirrored = np.triu_indices(size), np.empty((size, size), int)
+        mirrored[upper] = mirrored.T[upper] = 1 + size + np.arange(len(upper[0]))
 
         def summarise_rows(rows: np.ndarray) -> np.ndarray:
-            sign, x, learned = 2 * rows[:, 0] - 1, rows[:, first_term:], rows[:, repeat].T != fold[:, None]
-            margin = coefficients @ x.T * sign
-            log_right = np.minimum(margin, 0) - np.log1p(np.exp(-np.abs(margin)))
-            wrong = np.exp(log_right - margin) * learned
-            products = (x[:, :, None] * x[:, None]).reshape(len(x), -1)
-            value = (log_right * learned).sum(axis=1)
-            return np.column_stack([value, (wrong * sign) @ x, (wrong * (1 - wrong)) @ products])
+            signed = rows[:, first_term:] * (2 * rows[:, :1] - 1)
+            margin = signed @ coefficients.T
+            # A held-out row counts as predicted with certainty, and so adds nothing.
+            np.putmask(margin, rows.take(repeat, axis=1) == fold, np.inf)
+            misses = np.minimum(margin, 0)
+            odds = np.exp(2 * misses - margin)
+            total = 1 + odds
+            wrong = np.maximum(odds, margin < 0) / total
+            # No total is above 2, so a thousand of them can share one logarithm.
+            logs = (np.log(total[at : at + 1_000].prod(axis=0)) for at in range(0, len(rows), 1_000))
+            value = misses.sum(axis=0) - sum(logs)
+            products = signed[:, upper[0]] * signed[:, upper[1]]
+            return np.vstack([value, signed.T @ wrong, products.T @ (wrong * (1 - wrong))]).T
 
         def summarise(block: np.ndarray) -> np.ndarray:
-            step = max(MAX_CELLS // max(len(fold), size**2), 1)
+            step = max(CACHED_CELLS // max(len(fold), len(upper[0])), MIN_ROWS_PER_STEP)
             return sum(summarise_rows(block[start : start + step]) for start in range(0, len(block), step))
 
-        sums = sum_blocks(self.df, summarise, (len(fold), 1 + size + size**2))
-        return [Slope(row[0], row[1 : 1 + size], row[1 + size :].reshape(size, size)) for row in sums]
+        sums = sum_blocks(self.df, summarise, (len(fold), 1 + size + len(upper[0])))
+        return [Slope(row[0], row[1 : 1 + size], row[mirrored]) for row in sums]
 
     def roc_areas(self, scorecards: DataFrame) -> DataFrame:
         """The held-out ``auc`` of each row of ``(repeat, fold, size, coefficients)``, a table of model size."""
         score = F.expr("aggregate(zip_with(x, coefficients, (a, b) -> a * b), 0D, (total, part) -> total + part)")
+        if self.width <= MAX_COMPILED_TERMS:
+            score = F.expr(" + ".join(["0D", *[f"x[{term}] * coefficients[{term}]" for term in range(self.width + 1)]]))
         keys, scored = ["repeat", "fold", "size"], self.held_out().join(F.broadcast(scorecards), ["repeat", "fold"])
         areas = curve_areas(roc_pr_curves(scored, keys, F.col("y") == 1, score), keys)
         return areas.select(*keys, F.col("roc_area").alias("auc"))
@@ -130,6 +145,12 @@ class _Step(NamedTuple):
         coefficients[np.append(True, self.mask)] = self.fit.estimates
         return coefficients
 
+    def guess(self, fitted: np.ndarray) -> np.ndarray:
+        """Where a ``fit`` of the terms ``fitted`` suggests that the maximum lies for those in ``mask`` alone."""
+        kept, (estimates, covariance, *_) = np.append(True, self.mask[fitted]), self.fit
+        dropped = covariance[:, ~kept]
+        return estimates[kept] - dropped[kept] @ np.linalg.solve(dropped[~kept], estimates[~kept])
+
 
 def _steps(rows: _Rows, names: Sequence[str]) -> dict[tuple[int, int, int], _Step]:
     """The step of every repeat, fold and size. Where the full model fails, all sizes share that failure."""
@@ -141,7 +162,10 @@ def _steps(rows: _Rows, names: Sequence[str]) -> dict[tuple[int, int, int], _Ste
         for size, term in enumerate(order, 1):
             leading = _Step(names[term], importances[term], varying[resample] & (np.argsort(order) < size), full)
             steps[*resample, size] = leading if full.converged else _Step(None, None, varying[resample], full)
-    refits = rows.fit({key: (Resample(*key[:2]), step.mask) for key, step in steps.items() if step.fit.converged})
+    models = {key: (Resample(*key[:2]), step.mask) for key, step in steps.items() if step.fit.converged}
+    refits = rows.fit(models, {key: steps[key].guess(varying[key[:2]]) for key in models})
+    # On nearly separated classes a guess can be so far out that the likelihood looks flat there.
+    refits |= rows.fit({key: model for key, model in models.items() if not refits[key].converged})
     return steps | {key: steps[key]._replace(fit=fit) for key, fit in refits.items()}
 
 
