@@ -12,6 +12,7 @@ from tallyworks.operators.models.comparison import RMSE, Study
 from tallyworks.operators.models.racing import race, stops
 from tallyworks.operators.models.training import TrainingSet, train
 from tallyworks.plans.deadlines import run_until
+from tests.preparation import FOLDS, ROWS, counted_study
 from tests.support import frame, replace_for_this_test, rows
 
 
@@ -57,6 +58,12 @@ def test_finished_fits_count_when_the_time_runs_out(study, monkeypatch):
     ]
 
 
+def test_a_fold_is_prepared_once_for_all_who_race_through_it(spark):
+    counted, prepared = counted_study(spark)
+    race(counted, {"tree": learners.decision_tree("classify", 1), "bayes": learners.naive_bayes()})
+    assert prepared.value == (FOLDS + 1) * ROWS
+
+
 def test_a_network_learns_a_pattern_and_does_not_learn_noise(spark):
     df = spark.range(400).selectExpr(
         "id", "sin(id) AS a", "cos(7 * id) AS b", "a + b > 0.3 AS y", "hash(id) > 0 AS noise"
