@@ -99,13 +99,17 @@ def forecast_pooled(df: DataFrame, series: Series, base: str, learner: Estimator
         "holiday": holiday_features(series.date)["holiday"].isNotNull().cast("int"),
         "weekday_error": F.round(F.coalesce(F.avg("_error").over(same_weekday), F.lit(0.0)), 6),
     }
-    rows = materialize(errors.withColumns(features))
+    # The history is most of the rows, and only its errors and features are needed from here on.
+    ahead = F.isnull(series.value)
+    scaling = [F.when(ahead, F.col(name)).alias(name) for name in (base, "_size")]
+    needed = dict.fromkeys([*series.keys, series.date, "_error", *features])
+    rows = materialize(errors.withColumns(features).select(*needed, ahead.alias("_ahead"), *scaling))
     if rows.isEmpty():
         return rows.select(*series.keys, series.date, F.col(base).alias("forecast"))
     predictor = train(
         rows.dropna(subset=["_error"]), [*series.keys, series.date], "_error", Recipe(list(features)), learner
     )
-    corrected = predictor.predict(rows.where(F.isnull(series.value)), "_correction")
+    corrected = predictor.predict(rows.where("_ahead"), "_correction")
     return corrected.select(*series.keys, series.date, F.expr(f"{base} + _size * _correction AS forecast"))
 
 
